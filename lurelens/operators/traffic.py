@@ -1,0 +1,89 @@
+"""Requests grouped into client windows, with the tables that jobs derive from them."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+
+from lurelens.functions.time import floor_time
+from lurelens.operators import windows
+from lurelens.operators.ordering import slice_heavy_groups
+from lurelens.operators.requests import with_sequence
+from lurelens.operators.terms import path_terms, word_terms
+from lurelens.operators.windows import REQUEST_ORDER, WINDOW_KEY
+from lurelens.sources.scratch import materialize
+
+SCORING_WINDOW_SECONDS = 300
+MINUTE_SECONDS = 60
+
+
+class Traffic:
+    """Derives each table on first use.
+
+    The requests are stored so that they are parsed only once. Turn ``store_requests`` off where they come
+    from a table already, or where only one derived table is wanted.
+    """
+
+    def __init__(
+        self, requests: DataFrame, seconds: int, counters: Callable[[DataFrame], DataFrame], store_requests: bool = True
+    ):
+        self._requests = with_sequence(requests).withColumn("window_start", floor_time("ts", seconds))
+        self._counters = counters
+        self._store_requests = store_requests
+
+    @classmethod
+    def for_scoring(
+        cls, requests: DataFrame, seconds: int = SCORING_WINDOW_SECONDS, store_requests: bool = True
+    ) -> Traffic:
+        """Five-minute windows with the scoring model's counters."""
+        return cls(requests.drop("log_name", "request_line"), seconds, windows.window_counters, store_requests)
+
+    @classmethod
+    def by_status_class(cls, requests: DataFrame, seconds: int = MINUTE_SECONDS) -> Traffic:
+        """One-minute windows counted by status class."""
+        return cls(requests, seconds, windows.status_class_counters)
+
+    @classmethod
+    def by_raw_request(cls, requests: DataFrame, seconds: int = MINUTE_SECONDS) -> Traffic:
+        """One-minute windows counted by raw request line."""
+        return cls(requests, seconds, windows.raw_request_counters)
+
+    @cached_property
+    def requests(self) -> DataFrame:
+        return materialize(self._requests) if self._store_requests else self._requests
+
+    @cached_property
+    def _counted(self) -> DataFrame:
+        return materialize(self._counters(self.requests))
+
+    @cached_property
+    def windows(self) -> DataFrame:
+        """One row of counters per client and window."""
+        return self._counted.drop("group_rows")
+
+    @cached_property
+    def _sliced_requests(self) -> DataFrame:
+        return slice_heavy_groups(self.requests, WINDOW_KEY, REQUEST_ORDER, self._counted)
+
+    def slices(self, **lists: str) -> DataFrame:
+        """Ordered lists per window slice, by default ``paths`` and ``uas`` (user agents)."""
+        lists = lists or {"paths": "http_path", "uas": "user_agent"}
+        return windows.slice_lists(self._sliced_requests, lists)
+
+    def with_lists(self, **lists: str) -> DataFrame:
+        """The windows with whole ordered lists, such as ``methods="http_method"``."""
+        return self.windows.join(windows.whole_lists(self.slices(**lists), list(lists)), WINDOW_KEY)
+
+    @cached_property
+    def path_terms(self) -> DataFrame:
+        return materialize(path_terms(self.slices(paths="http_path")))
+
+    @cached_property
+    def request_terms(self) -> DataFrame:
+        return materialize(word_terms(self.requests, WINDOW_KEY, "request_line"))
+
+    @cached_property
+    def path_hits(self) -> DataFrame:
+        return windows.path_hits(self.requests)
