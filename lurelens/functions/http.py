@@ -8,28 +8,33 @@ from pyspark.sql import functions as F
 # What ``grep`` puts before a line when it searches several files.
 FILE_PREFIX = "/[^:]*:"
 
-_LOG_LINE = (
-    rf"(?Us)^(?:{FILE_PREFIX})?+\s*"
-    r"(?<client>\S+)\s+\S+\s+\S+\s+"
-    r'\[(?:(?<time>[^\]"]+)|[^\]]+)\]\s+'
-    r'"(?<request>[^"]*)"\s+'
-    r"(?<status>[0-9]{3})\s+"
-    r"(?:(?<size>[0-9]{1,18})(?!\S)|\S+)"
-    r'(?:\s+"[^"]*"\s+"(?<agent>[^"]*)")?'
-    r".*|^.+"
-)
-_REQUEST_LINE = r"(?Us)^([A-Z]+)\s+(?=\S)([^\s?]*+)\S*\s+HTTP/.*|^.+"
-
-# Only the client can hold a quote, so it comes last and a quote can separate the fields.
-LOG_FIELDS = ("status", "size", "time", "request", "agent", "client")
+
+def _request_start(excluded: str = "") -> str:
+    """Captures the method, and the target up to its query string."""
+    return rf"([A-Z]+)\s+(?=\S)((?>[^\s?{excluded}]*))[^\s{excluded}]*\s+HTTP/"
+
+
+_QUOTED_REQUEST_START = _request_start(excluded='"')
+_LOG_LINE = rf"""(?Usx)
+    ^(?:{FILE_PREFIX})?+ \s*
+    (\S+) \s+ \S+ \s+ \S+ \s+                       # 1: client
+    \[ (?: ([^\]"]+) | [^\]]+ ) \] \s+              # 2: time
+    "( (?:{_QUOTED_REQUEST_START})? [^"]* )" \s+    # 3: request line, 4: method, 5: target
+    ([0-9]{{3}}) \s+                                # 6: status
+    (?: ([0-9]{{1,18}}) (?!\S) | \S+ )              # 7: size
+    (?: \s+ "[^"]*" \s+ "([^"]*)" )?                # 8: user agent
+    .* | ^.+"""
+
+# The fields with their groups. Only the client can hold a quote, so it comes last and quotes separate them.
+LOG_FIELDS = {"time": 2, "request": 3, "method": 4, "target": 5, "status": 6, "size": 7, "agent": 8, "client": 1}
 
 
 def log_fields(line: Column) -> Column:
     """The ``LOG_FIELDS`` of a common or combined log line as an array, from one pass of one pattern.
 
-    A line in another layout has an empty status, and a size that is not a number is empty.
+    A field that is missing or unusable is empty; in a line of another layout, all of them are.
     """
-    template = '"'.join(f"${{{name}}}" for name in LOG_FIELDS)
+    template = '"'.join(f"${group}" for group in LOG_FIELDS.values())
     return F.split(F.regexp_replace(line, _LOG_LINE, template), '"', len(LOG_FIELDS))
 
 
@@ -37,10 +42,16 @@ def is_blank_line(line: Column) -> Column:
     return line.isNull() | line.rlike(rf"(?U)^(?:{FILE_PREFIX})?+\s*\z")
 
 
-def endpoint(request_line: Column) -> Column:
-    """Method and path, separated by a space. The query string is dropped and each run of digits becomes 0.
+def split_request(request_line: Column) -> tuple[Column, Column]:
+    """The method and the target without its query string; both are empty if the line is not HTTP."""
+    pattern = f"(?U)^{_request_start()}"
+    return F.regexp_extract(request_line, pattern, 1), F.regexp_extract(request_line, pattern, 2)
 
-    A request line that is not HTTP gives ``UNK /``.
-    """
-    folded = F.regexp_replace(F.regexp_replace(request_line, _REQUEST_LINE, "$1 $2"), r"\p{Nd}+", "0")
-    return F.coalesce(F.nullif(F.ltrim(folded), F.lit("")), F.lit("UNK /"))
+
+def endpoint(method: Column, target: Column) -> dict[str, Column]:
+    """``http_method`` and ``http_path``, in which each run of digits reads 0; ``UNK`` and ``/`` without a method."""
+    is_http = method != ""
+    return {
+        "http_method": F.when(is_http, method).otherwise("UNK"),
+        "http_path": F.when(is_http, F.regexp_replace(target, r"\p{Nd}+", "0")).otherwise("/"),
+    }

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PATH_SEGMENT = r"(?U)[^/\s]+"
 _WORD = r"[\p{L}\p{N}_]{2,}"
 _BASE64 = r"^[A-Za-z0-9+/]*+={0,2}\z"
 
@@ -17,9 +16,9 @@ _UTF8_SEQUENCE = (
 )
 
 
-def path_segments(text: Column | str) -> Column:
-    """The lower-cased runs of characters other than slash and white space."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_PATH_SEGMENT), 0)
+def path_segments(paths: Column | str) -> Column:
+    """The lower-cased, non-empty segments of an array of paths, in order. Paths never hold white space."""
+    return F.array_remove(F.split(F.lower(F.array_join(paths, "/")), "/"), "")
 
 
 def words(text: Column | str) -> Column:

@@ -112,4 +112,4 @@ def write_briefings(dossiers: DataFrame, writer: Writer = TEMPLATE_WRITER) -> Da
             yield pa.array([ask(dossier) for dossier in batch.to_pylist()], pa.string())
 
     written = {"writer": F.lit(writer.name), "briefing": brief.asNondeterministic()("dossier")}
-    return across_cores(dossiers, "run_id").withColumns(written).drop("dossier")
+    return across_cores(dossiers, F.xxhash64("run_id")).withColumns(written).drop("dossier")

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurelens.functions.vectors import fingerprint, sparse_vector, unit_length, vector_entries
 from lurelens.operators.relational import attach, top_rows
-from lurelens.operators.windows import COUNTER_COLUMNS, WINDOW_KEY
+from lurelens.operators.terms import TOKENISERS
+from lurelens.operators.windows import COUNTER_COLUMNS, WINDOW_KEY, without_lists
 from lurelens.session import concurrently
 from lurelens.sources.tables import literal_table
 
@@ -20,14 +23,15 @@ OnMissing = Literal["raise", "zero"]
 
 
 class FeatureRecipe(NamedTuple):
-    """The numeric columns of a model, in order, and the bounds on its vocabulary."""
+    """The numeric columns of a model, in order, the name of its tokeniser and the bounds on its vocabulary."""
 
     columns: Sequence[str]
+    tokeniser: str
     max_terms: int
     min_windows: int
 
 
-SCORING_FEATURES = FeatureRecipe(COUNTER_COLUMNS, max_terms=500, min_windows=2)
+SCORING_FEATURES = FeatureRecipe(COUNTER_COLUMNS, tokeniser="path terms", max_terms=500, min_windows=2)
 MINUTE_FEATURES = SCORING_FEATURES._replace(
     columns=[name for name in COUNTER_COLUMNS if name not in ("status_200", "status_500", "ratio_5xx")]
 )
@@ -41,6 +45,7 @@ KMEANS_FEATURES = FeatureRecipe(
         "status_429",
         "avg_response_size",
     ],
+    tokeniser="request words",
     max_terms=100,
     min_windows=1,
 )
@@ -67,17 +72,26 @@ def with_idf(terms: DataFrame, documents: DataFrame) -> DataFrame:
     return counted.withColumn("idf", F.expr("ln((1 + documents) / (1 + df)) + 1")).drop("documents")
 
 
-def fit_vocabulary(windows: DataFrame, terms: DataFrame, max_terms: int, min_windows: int) -> DataFrame:
-    """The most frequent terms of ``windows``, numbered in code point order, as rows of ``Term``."""
+def fit_vocabulary(slices: DataFrame, recipe: FeatureRecipe) -> DataFrame:
+    """The most frequent terms of the windows, numbered in code point order, as rows of ``Term``.
+
+    Counts combine by term before the shuffle. Only floods keep their key, so that each counts once in ``df``.
+    """
+    flood = F.when(F.col("sliced"), F.struct(*WINDOW_KEY)).alias("flood")
     counted = (
-        terms.join(windows, WINDOW_KEY, "left_semi")
+        TOKENISERS[recipe.tokeniser](slices)
+        .select(flood, "terms", F.array_distinct("terms").alias("once"))
+        .selectExpr("flood", "size(once) AS variety", "concat(once, terms) AS both")
+        .selectExpr("flood", "variety", "posexplode_outer(both) AS (place, term)")
+        .groupBy("term", "flood")
+        .agg(F.expr("count_if(place < variety) AS holders"), F.expr("count_if(place >= variety) AS tf"))
         .groupBy("term")
-        .agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
-        .where(f"df >= {min_windows}")
+        .agg(F.expr("sum(if(flood IS NULL, holders, 1)) AS df"), F.sum("tf").alias("total_tf"))
+        .where(f"term IS NOT NULL AND df >= {recipe.min_windows}")
     )
-    kept = top_rows(counted, [], [F.desc("total_tf"), "term"], max_terms, "term_rank")
+    kept = top_rows(counted, [], [F.desc("total_tf"), "term"], recipe.max_terms, "term_rank")
     numbered = kept.selectExpr("term", "row_number() OVER (ORDER BY term) - 1 AS idx", "df", "total_tf")
-    return with_idf(numbered, windows)
+    return with_idf(numbered, without_lists(slices))
 
 
 def align_features(windows: DataFrame, columns: Sequence[str], on_missing: OnMissing = "raise") -> Column:
@@ -110,36 +124,50 @@ def standardize(values: str, scaler: Sequence[Scale]) -> Column:
     return F.expr(f"CAST(array({', '.join(scores)}) AS array<double>)")
 
 
-def tfidf(windows: DataFrame, terms: DataFrame, vocabulary: Sequence[Term]) -> DataFrame:
-    """Add ``text_indices`` and unit-length ``text_weights``; both are empty without known terms."""
-    known = [(item.term, item.idx, item.idf) for item in vocabulary]
-    known = F.broadcast(literal_table(windows.sparkSession, known, "term string, idx int, idf double"))
-    weighted = (
-        terms.join(known, "term")
+def tfidf(termed_slices: DataFrame, vocabulary: Sequence[Term]) -> DataFrame:
+    """One row per window with ``text_indices`` and unit-length ``text_weights``, both empty without known terms.
+
+    Terms are counted inside each row; only the counts of a flood's slices are shuffled and added up.
+    """
+    counter = CountVectorizerModel.from_vocabulary([item.term for item in vocabulary] or [""], "terms", "counts")
+    counts = F.unwrap_udt("counts")
+    counted = counter.transform(termed_slices).drop("terms")
+    counted = counted.withColumn("counts", sparse_vector(counts["indices"], counts["values"]))
+
+    entries = F.sort_array(F.collect_list(F.struct("idx", "tf")))
+    flood_counts = (
+        counted.where("sliced")
+        .select(*WINDOW_KEY, vector_entries("counts"))
+        .groupBy(*WINDOW_KEY, "idx")
+        .agg(F.sum("weight").alias("tf"))
         .groupBy(*WINDOW_KEY)
-        .agg(F.expr("sort_array(collect_list(struct(idx, tf * idf AS weight))) AS entries"))
+        .agg(sparse_vector(entries["idx"], entries["tf"]).alias("counts"))
     )
-    return windows.join(weighted, WINDOW_KEY, "left").select(
-        *windows.columns,
-        F.expr("coalesce(entries.idx, array()) AS text_indices"),
-        unit_length(F.expr("coalesce(entries.weight, array())")).alias("text_weights"),
+    floods = without_lists(counted.where("sliced")).drop("counts").join(flood_counts, WINDOW_KEY, "left")
+    windows = without_lists(counted.where("NOT sliced")).unionByName(floods)
+
+    idf = f"from_json('{json.dumps([item.idf for item in vocabulary])}', 'array<double>')"
+    weights = f"zip_with(counts.indices, counts.weights, (idx, tf) -> tf * {idf}[idx])"
+    weighted = windows.selectExpr(
+        "* EXCEPT (counts)", "coalesce(counts.indices, array()) AS text_indices", f"coalesce({weights}, array()) AS raw"
     )
+    return weighted.withColumn("text_weights", unit_length(F.col("raw"))).drop("raw")
 
 
 @dataclass(frozen=True)
 class FeatureSpace:
     """A fitted vocabulary and scaler. The recipe bounds their size, whatever the amount of traffic."""
 
+    tokeniser: str
     vocabulary: tuple[Term, ...]
     scaler: tuple[Scale, ...]
 
     @classmethod
-    def fit(cls, windows: DataFrame, terms: DataFrame, recipe: FeatureRecipe) -> FeatureSpace:
-        """Fit on ``windows`` alone; ``terms`` may cover other windows too."""
-        vocabulary = fit_vocabulary(windows, terms, recipe.max_terms, recipe.min_windows)
-        scaler = fit_scaler(windows, recipe.columns)
-        term_rows, scale_rows = concurrently(windows.sparkSession, [vocabulary.collect, scaler.collect])
+    def fit(cls, slices: DataFrame, recipe: FeatureRecipe) -> FeatureSpace:
+        vocabulary, scaler = fit_vocabulary(slices, recipe), fit_scaler(without_lists(slices), recipe.columns)
+        term_rows, scale_rows = concurrently(slices.sparkSession, [vocabulary.collect, scaler.collect])
         return cls(
+            recipe.tokeniser,
             tuple(sorted((Term(*row) for row in term_rows), key=lambda item: item.idx)),
             tuple(sorted((Scale(*row) for row in scale_rows), key=lambda item: item.feature_no)),
         )
@@ -152,9 +180,9 @@ class FeatureSpace:
     def width(self) -> int:
         return len(self.vocabulary) + len(self.scaler)
 
-    def transform(self, windows: DataFrame, terms: DataFrame, on_missing: OnMissing = "raise") -> DataFrame:
-        """Add each window's ``vector`` and its ``fingerprint``. A space fitted on nothing gives no rows."""
-        counters = align_features(windows, self.columns, on_missing)
+    def transform(self, slices: DataFrame, on_missing: OnMissing = "raise") -> DataFrame:
+        """One row per window with its ``vector`` and ``fingerprint``. A space fitted on nothing gives no rows."""
+        counters = align_features(slices, self.columns, on_missing)
         numeric_indices = F.sequence(F.lit(len(self.vocabulary)), F.lit(self.width - 1))
         vector = sparse_vector(
             F.concat("text_indices", numeric_indices),
@@ -162,9 +190,10 @@ class FeatureSpace:
         )
         identity = fingerprint(F.col("text_indices"), F.col("text_weights"), F.col("counters"))
         vectors = (
-            tfidf(windows, terms, self.vocabulary)
+            tfidf(TOKENISERS[self.tokeniser](slices), self.vocabulary)
             .withColumn("counters", counters)
-            .select(*windows.columns, vector.alias("vector"), identity.alias("fingerprint"))
+            .withColumns({"vector": vector, "fingerprint": identity})
+            .drop("text_indices", "text_weights", "counters")
         )
         return vectors if self.scaler else vectors.limit(0)
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from lurelens.operators.features import SCORING_FEATURES, FeatureSpace, OnMissing
 from lurelens.operators.profiles import cluster_path_hits, top_paths
 from lurelens.operators.scoring import ExemplarIndex
-from lurelens.operators.traffic import Traffic
 from lurelens.operators.windows import WINDOW_KEY
+from lurelens.session import concurrently
 from lurelens.sources.scratch import materialize
 
 
@@ -32,19 +32,23 @@ class TrafficModel:
     version: str | None = None
 
     @classmethod
-    def from_labels(cls, traffic: Traffic, labels: DataFrame) -> TrafficModel:
-        """Fit on those windows of ``traffic`` to which ``labels`` gives a ``cluster_id``."""
-        labelled = traffic.windows.join(labels.select(*WINDOW_KEY, "cluster_id"), WINDOW_KEY)
-        space = FeatureSpace.fit(labelled, traffic.path_terms, SCORING_FEATURES)
-        baseline = top_paths(cluster_path_hits(traffic.path_hits, labels))
-        exemplars = space.transform(labelled, traffic.path_terms)
-        return cls(space, exemplars, baseline, parameters={"clustering": "given labels"})
+    def from_labels(cls, slices: DataFrame, labels: DataFrame) -> TrafficModel:
+        """Fit on those windows to which ``labels`` gives a ``cluster_id``."""
+        labelled = slices.join(labels.select(*WINDOW_KEY, "cluster_id"), WINDOW_KEY)
+        space = FeatureSpace.fit(labelled, SCORING_FEATURES)
+        baseline = top_paths(cluster_path_hits(slices, labels))
+        return cls(space, space.transform(labelled), baseline, parameters={"clustering": "given labels"})
 
     @cached_property
     def index(self) -> ExemplarIndex:
         return ExemplarIndex(self.exemplars, self.space.width)
 
-    def new_vectors(self, traffic: Traffic, on_missing: OnMissing = "raise") -> DataFrame:
-        """The windows of ``traffic`` that the model was not fitted on, with their vectors in its space."""
-        unseen = traffic.windows.join(self.exemplars, WINDOW_KEY, "left_anti")
-        return materialize(self.space.transform(unseen, traffic.path_terms, on_missing))
+    def new_vectors(self, slices: DataFrame, on_missing: OnMissing = "raise") -> DataFrame:
+        """The windows that the model was not fitted on, with their vectors in its space."""
+        return materialize(self.space.transform(slices.join(self.exemplars, WINDOW_KEY, "left_anti"), on_missing))
+
+    def match(self, slices: DataFrame, on_missing: OnMissing = "raise") -> DataFrame:
+        """The same windows with their nearest exemplar, its ``cluster_id`` and the ``distance`` to it."""
+        steps = [lambda: self.index, lambda: self.new_vectors(slices, on_missing)]
+        index, vectors = concurrently(slices.sparkSession, steps)
+        return index.nearest(vectors)

@@ -100,7 +100,7 @@ class NeighbourIndex:
             self._broadcast = targets.rows.sparkSession.sparkContext.broadcast(table)
 
     def search(self, queries: DataFrame) -> DataFrame:
-        queries = across_cores(queries.select("fingerprint", "vector", "k"), "fingerprint")
+        queries = across_cores(queries.select("fingerprint", "vector", "k"), F.xxhash64("fingerprint"))
         if self._broadcast is not None:
             hits = blocks.meet_broadcast(queries, self._broadcast, self._kernel, HIT_SCHEMA)
         elif self._recall is None:

@@ -16,6 +16,8 @@ from lurelens.limits import SLICE_ROWS
 from lurelens.operators.relational import attach, broadcast_if_small
 from lurelens.sources.scratch import materialize
 
+UNSLICED = ("0 AS slice", "false AS sliced")
+
 
 def in_bands(rows: DataFrame, order: Sequence[Column | str], bands: int | None = None) -> DataFrame:
     """Store the rows in consecutive ranges of about equal size; without ``bands``, Spark chooses how many.
@@ -43,64 +45,69 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return banded.withColumn(name, F.expr(f"ordinal + {shift}")).drop("band", "ordinal")
 
 
-def slice_heavy_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sizes: DataFrame | None = None
-) -> DataFrame:
-    """Cut oversized groups into consecutive slices; all other groups stay whole and unshuffled.
+def split_heavy_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, unshuffled, and those of oversized groups if there are any.
 
-    Adds ``slice``, counted from 0 in each group, and ``sliced``, which is true in the oversized groups.
-    ``sizes`` gives each group's ``group_rows`` where the caller has counted them already.
+    The latter are cut into consecutive ranges, which ``slice`` numbers from 0 in each group.
     """
     limit = SLICE_ROWS.of(rows)
-    if sizes is None:
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
-    heavy = sizes.where(f"group_rows > {limit}")
+    heavy = rows.groupBy(*keys).agg(F.count("*").alias("group_rows")).where(f"group_rows > {limit}")
     heavy_groups, heavy_rows = heavy.selectExpr("count(*)", "sum(group_rows)").first()
-    whole = {"slice": F.lit(0), "sliced": F.lit(False)}
     if not heavy_groups:
-        return rows.withColumns(whole)
+        return rows, None
 
-    marks = broadcast_if_small(heavy.select(*keys, F.lit(True).alias("sliced")), heavy_groups)
-    marked = attach(rows, marks, keys)
-    banded = in_bands(marked.where("sliced"), [*keys, *order], math.ceil(heavy_rows / limit))
+    marked = attach(rows, broadcast_if_small(materialize(heavy), heavy_groups), keys)
+    oversized = marked.where("group_rows IS NOT NULL").select(*rows.columns)
+    banded = in_bands(oversized, [*keys, *order], math.ceil(heavy_rows / limit))
     number = F.row_number().over(Window.partitionBy(*keys).orderBy("band")) - 1
     slices = banded.select(*keys, "band").distinct().withColumn("slice", number)
-    slices = broadcast_if_small(slices, heavy_groups + heavy_rows // limit)
-    cut = banded.join(slices, [*keys, "band"]).drop("band", "ordinal")
-    return marked.where("sliced IS NULL").withColumns(whole).unionByName(cut)
+    cut = banded.join(broadcast_if_small(slices, heavy_groups + heavy_rows // limit), [*keys, "band"])
+    return marked.where("group_rows IS NULL").select(*rows.columns), cut.select(*rows.columns, "slice")
+
 
+def slice_heavy_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """All rows with their ``slice``, which is 0 unless the group is oversized and hence ``sliced``."""
+    ordinary, heavy = split_heavy_groups(rows, keys, order)
+    ordinary = ordinary.selectExpr("*", *UNSLICED)
+    return ordinary if heavy is None else ordinary.union(heavy.withColumn("sliced", F.lit(True)))
 
-def running_sum(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
-) -> DataFrame:
+
+def running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the sum of ``value`` over the group's rows up to and including each row."""
-    sliced = slice_heavy_groups(rows, keys, order)
+
+    def so_far(*group: str) -> Column:
+        return F.sum(value).over(Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+
+    ordinary, heavy = split_heavy_groups(rows, keys, order)
+    summed = ordinary.withColumn(name, so_far(*keys))
+    if heavy is None:
+        return summed
     earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.where("sliced")
-        .groupBy(*keys, "slice")
-        .agg(F.sum(value).alias("carried"))
-        .withColumn("carried", F.sum("carried").over(earlier))
-    )
-    so_far = Window.partitionBy(*keys, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sliced.withColumn(name, F.sum(value).over(so_far))
-        .join(carried, [*keys, "slice"], "left")
-        .selectExpr(*rows.columns, f"{name} + coalesce(carried, 0) AS {name}")
-    )
+    totals = heavy.groupBy(*keys, "slice").agg(F.sum(value).alias("total"))
+    carried = totals.select(*keys, "slice", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("carried"))
+    continued = heavy.withColumn(name, so_far(*keys, "slice")).join(carried, [*keys, "slice"])
+    return summed.union(continued.selectExpr(*rows.columns, f"{name} + carried"))
 
 
 def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, fraction: float) -> DataFrame:
     """Each group's linearly interpolated percentile as ``threshold``.
 
-    Spark's own ``percentile`` holds all distinct values of a group in the memory of one task.
+    Spark's own ``percentile`` holds a whole group in the memory of one task, so it serves only while all
+    groups are small. Otherwise the two values around the percentile are found by a running count.
     """
-    counts = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(F.count("*").alias("equal"))
-    totals = counts.groupBy(*keys).agg(F.expr(f"{fraction}D * (sum(equal) - 1) AS position"))
-    ranked = attach(running_sum(counts, keys, [value], "equal", "reached"), totals, keys)
+    values = rows.select(*keys, value).where(f"{value} IS NOT NULL")
+    sizes = values.groupBy(*keys).agg(F.count("*").alias("size"))
+    if sizes.where(f"size > {SLICE_ROWS.of(rows)}").isEmpty():
+        return values.groupBy(*keys).agg(F.percentile(value, fraction).alias("threshold"))
+
+    counts = materialize(values.groupBy(*keys, value).agg(F.count("*").alias("equal")))
+    positions = counts.groupBy(*keys).agg(F.expr(f"{fraction}D * (sum(equal) - 1) AS position"))
+    ranked = attach(running_sum(counts, keys, [value], "equal", "reached"), materialize(positions), keys)
     around = ranked.groupBy(*keys).agg(
         F.expr(f"min({value}) FILTER (WHERE reached > floor(position)) AS below"),
         F.expr(f"min({value}) FILTER (WHERE reached > ceil(position)) AS above"),
-        F.expr("min(position - floor(position)) AS between"),
+        F.expr("min(position - floor(position)) AS part"),
     )
-    return around.selectExpr(*keys, "below + (above - below) * between AS threshold")
+    return around.selectExpr(*keys, "below + (above - below) * part AS threshold")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lurelens.operators.density import NOISE
 from lurelens.operators.relational import attach, collect_in_order, repeat_for_each, top_rows
-from lurelens.operators.windows import REQUEST_ORDER, WINDOW_KEY, WINDOW_ORDER
+from lurelens.operators.windows import WINDOW_KEY, WINDOW_ORDER, lists_only, without_lists
 from lurelens.sources.scratch import materialize
 
 PROFILE_COLUMNS = (
@@ -38,10 +38,18 @@ def cluster_sizes(clustered: DataFrame) -> DataFrame:
     return cluster_profiles(clustered, columns=())
 
 
-def cluster_path_hits(path_hits: DataFrame, clustered: DataFrame, keys: Sequence[str] = ("cluster_id",)) -> DataFrame:
-    """Requests per cluster and path, from requests per window and path."""
-    owned = path_hits.join(clustered.select(*WINDOW_KEY, *keys), WINDOW_KEY)
-    return owned.groupBy(*keys, "http_path").agg(F.sum("hits").alias("hits"))
+def cluster_path_hits(slices: DataFrame, clustered: DataFrame, keys: Sequence[str] = ("cluster_id",)) -> DataFrame:
+    """Requests per cluster and path, from the path lists of window slices."""
+    owned = slices.select(*WINDOW_KEY, "paths").join(clustered.select(*WINDOW_KEY, *keys), WINDOW_KEY)
+    requested = owned.select(*keys, F.explode("paths").alias("http_path"))
+    return requested.groupBy(*keys, "http_path").agg(F.count("*").alias("hits"))
+
+
+def count_cluster_paths(requests: DataFrame, clustered: DataFrame) -> DataFrame:
+    """The same straight from requests in windows, in one pass; a flood collapses before the join."""
+    per_window = requests.groupBy(*WINDOW_KEY, "http_path").agg(F.count("*").alias("hits"))
+    owned = per_window.join(clustered.select(*WINDOW_KEY, "cluster_id"), WINDOW_KEY)
+    return owned.groupBy("cluster_id", "http_path").agg(F.sum("hits").alias("hits"))
 
 
 def top_paths(hits: DataFrame, count: int = LABELLING_PATHS, keys: Sequence[str] = ("cluster_id",)) -> DataFrame:
@@ -119,13 +127,13 @@ def wide_matrix(matrix: DataFrame, mode: str) -> DataFrame:
     return wide.toDF("cluster_id", *[f"{number} {path}" for number, path in columns])
 
 
-def cluster_samples(clustered: DataFrame, requests: DataFrame, count: int = 20, preview: int = 120) -> DataFrame:
+def cluster_samples(clustered_slices: DataFrame, count: int = 20, preview: int = 120) -> DataFrame:
     """The earliest windows of each cluster, with a preview of their paths."""
-    windows = clustered.select("cluster_id", *WINDOW_KEY, "request_count")
+    windows = without_lists(clustered_slices).select("cluster_id", *WINDOW_KEY, "request_count")
     samples = materialize(top_rows(windows, ["cluster_id"], WINDOW_ORDER, count, "sample_no"))
-    # Every further path adds at least its separator, so later requests cannot reach the preview.
-    opening = top_rows(requests.join(samples, WINDOW_KEY), WINDOW_KEY, REQUEST_ORDER, preview + 1, "place")
-    text = F.array_join(collect_in_order("place", F.col("http_path")), " ")
-    return opening.groupBy("cluster_id", "sample_no", *WINDOW_KEY, "request_count").agg(
-        F.substring(text, 1, preview).alias("path_preview")
+    openings = collect_in_order("slice", F.substring(F.array_join("paths", " "), 1, preview))
+    return (
+        samples.join(lists_only(clustered_slices).where(f"slice <= {preview}"), WINDOW_KEY)
+        .groupBy("cluster_id", "sample_no", *WINDOW_KEY, "request_count")
+        .agg(F.substring(F.array_join(openings, " "), 1, preview).alias("path_preview"))
     )

@@ -58,8 +58,11 @@ def spread(stored: DataFrame, key: str) -> DataFrame:
     return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores, key)
 
 
-def across_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle into a fixed number of tasks; adaptive execution would merge small but costly ones."""
+def across_cores(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle into a fixed number of tasks; adaptive execution would merge small but costly ones.
+
+    Spark skips this shuffle right after one on the same keys, so pass their hash in that case.
+    """
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(tasks, *keys)

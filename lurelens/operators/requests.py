@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lurelens.functions.http import FILE_PREFIX, LOG_FIELDS, endpoint, is_blank_line, log_fields
+from lurelens.functions.http import FILE_PREFIX, LOG_FIELDS, endpoint, is_blank_line, log_fields, split_request
 from lurelens.functions.time import is_calendar_time, parse_log_time
 from lurelens.operators.relational import computed_once
 
@@ -21,15 +21,7 @@ REQUEST_COLUMNS = [field.split()[0] for field in REQUEST_FIELDS.split(", ")]
 
 def normalize_requests(rows: DataFrame) -> DataFrame:
     """Add ``http_method`` and the normalised ``http_path`` of each ``request_line``."""
-    return (
-        computed_once(rows, "endpoint", endpoint(F.col("request_line")))
-        .selectExpr(
-            "*",
-            "substring_index(endpoint, ' ', 1) AS http_method",
-            "substring_index(endpoint, ' ', -1) AS http_path",
-        )
-        .drop("endpoint")
-    )
+    return rows.withColumns(endpoint(*split_request(F.col("request_line"))))
 
 
 def _split_lines(lines: DataFrame) -> DataFrame:
@@ -40,6 +32,8 @@ def _split_lines(lines: DataFrame) -> DataFrame:
         f"{field['client']} AS client_ip",
         f"nullif({field['time']}, '') AS time_text",
         f"{field['request']} AS request_line",
+        f"{field['method']} AS method",
+        f"{field['target']} AS target",
         f"int(nullif({field['status']}, '')) AS status",
         f"coalesce(bigint(nullif({field['size']}, '')), 0) AS response_size",
         f"{field['agent']} AS user_agent",
@@ -50,7 +44,8 @@ def _split_lines(lines: DataFrame) -> DataFrame:
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """One request per well-formed line, plain or file-prefixed. Works on batches and streams."""
     accepted = _split_lines(lines).where(is_calendar_time("ts"))
-    return normalize_requests(accepted).select("line_id", "log_name", *REQUEST_COLUMNS)
+    normalized = accepted.withColumns(endpoint(F.col("method"), F.col("target")))
+    return normalized.select("line_id", "log_name", *REQUEST_COLUMNS)
 
 
 def _whole_number(column: str, max_digits: int) -> Column:

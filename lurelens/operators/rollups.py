@@ -51,7 +51,7 @@ def run_summaries(predictions: DataFrame) -> DataFrame:
     )
 
 
-def cluster_rollups(predictions: DataFrame, path_hits: DataFrame, cluster_map: DataFrame) -> DataFrame:
+def cluster_rollups(predictions: DataFrame, slices: DataFrame, cluster_map: DataFrame) -> DataFrame:
     """One row per run and cluster; ``top_paths`` is an ordered array of ``(http_path, hits)``."""
     totals = predictions.groupBy(*RUN_CLUSTER).agg(
         F.count("*").alias("windows"),
@@ -59,7 +59,7 @@ def cluster_rollups(predictions: DataFrame, path_hits: DataFrame, cluster_map: D
         *[F.expr(f"sum({name}) AS {name}") for name in STATUS_COLUMNS],
     )
     paths = (
-        top_paths(cluster_path_hits(path_hits, predictions, RUN_CLUSTER), ROLLUP_PATHS, RUN_CLUSTER)
+        top_paths(cluster_path_hits(slices, predictions, RUN_CLUSTER), ROLLUP_PATHS, RUN_CLUSTER)
         .groupBy(*RUN_CLUSTER)
         .agg(collect_in_order("path_rank", F.struct("http_path", "hits")).alias("top_paths"))
     )

@@ -1,4 +1,4 @@
-"""Term counts per window, in long form: window key, ``term`` and ``tf``."""
+"""The terms of window slices, as a ``terms`` array in which every occurrence is listed."""
 
 from __future__ import annotations
 
@@ -12,28 +12,35 @@ from lurelens.operators.relational import computed_once
 from lurelens.operators.windows import WINDOW_KEY
 
 
-def path_terms(path_slices: DataFrame) -> DataFrame:
-    """Count path segments and pairs of adjacent segments, including pairs that span two requests.
+def with_path_terms(slices: DataFrame) -> DataFrame:
+    """Path segments and pairs of adjacent segments, including the pairs that span two requests.
 
     Every slice is tokenised on its own. The one pair that spans two slices of a flood is recovered from
     their first and last segments alone.
     """
-    segmented = computed_once(path_slices, "segments", path_segments(F.array_join("paths", " ")))
-    inside = segmented.selectExpr(*WINDOW_KEY, "segments", "posexplode(segments) AS (place, segment)")
-    inside = inside.selectExpr(
-        *WINDOW_KEY, "explode(array(segment, concat(get(segments, place - 1), ' ', segment))) AS term"
-    )
+    pairs = "transform(slice(segments, 2, size(segments)), (segment, i) -> concat(segments[i], ' ', segment))"
+    segmented = computed_once(slices, "segments", path_segments("paths"))
+    termed = segmented.selectExpr(*slices.columns, f"concat(segments, {pairs}) AS terms")
     previous = F.lag("closing").over(Window.partitionBy(*WINDOW_KEY).orderBy("slice"))
     seams = (
         segmented.where("sliced AND size(segments) > 0")
         .selectExpr(*WINDOW_KEY, "slice", "segments[0] AS opening", "element_at(segments, -1) AS closing")
-        .select(*WINDOW_KEY, F.concat(previous, F.lit(" "), "opening").alias("term"))
+        .select(*WINDOW_KEY, "slice", F.concat(previous, F.lit(" "), "opening").alias("seam"))
     )
-    terms = inside.unionByName(seams).where("term IS NOT NULL")
-    return terms.groupBy(*WINDOW_KEY, "term").agg(F.count("*").alias("tf"))
+    floods = termed.where("sliced").join(seams, [*WINDOW_KEY, "slice"], "left")
+    floods = floods.selectExpr(*slices.columns, "concat(terms, array_compact(array(seam))) AS terms")
+    return termed.where("NOT sliced").union(floods)
+
+
+def with_request_words(slices: DataFrame) -> DataFrame:
+    """The words of the raw request lines."""
+    return slices.withColumn("terms", words(F.array_join("request_lines", " ")))
+
+
+TOKENISERS = {"path terms": with_path_terms, "request words": with_request_words}
 
 
-def word_terms(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
-    """Count the words of a text column per key."""
-    terms = rows.select(*keys, F.explode(words(text)).alias("term"))
-    return terms.groupBy(*keys, "term").agg(F.count("*").alias("tf"))
+def count_terms(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Long form: how often (``tf``) each ``term`` occurs per key."""
+    occurrences = rows.select(*keys, F.explode_outer("terms").alias("term")).where("term IS NOT NULL")
+    return occurrences.groupBy(*keys, "term").agg(F.count("*").alias("tf"))

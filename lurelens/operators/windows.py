@@ -1,16 +1,24 @@
 """What each client did in each tumbling time window.
 
-Counters are plain aggregates that combine before the shuffle and never depend on the ordered lists. Lists
-are built slice by slice, so a flood is put into a single row only where a caller asks for whole lists.
+One shuffle turns requests into *window slices*: rows with a window's counters and ordered lists of its
+requests. An ordinary window is a single slice, so all later work on it stays inside its row. A flood is
+marked ``sliced`` and continues over many rows, numbered in ``slice``; it is put into one row only where a
+caller asks for whole lists.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lurelens.functions.time import floor_time
+from lurelens.operators.ordering import UNSLICED, split_heavy_groups
+from lurelens.operators.requests import with_sequence
+from lurelens.sources.scratch import materialize
+
 WINDOW_KEY = ["client_ip", "window_start"]
 WINDOW_ORDER = ["window_start", "client_ip"]
 REQUEST_ORDER = ["ts", "seq", "http_path"]
@@ -22,18 +30,24 @@ SIZE_COLUMNS = ["avg_response_size", "std_response_size"]
 RATIO_COLUMNS = ["ratio_4xx", "ratio_429", "ratio_5xx"]
 COUNTER_COLUMNS = [*COUNT_COLUMNS, *SIZE_COLUMNS, *RATIO_COLUMNS]
 
-# A window with one slice of its lists; only a flood has more than slice 0.
+# The lists that a window can keep, with the request column that each one holds.
+LISTS = {
+    "paths": "http_path",
+    "uas": "user_agent",
+    "methods": "http_method",
+    "request_lines": "request_line",
+    "statuses": "status",
+}
+
 WINDOW_SLICE_FIELDS = ", ".join(
     [
         "client_ip string, window_start timestamp",
         *[f"{name} bigint" for name in COUNT_COLUMNS],
         *[f"{name} double" for name in SIZE_COLUMNS + RATIO_COLUMNS],
-        "slice int, paths array<string>, uas array<string>",
+        "paths array<string>, uas array<string>, slice int, sliced boolean",
     ]
 )
 
-_VARIETY = ["count(DISTINCT http_path) AS unique_paths", "count(DISTINCT http_method) AS unique_methods"]
-
 # Below 2^53 these sums are exact in any order, so equal windows get identical deviations and hence
 # identical vectors. Null for a single request.
 _SCALED_SQUARES = "count(*) * sum(double(response_size) * response_size)"
@@ -42,96 +56,142 @@ _SIZE_DEVIATION = f"""
          THEN sqrt(try_divide({_SCALED_SQUARES} - pow(sum(double(response_size)), 2),
                               double(count(*)) * (count(*) - 1)))
          ELSE stddev_samp(response_size) END"""
+_SIZE_MEAN = "avg(response_size) AS avg_response_size"
 
 
 def _status_counts(statuses: Iterable[int]) -> list[str]:
     return [f"count_if(status = {status}) AS status_{status}" for status in statuses]
 
 
-def _per_window(requests: DataFrame, *aggregates: str) -> DataFrame:
-    """Aggregate by window, always with ``group_rows``, by which floods are recognised."""
-    return requests.groupBy(*WINDOW_KEY).agg(*map(F.expr, [*aggregates, "count(*) AS group_rows"]))
+class WindowKind(NamedTuple):
+    """A window's width and what is recorded about it, as SQL over its requests."""
 
+    seconds: int
+    request_count: str
+    distinct_counts: Mapping[str, str]
+    aggregates: Sequence[str]
+    ratios: Sequence[str]
+    lists: Sequence[str]
 
-def window_counters(requests: DataFrame) -> DataFrame:
-    """The scoring model's counters. ``ratio_4xx`` covers 401, 403 and 404, and ``ratio_5xx`` only 500."""
-    return _per_window(
-        requests,
-        "count(*) AS request_count",
-        *_VARIETY,
-        *_status_counts(TRACKED_STATUSES),
-        "avg(response_size) AS avg_response_size",
-        f"coalesce({_SIZE_DEVIATION}, 0) AS std_response_size",
-    ).selectExpr(
-        "*",
+    def counters(self, distinct: str) -> list[Column]:
+        varieties = [f"{distinct.format(column)} AS {name}" for name, column in self.distinct_counts.items()]
+        return [F.expr(text) for text in (f"{self.request_count} AS request_count", *varieties, *self.aggregates)]
+
+    def requests_in_windows(self, requests: DataFrame) -> DataFrame:
+        """The request columns that such windows need, with each request's ``window_start``."""
+        used = [*REQUEST_ORDER, "status", "response_size", *self.distinct_counts.values()]
+        used += [column for name, column in LISTS.items() if name in self.lists or column in self.request_count]
+        start = floor_time("ts", self.seconds).alias("window_start")
+        return with_sequence(requests).select("client_ip", start, *dict.fromkeys(used))
+
+
+# The scoring model's windows: ratio_4xx covers only 401, 403 and 404, and ratio_5xx only 500.
+SCORING_WINDOWS = WindowKind(
+    seconds=300,
+    request_count="count(*)",
+    distinct_counts={"unique_paths": "http_path", "unique_methods": "http_method"},
+    aggregates=[*_status_counts(TRACKED_STATUSES), _SIZE_MEAN, f"coalesce({_SIZE_DEVIATION}, 0) AS std_response_size"],
+    ratios=[
         "(status_401 + status_403 + status_404) / request_count AS ratio_4xx",
         "status_429 / request_count AS ratio_429",
         "status_500 / request_count AS ratio_5xx",
-    )
+    ],
+    lists=["paths", "uas"],
+)
 
+# The same without user agents, which only predictions pass on.
+MODEL_WINDOWS = SCORING_WINDOWS._replace(lists=["paths"])
 
-def status_class_counters(requests: DataFrame) -> DataFrame:
-    """Counters by status class. ``ratio_4xx`` covers 400 to 499, as a share of rows with a request line."""
-    return _per_window(
-        requests,
-        "count(request_line) AS request_count",
-        *_VARIETY,
+# Counted by status class: ratio_4xx covers 400 to 499, as a share of the rows that have a request line.
+STATUS_CLASS_WINDOWS = WindowKind(
+    seconds=60,
+    request_count="count(request_line)",
+    distinct_counts=SCORING_WINDOWS.distinct_counts,
+    aggregates=[
         *[f"count_if(status div 100 = {hundred}) AS status_{hundred}xx" for hundred in (2, 3, 4, 5)],
         *_status_counts((401, 403, 404, 429)),
-        "avg(response_size) AS avg_response_size",
+        _SIZE_MEAN,
         f"coalesce({_SIZE_DEVIATION}, 0) AS std_response_size",
-    ).selectExpr(
-        "*",
+    ],
+    ratios=[
         "status_4xx / greatest(request_count, 1) AS ratio_4xx",
         "status_429 / greatest(request_count, 1) AS ratio_429",
-    )
+    ],
+    lists=["paths", "methods", "uas"],
+)
 
+# Counted over request lines as they were sent; the size deviation of a single request stays null.
+RAW_REQUEST_WINDOWS = WindowKind(
+    seconds=60,
+    request_count="count(request_line)",
+    distinct_counts={"unique_requests": "request_line", "unique_status_codes": "status"},
+    aggregates=[*_status_counts((200, 301, 401, 403, 404, 429)), _SIZE_MEAN, f"{_SIZE_DEVIATION} AS std_response_size"],
+    ratios=[],
+    lists=["request_lines", "statuses"],
+)
 
-def raw_request_counters(requests: DataFrame) -> DataFrame:
-    """Counters over request lines as they were sent. The size deviation of a single request stays null."""
-    return _per_window(
-        requests,
-        "count(request_line) AS request_count",
-        "count(DISTINCT request_line) AS unique_requests",
-        "count(DISTINCT status) AS unique_status_codes",
-        *_status_counts((200, 301, 401, 403, 404, 429)),
-        "avg(response_size) AS avg_response_size",
-        f"{_SIZE_DEVIATION} AS std_response_size",
-    )
 
+def count_windows(requests: DataFrame, kind: WindowKind = SCORING_WINDOWS) -> DataFrame:
+    """The counters alone, in one pass. They combine before the shuffle, whatever the size of a window."""
+    counted = kind.requests_in_windows(requests).groupBy(*WINDOW_KEY).agg(*kind.counters("count(DISTINCT {})"))
+    return counted.selectExpr("*", *kind.ratios)
 
-def slice_lists(sliced_requests: DataFrame, lists: Mapping[str, str]) -> DataFrame:
-    """One row per window slice with lists in request order; ``lists`` maps their names to columns."""
-    fields = dict.fromkeys([*REQUEST_ORDER, *lists.values()])
-    return (
-        sliced_requests.groupBy(*WINDOW_KEY, "slice", "sliced")
-        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("ordered"))
-        .selectExpr("*", *[f"ordered.{column} AS {name}" for name, column in lists.items()])
-        .drop("ordered")
-    )
 
+def window_slices(requests: DataFrame, kind: WindowKind = SCORING_WINDOWS, parsed: bool = False) -> DataFrame:
+    """Store the window slices of the requests.
 
-def whole_lists(slices: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Join the ordered slices of each window's lists end to end."""
-    return (
-        slices.groupBy(*WINDOW_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("slice", *names))).alias("ordered"))
-        .selectExpr(*WINDOW_KEY, *[f"flatten(ordered.{name}) AS {name}" for name in names])
-    )
+    Finding the floods takes a first pass, so the requests are stored too, unless they were ``parsed`` into a
+    table already.
+    """
+    requests = kind.requests_in_windows(requests)
+    ordinary, floods = split_heavy_groups(requests if parsed else materialize(requests), WINDOW_KEY, REQUEST_ORDER)
+    fields = dict.fromkeys([*REQUEST_ORDER, *[LISTS[name] for name in kind.lists]])
+    ordered = F.sort_array(F.collect_list(F.struct(*fields))).alias("ordered")
 
+    def stored(windows: DataFrame, *extra: str) -> DataFrame:
+        lists = [f"ordered.{LISTS[name]} AS {name}" for name in kind.lists]
+        return materialize(windows.selectExpr("*", *extra, *lists).drop("ordered"))
 
-def without_lists(window_slices: DataFrame) -> DataFrame:
-    """One row per stored window, leaving out its paths and agents."""
-    return window_slices.where("slice = 0").drop("slice", "paths", "uas")
+    # The two kinds are stored apart under constant marks, so that a filter on ``sliced`` prunes whole plans.
+    whole = ordinary.groupBy(*WINDOW_KEY).agg(*kind.counters("bigint(size(collect_set({})))"), ordered)
+    slices = stored(whole, *kind.ratios).selectExpr("*", *UNSLICED)
+    if floods is None:
+        return slices
+    pieces = floods.groupBy(*WINDOW_KEY, "slice").agg(ordered)
+    pieces = pieces.join(materialize(count_windows(floods, kind)), WINDOW_KEY)
+    return slices.unionByName(stored(pieces).withColumn("sliced", F.lit(True)))
 
 
-def with_whole_lists(windows: DataFrame, slices: DataFrame) -> DataFrame:
-    """Add the uncut ``paths`` and ``uas`` of each window, also as ``path_text`` and ``agent_text``."""
-    return windows.join(whole_lists(slices, ["paths", "uas"]), WINDOW_KEY).withColumns(
-        {"path_text": F.array_join("paths", " "), "agent_text": F.array_join("uas", "\n")}
-    )
+def lists_only(slices: DataFrame) -> DataFrame:
+    """The slices without their counters, ready to be joined to other facts about their windows."""
+    return slices.select(*WINDOW_KEY, *[name for name in slices.columns if name in LISTS], "slice", "sliced")
+
 
+def without_lists(slices: DataFrame) -> DataFrame:
+    """One row of counters per window."""
+    return slices.where("slice = 0").drop("slice", "sliced", *LISTS)
 
-def path_hits(requests: DataFrame) -> DataFrame:
-    """Requests per window and path."""
-    return requests.groupBy(*WINDOW_KEY, "http_path").agg(F.count("*").alias("hits"))
+
+def with_whole_lists(slices: DataFrame) -> DataFrame:
+    """One row per window with its lists uncut. Only the slices of floods are shuffled."""
+    lists = [name for name in slices.columns if name in LISTS]
+    facts = slices.drop("slice", "sliced", *lists).columns
+    floods = (
+        slices.where("sliced")
+        .groupBy(*facts)
+        .agg(F.sort_array(F.collect_list(F.struct("slice", *lists))).alias("ordered"))
+        .selectExpr(*facts, *[f"flatten(ordered.{name}) AS {name}" for name in lists])
+    )
+    return slices.where("NOT sliced").drop("slice", "sliced").unionByName(floods)
+
+
+def with_texts(slices: DataFrame) -> DataFrame:
+    """One row per window with each of its lists also as one text, such as ``path_text``."""
+    texts = {
+        "paths": "array_join(paths, ' ') AS path_text",
+        "methods": "array_join(methods, ' ') AS method_text",
+        "uas": r"array_join(uas, '\n') AS agent_text",
+        "request_lines": "array_join(request_lines, ' ') AS request_text",
+        "statuses": "array_join(CAST(statuses AS array<string>), ' ') AS status_text",
+    }
+    return with_whole_lists(slices).selectExpr("*", *[text for name, text in texts.items() if name in slices.columns])

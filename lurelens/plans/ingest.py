@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lurelens.operators.captures import CAPTURE_SCHEMA, capture_records
 from lurelens.operators.requests import parse_csv_rows, parse_log_lines
-from lurelens.operators.traffic import Traffic
 from lurelens.sources import filesystem
 from lurelens.sources.gateway import read_gateway_events
 from lurelens.sources.logs import read_csv_rows, read_log_lines
@@ -24,11 +23,6 @@ def read_csv_requests(spark: SparkSession, logs: Paths, header: bool = False) ->
     return parse_csv_rows(read_csv_rows(spark, logs, header))
 
 
-def read_traffic(spark: SparkSession, logs: Paths) -> Traffic:
-    """Access logs in the five-minute windows that training, scoring and monitoring share."""
-    return Traffic.for_scoring(read_requests(spark, logs))
-
-
 def ingest_access_logs(spark: SparkSession, logs: Paths, output: str) -> DataFrame:
     """Parse access logs into a new table of requests."""
     return write_table(read_requests(spark, logs), output)

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lurelens.operators.model import TrafficModel
 from lurelens.operators.rollups import cluster_rollups, flatten_rollups, nest_rollups, run_summaries
 from lurelens.operators.scoring import predict_by_run
-from lurelens.operators.traffic import Traffic
-from lurelens.operators.windows import WINDOW_KEY
-from lurelens.plans.ingest import read_traffic
+from lurelens.operators.windows import WINDOW_KEY, lists_only, window_slices
+from lurelens.plans.ingest import read_requests
 from lurelens.session import concurrently
 from lurelens.sources.models import ModelStore
 from lurelens.sources.results import ScoringResults
@@ -30,7 +29,6 @@ class ScoredRuns(NamedTuple):
 def write_runs(
     matched: DataFrame,
     slices: DataFrame,
-    path_hits: DataFrame,
     cluster_map: DataFrame,
     results: ScoringResults,
     source: str,
@@ -40,23 +38,22 @@ def write_runs(
     predictions = materialize(predict_by_run(matched.drop("vector", "fingerprint")))
     if predictions.isEmpty():
         return None
-    documents = nest_rollups(cluster_rollups(predictions, path_hits, cluster_map), run_summaries(predictions), source)
+    documents = nest_rollups(cluster_rollups(predictions, slices, cluster_map), run_summaries(predictions), source)
     _, commit = concurrently(
         predictions.sparkSession,
         [
-            lambda: results.prediction_slices.write(predictions.join(slices, WINDOW_KEY), token),
+            lambda: results.prediction_slices.write(predictions.join(lists_only(slices), WINDOW_KEY), token),
             lambda: results.documents.write(documents, token),
         ],
     )
     return ScoredRuns(predictions, flatten_rollups(results.documents.rows_of([commit])))
 
 
-def score_traffic(
-    traffic: Traffic, model: TrafficModel, cluster_map: DataFrame, results: ScoringResults, source: str
+def score_windows(
+    slices: DataFrame, model: TrafficModel, cluster_map: DataFrame, results: ScoringResults, source: str
 ) -> None:
     """Score the windows that the model was not fitted on."""
-    matched = model.index.nearest(model.new_vectors(traffic))
-    write_runs(matched, traffic.slices(), traffic.path_hits, cluster_map, results, source)
+    write_runs(model.match(slices), slices, cluster_map, results, source)
 
 
 def score_logs(
@@ -70,5 +67,5 @@ def score_logs(
     """Score access logs with a saved model, by default the newest. The logs should cover whole runs."""
     stored, model = ScoringResults(spark, results), ModelStore(spark, models).load(version)
     notes = read_cluster_map(spark, cluster_map)
-    score_traffic(read_traffic(spark, logs), model, notes, stored, source=", ".join(as_list(logs)))
+    score_windows(window_slices(read_requests(spark, logs)), model, notes, stored, source=", ".join(as_list(logs)))
     return stored

@@ -24,10 +24,15 @@ from lurelens.operators.profiles import cluster_path_hits, cluster_profiles, top
 from lurelens.operators.projection import Projection
 from lurelens.operators.scoring import assign_nearest_centroid, noise_gate
 from lurelens.operators.splits import DEFAULT_SEED, random_split, temporal_split
-from lurelens.operators.traffic import Traffic
 from lurelens.operators.tuning import DEFAULT_GRID, measure_settings, rank_settings
-from lurelens.operators.windows import WINDOW_KEY
-from lurelens.plans.ingest import read_csv_requests, read_traffic
+from lurelens.operators.windows import (
+    MODEL_WINDOWS,
+    RAW_REQUEST_WINDOWS,
+    STATUS_CLASS_WINDOWS,
+    WINDOW_KEY,
+    window_slices,
+)
+from lurelens.plans.ingest import read_csv_requests, read_requests
 from lurelens.session import concurrently
 from lurelens.sources.models import ModelStore
 from lurelens.sources.rules import read_rules
@@ -35,20 +40,18 @@ from lurelens.sources.scratch import materialize
 from lurelens.sources.tables import Paths
 
 
-def _split_vectors(
-    split_windows: DataFrame, terms: DataFrame, recipe: FeatureRecipe
-) -> tuple[FeatureSpace, DataFrame, DataFrame]:
+def _split_vectors(split_slices: DataFrame, recipe: FeatureRecipe) -> tuple[FeatureSpace, DataFrame, DataFrame]:
     """A space fitted on the training side alone, and the train and test windows as vectors in it."""
-    space = FeatureSpace.fit(split_windows.where("split = 'train'"), terms, recipe)
-    vectors = materialize(space.transform(split_windows, terms))
+    space = FeatureSpace.fit(split_slices.where("split = 'train'"), recipe)
+    vectors = materialize(space.transform(split_slices))
     return space, vectors.where("split = 'train'"), vectors.where("split = 'test'")
 
 
 def _labelled_model(
-    traffic: Traffic, space: FeatureSpace, clustered: DataFrame, rules: DataFrame, parameters: dict[str, Any]
+    slices: DataFrame, space: FeatureSpace, clustered: DataFrame, rules: DataFrame, parameters: dict[str, Any]
 ) -> TrafficModel:
     exemplars = materialize(clustered.drop("split"))
-    paths = materialize(top_paths(cluster_path_hits(traffic.path_hits, exemplars)))
+    paths = materialize(top_paths(cluster_path_hits(slices, exemplars)))
     clusters = rate_severity(label_clusters(paths, rules), rules)
     return TrafficModel(space, exemplars, paths, clusters, {"clustering": "density", "metric": "cosine", **parameters})
 
@@ -83,17 +86,17 @@ class Training:
         return Evaluation(self.model, scored.withColumn("cluster_strength", F.expr("1 - distance")))
 
 
-def train_on_traffic(
-    traffic: Traffic,
+def train_on_windows(
+    slices: DataFrame,
     rules: DataFrame,
     store: ModelStore,
     setting: DensitySetting = DEFAULT_SETTING,
     holdout: float = 0.2,
 ) -> Training:
     """Cluster the older windows by density, label the clusters by the rules and publish the model."""
-    space, train, test = _split_vectors(temporal_split(traffic.windows, holdout), traffic.path_terms, SCORING_FEATURES)
+    space, train, test = _split_vectors(temporal_split(slices, holdout), SCORING_FEATURES)
     clustered = density_clusters(train, space.width, setting)
-    model = _labelled_model(traffic, space, clustered, rules, {**setting._asdict(), "holdout": holdout})
+    model = _labelled_model(slices, space, clustered, rules, {**setting._asdict(), "holdout": holdout})
     return Training(store.publish(model), test)
 
 
@@ -101,23 +104,20 @@ def train_traffic_model(
     spark: SparkSession, logs: Paths, models: str, rules: str | None = None, setting: DensitySetting = DEFAULT_SETTING
 ) -> Training:
     """Train on access logs and publish the version that scoring loads from now on."""
-    return train_on_traffic(read_traffic(spark, logs), read_rules(spark, rules), ModelStore(spark, models), setting)
+    slices = window_slices(read_requests(spark, logs), MODEL_WINDOWS)
+    return train_on_windows(slices, read_rules(spark, rules), ModelStore(spark, models), setting)
 
 
-def publish_daily_models(traffic: Traffic, labels: DataFrame, store: ModelStore) -> list[TrafficModel]:
-    """Backfill one version per UTC day, fitted on all labelled windows until then and stamped by the last.
-
-    The newest goes first, so that scoring never loads an older one meanwhile; the rest reuse its tables.
-    """
-    labels = labels.join(traffic.windows, WINDOW_KEY, "left_semi")
+def publish_daily_models(slices: DataFrame, labels: DataFrame, store: ModelStore) -> list[TrafficModel]:
+    """Backfill one version per UTC day, fitted on all labelled windows until then and stamped by the last."""
+    labels = labels.join(slices, WINDOW_KEY, "left_semi")
     days = labels.groupBy(utc_day("window_start")).agg(F.max(F.unix_seconds("window_start"))).collect()
 
     def publish(until: int) -> TrafficModel:
-        model = TrafficModel.from_labels(traffic, labels.where(f"window_start <= timestamp_seconds({until})"))
+        model = TrafficModel.from_labels(slices, labels.where(f"window_start <= timestamp_seconds({until})"))
         return store.publish(model, datetime.fromtimestamp(until, UTC))
 
-    steps = [partial(publish, until) for _, until in sorted(days, reverse=True)]
-    return [step() for step in steps[:1]] + concurrently(store.spark, steps[1:])
+    return concurrently(store.spark, [partial(publish, until) for _, until in sorted(days)])
 
 
 class MinuteTraining(NamedTuple):
@@ -145,8 +145,8 @@ def train_minute_density_model(
     grid: Sequence[DensitySetting] = DEFAULT_GRID,
 ) -> MinuteTraining:
     """Cluster the one-minute windows of CSV logs with the best of a grid of settings."""
-    traffic = Traffic.by_status_class(read_csv_requests(spark, logs))
-    space, train, test = _split_vectors(random_split(traffic.windows), traffic.path_terms, MINUTE_FEATURES)
+    slices = window_slices(read_csv_requests(spark, logs), STATUS_CLASS_WINDOWS._replace(lists=["paths"]))
+    space, train, test = _split_vectors(random_split(slices), MINUTE_FEATURES)
     points = distinct_points(train, space.width)
     assignments = materialize(cluster_points(points, grid))
     ranked = materialize(rank_settings(measure_settings(points, assignments, grid)))
@@ -154,7 +154,7 @@ def train_minute_density_model(
     parameters = grid[winner - 1]._asdict()
 
     clustered = with_clusters(train, points, assignments.where(f"setting_no = {winner}"))
-    model = _labelled_model(traffic, space, clustered, read_rules(spark, rules), parameters)
+    model = _labelled_model(slices, space, clustered, read_rules(spark, rules), parameters)
     model = ModelStore(spark, models).publish(model)
     windows = (
         with_predicted_label(_place_in_plane(model, test), model.clusters)
@@ -185,7 +185,6 @@ class KMeansTraining:
 
 def train_kmeans_model(spark: SparkSession, logs: Paths, k: int = 5, seed: int = DEFAULT_SEED) -> KMeansTraining:
     """Cluster the one-minute windows of CSV logs by k-means on their raw request lines and counters."""
-    traffic = Traffic.by_raw_request(read_csv_requests(spark, logs))
-    split = random_split(traffic.windows, seed=seed)
-    space, train, test = _split_vectors(split, traffic.request_terms, KMEANS_FEATURES)
+    slices = window_slices(read_csv_requests(spark, logs), RAW_REQUEST_WINDOWS)
+    space, train, test = _split_vectors(random_split(slices, seed=seed), KMEANS_FEATURES)
     return KMeansTraining(space, kmeans_clusters(train, space.width, k, seed), test)

@@ -145,7 +145,7 @@ def train_minute_density_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One saved model version per day of labels, each described as it loads back."""
     site, store = Site(spark, data_dir), ModelStore(spark, scratch_path(spark))
-    models = training.publish_daily_models(site.traffic, site.labels, store)
+    models = training.publish_daily_models(site.slices, site.labels, store)
     latest = store.load().version if models else None
 
     def describe(model: TrafficModel) -> DataFrame:

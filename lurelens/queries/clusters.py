@@ -5,54 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lurelens.operators import centroids, labelling, profiles
-from lurelens.operators.traffic import Traffic
-from lurelens.operators.windows import WINDOW_KEY
+from lurelens.operators.windows import MODEL_WINDOWS, WINDOW_KEY, without_lists
 from lurelens.queries.site import Site
 from lurelens.sources.scratch import materialize
 
 
-def _top_paths(site: Site, traffic: Traffic) -> DataFrame:
-    return materialize(profiles.top_paths(site.cluster_hits(traffic)))
-
-
-def _rated_clusters(site: Site, traffic: Traffic) -> DataFrame:
-    return labelling.rate_severity(labelling.label_clusters(_top_paths(site, traffic), site.rules), site.rules)
+def _rated_clusters(top_paths: DataFrame, rules: DataFrame) -> DataFrame:
+    return labelling.rate_severity(labelling.label_clusters(materialize(top_paths), rules), rules)
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, share and average behaviour of each cluster."""
-    site = Site(spark, data_dir)
-    return profiles.cluster_profiles(site.labelled_windows(site.traffic_in_one_pass))
+    return profiles.cluster_profiles(materialize(Site(spark, data_dir).labelled_counters()))
 
 
 def cluster_top_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most requested paths of each cluster."""
-    site = Site(spark, data_dir)
-    return profiles.top_paths(site.cluster_hits(site.traffic_in_one_pass))
+    return profiles.top_paths(Site(spark, data_dir).cluster_hits())
 
 
 def approx_top_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most requested paths of each cluster, estimated from sketches."""
     site = Site(spark, data_dir)
-    return profiles.approximate_top_paths(site.traffic_in_one_pass.requests, site.labels)
+    return profiles.approximate_top_paths(MODEL_WINDOWS.requests_in_windows(site.requests), site.labels)
 
 
 def endpoint_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten main paths of each cluster as a percentage of its requests."""
-    site = Site(spark, data_dir)
-    return profiles.endpoint_shares(materialize(site.cluster_hits(site.traffic_in_one_pass)))
+    return profiles.endpoint_shares(materialize(Site(spark, data_dir).cluster_hits()))
 
 
 def endpoint_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heat-map cells of clusters against the 20 most requested paths, as counts and percentages."""
-    site = Site(spark, data_dir)
-    return profiles.endpoint_matrix(materialize(site.cluster_hits(site.traffic_in_one_pass)))
+    return profiles.endpoint_matrix(materialize(Site(spark, data_dir).cluster_hits()))
 
 
 def cluster_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 windows of each cluster with a preview of their paths."""
-    site = Site(spark, data_dir)
-    return profiles.cluster_samples(site.labelled_windows(site.traffic), site.traffic.requests)
+    return profiles.cluster_samples(Site(spark, data_dir).labelled_slices)
 
 
 def cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,20 +58,18 @@ def centroid_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of every rule that matches a cluster's top paths."""
-    site = Site(spark, data_dir)
-    return labelling.score_rules(_top_paths(site, site.traffic_in_one_pass), site.rules)
+    return labelling.score_rules(materialize(cluster_top_paths(spark, data_dir)), Site(spark, data_dir).rules)
 
 
 def label_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's label by its best rule, with a confidence and up to two secondary labels."""
-    site = Site(spark, data_dir)
-    return labelling.label_clusters(_top_paths(site, site.traffic_in_one_pass), site.rules)
+    return labelling.label_clusters(materialize(cluster_top_paths(spark, data_dir)), Site(spark, data_dir).rules)
 
 
 def cluster_severities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled clusters with severity and ticket priority, numbered in the order to look at them."""
-    site = Site(spark, data_dir)
-    return labelling.in_review_order(_rated_clusters(site, site.traffic_in_one_pass)).select(
+    rated = _rated_clusters(cluster_top_paths(spark, data_dir), Site(spark, data_dir).rules)
+    return labelling.in_review_order(rated).select(
         "cluster_id",
         "is_noise",
         "cluster_label",
@@ -97,12 +85,12 @@ def cluster_severities(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training window of the deployed model with its cluster's label and severity."""
     site = Site(spark, data_dir)
-    windows = site.labelled_windows(site.traffic).select(*WINDOW_KEY, "request_count", "cluster_id")
-    return labelling.attach_labels(windows, _rated_clusters(site, site.traffic))
+    windows = without_lists(site.labelled_slices).select(*WINDOW_KEY, "request_count", "cluster_id")
+    return labelling.attach_labels(windows, _rated_clusters(site.top_paths, site.rules))
 
 
 def predicted_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """New windows counted by the label of the cluster they were assigned to."""
     site = Site(spark, data_dir)
-    clusters = labelling.label_clusters(_top_paths(site, site.traffic), site.rules)
+    clusters = labelling.label_clusters(materialize(site.top_paths), site.rules)
     return labelling.predicted_label_counts(site.predictions, clusters)

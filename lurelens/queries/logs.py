@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lurelens.operators import rate_limits, splits
+from lurelens.operators import rate_limits, splits, windows
 from lurelens.operators.requests import line_statistics, union_requests
-from lurelens.operators.traffic import Traffic
-from lurelens.operators.windows import WINDOW_KEY, with_whole_lists
+from lurelens.operators.windows import WINDOW_KEY
 from lurelens.plans import ingest
 from lurelens.queries.site import LOG_TABLE, Site
 from lurelens.sources.logs import read_log_lines
-from lurelens.sources.scratch import scratch_path
+from lurelens.sources.scratch import materialize, scratch_path
 
 
 def ingest_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,38 +34,35 @@ def union_log_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_requests({"text": site.requests, "csv": site.csv_requests})
 
 
+def _described(requests: DataFrame, kind: windows.WindowKind) -> DataFrame:
+    return windows.with_texts(windows.window_slices(requests, kind)).drop(*kind.lists)
+
+
 def window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each client did in each five minutes: counters, error ratios, and all paths and agents in order."""
-    traffic = Site(spark, data_dir).traffic
-    return with_whole_lists(traffic.windows, traffic.slices()).drop("paths", "uas")
+    return _described(Site(spark, data_dir).requests, windows.SCORING_WINDOWS)
 
 
 def status_class_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's minute in the CSV log, counted by status class, with its paths, methods and agents."""
-    traffic = Traffic.by_status_class(Site(spark, data_dir).csv_requests)
-    windows = traffic.with_lists(path_text="http_path", method_text="http_method", agent_text="user_agent")
-    separators = {"path_text": " ", "method_text": " ", "agent_text": "\n"}
-    return windows.withColumns({name: F.array_join(name, separator) for name, separator in separators.items()})
+    return _described(Site(spark, data_dir).csv_requests, windows.STATUS_CLASS_WINDOWS)
 
 
 def request_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's minute in the CSV log with its raw request lines and statuses in order."""
-    traffic = Traffic.by_raw_request(Site(spark, data_dir).csv_requests)
-    lists = {"request_text": "request_line", "status_text": "status"}
-    texts = {name: F.array_join(F.col(name).cast("array<string>"), " ") for name in lists}
-    return traffic.with_lists(**lists).withColumns(texts)
+    return _described(Site(spark, data_dir).csv_requests, windows.RAW_REQUEST_WINDOWS)
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The oldest 80% of the five-minute windows as training data and the rest as test data."""
-    windows = Site(spark, data_dir).traffic_in_one_pass.windows
-    return splits.with_cutoff_time(splits.temporal_split(windows.select(*WINDOW_KEY)))
+    keys = materialize(windows.count_windows(Site(spark, data_dir).requests).select(*WINDOW_KEY))
+    return splits.with_cutoff_time(splits.temporal_split(keys))
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random split of the CSV log's one-minute windows, 70% to 30%."""
-    windows = Traffic.by_status_class(Site(spark, data_dir).csv_requests).windows
-    return splits.random_split(windows.select(*WINDOW_KEY, "request_count"))
+    counted = windows.count_windows(Site(spark, data_dir).csv_requests, windows.STATUS_CLASS_WINDOWS)
+    return splits.random_split(materialize(counted.select(*WINDOW_KEY, "request_count")))
 
 
 def requests_before_limit(spark: SparkSession, data_dir: str) -> DataFrame:

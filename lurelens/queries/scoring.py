@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lurelens.operators import rollups, scoring
 from lurelens.operators.context import TRIAGE_COLUMNS
-from lurelens.operators.windows import WINDOW_KEY, with_whole_lists
+from lurelens.operators.windows import WINDOW_KEY, lists_only, with_texts
 from lurelens.queries.site import LOG_TABLE, Site
 from lurelens.sources import results
 from lurelens.sources.scratch import materialize, scratch_path
@@ -45,13 +45,13 @@ def assign_nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_new_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions that the scoring job stores, working from the saved model."""
-    stored = results.ScoringResults(spark, Site(spark, data_dir).results_folder)
+    stored = results.ScoringResults(spark, Site(spark, data_dir, with_agents=True).results_folder)
     return stored.predictions().select(*PREDICTION_COLUMNS)
 
 
 def scoring_run_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rollups that the scoring job stores: per run and cluster its label, top paths and status totals."""
-    stored = results.ScoringResults(spark, Site(spark, data_dir).results_folder)
+    stored = results.ScoringResults(spark, Site(spark, data_dir, with_agents=True).results_folder)
     return rollups.with_text_lists(stored.rollups()).select(*rollups.RUN_CLUSTER, *rollups.ROLLUP_COLUMNS)
 
 
@@ -62,8 +62,8 @@ def run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions after a trip through the CSV files that hand them to triage."""
-    site, folder = Site(spark, data_dir), scratch_path(spark)
-    results.write_prediction_files(with_whole_lists(site.predictions, site.traffic.slices()), folder)
+    site, folder = Site(spark, data_dir, with_agents=True), scratch_path(spark)
+    results.write_prediction_files(with_texts(site.predictions.join(lists_only(site.slices), WINDOW_KEY)), folder)
     reloaded = results.read_prediction_files(spark, folder)
     return reloaded.withColumn("agent_text", F.array_join("uas", "\n")).select(*TRIAGE_COLUMNS)
 

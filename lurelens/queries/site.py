@@ -9,14 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from lurelens.operators.features import KMEANS_FEATURES, SCORING_FEATURES, FeatureSpace
 from lurelens.operators.knowledge import knowledge_entries
 from lurelens.operators.model import TrafficModel
-from lurelens.operators.profiles import cluster_path_hits, top_paths
+from lurelens.operators.profiles import cluster_path_hits, count_cluster_paths, top_paths
 from lurelens.operators.projection import Projection
 from lurelens.operators.rollups import cluster_rollups
 from lurelens.operators.scoring import noise_gate, predict_by_run
-from lurelens.operators.traffic import Traffic
-from lurelens.operators.windows import WINDOW_KEY
+from lurelens.operators.windows import (
+    MODEL_WINDOWS,
+    RAW_REQUEST_WINDOWS,
+    SCORING_WINDOWS,
+    WINDOW_KEY,
+    count_windows,
+    window_slices,
+)
 from lurelens.plans.ingest import read_csv_requests, read_requests
-from lurelens.plans.scoring import score_traffic
+from lurelens.plans.scoring import score_windows
 from lurelens.plans.triage import TriageDesk
 from lurelens.sources.gateway import read_gateway_events
 from lurelens.sources.knowledge import read_knowledge_nodes
@@ -33,11 +39,12 @@ class Site:
     """Computes each stage on first use, and keeps nothing beyond its own life.
 
     The deployed model is given by the table ``window_labels``: windows listed there are *labelled*, and
-    all other windows of the access log are *new*.
+    all other windows of the access log are *new*. Windows list their user agents only ``with_agents``.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, with_agents: bool = False):
         self.spark = spark
+        self._kind = SCORING_WINDOWS if with_agents else MODEL_WINDOWS
         self._data_dir = data_dir.rstrip("/")
 
     def path(self, table: str) -> str:
@@ -75,31 +82,34 @@ class Site:
         return read_cluster_map(self.spark, self.path("cluster_map"))
 
     @cached_property
-    def traffic(self) -> Traffic:
-        return Traffic.for_scoring(self.requests)
+    def slices(self) -> DataFrame:
+        return window_slices(self.requests, self._kind)
 
     @cached_property
-    def traffic_in_one_pass(self) -> Traffic:
-        """For questions that read the requests only once, and so need not store them."""
-        return Traffic.for_scoring(self.requests, store_requests=False)
+    def labelled_slices(self) -> DataFrame:
+        return self.slices.join(self.labels, WINDOW_KEY)
 
-    def labelled_windows(self, traffic: Traffic) -> DataFrame:
-        return traffic.windows.join(self.labels, WINDOW_KEY)
+    def labelled_counters(self) -> DataFrame:
+        """The labelled windows without lists, in one pass over the log."""
+        return count_windows(self.requests).join(self.labels, WINDOW_KEY)
 
-    def cluster_hits(self, traffic: Traffic) -> DataFrame:
-        """Requests per deployed cluster and path."""
-        return cluster_path_hits(traffic.path_hits, self.labels)
+    def cluster_hits(self) -> DataFrame:
+        """Requests per deployed cluster and path, in one pass over the log."""
+        return count_cluster_paths(MODEL_WINDOWS.requests_in_windows(self.requests), self.labels)
+
+    @cached_property
+    def top_paths(self) -> DataFrame:
+        return top_paths(cluster_path_hits(self.slices, self.labels))
 
     @cached_property
     def space(self) -> FeatureSpace:
-        return FeatureSpace.fit(self.labelled_windows(self.traffic), self.traffic.path_terms, SCORING_FEATURES)
+        return FeatureSpace.fit(self.labelled_slices, SCORING_FEATURES)
 
     @cached_property
     def vectors(self) -> DataFrame:
         """All windows with their vector, their ``origin`` (train or new) and, if labelled, their cluster."""
-        windows = self.traffic.windows.join(self.labels, WINDOW_KEY, "left")
-        windows = windows.selectExpr("*", "if(cluster_id IS NULL, 'new', 'train') AS origin")
-        return materialize(self.space.transform(windows, self.traffic.path_terms))
+        vectors = self.space.transform(self.slices).join(self.labels, WINDOW_KEY, "left")
+        return materialize(vectors.selectExpr("*", "if(cluster_id IS NULL, 'new', 'train') AS origin"))
 
     @cached_property
     def train(self) -> DataFrame:
@@ -111,13 +121,13 @@ class Site:
 
     @cached_property
     def model(self) -> TrafficModel:
-        return TrafficModel(self.space, self.train, top_paths(self.cluster_hits(self.traffic)))
+        return TrafficModel(self.space, self.train, self.top_paths)
 
     @cached_property
     def model_store(self) -> ModelStore:
         """A model folder in which the deployed model is the newest version."""
         store = ModelStore(self.spark, scratch_path(self.spark))
-        store.publish(TrafficModel.from_labels(self.traffic, self.labels))
+        store.publish(TrafficModel.from_labels(self.slices, self.labels))
         return store
 
     @cached_property
@@ -141,13 +151,13 @@ class Site:
 
     @cached_property
     def rollups(self) -> DataFrame:
-        return cluster_rollups(self.predictions, self.traffic.path_hits, self.cluster_map)
+        return cluster_rollups(self.predictions, self.slices, self.cluster_map)
 
     @cached_property
     def results_folder(self) -> str:
         """Where the scoring job has left its results, working from the saved model."""
         folder, model = scratch_path(self.spark), self.model_store.load()
-        score_traffic(self.traffic, model, self.cluster_map, ScoringResults(self.spark, folder), LOG_TABLE)
+        score_windows(self.slices, model, self.cluster_map, ScoringResults(self.spark, folder), LOG_TABLE)
         return folder
 
     @cached_property
@@ -163,6 +173,6 @@ class Site:
 
     def request_vectors(self) -> tuple[FeatureSpace, DataFrame]:
         """The k-means space fitted on all one-minute windows of the CSV log, and their vectors."""
-        traffic = Traffic.by_raw_request(self.csv_requests)
-        space = FeatureSpace.fit(traffic.windows, traffic.request_terms, KMEANS_FEATURES)
-        return space, space.transform(traffic.windows, traffic.request_terms)
+        slices = window_slices(self.csv_requests, RAW_REQUEST_WINDOWS)
+        space = FeatureSpace.fit(slices, KMEANS_FEATURES)
+        return space, space.transform(slices)

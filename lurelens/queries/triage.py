@@ -49,7 +49,7 @@ def client_action_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triage_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox after triage: a ticket with activity, action and citations per serious cluster and run."""
-    site = Site(spark, data_dir)
+    site = Site(spark, data_dir, with_agents=True)
     return triage_results(spark, site.results_folder, site.desk, scratch_path(spark))
 
 
@@ -63,14 +63,14 @@ def upsert_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analyst_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything an analyst needs about each run, one JSON item per row."""
-    site = Site(spark, data_dir)
+    site = Site(spark, data_dir, with_agents=True)
     history = context.cluster_history(site.model)
-    return context.analyst_context(site.predictions, site.traffic.slices(), site.rollups, history, site.cluster_map)
+    return context.analyst_context(site.predictions, site.slices, site.rollups, history, site.cluster_map)
 
 
 def write_threat_briefings(
     spark: SparkSession, data_dir: str, writer: briefings.Writer = briefings.TEMPLATE_WRITER
 ) -> DataFrame:
     """A threat summary, firewall advice and triage order per run; by template unless given a language model."""
-    site = Site(spark, data_dir)
+    site = Site(spark, data_dir, with_agents=True)
     return brief_results(spark, site.results_folder, site.desk, scratch_path(spark), writer)

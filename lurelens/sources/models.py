@@ -47,6 +47,7 @@ class ModelStore:
         concurrently(self.spark, writes)
         manifest = {
             "parameters": model.parameters,
+            "tokeniser": model.space.tokeniser,
             "numeric_columns": model.space.columns,
             "scaler": [item._asdict() for item in model.space.scaler],
             "vocabulary": [item._asdict() for item in model.space.vocabulary],
@@ -64,7 +65,7 @@ class ModelStore:
             raise FileNotFoundError(f"no model version {version or 'at all'} under {self.root}")
         manifest = json.loads(filesystem.read_text(self.spark, self._manifest_path(version)))
         vocabulary = tuple(Term(**item) for item in manifest["vocabulary"])
-        space = FeatureSpace(vocabulary, tuple(Scale(**item) for item in manifest["scaler"]))
+        space = FeatureSpace(manifest["tokeniser"], vocabulary, tuple(Scale(**item) for item in manifest["scaler"]))
         folder = f"{self.root}/{manifest['folder']}"
         tables = {
             name: self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{folder}/{name}")

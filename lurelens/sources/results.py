@@ -16,7 +16,7 @@ from lurelens.operators.windows import (
     RATIO_COLUMNS,
     SIZE_COLUMNS,
     WINDOW_SLICE_FIELDS,
-    with_whole_lists,
+    with_texts,
     without_lists,
 )
 from lurelens.sources.revisions import RevisionTable
@@ -53,7 +53,7 @@ class ScoringResults:
     def predictions(self, with_lists: bool = False) -> DataFrame:
         """One row per scored window, on request with its whole lists of paths and user agents."""
         slices = self.prediction_slices.read()
-        return with_whole_lists(without_lists(slices), slices) if with_lists else without_lists(slices)
+        return with_texts(slices) if with_lists else without_lists(slices)
 
     def rollups(self) -> DataFrame:
         """One row per run and cluster."""

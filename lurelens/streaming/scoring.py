@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lurelens.operators.model import TrafficModel
 from lurelens.operators.tickets import build_tickets, live_tickets
-from lurelens.operators.windows import WINDOW_KEY, WINDOW_SLICE_FIELDS, path_hits, without_lists
+from lurelens.operators.windows import WINDOW_KEY, WINDOW_SLICE_FIELDS, lists_only, without_lists
 from lurelens.plans.scoring import ScoredRuns, write_runs
 from lurelens.plans.triage import Outbox, TriageDesk
 from lurelens.sources.results import ScoringResults
@@ -38,20 +38,18 @@ class ScoringStream(LogJob):
         self._matches = RevisionTable(spark, f"{root}/matches", _MATCH_SCHEMA, tuple(WINDOW_KEY), "window_start")
 
     def add_requests(self, requests: DataFrame, token: str) -> ScoredRuns | None:
-        traffic = self._history.add(requests, token)
-        if traffic is None:
+        slices = self._history.add(requests, token)
+        if slices is None:
             return None
-        matched = self._index.nearest(self._model.new_vectors(traffic))
-        commit = self._matches.write(matched.join(traffic.slices(), WINDOW_KEY), token)
+        matched = self._index.nearest(self._model.new_vectors(slices))
+        commit = self._matches.write(matched.join(lists_only(slices), WINDOW_KEY), token)
         if commit is None:
             return None
         runs = self._matches.rows_of([commit])
         if commit.revision:
             starts = runs.select("window_start").distinct()
             runs = materialize(self._matches.read(commit.span).join(starts, "window_start", "left_semi"))
-        slices = runs.select(*WINDOW_KEY, "slice", "paths", "uas")
-        hits = path_hits(slices.selectExpr(*WINDOW_KEY, "explode(paths) AS http_path"))
-        return write_runs(without_lists(runs), slices, hits, self._cluster_map, self.results, self._source, token)
+        return write_runs(without_lists(runs), runs, self._cluster_map, self.results, self._source, token)
 
 
 class TicketStream(LogJob):
