@@ -66,6 +66,11 @@ def is_usable_embedding(numbers: Column, dimensions: int) -> Column:
     return F.coalesce((F.size(numbers) == dimensions) & (length > 0) & (length < float("inf")), F.lit(False))
 
 
+def uniform_draw(key: Column | str, seed: int = 0) -> Column:
+    """A pseudo-random number above 0 and at most 1 that depends only on the key and the seed."""
+    return (F.pmod(F.xxhash64(F.lit(seed), key), F.lit(2**50)) + 1) / 2**50
+
+
 def fingerprint(*parts: Column) -> Column:
     """A 128-bit digest of the values, by which equal vectors are grouped and joined."""
     halves = (F.xxhash64(F.lit(seed), *parts) for seed in (1, 2))

@@ -106,6 +106,21 @@ def for_each_block(
     return _busy_groups(rows, keys).applyInArrow(lambda block: _as_table(work(block), target), schema)
 
 
+def sum_matrices(rows: DataFrame, summarise: Callable[[pa.RecordBatch], np.ndarray], shape: tuple) -> np.ndarray:
+    """Add up a matrix of fixed shape over all batches. Spark sums the entries, so only one matrix is fetched."""
+
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(summarise, batches), np.zeros(shape))
+        entries = np.flatnonzero(total)
+        yield pa.record_batch({"entry": entries, "amount": total.flat[entries]})
+
+    shares = rows.mapInArrow(per_partition, "entry bigint, amount double")
+    summed = shares.groupBy("entry").agg(F.sum("amount").alias("amount")).toArrow()
+    matrix = np.zeros(shape)
+    matrix.flat[summed["entry"].to_numpy()] = summed["amount"].to_numpy()
+    return matrix
+
+
 def meet_broadcast(visitors: DataFrame, residents: Broadcast, kernel: Kernel, schema: str) -> DataFrame:
     """Let the visitors meet a small broadcast table of residents where they are, without a shuffle."""
     target = _arrow_schema(schema)

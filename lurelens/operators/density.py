@@ -80,7 +80,7 @@ def cluster_points(points: Points, settings: Sequence[DensitySetting]) -> DataFr
 def with_clusters(vectors: DataFrame, points: Points, assignments: DataFrame) -> DataFrame:
     """Give every window the ``cluster_id`` and ``persistence`` that one setting assigned to its point."""
     labels = points.rows.join(assignments, "id").select("fingerprint", "cluster_id", "persistence")
-    return vectors.join(labels, "fingerprint")
+    return vectors.join(labels, "fingerprint").select(*vectors.columns, "cluster_id", "persistence")
 
 
 def density_clusters(vectors: DataFrame, width: int, setting: DensitySetting = DEFAULT_SETTING) -> DataFrame:

@@ -1,81 +1,165 @@
-"""Euclidean k-means on MLlib."""
+"""Euclidean k-means on distinct, weighted vectors.
+
+A single start often misses the few extreme windows that dominate the cost, and MLlib would scan the data anew
+for every start and every k. Here the starts compete on a small importance sample (Bachem, Lucic and Krause,
+"Scalable k-means clustering via lightweight coresets", 2018). The winners for all k are then refined on all
+the data together, one pass per iteration.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from functools import partial
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurelens.functions.vectors import dense_array, squared_distance
+from lurelens.functions.vectors import squared_distance, uniform_draw
+from lurelens.operators import blocks
 from lurelens.operators.centroids import mean_vectors
-from lurelens.operators.relational import across_cores
+from lurelens.operators.points import Points, distinct_points
 from lurelens.operators.splits import DEFAULT_SEED
-from lurelens.operators.windows import WINDOW_KEY
-from lurelens.session import concurrently
 from lurelens.sources.scratch import materialize
 from lurelens.sources.tables import literal_table
 
-_MAX_ITERATIONS = 100
-_MAX_STARTS = 5
-
-
-@contextmanager
-def _cached_features(vectors: DataFrame, width: int) -> Iterator[DataFrame]:
-    """MLlib features in a fixed order, so that a seed gives the same start for any input order."""
-    ordered = across_cores(vectors, *WINDOW_KEY).sortWithinPartitions(*WINDOW_KEY)
-    features = ordered.withColumn("features", array_to_vector(dense_array(width))).persist()
-    try:
-        yield features
-    finally:
-        features.unpersist()
-
-
-def _distinct_vectors(vectors: DataFrame) -> int:
-    return vectors.agg(F.countDistinct("fingerprint")).first()[0]
-
-
-def _fit(features: DataFrame, k: int, seed: int) -> KMeansModel:
-    """Fit until convergence, and start afresh in the rare case that a cluster ends up empty."""
-    for start in range(_MAX_STARTS):
-        model = KMeans(k=k, seed=seed + start, initSteps=3 + start * k, maxIter=_MAX_ITERATIONS).fit(features)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            break
-    return model
+SAMPLE_POINTS = 2_000
+
+_STARTS = 8
+_MAX_ITERATIONS = 300
+
+# Centres have settled when their squared moves add up to less than this share of the mean squared distance.
+_TOLERANCE = 1e-5
+
+
+class Fit(NamedTuple):
+    centres: np.ndarray
+    inertia: float
+
+
+def _nearest(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((centres * centres).sum(axis=1) - matrix @ (2 * centres.T)).argmin(axis=1)
+
+
+def _tally(matrix: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """One row per centre: the weighted sum of the points nearest to it, their weight, their squared length."""
+    member = (_nearest(matrix, centres) == np.arange(len(centres))[:, None]) * weights
+    return np.column_stack([member @ matrix, member.sum(axis=1), member @ np.einsum("ij,ij->i", matrix, matrix)])
+
+
+def _tally_all(points: Points, models: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """``_tally`` over all points for several sets of centres, in one pass."""
+    width, ends = points.width, np.cumsum([len(centres) for centres in models])
+
+    def tally(batch: pa.RecordBatch) -> np.ndarray:
+        matrix, copies = blocks.to_matrix(batch["vector"], width), batch["copies"].to_numpy().astype(float)
+        return np.vstack([_tally(matrix, copies, centres) for centres in models])
+
+    tallies = blocks.sum_matrices(points.rows.select("vector", "copies"), tally, (ends[-1], width + 2))
+    return np.split(tallies, ends[:-1])
+
+
+class _Sample(NamedTuple):
+    """Points drawn by their copies and their distance from the mean, with the weights that undo the bias."""
+
+    matrix: np.ndarray
+    weights: np.ndarray
+
+    def squared_distances(self, centre: np.ndarray) -> np.ndarray:
+        gaps = self.matrix - centre
+        return np.einsum("ij,ij->i", gaps, gaps)
+
+    def advance(self, centres: np.ndarray, tally: np.ndarray) -> tuple[Fit, bool]:
+        """Move the centres to their means, an empty one to the farthest point, and say if they have settled."""
+        sums, weights, squares = tally[:, :-2], tally[:, -2], tally[:, -1]
+        moved = sums / np.where(weights > 0, weights, 1)[:, None]
+        inertia = max(squares.sum() - (sums * moved).sum(), 0.0)
+        for empty in np.flatnonzero(weights == 0):
+            others = np.delete(moved, empty, axis=0)
+            moved[empty] = self.matrix[np.min([self.squared_distances(centre) for centre in others], axis=0).argmax()]
+        shift = ((moved - centres) ** 2).sum()
+        return Fit(moved, inertia), shift <= _TOLERANCE * inertia / weights.sum() + 1e-20
+
+    def fit(self, k: int, random: np.random.Generator) -> Fit:
+        """Lloyd's iterations from one k-means++ start."""
+        chosen, cost = [], np.full(len(self.matrix), np.inf)
+        while len(chosen) < k and cost.any():
+            chance = self.weights * cost if chosen else self.weights
+            chosen.append(random.choice(len(chance), p=chance / chance.sum()))
+            cost = np.minimum(cost, self.squared_distances(self.matrix[chosen[-1]]))
+        fit = Fit(self.matrix[chosen], np.inf)
+        for _ in range(_MAX_ITERATIONS):
+            fit, settled = self.advance(fit.centres, _tally(self.matrix, self.weights, fit.centres))
+            if settled:
+                break
+        return fit
+
+
+class KMeans:
+    """Non-empty points prepared for fitting, with their number of ``windows`` and total sum of squares."""
+
+    def __init__(self, points: Points, seed: int = DEFAULT_SEED, sample_size: int = SAMPLE_POINTS):
+        self._points, self._seed = points, seed
+        *sums, self.windows, squares = _tally_all(points, [np.zeros((1, points.width))])[0][0].tolist()
+        mean = np.array(sums) / self.windows
+        self.total_ss = max(squares - self.windows * float(mean @ mean), 0.0) if points.count > 1 else 0.0
+
+        # Priority sampling: the highest priority left out tells how likely the others were to be drawn.
+        centre = F.struct(F.lit(mean.tolist()).alias("weights"), F.lit(float(mean @ mean)).alias("square"))
+        share = F.col("copies") * (1 / self.windows + squared_distance("vector", "centre") / (self.total_ss or 1))
+        drawn = (
+            points.rows.withColumn("centre", centre)
+            .select("vector", "copies", share.alias("share"), uniform_draw("fingerprint", seed).alias("draw"))
+            .withColumn("priority", F.expr("share / draw"))
+            .orderBy(F.desc("priority"))
+            .limit(sample_size + 1)
+            .toArrow()
+        )
+        cut, drawn = drawn["priority"].to_numpy()[sample_size:].sum(), drawn.slice(0, sample_size)
+        weights = drawn["copies"].to_numpy() * np.maximum(cut / drawn["share"].to_numpy(), 1)
+        self._sample = _Sample(blocks.to_matrix(drawn["vector"], points.width), weights)
+
+    def fit(self, ks: Sequence[int]) -> list[Fit]:
+        """Centres and inertia for each k; there are fewer centres only if there are fewer distinct points."""
+        fits = {}
+        for k in ks:
+            random = np.random.default_rng([self._seed, k])
+            starts = (self._sample.fit(k, random) for _ in range(_STARTS))
+            fits[k] = min(starts, key=lambda fit: np.float32(fit.inertia))
+        moving = [k for k in fits if k < self._points.count]
+        for _ in range(_MAX_ITERATIONS):
+            if not moving:
+                break
+            for k, tally in zip(list(moving), _tally_all(self._points, [fits[k].centres for k in moving])):
+                fits[k], settled = self._sample.advance(fits[k].centres, tally)
+                if settled:
+                    moving.remove(k)
+        return [fits[k] if k < self._points.count else fits[k]._replace(inertia=0.0) for k in ks]
 
 
 def kmeans_clusters(vectors: DataFrame, width: int, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add each window's ``cluster_id`` and its ``distance`` to the mean of that cluster."""
-    k = min(k, _distinct_vectors(vectors))
-    if k < 2:
-        return vectors.selectExpr("*", "0L AS cluster_id", "0D AS distance")
-    with _cached_features(vectors, width) as features:
-        predicted = _fit(features, k, seed).transform(features)
-        clustered = materialize(predicted.selectExpr(*vectors.columns, "bigint(prediction) AS cluster_id"))
-    centres = mean_vectors(clustered, ["cluster_id"], width).drop("vector")
-    distance = F.sqrt(squared_distance("vector", "centre"))
-    return clustered.join(F.broadcast(centres), "cluster_id").select(*clustered.columns, distance.alias("distance"))
+    points = distinct_points(vectors, width)
+    centres = KMeans(points, seed).fit([k])[0].centres if points.count else np.zeros((1, width))
+
+    @F.arrow_udf("bigint")
+    def cluster(column: pa.Array) -> pa.Array:
+        return pa.array(_nearest(blocks.to_matrix(column, width), centres))
+
+    clustered = materialize(points.rows.withColumn("cluster_id", cluster("vector")))
+    means = F.broadcast(mean_vectors(clustered, ["cluster_id"], width).drop("vector"))
+    distance = F.sqrt(squared_distance("vector", "centre")).alias("distance")
+    placed = clustered.join(means, "cluster_id").select("fingerprint", "cluster_id", distance)
+    return vectors.join(placed, "fingerprint").select(*vectors.columns, "cluster_id", "distance")
 
 
 def elbow_curve(
     vectors: DataFrame, width: int, ks: Sequence[int] = range(2, 11), seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The within-cluster sum of squares for each k, beside the total sum of squares."""
-    spark, schema = vectors.sparkSession, "k int, windows bigint, total_ss double, inertia double"
-    distinct = _distinct_vectors(vectors)
-    if not distinct:
-        return literal_table(spark, [], schema)
-
-    def inertia(features: DataFrame, k: int) -> float:
-        return _fit(features, k, seed).summary.trainingCost if k < distinct else 0.0
-
-    entries = vectors.select(F.posexplode(dense_array(width)).alias("idx", "weight"))
-    per_entry = entries.groupBy("idx").agg(F.count("*").alias("windows"), F.var_pop("weight").alias("variance"))
-    windows, total = per_entry.selectExpr("max(windows)", "sum(variance * windows)").first()
-    with _cached_features(vectors.select(*WINDOW_KEY, "vector"), width) as features:
-        inertias = concurrently(spark, [partial(inertia, features, k) for k in ks], len(ks))
-    return literal_table(spark, [(k, windows, total, value) for k, value in zip(ks, inertias)], schema)
+    points, rows = distinct_points(vectors, width), []
+    if points.count:
+        kmeans = KMeans(points, seed)
+        rows = [(k, int(kmeans.windows), kmeans.total_ss, fit.inertia) for k, fit in zip(ks, kmeans.fit(ks))]
+    return literal_table(vectors.sparkSession, rows, "k int, windows bigint, total_ss double, inertia double")

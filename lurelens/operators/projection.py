@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,18 +21,11 @@ def _second_moments(vectors: DataFrame, width: int, by_direction: bool) -> np.nd
     """The sum of the outer products of all vectors, each extended by a 1 that yields sums and count."""
     read = blocks.directions if by_direction else blocks.to_matrix
 
-    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moments = np.zeros((width + 1, width + 1))
-        for batch in batches:
-            extended = np.column_stack([read(batch["vector"], width), np.ones(len(batch))])
-            moments += extended.T @ extended
-        cells = np.flatnonzero(np.triu(moments))
-        yield pa.record_batch({"cell": cells, "moment": moments.flat[cells]})
-
-    shares = vectors.select("vector").mapInArrow(per_partition, "cell bigint, moment double")
-    summed = shares.groupBy("cell").agg(F.sum("moment").alias("moment")).toArrow()
-    moments = np.zeros((width + 1, width + 1))
-    moments.flat[summed["cell"].to_numpy()] = summed["moment"].to_numpy()
+    def outer_products(batch: pa.RecordBatch) -> np.ndarray:
+        extended = np.column_stack([read(batch["vector"], width), np.ones(len(batch))])
+        return np.triu(extended.T @ extended)
+
+    moments = blocks.sum_matrices(vectors.select("vector"), outer_products, (width + 1, width + 1))
     return moments + np.triu(moments, 1).T
 
 

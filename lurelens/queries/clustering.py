@@ -84,7 +84,7 @@ def davies_bouldin_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inertia of k-means on the CSV log's windows for k from 2 to 10."""
     space, vectors = Site(spark, data_dir).request_vectors()
-    return elbow_curve(materialize(vectors), space.width)
+    return elbow_curve(vectors, space.width)
 
 
 def _kmeans_training(spark: SparkSession, data_dir: str) -> training.KMeansTraining:

@@ -3,18 +3,27 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lurelens.limits import Limit
+from lurelens.functions.vectors import VECTOR_TYPE, fingerprint
+from lurelens.operators.requests import parse_log_lines
 from lurelens.queries.sql import statement
+from lurelens.sources.logs import LINE_SCHEMA
+from lurelens.sources.scratch import materialize
+from lurelens.sources.tables import literal_table
+
+Query = Callable[[SparkSession, str], DataFrame]
 
 START = datetime(2026, 2, 5, 10, tzinfo=UTC)
 
@@ -62,15 +71,39 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in rows.select(*columns).orderBy(*columns).collect()]
 
 
+def parsed(spark: SparkSession, lines: Sequence[str | None]) -> DataFrame:
+    """The requests of log lines, numbered in the given order."""
+    return parse_log_lines(literal_table(spark, [(no, "web", line) for no, line in enumerate(lines)], LINE_SCHEMA))
+
+
+def write_lines(path: Path, lines: Iterable[str]) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
+def vector_table(spark: SparkSession, matrix: np.ndarray, clusters: Sequence[int] | None = None) -> DataFrame:
+    """One window per row of the matrix, in key order, so that ``as_frame`` keeps the rows' order."""
+    rows = [
+        (
+            f"{number:05d}",
+            at(300 * (number // 3)),
+            {"indices": np.flatnonzero(row).tolist(), "weights": row[row != 0].tolist()},
+            None if clusters is None else int(clusters[number]),
+        )
+        for number, row in enumerate(matrix.astype(float))
+    ]
+    schema = f"client_ip string, window_start timestamp, vector {VECTOR_TYPE}, cluster_id bigint"
+    table = literal_table(spark, rows, schema).withColumn("fingerprint", fingerprint(F.col("vector")))
+    return materialize(table.drop("cluster_id") if clusters is None else table)
+
+
 @contextmanager
-def settings(spark: SparkSession, values: dict[Limit | str, object]) -> Iterator[None]:
-    """Change limits or other session settings for the length of a block."""
-    named = {getattr(key, "setting", key): str(value) for key, value in values.items()}
-    before = {name: spark.conf.get(name, None) for name in named}
-    for name, value in named.items():
-        spark.conf.set(name, value)
+def running(spark: SparkSession, folder: str, queries: Iterable[Query]) -> Iterator[Callable[[Query], pa.Table]]:
+    """Start the queries side by side and give a function that waits for the result of one."""
+    pool = ThreadPoolExecutor(5)
+    futures = {query: pool.submit(lambda run: run(spark, folder).toArrow(), query) for query in queries}
     try:
-        yield
+        yield lambda query: futures[query].result()
     finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+        pool.shutdown(cancel_futures=True)
