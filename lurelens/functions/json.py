@@ -75,5 +75,11 @@ def node_literal(node: Column, key: str) -> Column:
 
 def string_list(text: Column) -> Column:
     """A list of strings written as JSON or in Python's notation, such as ``['a', "it's", '\\x16']``."""
-    escaped = F.regexp_replace(text, r"(?<!\\)((?:\\\\)*+)\\x", r"$1\\u00")
-    return F.from_json(escaped, "array<string>", {"allowBackslashEscapingAnyCharacter": "true"})
+
+    def widened(piece: Column, place: Column) -> Column:
+        character = F.decode(F.unhex(F.substring(piece, 1, 8)), "UTF-32")
+        return F.when(place == 0, piece).otherwise(F.concat(character, F.substr(piece, F.lit(9))))
+
+    escaped = F.replace(F.replace(text, F.lit(r"\\"), F.lit(r"\u005c")), F.lit(r"\x"), F.lit(r"\u00"))
+    pieces = F.split(escaped, r"\\U(?=00(?:0[1-9a-f]|10)[0-9a-f]{4})")
+    return F.from_json(F.array_join(F.transform(pieces, widened), ""), "array<string>")

@@ -107,6 +107,19 @@ def in_review_order(rated_clusters: DataFrame) -> DataFrame:
     return numbered.withColumn("review_order", F.col("review_order").cast("int"))
 
 
+def draft_cluster_map(rated_clusters: DataFrame) -> DataFrame:
+    """First notes on a new model's clusters, for the operators to refine. Cluster ids differ between models."""
+    return rated_clusters.selectExpr(
+        "cluster_id",
+        "cluster_label AS label",
+        "severity",
+        "array_remove(split(matched_patterns, ', '), '') AS patterns",
+        "ticket_priority",
+        "string(NULL) AS firewall_action",
+        "CAST(NULL AS array<float>) AS embedding",
+    )
+
+
 def attach_labels(clustered: DataFrame, rated_clusters: DataFrame) -> DataFrame:
     """Give every window its cluster's label, confidence, secondary labels and severity."""
     labels = rated_clusters.select("cluster_id", "cluster_label", "label_conf", "secondary_labels", "severity")

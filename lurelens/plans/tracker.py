@@ -35,18 +35,20 @@ def _continue_log(fresh: DataFrame, applied: DataFrame, tickets: DataFrame) -> D
 
 
 class Tracker:
-    """The ``tickets``, and the log of ``operations`` that created or updated them.
+    """The ``tickets``, into which ``existing`` ones are copied once, and the log of ``operations`` on them.
 
     The log is written first and the tickets follow from it, so a merge that was cut short is completed by
     the next one. ``opened_run`` is set on the operations of tickets that triage opened itself.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, existing: DataFrame | None = None):
         self.tickets = RevisionTable(spark, f"{root}/tickets", TRACKER_SCHEMA, key=("ticket_id",))
         self.operations = RevisionTable(spark, f"{root}/operations", _OPERATION_SCHEMA)
+        if existing is not None:
+            self.tickets.write(existing, token="existing")
 
     def record(self, tickets: DataFrame) -> None:
-        """Take over tickets as the outside tracker has them, for instance once they are closed."""
+        """Replace tickets by their id, for instance once they are closed."""
         self.tickets.write(tickets)
 
     def merge(self, triage_tickets: DataFrame) -> DataFrame:

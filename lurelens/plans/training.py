@@ -63,14 +63,12 @@ class Evaluation:
     model: TrafficModel
     windows: DataFrame
 
-    def cluster_counts(self) -> DataFrame:
-        """Test windows per cluster and label, with the distance threshold of the noise gate."""
-        return self.windows.groupBy("cluster_id", "pred_label", "threshold").agg(F.count("*").alias("windows"))
-
-    def centre_shifts(self) -> DataFrame:
-        """How far each cluster's projected centre lies from its place in training."""
+    def report(self) -> DataFrame:
+        """Per cluster: label, test windows, the gate's distance threshold and the shift of its projected centre."""
         projection = Projection.fit(self.model.exemplars, self.model.space.width, 3, by_direction=True)
-        return centre_shifts(projection.transform(self.model.exemplars), projection.transform(self.windows))
+        shifts = centre_shifts(projection.transform(self.model.exemplars), projection.transform(self.windows))
+        counts = self.windows.groupBy("cluster_id", "pred_label", "threshold").agg(F.count("*").alias("windows"))
+        return counts.join(shifts.drop("train_n", "new_n"), "cluster_id", "left")
 
 
 @dataclass(frozen=True)

@@ -5,9 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lurelens.operators.briefings import BRIEFING_SCHEMA, TEMPLATE_WRITER, Writer, run_dossiers, write_briefings
 from lurelens.operators.context import cluster_history
+from lurelens.operators.embedding import Encoder, embed_texts
+from lurelens.operators.knowledge import EMBEDDING_DIMENSIONS
 from lurelens.operators.model import TrafficModel
 from lurelens.operators.rollups import run_summaries
 from lurelens.operators.tickets import TICKET_SCHEMA, build_tickets, with_citations
@@ -38,10 +41,19 @@ class TriageDesk:
         index: str,
         rules: str | None = None,
         rebuild_index: bool = False,
+        encoder: Encoder | None = None,
+        dimensions: int = EMBEDDING_DIMENSIONS,
     ) -> TriageDesk:
-        """Load the newest model and look every cluster up in the knowledge index, which is built if stale."""
-        entries = build_knowledge_index(spark, knowledge, index, rebuild_index)
-        cited = materialize(with_citations(read_cluster_map(spark, cluster_map), entries))
+        """Load the newest model and look every cluster up in the knowledge index, which is built if stale.
+
+        An ``encoder`` embeds the entries and the cluster labels that come without an embedding.
+        """
+        entries = build_knowledge_index(spark, knowledge, index, rebuild_index, encoder, dimensions)
+        notes = read_cluster_map(spark, cluster_map)
+        if encoder:
+            lacking = F.expr("embedding IS NULL AND label IS NOT NULL")
+            notes = materialize(notes.where(~lacking).union(embed_texts(notes.where(lacking), "label", encoder)))
+        cited = materialize(with_citations(notes, entries, dimensions))
         return cls(ModelStore(spark, models).load(), read_rules(spark, rules), cited)
 
     def queue(self, predictions: DataFrame, rollups: DataFrame) -> DataFrame:

@@ -128,9 +128,7 @@ def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cluster of a newly trained model: its held-out windows and how far their centre has shifted."""
-    evaluation = _traffic_training(spark, data_dir).evaluate()
-    shifts = evaluation.centre_shifts().select("cluster_id", "shift_x", "shift_y", "shift_z", "drift_score")
-    return evaluation.cluster_counts().join(shifts, "cluster_id", "left")
+    return _traffic_training(spark, data_dir).evaluate().report()
 
 
 def train_minute_density_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,8 +55,7 @@ def triage_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tickets merge into the tracker. Those that triage opened go by their run, not by an id."""
-    tracker = Tracker(spark, scratch_path(spark))
-    tracker.record(Site(spark, data_dir).table("tracker_tickets"))
+    tracker = Tracker(spark, scratch_path(spark), Site(spark, data_dir).table("tracker_tickets"))
     operations = tracker.merge(triage_tickets(spark, data_dir))
     return operations.withColumn("ticket_id", F.expr("if(opened_run IS NULL, ticket_id, NULL)"))
 

@@ -7,12 +7,19 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lurelens import limits
+from lurelens.operators.model import TrafficModel
+from lurelens.operators.windows import window_slices
+from lurelens.plans.triage import TriageDesk
 from lurelens.session import build_session
+from lurelens.sources.models import ModelStore
+from lurelens.sources.rules import default_rules
+from tests import scenario
+from tests.support import parsed
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A session outside UTC, since no result may depend on the time zone, and tuned for many tiny jobs."""
+    """A session outside UTC, since no result may depend on the time zone."""
     os.environ["TZ"] = "UTC"
     time.tzset()
     session = build_session(
@@ -23,7 +30,6 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.shuffle.partitions": "3",
             "spark.default.parallelism": "3",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -51,3 +57,19 @@ def tight(spark) -> SparkSession:
 @pytest.fixture(params=["spark", "tight"])
 def any_session(request) -> SparkSession:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def models(spark, tmp_path_factory) -> ModelStore:
+    """A model folder with the model of the small scenario."""
+    store = ModelStore(spark, str(tmp_path_factory.mktemp("models")))
+    slices = window_slices(parsed(spark, scenario.TRAINING_LINES))
+    store.publish(TrafficModel.from_labels(slices, scenario.labels(spark)))
+    return store
+
+
+@pytest.fixture(scope="session")
+def desk(spark, models) -> TriageDesk:
+    """Triage for the small scenario, with the built-in rules and no knowledge base."""
+    notes = scenario.cluster_map(spark).selectExpr("*", "'' AS kb_ids", "'' AS reference_text")
+    return TriageDesk(models.load(), default_rules(spark), notes)

@@ -57,7 +57,7 @@ def test_bodies_decode_as_the_standard_library_would(spark):
 def test_base64_is_decoded_only_when_it_is_valid(spark):
     bodies = [base64.b64encode(b"a=\xff1\xed\xa0\x80\xef\xbf\xbd").decode(), "YT0x\n", "YT0", "YT0xMg==", "Y==="]
     decoded = tuples(decode_bodies(events(spark, bodies, encoded=True)), "event_id", "field_name", "field_value")
-    assert decoded == [(0, "a", "1�"), (1, "YT0x\n", ""), (2, "YT0", ""), (3, "a", "12"), (4, "Y", "==")]
+    assert decoded == [(0, "a", "1\ufffd"), (1, "YT0x\n", ""), (2, "YT0", ""), (3, "a", "12"), (4, "Y", "==")]
 
 
 def test_login_fields_come_from_one_source(spark):

@@ -31,7 +31,8 @@ def test_titles_are_read_from_strings_objects_and_nested_lists(spark):
     readable = [awkward, {"@value": awkward}, [awkward, "b"], [[[[[[{"@language": "en", "@value": awkward}]], "b"]]]]]
     unreadable = [None, "", 7, True, [], [[], "b"], [7, "b"], {"@value": 7}, {"@value": ["a"]}, {"x": {"@value": "a"}}]
     texts = [json.dumps(node(title)) for title in [*readable, '["kept"]', "7", *unreadable]]
-    texts.insert(6, '{"@id": 5, "rdfs:label": "old", "d3f:definition": "x", "rdfs:label": {"@value": 1, "@value": "new"}}')
+    repeated_keys = '{"@id": 5, "rdfs:label": "a", "d3f:definition": "x", "rdfs:label": {"@value": 1, "@value": "new"}}'
+    texts.insert(6, repeated_keys)
     # The damaged JSON is made up for the test.
     texts += [None, "", texts[0][:-1], texts[0] + " x", f"[{texts[0]}]", json.dumps(node("a")).replace('"', "'")]
     entries = tuples(entries_of(spark, [(text, None) for text in texts]), "node_no", "kb_id", "title")
@@ -83,6 +84,6 @@ def test_index_of_a_json_file_is_reused_until_the_file_changes(spark, tmp_path):
 
     assert [build("port scan")[1], build("port scan")[1], build("port scan", rebuild=True)[1]] == [1, 1, 2]
     index, builds = build("port scan", "password guessing")
-    questions = literal_table(spark, [(1, "stop password guessing", 1)], "question_id bigint, question string, top_k int")
+    questions = literal_table(spark, [(1, "password guessing", 1)], "question_id bigint, question string, top_k int")
     assert builds == 3
     assert tuples(search_knowledge(embed_texts(questions, "question", HASHED_WORDS), index), "node_no") == [(1,)]

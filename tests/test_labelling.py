@@ -51,7 +51,8 @@ def test_built_in_rules_name_known_clusters(spark):
 
 def test_null_and_invalid_patterns_match_nothing(spark):
     rows = [(1, "odd", [None, "(", "É'", "x"], 1, "Review", None, None), (2, "empty", [], 1, None, "High", None)]
-    rules, hits = literal_table(spark, rows, RULE_SCHEMA), literal_table(spark, [(0, "/(é'x", 3), (1, "/", 1)], HIT_SCHEMA)
+    rules = literal_table(spark, rows, RULE_SCHEMA)
+    hits = literal_table(spark, [(0, "/(é'x", 3), (1, "/", 1)], HIT_SCHEMA)
     assert tuples(score_rules(hits, rules), "cluster_id", "rule_order", "matched_patterns") == [(0, 1, "É'")]
     rated = rate_severity(label_clusters(hits, rules), rules)
     assert tuples(rated, "severity", "severity_rank", "ticket_priority") == [("LOW", 3, "Low"), ("Review", 99, None)]
@@ -71,7 +72,8 @@ def test_wide_matrix_keeps_paths_apart_that_differ_in_case(spark):
 
 def test_sketched_top_paths_among_very_many_rare_ones(spark):
     path = "if(id % 2 = 0 AND id % 3 = 0, concat('/hot', bit_count(id)), concat('/rare', id)) AS http_path"
-    requests = spark.range(150_000).selectExpr("string(id % 2) AS client_ip", "timestamp_seconds(0) AS window_start", path)
+    window = ["string(id % 2) AS client_ip", "timestamp_seconds(0) AS window_start"]
+    requests = spark.range(150_000).selectExpr(*window, path)
     clustered = requests.selectExpr("client_ip", "window_start", "bigint(client_ip) AS cluster_id").distinct()
     estimate = as_frame(approximate_top_paths(requests, clustered))
     truth = dict(requests.where("http_path LIKE '/hot%'").groupBy("http_path").count().collect())

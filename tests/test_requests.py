@@ -7,7 +7,7 @@ from lurelens.operators.requests import line_statistics, parse_csv_rows, union_r
 from lurelens.plans.ingest import ingest_access_logs, ingest_csv_logs
 from lurelens.sources.logs import CSV_FIELDS, LINE_SCHEMA, read_log_lines
 from lurelens.sources.tables import literal_table
-from tests.support import log_line, parsed, tuples, write_lines
+from tests.support import parsed, tuples, write_lines
 
 LINE = '192.0.2.1 - - [05/Feb/2026:10:04:59 +0000] "GET /v2/Item/17?x=1 HTTP/1.1" 404 120 "-" "probe"'
 REQUEST = {
@@ -24,8 +24,8 @@ NOT_HTTP = {"http_method": "UNK", "http_path": "/"}
 # The damage to these lines is made up for the test.
 ACCEPTED = {
     LINE: {},
-    f"  {LINE} rt=0.3\n": {},
-    LINE.replace(" - - ", "\t- user  "): {},
+    f"\u00a0 {LINE} rt=0.3\n": {},
+    LINE.replace(" - - ", "\t-\u2003user  "): {},
     "/logs/a b.log:" + LINE.replace("192.0.2.1", "2001:db8::1"): {"client_ip": "2001:db8::1"},
     LINE.replace("192.0.2.1", 'a"b$1\\'): {"client_ip": 'a"b$1\\'},
     LINE.replace("+0000", "+0530"): {"ts": datetime(2026, 2, 5, 4, 34, 59)},
@@ -44,10 +44,8 @@ ACCEPTED = {
 }
 BLANK = [None, "", " \t", "/logs/access.log: "]
 MALFORMED = ["/s", LINE[:60], LINE.replace(" 404 ", " 4040 "), LINE.replace("x=1", 'x="1"'), "[warn] upstream closed"]
-BAD_TIME = [
-    LINE.replace(old, new)
-    for old, new in [("05/", "31/"), (" +0000", ""), (":10:", ":24:"), ("2026", "0000"), ("2026", "-2026"), ("Feb", '"')]
-]
+TIME_FAULTS = [("05/", "31/"), (" +0000", ""), (":10:", ":24:"), ("2026", "0000"), ("2026", "-2026"), ("Feb", '"')]
+BAD_TIME = [LINE.replace(old, new) for old, new in TIME_FAULTS]
 
 
 def test_lines_are_parsed_or_dropped(spark):
@@ -71,7 +69,7 @@ def test_text_files_lose_only_their_undecodable_bytes(spark, tmp_path):
     (tmp_path / "a.log").write_bytes(LINE.encode().replace(b"probe", b"pr\xff\xe2\x82obe\xef\xbf\xbd") + b"\r\njunk\n")
     (tmp_path / "b.log.gz").write_bytes(gzip.compress(f"/old/access.log:{LINE}\n".encode()))
     stored = ingest_access_logs(spark, [str(tmp_path / "b.log.gz"), str(tmp_path / "a.log")], str(tmp_path / "out"))
-    assert tuples(stored, "line_id", "user_agent") == [(0, "probe�"), (2, "probe")]
+    assert tuples(stored, "line_id", "user_agent") == [(0, "probe\ufffd"), (2, "probe")]
 
 
 def test_line_ids_follow_file_order_across_splits(tight, tmp_path):
@@ -87,7 +85,7 @@ def test_csv_rows_need_a_client_a_time_and_a_status(spark):
         (" /logs/a: 2001:db8::1 ", " [[5/Feb/2026:10:04:59 ", " 404.0", "12.0 "),
         ("a", time, "7", "1.5"),
         *[(client, time, "200", "1") for client in (None, " ", "/logs/a:")],
-        *[("a", bad, "200", "1") for bad in (None, "Timestamp", "[30/Feb/2026:10:04:59]", time.replace("]", " +0000]"))],
+        *[("a", bad, "200", "1") for bad in (None, "Timestamp", "[30/Feb/2026:10:04:59]", f"{time[:-1]} +0000]")],
         *[("a", time, status, "1") for status in (None, "-", "404.5", "404\n", "1" * 10)],
     ]
     rows = [(no, ip, "-", "-", ts, None, status, size, "-", None) for no, (ip, ts, status, size) in enumerate(fields)]

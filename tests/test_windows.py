@@ -28,7 +28,8 @@ from tests.support import assert_same_rows, at, log_line, parsed, tuples
 
 def test_each_kind_of_window_has_its_own_error_ratio(spark):
     lines = [log_line("a", no, status=status, size=100 * no) for no, status in enumerate([200, 400, 404, 502], 1)]
-    scoring, by_class = (count_windows(parsed(spark, lines), kind).first() for kind in (SCORING_WINDOWS, STATUS_CLASS_WINDOWS))
+    requests = parsed(spark, lines)
+    scoring, by_class = (count_windows(requests, kind).first() for kind in (SCORING_WINDOWS, STATUS_CLASS_WINDOWS))
     assert (scoring.avg_response_size, scoring.std_response_size) == approx((250, 129.0994))
     assert (scoring.ratio_4xx, scoring.ratio_5xx, by_class.ratio_4xx, by_class.status_5xx) == (0.25, 0, 0.5, 1)
 
@@ -91,7 +92,8 @@ def test_a_missing_numeric_column_raises_or_counts_as_zero(spark):
 
 @pytest.mark.parametrize(("count", "train"), [(0, 0), (1, 0), (5, 4), (11, 8)])
 def test_temporal_split_cuts_inside_one_start_time(spark, count, train):
-    windows = literal_table(spark, [(f"{n:02d}", at(0)) for n in range(count)], "client_ip string, window_start timestamp")
+    keys = [(f"{number:02d}", at(0)) for number in range(count)]
+    windows = literal_table(spark, keys, "client_ip string, window_start timestamp")
     assert [row[-1] for row in tuples(temporal_split(windows))] == ["train"] * train + ["test"] * (count - train)
 
 
