@@ -23,8 +23,11 @@ class Limit:
         return int(rows.sparkSession.conf.get(self.setting, str(self.default)))
 
 
-# An ordered group with more rows than this, such as a flooding client's window, is cut into slices.
-SLICE_ROWS = Limit("spark.lurelens.sliceRows", 100_000)
+# Requests that one row may list; a window with more is a flood and continues in further rows.
+LIST_REQUESTS = Limit("spark.lurelens.listRequests", 20_000)
+
+# Rows of one group, such as a client or a scoring run, that one task may put in order.
+SLICE_ROWS = Limit("spark.lurelens.sliceRows", 200_000)
 
 # Narrow rows, such as graph edges, that one Python task may hold at once.
 TASK_ROWS = Limit("spark.lurelens.taskRows", 1_000_000)
@@ -32,7 +35,7 @@ TASK_ROWS = Limit("spark.lurelens.taskRows", 1_000_000)
 # Narrow rows that may be broadcast for a join.
 BROADCAST_ROWS = Limit("spark.lurelens.broadcastRows", 500_000)
 
-# Numbers (vectors times their width) that may be broadcast for a search; more are met block by block.
+# Numbers, over all vectors, that may be broadcast for a search; more are met block by block.
 BROADCAST_NUMBERS = Limit("spark.lurelens.broadcastNumbers", 12_000_000)
 
 # Vectors on either side of one block of distances.

@@ -31,29 +31,43 @@ def _contiguous(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 
 
-def coordinates(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row number, index and weight of every entry of a vector column."""
+def coordinates(vectors: pa.Array | pa.ChunkedArray, unit: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row number, index and weight of every entry of a vector column, on request scaled to ``unit`` length."""
     indices, weights = _contiguous(vectors).flatten()
-    rows = np.repeat(np.arange(len(indices)), indices.value_lengths().to_numpy())
-    return rows, indices.flatten().to_numpy(), weights.flatten().to_numpy()
-
-
-def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    rows, indices, weights = coordinates(vectors)
-    matrix = np.zeros((len(vectors), width))
+    rows, weights = np.repeat(np.arange(len(indices)), indices.value_lengths().to_numpy()), weights.flatten().to_numpy()
+    if unit:
+        lengths = np.sqrt(np.bincount(rows, weights * weights))
+        weights = weights / np.where(lengths > 0, lengths, 1)[rows]
+    return rows, indices.flatten().to_numpy(), weights
+
+
+def support(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The indices that occur in any of the vectors. Similar vectors use few, which keeps products small."""
+    return np.flatnonzero(np.bincount(coordinates(vectors)[1]))
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, columns: int | np.ndarray, unit: bool = False) -> np.ndarray:
+    """The vectors as rows of the given width, or only their entries at the given indices."""
+    rows, indices, weights = coordinates(vectors, unit)
+    if isinstance(columns, np.ndarray):
+        place = np.full(max(indices.max(initial=0), columns.max(initial=0)) + 1, -1)
+        place[columns] = np.arange(len(columns))
+        kept = place[indices] >= 0
+        rows, indices, weights, columns = rows[kept], place[indices[kept]], weights[kept], len(columns)
+    matrix = np.zeros((len(vectors), columns))
     matrix[rows, indices] = weights
     return matrix
 
 
-def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """Scale the rows to length 1 in place; an all-zero row stays."""
-    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
-    matrix /= np.where(lengths > 0, lengths, 1)[:, None]
-    return matrix
+def directions(vectors: pa.Array | pa.ChunkedArray, columns: int | np.ndarray) -> np.ndarray:
+    """``to_matrix`` of the vectors scaled to length 1, so that products of rows are cosines."""
+    return to_matrix(vectors, columns, unit=True)
 
 
-def directions(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    return unit_rows(to_matrix(vectors, width))
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """The rows scaled to length 1; an all-zero row stays."""
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(lengths > 0, lengths, 1)
 
 
 def from_lists(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -134,21 +148,21 @@ def meet_broadcast(visitors: DataFrame, residents: Broadcast, kernel: Kernel, sc
 
 
 def meet_in_cells(
-    visitors: DataFrame, residents: DataFrame, cell_count: int, kernel: Kernel, schema: str
+    visitors: DataFrame, residents: DataFrame, cell_count: int, kernel: Kernel, schema: str, capacity: int = 0
 ) -> DataFrame:
     """Let each visitor meet the residents of every ``cell`` named in its ``cells``.
 
     Either side of a crowded cell is cut into shards by its first column, which must be unique. Each pair
-    of shards is one unit of work, so no task grows with the cell.
+    of shards is one unit of work, so no task grows with the cell. A kernel that works in chunks can ask for
+    a larger ``capacity`` of residents, which saves copying rows.
     """
-    target = _arrow_schema(schema)
-    block = BLOCK_VECTORS.of(residents)
+    target, block = _arrow_schema(schema), BLOCK_VECTORS.of(residents)
     visits = visitors.withColumn("cell", F.explode("cells")).drop("cells")
 
-    def shards(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {block})) AS {name}s"))
+    def shards(rows: DataFrame, name: str, size: int) -> DataFrame:
+        return rows.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {max(size, block)})) AS {name}s"))
 
-    grid = shards(visits, "visitor_shard").join(shards(residents, "resident_shard"), "cell")
+    grid = shards(visits, "visitor_shard", capacity // 8).join(shards(residents, "resident_shard", capacity), "cell")
 
     def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
         tiles = rows.join(broadcast_if_small(grid, cell_count), "cell").selectExpr(
@@ -159,12 +173,8 @@ def meet_in_cells(
         return _busy_groups(tiles, ["cell", "visitor_shard", "resident_shard"])
 
     def run(visiting: pa.Table, resident: pa.Table) -> pa.Table:
-        results = [_as_table(columns, target) for columns in kernel(resident, [visiting])]
-        return pa.concat_tables([target.empty_table(), *results])
-
-    pairs = tiled(visits, "visitor_shard", "resident_shard").cogroup(
-        tiled(residents, "resident_shard", "visitor_shard")
-    )
-    return pairs.applyInArrow(
-        lambda left, right: run(left, right) if len(left) and len(right) else target.empty_table(), schema
-    )
+        results = kernel(resident, [visiting]) if len(visiting) and len(resident) else []
+        return pa.concat_tables([target.empty_table(), *[_as_table(columns, target) for columns in results]])
+
+    visitor_tiles = tiled(visits, "visitor_shard", "resident_shard")
+    return visitor_tiles.cogroup(tiled(residents, "resident_shard", "visitor_shard")).applyInArrow(run, schema)

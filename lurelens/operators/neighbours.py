@@ -30,12 +30,14 @@ _CALIBRATION_QUERIES = 400
 def best_hits(queries: pa.Table, target_ids: np.ndarray, similarity: np.ndarray) -> blocks.Columns:
     """Each query's ``k`` best targets in a block of similarities, never those at minus infinity.
 
-    The targets must be in id order.
+    The targets must be in id order. Where queries carry a ``radius``, farther targets are left out.
     """
     wanted = queries["k"].to_numpy()
     most = min(int(wanted.max()), len(target_ids))
     cut = similarity.max(axis=1) if most == 1 else np.partition(similarity, -most, axis=1)[:, -most]
-    rows, columns = np.nonzero(similarity > cut[:, None] - 2e-9)
+    if "radius" in queries.column_names:
+        cut = np.maximum(cut, 1 - queries["radius"].to_numpy())
+    rows, columns = np.divmod(np.flatnonzero(similarity > cut[:, None] - 2e-9), len(target_ids))
     distance = blocks.cosine_distance(similarity[rows, columns])
     rank = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
     kept = rank <= wanted[rows]
@@ -55,13 +57,12 @@ def merge_hits(hits: DataFrame) -> DataFrame:
     return hits.withColumn("rank", rank).where("rank <= k")
 
 
-def _search_block(width: int, targets: pa.Table, queries: Iterable[pa.Table]) -> Iterator[blocks.Columns]:
+def _search_block(targets: pa.Table, queries: Iterable[pa.Table]) -> Iterator[blocks.Columns]:
     targets = targets.sort_by("id")
-    units = blocks.directions(targets["vector"], width)
-    used = np.flatnonzero(units.any(axis=0))
-    units, ids = units[:, used], targets["id"].to_numpy()
+    used, ids = blocks.support(targets["vector"]), targets["id"].to_numpy()
+    units = blocks.directions(targets["vector"], used)
     for chunk in blocks.in_chunks(queries, len(ids)):
-        yield best_hits(chunk, ids, blocks.directions(chunk["vector"], width)[:, used] @ units.T)
+        yield best_hits(chunk, ids, blocks.directions(chunk["vector"], used) @ units.T)
 
 
 def _closest_cells(probes: int, geometry: CellGeometry, units: np.ndarray, k: np.ndarray) -> np.ndarray:
@@ -88,7 +89,6 @@ class NeighbourIndex:
 
     def __init__(self, targets: Points, approximate: bool = False, recall: float = 0.98):
         self._width = targets.width
-        self._kernel = partial(_search_block, targets.width)
         self._recall = recall if approximate else None
         self._broadcast = self._cells = None
         if approximate and targets.count:
@@ -102,7 +102,7 @@ class NeighbourIndex:
     def search(self, queries: DataFrame) -> DataFrame:
         queries = across_cores(queries.select("fingerprint", "vector", "k"), F.xxhash64("fingerprint"))
         if self._broadcast is not None:
-            hits = blocks.meet_broadcast(queries, self._broadcast, self._kernel, HIT_SCHEMA)
+            hits = blocks.meet_broadcast(queries, self._broadcast, _search_block, HIT_SCHEMA)
         elif self._recall is None:
             hits = self._search_pruned(queries)
         else:
@@ -128,7 +128,7 @@ class NeighbourIndex:
 
     def _visit(self, routed: DataFrame) -> DataFrame:
         members = self._cells.members.select("id", "vector", "cell")
-        return blocks.meet_in_cells(routed, members, self._cells.cell_count, self._kernel, HIT_SCHEMA)
+        return blocks.meet_in_cells(routed, members, self._cells.cell_count, _search_block, HIT_SCHEMA)
 
     def _search_pruned(self, queries: DataFrame) -> DataFrame:
         at_home = materialize(self._route(queries, partial(_closest_cells, 1), "k"))
@@ -136,7 +136,7 @@ class NeighbourIndex:
         radii = nearby.where("rank = k").selectExpr("fingerprint", "distance AS radius")
         bounded = at_home.withColumnRenamed("cells", "searched").join(radii, "fingerprint")
         onward = self._route(bounded, _cells_within, "radius")
-        onward = onward.selectExpr("fingerprint", "vector", "k", "array_except(cells, searched) AS cells")
+        onward = onward.selectExpr("fingerprint", "vector", "k", "radius", "array_except(cells, searched) AS cells")
         return merge_hits(nearby.unionByName(self._visit(materialize(onward))))
 
     def _probes_for_recall(self, queries: DataFrame) -> int:

@@ -6,13 +6,12 @@ row per range to the ranges that follow it.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lurelens.limits import SLICE_ROWS
+from lurelens.limits import SLICE_ROWS, Limit
 from lurelens.operators.relational import attach, broadcast_if_small
 from lurelens.sources.scratch import materialize
 
@@ -46,25 +45,29 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
 
 def split_heavy_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: Limit = SLICE_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, unshuffled, and those of oversized groups if there are any.
+    """The rows of groups within the limit, unshuffled, and those of larger groups if there are any.
 
-    The latter are cut into consecutive ranges, which ``slice`` numbers from 0 in each group.
+    The latter are cut into consecutive slices within the limit, which ``slice`` numbers from 0 in each group.
     """
-    limit = SLICE_ROWS.of(rows)
-    heavy = rows.groupBy(*keys).agg(F.count("*").alias("group_rows")).where(f"group_rows > {limit}")
-    heavy_groups, heavy_rows = heavy.selectExpr("count(*)", "sum(group_rows)").first()
+    size = limit.of(rows)
+    heavy = rows.groupBy(*keys).agg(F.count("*").alias("group_rows")).where(f"group_rows > {size}")
+    heavy_groups = heavy.count()
     if not heavy_groups:
         return rows, None
 
     marked = attach(rows, broadcast_if_small(materialize(heavy), heavy_groups), keys)
-    oversized = marked.where("group_rows IS NOT NULL").select(*rows.columns)
-    banded = in_bands(oversized, [*keys, *order], math.ceil(heavy_rows / limit))
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy("band")) - 1
-    slices = banded.select(*keys, "band").distinct().withColumn("slice", number)
-    cut = banded.join(broadcast_if_small(slices, heavy_groups + heavy_rows // limit), [*keys, "band"])
-    return marked.where("group_rows IS NULL").select(*rows.columns), cut.select(*rows.columns, "slice")
+    banded = in_bands(marked.where("group_rows IS NOT NULL").select(*rows.columns), [*keys, *order])
+    earlier = Window.partitionBy(*keys).orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    starts = materialize(
+        banded.groupBy(*keys, "band")
+        .agg(F.min("ordinal").alias("first_ordinal"), F.ceil(F.count("*") / size).alias("slices"))
+        .withColumn("first_slice", F.coalesce(F.sum("slices").over(earlier), F.lit(0)))
+    )
+    cut = banded.join(broadcast_if_small(starts, starts.count()), [*keys, "band"])
+    cut = cut.selectExpr(*rows.columns, f"int(first_slice + (ordinal - first_ordinal) div {size}) AS slice")
+    return marked.where("group_rows IS NULL").select(*rows.columns), cut
 
 
 def slice_heavy_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

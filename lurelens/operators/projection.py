@@ -19,10 +19,9 @@ _NO_VARIANCE = 1e-13
 
 def _second_moments(vectors: DataFrame, width: int, by_direction: bool) -> np.ndarray:
     """The sum of the outer products of all vectors, each extended by a 1 that yields sums and count."""
-    read = blocks.directions if by_direction else blocks.to_matrix
 
     def outer_products(batch: pa.RecordBatch) -> np.ndarray:
-        extended = np.column_stack([read(batch["vector"], width), np.ones(len(batch))])
+        extended = np.column_stack([blocks.to_matrix(batch["vector"], width, by_direction), np.ones(len(batch))])
         return np.triu(extended.T @ extended)
 
     moments = blocks.sum_matrices(vectors.select("vector"), outer_products, (width + 1, width + 1))
@@ -57,10 +56,7 @@ class Projection:
         @F.arrow_udf("array<double>")
         def project(column: pa.Array) -> pa.Array:
             # Summing entry by entry gives equal vectors identical coordinates, in whatever batch they are.
-            rows, indices, weights = blocks.coordinates(column)
-            if by_direction:
-                lengths = np.sqrt(np.bincount(rows, weights * weights, len(column)))
-                weights = weights / np.where(lengths > 0, lengths, 1)[rows]
+            rows, indices, weights = blocks.coordinates(column, unit=by_direction)
             placed = [np.bincount(rows, weights * axis[indices], len(column)) for axis in axes.T]
             return blocks.to_lists(np.column_stack(placed) - origin)
 

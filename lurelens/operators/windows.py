@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurelens.functions.time import floor_time
+from lurelens.limits import LIST_REQUESTS
 from lurelens.operators.ordering import UNSLICED, split_heavy_groups
+from lurelens.operators.relational import broadcast_if_small
 from lurelens.operators.requests import with_sequence
 from lurelens.sources.scratch import materialize
 
@@ -144,7 +146,8 @@ def window_slices(requests: DataFrame, kind: WindowKind = SCORING_WINDOWS, parse
     table already.
     """
     requests = kind.requests_in_windows(requests)
-    ordinary, floods = split_heavy_groups(requests if parsed else materialize(requests), WINDOW_KEY, REQUEST_ORDER)
+    requests = requests if parsed else materialize(requests)
+    ordinary, floods = split_heavy_groups(requests, WINDOW_KEY, REQUEST_ORDER, LIST_REQUESTS)
     fields = dict.fromkeys([*REQUEST_ORDER, *[LISTS[name] for name in kind.lists]])
     ordered = F.sort_array(F.collect_list(F.struct(*fields))).alias("ordered")
 
@@ -157,8 +160,9 @@ def window_slices(requests: DataFrame, kind: WindowKind = SCORING_WINDOWS, parse
     slices = stored(whole, *kind.ratios).selectExpr("*", *UNSLICED)
     if floods is None:
         return slices
+    counters = materialize(count_windows(floods, kind))
     pieces = floods.groupBy(*WINDOW_KEY, "slice").agg(ordered)
-    pieces = pieces.join(materialize(count_windows(floods, kind)), WINDOW_KEY)
+    pieces = pieces.join(broadcast_if_small(counters, counters.count()), WINDOW_KEY)
     return slices.unionByName(stored(pieces).withColumn("sliced", F.lit(True)))
 
 

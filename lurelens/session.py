@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# These settings only affect speed; results are the same in any session and any session time zone.
+# These settings only affect speed and memory; results are the same in any session and any session time zone.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -21,6 +21,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",  # One row can list thousands of requests.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

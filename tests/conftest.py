@@ -42,6 +42,7 @@ def tight(spark) -> SparkSession:
     """A session whose size limits are so low that a few rows take the paths meant for huge data."""
     session = spark.newSession()
     bounds = {
+        limits.LIST_REQUESTS: 20,
         limits.SLICE_ROWS: 20,
         limits.TASK_ROWS: 150,
         limits.BROADCAST_ROWS: 1,
@@ -51,6 +52,7 @@ def tight(spark) -> SparkSession:
     }
     for limit, value in bounds.items():
         session.conf.set(limit.setting, value)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 
 

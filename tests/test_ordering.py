@@ -18,7 +18,6 @@ def skewed(spark: SparkSession) -> DataFrame:
 
 
 def test_rows_are_numbered_across_ranges(tight):
-    tight.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     assert tuples(number_rows(tight.range(100), [F.desc("id")], "place")) == [(n, 100 - n) for n in range(100)]
     assert number_rows(tight.range(0), ["id"], "place").isEmpty()
 

@@ -52,7 +52,7 @@ def test_a_flood_is_cut_into_slices_and_loses_nothing(spark, tight):
     lines = [log_line("flood", 7, path, draw.choice([200, 429]), draw.randrange(999)) for path in paths]
     lines += [log_line("idle", second) for second in range(50)] + [log_line("b", 1, "/c/a"), log_line("c", 400, "/g")]
     whole, sliced = window_slices(parsed(spark, lines)), window_slices(parsed(tight, lines).repartition(3))
-    assert whole.count() == 4 and sliced.selectExpr("max(size(paths))").first()[0] <= 40
+    assert whole.count() == 4 and sliced.selectExpr("max(size(paths))").first()[0] == 20
 
     assert with_texts(sliced).where("client_ip = 'flood'").first().path_text == " ".join(paths)
     segments = "/".join(paths).lower().replace("/", " ").split()
