@@ -40,6 +40,7 @@ OPTION_HELP = {
     "rules": "rule table or JSON list (default: the built-in rules)",
     "cluster_map": "notes on the deployed clusters, as a table or JSON object",
     "knowledge": "knowledge base: a table of embedded nodes, or a JSON-LD file to embed by its words",
+    "first_run": "earliest run to triage, such as 20260202T100500Z (default: all)",
     "outbox": "folder of triage tickets",
     "tracker": "table of the issue tracker's tickets",
     "every": f"time between batches, or '{ONCE}' to stop after what is waiting (default: {SCORING_INTERVAL})",
@@ -128,11 +129,12 @@ def triage(
     knowledge: str,
     output: str,
     rules: str | None = None,
+    first_run: str = "",
 ) -> None:
     """Write tickets and template briefings for the stored runs."""
     desk = _desk(spark, models, cluster_map, knowledge, output, rules)
-    triage_results(spark, results, desk, f"{output}/outbox")
-    brief_results(spark, results, desk, f"{output}/briefings")
+    triage_results(spark, results, desk, f"{output}/outbox", first_run=first_run)
+    brief_results(spark, results, desk, f"{output}/briefings", first_run=first_run)
 
 
 def merge_tickets(spark: SparkSession, outbox: str, tracker: str, output: str) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lurelens.functions.vectors import fingerprint, sparse_vector, unit_length, vector_entries
 from lurelens.operators.relational import attach, top_rows
 from lurelens.operators.terms import TOKENISERS
-from lurelens.operators.windows import COUNTER_COLUMNS, WINDOW_KEY, without_lists
+from lurelens.operators.windows import COUNTER_COLUMNS, WINDOW_KEY, has_floods, without_lists
 from lurelens.session import concurrently
 from lurelens.sources.tables import literal_table
 
@@ -124,27 +124,33 @@ def standardize(values: str, scaler: Sequence[Scale]) -> Column:
     return F.expr(f"CAST(array({', '.join(scores)}) AS array<double>)")
 
 
-def tfidf(termed_slices: DataFrame, vocabulary: Sequence[Term]) -> DataFrame:
+def _add_up_slices(counted: DataFrame) -> DataFrame:
+    entries = F.sort_array(F.collect_list(F.struct("idx", "tf")))
+    return (
+        counted.select(*WINDOW_KEY, vector_entries("counts"))
+        .groupBy(*WINDOW_KEY, "idx")
+        .agg(F.sum("weight").alias("tf"))
+        .groupBy(*WINDOW_KEY)
+        .agg(sparse_vector(entries["idx"], entries["tf"]).alias("counts"))
+    )
+
+
+def tfidf(slices: DataFrame, tokeniser: str, vocabulary: Sequence[Term]) -> DataFrame:
     """One row per window with ``text_indices`` and unit-length ``text_weights``, both empty without known terms.
 
     Terms are counted inside each row; only the counts of a flood's slices are shuffled and added up.
     """
     counter = CountVectorizerModel.from_vocabulary([item.term for item in vocabulary] or [""], "terms", "counts")
     counts = F.unwrap_udt("counts")
-    counted = counter.transform(termed_slices).drop("terms")
-    counted = counted.withColumn("counts", sparse_vector(counts["indices"], counts["values"]))
 
-    entries = F.sort_array(F.collect_list(F.struct("idx", "tf")))
-    flood_counts = (
-        counted.where("sliced")
-        .select(*WINDOW_KEY, vector_entries("counts"))
-        .groupBy(*WINDOW_KEY, "idx")
-        .agg(F.sum("weight").alias("tf"))
-        .groupBy(*WINDOW_KEY)
-        .agg(sparse_vector(entries["idx"], entries["tf"]).alias("counts"))
-    )
-    floods = without_lists(counted.where("sliced")).drop("counts").join(flood_counts, WINDOW_KEY, "left")
-    windows = without_lists(counted.where("NOT sliced")).unionByName(floods)
+    def counted(rows: DataFrame) -> DataFrame:
+        rows = counter.transform(TOKENISERS[tokeniser](rows)).drop("terms")
+        return rows.withColumn("counts", sparse_vector(counts["indices"], counts["values"]))
+
+    windows = without_lists(counted(slices.where("NOT sliced")))
+    if has_floods(slices):
+        floods = slices.where("sliced")
+        windows = windows.unionByName(without_lists(floods).join(_add_up_slices(counted(floods)), WINDOW_KEY, "left"))
 
     idf = f"from_json('{json.dumps([item.idf for item in vocabulary])}', 'array<double>')"
     weights = f"zip_with(counts.indices, counts.weights, (idx, tf) -> tf * {idf}[idx])"
@@ -190,7 +196,7 @@ class FeatureSpace:
         )
         identity = fingerprint(F.col("text_indices"), F.col("text_weights"), F.col("counters"))
         vectors = (
-            tfidf(TOKENISERS[self.tokeniser](slices), self.vocabulary)
+            tfidf(slices, self.tokeniser, self.vocabulary)
             .withColumn("counters", counters)
             .withColumns({"vector": vector, "fingerprint": identity})
             .drop("text_indices", "text_weights", "counters")

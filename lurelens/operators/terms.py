@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lurelens.functions.text import path_segments, words
 from lurelens.operators.relational import computed_once
-from lurelens.operators.windows import WINDOW_KEY
+from lurelens.operators.windows import WINDOW_KEY, has_floods
 
 
 def with_path_terms(slices: DataFrame) -> DataFrame:
@@ -20,7 +20,9 @@ def with_path_terms(slices: DataFrame) -> DataFrame:
     """
     pairs = "transform(slice(segments, 2, size(segments)), (segment, i) -> concat(segments[i], ' ', segment))"
     segmented = computed_once(slices, "segments", path_segments("paths"))
-    termed = segmented.selectExpr(*slices.columns, f"concat(segments, {pairs}) AS terms")
+    termed = segmented.selectExpr("* EXCEPT (segments)", f"concat(segments, {pairs}) AS terms")
+    if not has_floods(slices):
+        return termed
     previous = F.lag("closing").over(Window.partitionBy(*WINDOW_KEY).orderBy("slice"))
     seams = (
         segmented.where("sliced AND size(segments) > 0")

@@ -166,6 +166,11 @@ def window_slices(requests: DataFrame, kind: WindowKind = SCORING_WINDOWS, parse
     return slices.unionByName(stored(pieces).withColumn("sliced", F.lit(True)))
 
 
+def has_floods(slices: DataFrame) -> bool:
+    """Whether any window is sliced. Where ``window_slices`` found none, Spark answers without running a job."""
+    return not slices.where("sliced").isEmpty()
+
+
 def lists_only(slices: DataFrame) -> DataFrame:
     """The slices without their counters, ready to be joined to other facts about their windows."""
     return slices.select(*WINDOW_KEY, *[name for name in slices.columns if name in LISTS], "slice", "sliced")

@@ -16,6 +16,7 @@ from lurelens.operators.rollups import run_summaries
 from lurelens.operators.tickets import TICKET_SCHEMA, build_tickets, with_citations
 from lurelens.operators.triage import benign_anomalies, triage_queue, with_activity
 from lurelens.plans.knowledge import build_knowledge_index
+from lurelens.plans.scoring import ScoredRuns
 from lurelens.sources.models import ModelStore
 from lurelens.sources.results import ScoringResults
 from lurelens.sources.revisions import RevisionTable
@@ -56,8 +57,8 @@ class TriageDesk:
         cited = materialize(with_citations(notes, entries, dimensions))
         return cls(ModelStore(spark, models).load(), read_rules(spark, rules), cited)
 
-    def queue(self, predictions: DataFrame, rollups: DataFrame) -> DataFrame:
-        activity = materialize(with_activity(rollups, predictions))
+    def queue(self, runs: ScoredRuns) -> DataFrame:
+        activity = materialize(with_activity(runs.rollups, runs.predictions))
         return triage_queue(activity, benign_anomalies(activity, self.model, self.rules), self.cluster_map)
 
 
@@ -75,13 +76,22 @@ class Outbox:
         return self._table.read().where("cluster_id IS NOT NULL")
 
 
+def _stored_runs(spark: SparkSession, results: str, first_run: str) -> ScoredRuns:
+    stored, wanted = ScoringResults(spark, results), F.col("run_id") >= first_run
+    return ScoredRuns(stored.predictions().where(wanted), stored.rollups().where(wanted))
+
+
 def triage_results(
-    spark: SparkSession, results: str, desk: TriageDesk, outbox: str, project_key: str | None = None
+    spark: SparkSession,
+    results: str,
+    desk: TriageDesk,
+    outbox: str,
+    project_key: str | None = None,
+    first_run: str = "",
 ) -> DataFrame:
-    """Write a ticket to the outbox for every serious cluster of every stored run."""
-    stored, box = ScoringResults(spark, results), Outbox(spark, outbox)
-    predictions = stored.predictions()
-    box.replace_runs(predictions, build_tickets(desk.queue(predictions, stored.rollups()), project_key))
+    """Write a ticket to the outbox for every serious cluster of the stored runs, from ``first_run`` on."""
+    runs, box = _stored_runs(spark, results, first_run), Outbox(spark, outbox)
+    box.replace_runs(runs.predictions, build_tickets(desk.queue(runs), project_key))
     return box.tickets()
 
 
@@ -92,12 +102,11 @@ def brief_results(
     output: str,
     writer: Writer = TEMPLATE_WRITER,
     firewall_rules: DataFrame | None = None,
+    first_run: str = "",
 ) -> DataFrame:
-    """Have ``writer``, such as a language model, word a briefing for every stored run."""
-    stored = ScoringResults(spark, results)
-    predictions = stored.predictions()
-    queue = desk.queue(predictions, stored.rollups())
-    dossiers = run_dossiers(queue, run_summaries(predictions), cluster_history(desk.model), firewall_rules)
+    """Have ``writer``, such as a language model, word a briefing for the stored runs, from ``first_run`` on."""
+    runs, history = _stored_runs(spark, results, first_run), cluster_history(desk.model)
+    dossiers = run_dossiers(desk.queue(runs), run_summaries(runs.predictions), history, firewall_rules)
     briefings = RevisionTable(spark, output, BRIEFING_SCHEMA, key=("run_id",))
     briefings.write(write_briefings(dossiers, writer))
     return briefings.read()

@@ -31,26 +31,26 @@ _VERSION_SCHEMA = (
 def core_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled window's cosine distance to its fifth-nearest neighbour, a measure of isolation."""
     site = Site(spark, data_dir)
-    return reachability.core_distances(site.train, site.space.width)
+    return reachability.core_distances(materialize(site.labelled_vectors), site.space.width)
 
 
 def reachability_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minimum spanning tree of the labelled windows under mutual reachability."""
     site = Site(spark, data_dir)
-    return reachability.reachability_tree(site.train, site.space.width)
+    return reachability.reachability_tree(materialize(site.labelled_vectors), site.space.width)
 
 
 def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled windows clustered afresh by density, with each cluster's persistence."""
     site = Site(spark, data_dir)
-    clustered = density.density_clusters(site.train.drop("cluster_id"), site.space.width)
+    clustered = density.density_clusters(materialize(site.labelled_vectors.drop("cluster_id")), site.space.width)
     return clustered.select(*WINDOW_KEY, "cluster_id", "persistence")
 
 
 def density_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """28 density clusterings of the labelled windows, measured and ranked."""
     site = Site(spark, data_dir)
-    points = distinct_points(site.train, site.space.width)
+    points = distinct_points(site.labelled_vectors, site.space.width)
     assignments = materialize(density.cluster_points(points, tuning.DEFAULT_GRID))
     return tuning.rank_settings(tuning.measure_settings(points, assignments, tuning.DEFAULT_GRID))
 
@@ -58,25 +58,26 @@ def density_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_neighbour_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near neighbours of every labelled window, found without searching all of them."""
     site = Site(spark, data_dir)
-    return neighbour_graph(site.train, site.space.width, approximate=True)
+    return neighbour_graph(materialize(site.labelled_vectors), site.space.width, approximate=True)
 
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact Euclidean silhouette of each deployed cluster and of all of them."""
     site = Site(spark, data_dir)
-    return quality.silhouette(*quality.as_clustering(site.train, site.space.width)).drop("setting_no")
+    return quality.silhouette(*quality.as_clustering(site.labelled_vectors, site.space.width)).drop("setting_no")
 
 
 def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silhouette of the deployed clusters, estimated from a weighted sample of each."""
     site = Site(spark, data_dir)
-    return quality.approximate_silhouette(*quality.as_clustering(site.train, site.space.width)).drop("setting_no")
+    clustering = quality.as_clustering(site.labelled_vectors, site.space.width)
+    return quality.approximate_silhouette(*clustering).drop("setting_no")
 
 
 def davies_bouldin_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of each deployed cluster against its distance from the others; lower is better."""
     site = Site(spark, data_dir)
-    measured = quality.davies_bouldin(*quality.as_clustering(site.train, site.space.width))
+    measured = quality.davies_bouldin(*quality.as_clustering(site.labelled_vectors, site.space.width))
     measures = [f"round({name}, 6) AS {name}" for name in ("spread", "worst_ratio", "overall_index")]
     return measured.selectExpr("cluster_id", "windows", *measures)
 

@@ -48,7 +48,7 @@ def cluster_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean vector of each cluster, one row per entry."""
     site = Site(spark, data_dir)
-    return centroids.cluster_centroids(site.train, site.space)
+    return centroids.cluster_centroids(materialize(site.labelled_vectors), site.space)
 
 
 def centroid_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from lurelens.operators.windows import (
 from lurelens.plans.ingest import read_csv_requests, read_requests
 from lurelens.plans.scoring import score_windows
 from lurelens.plans.triage import TriageDesk
+from lurelens.session import concurrently
 from lurelens.sources.gateway import read_gateway_events
 from lurelens.sources.knowledge import read_knowledge_nodes
 from lurelens.sources.models import ModelStore
@@ -105,6 +106,11 @@ class Site:
     def space(self) -> FeatureSpace:
         return FeatureSpace.fit(self.labelled_slices, SCORING_FEATURES)
 
+    @cached_property
+    def labelled_vectors(self) -> DataFrame:
+        """The vectors of the labelled windows alone, computed whenever they are read."""
+        return self.space.transform(self.labelled_slices)
+
     @cached_property
     def vectors(self) -> DataFrame:
         """All windows with their vector, their ``origin`` (train or new) and, if labelled, their cluster."""
@@ -171,6 +177,11 @@ class Site:
             rules=self.path("label_rules"),
         )
 
+    def results_and_desk(self) -> list:
+        """``results_folder`` and ``desk``, prepared side by side once the model is saved."""
+        self.model_store.load()
+        return concurrently(self.spark, [lambda: self.results_folder, lambda: self.desk])
+
     def request_vectors(self) -> tuple[FeatureSpace, DataFrame]:
         """The k-means space fitted on all one-minute windows of the CSV log, and their vectors."""
         slices = window_slices(self.csv_requests, RAW_REQUEST_WINDOWS)

@@ -50,7 +50,7 @@ def client_action_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def triage_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox after triage: a ticket with activity, action and citations per serious cluster and run."""
     site = Site(spark, data_dir, with_agents=True)
-    return triage_results(spark, site.results_folder, site.desk, scratch_path(spark))
+    return triage_results(spark, *site.results_and_desk(), scratch_path(spark))
 
 
 def upsert_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,4 +72,4 @@ def write_threat_briefings(
 ) -> DataFrame:
     """A threat summary, firewall advice and triage order per run; by template unless given a language model."""
     site = Site(spark, data_dir, with_agents=True)
-    return brief_results(spark, site.results_folder, site.desk, scratch_path(spark), writer)
+    return brief_results(spark, *site.results_and_desk(), scratch_path(spark), writer)

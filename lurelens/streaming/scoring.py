@@ -64,7 +64,7 @@ class TicketStream(LogJob):
 
     def add_requests(self, requests: DataFrame, token: str) -> None:
         if runs := self.scoring.add_requests(requests, token):
-            self.outbox.replace_runs(runs.predictions, build_tickets(self._desk.queue(*runs)), token)
+            self.outbox.replace_runs(runs.predictions, build_tickets(self._desk.queue(runs)), token)
             self._live.write(live_tickets(self.outbox.tickets(), self._tracker), token)
 
     def tickets(self) -> DataFrame:
