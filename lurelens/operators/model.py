@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from lurelens.operators.features import SCORING_FEATURES, FeatureSpace, OnMissing
 from lurelens.operators.profiles import cluster_path_hits, top_paths
 from lurelens.operators.scoring import ExemplarIndex
-from lurelens.operators.windows import WINDOW_KEY
+from lurelens.operators.windows import WINDOW_KEY, join_windows
 from lurelens.session import concurrently
 from lurelens.sources.scratch import materialize
 
@@ -34,7 +34,7 @@ class TrafficModel:
     @classmethod
     def from_labels(cls, slices: DataFrame, labels: DataFrame) -> TrafficModel:
         """Fit on those windows to which ``labels`` gives a ``cluster_id``."""
-        labelled = slices.join(labels.select(*WINDOW_KEY, "cluster_id"), WINDOW_KEY)
+        labelled = join_windows(slices, labels.select(*WINDOW_KEY, "cluster_id"))
         space = FeatureSpace.fit(labelled, SCORING_FEATURES)
         baseline = top_paths(cluster_path_hits(slices, labels))
         return cls(space, space.transform(labelled), baseline, parameters={"clustering": "given labels"})
@@ -45,7 +45,8 @@ class TrafficModel:
 
     def new_vectors(self, slices: DataFrame, on_missing: OnMissing = "raise") -> DataFrame:
         """The windows that the model was not fitted on, with their vectors in its space."""
-        return materialize(self.space.transform(slices.join(self.exemplars, WINDOW_KEY, "left_anti"), on_missing))
+        unseen = join_windows(slices, self.exemplars.select(*WINDOW_KEY), "left_anti")
+        return materialize(self.space.transform(unseen, on_missing))
 
     def match(self, slices: DataFrame, on_missing: OnMissing = "raise") -> DataFrame:
         """The same windows with their nearest exemplar, its ``cluster_id`` and the ``distance`` to it."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lurelens.operators.density import NOISE
 from lurelens.operators.relational import attach, collect_in_order, repeat_for_each, top_rows
-from lurelens.operators.windows import WINDOW_KEY, WINDOW_ORDER, lists_only, without_lists
+from lurelens.operators.windows import WINDOW_KEY, WINDOW_ORDER, join_windows, lists_only, without_lists
 from lurelens.sources.scratch import materialize
 
 PROFILE_COLUMNS = (
@@ -40,7 +40,7 @@ def cluster_sizes(clustered: DataFrame) -> DataFrame:
 
 def cluster_path_hits(slices: DataFrame, clustered: DataFrame, keys: Sequence[str] = ("cluster_id",)) -> DataFrame:
     """Requests per cluster and path, from the path lists of window slices."""
-    owned = slices.select(*WINDOW_KEY, "paths").join(clustered.select(*WINDOW_KEY, *keys), WINDOW_KEY)
+    owned = join_windows(lists_only(slices), clustered.select(*WINDOW_KEY, *keys))
     requested = owned.select(*keys, F.explode("paths").alias("http_path"))
     return requested.groupBy(*keys, "http_path").agg(F.count("*").alias("hits"))
 

@@ -171,6 +171,21 @@ def has_floods(slices: DataFrame) -> bool:
     return not slices.where("sliced").isEmpty()
 
 
+def join_windows(slices: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join slices to a table with one row per window, leaving the slices of a flood spread as they are.
+
+    A shuffle on the window key would gather them in one task, so the few facts about floods go to them.
+    """
+    if not has_floods(slices):
+        return slices.join(facts, WINDOW_KEY, how)
+    floods = slices.where("sliced")
+    keys = materialize(without_lists(floods).select(*WINDOW_KEY))
+    count = keys.count()
+    flood_facts = materialize(facts.join(broadcast_if_small(keys, count), WINDOW_KEY, "left_semi"))
+    ordinary = slices.where("NOT sliced").join(facts, WINDOW_KEY, how)
+    return ordinary.union(floods.join(broadcast_if_small(flood_facts, count), WINDOW_KEY, how))
+
+
 def lists_only(slices: DataFrame) -> DataFrame:
     """The slices without their counters, ready to be joined to other facts about their windows."""
     return slices.select(*WINDOW_KEY, *[name for name in slices.columns if name in LISTS], "slice", "sliced")

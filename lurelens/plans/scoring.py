@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lurelens.operators.model import TrafficModel
 from lurelens.operators.rollups import cluster_rollups, flatten_rollups, nest_rollups, run_summaries
 from lurelens.operators.scoring import predict_by_run
-from lurelens.operators.windows import WINDOW_KEY, lists_only, window_slices
+from lurelens.operators.windows import join_windows, lists_only, window_slices
 from lurelens.plans.ingest import read_requests
 from lurelens.session import concurrently
 from lurelens.sources.models import ModelStore
@@ -42,7 +42,7 @@ def write_runs(
     _, commit = concurrently(
         predictions.sparkSession,
         [
-            lambda: results.prediction_slices.write(predictions.join(lists_only(slices), WINDOW_KEY), token),
+            lambda: results.prediction_slices.write(join_windows(lists_only(slices), predictions), token),
             lambda: results.documents.write(documents, token),
         ],
     )

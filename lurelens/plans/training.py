@@ -31,6 +31,7 @@ from lurelens.operators.windows import (
     STATUS_CLASS_WINDOWS,
     WINDOW_KEY,
     window_slices,
+    without_lists,
 )
 from lurelens.plans.ingest import read_csv_requests, read_requests
 from lurelens.session import concurrently
@@ -108,7 +109,7 @@ def train_traffic_model(
 
 def publish_daily_models(slices: DataFrame, labels: DataFrame, store: ModelStore) -> list[TrafficModel]:
     """Backfill one version per UTC day, fitted on all labelled windows until then and stamped by the last."""
-    labels = labels.join(slices, WINDOW_KEY, "left_semi")
+    labels = labels.join(without_lists(slices), WINDOW_KEY, "left_semi")
     days = labels.groupBy(utc_day("window_start")).agg(F.max(F.unix_seconds("window_start"))).collect()
 
     def publish(until: int) -> TrafficModel:

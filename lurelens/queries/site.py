@@ -19,6 +19,7 @@ from lurelens.operators.windows import (
     SCORING_WINDOWS,
     WINDOW_KEY,
     count_windows,
+    join_windows,
     window_slices,
 )
 from lurelens.plans.ingest import read_csv_requests, read_requests
@@ -88,7 +89,7 @@ class Site:
 
     @cached_property
     def labelled_slices(self) -> DataFrame:
-        return self.slices.join(self.labels, WINDOW_KEY)
+        return join_windows(self.slices, self.labels)
 
     def labelled_counters(self) -> DataFrame:
         """The labelled windows without lists, in one pass over the log."""
@@ -129,13 +130,16 @@ class Site:
     def model(self) -> TrafficModel:
         return TrafficModel(self.space, self.train, self.top_paths)
 
-    @cached_property
-    def model_store(self) -> ModelStore:
-        """A model folder in which the deployed model is the newest version."""
+    def save_model(self) -> ModelStore:
+        """A new model folder in which the deployed model is the only version."""
         store = ModelStore(self.spark, scratch_path(self.spark))
         store.publish(TrafficModel.from_labels(self.slices, self.labels))
         return store
 
+    @cached_property
+    def model_store(self) -> ModelStore:
+        return self.save_model()
+
     @cached_property
     def projection(self) -> Projection:
         return Projection.fit(self.train, self.space.width, 3, by_direction=True)

@@ -17,12 +17,14 @@ def _texts() -> dict[str, str]:
     return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}
 
 
-def _with_sources(name: str) -> list[str]:
-    used = [source for source in re.findall(r"(?:FROM|JOIN) (\w+)", _texts()[name]) if source in _texts()]
-    return list(dict.fromkeys([*(item for source in dict.fromkeys(used) for item in _with_sources(source)), name]))
+@cache
+def steps(name: str) -> dict[str, str]:
+    """The named statement after all those that it selects from, each under its name."""
+    sources = [source for source in re.findall(r"(?:FROM|JOIN) (\w+)", _texts()[name]) if source in _texts()]
+    return {step: text for source in sources for step, text in steps(source).items()} | {name: _texts()[name]}
 
 
 def statement(name: str) -> str:
     """The named statement, made self-contained."""
-    parts = [f"{source} AS MATERIALIZED (\n{_texts()[source]})" for source in _with_sources(name)]
+    parts = [f"{step} AS MATERIALIZED (\n{text})" for step, text in steps(name).items()]
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"

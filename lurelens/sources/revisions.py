@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lurelens.sources import filesystem
+from lurelens.sources.scratch import materialize
 from lurelens.sources.tables import empty_table
 
 
@@ -116,7 +117,7 @@ class RevisionTable:
             since, until = f"timestamp_seconds({span.first})", f"timestamp_seconds({span.last + 1})"
             rows = rows.where(f"{self.time} >= {since} AND {self.time} < {until}")
         if self.key and len(commits) > 1:
-            newest = rows.groupBy(*self.key).agg(F.max("revision").alias("revision"))
+            newest = materialize(rows.groupBy(*self.key).agg(F.max("revision").alias("revision")))
             rows = rows.join(newest, [*self.key, "revision"], "left_semi").select(*rows.columns)
         return rows.drop("revision", "attempt")
 

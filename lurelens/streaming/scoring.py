@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lurelens.operators.model import TrafficModel
 from lurelens.operators.tickets import build_tickets, live_tickets
-from lurelens.operators.windows import WINDOW_KEY, WINDOW_SLICE_FIELDS, lists_only, without_lists
+from lurelens.operators.windows import WINDOW_KEY, WINDOW_SLICE_FIELDS, join_windows, lists_only, without_lists
 from lurelens.plans.scoring import ScoredRuns, write_runs
 from lurelens.plans.triage import Outbox, TriageDesk
 from lurelens.sources.results import ScoringResults
@@ -42,12 +42,12 @@ class ScoringStream(LogJob):
         if slices is None:
             return None
         matched = self._index.nearest(self._model.new_vectors(slices))
-        commit = self._matches.write(matched.join(lists_only(slices), WINDOW_KEY), token)
+        commit = self._matches.write(join_windows(lists_only(slices), matched), token)
         if commit is None:
             return None
         runs = self._matches.rows_of([commit])
         if commit.revision:
-            starts = runs.select("window_start").distinct()
+            starts = materialize(runs.select("window_start").distinct())
             runs = materialize(self._matches.read(commit.span).join(starts, "window_start", "left_semi"))
         return write_runs(without_lists(runs), runs, self._cluster_map, self.results, self._source, token)
 

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import time
+from functools import cache
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,6 +11,7 @@ from lurelens import limits
 from lurelens.operators.model import TrafficModel
 from lurelens.operators.windows import window_slices
 from lurelens.plans.triage import TriageDesk
+from lurelens.queries.site import Site
 from lurelens.session import build_session
 from lurelens.sources.models import ModelStore
 from lurelens.sources.rules import default_rules
@@ -61,6 +63,16 @@ def any_session(request) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def shared_sites():
+    """Let the queries of one data folder share its early stages, instead of parsing the log once each."""
+    shared = cache(Site)
+    with pytest.MonkeyPatch.context() as patch:
+        for module in ("clustering", "clusters", "drift", "features", "scoring", "streams", "triage"):
+            patch.setattr(f"lurelens.queries.{module}.Site", shared)
+        yield
+
+
 @pytest.fixture(scope="session")
 def models(spark, tmp_path_factory) -> ModelStore:
     """A model folder with the model of the small scenario."""

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lurelens.functions.vectors import VECTOR_TYPE, fingerprint
 from lurelens.operators.requests import parse_log_lines
-from lurelens.queries.sql import statement
+from lurelens.queries.sql import steps
 from lurelens.sources.logs import LINE_SCHEMA
 from lurelens.sources.scratch import materialize
 from lurelens.sources.tables import literal_table
@@ -40,12 +41,19 @@ def log_line(client: str, seconds: int, target: str = "/", status: int = 200, si
     return f'{client} - - [{at(seconds):%d/%b/%Y:%H:%M:%S} +0000] "GET {target} HTTP/1.1" {status} {size} "-" "{agent}"'
 
 
+@cache
+def _database(folder: str) -> duckdb.DuckDBPyConnection:
+    connection = duckdb.connect(config={"temp_directory": ""})
+    for table in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
+    return connection
+
+
 def run_sql(folder: str, name: str) -> pa.Table:
-    """The result of a named SQL statement over the tables of a data folder."""
-    with duckdb.connect(config={"temp_directory": ""}) as connection:
-        for table in Path(folder).glob("*.parquet"):
-            connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
-        return connection.sql(statement(name)).to_arrow_table()
+    """The result of a named SQL statement over the tables of a data folder. Each step runs only once."""
+    for step, text in steps(name).items():
+        _database(folder).execute(f"CREATE TABLE IF NOT EXISTS {step} AS {text}")
+    return _database(folder).table(name).to_arrow_table()
 
 
 def as_frame(table: DataFrame | pa.Table) -> pd.DataFrame:

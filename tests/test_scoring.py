@@ -5,17 +5,19 @@ from datetime import datetime
 
 import pytest
 
+from lurelens.limits import BROADCAST_NUMBERS
 from lurelens.operators.model import TrafficModel
-from lurelens.operators.rollups import describe_clusters, flatten_rollups
+from lurelens.operators.rollups import describe_clusters, flatten_rollups, with_text_lists
 from lurelens.operators.windows import window_slices
 from lurelens.plans.monitoring import check_windows, retrain_on_drift
-from lurelens.plans.scoring import score_logs
+from lurelens.plans.scoring import score_logs, score_windows
 from lurelens.sources import results
+from lurelens.sources.models import ModelStore
 from lurelens.sources.rules import read_cluster_map
 from lurelens.sources.tables import literal_table
 from tests import scenario
 from tests.scenario import GIT, RUN_IDS, RUN_LINES, SECRETS, VISITORS, visit
-from tests.support import parsed, tuples, write_lines
+from tests.support import assert_same_rows, parsed, tuples, write_lines
 
 # Made up for the test, to strain quoting and escaping.
 AWKWARD_PATHS = ("?only-query", "/a,b\\", "/A,B\\", "/['é']\x00\U0001f41d", "/#x", "?")
@@ -42,6 +44,22 @@ def test_a_repeated_run_replaces_only_itself_and_empty_input_writes_nothing(spar
     assert tuples(stored.rollups(), "run_id", "cluster_id") == expected
 
 
+def test_floods_are_scored_and_stored_without_ever_filling_one_row(spark, tight, tmp_path):
+    def score(session, name: str) -> results.ScoringResults:
+        slices, stored = window_slices(parsed(session, lines)), results.ScoringResults(session, str(tmp_path / name))
+        model = ModelStore(session, str(tmp_path)).publish(TrafficModel.from_labels(slices, scenario.labels(session)))
+        score_windows(slices, model, scenario.cluster_map(session), stored, "web")
+        return stored
+
+    tight.conf.unset(BROADCAST_NUMBERS.setting)
+    floods = visit("t13", 0, SECRETS) * 12 + visit("flood", 1, SECRETS, ("/x",)) * 20
+    lines = scenario.TRAINING_LINES + RUN_LINES[1] + floods
+    whole, sliced = score(spark, "whole"), score(tight, "sliced")
+    assert sliced.prediction_slices.read().selectExpr("max(size(paths))").first()[0] <= 20
+    assert_same_rows(sliced.predictions(with_lists=True), whole.predictions(with_lists=True))
+    assert_same_rows(with_text_lists(sliced.rollups()), with_text_lists(whole.rollups()))
+
+
 def test_prediction_files_round_trip(spark, scored, tmp_path):
     predictions, folder = scored.predictions(with_lists=True), tmp_path / "with space"
     results.write_prediction_files(predictions, str(folder))
