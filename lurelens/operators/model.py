@@ -43,6 +43,11 @@ class TrafficModel:
     def index(self) -> ExemplarIndex:
         return ExemplarIndex(self.exemplars, self.space.width)
 
+    def indexed(self) -> TrafficModel:
+        """Build the search index now, so that it outlives the batches of a stream."""
+        _ = self.index
+        return self
+
     def new_vectors(self, slices: DataFrame, on_missing: OnMissing = "raise") -> DataFrame:
         """The windows that the model was not fitted on, with their vectors in its space."""
         unseen = join_windows(slices, self.exemplars.select(*WINDOW_KEY), "left_anti")

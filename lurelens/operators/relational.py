@@ -59,10 +59,10 @@ def spread(stored: DataFrame, key: str) -> DataFrame:
 
 
 def across_cores(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle into a fixed number of tasks; adaptive execution would merge small but costly ones.
+    """Shuffle into one to three tasks per core; adaptive execution would merge small but costly ones.
 
     Spark skips this shuffle right after one on the same keys, so pass their hash in that case.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(max(configured, cores), 3 * cores), *keys)

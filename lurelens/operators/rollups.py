@@ -7,20 +7,26 @@ from pyspark.sql import functions as F
 
 from lurelens.operators.density import NOISE
 from lurelens.operators.profiles import cluster_path_hits, top_paths
-from lurelens.operators.relational import collect_in_order
+from lurelens.operators.relational import collect_in_order, computed_once
 from lurelens.operators.windows import STATUS_COLUMNS, TRACKED_STATUSES
 
 RUN_CLUSTER = ["run_id", "cluster_id"]
 ROLLUP_COLUMNS = ["cluster_label", "severity", "patterns", "windows", "avg_strength", *STATUS_COLUMNS, "top_paths"]
 ROLLUP_PATHS = 10
 
-DOCUMENT_SCHEMA = """
+ROLLUP_SCHEMA = f"""
+    run_id string, cluster_id bigint, cluster_label string, severity string, patterns array<string>,
+    windows bigint, avg_strength double, {", ".join(f"{name} bigint" for name in STATUS_COLUMNS)},
+    top_paths array<struct<http_path: string, hits: bigint>>"""
+
+_DOCUMENT_LAYOUT = """
     generated_at string,
     source string,
     summary struct<total_windows: bigint, noise_windows: bigint, noise_rate: double, avg_strength: double>,
     clusters array<struct<
         cluster: bigint, cluster_label: string, severity: string, patterns: array<string>, windows: bigint,
-        avg_strength: double, top_paths: map<string, bigint>, status_totals: map<string, bigint>>>"""
+        avg_strength: double, top_paths: map<string, {hits}>, status_totals: map<string, bigint>>>"""
+DOCUMENT_SCHEMA = _DOCUMENT_LAYOUT.format(hits="bigint")
 
 
 def with_cluster_entry(rows: DataFrame, cluster_map: DataFrame) -> DataFrame:
@@ -93,10 +99,19 @@ def nest_rollups(rollups: DataFrame, summaries: DataFrame, source: str) -> DataF
     )
 
 
-def flatten_rollups(documents: DataFrame) -> DataFrame:
-    """The rows of ``cluster_rollups`` from their documents, each with its run's source and summary."""
-    by_hits = "sort_array(transform(map_entries(item.top_paths), top -> struct(-top.value AS fewer, top.key)))"
-    return documents.select("*", F.explode("clusters").alias("item")).selectExpr(
+def flatten_rollups(texts: DataFrame) -> DataFrame:
+    """The rows of ``cluster_rollups`` from the JSON documents in ``value``, with each run's source and summary.
+
+    The JSON parser refuses very long keys, so a client could hide a whole run behind one long path. Such a
+    key trades places with its count while it is parsed, marked by a space, which no path holds.
+    """
+    swapped = F.regexp_replace("value", r'("(?:[^"\\]|\\.){10000,}+")\s*:\s*([0-9]+)', '" $2":$1')
+    documents = computed_once(texts, "document", F.from_json(swapped, _DOCUMENT_LAYOUT.format(hits="string")))
+    by_hits = """
+        sort_array(transform(map_entries(item.top_paths), top -> struct(
+            -bigint(if(startswith(top.key, ' '), top.key, top.value)) AS fewer,
+            if(startswith(top.key, ' '), top.value, top.key) AS http_path)))"""
+    return documents.select("document.*", F.explode("document.clusters").alias("item")).selectExpr(
         "generated_at AS run_id",
         "item.cluster AS cluster_id",
         "source",
@@ -104,5 +119,5 @@ def flatten_rollups(documents: DataFrame) -> DataFrame:
         "summary.avg_strength AS run_avg_strength",
         *[f"item.{name}" for name in ("cluster_label", "severity", "patterns", "windows", "avg_strength")],
         *[f"coalesce(item.status_totals['{status}'], 0) AS status_{status}" for status in TRACKED_STATUSES],
-        f"transform({by_hits}, top -> struct(top.key AS http_path, -top.fewer AS hits)) AS top_paths",
+        f"transform({by_hits}, top -> struct(top.http_path, -top.fewer AS hits)) AS top_paths",
     )

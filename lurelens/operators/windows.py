@@ -41,14 +41,14 @@ LISTS = {
     "statuses": "status",
 }
 
-WINDOW_SLICE_FIELDS = ", ".join(
+WINDOW_FIELDS = ", ".join(
     [
         "client_ip string, window_start timestamp",
         *[f"{name} bigint" for name in COUNT_COLUMNS],
         *[f"{name} double" for name in SIZE_COLUMNS + RATIO_COLUMNS],
-        "paths array<string>, uas array<string>, slice int, sliced boolean",
     ]
 )
+WINDOW_SLICE_FIELDS = f"{WINDOW_FIELDS}, paths array<string>, uas array<string>, slice int, sliced boolean"
 
 # Below 2^53 these sums are exact in any order, so equal windows get identical deviations and hence
 # identical vectors. Null for a single request.

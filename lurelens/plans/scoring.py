@@ -7,53 +7,52 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from lurelens.operators.model import TrafficModel
-from lurelens.operators.rollups import cluster_rollups, flatten_rollups, nest_rollups, run_summaries
+from lurelens.operators.rollups import cluster_rollups, nest_rollups, run_summaries
 from lurelens.operators.scoring import predict_by_run
-from lurelens.operators.windows import join_windows, lists_only, window_slices
+from lurelens.operators.windows import join_windows, lists_only, window_slices, without_lists
 from lurelens.plans.ingest import read_requests
-from lurelens.session import concurrently
 from lurelens.sources.models import ModelStore
 from lurelens.sources.results import ScoringResults
+from lurelens.sources.revisions import Commit, RevisionTable
 from lurelens.sources.rules import read_cluster_map
-from lurelens.sources.scratch import materialize
 from lurelens.sources.tables import Paths, as_list
 
 
 class ScoredRuns(NamedTuple):
-    """The runs that one call has just written."""
+    """The predictions and rollups of some whole runs."""
 
     predictions: DataFrame
     rollups: DataFrame
 
 
-def write_runs(
-    matched: DataFrame,
-    slices: DataFrame,
-    cluster_map: DataFrame,
-    results: ScoringResults,
-    source: str,
-    token: str = "",
-) -> ScoredRuns | None:
-    """Gate whole runs of matched windows and store their predictions and rollups; nothing without windows."""
-    predictions = materialize(predict_by_run(matched.drop("vector", "fingerprint")))
-    if predictions.isEmpty():
+def write_matches(slices: DataFrame, model: TrafficModel, results: ScoringResults, token: str = "") -> Commit | None:
+    """Store the windows that the model was not fitted on, with their nearest cluster; nothing if there are none."""
+    matched = model.match(slices).drop("vector", "fingerprint")
+    if matched.isEmpty():
         return None
-    documents = nest_rollups(cluster_rollups(predictions, slices, cluster_map), run_summaries(predictions), source)
-    _, commit = concurrently(
-        predictions.sparkSession,
-        [
-            lambda: results.prediction_slices.write(join_windows(lists_only(slices), predictions), token),
-            lambda: results.documents.write(documents, token),
-        ],
-    )
-    return ScoredRuns(predictions, flatten_rollups(results.documents.rows_of([commit])))
+    return results.matches.write(join_windows(lists_only(slices), matched), token)
+
+
+def write_runs(
+    matches: DataFrame, cluster_map: DataFrame, results: ScoringResults, source: str, token: str = ""
+) -> ScoredRuns:
+    """Gate the stored matches of whole runs, and store their predictions, rollups and documents."""
+
+    def stored(table: RevisionTable, rows: DataFrame) -> DataFrame:
+        return table.rows_of([table.write(rows, token)])
+
+    predictions = stored(results.prediction_rows, predict_by_run(without_lists(matches)))
+    rollups = stored(results.rollup_rows, cluster_rollups(predictions, matches, cluster_map))
+    results.write_documents(nest_rollups(rollups, run_summaries(predictions), source), token)
+    return ScoredRuns(predictions, rollups)
 
 
 def score_windows(
     slices: DataFrame, model: TrafficModel, cluster_map: DataFrame, results: ScoringResults, source: str
 ) -> None:
-    """Score the windows that the model was not fitted on."""
-    write_runs(model.match(slices), slices, cluster_map, results, source)
+    """Score windows that make up whole runs."""
+    if commit := write_matches(slices, model, results):
+        write_runs(results.matches.rows_of([commit]), cluster_map, results, source)
 
 
 def score_logs(

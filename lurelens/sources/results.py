@@ -10,14 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurelens.functions.json import string_list
-from lurelens.operators.rollups import DOCUMENT_SCHEMA, flatten_rollups
+from lurelens.operators.rollups import DOCUMENT_SCHEMA, ROLLUP_SCHEMA, flatten_rollups
 from lurelens.operators.windows import (
     COUNT_COLUMNS,
     RATIO_COLUMNS,
     SIZE_COLUMNS,
+    WINDOW_FIELDS,
+    WINDOW_KEY,
     WINDOW_SLICE_FIELDS,
+    lists_only,
     with_texts,
-    without_lists,
 )
 from lurelens.sources.revisions import RevisionTable
 from lurelens.sources.tables import Paths, as_list, empty_table
@@ -43,21 +45,35 @@ _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 
 
 class ScoringResults:
-    """A results folder. Writing a run again replaces that run and no other."""
+    """Predictions, rollups and one JSON document per run. Writing a run again replaces that run and no other.
+
+    Each window's lists of paths and agents are kept in ``matches``, with its nearest cluster and distance, so
+    that gating a run anew rewrites only narrow rows.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        schema = f"{WINDOW_SLICE_FIELDS}, run_id string, cluster_id bigint, cluster_strength double"
-        self.prediction_slices = RevisionTable(spark, f"{root}/predictions", schema, key=("run_id",))
-        self.documents = RevisionTable(spark, f"{root}/rollups", DOCUMENT_SCHEMA, key=("generated_at",), format="json")
+        match = f"{WINDOW_SLICE_FIELDS}, cluster_id bigint, distance double"
+        prediction = f"{WINDOW_FIELDS}, run_id string, cluster_id bigint, cluster_strength double"
+        self.matches = RevisionTable(spark, f"{root}/matches", match, tuple(WINDOW_KEY), time="window_start")
+        self.prediction_rows = RevisionTable(spark, f"{root}/predictions", prediction, ("run_id",))
+        self.rollup_rows = RevisionTable(spark, f"{root}/rollups", ROLLUP_SCHEMA, ("run_id",))
+        self._documents = RevisionTable(spark, f"{root}/documents", DOCUMENT_SCHEMA, format="json")
 
     def predictions(self, with_lists: bool = False) -> DataFrame:
         """One row per scored window, on request with its whole lists of paths and user agents."""
-        slices = self.prediction_slices.read()
-        return with_texts(slices) if with_lists else without_lists(slices)
+        rows = self.prediction_rows.read()
+        return rows.join(with_texts(lists_only(self.matches.read())), WINDOW_KEY) if with_lists else rows
 
     def rollups(self) -> DataFrame:
         """One row per run and cluster."""
-        return flatten_rollups(self.documents.read())
+        return self.rollup_rows.read()
+
+    def write_documents(self, documents: DataFrame, token: str = "") -> None:
+        self._documents.write(documents, token)
+
+    def document_folders(self) -> list[str]:
+        """The folders of JSON documents, oldest first; a run's later document supersedes its earlier ones."""
+        return [self._documents.folder(commit) for commit in self._documents.commits()]
 
 
 def write_prediction_files(predictions: DataFrame, path: str) -> None:
@@ -102,11 +118,9 @@ def write_rollup_files(documents: DataFrame, path: str, file_per_run: bool = Fal
 
 def read_rollup_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """One row per run and cluster, from files that hold a document per line or a single indented one."""
-
-    def documents(indented: bool) -> DataFrame:
-        parsed = spark.read.json(as_list(paths), DOCUMENT_SCHEMA, multiLine=indented)
-        return parsed.selectExpr("*", "_metadata.file_path AS file").where("generated_at IS NOT NULL")
-
-    by_line = documents(indented=False)
-    by_file = documents(indented=True).join(by_line.select("file").distinct(), "file", "left_anti")
-    return flatten_rollups(by_line.unionByName(by_file))
+    lines = spark.read.text(as_list(paths)).selectExpr("value", "_metadata.file_path AS file")
+    indented = [unquote(file) for (file,) in lines.where("rtrim(value) = '{'").select("file").distinct().collect()]
+    texts = lines.select("value")
+    if indented:
+        texts = texts.union(spark.read.text(indented, wholetext=True))
+    return flatten_rollups(texts)

@@ -90,7 +90,7 @@ class RevisionTable:
         commit = Commit(commits[-1].revision + 1 if commits else 0, token, ALL_TIME, f"a{uuid.uuid4().hex}")
         fields = StructType.fromDDL(self.schema).fields
         typed = rows.selectExpr(*[f"CAST({field.name} AS {field.dataType.simpleString()})" for field in fields])
-        typed.write.format(self.format).save(self._folder(commit))
+        typed.write.format(self.format).save(self.folder(commit))
         span = Span.of(self.rows_of([commit]), self.time) if self.time else ALL_TIME
         if span is None:
             return None
@@ -112,7 +112,7 @@ class RevisionTable:
         if not commits:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.format(self.format).option("basePath", f"{self.root}/data")
-        rows = reader.schema(self.schema).load([self._folder(commit) for commit in commits])
+        rows = reader.schema(self.schema).load([self.folder(commit) for commit in commits])
         if span != ALL_TIME:
             since, until = f"timestamp_seconds({span.first})", f"timestamp_seconds({span.last + 1})"
             rows = rows.where(f"{self.time} >= {since} AND {self.time} < {until}")
@@ -121,5 +121,5 @@ class RevisionTable:
             rows = rows.join(newest, [*self.key, "revision"], "left_semi").select(*rows.columns)
         return rows.drop("revision", "attempt")
 
-    def _folder(self, commit: Commit) -> str:
+    def folder(self, commit: Commit) -> str:
         return f"{self.root}/data/revision={commit.revision}/attempt={commit.attempt}"

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lurelens.operators.model import TrafficModel
 from lurelens.operators.tickets import build_tickets, live_tickets
-from lurelens.operators.windows import WINDOW_KEY, WINDOW_SLICE_FIELDS, join_windows, lists_only, without_lists
-from lurelens.plans.scoring import ScoredRuns, write_runs
+from lurelens.plans.scoring import ScoredRuns, write_matches, write_runs
 from lurelens.plans.triage import Outbox, TriageDesk
 from lurelens.sources.results import ScoringResults
 from lurelens.sources.revisions import RevisionTable
@@ -15,7 +14,6 @@ from lurelens.sources.scratch import materialize
 from lurelens.streaming.service import LogJob
 from lurelens.streaming.windows import RequestHistory
 
-_MATCH_SCHEMA = f"{WINDOW_SLICE_FIELDS}, cluster_id bigint, distance double"
 _LIVE_TICKET_SCHEMA = (
     "cluster_id bigint, ticket_id bigint, runs bigint, first_run string, last_run string, request_count bigint, "
     "summary string, priority string, firewall_action string"
@@ -32,24 +30,17 @@ class ScoringStream(LogJob):
     def __init__(self, spark: SparkSession, root: str, model: TrafficModel, cluster_map: DataFrame, source: str):
         super().__init__(spark, root)
         self.results = ScoringResults(spark, root)
-        self._model, self._index = model, model.index
-        self._cluster_map, self._source = cluster_map, source
+        self._model, self._cluster_map, self._source = model.indexed(), cluster_map, source
         self._history = RequestHistory(spark, root)
-        self._matches = RevisionTable(spark, f"{root}/matches", _MATCH_SCHEMA, tuple(WINDOW_KEY), "window_start")
 
     def add_requests(self, requests: DataFrame, token: str) -> ScoredRuns | None:
         slices = self._history.add(requests, token)
-        if slices is None:
-            return None
-        matched = self._index.nearest(self._model.new_vectors(slices))
-        commit = self._matches.write(join_windows(lists_only(slices), matched), token)
+        commit = None if slices is None else write_matches(slices, self._model, self.results, token)
         if commit is None:
             return None
-        runs = self._matches.rows_of([commit])
-        if commit.revision:
-            starts = materialize(runs.select("window_start").distinct())
-            runs = materialize(self._matches.read(commit.span).join(starts, "window_start", "left_semi"))
-        return write_runs(without_lists(runs), runs, self._cluster_map, self.results, self._source, token)
+        starts = materialize(self.results.matches.rows_of([commit]).select("window_start").distinct())
+        runs = self.results.matches.read(commit.span).join(starts, "window_start", "left_semi")
+        return write_runs(materialize(runs.drop("uas")), self._cluster_map, self.results, self._source, token)
 
 
 class TicketStream(LogJob):

@@ -7,7 +7,7 @@ import pytest
 
 from lurelens.limits import BROADCAST_NUMBERS
 from lurelens.operators.model import TrafficModel
-from lurelens.operators.rollups import describe_clusters, flatten_rollups, with_text_lists
+from lurelens.operators.rollups import describe_clusters, nest_rollups, run_summaries, with_text_lists
 from lurelens.operators.windows import window_slices
 from lurelens.plans.monitoring import check_windows, retrain_on_drift
 from lurelens.plans.scoring import score_logs, score_windows
@@ -20,7 +20,7 @@ from tests.scenario import GIT, RUN_IDS, RUN_LINES, SECRETS, VISITORS, visit
 from tests.support import assert_same_rows, parsed, tuples, write_lines
 
 # Made up for the test, to strain quoting and escaping.
-AWKWARD_PATHS = ("?only-query", "/a,b\\", "/A,B\\", "/['é']\x00\U0001f41d", "/#x", "?")
+AWKWARD_PATHS = ("?only-query", "/a,b\\", "/A,B\\", "/['é']\x00\U0001f41d", "/#x", "?", "/long\\" * 12_000)
 AWKWARD_AGENT = " it's, \\ [odd]\t"
 
 
@@ -55,7 +55,7 @@ def test_floods_are_scored_and_stored_without_ever_filling_one_row(spark, tight,
     floods = visit("t13", 0, SECRETS) * 12 + visit("flood", 1, SECRETS, ("/x",)) * 20
     lines = scenario.TRAINING_LINES + RUN_LINES[1] + floods
     whole, sliced = score(spark, "whole"), score(tight, "sliced")
-    assert sliced.prediction_slices.read().selectExpr("max(size(paths))").first()[0] <= 20
+    assert sliced.matches.read().selectExpr("max(size(paths))").first()[0] <= 20
     assert_same_rows(sliced.predictions(with_lists=True), whole.predictions(with_lists=True))
     assert_same_rows(with_text_lists(sliced.rollups()), with_text_lists(whole.rollups()))
 
@@ -79,14 +79,16 @@ def test_prediction_files_may_differ_in_columns_and_list_notation(spark, tmp_pat
 
 
 def test_rollup_files_round_trip_indented_or_not(spark, scored, tmp_path):
-    documents = scored.documents.read()
+    documents = nest_rollups(scored.rollups(), run_summaries(scored.predictions()), "web")
     results.write_rollup_files(documents, str(tmp_path / "lines"))
     results.write_rollup_files(documents, str(tmp_path / "files"), file_per_run=True)
     first, second = (file.read_text() for file in (tmp_path / "files").glob("*.json") if file.stat().st_size)
     write_lines(tmp_path / "mixed/1.json", [json.dumps(json.loads(first), indent=2, sort_keys=True)])
     write_lines(tmp_path / "mixed/2.json", [second])
-    for folder in ("lines", "mixed"):
-        assert tuples(results.read_rollup_files(spark, str(tmp_path / folder))) == tuples(flatten_rollups(documents))
+    for folders in (str(tmp_path / "lines"), str(tmp_path / "mixed"), scored.document_folders()):
+        reloaded = results.read_rollup_files(spark, folders)
+        assert tuples(reloaded, *scored.rollups().columns) == tuples(scored.rollups())
+        assert set(tuples(reloaded, "run_id", "total_windows")) == {(RUN_IDS[1], 3), (RUN_IDS[2], 2)}
 
 
 def test_cluster_notes_fall_back_to_those_on_noise_as_a_whole(spark, tmp_path):

@@ -63,7 +63,7 @@ def test_any_writer_gets_one_dossier_per_run(spark, desk, results, firewall_rule
 
 def test_firewall_rules_form_the_fifth_context_block(spark, desk, results, firewall_rules):
     stored, history = ScoringResults(spark, results), cluster_history(desk.model)
-    slices = stored.prediction_slices.read()
+    slices = stored.matches.read()
     context = analyst_context(stored.predictions(), slices, stored.rollups(), history, desk.cluster_map, firewall_rules)
     fifth = tuples(context.where("block_no = 5"), "run_id", "block_name", "item_no", "item_key")
     assert fifth == [(run_id, "firewall_rules", 1, "r1") for run_id in RUN_IDS.values()]
