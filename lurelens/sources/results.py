@@ -119,8 +119,9 @@ def write_rollup_files(documents: DataFrame, path: str, file_per_run: bool = Fal
 def read_rollup_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """One row per run and cluster, from files that hold a document per line or a single indented one."""
     lines = spark.read.text(as_list(paths)).selectExpr("value", "_metadata.file_path AS file")
-    indented = [unquote(file) for (file,) in lines.where("rtrim(value) = '{'").select("file").distinct().collect()]
-    texts = lines.select("value")
+    by_line = F.expr("bool_or(startswith(value, '{') AND endswith(rtrim(value), '}')) AS by_line")
+    indented = [unquote(file) for file, _ in lines.groupBy("file").agg(by_line).where("NOT by_line").collect()]
+    texts = lines.select("value").where("startswith(value, '{')")
     if indented:
         texts = texts.union(spark.read.text(indented, wholetext=True))
     return flatten_rollups(texts)
