@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lurelens.limits import SLICE_ROWS
 from lurelens.operators.blocks import Columns, for_each_block
 from lurelens.operators.graphs import connected_components
+from lurelens.operators.lookup import look_up
 from lurelens.operators.ordering import number_rows, slice_heavy_groups
 from lurelens.operators.relational import attach, top_rows
 from lurelens.sources.scratch import materialize
@@ -110,7 +111,7 @@ def match_logins(auth_requests: DataFrame, accounts: DataFrame) -> DataFrame:
     logins = auth_requests.where("route = 'login'").withColumn("target", F.expr(f"if({_IS_COMPLETE}, email, NULL)"))
     oldest = F.expr("min(struct(account_id, username)) AS account")
     known = accounts.groupBy(F.col("email").alias("target")).agg(oldest)
-    return logins.join(known, "target", "left").selectExpr(
+    return look_up(logins, known, "target", "left").selectExpr(
         "request_id",
         "received_at",
         "client_ip",

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from lurelens.functions.json import json_object, json_string
 from lurelens.functions.text import first_filled, form_decode, try_base64_text
+from lurelens.operators.lookup import look_up
 from lurelens.operators.relational import computed_once
+from lurelens.sources.scratch import materialize
 
 CAPTURE_FIELDS = (
     "event_id bigint, ts timestamp, source_ip string, user_agent string, method string, path string, "
@@ -131,7 +133,7 @@ def flag_listed_clients(rows: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Add whether each ``source_ip`` is ``listed``, and by which ``feeds``; padding and ASCII case are ignored."""
     feeds = F.expr("array_join(sort_array(collect_set(feed)), ',') AS feeds")
     listings = blocklist.select(_address_key("address"), "feed").groupBy("address_key").agg(feeds)
-    matched = rows.select("*", _address_key("source_ip")).join(listings, "address_key", "left")
+    matched = look_up(rows.select("*", _address_key("source_ip")), listings, "address_key", "left")
     return matched.selectExpr(*rows.columns, "feeds IS NOT NULL AS listed", "coalesce(feeds, '') AS feeds")
 
 
@@ -152,7 +154,7 @@ def credential_attack_sources(
     browsing = requests.groupBy(F.col("client_ip").alias("source_ip")).agg(
         F.count("*").alias("web_requests"), F.expr("count_if(status = 429) AS web_limited")
     )
-    profiles = sources.join(targeted, "source_ip", "left").join(browsing, "source_ip", "left")
+    profiles = materialize(sources.join(targeted, "source_ip", "left").join(browsing, "source_ip", "left"))
     return (
         flag_listed_clients(profiles, blocklist)
         .fillna(0, ["accounts_targeted", "web_requests", "web_limited"])

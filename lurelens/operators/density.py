@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurelens.operators.hierarchy import choose_clusters, condense, level
+from lurelens.operators.lookup import look_up
 from lurelens.operators.points import Points, distinct_points
 from lurelens.operators.reachability import DEFAULT_MIN_SAMPLES, reachability_trees, with_core_distances
 from lurelens.sources.scratch import materialize
@@ -80,7 +81,7 @@ def cluster_points(points: Points, settings: Sequence[DensitySetting]) -> DataFr
 def with_clusters(vectors: DataFrame, points: Points, assignments: DataFrame) -> DataFrame:
     """Give every window the ``cluster_id`` and ``persistence`` that one setting assigned to its point."""
     labels = points.rows.join(assignments, "id").select("fingerprint", "cluster_id", "persistence")
-    return vectors.join(labels, "fingerprint").select(*vectors.columns, "cluster_id", "persistence")
+    return look_up(vectors, labels, "fingerprint").select(*vectors.columns, "cluster_id", "persistence")
 
 
 def density_clusters(vectors: DataFrame, width: int, setting: DensitySetting = DEFAULT_SETTING) -> DataFrame:

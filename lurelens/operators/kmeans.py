@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from lurelens.functions.vectors import squared_distance, uniform_draw
 from lurelens.operators import blocks
 from lurelens.operators.centroids import mean_vectors
+from lurelens.operators.lookup import look_up
 from lurelens.operators.points import Points, distinct_points
 from lurelens.operators.splits import DEFAULT_SEED
 from lurelens.sources.scratch import materialize
@@ -151,7 +152,7 @@ def kmeans_clusters(vectors: DataFrame, width: int, k: int = 5, seed: int = DEFA
     means = F.broadcast(mean_vectors(clustered, ["cluster_id"], width).drop("vector"))
     distance = F.sqrt(squared_distance("vector", "centre")).alias("distance")
     placed = clustered.join(means, "cluster_id").select("fingerprint", "cluster_id", distance)
-    return vectors.join(placed, "fingerprint").select(*vectors.columns, "cluster_id", "distance")
+    return look_up(vectors, placed, "fingerprint").select(*vectors.columns, "cluster_id", "distance")
 
 
 def elbow_curve(

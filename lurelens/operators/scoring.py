@@ -13,6 +13,7 @@ from lurelens.functions.time import run_stamp, utc_day
 from lurelens.limits import BROADCAST_ROWS
 from lurelens.operators import blocks
 from lurelens.operators.density import NOISE
+from lurelens.operators.lookup import look_up
 from lurelens.operators.neighbours import NeighbourIndex
 from lurelens.operators.ordering import exact_percentile
 from lurelens.operators.points import distinct_points
@@ -36,8 +37,7 @@ class ExemplarIndex:
         named = self._points.rows.selectExpr(
             "id", "client_ip AS neighbour_ip", "window_start AS neighbour_start", "cluster_id"
         )
-        neighbours = materialize(self._index.search(queries).join(named, "id").drop("id", "rank"))
-        return vectors.join(neighbours, "fingerprint")
+        return look_up(vectors, self._index.search(queries).join(named, "id").drop("id", "rank"), "fingerprint")
 
 
 def noise_gate(
@@ -96,7 +96,7 @@ def assign_nearest_centroid(train: DataFrame, new: DataFrame) -> DataFrame:
         visitors, residents = places.selectExpr("*", "array(0) AS cells"), centres.selectExpr("*", "0 AS cell")
         offers = blocks.meet_in_cells(visitors, residents, 1, _closest_centre, schema).groupBy("fingerprint")
         closest = offers.agg(F.expr("min(struct(distance, nearest_cluster)) AS best")).select("fingerprint", "best.*")
-    assigned = new.join(materialize(closest), "fingerprint", "left")
+    assigned = look_up(new, closest, "fingerprint", "left")
     return noise_gate(assigned.withColumn("cluster_id", F.col("nearest_cluster")))
 
 
@@ -113,7 +113,7 @@ def neighbour_graph(vectors: DataFrame, width: int, neighbours: int = 5, approxi
     closest = f"slice(sort_array(collect_list(struct(distance, neighbour_start, neighbour_ip))), 1, {wanted})"
     candidates = hits.join(first_copies, "id").groupBy("fingerprint").agg(F.expr(f"{closest} AS candidates"))
     others = "filter(candidates, other -> other.neighbour_ip != client_ip OR other.neighbour_start != window_start)"
-    linked = vectors.join(materialize(candidates), "fingerprint").selectExpr(
+    linked = look_up(vectors, candidates, "fingerprint").selectExpr(
         *WINDOW_KEY, f"posexplode(slice({others}, 1, {neighbours})) AS (place, link)"
     )
     return linked.selectExpr(

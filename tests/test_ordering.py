@@ -6,10 +6,11 @@ from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lurelens.operators.lookup import look_up
 from lurelens.operators.ordering import exact_percentile, number_rows, running_sum
 from lurelens.operators.scoring import noise_gate
 from lurelens.sources.tables import literal_table
-from tests.support import as_frame, tuples
+from tests.support import as_frame, assert_same_rows, tuples
 
 
 def skewed(spark: SparkSession) -> DataFrame:
@@ -28,6 +29,13 @@ def test_running_sum(any_session):
     assert_array_equal(summed.total, summed.groupby("key").value.cumsum())
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_look_up_with_a_popular_key_equals_a_plain_join(any_session, how):
+    rows = skewed(any_session).withColumn("key", F.expr("nullif(key, 3)"))
+    table = any_session.range(15).selectExpr("nullif(id, 3) AS key", "id * 10 AS found")
+    assert_same_rows(look_up(rows, table, "key", how), rows.join(table, "key", how))
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_exact_percentile(any_session, keys):
     rows = as_frame(skewed(any_session))
