@@ -29,6 +29,9 @@ LIST_REQUESTS = Limit("spark.lurelens.listRequests", 20_000)
 # Rows of one group, such as a client or a scoring run, that one task may put in order.
 SLICE_ROWS = Limit("spark.lurelens.sliceRows", 200_000)
 
+# Rows of one join key that go to the same task before the key is dealt over several.
+SALT_ROWS = Limit("spark.lurelens.saltRows", 500)
+
 # Narrow rows, such as graph edges, that one Python task may hold at once.
 TASK_ROWS = Limit("spark.lurelens.taskRows", 1_000_000)
 

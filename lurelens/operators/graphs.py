@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lurelens.limits import TASK_ROWS
 from lurelens.operators.blocks import Columns, for_each_block
+from lurelens.operators.lookup import salted_join
 from lurelens.sources.scratch import materialize
 
 EDGE_SCHEMA = "graph int, src bigint, dst bigint, weight double"
@@ -45,6 +46,17 @@ def follow(pointer: np.ndarray) -> np.ndarray:
     return pointer
 
 
+def smallest_reachable(count: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """For each of the vertices 0 to ``count - 1``, the smallest one that the edges connect it with."""
+    label = np.arange(count)
+    while (apart := src != dst).any():
+        src, dst = src[apart], dst[apart]
+        np.minimum.at(label, np.maximum(src, dst), np.minimum(src, dst))
+        label = follow(label)
+        src, dst = label[src], label[dst]
+    return label
+
+
 def _fits_one_task(edges: DataFrame) -> bool:
     return edges.groupBy("graph").count().where(f"count > {TASK_ROWS.of(edges)}").isEmpty()
 
@@ -53,17 +65,17 @@ def _contract(edges: DataFrame, components: DataFrame) -> DataFrame:
     """Replace both ends by their components, the smaller first, and drop the edges inside a component."""
     for end in ("src", "dst"):
         named = components.selectExpr("graph", f"vertex AS {end}", f"component AS {end}_component")
-        edges = edges.join(named, ["graph", end])
+        edges = salted_join(edges, named, ["graph", end], spread_by=["src", "dst"])
     ends = ("src_component", "dst_component")
     between = edges.where("src_component != dst_component")
     return between.withColumns({"src": F.least(*ends), "dst": F.greatest(*ends)}).drop(*ends)
 
 
 def _local_components(edges: pa.Table) -> Columns:
-    vertices, parent = merge_history(edges)
-    _, first, group = np.unique(follow(parent)[: len(vertices)], return_index=True, return_inverse=True)
+    vertices, ends = np.unique([edges["src"].to_numpy(), edges["dst"].to_numpy()], return_inverse=True)
+    smallest = smallest_reachable(len(vertices), *ends.reshape(2, -1))
     graph = np.full(len(vertices), edges["graph"][0].as_py())
-    return {"graph": graph, "vertex": vertices, "component": vertices[first][group]}
+    return {"graph": graph, "vertex": vertices, "component": vertices[smallest]}
 
 
 def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
@@ -82,7 +94,7 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     groups = materialize(offers.groupBy("graph", "vertex").agg(best_offer))
     merged = connected_components(materialize(_contract(edges, groups).distinct()), seed + 1)
     merged = merged.selectExpr("graph", "vertex AS component", "component AS merged")
-    final = groups.join(merged, ["graph", "component"], "left")
+    final = salted_join(groups, merged, ["graph", "component"], spread_by=["vertex"], how="left")
     return materialize(final.selectExpr("graph", "vertex", "coalesce(merged, component) AS component"))
 
 

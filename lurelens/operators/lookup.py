@@ -1,12 +1,16 @@
-"""A join for keys of which one may hold a large share of all rows, such as a much-repeated vector."""
+"""Joins for keys of which one may hold a large share of all rows, such as a much-repeated vector."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lurelens.limits import BROADCAST_ROWS, SLICE_ROWS
-from lurelens.sources.scratch import materialize
+from lurelens.limits import BROADCAST_ROWS, SALT_ROWS, SLICE_ROWS
+from lurelens.sources.scratch import materialize, materialize_counted
+
+_HOT_KEYS_PER_PARTITION = 4
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -15,8 +19,8 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
     A small table is broadcast. Of a large one only the entries of the most popular keys are, so that their
     rows, and those without a key, stay where they are while all others are shuffled.
     """
-    table, most = materialize(table), BROADCAST_ROWS.of(rows)
-    if table.count() <= most:
+    (table, entries), most = materialize_counted(table), BROADCAST_ROWS.of(rows)
+    if entries <= most:
         return rows.join(F.broadcast(table), key, how)
 
     uses = rows.groupBy(key).agg(F.count("*").alias("uses")).where(f"uses > {SLICE_ROWS.of(rows)}")
@@ -24,3 +28,27 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
     marked, stays = rows.join(popular, key, "left"), f"uses IS NOT NULL OR {key} IS NULL"
     staying = marked.where(stays).join(F.broadcast(table.join(popular, key, "left_semi")), key, how)
     return marked.where(f"NOT ({stays})").join(table, key, how).union(staying).drop("uses")
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], how: str = "inner"
+) -> DataFrame:
+    """Inner or left join to a table whose rows are too wide to broadcast. ``rows`` is read twice.
+
+    The rows of the busiest keys are dealt over several tasks by ``spread_by``, and the table's rows for these keys
+    are repeated to match. Only the list of those keys is broadcast; any other key fills at most a quarter of a task.
+    """
+    partitions, salt_rows = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), SALT_ROWS.of(rows)
+    salts = F.least(F.ceil(F.count("*") / salt_rows), F.lit(partitions)).alias("salts")
+    busy = rows.groupBy(*keys).agg(salts, F.count("*").alias("uses")).where("salts > 1")
+    hot, hot_keys = materialize_counted(busy.orderBy(F.desc("uses")).limit(_HOT_KEYS_PER_PARTITION * partitions))
+    if not hot_keys:
+        return rows.join(table, list(keys), how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot.drop("uses")), list(keys), "left").withColumn("salt", salt).drop("salts")
+
+    ways = F.coalesce("salts", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), ways))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return dealt.join(repeated, [*keys, "salt"], how).drop("salt")

@@ -6,7 +6,7 @@ row per range to the ranges that follow it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,21 +77,28 @@ def slice_heavy_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     return ordinary if heavy is None else ordinary.union(heavy.withColumn("sliced", F.lit(True)))
 
 
-def running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the sum of ``value`` over the group's rows up to and including each row."""
+def running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
+    """Add, under each name in ``sums``, the sum of a column over the group's rows up to and including each row."""
 
-    def so_far(*group: str) -> Column:
-        return F.sum(value).over(Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    def so_far(*group: str) -> dict[str, Column]:
+        frame = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return {name: F.sum(value).over(frame) for name, value in sums.items()}
 
     ordinary, heavy = split_heavy_groups(rows, keys, order)
-    summed = ordinary.withColumn(name, so_far(*keys))
+    summed = ordinary.withColumns(so_far(*keys))
     if heavy is None:
         return summed
     earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    totals = heavy.groupBy(*keys, "slice").agg(F.sum(value).alias("total"))
-    carried = totals.select(*keys, "slice", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("carried"))
-    continued = heavy.withColumn(name, so_far(*keys, "slice")).join(carried, [*keys, "slice"])
-    return summed.union(continued.selectExpr(*rows.columns, f"{name} + carried"))
+    totals = heavy.groupBy(*keys, "slice").agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    before = F.struct(*(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in sums))
+    carried = totals.select(*keys, "slice", before.alias("carried"))
+    continued = heavy.withColumns(so_far(*keys, "slice")).join(carried, [*keys, "slice"])
+    return summed.union(continued.selectExpr(*rows.columns, *(f"{name} + carried.{name}" for name in sums)))
+
+
+def running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over the group's rows up to and including each row."""
+    return running_sums(rows, keys, order, {name: value})
 
 
 def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, fraction: float) -> DataFrame:

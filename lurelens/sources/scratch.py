@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lurelens.sources import filesystem
 
@@ -26,7 +27,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lurelens-"))
     return spark.sparkContext.getCheckpointDir()
@@ -50,12 +51,35 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, store them, and return a scan of the stored table."""
-    spark = rows.sparkSession
+    return _store(rows, scratch_path(rows.sparkSession))
+
+
+def materialize_measured(rows: DataFrame, *measures: Column) -> tuple:
+    """The stored table followed by the values of some aggregates, which are taken while it is written."""
+    observation = Observation()
+    names = [f"measure_{number}" for number in range(len(measures))]
+    stored = materialize(rows.observe(observation, *(measure.alias(name) for measure, name in zip(measures, names))))
+    values = observation.get
+    return stored, *(values[name] for name in names)
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The stored table and its number of rows."""
+    return materialize_measured(rows, F.count("*"))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and drop the intermediate tables that it made on the way."""
     path = scratch_path(spark)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_scope(spark):
+        return _store(build(), path)
 
 
 @contextmanager

@@ -46,6 +46,7 @@ def tight(spark) -> SparkSession:
     bounds = {
         limits.LIST_REQUESTS: 20,
         limits.SLICE_ROWS: 20,
+        limits.SALT_ROWS: 20,
         limits.TASK_ROWS: 150,
         limits.BROADCAST_ROWS: 1,
         limits.BROADCAST_NUMBERS: 1,
