@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from lurelens.llm.arrays import run_offsets
@@ -33,6 +35,19 @@ def per_text(kernel: Callable[[pa.Array], pa.Array], result_type: str, text: Col
     return F.arrow_udf(in_pieces, result_type).asNondeterministic()(text)
 
 
+class _WithCode:
+    def __init__(self, value: object) -> None:
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its class, which the executors need not have installed."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
 def records(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """One struct per row of equally long arrays."""
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lurelens.limits import BROADCAST_NUMBERS
 from lurelens.llm.arrays import offsets_of
-from lurelens.llm.batches import lists_by_owner, per_text
+from lurelens.llm.batches import broadcast_model, lists_by_owner, per_text
 from lurelens.llm.documents import pack, unpack
 from lurelens.llm.simhash import HammingIndex, window_fingerprints
 from lurelens.llm.words import Words
@@ -135,7 +135,7 @@ def _weighted_items(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
 
 
 def _matches_in(items: DataFrame, rule: MatchRule) -> Column:
-    shared = items.sparkSession.sparkContext.broadcast(BenchmarkSlice(items.toArrow(), rule))
+    shared = broadcast_model(items.sparkSession, BenchmarkSlice(items.toArrow(), rule))
     return per_text(lambda texts: shared.value.search(texts), _MATCHES_SQL, "document.text")
 
 

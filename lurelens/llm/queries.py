@@ -6,10 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurelens.llm.decontamination import find_benchmark_items
+from lurelens.llm.jaccard_join import similarity_classes
+from lurelens.llm.language_model import NgramModel
 from lurelens.llm.licences import Notice, common_notices, scan_licences
 from lurelens.llm.line_dedup import remove_repeated_lines
 from lurelens.llm.mixing import Level, Recipe, mix_documents
+from lurelens.llm.permutation_index import PermutationIndex
+from lurelens.llm.personal_data import STRICT_KINDS, default_model, find_personal_data
 from lurelens.llm.sharding import assign_shards
+from lurelens.llm.shingle_sets import LinkRule
+from lurelens.llm.toxicity import ToxicityModel, fit_toxicity
 from lurelens.llm.words import word_count
 
 SHARDS = 24
@@ -51,6 +57,70 @@ def _distinct_joined(values: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(values)), ",")
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the checksum of a row's id puts it into the given fold; a row without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def _held_out_for_toxicity() -> Column:
+    return _in_fold(0, 5)
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """The classifier, trained without the labels of the fifth of all documents that is held out to test it."""
+    return fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~_held_out_for_toxicity()))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, with the counts and a digest of the validated spans."""
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    found = find_personal_data(read_table(spark, data_dir, "documents"), default_model())
+    return found.withColumn("base", F.filter("spans", lambda span: span.validated)).select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in STRICT_KINDS),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors, with their Euclidean distance as ``score``, for every hundredth id."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    found = PermutationIndex.build(vectors).search(vectors.where("vec_id % 100 = 0"), k=10)
+    return found.withColumnRenamed("distance", "score")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class under links of at least 85% Jaccard similarity on shingles of four words."""
+    return similarity_classes(read_table(spark, data_dir, "documents"), LinkRule(shingle_words=4, percent=85))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, the verdict at 0.5, and whether its label was kept from the classifier."""
+    docs = read_table(spark, data_dir, "documents")
+    score = toxicity_model(spark, docs, data_dir).score()
+    scored = docs.select("doc_id", _held_out_for_toxicity().alias("held_out"), score.alias("score"))
+    return scored.selectExpr("*", "int(score >= 0.5) AS predicted")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of six sevenths of the corpus, and under exact unigrams."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 7)
+    model = NgramModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.smoothing.tokens).cast("bigint").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names outright (the ``base`` columns) or by any of the common notices."""
     scanned = scan_licences(read_table(spark, data_dir, "documents"), [*LICENCE_PHRASES, *common_notices()])
