@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lurelens.llm.documents import pack, unpack
 from lurelens.operators.lookup import look_up
 from lurelens.operators.relational import broadcast_if_small, computed_once
-from lurelens.sources.scratch import materialize, materialize_measured, materialize_result
+from lurelens.sources.scratch import materialize, materialize_counted, materialize_measured, materialize_result
 
 # Lengths are rounded down to a multiple of this, so that lines of nearly equal length are cut at the same places.
 _WIDTH_STEP = 8
@@ -88,10 +88,13 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     )
 
 
-def _with_line_numbers(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
-    """Join documents with the ``numbers`` of their lines in a stored table of places, and split them into ``lines``."""
-    listed = places.groupBy("place.origin").agg(F.sort_array(F.collect_set("place.number")).alias("numbers"))
-    joined = pack(docs, _origin().alias("origin")).join(broadcast_if_small(listed, places.count()), "origin", how)
+def _line_numbers(places: DataFrame) -> DataFrame:
+    return places.groupBy("place.origin").agg(F.sort_array(F.collect_set("place.number")).alias("numbers"))
+
+
+def _with_lines(docs: DataFrame, line_numbers: DataFrame, how: str) -> DataFrame:
+    """Join documents with the ``numbers`` of some of their lines, and split them into ``lines``."""
+    joined = pack(docs, _origin().alias("origin")).join(line_numbers, "origin", how)
     return computed_once(joined, "lines", F.split("document.text", "\n"))
 
 
@@ -110,8 +113,9 @@ def _narrow_down(variants: DataFrame) -> DataFrame:
 def _edited_copies(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """The first ``place`` of each distinct line that is one edit away from a line that came earlier."""
     halves = distinct.select("place", F.explode("contexts").alias("context"))
-    suspects = materialize(_shared(halves, "context").select("place"))
-    lines = _with_line_numbers(docs.select("doc_id", "text"), suspects, "inner").selectExpr(
+    suspects, count = materialize_counted(_shared(halves, "context").select("place"))
+    wanted = broadcast_if_small(_line_numbers(suspects), count)
+    lines = _with_lines(docs.select("doc_id", "text"), wanted, "inner").selectExpr(
         "inline(transform(numbers, number -> struct(struct(origin, number) AS place, lines[number] AS line)))"
     )
     lines = lines.withColumn("width", F.explode(_widths(F.length("line"))))
@@ -149,6 +153,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     line stays with an empty text. Rows with the same id and text are one document delivered twice and fare alike.
     """
     places = materialize_result(docs.sparkSession, lambda: _repeated_places(docs))
-    marked = _with_line_numbers(docs, places, "left").withColumn("numbers", F.expr("coalesce(numbers, array())"))
+    # Boilerplate touches most documents of a corpus, so the lists of their repeated lines are not broadcast.
+    marked = _with_lines(docs, _line_numbers(places), "left")
+    marked = marked.withColumn("numbers", F.expr("coalesce(numbers, array())"))
     kept = F.expr("transform(array_except(sequence(0, array_size(lines) - 1), numbers), number -> lines[number])")
     return unpack(marked, text=F.array_join(kept, "\n"), removed_lines=F.col("numbers"))
