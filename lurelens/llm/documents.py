@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,6 @@ def pack(docs: DataFrame, *columns: Column | str) -> DataFrame:
 
 def unpack(rows: DataFrame, **changes: Column) -> DataFrame:
     """The columns inside ``document``, with some replaced or added."""
-    document = F.col("document")
-    for name, value in changes.items():
-        document = document.withField(name, value)
-    return rows.select(F.inline(F.array(document)))
+    apart = {name: uuid.uuid4().hex for name in changes}
+    flat = rows.select("document.*", *(value.alias(apart[name]) for name, value in changes.items()))
+    return flat.withColumns({name: F.col(own) for name, own in apart.items()}).drop(*apart.values())
