@@ -39,6 +39,13 @@ def run_offsets(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of two arrays of 31-bit numbers, in order."""
+    pairs = np.sort(left << 32 | right)
+    pairs = pairs[run_offsets(pairs)[:-1]]
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
 def equal_entries(ordered: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join probes to a sorted array: the index of the probe and of the entry, for every equal pair."""
     first = np.searchsorted(ordered, probes)

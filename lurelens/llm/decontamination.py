@@ -9,7 +9,6 @@ The benchmark is broadcast, in slices of bounded size if it is large, and docume
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurelens.limits import BROADCAST_NUMBERS
-from lurelens.llm.arrays import offsets_of
+from lurelens.llm.arrays import enumerate_lists, offsets_of
 from lurelens.llm.batches import broadcast_model, lists_by_owner, per_text
 from lurelens.llm.documents import pack, unpack
 from lurelens.llm.simhash import HammingIndex, window_fingerprints
@@ -29,7 +28,7 @@ from lurelens.operators.lookup import look_up
 from lurelens.sources.scratch import materialize, materialize_measured
 
 _MATCHES_SQL = "array<struct<item_id bigint, similarity double, first_word bigint, end_word bigint>>"
-_MATCH = pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64(), "end_word": pa.int64()})
+_MATCH = pa.struct(dict(item_id=pa.int64(), similarity=pa.float64(), first_word=pa.int64(), end_word=pa.int64()))
 _WINDOWS_AT_ONCE = 1 << 14
 
 
@@ -42,12 +41,6 @@ class MatchRule:
     radius: int = 15
 
 
-def weighted_similarity(item: Counter, weights: dict[int, float], window: Counter) -> float:
-    """Weighted Jaccard similarity of two bags of shingles. Shingles that the item lacks have the full weight of 1."""
-    shared = sum(weights[shingle] * count for shingle, count in (item & window).items())
-    return shared / sum(weights.get(shingle, 1.0) * count for shingle, count in (item | window).items())
-
-
 class BenchmarkSlice:
     """Some benchmark items, ready to be searched for. Rows need ``item_id``, ``text`` and ``weights`` by shingle."""
 
@@ -56,21 +49,24 @@ class BenchmarkSlice:
         self.rule = rule
         self.item_ids = items["item_id"].to_pylist()
         self.sizes = words.counts
-        self.shingles = words.shingles(rule.shingle_words)[1].view(np.int64)
-        self.shingle_offsets = offsets_of(self.sizes - rule.shingle_words + 1)
         weights = items["weights"].combine_chunks()
-        known, first = np.unique(weights.keys.to_numpy(), return_index=True)
+        known, first = np.unique(weights.keys.to_numpy().view(np.uint64), return_index=True)
         self.known, self.weights = pd.Index(known), weights.items.to_numpy()[first]
+        item, shingles = words.shingles(rule.shingle_words)
+        codes = self.known.get_indexer(shingles)
+        self.item_weights = np.bincount(item, self.weights[codes])
+        held, self.times_held = np.unique(item << 32 | codes, return_counts=True)
+        self.held = pd.Index(held)
         fingerprints = window_fingerprints(words.hashes, words.offsets[:-1], words.offsets[1:])
         self.index = HammingIndex.of(fingerprints, rule.radius)
 
-    def _windows(self, words: Words, shingles: np.ndarray) -> np.ndarray:
+    def _windows(self, words: Words, codes: np.ndarray) -> np.ndarray:
         """Rows of start, end and item size, by start. A text that is shorter than an item is one window.
 
         A window's similarity to any item is at most the share of its shingles that occur in the benchmark at all,
         so windows in which that share is too small need no fingerprint.
         """
-        known = offsets_of(self.known.get_indexer(shingles) >= 0).astype(np.int32)
+        known = offsets_of(codes >= 0).astype(np.int32)
         overlap, counts, windows = self.rule.shingle_words - 1, words.counts, []
         for size in np.unique(self.sizes).tolist():
             span = size - overlap
@@ -83,35 +79,45 @@ class BenchmarkSlice:
         windows = np.concatenate(windows)
         return windows[np.argsort(windows[:, 0])]
 
-    def _candidates(self, words: Words, shingles: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Start, end and item, for every window within the radius of an item of its size."""
-        windows = self._windows(words, shingles)
+    def _candidates(self, words: Words, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Batches of starts, ends and items: every window within the radius of an item of its size."""
+        windows = self._windows(words, codes)
         for first in range(0, len(windows), _WINDOWS_AT_ONCE):
             starts, ends, sizes = windows[first : first + _WINDOWS_AT_ONCE].T
             stretch = words.hashes[starts[0] : ends.max()]
             window, item = self.index.within_radius(window_fingerprints(stretch, starts - starts[0], ends - starts[0]))
             fits = sizes[window] == self.sizes[item]
-            yield from zip(starts[window[fits]].tolist(), ends[window[fits]].tolist(), item[fits].tolist())
+            yield starts[window[fits]], ends[window[fits]], item[fits]
 
-    def _bag(self, item: int) -> tuple[Counter, dict[int, float]]:
-        own = self.shingles[self.shingle_offsets[item] : self.shingle_offsets[item + 1]]
-        return Counter(own.tolist()), dict(zip(own.tolist(), self.weights[self.known.searchsorted(own)].tolist()))
+    def _similarities(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """The weighted Jaccard similarity of each window's and its item's bags of shingles.
+
+        Whatever the window has beyond the item's shingles gets the full weight of 1.
+        """
+        spans = ends - starts - self.rule.shingle_words + 1
+        window, index = enumerate_lists(spans)
+        code = codes[starts[window] + index]
+        pairs, times = np.unique((window << 32 | code)[code >= 0], return_counts=True)
+        window, code = pairs >> 32, pairs & 0xFFFFFFFF
+        held = self.held.get_indexer(items[window] << 32 | code)
+        shared = np.minimum(times, self.times_held[held]) * (held >= 0)
+        beyond = spans - np.bincount(window, shared, len(starts))
+        weight = np.bincount(window, shared * self.weights[code], len(starts))
+        return np.round(weight / (self.item_weights[items] + beyond), 12)
 
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text, the most similar window of every item that it holds; the first such window if they tie."""
         words = Words.folded(texts)
-        shingles = words.runs(self.rule.shingle_words).view(np.int64)
+        codes = self.known.get_indexer(words.runs(self.rule.shingle_words))
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        for start, end, item in self._candidates(words, shingles):
-            window = Counter(shingles[start : end - self.rule.shingle_words + 1].tolist())
-            similarity, found = weighted_similarity(*self._bag(item), window), best[words.text_of(start)]
-            if similarity >= self.rule.min_similarity and (item not in found or similarity > found[item][1]):
-                found[item] = (self.item_ids[item], similarity, start, end)
-        matches = [
-            [(item_id, similarity, start - offset, end - offset) for item_id, similarity, start, end in found.values()]
-            for found, offset in zip(best, words.offsets.tolist())
-        ]
-        return pa.array(matches, pa.list_(_MATCH))
+        for starts, ends, items in self._candidates(words, codes):
+            similarities, text = self._similarities(codes, starts, ends, items), words.text_of(starts)
+            columns = (text, items, similarities, starts - words.offsets[text], ends - words.offsets[text])
+            verified = similarities >= self.rule.min_similarity
+            for number, item, similarity, *window in zip(*(column[verified].tolist() for column in columns)):
+                if item not in best[number] or similarity > best[number][item][1]:
+                    best[number][item] = (self.item_ids[item], similarity, *window)
+        return pa.array([list(found.values()) for found in best], pa.list_(_MATCH))
 
 
 def _weighted_items(benchmark: DataFrame, rule: MatchRule) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from lurelens.llm.arrays import enumerate_lists, offsets_of
+from lurelens.llm.arrays import distinct_pairs, enumerate_lists, offsets_of
 
 _BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
@@ -65,5 +65,4 @@ class HammingIndex:
         key, index = enumerate_lists(self.offsets[keys + 1] - self.offsets[keys])
         probe, found = key // _BLOCKS, self.filed[self.offsets[keys][key] + index]
         near = np.bitwise_count(probes[probe] ^ self.fingerprints[found]) <= self.radius
-        pairs = np.unique(probe[near] << 32 | found[near])
-        return pairs >> 32, pairs & 0xFFFFFFFF
+        return distinct_pairs(probe[near], found[near])
