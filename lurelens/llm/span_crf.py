@@ -138,12 +138,14 @@ class SpanModel:
     def train(cls, examples: Sequence[Example], epochs: int = 4, rate: float = 0.1) -> SpanModel:
         """Maximise the likelihood of the spans that are marked in short texts, such as sentences, in random order."""
         kinds = sorted({span.kind for _, spans in examples for span in spans})
-        batches = [_Batch(examples[at : at + _BATCH_EXAMPLES], kinds) for at in range(0, len(examples), _BATCH_EXAMPLES)]
+        firsts = range(0, len(examples), _BATCH_EXAMPLES)
+        batches = [_Batch(examples[first : first + _BATCH_EXAMPLES], kinds) for first in firsts]
         seen = pd.Series(np.concatenate([pd.unique(batch.features.ravel()) for batch in batches])).value_counts()
         features = seen.index[seen >= min(2, len(batches))].sort_values()
         weights, transitions = np.zeros((len(features) + 1, len(kinds))), np.zeros((len(kinds) + 1, len(kinds) + 1))
         model = cls(kinds, features, {"weights": weights, "transitions": transitions})
-        optimiser, schedule = Adam(model.parameters), [(batch, model._codes(batch.features)) for batch in batches] * epochs
+        optimiser = Adam(model.parameters)
+        schedule = [(batch, model._codes(batch.features)) for batch in batches] * epochs
         for step, (batch, codes) in enumerate(schedule):
             optimiser.step(batch.gradients(model.parameters, codes), rate * (1 - step / len(schedule)))
         return model
@@ -155,14 +157,16 @@ class SpanModel:
         """The entities of each text's best segmentation, from left to right."""
         tokens, entities, transitions = Tokens(texts), [], self.parameters["transitions"]
         # Below this score an entity loses to leaving its tokens outside, whatever its neighbours are.
-        hopeless = -(transitions - transitions[:, [_OUTSIDE]]).max(axis=0) - (transitions - transitions[_OUTSIDE]).max(1)
+        entering, leaving = transitions - transitions[:, [_OUTSIDE]], transitions - transitions[_OUTSIDE]
+        hopeless = -entering.max(axis=0) - leaving.max(axis=1)
         for some in tokens.candidates():
             scores = self.parameters["weights"][self._codes(some.features)].sum(axis=1)
             row, kind = np.nonzero(scores > hopeless[1:])
-            entities += zip(*(part.tolist() for part in (some.starts[row], some.ends[row], kind + 1, scores[row, kind])))
+            columns = (some.starts[row], some.ends[row], kind + 1, scores[row, kind])
+            entities += zip(*(column.tolist() for column in columns))
         found: list[list[Span]] = [[] for _ in texts]
         for first, after, label in best_segmentation(entities, transitions):
             text = np.searchsorted(tokens.text_starts, tokens.starts[first], "right") - 1
-            start, end = tokens.starts[first] - tokens.text_starts[text], tokens.ends[after - 1] - tokens.text_starts[text]
+            start, end = np.array([tokens.starts[first], tokens.ends[after - 1]]) - tokens.text_starts[text]
             found[text].append(Span(self.kinds[label - 1], int(start), int(end)))
         return found

@@ -44,7 +44,11 @@ _ENTITIES = {
         "<AKIA{capitals}>",
         "<?(ghp_|sk-){key}>",
     ),
-    "name": ("?(Mr|Mrs|Ms|Dr|Prof)?(.|) <{name}>", "?(Herr|Frau|Madame|Monsieur) <{name}>", "?(name is|Name:) <{name}>"),
+    "name": (
+        "?(Mr|Mrs|Ms|Dr|Prof)?(.|) <{name}>",
+        "?(Herr|Frau|Madame|Monsieur) <{name}>",
+        "?(name is|Name:) <{name}>",
+    ),
 }
 
 # Things with digits or cue words that are nobody's personal data.
@@ -96,7 +100,7 @@ class _Inventor:
             case "byte":
                 return str(self.random.randrange(256))
             case "hex4":
-                return self._of(hex_digits, 4)
+                return self._of(self.random.choice([hex_digits, string.digits]), 4, 4, 3, 1)
             case "hex":
                 return self._of(hex_digits, 6, 31, 39, 63) + digit
             case "capitals":

@@ -127,7 +127,8 @@ class Tokens:
 
             alive = (self.classes[last] != _BREAK) & (plain_words <= _MOST_PLAIN_WORDS)
             whole = alive & (last >= anchor) & (self.classes[last] < _SYMBOL)
-            yield Candidates(first[whole], last[whole] + 1, self._features(first[whole], last[whole], summary[:, whole]))
+            features = self._features(first[whole], last[whole], summary[:, whole])
+            yield Candidates(first[whole], last[whole] + 1, features)
             first, anchor, summary = first[alive], anchor[alive], summary[:, alive]
 
     def _features(self, first: np.ndarray, last: np.ndarray, summary: np.ndarray) -> np.ndarray:
@@ -141,6 +142,7 @@ class Tokens:
             [shapes],
             [kinds, above_byte],
             [symbols, spaces > 0, lettered],
+            [symbols, last - first, spaces > 0],
             [digits, lettered, passes_luhn],
             [digits, kind(first) // 2, lettered],
             [spaces, plain_words, lettered],
