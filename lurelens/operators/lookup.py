@@ -12,22 +12,31 @@ from lurelens.sources.scratch import materialize, materialize_counted
 
 _HOT_KEYS_PER_PARTITION = 4
 
+# Salts are hashed to partitions, so it takes several for each to fill them evenly.
+_SALTS_PER_PARTITION = 8
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Inner or left join to a narrow table with one row per key.
+
+def _keyless(keys: Sequence[str]) -> str:
+    return " OR ".join(f"{name} IS NULL" for name in keys)
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner, left, semi or anti join to a narrow table with one row per key.
 
     A small table is broadcast. Of a large one only the entries of the most popular keys are, so that their
     rows, and those without a key, stay where they are while all others are shuffled.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     (table, entries), most = materialize_counted(table), BROADCAST_ROWS.of(rows)
     if entries <= most:
-        return rows.join(F.broadcast(table), key, how)
+        return rows.join(F.broadcast(table), keys, how)
 
-    uses = rows.groupBy(key).agg(F.count("*").alias("uses")).where(f"uses > {SLICE_ROWS.of(rows)}")
-    popular = F.broadcast(materialize(uses.where(f"{key} IS NOT NULL").orderBy(F.desc("uses")).limit(most)))
-    marked, stays = rows.join(popular, key, "left"), f"uses IS NOT NULL OR {key} IS NULL"
-    staying = marked.where(stays).join(F.broadcast(table.join(popular, key, "left_semi")), key, how)
-    return marked.where(f"NOT ({stays})").join(table, key, how).union(staying).drop("uses")
+    keyless = _keyless(keys)
+    uses = rows.groupBy(*keys).agg(F.count("*").alias("uses")).where(f"uses > {SLICE_ROWS.of(rows)}")
+    popular = F.broadcast(materialize(uses.where(f"NOT ({keyless})").orderBy(F.desc("uses")).limit(most)))
+    marked, stays = rows.join(popular, keys, "left"), f"uses IS NOT NULL OR {keyless}"
+    staying = marked.where(stays).join(F.broadcast(table.join(popular, keys, "left_semi")), keys, how)
+    return marked.where(f"NOT ({stays})").join(table, keys, how).union(staying).drop("uses")
 
 
 def salted_join(
@@ -39,7 +48,7 @@ def salted_join(
     are repeated to match. Only the list of those keys is broadcast; any other key fills at most a quarter of a task.
     """
     partitions, salt_rows = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), SALT_ROWS.of(rows)
-    salts = F.least(F.ceil(F.count("*") / salt_rows), F.lit(partitions)).alias("salts")
+    salts = F.least(F.ceil(F.count("*") / salt_rows), F.lit(_SALTS_PER_PARTITION * partitions)).alias("salts")
     busy = rows.groupBy(*keys).agg(salts, F.count("*").alias("uses")).where("salts > 1")
     hot, hot_keys = materialize_counted(busy.orderBy(F.desc("uses")).limit(_HOT_KEYS_PER_PARTITION * partitions))
     if not hot_keys:
@@ -48,7 +57,7 @@ def salted_join(
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(F.broadcast(hot.drop("uses")), list(keys), "left").withColumn("salt", salt).drop("salts")
 
-    ways = F.coalesce("salts", F.lit(1))
-    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), ways))
+    ways, lot = F.coalesce("salts", F.lit(1)), F.xxhash64(*spread_by)
+    dealt = salted(rows, F.when(F.expr(_keyless(keys)), lot).otherwise(F.pmod(lot, ways)))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(repeated, [*keys, "salt"], how).drop("salt")

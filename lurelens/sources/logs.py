@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lurelens.functions.text import drop_invalid_utf8
-from lurelens.operators.relational import broadcast_if_small
+from lurelens.operators.lookup import look_up
 from lurelens.sources.scratch import materialize
 from lurelens.sources.tables import Paths, as_list, is_parquet, read_for_parsing
 
@@ -21,14 +21,15 @@ _SPLIT = ("_metadata.file_path AS log_name", "_metadata.file_block_start AS spli
 def number_in_file_order(rows: DataFrame, name: str, first_id: int = 0) -> DataFrame:
     """Number scanned rows by ``log_name`` and position in the file, without shuffling them.
 
-    A first pass counts the rows of every file split; only those counts are put in order.
+    The files are scanned once and stored, because another scan may split them elsewhere. Only the row counts of
+    the splits are put in order.
     """
-    rows = rows.withColumn("scan_no", F.monotonically_increasing_id())
+    rows = materialize(rows.withColumn("scan_no", F.monotonically_increasing_id()))
     split = ["log_name", "split_start"]
     sizes = rows.groupBy(*split).agg(F.count("*").alias("size"), F.min("scan_no").alias("first_scan_no"))
     before = F.sum("size").over(Window.orderBy(*split)) - F.col("size")
-    shifts = materialize(sizes.select(*split, (before + first_id - F.col("first_scan_no")).alias("shift")))
-    numbered = rows.join(broadcast_if_small(shifts, shifts.count()), split)
+    shifts = sizes.select(*split, (before + first_id - F.col("first_scan_no")).alias("shift"))
+    numbered = look_up(rows, shifts, split)
     return numbered.withColumn(name, F.expr("scan_no + shift")).drop("split_start", "scan_no", "shift")
 
 

@@ -94,3 +94,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope_folder.reset(token)
         files.delete(location, True)
+
+
+@contextmanager
+def passing_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Store ``rows`` for the length of the block only. Other tables that are made inside it stay."""
+    path = scratch_path(rows.sparkSession)
+    files, location = filesystem.resolve(rows.sparkSession, path)
+    try:
+        yield _store(rows, path)
+    finally:
+        files.delete(location, True)
