@@ -1,18 +1,37 @@
-"""Strict and loosely shaped JSON, read with Spark's own parser."""
+"""Strict and loosely shaped JSON of any size, read with Spark's own parser wherever that is faithful."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lurelens.functions.json_scanner import object_fields
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
 # Spark reads a string and the JSON text of any other value alike, so strings are marked beforehand.
 _STRING_MARK = "s"
 
+# Spark's parser refuses numbers, nesting and keys from about this length on. Whoever writes a body can pad it so.
+_PARSER_LIMIT = 1000
+
+# A number outside any string that the parser would print in another form: a fraction, an exponent or minus zero.
+_REWRITTEN_NUMBER = rf'(?s)^(?:[^"0-9-]++|"{_STRING_BODY}"|-(?!0)|[0-9]++(?![.eE]))*+[0-9-]'
+
+
+def _scanned_object(text: Column, whole: bool) -> Column:
+    """``object_fields`` as a map. Only the texts that are not null leave the JVM."""
+
+    @F.arrow_udf("map<string,string>")
+    def scan(texts: pa.Array) -> pa.Array:
+        return pa.array([own and object_fields(own, whole) for own in texts.to_pylist()], pa.map_(pa.utf8(), pa.utf8()))
+
+    return scan(text)
+
 
 def _whole_value(text: Column, value_type: str, seal_layout: str, unseal: Callable[[Column], Column]) -> Column:
     """Parse ``text`` if it is exactly one JSON value of the same kind as ``seal_layout``.
@@ -31,9 +50,12 @@ def _whole_value(text: Column, value_type: str, seal_layout: str, unseal: Callab
 def json_object(text: Column) -> Column:
     """The top-level fields of a strictly valid JSON object, repeated keys included; otherwise null.
 
-    Strings are given as their text and other values as JSON without spacing.
+    Strings are given as their text and other values as JSON without spacing, with numbers as they were written.
     """
-    return _whole_value(text, "map<string,string>", '{"seal":"%s"}', lambda item: item["seal"])
+    delicate = text.rlike(r"^[ \t\r\n]*\{") & ((F.octet_length(text) > _PARSER_LIMIT) | text.rlike(_REWRITTEN_NUMBER))
+    parsed = _whole_value(text, "map<string,string>", '{"seal":"%s"}', lambda item: item["seal"])
+    needs_scan = delicate & (parsed.isNull() | text.rlike(_REWRITTEN_NUMBER))
+    return F.coalesce(_scanned_object(F.when(needs_scan, text), whole=True), parsed)
 
 
 def json_string(text: Column) -> Column:
@@ -66,8 +88,11 @@ def node_literal(node: Column, key: str) -> Column:
     first_item = F.regexp_replace(value, r"^\[+", "")
     quoted = F.concat(F.lit("["), F.regexp_extract(first_item, f'^"{_STRING_BODY}"', 0), F.lit("]"))
     value_key = f"{_STRING_MARK}@value"
+    parsed = F.from_json(first_item, f"`{value_key}` string")[value_key]
+    delicate = (F.octet_length(value) > _PARSER_LIMIT) & first_item.startswith("{")
+    scanned = _node_value(_scanned_object(F.when(delicate, first_item), whole=False), "@value")
     return _unmarked(
-        F.when(first_item.startswith("{"), F.from_json(first_item, f"`{value_key}` string")[value_key])
+        F.when(first_item.startswith("{"), F.coalesce(scanned, parsed))
         .when(first_item.startswith('"'), F.get(F.from_json(quoted, "array<string>"), 0))
         .otherwise(value)
     )
