@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurelens.functions.severity import TICKET_PRIORITIES, severity_rank
 from lurelens.operators.density import NOISE
+from lurelens.operators.lookup import look_up
 from lurelens.operators.ordering import number_rows
 from lurelens.operators.relational import collect_in_order, top_rows
 
@@ -16,32 +18,42 @@ UNMATCHED_LABEL = "Uncategorized / miscellaneous scanning"
 UNSEEN_LABEL = "Unknown / New"
 DEFAULT_SEVERITY = "LOW"
 
-# Rules are hand-kept configuration and are compiled into the query plan.
-MAX_PATTERNS = 10_000
+# Rules are hand-kept configuration and are compiled into the query plan, this many into each of its branches.
+_RULES_PER_BRANCH = 500
 
 _IGNORE_CASE = "(?iU)"
 
 
-def _first_matches(rules: DataFrame, path: Column) -> Column:
-    """An array with, for every rule, its first pattern found in the path. Invalid patterns are left out."""
+def _valid_patterns(rules: DataFrame) -> list[tuple[int, list[str]]]:
+    """Each rule's order and patterns, without those that are null or do not compile."""
     patterns = (
         rules.selectExpr("rule_order", "posexplode(patterns) AS (place, pattern)")
         .where("pattern IS NOT NULL")
         .where(f"try_reflect('java.util.regex.Pattern', 'compile', concat('{_IGNORE_CASE}', pattern)) IS NOT NULL")
-        .take(MAX_PATTERNS + 1)
     )
-    if len(patterns) > MAX_PATTERNS:
-        raise ValueError(f"a rule table may hold at most {MAX_PATTERNS} patterns")
-    attempts = defaultdict(list)
-    for rule_order, _, pattern in sorted(patterns):
-        attempts[rule_order].append(F.when(path.rlike(_IGNORE_CASE + pattern), pattern))
-    matches = [F.struct(F.expr(f"{rule_order}L"), F.coalesce(*tried)) for rule_order, tried in attempts.items()]
-    return F.array(*matches).cast("array<struct<rule_order:bigint,pattern:string>>")
+    by_rule = defaultdict(list)
+    for rule_order, _, pattern in sorted(patterns.collect()):
+        by_rule[rule_order].append(pattern)
+    return list(by_rule.items())
+
+
+def _first_matches(rules: list[tuple[int, list[str]]]) -> Column:
+    """An array with, for every rule, its first pattern found in ``http_path``."""
+
+    def attempt(pattern: str) -> str:
+        literal = f"string(X'{pattern.encode().hex()}')"
+        return f"if(http_path RLIKE '{_IGNORE_CASE}' || {literal}, {literal}, NULL)"
+
+    matches = (f"struct({order}L, coalesce({', '.join(map(attempt, patterns))}))" for order, patterns in rules)
+    return F.expr(f"array({', '.join(matches)})").cast("array<struct<rule_order:bigint,pattern:string>>")
 
 
 def match_rules(paths: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per ``http_path`` row and rule that matches it, with ``rule_order`` and the first ``pattern``."""
-    return paths.select("*", F.inline(_first_matches(rules, F.col("http_path")))).where("pattern IS NOT NULL")
+    valid = _valid_patterns(rules)
+    branches = (valid[first : first + _RULES_PER_BRANCH] for first in range(0, len(valid) or 1, _RULES_PER_BRANCH))
+    matches = (paths.select("*", F.inline(_first_matches(branch))) for branch in branches)
+    return reduce(DataFrame.union, matches).where("pattern IS NOT NULL")
 
 
 def score_rules(top_paths: DataFrame, rules: DataFrame) -> DataFrame:
@@ -123,13 +135,13 @@ def draft_cluster_map(rated_clusters: DataFrame) -> DataFrame:
 def attach_labels(clustered: DataFrame, rated_clusters: DataFrame) -> DataFrame:
     """Give every window its cluster's label, confidence, secondary labels and severity."""
     labels = rated_clusters.select("cluster_id", "cluster_label", "label_conf", "secondary_labels", "severity")
-    return clustered.join(labels, "cluster_id", "left").select(*clustered.columns, *labels.columns[1:])
+    return look_up(clustered, labels, "cluster_id", "left").select(*clustered.columns, *labels.columns[1:])
 
 
 def with_predicted_label(assigned: DataFrame, labelled_clusters: DataFrame) -> DataFrame:
     """Add ``pred_label``: the label of the assigned cluster, if training saw that cluster."""
     labels = labelled_clusters.selectExpr("cluster_id", "cluster_label AS pred_label")
-    return assigned.join(labels, "cluster_id", "left").fillna({"pred_label": UNSEEN_LABEL})
+    return look_up(assigned, labels, "cluster_id", "left").fillna({"pred_label": UNSEEN_LABEL})
 
 
 def predicted_label_counts(assigned: DataFrame, labelled_clusters: DataFrame) -> DataFrame:

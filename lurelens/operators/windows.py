@@ -9,6 +9,7 @@ caller asks for whole lists.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 
 from lurelens.functions.time import floor_time
 from lurelens.limits import LIST_REQUESTS
+from lurelens.operators.lookup import look_up
 from lurelens.operators.ordering import UNSLICED, split_heavy_groups
 from lurelens.operators.relational import broadcast_if_small
 from lurelens.operators.requests import with_sequence
-from lurelens.sources.scratch import materialize
+from lurelens.sources.scratch import materialize, materialize_counted, passing_table
 
 WINDOW_KEY = ["client_ip", "window_start"]
 WINDOW_ORDER = ["window_start", "client_ip"]
@@ -50,14 +52,27 @@ WINDOW_FIELDS = ", ".join(
 )
 WINDOW_SLICE_FIELDS = f"{WINDOW_FIELDS}, paths array<string>, uas array<string>, slice int, sliced boolean"
 
-# Below 2^53 these sums are exact in any order, so equal windows get identical deviations and hence
-# identical vectors. Null for a single request.
-_SCALED_SQUARES = "count(*) * sum(double(response_size) * response_size)"
-_SIZE_DEVIATION = f"""
-    CASE WHEN {_SCALED_SQUARES} < {2**53}
-         THEN sqrt(try_divide({_SCALED_SQUARES} - pow(sum(double(response_size)), 2),
-                              double(count(*)) * (count(*) - 1)))
-         ELSE stddev_samp(response_size) END"""
+
+def _size_deviation() -> str:
+    """SQL for the sample deviation of the response sizes; null for a single request.
+
+    It rests on exact sums, which no order of the requests can change, so equal windows get identical vectors. Sizes are
+    split at a billion so that these sums fit a decimal. Their total is rounded before adding only if it does not.
+    """
+    high, low = "nullif(response_size div 1000000000, 0)", "(response_size % 1000000000)"
+
+    def scaled_covariance(left: str, right: str) -> str:
+        products = f"coalesce(sum(CAST({left} * {right} AS decimal(20))), 0)"
+        return f"(count(*) * {products} - coalesce(CAST(sum({left}) AS decimal(20)) * sum({right}), 0))"
+
+    parts = {10**18: scaled_covariance(high, high), 2 * 10**9: scaled_covariance(high, low)}
+    exact = rounded = scaled_covariance(low, low)
+    for factor, part in parts.items():
+        exact, rounded = f"try_add(try_multiply({part}, {factor}), {exact})", f"{part} * {factor}D + {rounded}"
+    return f"sqrt(try_divide(coalesce(double({exact}), {rounded}), double(count(*)) * (count(*) - 1)))"
+
+
+_SIZE_DEVIATION = _size_deviation()
 _SIZE_MEAN = "avg(response_size) AS avg_response_size"
 
 
@@ -68,6 +83,7 @@ def _status_counts(statuses: Iterable[int]) -> list[str]:
 class WindowKind(NamedTuple):
     """A window's width and what is recorded about it, as SQL over its requests."""
 
+    name: str
     seconds: int
     request_count: str
     distinct_counts: Mapping[str, str]
@@ -89,6 +105,7 @@ class WindowKind(NamedTuple):
 
 # The scoring model's windows: ratio_4xx covers only 401, 403 and 404, and ratio_5xx only 500.
 SCORING_WINDOWS = WindowKind(
+    name="five-minute scoring windows",
     seconds=300,
     request_count="count(*)",
     distinct_counts={"unique_paths": "http_path", "unique_methods": "http_method"},
@@ -106,6 +123,7 @@ MODEL_WINDOWS = SCORING_WINDOWS._replace(lists=["paths"])
 
 # Counted by status class: ratio_4xx covers 400 to 499, as a share of the rows that have a request line.
 STATUS_CLASS_WINDOWS = WindowKind(
+    name="one-minute status class windows",
     seconds=60,
     request_count="count(request_line)",
     distinct_counts=SCORING_WINDOWS.distinct_counts,
@@ -124,6 +142,7 @@ STATUS_CLASS_WINDOWS = WindowKind(
 
 # Counted over request lines as they were sent; the size deviation of a single request stays null.
 RAW_REQUEST_WINDOWS = WindowKind(
+    name="one-minute raw request windows",
     seconds=60,
     request_count="count(request_line)",
     distinct_counts={"unique_requests": "request_line", "unique_status_codes": "status"},
@@ -142,11 +161,15 @@ def count_windows(requests: DataFrame, kind: WindowKind = SCORING_WINDOWS) -> Da
 def window_slices(requests: DataFrame, kind: WindowKind = SCORING_WINDOWS, parsed: bool = False) -> DataFrame:
     """Store the window slices of the requests.
 
-    Finding the floods takes a first pass, so the requests are stored too, unless they were ``parsed`` into a
-    table already.
+    Finding the floods takes a first pass, so the requests are stored until the slices are, unless they were
+    ``parsed`` into a table already.
     """
     requests = kind.requests_in_windows(requests)
-    requests = requests if parsed else materialize(requests)
+    with nullcontext(requests) if parsed else passing_table(requests) as stored:
+        return _slices_of(stored, kind)
+
+
+def _slices_of(requests: DataFrame, kind: WindowKind) -> DataFrame:
     ordinary, floods = split_heavy_groups(requests, WINDOW_KEY, REQUEST_ORDER, LIST_REQUESTS)
     fields = dict.fromkeys([*REQUEST_ORDER, *[LISTS[name] for name in kind.lists]])
     ordered = F.sort_array(F.collect_list(F.struct(*fields))).alias("ordered")
@@ -160,9 +183,7 @@ def window_slices(requests: DataFrame, kind: WindowKind = SCORING_WINDOWS, parse
     slices = stored(whole, *kind.ratios).selectExpr("*", *UNSLICED)
     if floods is None:
         return slices
-    counters = materialize(count_windows(floods, kind))
-    pieces = floods.groupBy(*WINDOW_KEY, "slice").agg(ordered)
-    pieces = pieces.join(broadcast_if_small(counters, counters.count()), WINDOW_KEY)
+    pieces = look_up(floods.groupBy(*WINDOW_KEY, "slice").agg(ordered), count_windows(floods, kind), WINDOW_KEY)
     return slices.unionByName(stored(pieces).withColumn("sliced", F.lit(True)))
 
 
@@ -179,8 +200,7 @@ def join_windows(slices: DataFrame, facts: DataFrame, how: str = "inner") -> Dat
     if not has_floods(slices):
         return slices.join(facts, WINDOW_KEY, how)
     floods = slices.where("sliced")
-    keys = materialize(without_lists(floods).select(*WINDOW_KEY))
-    count = keys.count()
+    keys, count = materialize_counted(without_lists(floods).select(*WINDOW_KEY))
     flood_facts = materialize(facts.join(broadcast_if_small(keys, count), WINDOW_KEY, "left_semi"))
     ordinary = slices.where("NOT sliced").join(facts, WINDOW_KEY, how)
     return ordinary.union(floods.join(broadcast_if_small(flood_facts, count), WINDOW_KEY, how))
