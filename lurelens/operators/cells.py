@@ -21,7 +21,8 @@ from lurelens.operators.points import Points
 from lurelens.operators.relational import spread
 from lurelens.sources.scratch import materialize
 
-_CELLS_PER_BLOCK = 4
+CELLS_PER_BLOCK = 4
+
 _SAMPLE_PER_CELL = 8
 _REFINEMENTS = 4
 
@@ -74,9 +75,9 @@ def _choose_pivots(points: Points, cells: int) -> np.ndarray:
 class CellIndex:
     """Non-empty points with their ``cell`` and ``angle`` to its pivot, and the cells' broadcast geometry."""
 
-    def __init__(self, points: Points, cells: int | None = None):
-        wanted = cells or math.ceil(points.count * _CELLS_PER_BLOCK / BLOCK_VECTORS.of(points.rows))
-        pivots = _choose_pivots(points, min(wanted, MAX_CELLS.of(points.rows)))
+    def __init__(self, points: Points, cells: int | None = None, most_cells: int | None = None):
+        wanted = cells or math.ceil(points.count * CELLS_PER_BLOCK / BLOCK_VECTORS.of(points.rows))
+        pivots = _choose_pivots(points, min(wanted, most_cells or MAX_CELLS.of(points.rows)))
         context = points.rows.sparkSession.sparkContext
         shared_pivots, width = context.broadcast(pivots), points.width
 
@@ -97,8 +98,8 @@ class CellIndex:
             radii[cell], self.sizes[cell] = radius, size
         self.geometry = context.broadcast((pivots, radii, self.sizes))
 
-    def in_shards(self) -> DataFrame:
+    def in_shards(self, size: int | None = None) -> DataFrame:
         """The members with a ``shard`` that cuts crowded cells into blocks of bounded size."""
-        shards = np.ceil(self.sizes / BLOCK_VECTORS.of(self.members)).astype(int)
+        shards = np.ceil(self.sizes / (size or BLOCK_VECTORS.of(self.members))).astype(int)
         shard = f"int(pmod(xxhash64(fingerprint), array({', '.join(map(str, shards))})[cell]))"
         return self.members.withColumn("shard", F.expr(shard))

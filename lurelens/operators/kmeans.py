@@ -1,14 +1,16 @@
 """Euclidean k-means on distinct, weighted vectors.
 
 A single start often misses the few extreme windows that dominate the cost, and MLlib would scan the data anew
-for every start and every k. Here the starts compete on a small importance sample (Bachem, Lucic and Krause,
-"Scalable k-means clustering via lightweight coresets", 2018). The winners for all k are then refined on all
-the data together, one pass per iteration.
+for every start and every k. Here all starts and all k share their passes over all points: first those of k-means++
+seeding, then those of Lloyd's iterations, during which the worse half of each k's starts is dropped at intervals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+import math
+import warnings
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -25,9 +27,8 @@ from lurelens.operators.splits import DEFAULT_SEED
 from lurelens.sources.scratch import materialize
 from lurelens.sources.tables import literal_table
 
-SAMPLE_POINTS = 2_000
-
 _STARTS = 8
+_PASSES_PER_HALVING = 2
 _MAX_ITERATIONS = 300
 
 # Centres have settled when their squared moves add up to less than this share of the mean squared distance.
@@ -36,7 +37,8 @@ _TOLERANCE = 1e-5
 
 class Fit(NamedTuple):
     centres: np.ndarray
-    inertia: float
+    inertia: float = math.inf
+    settled: bool = False
 
 
 def _nearest(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -61,82 +63,79 @@ def _tally_all(points: Points, models: Sequence[np.ndarray]) -> list[np.ndarray]
     return np.split(tallies, ends[:-1])
 
 
-class _Sample(NamedTuple):
-    """Points drawn by their copies and their distance from the mean, with the weights that undo the bias."""
-
-    matrix: np.ndarray
-    weights: np.ndarray
-
-    def squared_distances(self, centre: np.ndarray) -> np.ndarray:
-        gaps = self.matrix - centre
-        return np.einsum("ij,ij->i", gaps, gaps)
-
-    def advance(self, centres: np.ndarray, tally: np.ndarray) -> tuple[Fit, bool]:
-        """Move the centres to their means, an empty one to the farthest point, and say if they have settled."""
-        sums, weights, squares = tally[:, :-2], tally[:, -2], tally[:, -1]
-        moved = sums / np.where(weights > 0, weights, 1)[:, None]
-        inertia = max(squares.sum() - (sums * moved).sum(), 0.0)
-        for empty in np.flatnonzero(weights == 0):
-            others = np.delete(moved, empty, axis=0)
-            moved[empty] = self.matrix[np.min([self.squared_distances(centre) for centre in others], axis=0).argmax()]
-        shift = ((moved - centres) ** 2).sum()
-        return Fit(moved, inertia), shift <= _TOLERANCE * inertia / weights.sum() + 1e-20
-
-    def fit(self, k: int, random: np.random.Generator) -> Fit:
-        """Lloyd's iterations from one k-means++ start."""
-        chosen, cost = [], np.full(len(self.matrix), np.inf)
-        while len(chosen) < k and cost.any():
-            chance = self.weights * cost if chosen else self.weights
-            chosen.append(random.choice(len(chance), p=chance / chance.sum()))
-            cost = np.minimum(cost, self.squared_distances(self.matrix[chosen[-1]]))
-        fit = Fit(self.matrix[chosen], np.inf)
-        for _ in range(_MAX_ITERATIONS):
-            fit, settled = self.advance(fit.centres, _tally(self.matrix, self.weights, fit.centres))
-            if settled:
-                break
-        return fit
+def _draw_far_points(points: Points, models: Sequence[np.ndarray], seed: int) -> list[np.ndarray]:
+    """Extend each set of centres by a point drawn by its copies and squared distance, unless all lie on a centre.
+
+    Every point runs an exponential race at that rate, so the winner is known after one pass and one small minimum.
+    """
+    width = points.width
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks.in_chunks(batches, width):
+            matrix, waits = blocks.to_matrix(batch["vector"], width), -np.log(blocks.from_lists(batch["draws"]))
+            for model, centres in enumerate(models):
+                gaps = matrix - centres[_nearest(matrix, centres)] if len(centres) else np.ones((len(matrix), 1))
+                speed = batch["copies"].to_numpy() * np.einsum("ij,ij->i", gaps, gaps) / (waits[:, model] + 1e-300)
+                winner = speed.argmax()
+                yield pa.record_batch({"model": [model], "speed": [speed[winner]], "point": [matrix[winner]]})
+
+    draws = F.array(*(uniform_draw("fingerprint", seed * len(models) + model) for model in range(len(models))))
+    runners = points.rows.select("vector", "copies", draws.alias("draws"))
+    finishers = runners.mapInArrow(race, "model bigint, speed double, point array<double>").where("speed > 0")
+    drawn = dict(finishers.groupBy("model").agg(F.max_by("point", "speed")).collect())
+    return [np.vstack([centres, drawn[model]]) if model in drawn else centres for model, centres in enumerate(models)]
+
+
+def _advance(centres: np.ndarray, tally: np.ndarray) -> Fit:
+    """Move the centres to their means, and leave out those without points."""
+    occupied = tally[:, -2] > 0
+    sums, weights, squares = tally[occupied, :-2], tally[occupied, -2], tally[occupied, -1]
+    moved = sums / weights[:, None]
+    inertia = max(squares.sum() - (sums * moved).sum(), 0.0)
+    shift = ((moved - centres[occupied]) ** 2).sum()
+    return Fit(moved, inertia, occupied.all() and shift <= _TOLERANCE * inertia / weights.sum() + 1e-20)
 
 
 class KMeans:
-    """Non-empty points prepared for fitting, with their number of ``windows`` and total sum of squares."""
-
-    def __init__(self, points: Points, seed: int = DEFAULT_SEED, sample_size: int = SAMPLE_POINTS):
-        self._points, self._seed = points, seed
-        *sums, self.windows, squares = _tally_all(points, [np.zeros((1, points.width))])[0][0].tolist()
-        mean = np.array(sums) / self.windows
-        self.total_ss = max(squares - self.windows * float(mean @ mean), 0.0) if points.count > 1 else 0.0
-
-        # Priority sampling: the highest priority left out tells how likely the others were to be drawn.
-        centre = F.struct(F.lit(mean.tolist()).alias("weights"), F.lit(float(mean @ mean)).alias("square"))
-        share = F.col("copies") * (1 / self.windows + squared_distance("vector", "centre") / (self.total_ss or 1))
-        drawn = (
-            points.rows.withColumn("centre", centre)
-            .select("vector", "copies", share.alias("share"), uniform_draw("fingerprint", seed).alias("draw"))
-            .withColumn("priority", F.expr("share / draw"))
-            .orderBy(F.desc("priority"))
-            .limit(sample_size + 1)
-            .toArrow()
-        )
-        cut, drawn = drawn["priority"].to_numpy()[sample_size:].sum(), drawn.slice(0, sample_size)
-        weights = drawn["copies"].to_numpy() * np.maximum(cut / drawn["share"].to_numpy(), 1)
-        self._sample = _Sample(blocks.to_matrix(drawn["vector"], points.width), weights)
+    """Non-empty points prepared for fitting."""
+
+    def __init__(self, points: Points, seed: int = DEFAULT_SEED):
+        self._points, self._seeds = points, itertools.count(seed * _MAX_ITERATIONS)
+
+    def totals(self) -> tuple[int, float]:
+        """The number of windows, and their sum of squared distances from the mean."""
+        origin = np.zeros((1, self._points.width))
+        (tally,) = _tally_all(self._points, [origin])
+        return int(tally[0, -2]), _advance(origin, tally).inertia if self._points.count > 1 else 0.0
+
+    def _iterate(self, fits: Sequence[Fit]) -> list[Fit]:
+        """One of Lloyd's iterations for each fit. A centre that lost all its points is drawn anew."""
+        models = [fit.centres for fit in fits]
+        fits = list(map(_advance, models, _tally_all(self._points, models)))
+        for _ in range(max(len(model) - len(fit.centres) for model, fit in zip(models, fits))):
+            refilled = _draw_far_points(self._points, [fit.centres for fit in fits], next(self._seeds))
+            fits = [fit._replace(centres=more[: len(model)]) for fit, more, model in zip(fits, refilled, models)]
+        return fits
 
     def fit(self, ks: Sequence[int]) -> list[Fit]:
         """Centres and inertia for each k; there are fewer centres only if there are fewer distinct points."""
-        fits = {}
-        for k in ks:
-            random = np.random.default_rng([self._seed, k])
-            starts = (self._sample.fit(k, random) for _ in range(_STARTS))
-            fits[k] = min(starts, key=lambda fit: np.float32(fit.inertia))
-        moving = [k for k in fits if k < self._points.count]
-        for _ in range(_MAX_ITERATIONS):
+        starts = [np.zeros((0, self._points.width))] * _STARTS
+        for _ in range(max(ks)):
+            starts = _draw_far_points(self._points, starts, next(self._seeds))
+        rivals = {k: [Fit(start[:k]) for start in starts] for k in ks if k < self._points.count}
+        for iteration in range(1, _MAX_ITERATIONS + 1):
+            moving = [(k, start) for k, fits in rivals.items() for start, fit in enumerate(fits) if not fit.settled]
             if not moving:
                 break
-            for k, tally in zip(list(moving), _tally_all(self._points, [fits[k].centres for k in moving])):
-                fits[k], settled = self._sample.advance(fits[k].centres, tally)
-                if settled:
-                    moving.remove(k)
-        return [fits[k] if k < self._points.count else fits[k]._replace(inertia=0.0) for k in ks]
+            for (k, start), fit in zip(moving, self._iterate([rivals[k][start] for k, start in moving])):
+                rivals[k][start] = fit
+            for fits in rivals.values():
+                fits.sort(key=lambda fit: np.float32(fit.inertia))
+                if iteration % _PASSES_PER_HALVING == 0:
+                    del fits[(len(fits) + 1) // 2 :]
+        if unsettled := [k for k, fits in rivals.items() if not fits[0].settled]:
+            warnings.warn(f"k-means has not converged in {_MAX_ITERATIONS} passes for k in {unsettled}", stacklevel=2)
+        return [rivals[k][0] if k in rivals else Fit(starts[0][:k], 0.0, True) for k in ks]
 
 
 def kmeans_clusters(vectors: DataFrame, width: int, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -162,5 +161,6 @@ def elbow_curve(
     points, rows = distinct_points(vectors, width), []
     if points.count:
         kmeans = KMeans(points, seed)
-        rows = [(k, int(kmeans.windows), kmeans.total_ss, fit.inertia) for k, fit in zip(ks, kmeans.fit(ks))]
+        totals = kmeans.totals()
+        rows = [(k, *totals, fit.inertia) for k, fit in zip(ks, kmeans.fit(ks))]
     return literal_table(vectors.sparkSession, rows, "k int, windows bigint, total_ss double, inertia double")
