@@ -35,6 +35,9 @@ SALT_ROWS = Limit("spark.lurelens.saltRows", 500)
 # Narrow rows, such as graph edges, that one Python task may hold at once.
 TASK_ROWS = Limit("spark.lurelens.taskRows", 1_000_000)
 
+# Stored bytes per task of costly work, such as comparing vectors.
+TASK_BYTES = Limit("spark.lurelens.taskBytes", 16 << 20)
+
 # Narrow rows that may be broadcast for a join.
 BROADCAST_ROWS = Limit("spark.lurelens.broadcastRows", 500_000)
 

@@ -27,7 +27,7 @@ _IS_COMPLETE = "coalesce(email != '' AND password != '', false)"
 
 def _without_taken(claims: DataFrame, holders: DataFrame) -> DataFrame:
     for name in _UNIQUE_NAMES:
-        claims = claims.join(holders.select(name), name, "left_anti")
+        claims = look_up(claims, holders.select(name).dropna().distinct(), name, "left_anti")
     return claims
 
 
@@ -36,7 +36,7 @@ def _with_first_claimants(claims: DataFrame) -> DataFrame:
     ranked = claims
     for name in _UNIQUE_NAMES:
         first = claims.groupBy(name).agg(F.min_by("request_id", F.struct(*_ARRIVAL)).alias(f"first_{name}"))
-        ranked = ranked.join(first, name, "left")
+        ranked = look_up(ranked, first, name, "left")
     return ranked.withColumn("first_username", F.coalesce("first_username", "request_id"))
 
 
@@ -66,7 +66,7 @@ def _replay_earliest(claims: DataFrame) -> DataFrame:
         rivals = connected_components(edges).selectExpr(
             "vertex AS first_email", f"pmod(xxhash64(component), {2 * groups}) AS rivals"
         )
-        earliest = slice_heavy_groups(linked.join(rivals, "first_email"), ["rivals"], _ARRIVAL).where("slice = 0")
+        earliest = slice_heavy_groups(look_up(linked, rivals, "first_email"), ["rivals"], _ARRIVAL).where("slice = 0")
     winners = for_each_block(earliest, ["rivals"], _replay, "request_id bigint")
     return claims.join(winners, "request_id", "left_semi")
 

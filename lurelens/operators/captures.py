@@ -150,7 +150,8 @@ def credential_attack_sources(
         F.countDistinct("password_digest").alias("passwords"),
     )
     names = captures.selectExpr("source_ip", "explode(array(username, email)) AS email").distinct()
-    targeted = names.join(accounts, "email").groupBy("source_ip").agg(F.count("*").alias("accounts_targeted"))
+    holders = accounts.groupBy("email").agg(F.count("*").alias("holders"))
+    targeted = look_up(names, holders, "email").groupBy("source_ip").agg(F.sum("holders").alias("accounts_targeted"))
     browsing = requests.groupBy(F.col("client_ip").alias("source_ip")).agg(
         F.count("*").alias("web_requests"), F.expr("count_if(status = 429) AS web_limited")
     )

@@ -13,7 +13,7 @@ from lurelens.operators.ordering import running_sum
 from lurelens.operators.profiles import cluster_profiles
 from lurelens.operators.relational import collect_in_order, repeat_for_each
 from lurelens.operators.rollups import with_text_lists
-from lurelens.operators.windows import COUNT_COLUMNS, RATIO_COLUMNS, WINDOW_KEY, lists_only, with_texts
+from lurelens.operators.windows import COUNT_COLUMNS, RATIO_COLUMNS, WINDOW_KEY, join_windows, lists_only, with_texts
 
 TRIAGE_COLUMNS = [
     *WINDOW_KEY,
@@ -66,7 +66,7 @@ def analyst_context(
         return numbered(repeat_for_each(runs, items(rows, rows.columns[0], rows.columns)))
 
     counted = running_sum(predictions.withColumn("one", F.lit(1)), ["run_id"], ["client_ip"], "one", "item_no")
-    windows = with_texts(counted.join(lists_only(slices), WINDOW_KEY))
+    windows = with_texts(join_windows(lists_only(slices), counted))
     blocks = {
         "history": in_every_run(history),
         "rollup": numbered(items(with_text_lists(rollups), "cluster_id", rollups.columns, "run_id")),

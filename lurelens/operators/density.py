@@ -69,7 +69,7 @@ def cluster_points(points: Points, settings: Sequence[DensitySetting]) -> DataFr
     clustered = materialize(choose_clusters(condense(edges, cuts)))
     number = F.row_number().over(Window.partitionBy("setting_no").orderBy("earliest")) - 1
     numbering = clustered.groupBy("setting_no", "chosen").agg(F.min("id").alias("earliest"))
-    numbered = clustered.join(numbering.withColumn("cluster_id", number), ["setting_no", "chosen"])
+    numbered = look_up(clustered, numbering.withColumn("cluster_id", number), ["setting_no", "chosen"])
     return trials.join(numbered, ["setting_no", "id"], "left").selectExpr(
         "setting_no",
         "id",

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from lurelens.functions.json import linked_data_node, node_literal, node_string
 from lurelens.functions.vectors import dense_vector, euclidean_length, fingerprint, is_usable_embedding, unit_length
+from lurelens.operators.lookup import look_up, salted_join
 from lurelens.operators.neighbours import NeighbourIndex
 from lurelens.operators.points import Points
 from lurelens.operators.relational import collect_in_order, computed_once, top_rows
-from lurelens.sources.scratch import materialize
+from lurelens.sources.scratch import materialize, materialize_measured
 
 EMBEDDING_DIMENSIONS = 32
 DEFAULT_HITS = 3
@@ -53,14 +54,15 @@ def answer_questions(
     """
     identity = fingerprint(F.col("vector")).alias("fingerprint")
     asked = questions.select("question_id", F.coalesce("top_k", F.lit(DEFAULT_HITS)).alias("k"), "vector", identity)
-    asked = materialize(asked.where("k >= 1"))
-    most = asked.agg(F.max("k")).first()[0] or 1
+    asked, most = materialize_measured(asked.where("k >= 1"), F.coalesce(F.max("k"), F.lit(1)))
     targets = entries.select(F.col("node_no").alias("id"), "kb_id", "vector", identity)
     targets = materialize(top_rows(targets, ["fingerprint"], ["id"], most, "copy_no"))
-    queries = asked.groupBy("fingerprint").agg(F.first("vector").alias("vector"), F.max("k").alias("k"))
-    hits = search(queries, targets).drop("k").join(targets.select("id", "kb_id"), "id")
+    queries = asked.groupBy("fingerprint").agg(
+        F.first("vector").alias("vector"), F.max("k").alias("k"), F.count("*").alias("copies")
+    )
+    hits = look_up(search(queries, targets).drop("k"), targets.select("id", "kb_id"), "id")
     return (
-        asked.join(hits, "fingerprint")
+        salted_join(asked.drop("vector"), hits, ["fingerprint"], spread_by=["question_id"])
         .where("rank <= k")
         .selectExpr("question_id", "rank AS hit_rank", "id AS node_no", "kb_id", "round(1 - distance, 9) AS score")
     )
@@ -84,7 +86,7 @@ def knowledge_references(questions: DataFrame, hits: DataFrame, entries: DataFra
     """For every question its ``hit_count``, the ``kb_ids`` of its hits and their citations as one text."""
     citation = F.format_string("[KB-ID: %s] %s\nContent: %s", "kb_id", "title", "content")
     cited = (
-        hits.join(entries.select("node_no", "title", "content"), "node_no")
+        salted_join(materialize(hits), entries.select("node_no", "title", "content"), ["node_no"], ["question_id"])
         .groupBy("question_id")
         .agg(
             F.count("*").cast("int").alias("hit_count"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lurelens.limits import SLICE_ROWS, Limit
 from lurelens.operators.relational import attach, broadcast_if_small
-from lurelens.sources.scratch import materialize
+from lurelens.sources.scratch import materialize, materialize_counted
 
 UNSLICED = ("0 AS slice", "false AS sliced")
 
@@ -53,19 +53,19 @@ def split_heavy_groups(
     """
     size = limit.of(rows)
     heavy = rows.groupBy(*keys).agg(F.count("*").alias("group_rows")).where(f"group_rows > {size}")
-    heavy_groups = heavy.count()
+    heavy, heavy_groups = materialize_counted(heavy)
     if not heavy_groups:
         return rows, None
 
-    marked = attach(rows, broadcast_if_small(materialize(heavy), heavy_groups), keys)
+    marked = attach(rows, broadcast_if_small(heavy, heavy_groups), keys)
     banded = in_bands(marked.where("group_rows IS NOT NULL").select(*rows.columns), [*keys, *order])
     earlier = Window.partitionBy(*keys).orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
-    starts = materialize(
+    starts, count = materialize_counted(
         banded.groupBy(*keys, "band")
         .agg(F.min("ordinal").alias("first_ordinal"), F.ceil(F.count("*") / size).alias("slices"))
         .withColumn("first_slice", F.coalesce(F.sum("slices").over(earlier), F.lit(0)))
     )
-    cut = banded.join(broadcast_if_small(starts, starts.count()), [*keys, "band"])
+    cut = banded.join(broadcast_if_small(starts, count), [*keys, "band"])
     cut = cut.selectExpr(*rows.columns, f"int(first_slice + (ordinal - first_ordinal) div {size}) AS slice")
     return marked.where("group_rows IS NULL").select(*rows.columns), cut
 

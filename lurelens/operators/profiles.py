@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurelens.operators.density import NOISE
+from lurelens.operators.lookup import look_up
 from lurelens.operators.relational import attach, collect_in_order, repeat_for_each, top_rows
 from lurelens.operators.windows import WINDOW_KEY, WINDOW_ORDER, join_windows, lists_only, without_lists
 from lurelens.sources.scratch import materialize
@@ -48,7 +49,7 @@ def cluster_path_hits(slices: DataFrame, clustered: DataFrame, keys: Sequence[st
 def count_cluster_paths(requests: DataFrame, clustered: DataFrame) -> DataFrame:
     """The same straight from requests in windows, in one pass; a flood collapses before the join."""
     per_window = requests.groupBy(*WINDOW_KEY, "http_path").agg(F.count("*").alias("hits"))
-    owned = per_window.join(clustered.select(*WINDOW_KEY, "cluster_id"), WINDOW_KEY)
+    owned = look_up(per_window, clustered.select(*WINDOW_KEY, "cluster_id"), WINDOW_KEY)
     return owned.groupBy("cluster_id", "http_path").agg(F.sum("hits").alias("hits"))
 
 
@@ -66,15 +67,15 @@ def approximate_top_paths(
     Hits are off by less than ``3 / tracked`` of the cluster's requests. A cluster whose paths are all so
     rare that its sketch keeps too few of them is counted exactly.
     """
-    owned = requests.join(clustered.select(*WINDOW_KEY, "cluster_id"), WINDOW_KEY)
+    owned = look_up(requests, clustered.select(*WINDOW_KEY, "cluster_id"), WINDOW_KEY)
     sketch = F.expr(f"approx_top_k(http_path, {count}, {tracked}) AS top")
     sketched = materialize(owned.groupBy("cluster_id").agg(F.count("*").alias("cluster_requests"), sketch))
     complete = f"size(top) = {count} OR aggregate(top, 0L, (total, path) -> total + path.count) = cluster_requests"
     hits = sketched.where(complete).selectExpr("cluster_id", "inline(top) AS (http_path, hits)")
     incomplete = sketched.where(f"NOT ({complete})")
     if not incomplete.isEmpty():
-        recounted = owned.join(incomplete, "cluster_id", "left_semi").groupBy("cluster_id", "http_path").count()
-        hits = hits.union(recounted)
+        recounted = look_up(owned, incomplete.select("cluster_id"), "cluster_id")
+        hits = hits.union(recounted.groupBy("cluster_id", "http_path").count())
     return top_paths(hits, count).join(sketched.drop("top"), "cluster_id")
 
 

@@ -7,7 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lurelens.limits import BROADCAST_ROWS
+from lurelens.limits import BROADCAST_ROWS, LIST_REQUESTS, TASK_BYTES
+from lurelens.operators.lookup import salted_join
+from lurelens.sources.scratch import materialize_counted
+
+# What Spark reports for a source of unknown size.
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -29,9 +34,17 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = ()) -> Dat
 
 
 def repeat_for_each(rows: DataFrame, items: DataFrame) -> DataFrame:
-    """Repeat every row for each of a short list of items, such as the days or the columns of a report."""
-    listed = items.agg(F.collect_list(F.struct(*items.columns))).scalar()
-    return rows.withColumn("_items", listed).select(*rows.columns, F.inline("_items"))
+    """Repeat every row for each of some items, such as the days or the columns of a report.
+
+    The items are counted and gathered into lists of bounded length, each of which meets every row.
+    """
+    items, count = materialize_counted(items)
+    lists, listed = count // LIST_REQUESTS.of(rows) + 1, F.collect_list(F.struct(*items.columns)).alias("_items")
+    if lists == 1:
+        return rows.withColumn("_items", items.agg(listed).scalar()).select(*rows.columns, F.inline("_items"))
+    dealt = items.groupBy(F.pmod(F.xxhash64(*items.columns), F.lit(lists)).alias("_list")).agg(listed)
+    wanted = rows.withColumn("_list", F.explode(F.sequence(F.lit(0), F.lit(lists - 1))))
+    return salted_join(wanted, dealt, ["_list"], spread_by=rows.columns).select(*rows.columns, F.inline("_items"))
 
 
 def top_rows(
@@ -58,11 +71,18 @@ def spread(stored: DataFrame, key: str) -> DataFrame:
     return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores, key)
 
 
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` is computed from, as far as Spark knows it without running a job."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
 def across_cores(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle into one to three tasks per core; adaptive execution would merge small but costly ones.
+    """Shuffle before costly work, which adaptive execution would merge into too few tasks.
 
-    Spark skips this shuffle right after one on the same keys, so pass their hash in that case.
+    Small data gets one to three tasks per core, and large data as many as its stored size calls for.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(min(max(configured, cores), 3 * cores), *keys)
+    return rows.repartition(max(cores, min(configured, 3 * cores), _stored_bytes(rows) // TASK_BYTES.of(rows)), *keys)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lurelens.operators import rollups, scoring
 from lurelens.operators.context import TRIAGE_COLUMNS
-from lurelens.operators.windows import WINDOW_KEY, lists_only, with_texts
+from lurelens.operators.windows import WINDOW_KEY, join_windows, lists_only, with_texts
 from lurelens.queries.site import LOG_TABLE, Site
 from lurelens.sources import results
 from lurelens.sources.scratch import materialize, scratch_path
@@ -63,7 +63,7 @@ def run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions after a trip through the CSV files that hand them to triage."""
     site, folder = Site(spark, data_dir, with_agents=True), scratch_path(spark)
-    results.write_prediction_files(with_texts(site.predictions.join(lists_only(site.slices), WINDOW_KEY)), folder)
+    results.write_prediction_files(with_texts(join_windows(lists_only(site.slices), site.predictions)), folder)
     reloaded = results.read_prediction_files(spark, folder)
     return reloaded.withColumn("agent_text", F.array_join("uas", "\n")).select(*TRIAGE_COLUMNS)
 
