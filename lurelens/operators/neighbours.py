@@ -7,16 +7,19 @@ fingerprint, the target's ``id``, the ``distance`` and a ``rank`` from 1, ties g
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator, Mapping
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lurelens.functions.vectors import uniform_draw
 from lurelens.limits import BROADCAST_NUMBERS
 from lurelens.operators import blocks
+from lurelens.operators.cell_tree import CellTree, Chooser, cells_within
 from lurelens.operators.cells import CellGeometry, CellIndex
 from lurelens.operators.points import Points
 from lurelens.operators.relational import across_cores
@@ -75,81 +78,91 @@ def _closest_cells(probes: int, geometry: CellGeometry, units: np.ndarray, k: np
     return mask
 
 
-def _cells_within(geometry: CellGeometry, units: np.ndarray, radius: np.ndarray) -> np.ndarray:
-    return geometry.lower_bounds(units) <= radius[:, None]
-
-
 class NeighbourIndex:
-    """Targets prepared for any number of searches.
+    """Targets prepared for any number of searches, or restored from the ``saved`` tables of an exact index.
 
-    Few targets are broadcast. Many are partitioned into cells: a query searches its closest cell, and then
-    only those cells that could hold something better, which is still exact. An ``approximate`` index
-    searches just the closest cells, as many as a sample of the queries needs to reach ``recall``.
+    Few targets are broadcast. Many are partitioned into a tree of cells: a query searches its closest cell, and then
+    only those cells that could hold something better, which is still exact. An ``approximate`` index searches just
+    the closest top cells, as many as it takes to reach ``recall`` when each query counts as often as its ``copies``.
     """
 
-    def __init__(self, targets: Points, approximate: bool = False, recall: float = 0.98):
-        self._width = targets.width
+    def __init__(
+        self,
+        targets: Points,
+        approximate: bool = False,
+        recall: float = 0.98,
+        saved: Mapping[str, DataFrame] | None = None,
+    ):
+        self._targets = targets
         self._recall = recall if approximate else None
-        self._broadcast = self._cells = None
+        self._tree = None
         if approximate and targets.count:
-            self._cells = CellIndex(targets, math.isqrt(targets.count))
+            top = CellIndex(targets, math.isqrt(targets.count))
+            members = top.members.withColumn("cell", F.col("cell").cast("bigint"))
+            self._tree = CellTree(members, targets.width, top.geometry, levels=[])
+        elif saved and "members" in saved:
+            self._tree = CellTree.restored(saved, targets.width)
         elif targets.count * targets.width > BROADCAST_NUMBERS.of(targets.rows):
-            self._cells = CellIndex(targets)
-        else:
-            table = targets.rows.select("id", "vector").toArrow()
-            self._broadcast = targets.rows.sparkSession.sparkContext.broadcast(table)
+            self._tree = CellTree.grow(CellIndex(targets), targets.width)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """What is worth saving besides the targets."""
+        return self._tree.tables() if self._tree else {}
+
+    @cached_property
+    def _broadcast(self) -> Broadcast:
+        rows = self._targets.rows
+        return rows.sparkSession.sparkContext.broadcast(rows.select("id", "vector").toArrow())
 
     def search(self, queries: DataFrame) -> DataFrame:
-        queries = across_cores(queries.select("fingerprint", "vector", "k"), F.xxhash64("fingerprint"))
-        if self._broadcast is not None:
+        columns = ["fingerprint", "vector", "k", *(["copies"] if self._recall else [])]
+        queries = across_cores(queries.select(*columns), F.xxhash64("fingerprint"))
+        if self._tree is None:
             hits = blocks.meet_broadcast(queries, self._broadcast, _search_block, HIT_SCHEMA)
-        elif self._recall is None:
-            hits = self._search_pruned(queries)
         else:
-            queries = materialize(queries)
-            choose = partial(_closest_cells, self._probes_for_recall(queries))
-            hits = merge_hits(self._visit(materialize(self._route(queries, choose, "k"))))
+            hits = self._search_approximately(queries) if self._recall else self._search_pruned(queries)
         return hits.drop("k")
 
-    def _route(self, queries: DataFrame, choose: Callable[..., np.ndarray], argument: str) -> DataFrame:
-        """Set each query's ``cells`` to those that ``choose`` marks, given the query's ``argument``."""
-        geometry, width, cell_count = self._cells.geometry, self._width, self._cells.cell_count
-
-        @F.arrow_udf("array<int>")
-        def cells(pairs: pa.Array) -> pa.Array:
-            chosen = []
-            for chunk in blocks.in_chunks([pairs], cell_count):
-                vectors, values = chunk.flatten()
-                units = blocks.directions(vectors, width)
-                chosen.append(blocks.true_columns(choose(CellGeometry(*geometry.value), units, values.to_numpy())))
-            return pa.concat_arrays(chosen)
-
-        return queries.withColumn("cells", cells(F.struct("vector", argument)))
-
     def _visit(self, routed: DataFrame) -> DataFrame:
-        members = self._cells.members.select("id", "vector", "cell")
-        return blocks.meet_in_cells(routed, members, self._cells.cell_count, _search_block, HIT_SCHEMA)
+        members = self._tree.members.select("id", "vector", "cell")
+        return blocks.meet_in_cells(routed, members, self._tree.cell_count, _search_block, HIT_SCHEMA)
 
     def _search_pruned(self, queries: DataFrame) -> DataFrame:
-        at_home = materialize(self._route(queries, partial(_closest_cells, 1), "k"))
+        def reached(rows: DataFrame, choose: Chooser, argument: str) -> DataFrame:
+            return self._tree.descend(self._tree.route(rows, choose, argument), choose, argument)
+
+        at_home = materialize(reached(queries, partial(_closest_cells, 1), "k"))
         nearby = materialize(merge_hits(self._visit(at_home)))
-        radii = nearby.where("rank = k").selectExpr("fingerprint", "distance AS radius")
-        bounded = at_home.withColumnRenamed("cells", "searched").join(radii, "fingerprint")
-        onward = self._route(bounded, _cells_within, "radius")
+        searched = at_home.groupBy("fingerprint").agg(
+            F.first("vector").alias("vector"), F.flatten(F.collect_list("cells")).alias("searched")
+        )
+        radii = nearby.where("rank = k").selectExpr("fingerprint", "k", "distance AS radius")
+        onward = reached(searched.join(radii, "fingerprint"), cells_within, "radius")
         onward = onward.selectExpr("fingerprint", "vector", "k", "radius", "array_except(cells, searched) AS cells")
         return merge_hits(nearby.unionByName(self._visit(materialize(onward))))
 
-    def _probes_for_recall(self, queries: DataFrame) -> int:
-        """Search all cells for a sample of the queries and see how far down their true hits lie."""
-        sample = materialize(queries.orderBy(F.xxhash64("fingerprint")).limit(_CALIBRATION_QUERIES))
-        everywhere = sample.withColumn("cells", F.sequence(F.lit(0), F.lit(self._cells.cell_count - 1)))
-        truth = merge_hits(self._visit(everywhere)).join(self._cells.members.select("id", "cell"), "id")
-        found = truth.groupBy("fingerprint", "cell").count().collect()
+    def _search_approximately(self, queries: DataFrame) -> DataFrame:
+        """Answer a sample exactly, and all other queries to the depth that the sample shows to be needed.
+
+        The sample is drawn by priority, so it holds every much-repeated query. The highest priority left out tells how
+        many of the unsampled queries' copies each sampled one stands for.
+        """
+        queries = materialize(queries.withColumn("priority", F.col("copies") / uniform_draw("fingerprint")))
+        drawn = queries.orderBy(F.desc("priority")).limit(_CALIBRATION_QUERIES + 1).toArrow()
+        cut = float(drawn["priority"].to_numpy()[_CALIBRATION_QUERIES:].sum())
+        exact = materialize(self._search_pruned(queries.where(F.col("priority") > cut)))
+        choose = partial(_closest_cells, self._probes_for_recall(exact, drawn, cut))
+        others = materialize(self._tree.route(queries.where(F.col("priority") <= cut), choose, "k"))
+        return exact.unionByName(merge_hits(self._visit(others)))
+
+    def _probes_for_recall(self, exact: DataFrame, sample: pa.Table, cut: float) -> int:
+        """See how far down the sample's true hits lie among the cells in order of closeness."""
+        placed = exact.join(self._tree.members.select("id", "cell"), "id")
+        found = placed.groupBy("fingerprint", "cell").count().collect()
         if not found:
             return 1
-        table = sample.toArrow()
-        geometry = CellGeometry(*self._cells.geometry.value)
-        orders = geometry.closest_first(blocks.directions(table["vector"], self._width))
-        order_of = dict(zip(table["fingerprint"].to_pylist(), orders))
-        hits_by_probe = sum(hits * (order_of[query] == cell) for query, cell, hits in found).cumsum()
+        geometry, names = CellGeometry(*self._tree.geometry.value), sample["fingerprint"].to_pylist()
+        order_of = dict(zip(names, geometry.closest_first(blocks.directions(sample["vector"], self._targets.width))))
+        weight_of = dict(zip(names, np.maximum(cut - sample["copies"].to_numpy(), 0)))
+        hits_by_probe = sum(hits * weight_of[query] * (order_of[query] == cell) for query, cell, hits in found).cumsum()
         return int(np.searchsorted(hits_by_probe, self._recall * hits_by_probe[-1])) + 2

@@ -19,10 +19,11 @@ class Points:
 
     rows: DataFrame
     width: int
+    known_count: int | None = None
 
     @cached_property
     def count(self) -> int:
-        return self.rows.count()
+        return self.rows.count() if self.known_count is None else self.known_count
 
 
 def distinct_points(

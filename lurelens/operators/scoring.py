@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from lurelens.operators.density import NOISE
 from lurelens.operators.lookup import look_up
 from lurelens.operators.neighbours import NeighbourIndex
 from lurelens.operators.ordering import exact_percentile
-from lurelens.operators.points import distinct_points
+from lurelens.operators.points import Points, distinct_points
 from lurelens.operators.relational import attach, top_rows
 from lurelens.operators.windows import WINDOW_KEY, WINDOW_ORDER
 from lurelens.sources.scratch import materialize
@@ -24,16 +25,31 @@ from lurelens.sources.scratch import materialize
 NOISE_PERCENTILE = 0.85
 
 
+class SavedIndex(NamedTuple):
+    """The tables of an exact ``ExemplarIndex``, and how many distinct ``points`` it has."""
+
+    tables: dict[str, DataFrame]
+    points: int
+
+
 class ExemplarIndex:
-    """Finds the most similar training window of any window."""
+    """Finds the most similar training window of any window. One that was ``saved`` is not built again."""
 
-    def __init__(self, exemplars: DataFrame, width: int, approximate: bool = False):
-        self._points = distinct_points(exemplars, width, carry=["cluster_id"])
-        self._index = NeighbourIndex(self._points, approximate)
+    def __init__(self, exemplars: DataFrame, width: int, approximate: bool = False, saved: SavedIndex | None = None):
+        if saved:
+            self._points = Points(saved.tables["points"], width, saved.points)
+        else:
+            self._points = distinct_points(exemplars, width, carry=["cluster_id"])
+        self._index = NeighbourIndex(self._points, approximate, saved=saved and saved.tables)
+
+    def for_saving(self) -> SavedIndex:
+        return SavedIndex({"points": self._points.rows, **self._index.tables()}, self._points.count)
 
     def nearest(self, vectors: DataFrame) -> DataFrame:
         """Add the neighbour's key, ``cluster_id`` and ``distance``; ties go to the earliest training window."""
-        queries = vectors.selectExpr("fingerprint", "vector", "1 AS k").dropDuplicates(["fingerprint"])
+        queries = vectors.groupBy("fingerprint").agg(
+            F.first("vector").alias("vector"), F.lit(1).alias("k"), F.count("*").alias("copies")
+        )
         named = self._points.rows.selectExpr(
             "id", "client_ip AS neighbour_ip", "window_start AS neighbour_start", "cluster_id"
         )
@@ -65,9 +81,9 @@ def approximate_daily_thresholds(matched: DataFrame, percentile: float = NOISE_P
     """Each day's noise threshold from a quantile sketch, and the exact number of windows above it."""
     daily = matched.select(utc_day("window_start").alias("traffic_day"), "distance")
     estimate = F.percentile_approx("distance", percentile, accuracy=10_000).alias("threshold")
-    thresholds = materialize(daily.groupBy("traffic_day").agg(estimate))
+    thresholds = daily.groupBy("traffic_day").agg(estimate)
     counts = (F.count("*").alias("windows"), F.expr("count_if(distance > threshold) AS windows_above"))
-    counted = daily.join(thresholds, "traffic_day").groupBy("traffic_day", "threshold").agg(*counts)
+    counted = look_up(daily, thresholds, "traffic_day").groupBy("traffic_day", "threshold").agg(*counts)
     return counted.select("traffic_day", "windows", "threshold", "windows_above")
 
 
