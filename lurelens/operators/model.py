@@ -6,12 +6,12 @@ from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from lurelens.operators.features import SCORING_FEATURES, FeatureSpace, OnMissing
 from lurelens.operators.profiles import cluster_path_hits, top_paths
-from lurelens.operators.scoring import ExemplarIndex
-from lurelens.operators.windows import WINDOW_KEY, join_windows
+from lurelens.operators.scoring import ExemplarIndex, SavedIndex
+from lurelens.operators.windows import SCORING_WINDOWS, WINDOW_KEY, join_windows
 from lurelens.session import concurrently
 from lurelens.sources.scratch import materialize
 
@@ -22,6 +22,7 @@ class TrafficModel:
 
     ``exemplars`` are the training windows with counters, vector and ``cluster_id``. ``top_paths`` are each
     cluster's most requested paths, and ``clusters`` their labels and severities where rules were applied.
+    ``windows`` names the kind of window that it was fitted on; counters of the same name differ between kinds.
     """
 
     space: FeatureSpace
@@ -29,7 +30,9 @@ class TrafficModel:
     top_paths: DataFrame
     clusters: DataFrame | None = None
     parameters: dict[str, Any] = field(default_factory=dict)
+    windows: str = SCORING_WINDOWS.name
     version: str | None = None
+    saved_index: SavedIndex | None = None
 
     @classmethod
     def from_labels(cls, slices: DataFrame, labels: DataFrame) -> TrafficModel:
@@ -41,20 +44,25 @@ class TrafficModel:
 
     @cached_property
     def index(self) -> ExemplarIndex:
-        return ExemplarIndex(self.exemplars, self.space.width)
+        return ExemplarIndex(self.exemplars, self.space.width, saved=self.saved_index)
 
     def indexed(self) -> TrafficModel:
         """Build the search index now, so that it outlives the batches of a stream."""
         _ = self.index
         return self
 
-    def new_vectors(self, slices: DataFrame, on_missing: OnMissing = "raise") -> DataFrame:
-        """The windows that the model was not fitted on, with their vectors in its space."""
-        unseen = join_windows(slices, self.exemplars.select(*WINDOW_KEY), "left_anti")
-        return materialize(self.space.transform(unseen, on_missing))
+    def match(self, slices: DataFrame, on_missing: OnMissing = "raise", during: Column | None = None) -> DataFrame:
+        """The scoring windows that the model was not fitted on, each with its vector and nearest exemplar.
 
-    def match(self, slices: DataFrame, on_missing: OnMissing = "raise") -> DataFrame:
-        """The same windows with their nearest exemplar, its ``cluster_id`` and the ``distance`` to it."""
-        steps = [lambda: self.index, lambda: self.new_vectors(slices, on_missing)]
-        index, vectors = concurrently(slices.sparkSession, steps)
+        ``during`` is a filter on ``window_start`` that all slices pass; it spares reading the other exemplars.
+        """
+        if self.windows != SCORING_WINDOWS.name:
+            raise ValueError(f"version {self.version} was fitted on {self.windows}, not on {SCORING_WINDOWS.name}")
+
+        def new_vectors() -> DataFrame:
+            seen = self.exemplars if during is None else self.exemplars.where(during)
+            unseen = join_windows(slices, seen.select(*WINDOW_KEY), "left_anti")
+            return materialize(self.space.transform(unseen, on_missing))
+
+        index, vectors = concurrently(slices.sparkSession, [lambda: self.index, new_vectors])
         return index.nearest(vectors)

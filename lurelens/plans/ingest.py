@@ -11,7 +11,7 @@ from lurelens.operators.requests import parse_csv_rows, parse_log_lines
 from lurelens.sources import filesystem
 from lurelens.sources.gateway import read_gateway_events
 from lurelens.sources.logs import read_csv_rows, read_log_lines
-from lurelens.sources.revisions import RevisionTable, Span
+from lurelens.sources.revisions import Period, RevisionTable
 from lurelens.sources.tables import Paths, write_table
 
 
@@ -52,8 +52,8 @@ class CaptureStore:
         A repeated delivery carries the original time, so only captures of that period are searched.
         """
         records = capture_records(events, self._salt, self._keep_passwords)
-        if self.table.commits() and (span := Span.of(events, "received_at")):
-            records = records.join(self.table.read(span), "event_id", "left_anti")
+        if self.table.commits():
+            records = records.join(self.table.read(Period.of(events, "received_at")), "event_id", "left_anti")
         self.table.write(records, token)
 
 

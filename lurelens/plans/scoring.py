@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lurelens.operators.model import TrafficModel
 from lurelens.operators.rollups import cluster_rollups, nest_rollups, run_summaries
@@ -13,7 +14,7 @@ from lurelens.operators.windows import join_windows, lists_only, window_slices,
 from lurelens.plans.ingest import read_requests
 from lurelens.sources.models import ModelStore
 from lurelens.sources.results import ScoringResults
-from lurelens.sources.revisions import Commit, RevisionTable
+from lurelens.sources.revisions import Commit, Period, RevisionTable
 from lurelens.sources.rules import read_cluster_map
 from lurelens.sources.tables import Paths, as_list
 
@@ -27,9 +28,11 @@ class ScoredRuns(NamedTuple):
 
 def write_matches(slices: DataFrame, model: TrafficModel, results: ScoringResults, token: str = "") -> Commit | None:
     """Store the windows that the model was not fitted on, with their nearest cluster; nothing if there are none."""
-    matched = model.match(slices).drop("vector", "fingerprint")
-    if matched.isEmpty():
+    period = Period.of(slices, "window_start")
+    if not period:
         return None
+    matched = model.match(slices, during=period.holds("window_start")).drop("vector", "fingerprint")
+    matched = matched.withColumn("model_version", F.lit(model.version).cast("string"))
     return results.matches.write(join_windows(lists_only(slices), matched), token)
 
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
 from typing import Any, NamedTuple
@@ -91,12 +91,13 @@ def train_on_windows(
     store: ModelStore,
     setting: DensitySetting = DEFAULT_SETTING,
     holdout: float = 0.2,
+    verify: Callable[[TrafficModel], None] | None = None,
 ) -> Training:
-    """Cluster the older windows by density, label the clusters by the rules and publish the model."""
+    """Cluster the older windows by density, label the clusters by the rules and publish the model once verified."""
     space, train, test = _split_vectors(temporal_split(slices, holdout), SCORING_FEATURES)
     clustered = density_clusters(train, space.width, setting)
     model = _labelled_model(slices, space, clustered, rules, {**setting._asdict(), "holdout": holdout})
-    return Training(store.publish(model), test)
+    return Training(store.publish(model, verify=verify), test)
 
 
 def train_traffic_model(
@@ -154,7 +155,7 @@ def train_minute_density_model(
 
     clustered = with_clusters(train, points, assignments.where(f"setting_no = {winner}"))
     model = _labelled_model(slices, space, clustered, read_rules(spark, rules), parameters)
-    model = ModelStore(spark, models).publish(model)
+    model = ModelStore(spark, models).publish(replace(model, windows=STATUS_CLASS_WINDOWS.name))
     windows = (
         with_predicted_label(_place_in_plane(model, test), model.clusters)
         .withColumnRenamed("pred_label", "cluster_label")

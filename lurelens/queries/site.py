@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +49,7 @@ class Site:
         self.spark = spark
         self._kind = SCORING_WINDOWS if with_agents else MODEL_WINDOWS
         self._data_dir = data_dir.rstrip("/")
+        self._saving, self._model_store = Lock(), None
 
     def path(self, table: str) -> str:
         return f"{self._data_dir}/{table}.parquet"
@@ -136,9 +138,12 @@ class Site:
         store.publish(TrafficModel.from_labels(self.slices, self.labels))
         return store
 
-    @cached_property
+    @property
     def model_store(self) -> ModelStore:
-        return self.save_model()
+        """Saved once even if several threads ask, since results name the version that made them."""
+        with self._saving:
+            self._model_store = self._model_store or self.save_model()
+            return self._model_store
 
     @cached_property
     def projection(self) -> Projection:

@@ -2,25 +2,28 @@
 
 A version's tables are written first and its manifest last, so a half-written version is never seen::
 
-    <root>/tables/<version>-<random>/{exemplars,top_paths,clusters}
-    <root>/versions/<version>.json      vocabulary, scaler, numeric columns, parameters, table schemas
+    <root>/tables/<version>-<random>/{exemplars,top_paths,clusters}, and the tables of the search index
+    <root>/versions/<version>.json      vocabulary, scaler, numeric columns, kind of window, parameters, table schemas
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lurelens.operators.features import FeatureSpace, Scale, Term
 from lurelens.operators.model import TrafficModel
+from lurelens.operators.scoring import ExemplarIndex, SavedIndex
 from lurelens.session import concurrently
 from lurelens.sources import filesystem
+from lurelens.sources.tables import write_table
 
 VERSION_FORMAT = "%Y%m%d_%H%M%S"
 
@@ -36,26 +39,46 @@ class ModelStore:
         """The complete versions, oldest first."""
         return [name.removesuffix(".json") for name in filesystem.list_names(self.spark, f"{self.root}/versions")]
 
-    def publish(self, model: TrafficModel, stamp: datetime | None = None) -> TrafficModel:
-        """Save a new version and return it as loaded. Without a ``stamp`` it becomes the newest."""
+    def publish(
+        self, model: TrafficModel, stamp: datetime | None = None, verify: Callable[[TrafficModel], None] | None = None
+    ) -> TrafficModel:
+        """Save a new version with its search index and return it as loaded. Without a ``stamp`` it becomes the newest.
+
+        ``verify`` gets the version as loaded before anyone else can load it. If it raises, nothing is published.
+        """
         version = (stamp or self._next_stamp()).strftime(VERSION_FORMAT)
         if version in self.versions():
             raise FileExistsError(f"model version {version} exists under {self.root}")
-        folder = f"tables/{version}-{uuid.uuid4().hex}"
-        tables = {name: table for name in _TABLES if (table := getattr(model, name)) is not None}
-        writes = [partial(table.write.parquet, f"{self.root}/{folder}/{name}") for name, table in tables.items()]
-        concurrently(self.spark, writes)
+        folder, schemas = f"tables/{version}-{uuid.uuid4().hex}", {}
+
+        def write(name: str, table: DataFrame) -> DataFrame:
+            schemas[name] = table.schema.jsonValue()
+            return write_table(table, f"{self.root}/{folder}/{name}")
+
+        def write_exemplars() -> int:
+            index = ExemplarIndex(write("exemplars", model.exemplars), model.space.width).for_saving()
+            concurrently(self.spark, [partial(write, *named) for named in index.tables.items()])
+            return index.points
+
+        others = [partial(write, name, table) for name in _TABLES[1:] if (table := getattr(model, name)) is not None]
+        points, *_ = concurrently(self.spark, [write_exemplars, *others])
         manifest = {
             "parameters": model.parameters,
+            "windows": model.windows,
             "tokeniser": model.space.tokeniser,
             "numeric_columns": model.space.columns,
             "scaler": [item._asdict() for item in model.space.scaler],
             "vocabulary": [item._asdict() for item in model.space.vocabulary],
             "folder": folder,
-            "tables": {name: table.schema.jsonValue() for name, table in tables.items()},
+            "tables": schemas,
+            "points": points,
         }
-        filesystem.publish_text(self.spark, self._manifest_path(version), json.dumps(manifest, indent=1))
-        return self.load(version)
+        text = json.dumps(manifest, indent=1)
+        loaded = self._model_of(version, text)
+        if verify:
+            verify(loaded)
+        filesystem.publish_text(self.spark, self._manifest_path(version), text)
+        return loaded
 
     def load(self, version: str | None = None) -> TrafficModel:
         """A given version, or the newest."""
@@ -63,7 +86,10 @@ class ModelStore:
         version = version or max(versions, default=None)
         if version not in versions:
             raise FileNotFoundError(f"no model version {version or 'at all'} under {self.root}")
-        manifest = json.loads(filesystem.read_text(self.spark, self._manifest_path(version)))
+        return self._model_of(version, filesystem.read_text(self.spark, self._manifest_path(version)))
+
+    def _model_of(self, version: str, manifest_text: str) -> TrafficModel:
+        manifest = json.loads(manifest_text)
         vocabulary = tuple(Term(**item) for item in manifest["vocabulary"])
         space = FeatureSpace(manifest["tokeniser"], vocabulary, tuple(Scale(**item) for item in manifest["scaler"]))
         folder = f"{self.root}/{manifest['folder']}"
@@ -71,7 +97,9 @@ class ModelStore:
             name: self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{folder}/{name}")
             for name, schema in manifest["tables"].items()
         }
-        return TrafficModel(space, **tables, parameters=manifest["parameters"], version=version)
+        own = [tables.pop(name, None) for name in _TABLES]
+        index = SavedIndex(tables, manifest["points"])
+        return TrafficModel(space, *own, manifest["parameters"], manifest["windows"], version, index)
 
     def _manifest_path(self, version: str) -> str:
         return f"{self.root}/versions/{version}.json"

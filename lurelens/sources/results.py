@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import partial, reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lurelens.functions.json import string_list
@@ -21,7 +21,7 @@ from lurelens.operators.windows import (
     lists_only,
     with_texts,
 )
-from lurelens.sources.revisions import RevisionTable
+from lurelens.sources.revisions import RevisionTable, table_and_revision
 from lurelens.sources.tables import Paths, as_list, empty_table
 
 _LIST_TYPE = "array<string>"
@@ -52,8 +52,8 @@ class ScoringResults:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        match = f"{WINDOW_SLICE_FIELDS}, cluster_id bigint, distance double"
-        prediction = f"{WINDOW_FIELDS}, run_id string, cluster_id bigint, cluster_strength double"
+        match = f"{WINDOW_SLICE_FIELDS}, cluster_id bigint, distance double, model_version string"
+        prediction = f"{WINDOW_FIELDS}, run_id string, cluster_id bigint, cluster_strength double, model_version string"
         self.matches = RevisionTable(spark, f"{root}/matches", match, tuple(WINDOW_KEY), time="window_start")
         self.prediction_rows = RevisionTable(spark, f"{root}/predictions", prediction, ("run_id",))
         self.rollup_rows = RevisionTable(spark, f"{root}/rollups", ROLLUP_SCHEMA, ("run_id",))
@@ -72,9 +72,13 @@ class ScoringResults:
         self._documents.write(documents, token)
 
     def document_folders(self) -> list[str]:
-        """The folders of JSON documents, oldest first; a run's later document supersedes its earlier ones."""
+        """The folders of JSON documents, from which ``read_rollup_files`` takes each run's newest."""
         return [self._documents.folder(commit) for commit in self._documents.commits()]
 
+    def documents(self) -> DataFrame:
+        """The current JSON document of each run, as text in ``value``."""
+        return _current_documents(self._documents.spark, self.document_folders())
+
 
 def write_prediction_files(predictions: DataFrame, path: str) -> None:
     """Write predictions that carry whole lists to a new folder of CSV files, the lists as JSON."""
@@ -116,12 +120,26 @@ def write_rollup_files(documents: DataFrame, path: str, file_per_run: bool = Fal
     documents.write.option("maxRecordsPerFile", 1 if file_per_run else 0).json(path)
 
 
-def read_rollup_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """One row per run and cluster, from files that hold a document per line or a single indented one."""
-    lines = spark.read.text(as_list(paths)).selectExpr("value", "_metadata.file_path AS file")
+def _current_documents(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The documents in files that hold one per line or a single indented one, without superseded revisions."""
+    if not paths:
+        return empty_table(spark, "value string")
+
+    def texts_of(files: list[str], **options: bool) -> DataFrame:
+        return spark.read.text(files, **options).selectExpr("value", "_metadata.file_path AS file")
+
+    lines = texts_of(as_list(paths))
     by_line = F.expr("bool_or(startswith(value, '{') AND endswith(rtrim(value), '}')) AS by_line")
     indented = [unquote(file) for file, _ in lines.groupBy("file").agg(by_line).where("NOT by_line").collect()]
-    texts = lines.select("value").where("startswith(value, '{')")
+    texts = lines.where("startswith(value, '{')")
     if indented:
-        texts = texts.union(spark.read.text(indented, wholetext=True))
-    return flatten_rollups(texts)
+        texts = texts.union(texts_of(indented, wholetext=True))
+    table, revision = table_and_revision(F.col("file"))
+    run = F.when(revision.isNotNull(), F.regexp_extract("value", '"generated_at":"([^"]*)"', 1))
+    newest = F.max(revision).over(Window.partitionBy(table, F.coalesce(run, F.md5("value"))))
+    return texts.withColumn("current", revision.eqNullSafe(newest)).where("current").select("value")
+
+
+def read_rollup_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """One row per run and cluster. Of a run that scoring wrote more than once, only the newest document counts."""
+    return flatten_rollups(_current_documents(spark, paths))

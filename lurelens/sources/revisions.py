@@ -4,26 +4,31 @@ Each write goes to a fresh folder and counts only once its marker exists, so a f
 and a replayed one is skipped. Readers take every key from the newest revision that holds it::
 
     <root>/data/revision=7/attempt=<random>/part-*
-    <root>/commits/0000000007~<token>~<first second>~<last second>~<random>
+    <root>/commits/0000000007~<token>~<first second>~<last second>~<random>      lists the spans that it touches
 
 A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lurelens.operators.lookup import look_up
 from lurelens.sources import filesystem
-from lurelens.sources.scratch import materialize
 from lurelens.sources.tables import empty_table
 
+_BUCKET_SECONDS = 300
+_MOST_SPANS = 100
+
 
 class Span(NamedTuple):
     """A closed interval of event time in epoch seconds."""
@@ -31,15 +36,6 @@ class Span(NamedTuple):
     first: int = -(2**62)
     last: int = 2**62
 
-    @classmethod
-    def of(cls, rows: DataFrame, time: str) -> Span | None:
-        """The interval that a timestamp column covers; ``None`` without rows."""
-        first, last = rows.selectExpr(f"min(unix_seconds({time}))", f"max(unix_seconds({time}))").first()
-        return None if first is None else cls(first, last)
-
-    def widened(self, seconds: int) -> Span:
-        return Span(self.first - seconds, self.last + seconds)
-
     def overlaps(self, other: Span) -> bool:
         return self.first <= other.last and other.first <= self.last
 
@@ -47,6 +43,51 @@ class Span(NamedTuple):
 ALL_TIME = Span()
 
 
+class Period(tuple[Span, ...]):
+    """The stretches of event time that some rows touch, so that one stray date does not claim all time between."""
+
+    @staticmethod
+    def buckets(time: str) -> Column:
+        """The aggregate that ``around`` takes."""
+        return F.collect_set(F.floor(F.unix_seconds(time) / _BUCKET_SECONDS))
+
+    @classmethod
+    def around(cls, buckets: Sequence[int]) -> Period:
+        """Cover the buckets. If they are scattered, the shortest gaps are covered too, to keep filters small."""
+        ordered = sorted(buckets)
+        gaps = sorted(pairwise(ordered), key=lambda gap: gap[0] - gap[1])[: _MOST_SPANS - 1]
+        ends = sorted([*ordered[:1], *(end for gap in gaps if gap[1] - gap[0] > 1 for end in gap), *ordered[-1:]])
+        spans = zip(ends[::2], ends[1::2])
+        return cls(Span(first * _BUCKET_SECONDS, (last + 1) * _BUCKET_SECONDS - 1) for first, last in spans)
+
+    @classmethod
+    def of(cls, rows: DataFrame, time: str) -> Period:
+        return cls.around(rows.agg(cls.buckets(time)).first()[0])
+
+    def widened(self, before: int, after: int) -> Period:
+        return Period(Span(span.first - before, span.last + after) for span in self)
+
+    def rounded(self, seconds: int) -> Period:
+        """The whole epoch-aligned windows of this width that the period touches."""
+        return Period(Span(first - first % seconds, last - last % seconds + seconds - 1) for first, last in self)
+
+    def overlaps(self, other: Sequence[Span]) -> bool:
+        return any(own.overlaps(span) for own in self for span in other)
+
+    def holds(self, time: str) -> Column:
+        """A filter on a timestamp column that Parquet scans can apply."""
+        tests = (
+            f"{time} >= timestamp_seconds({first}) AND {time} < timestamp_seconds({last + 1})" for first, last in self
+        )
+        return F.expr(" OR ".join(tests) or "false")
+
+
+def table_and_revision(file: Column) -> tuple[Column, Column]:
+    """The root of the table that a file belongs to, and the file's revision, which is null outside any table."""
+    layout = "^(.*)/data/revision=([0-9]+)/attempt=[^/]+/[^/]+$"
+    return F.regexp_extract(file, layout, 1), F.regexp_extract(file, layout, 2).try_cast("bigint")
+
+
 class Commit(NamedTuple):
     revision: int
     token: str
@@ -59,8 +100,8 @@ class RevisionTable:
     """A stored table with a fixed schema.
 
     ``key`` says what a new revision replaces: the older rows that share its keys, nothing if it is
-    ``None``, and the whole table if it is ``()``. With a ``time`` column, each commit records the span
-    that it covers, so that a reader of recent rows never opens old revisions.
+    ``None``, and the whole table if it is ``()``. With a ``time`` column, each commit records the period
+    that it touches, so that a reader of some period opens no revision that has nothing in it.
     """
 
     spark: SparkSession
@@ -90,36 +131,45 @@ class RevisionTable:
         commit = Commit(commits[-1].revision + 1 if commits else 0, token, ALL_TIME, f"a{uuid.uuid4().hex}")
         fields = StructType.fromDDL(self.schema).fields
         typed = rows.selectExpr(*[f"CAST({field.name} AS {field.dataType.simpleString()})" for field in fields])
+        observed = Observation()
+        typed = typed.observe(observed, Period.buckets(self.time).alias("buckets")) if self.time else typed
         typed.write.format(self.format).save(self.folder(commit))
-        span = Span.of(self.rows_of([commit]), self.time) if self.time else ALL_TIME
-        if span is None:
+        period = Period.around(observed.get["buckets"]) if self.time else Period([ALL_TIME])
+        if not period:
             return None
-        marker = f"{commit.revision:010d}~{token}~{span.first}~{span.last}~{commit.attempt}"
-        filesystem.publish_text(self.spark, f"{self.root}/commits/{marker}", "")
-        return commit._replace(span=span)
-
-    def read(self, span: Span = ALL_TIME, before: Commit | None = None) -> DataFrame:
-        """The current rows within ``span``, or the rows as they were ``before`` a commit."""
-        commits = [
-            commit
-            for commit in self.commits()
-            if commit.span.overlaps(span) and (before is None or commit.revision < before.revision)
-        ]
-        return self.rows_of(commits[-1:] if self.key == () else commits, span)
-
-    def rows_of(self, commits: Sequence[Commit], span: Span = ALL_TIME) -> DataFrame:
-        """What these commits hold within ``span``, the newest winning for each key."""
+        commit = commit._replace(span=Span(period[0].first, period[-1].last))
+        filesystem.publish_text(self.spark, self._marker(commit), json.dumps(period))
+        return commit
+
+    def period(self, commit: Commit) -> Period:
+        """What a commit touches within its span."""
+        listed = filesystem.read_text(self.spark, self._marker(commit))
+        return Period(starmap(Span, json.loads(listed)) if listed else [commit.span])
+
+    def read(self, period: Period | None = None, before: Commit | None = None) -> DataFrame:
+        """The current rows, on request only within a ``period``, or as they were ``before`` a commit."""
+        commits = [commit for commit in self.commits() if before is None or commit.revision < before.revision]
+        commits = commits[-1:] if self.key == () else commits
+        if period is not None:
+            commits = [own for own in commits if period.overlaps([own.span]) and period.overlaps(self.period(own))]
+        return self.rows_of(commits, period)
+
+    def rows_of(self, commits: Sequence[Commit], period: Period | None = None) -> DataFrame:
+        """What these commits hold within ``period``, the newest winning for each key."""
         if not commits:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.format(self.format).option("basePath", f"{self.root}/data")
         rows = reader.schema(self.schema).load([self.folder(commit) for commit in commits])
-        if span != ALL_TIME:
-            since, until = f"timestamp_seconds({span.first})", f"timestamp_seconds({span.last + 1})"
-            rows = rows.where(f"{self.time} >= {since} AND {self.time} < {until}")
+        if period is not None:
+            rows = rows.where(period.holds(self.time))
         if self.key and len(commits) > 1:
-            newest = materialize(rows.groupBy(*self.key).agg(F.max("revision").alias("revision")))
-            rows = rows.join(newest, [*self.key, "revision"], "left_semi").select(*rows.columns)
+            newest = rows.groupBy(*self.key).agg(F.max("revision").alias("revision"))
+            rows = look_up(rows, newest, [*self.key, "revision"], "left_semi").select(*rows.columns)
         return rows.drop("revision", "attempt")
 
     def folder(self, commit: Commit) -> str:
         return f"{self.root}/data/revision={commit.revision}/attempt={commit.attempt}"
+
+    def _marker(self, commit: Commit) -> str:
+        name = f"{commit.revision:010d}~{commit.token}~{commit.span.first}~{commit.span.last}~{commit.attempt}"
+        return f"{self.root}/commits/{name}"
