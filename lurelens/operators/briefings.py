@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterator
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lurelens.functions.text import first_filled
 from lurelens.operators.context import as_json
-from lurelens.operators.relational import across_cores, attach, collect_in_order
+from lurelens.operators.firewall import with_first_rule
+from lurelens.operators.lookup import look_up
+from lurelens.operators.relational import across_cores, collect_in_order
 from lurelens.operators.rollups import top_paths_text
 from lurelens.operators.tickets import action_reason
 
@@ -32,40 +34,54 @@ class Writer(NamedTuple):
     """``complete`` answers a list of chat messages (``role`` and ``content``) with text, on an executor."""
 
     name: str
-    complete: Callable[[list[dict[str, str]]], str]
+    complete: Callable[[list[dict[str, str]]], str] | None
 
 
-def _advice(cluster: dict[str, Any]) -> str:
-    pattern = ", ".join(cluster["patterns"]) or cluster["cluster_label"]
-    line = f"- Cluster {cluster['cluster_id']} ({pattern}): {cluster['firewall_action']}, because {cluster['reason']}."
-    return f"{line} See {cluster['kb_ids']}." if cluster["kb_ids"] else line
+# Not a language model: it words the dossier by a fixed template, for use where no model can be reached.
+TEMPLATE_WRITER = Writer("template", None)
 
 
-def _fill_template(messages: list[dict[str, str]]) -> str:
-    clusters = json.loads(messages[-1]["content"])["clusters"]
-    if not clusters:
-        return "Threat summary: only known-good traffic was seen.\n\nFirewall actions: none.\n\nTriage order: none."
-    suspects = [cluster["cluster_id"] for cluster in clusters if cluster["benign_anomaly"]]
-    requests = sum(cluster["request_count"] for cluster in clusters)
-    worst = f"{clusters[0]['cluster_label']} ({clusters[0]['severity']})"
-    sections = [
-        *[f"Warning: known-good cluster {cluster_id} shows signs of an attack." for cluster_id in suspects],
-        f"Threat summary: {requests} request(s) in {len(clusters)} cluster(s) need attention, above all {worst}.",
-        "\n".join(["Firewall actions:", *map(_advice, clusters)]),
-        f"Triage order: {', '.join(str(cluster['cluster_id']) for cluster in clusters)}.",
-    ]
-    return "\n\n".join(sections)
+def _advice(cluster: Column) -> Column:
+    pattern = first_filled(F.array_join(cluster.patterns, ", "), cluster.cluster_label)
+    facts = (cluster.cluster_id, pattern, cluster.firewall_action, cluster.reason)
+    citation = F.concat(F.lit("See "), first_filled(cluster.kb_ids), F.lit("."))
+    return F.concat_ws(" ", F.format_string("- Cluster %d (%s): %s, because %s.", *facts), citation)
 
 
-# Not a language model: it words the dossier by a fixed template, for use where no model can be reached.
-TEMPLATE_WRITER = Writer("template", _fill_template)
+def _warning(cluster: Column) -> Column:
+    text = F.format_string("Warning: known-good cluster %d shows signs of an attack.", cluster.cluster_id)
+    return F.when(cluster.benign_anomaly, text)
+
+
+def _template() -> Column:
+    summary = F.format_string(
+        "Threat summary: %d request(s) in %d cluster(s) need attention, above all %s (%s).",
+        F.expr("aggregate(clusters, 0L, (total, cluster) -> total + cluster.request_count)"),
+        F.size("clusters"),
+        F.expr("get(clusters, 0).cluster_label"),
+        "worst_severity",
+    )
+    actions = F.concat_ws("\n", F.lit("Firewall actions:"), F.transform("clusters", _advice))
+    order = F.format_string("Triage order: %s.", "triage_order")
+    quiet = "Threat summary: only known-good traffic was seen.\n\nFirewall actions: none.\n\nTriage order: none."
+    briefing = F.concat_ws("\n\n", F.transform("clusters", _warning), summary, actions, order)
+    return F.when(F.size("clusters") > 0, briefing).otherwise(quiet)
+
+
+def _rules_in_force(queue: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per run, the firewall rules that decide its clusters' top paths; there is at most one for each path."""
+    paths = queue.selectExpr("run_id", "'path' AS target_kind", "explode(top_paths.http_path) AS target")
+    deciding = look_up(with_first_rule(paths, rules).select("run_id", "rule_id").distinct(), rules, "rule_id")
+    listed = collect_in_order("rule_id", F.struct("rule_id", "action", "expression"))
+    return deciding.groupBy("run_id").agg(listed.alias("firewall_rules"))
 
 
 def run_dossiers(
     queue: DataFrame, summaries: DataFrame, history: DataFrame, firewall_rules: DataFrame | None = None
 ) -> DataFrame:
-    """One JSON ``dossier`` per run. It sums up all the run's windows by cluster, so a flood does not grow it."""
-    trained = history.select("cluster_id", F.struct(*history.drop("cluster_id").columns).alias("in_training"))
+    """One row of facts per run. It sums up all the run's windows by cluster, so a flood does not grow it."""
+    cluster = ["model_version", "cluster_id"]
+    trained = history.select(*cluster, F.struct(*history.drop(*cluster).columns).alias("in_training"))
     facts = F.struct(
         "cluster_id",
         "cluster_label",
@@ -82,21 +98,11 @@ def run_dossiers(
         "entry.kb_ids",
         "entry.reference_text",
     )
-    listed = (
-        queue.join(trained, "cluster_id", "left")
-        .groupBy("run_id")
-        .agg(collect_in_order("queue_position", facts).alias("clusters"))
-    )
-    runs = summaries.join(listed, "run_id", "left").withColumn("clusters", F.expr("coalesce(clusters, array())"))
+    listed = queue.join(trained, cluster, "left").groupBy("run_id")
+    runs = summaries.join(listed.agg(collect_in_order("queue_position", facts).alias("clusters")), "run_id", "left")
     if firewall_rules is not None:
-        active = F.collect_list(F.struct(*firewall_rules.columns)).alias("firewall_rules")
-        runs = attach(runs, firewall_rules.agg(active))
-    return runs.select(
-        "run_id",
-        F.expr("get(clusters, 0).severity AS worst_severity"),
-        F.expr("array_join(CAST(clusters.cluster_id AS array<string>), ',') AS triage_order"),
-        as_json(runs.columns).alias("dossier"),
-    )
+        runs = runs.join(_rules_in_force(queue, firewall_rules), "run_id", "left")
+    return runs.withColumn("clusters", F.expr("coalesce(clusters, array())"))
 
 
 def write_briefings(dossiers: DataFrame, writer: Writer = TEMPLATE_WRITER) -> DataFrame:
@@ -111,5 +117,11 @@ def write_briefings(dossiers: DataFrame, writer: Writer = TEMPLATE_WRITER) -> Da
         for batch in batches:
             yield pa.array([ask(dossier) for dossier in batch.to_pylist()], pa.string())
 
-    written = {"writer": F.lit(writer.name), "briefing": brief.asNondeterministic()("dossier")}
-    return across_cores(dossiers, F.xxhash64("run_id")).withColumns(written).drop("dossier")
+    runs = (across_cores(dossiers, F.xxhash64("run_id")) if complete else dossiers).select(
+        "*",
+        F.expr("get(clusters, 0).severity AS worst_severity"),
+        F.expr("array_join(CAST(clusters.cluster_id AS array<string>), ',') AS triage_order"),
+        F.lit(writer.name).alias("writer"),
+    )
+    briefing = brief.asNondeterministic()(as_json(dossiers.columns)) if complete else _template()
+    return runs.select("run_id", "worst_severity", "triage_order", "writer", briefing.alias("briefing"))

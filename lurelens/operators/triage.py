@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurelens.functions.severity import TICKET_PRIORITIES, severity_rank
@@ -15,13 +15,14 @@ ANOMALY_SEVERITY = "HIGH"
 DEFAULT_ACTION = "block_ip"
 
 
-def with_activity(rollups: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Add each run's request volume and error ratios per cluster."""
+def with_activity(rollups: DataFrame, predictions: DataFrame, *further: Column) -> DataFrame:
+    """Add each run's request volume and error ratios per cluster, and any ``further`` aggregates."""
     activity = predictions.groupBy(*RUN_CLUSTER).agg(
         F.sum("request_count").alias("request_count"),
         F.expr("sum(status_401 + status_403 + status_404) / sum(request_count) AS ratio_4xx"),
         F.avg("request_count").alias("mean_requests"),
         F.avg("ratio_4xx").alias("mean_ratio_4xx"),
+        *further,
     )
     return rollups.join(activity, RUN_CLUSTER)
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lurelens.functions.time import run_start
 from lurelens.operators.briefings import BRIEFING_SCHEMA, TEMPLATE_WRITER, Writer, run_dossiers, write_briefings
 from lurelens.operators.context import cluster_history
 from lurelens.operators.embedding import Encoder, embed_texts
@@ -19,18 +22,22 @@ from lurelens.plans.knowledge import build_knowledge_index
 from lurelens.plans.scoring import ScoredRuns
 from lurelens.sources.models import ModelStore
 from lurelens.sources.results import ScoringResults
-from lurelens.sources.revisions import RevisionTable
+from lurelens.sources.revisions import Period, RevisionTable
 from lurelens.sources.rules import read_cluster_map, read_rules
-from lurelens.sources.scratch import materialize
+from lurelens.sources.scratch import materialize, materialize_measured
 
 
 @dataclass(frozen=True)
 class TriageDesk:
-    """What triage consults: the model's baselines, the rules, and the cluster notes with their citations."""
+    """What triage consults: the model's baselines, the rules, and the cluster notes with their citations.
+
+    Cluster ids belong to one version, so a run that another version scored is judged by that one, from the ``store``.
+    """
 
     model: TrafficModel
     rules: DataFrame
     cluster_map: DataFrame
+    store: ModelStore | None = None
 
     @classmethod
     def open(
@@ -55,28 +62,51 @@ class TriageDesk:
             lacking = F.expr("embedding IS NULL AND label IS NOT NULL")
             notes = materialize(notes.where(~lacking).union(embed_texts(notes.where(lacking), "label", encoder)))
         cited = materialize(with_citations(notes, entries, dimensions))
-        return cls(ModelStore(spark, models).load(), read_rules(spark, rules), cited)
+        store = ModelStore(spark, models)
+        return cls(store.load(), read_rules(spark, rules), cited, store)
+
+    def _by_version(self, versions: Sequence[str], facts: Callable[[TrafficModel], DataFrame]) -> DataFrame:
+        """The ``facts`` of each of these versions, marked with its ``model_version``."""
+        tables = []
+        for version in versions or [self.model.version]:
+            if version != self.model.version and self.store is None:
+                raise ValueError(f"these runs were scored by version {version}, not by {self.model.version}")
+            model = self.model if version == self.model.version else self.store.load(version)
+            tables.append(facts(model).withColumn("model_version", F.lit(version).cast("string")))
+        return reduce(DataFrame.union, tables)
 
     def queue(self, runs: ScoredRuns) -> DataFrame:
-        activity = materialize(with_activity(runs.rollups, runs.predictions))
-        return triage_queue(activity, benign_anomalies(activity, self.model, self.rules), self.cluster_map)
+        activity = with_activity(runs.rollups, runs.predictions, F.max("model_version").alias("model_version"))
+        activity, versions = materialize_measured(activity, F.collect_set("model_version"))
+
+        def anomalies(model: TrafficModel) -> DataFrame:
+            return benign_anomalies(activity.where(F.col("model_version").eqNullSafe(model.version)), model, self.rules)
+
+        return triage_queue(activity, self._by_version(versions, anomalies), self.cluster_map)
+
+    def dossiers(self, runs: ScoredRuns, firewall_rules: DataFrame | None = None) -> DataFrame:
+        queue, versions = materialize_measured(self.queue(runs), F.collect_set("model_version"))
+        history = self._by_version(versions, cluster_history)
+        return run_dossiers(queue, run_summaries(runs.predictions), history, firewall_rules)
 
 
 class Outbox:
     """Tickets waiting for delivery. Triaging a run again replaces all its tickets, even with none."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = RevisionTable(spark, root, TICKET_SCHEMA, key=("run_id",))
+        self._table = RevisionTable(spark, root, f"{TICKET_SCHEMA}, run_start timestamp", ("run_id",), "run_start")
 
-    def replace_runs(self, runs: DataFrame, tickets: DataFrame, token: str = "") -> None:
-        """A run without tickets leaves a row without a cluster, which withdraws its earlier ones."""
-        self._table.write(runs.select("run_id").distinct().join(tickets, "run_id", "left"), token)
+    def replace_runs(self, runs: DataFrame, tickets: DataFrame, token: str = "") -> Period:
+        """Returns the runs' period. A run without tickets leaves a row without a cluster, to withdraw its old ones."""
+        rows = runs.select("run_id").distinct().join(tickets, "run_id", "left")
+        commit = self._table.write(rows.withColumn("run_start", run_start("run_id")), token)
+        return self._table.period(commit) if commit else Period()
 
-    def tickets(self) -> DataFrame:
-        return self._table.read().where("cluster_id IS NOT NULL")
+    def tickets(self, period: Period | None = None) -> DataFrame:
+        return self._table.read(period).where("cluster_id IS NOT NULL").drop("run_start")
 
 
-def _stored_runs(spark: SparkSession, results: str, first_run: str) -> ScoredRuns:
+def stored_runs(spark: SparkSession, results: str, first_run: str = "") -> ScoredRuns:
     stored, wanted = ScoringResults(spark, results), F.col("run_id") >= first_run
     return ScoredRuns(stored.predictions().where(wanted), stored.rollups().where(wanted))
 
@@ -90,7 +120,7 @@ def triage_results(
     first_run: str = "",
 ) -> DataFrame:
     """Write a ticket to the outbox for every serious cluster of the stored runs, from ``first_run`` on."""
-    runs, box = _stored_runs(spark, results, first_run), Outbox(spark, outbox)
+    runs, box = stored_runs(spark, results, first_run), Outbox(spark, outbox)
     box.replace_runs(runs.predictions, build_tickets(desk.queue(runs), project_key))
     return box.tickets()
 
@@ -105,8 +135,7 @@ def brief_results(
     first_run: str = "",
 ) -> DataFrame:
     """Have ``writer``, such as a language model, word a briefing for the stored runs, from ``first_run`` on."""
-    runs, history = _stored_runs(spark, results, first_run), cluster_history(desk.model)
-    dossiers = run_dossiers(desk.queue(runs), run_summaries(runs.predictions), history, firewall_rules)
+    dossiers = desk.dossiers(stored_runs(spark, results, first_run), firewall_rules)
     briefings = RevisionTable(spark, output, BRIEFING_SCHEMA, key=("run_id",))
     briefings.write(write_briefings(dossiers, writer))
     return briefings.read()

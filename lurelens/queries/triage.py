@@ -1,15 +1,16 @@
-"""What to do about the scored traffic: queues, tickets and briefings."""
+"""What to do about the scored traffic: queues, tickets, briefings and firewall rules."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurelens.operators import briefings, context, triage
+from lurelens.operators import briefings, context, firewall, triage
 from lurelens.operators.rollups import RUN_CLUSTER
+from lurelens.plans.firewall import RuleList, replay_on_windows, update_rules
 from lurelens.plans.tracker import Tracker
-from lurelens.plans.triage import brief_results, triage_results
-from lurelens.queries.site import Site
+from lurelens.plans.triage import TriageDesk, brief_results, triage_results
+from lurelens.queries.site import LOG_TABLE, Site
 from lurelens.sources.scratch import materialize, scratch_path
 
 
@@ -17,6 +18,11 @@ def _activity(site: Site) -> DataFrame:
     return materialize(triage.with_activity(site.rollups, site.predictions))
 
 
+def _queue(site: Site) -> DataFrame:
+    activity = _activity(site)
+    return triage.triage_queue(activity, triage.benign_anomalies(activity, site.model, site.rules), site.cluster_map)
+
+
 def benign_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known-good clusters of each run, flagged for secrets paths, errors, volume and new serious rules."""
     site = Site(spark, data_dir)
@@ -25,10 +31,7 @@ def benign_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triage_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's clusters in order of severity, with one firewall action each."""
-    site = Site(spark, data_dir)
-    activity = _activity(site)
-    anomalies = triage.benign_anomalies(activity, site.model, site.rules)
-    return triage.triage_queue(activity, anomalies, site.cluster_map).select(
+    return _queue(Site(spark, data_dir)).select(
         *RUN_CLUSTER,
         "queue_position",
         "cluster_label",
@@ -73,3 +76,23 @@ def write_threat_briefings(
     """A threat summary, firewall advice and triage order per run; by template unless given a language model."""
     site = Site(spark, data_dir, with_agents=True)
     return brief_results(spark, *site.results_and_desk(), scratch_path(spark), writer)
+
+
+def firewall_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses or paths that each run's firewall actions aim at, and the rule that matches each already."""
+    site = Site(spark, data_dir)
+    return firewall.firewall_targets(_queue(site), site.predictions, site.slices, site.table("firewall_rules"))
+
+
+def update_firewall_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocks that triage advises, how each merges into a stored copy of the rules, and what it would catch."""
+    site = Site(spark, data_dir, with_agents=True)
+    rule_list = RuleList(spark, scratch_path(spark), site.table("firewall_rules"))
+    desk = TriageDesk(site.model_store.load(), site.rules, site.cluster_map)
+    return update_rules(spark, site.results_folder, desk, site.path(LOG_TABLE), rule_list)
+
+
+def replay_firewall_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each firewall rule matches and decides in all traffic, and how much of that is known-good."""
+    site = Site(spark, data_dir)
+    return replay_on_windows(site.slices, site.model_store.load(), site.cluster_map, site.table("firewall_rules"))
