@@ -101,18 +101,28 @@ def ticket_operations(tickets: DataFrame, tracker: DataFrame) -> DataFrame:
     )
 
 
-def live_tickets(tickets: DataFrame, tracker: DataFrame) -> DataFrame:
-    """One row per cluster over all its tickets, worded as in its last run.
+def as_totals(tickets: DataFrame) -> DataFrame:
+    """Each ticket as the totals of a single run."""
+    return tickets.selectExpr("*", "1L AS runs", "run_id AS first_run", "run_id AS last_run")
 
-    ``ticket_id`` is null where the tracker had no open ticket, so that this row is the cluster's ticket.
-    """
-    merged = tickets.groupBy("cluster_id").agg(
-        F.count("*").alias("runs"),
-        F.min("run_id").alias("first_run"),
-        F.max("run_id").alias("last_run"),
+
+def merge_totals(totals: DataFrame, *keys: str) -> DataFrame:
+    """Add up ticket totals, worded as in their last run. The result can be merged again."""
+    merged = totals.groupBy(*keys).agg(
+        F.sum("runs").alias("runs"),
+        F.min("first_run").alias("first_run"),
+        F.max("last_run").alias("last_run"),
         F.sum("request_count").alias("request_count"),
-        F.max_by(F.struct("summary", "priority", "firewall_action"), "run_id").alias("latest"),
-    )
-    return merged.join(open_tickets(tracker), "cluster_id", "left").select(
-        "cluster_id", "ticket_id", "runs", "first_run", "last_run", "request_count", "latest.*"
+        F.max_by(F.struct("summary", "priority", "firewall_action"), "last_run").alias("latest"),
     )
+    return merged.select("*", "latest.*").drop("latest")
+
+
+def live_tickets(totals: DataFrame, tracker: DataFrame) -> DataFrame:
+    """One row per cluster over all its ticket totals.
+
+    ``ticket_id`` is null where the tracker had no open ticket, so that this row is the cluster's ticket.
+    """
+    merged = merge_totals(totals, "cluster_id")
+    tracked = merged.join(open_tickets(tracker), "cluster_id", "left")
+    return tracked.select("cluster_id", "ticket_id", *merged.columns[1:])

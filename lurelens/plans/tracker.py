@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lurelens.functions.time import run_start
 from lurelens.operators.ordering import number_rows
 from lurelens.operators.relational import attach
 from lurelens.operators.rollups import RUN_CLUSTER
@@ -64,5 +65,5 @@ class Tracker:
     def _insert_created(self) -> None:
         for commit in self.operations.commits()[-1:]:
             created = self.operations.rows_of([commit]).where("operation = 'create'")
-            times = {"created_at": F.to_timestamp("run_id", "yyyyMMdd'T'HHmmssX"), "closed_at": F.lit(None)}
+            times = {"created_at": run_start("run_id"), "closed_at": F.lit(None)}
             self.tickets.write(created.withColumns(times), token=f"operations{commit.revision}")

@@ -36,15 +36,13 @@ class BreachStream(LogJob):
         commit = self._rates.write(request_rates(requests, self._limits), token)
         if commit is None:
             return
-        around = commit.span.widened(ESCALATION_STREAK * max(limit.seconds for limit in self._limits))
+        widest, touched = max(limit.seconds for limit in self._limits), self._rates.period(commit)
+        affected = touched.widened(widest, ESCALATION_STREAK * widest)
+        around = affected.widened(ESCALATION_STREAK * widest, widest)
         clients = self._rates.rows_of([commit]).select("client_ip").distinct()
         breaches = breaching_windows(self._rates.read(around).join(clients, "client_ip", "left_semi"), self._limits)
-        affected = (
-            f"unix_seconds(window_start) > {commit.span.first}L - width_seconds AND "
-            f"unix_seconds(window_start) <= {commit.span.last}L + {ESCALATION_STREAK - 1} * width_seconds"
-        )
-        stored = self._alerts.read(around)
-        self._alerts.write(with_streaks(breaches).where(affected).join(stored, stored.columns, "left_anti"), token)
+        judged, stored = with_streaks(breaches).where(affected.holds("window_start")), self._alerts.read(affected)
+        self._alerts.write(judged.join(stored, stored.columns, "left_anti"), token)
 
     def alerts(self) -> DataFrame:
         return self._alerts.read()

@@ -3,28 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lurelens.functions.time import DAY_SECONDS, floor_time, run_start
+from lurelens.operators.lookup import look_up
 from lurelens.operators.model import TrafficModel
-from lurelens.operators.tickets import build_tickets, live_tickets
+from lurelens.operators.tickets import as_totals, build_tickets, live_tickets, merge_totals
 from lurelens.plans.scoring import ScoredRuns, write_matches, write_runs
 from lurelens.plans.triage import Outbox, TriageDesk
 from lurelens.sources.results import ScoringResults
-from lurelens.sources.revisions import RevisionTable
+from lurelens.sources.revisions import Commit, RevisionTable
 from lurelens.sources.scratch import materialize
 from lurelens.streaming.service import LogJob
 from lurelens.streaming.windows import RequestHistory
 
-_LIVE_TICKET_SCHEMA = (
-    "cluster_id bigint, ticket_id bigint, runs bigint, first_run string, last_run string, request_count bigint, "
-    "summary string, priority string, firewall_action string"
+_TOTALS_FIELDS = (
+    "cluster_id bigint, runs bigint, first_run string, last_run string, request_count bigint, summary string, "
+    "priority string, firewall_action string"
 )
+_LIVE_TICKET_SCHEMA = _TOTALS_FIELDS.replace("runs bigint", "ticket_id bigint, runs bigint")
 
 
 class ScoringStream(LogJob):
     """Keeps the predictions and rollups in ``results`` current.
 
     Only the windows that a batch touches are vectorised and searched again. Their runs are then gated anew
-    from the stored distances, because one late window can move a run's noise threshold.
+    from the stored distances, because one late window can move a run's noise threshold. A run never mixes
+    model versions: if an older one scored it, all its windows are searched again.
     """
 
     def __init__(self, spark: SparkSession, root: str, model: TrafficModel, cluster_map: DataFrame, source: str):
@@ -38,25 +43,46 @@ class ScoringStream(LogJob):
         commit = None if slices is None else write_matches(slices, self._model, self.results, token)
         if commit is None:
             return None
-        starts = materialize(self.results.matches.rows_of([commit]).select("window_start").distinct())
-        runs = self.results.matches.read(commit.span).join(starts, "window_start", "left_semi")
-        return write_runs(materialize(runs.drop("uas")), self._cluster_map, self.results, self._source, token)
+        runs = self._matches_of_runs(commit)
+        outdated = runs.where(~F.col("model_version").eqNullSafe(self._model.version))
+        if commit.revision and not outdated.isEmpty():
+            slices = outdated.drop("cluster_id", "distance", "model_version")
+            write_matches(slices, self._model, self.results, f"{token}-rematched")
+            runs = self._matches_of_runs(commit).where(F.col("model_version").eqNullSafe(self._model.version))
+        return write_runs(runs, self._cluster_map, self.results, self._source, token)
+
+    def _matches_of_runs(self, commit: Commit) -> DataFrame:
+        """All current matches of the runs that a commit touches."""
+        matches = self.results.matches
+        starts = matches.rows_of([commit]).select("window_start").distinct()
+        return materialize(look_up(matches.read(matches.period(commit)), starts, "window_start", "left_semi"))
 
 
 class TicketStream(LogJob):
-    """Scores and triages arriving logs, and keeps one live ticket per cluster."""
+    """Scores and triages arriving logs, and keeps one live ticket per cluster.
+
+    A late line can change or withdraw an old run's ticket. Totals are therefore kept per day and cluster, and a batch
+    reads the outbox only for the days that it touches.
+    """
 
     def __init__(self, spark: SparkSession, root: str, desk: TriageDesk, tracker: DataFrame, source: str):
         super().__init__(spark, root)
         self.scoring = ScoringStream(spark, root, desk.model, desk.cluster_map, source)
         self.outbox = Outbox(spark, f"{root}/outbox")
         self._desk, self._tracker = desk, tracker
+        self._days = RevisionTable(spark, f"{root}/ticket_days", f"day timestamp, {_TOTALS_FIELDS}", key=())
         self._live = RevisionTable(spark, f"{root}/tickets", _LIVE_TICKET_SCHEMA, key=())
 
     def add_requests(self, requests: DataFrame, token: str) -> None:
-        if runs := self.scoring.add_requests(requests, token):
-            self.outbox.replace_runs(runs.predictions, build_tickets(self._desk.queue(runs)), token)
-            self._live.write(live_tickets(self.outbox.tickets(), self._tracker), token)
+        runs = self.scoring.add_requests(requests, token)
+        if runs is None:
+            return
+        touched = self.outbox.replace_runs(runs.predictions, build_tickets(self._desk.queue(runs)), token)
+        days = touched.rounded(DAY_SECONDS)
+        fresh = as_totals(self.outbox.tickets(days)).withColumn("day", floor_time(run_start("run_id"), DAY_SECONDS))
+        untouched = self._days.read().where(~days.holds("day"))
+        self._days.write(untouched.unionByName(merge_totals(fresh, "day", "cluster_id")), token)
+        self._live.write(live_tickets(self._days.read(), self._tracker), token)
 
     def tickets(self) -> DataFrame:
         return self._live.read()
