@@ -8,16 +8,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from lurelens.operators.embedding import HASHED_WORDS
+from lurelens.operators.embedding import HASHED_WORDS, WORD_DIGESTS
 from lurelens.operators.labelling import draft_cluster_map
 from lurelens.plans import ingest, monitoring, training
 from lurelens.plans.accounts import AccountStore
+from lurelens.plans.firewall import RuleList, replay_on_logs, update_rules
+from lurelens.plans.knowledge import search_by_text
 from lurelens.plans.scoring import score_logs
 from lurelens.plans.tracker import Tracker
 from lurelens.plans.triage import Outbox, TriageDesk, brief_results, triage_results
 from lurelens.session import build_session
 from lurelens.sources.models import ModelStore
-from lurelens.sources.rules import read_cluster_map
+from lurelens.sources.rules import read_cluster_map, read_rules
 from lurelens.sources.tables import is_parquet, write_table
 from lurelens.streaming.ingest import CaptureStream, RequestStream
 from lurelens.streaming.rate_limits import BreachStream
@@ -43,6 +45,9 @@ OPTION_HELP = {
     "first_run": "earliest run to triage, such as 20260202T100500Z (default: all)",
     "outbox": "folder of triage tickets",
     "tracker": "table of the issue tracker's tickets",
+    "firewall": "table of the firewall's rules",
+    "questions": "table of question_id, question and top_k",
+    "cache": "folder in which the entries' embeddings are kept",
     "every": f"time between batches, or '{ONCE}' to stop after what is waiting (default: {SCORING_INTERVAL})",
 }
 
@@ -143,6 +148,37 @@ def merge_tickets(spark: SparkSession, outbox: str, tracker: str, output: str) -
     copy.merge(Outbox(spark, outbox).tickets()).groupBy("operation").count().orderBy("operation").show()
 
 
+def defend(
+    spark: SparkSession,
+    results: str,
+    models: str,
+    cluster_map: str,
+    logs: str,
+    firewall: str,
+    output: str,
+    rules: str | None = None,
+) -> None:
+    """Add the blocks that triage advises to a stored copy of the firewall's rules."""
+    store = ModelStore(spark, models)
+    desk = TriageDesk(store.load(), read_rules(spark, rules), read_cluster_map(spark, cluster_map), store)
+    blocks = update_rules(spark, results, desk, logs, RuleList(spark, output, spark.read.parquet(firewall)))
+    blocks.groupBy("operation").count().orderBy("operation").show()
+
+
+def replay(
+    spark: SparkSession, logs: str, models: str, firewall: str, output: str, cluster_map: str | None = None
+) -> None:
+    """Write what each firewall rule would have done to access logs."""
+    write_table(replay_on_logs(spark, logs, models, spark.read.parquet(firewall), cluster_map), output)
+
+
+def ask(spark: SparkSession, questions: str, knowledge: str, cache: str, output: str) -> None:
+    """Answer plain-text questions from the knowledge base, by the words that they share with its entries."""
+    answers = search_by_text(spark.read.parquet(questions), knowledge, cache, WORD_DIGESTS)
+    write_table(answers.titled_hits(), f"{output}/hits.parquet")
+    write_table(answers.citations(), f"{output}/citations.parquet")
+
+
 def _follow(job: StandingJob, source: str, every: str) -> None:
     read = stream_gateway_events if isinstance(job, CaptureStream) else stream_log_lines
     job.start(read(job.spark, source), None if every == ONCE else every).awaitTermination()
@@ -210,6 +246,9 @@ COMMANDS = (
     retrain,
     triage,
     merge_tickets,
+    defend,
+    replay,
+    ask,
     stream_requests,
     stream_windows,
     stream_alerts,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -31,8 +32,18 @@ def _sum_word_hashes(texts: list[str]) -> list[np.ndarray]:
     return [sum(map(direction, text.lower().split() or [""])) for text in texts]
 
 
-# Repeatable and offline. It is lexical: texts are similar only as far as they share words.
+def _sum_word_digests(texts: list[str]) -> list[np.ndarray]:
+    def vector(text: str) -> np.ndarray:
+        digests = b"".join(hashlib.sha256(word.encode()).digest() for word in re.findall(r"\w{2,}", text.lower()))
+        return (np.frombuffer(digests, np.uint8).reshape(-1, 32) - 127.5).sum(axis=0)
+
+    return list(map(vector, texts))
+
+
+# Both are repeatable and offline, and lexical: texts are similar only as far as they share words. The first gives
+# every text a direction. The second ignores punctuation and single characters, and gives none to a text without words.
 HASHED_WORDS = Encoder("hashed-words-32", _sum_word_hashes)
+WORD_DIGESTS = Encoder("word-digests-32", _sum_word_digests)
 
 
 def embed_texts(rows: DataFrame, text: str, encoder: Encoder, batch_size: int = ENCODER_BATCH) -> DataFrame:

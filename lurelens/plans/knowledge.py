@@ -1,19 +1,27 @@
-"""Keep the knowledge index and the embedding cache up to date."""
+"""Keep the knowledge index and the embedding cache up to date, and answer plain-text questions from them."""
 
 from __future__ import annotations
 
 import hashlib
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurelens.functions.vectors import is_usable_embedding
 from lurelens.operators.embedding import HASHED_WORDS, Encoder, embed_texts
-from lurelens.operators.knowledge import EMBEDDING_DIMENSIONS, ENTRY_SCHEMA, knowledge_entries
-from lurelens.operators.relational import spread
+from lurelens.operators.knowledge import (
+    EMBEDDING_DIMENSIONS,
+    ENTRY_SCHEMA,
+    knowledge_entries,
+    knowledge_references,
+    search_knowledge,
+)
+from lurelens.operators.lookup import look_up, salted_join
+from lurelens.operators.relational import across_cores, spread
 from lurelens.sources.knowledge import read_knowledge_nodes
 from lurelens.sources.revisions import RevisionTable
-from lurelens.sources.scratch import materialize
+from lurelens.sources.scratch import materialize, materialize_measured
 
 _CACHE_SCHEMA = "encoder string, text_digest string, vector_node bigint, embedding array<double>"
 
@@ -89,3 +97,40 @@ def build_knowledge_index(
         )
     table.write(entries, token=f"{signature}-{len(commits)}")
     return table.read()
+
+
+@dataclass(frozen=True)
+class Answers:
+    """The ``hits`` that were found for some ``questions`` among some ``entries``."""
+
+    questions: DataFrame
+    entries: DataFrame
+    hits: DataFrame
+
+    def titled_hits(self) -> DataFrame:
+        titled = look_up(self.hits, self.entries.select("node_no", "title"), "node_no")
+        return titled.select("question_id", "hit_rank", "node_no", "kb_id", "title", "score")
+
+    def citations(self) -> DataFrame:
+        return knowledge_references(self.questions, self.hits, self.entries)
+
+
+def search_by_text(
+    questions: DataFrame, knowledge: str, cache: str, encoder: Encoder, rebuild: bool = False
+) -> Answers:
+    """Answer rows of ``question_id``, ``question`` and ``top_k``, with questions and entries embedded by one encoder.
+
+    Embeddings that the nodes bring along are ignored. Those of the entries are kept in the ``cache`` for the next
+    search with the same encoder, and a repeated question is encoded once.
+    """
+    entries = knowledge_entries(read_knowledge_nodes(questions.sparkSession, knowledge))
+    entries = materialize(entries.withColumn("searchable", F.lit(False)))
+    vectors = refresh_embedding_cache(entries, cache, encoder, rebuild).select("entry_text", "embedding")
+    entries = salted_join(entries.drop("embedding"), vectors, ["entry_text"], spread_by=["node_no"])
+    entries = entries.withColumn("searchable", F.expr("exists(embedding, number -> number != 0)"))
+    entries, dimensions = materialize_measured(entries, F.max(F.size("embedding")))
+
+    texts = across_cores(questions.select("question").dropna().distinct(), F.xxhash64("question"))
+    asked = questions.select("question_id", "question", "top_k")
+    asked = salted_join(asked, embed_texts(texts, "question", encoder), ["question"], spread_by=["question_id"])
+    return Answers(questions, entries, materialize(search_knowledge(asked, entries, dimensions or 1)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lurelens.operators import accounts, captures
@@ -12,10 +14,12 @@ from lurelens.sources.scratch import materialize, scratch_path
 
 SALT_SETTING = "spark.lurelens.passwordSalt"
 
+_RANDOM_SALT = secrets.token_hex(16)
+
 
 def password_salt(spark: SparkSession) -> str:
-    """The session's salt. The default keeps results repeatable but is public; set your own before sharing them."""
-    return spark.conf.get(SALT_SETTING, "lurelens")
+    """The session's salt. Without one, digests can be compared only among the results of this process."""
+    return spark.conf.get(SALT_SETTING, _RANDOM_SALT)
 
 
 def decode_event_bodies(spark: SparkSession, data_dir: str) -> DataFrame:

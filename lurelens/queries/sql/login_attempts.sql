@@ -1,3 +1,4 @@
+-- The digests are those of a session whose password salt is 'lurelens'.
 -- The digests use the default salt.
 SELECT event_id, make_timestamp(epoch_us(received_at)) AS ts,
        coalesce(nullif(request_context.http.source_ip, ''), nullif(request_context.identity.source_ip, ''))
