@@ -11,6 +11,7 @@ from lurelens import limits
 from lurelens.operators.model import TrafficModel
 from lurelens.operators.windows import window_slices
 from lurelens.plans.triage import TriageDesk
+from lurelens.queries.logins import SALT_SETTING
 from lurelens.queries.site import Site
 from lurelens.session import build_session
 from lurelens.sources.models import ModelStore
@@ -31,7 +32,10 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "3",
             "spark.default.parallelism": "3",
+            SALT_SETTING: "lurelens",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs do not repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -3,6 +3,7 @@ from __future__ import annotations
 import numpy as np
 from numpy.testing import assert_allclose, assert_array_equal
 
+from lurelens.limits import MAX_CELLS
 from lurelens.operators.cells import CellGeometry, CellIndex
 from lurelens.operators.points import distinct_points
 from lurelens.operators.scoring import ExemplarIndex, neighbour_graph
@@ -53,3 +54,25 @@ def test_nothing_is_near_an_empty_model(spark):
     nothing, new = vector_table(spark, np.zeros((0, 5)), []), vector_table(spark, blobs(5, 7))
     assert ExemplarIndex(nothing, 5).nearest(new).isEmpty()
     assert ExemplarIndex(nothing, 5, approximate=True).nearest(new).isEmpty()
+
+
+def test_crowded_cells_are_split_until_they_are_small_and_search_stays_exact(tight):
+    train, new = (np.random.default_rng(seed).normal(size=(count, 3)) for seed, count in ((8, 1500), (9, 200)))
+    built = ExemplarIndex(vector_table(tight, train, range(1500)), 3).for_saving()
+    sizes = as_frame(built.tables["members"].groupBy("cell").count())["count"]
+    assert len(sizes) > 5 * MAX_CELLS.of(built.tables["points"]) and sizes.max() <= 80
+    restored = ExemplarIndex(vector_table(tight, train[:0], []), 3, saved=built)
+    matches = as_frame(restored.nearest(vector_table(tight, new)).drop("fingerprint"))
+    assert_array_equal(matches.cluster_id, brute_force.cosine_distances(new, train).argmin(axis=1))
+
+
+def test_approximate_search_keeps_its_recall_when_a_hard_vector_is_a_fifth_of_the_input(spark):
+    train, new = (np.random.default_rng(seed).normal(size=(1500, 12)) for seed in (10, 11))
+    index = ExemplarIndex(vector_table(spark, train, range(1500)), 12, approximate=True)
+
+    def found(windows: np.ndarray) -> np.ndarray:
+        matches = as_frame(index.nearest(vector_table(spark, windows)).drop("fingerprint"))
+        return matches.cluster_id.to_numpy() == brute_force.cosine_distances(windows, train).argmin(axis=1)
+
+    missed = new[~found(new)]
+    assert len(missed) and found(np.vstack([new, missed[:1].repeat(375, axis=0)])).mean() >= 0.95

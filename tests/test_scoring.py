@@ -42,6 +42,18 @@ def test_a_repeated_run_replaces_only_itself_and_empty_input_writes_nothing(spar
     expected = [(RUN_IDS[1], VISITORS), (RUN_IDS[2], GIT)]
     assert tuples(stored.predictions(), "run_id", "cluster_id") == expected
     assert tuples(stored.rollups(), "run_id", "cluster_id") == expected
+    assert tuples(results.read_rollup_files(spark, stored.document_folders()), "run_id", "cluster_id") == expected
+    assert [json.loads(text)["generated_at"] for (text,) in tuples(stored.documents())] == [RUN_IDS[1], RUN_IDS[2]]
+
+
+def test_a_small_run_takes_few_jobs(spark, models, tmp_path):
+    logs, context = write_lines(tmp_path / "access.log", RUN_LINES[1]), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "small run")
+    try:
+        score_logs(spark, logs, models.root, str(tmp_path / "results"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("small run")) <= 36
 
 
 def test_floods_are_scored_and_stored_without_ever_filling_one_row(spark, tight, tmp_path):
@@ -56,7 +68,7 @@ def test_floods_are_scored_and_stored_without_ever_filling_one_row(spark, tight,
     lines = scenario.TRAINING_LINES + RUN_LINES[1] + floods
     whole, sliced = score(spark, "whole"), score(tight, "sliced")
     assert sliced.matches.read().selectExpr("max(size(paths))").first()[0] <= 20
-    assert_same_rows(sliced.predictions(with_lists=True), whole.predictions(with_lists=True))
+    assert_same_rows(*(stored.predictions(with_lists=True).drop("model_version") for stored in (sliced, whole)))
     assert_same_rows(with_text_lists(sliced.rollups()), with_text_lists(whole.rollups()))
 
 

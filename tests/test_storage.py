@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lurelens.sources.models import ModelStore
-from lurelens.sources.revisions import RevisionTable, Span
+from lurelens.sources.revisions import Period, RevisionTable, Span
 from lurelens.sources.scratch import materialize, scratch_scope
 from tests.support import at, tuples
 
@@ -42,9 +42,9 @@ def test_failed_replayed_and_empty_writes_add_nothing(spark, tmp_path):
 def test_a_span_opens_only_the_revisions_that_overlap_it(spark, tmp_path):
     stored = table(spark, tmp_path, None)
     stored.write(rows(spark, -9, 9, "old"))
-    stored.write(rows(spark, 100, 109, "new"))
-    recent = stored.read(Span(105, 106))
-    assert tuples(recent, "id") == [(105,), (106,)]
+    stored.write(rows(spark, 1000, 1009, "new"))
+    recent = stored.read(Period([Span(1005, 1006)]))
+    assert tuples(recent, "id") == [(1005,), (1006,)]
     assert all("revision=1" in name for name in recent.inputFiles())
 
 

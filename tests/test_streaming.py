@@ -16,13 +16,14 @@ from lurelens.plans.scoring import score_windows
 from lurelens.plans.tracker import TRACKER_SCHEMA
 from lurelens.sources import filesystem
 from lurelens.sources.logs import LINE_SCHEMA
-from lurelens.sources.results import ScoringResults
+from lurelens.sources.results import ScoringResults, read_rollup_files
+from lurelens.sources.revisions import RevisionTable
 from lurelens.sources.tables import literal_table
 from lurelens.streaming.ingest import CaptureStream, RequestStream
 from lurelens.streaming.rate_limits import BreachStream
 from lurelens.streaming.scoring import TicketStream
 from lurelens.streaming.sources import stream_gateway_events, stream_log_lines
-from lurelens.streaming.windows import WindowStream
+from lurelens.streaming.windows import RequestHistory, WindowStream
 from tests.scenario import GIT, RUN_IDS, RUN_LINES, SECRETS, TRAINING_LINES, VISITORS, visit
 from tests.support import assert_same_rows, at, log_line, parsed, tuples, write_lines
 
@@ -82,6 +83,31 @@ def test_windows_stay_whole_when_their_lines_arrive_apart(spark, tmp_path):
     assert_same_rows(job.windows(with_lists=True), with_texts(window_slices(parsed(spark, lines))))
 
 
+def test_an_ancient_line_reopens_only_the_batches_of_its_own_time(spark, tmp_path, monkeypatch):
+    history, opened, rows_of = RequestHistory(spark, str(tmp_path)), set(), RevisionTable.rows_of
+    for hour in range(6):
+        history.add(parsed(spark, [log_line("a", 3600 * hour), log_line("a", -86_400 * hour)]), f"batch{hour}")
+
+    def watched(table, commits, period=None):
+        opened.update(commit.revision for commit in commits)
+        return rows_of(table, commits, period)
+
+    monkeypatch.setattr(RevisionTable, "rows_of", watched)
+    slices = history.add(parsed(spark, [log_line("a", -86_400 * 2 + 1), log_line("a", 3600 * 6)]), "batch6")
+    assert opened == {2, 6} and tuples(slices, "request_count") == [(1,), (2,)]
+
+
+def test_tickets_of_other_days_are_kept_without_reading_them(spark, desk, tmp_path, monkeypatch):
+    job = TicketStream(spark, str(tmp_path), desk, literal_table(spark, [], TRACKER_SCHEMA), "web")
+    job.add_requests(parsed(spark, visit("a", 1, GIT)), "batch0")
+    read, tickets = [], job.outbox.tickets
+    monkeypatch.setattr(job.outbox, "tickets", lambda period: read.append(tickets(period)) or read[-1])
+    job.add_requests(parsed(spark, visit("b", 1 + 3 * 288, GIT)), "batch1")
+    assert all("revision=1" in name for rows in read for name in rows.inputFiles())
+    totals = tuples(job.tickets(), "runs", "first_run", "last_run", "request_count")
+    assert totals == [(2, RUN_IDS[1], "20260208T100500Z", 4)]
+
+
 def test_a_late_line_completes_a_streak_of_breaches(spark, tmp_path):
     limits = [RateLimit(10, 2), RateLimit(60, 17)]
     lines = [log_line("a", 10 * tick + second) for tick in range(60) for second in range(3)]
@@ -131,3 +157,5 @@ def test_a_late_window_regates_its_run_and_withdraws_its_ticket(spark, desk, tmp
     score_windows(window_slices(parsed(spark, lines)), desk.model, desk.cluster_map, batch, "web")
     assert_same_rows(streamed.predictions(with_lists=True), batch.predictions(with_lists=True))
     assert_same_rows(with_text_lists(streamed.rollups()), with_text_lists(batch.rollups()))
+    documents = read_rollup_files(spark, streamed.document_folders())
+    assert tuples(documents, *batch.rollups().columns) == tuples(streamed.rollups())

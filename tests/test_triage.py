@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lurelens.operators.briefings import Writer
 from lurelens.operators.context import analyst_context, cluster_history
+from lurelens.operators.firewall import RULE_SCHEMA
 from lurelens.operators.triage import benign_anomalies, with_activity
 from lurelens.operators.windows import window_slices
 from lurelens.plans.scoring import score_windows
@@ -28,7 +29,7 @@ def results(spark, desk, tmp_path_factory) -> str:
 
 @pytest.fixture
 def firewall_rules(spark):
-    return literal_table(spark, [("r1", "block /.git")], "rule_id string, expression string")
+    return literal_table(spark, [(1, "block", False, "path contains /.git")], RULE_SCHEMA)
 
 
 def test_an_attack_hiding_in_known_good_traffic_is_flagged(spark, desk, results):
@@ -57,7 +58,7 @@ def test_any_writer_gets_one_dossier_per_run(spark, desk, results, firewall_rule
     dossier = json.loads(briefings[0][1])
     assert [run_id for run_id, _ in briefings] == list(RUN_IDS.values())
     assert [(item["cluster_id"], item["in_training"]["windows"]) for item in dossier["clusters"]] == [(2, 3), (1, 3)]
-    assert dossier["firewall_rules"] == [{"rule_id": "r1", "expression": "block /.git"}]
+    assert dossier["firewall_rules"] == [{"rule_id": 1, "action": "block", "expression": "path contains /.git"}]
     assert "client_ip" not in briefings[0][1]
 
 
@@ -66,7 +67,7 @@ def test_firewall_rules_form_the_fifth_context_block(spark, desk, results, firew
     slices = stored.matches.read()
     context = analyst_context(stored.predictions(), slices, stored.rollups(), history, desk.cluster_map, firewall_rules)
     fifth = tuples(context.where("block_no = 5"), "run_id", "block_name", "item_no", "item_key")
-    assert fifth == [(run_id, "firewall_rules", 1, "r1") for run_id in RUN_IDS.values()]
+    assert fifth == [(run_id, "firewall_rules", 1, "1") for run_id in RUN_IDS.values()]
 
 
 def test_merging_opens_one_ticket_per_cluster_and_applies_each_run_once(spark, tmp_path):
