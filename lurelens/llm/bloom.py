@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 
 from lurelens.llm.arrays import chain, enumerate_lists
@@ -21,35 +19,33 @@ def count_at(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 0, (3 * np.exp2(levels - 1.0) - 1) / 2, 0.0)
 
 
-@dataclass(frozen=True)
-class LogFrequencyFilter:
-    """A key is entered once for every level up to its own. The bits of one entry share a 64-bit block."""
-
-    blocks: np.ndarray
-    top_level: int
-
-    @classmethod
-    def of(cls, keys: np.ndarray, counts: np.ndarray, bits_per_entry: int) -> LogFrequencyFilter:
-        levels = level_of(counts)
-        key, below = enumerate_lists(levels)
-        built = cls(np.zeros(len(key) * bits_per_entry // 64 + 1, np.uint64), int(levels.max(initial=0)))
-        np.bitwise_or.at(built.blocks, *built._slots(keys[key], below + 1))
-        return built
-
-    def _slots(self, keys: np.ndarray, level: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-        hashes = chain(keys, level)
-        bits = np.zeros_like(hashes)
-        for number in range(_BITS_SET):
-            bits |= 1 << (hashes >> 6 * number & 63)
-        return ((hashes >> 32) * len(self.blocks) >> 32).view(np.int64), bits
-
-    def levels(self, keys: np.ndarray) -> np.ndarray:
-        """Probe level after level until one is missing. The result is never too low, and rarely too high."""
-        found, climbing = np.zeros(len(keys), np.uint8), np.arange(len(keys))
-        for level in range(1, self.top_level + 1):
-            block, bits = self._slots(keys[climbing], level)
-            climbing = climbing[self.blocks[block] & bits == bits]
-            if not len(climbing):
-                break
-            found[climbing] = level
-        return found
+def _slots(keys: np.ndarray, level: np.ndarray | int, blocks: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of so many blocks holds each entry, and with which bits."""
+    hashes = chain(keys, level)
+    bits = np.zeros_like(hashes)
+    for number in range(_BITS_SET):
+        bits |= 1 << (hashes >> 6 * number & 63)
+    return ((hashes >> 32) * blocks >> 32).view(np.int64), bits
+
+
+def filter_blocks(keys: np.ndarray, counts: np.ndarray, bits_per_entry: int) -> np.ndarray:
+    """A filter in which each key is entered once for every level up to its own. An entry's bits share a block."""
+    key, below = enumerate_lists(level_of(counts))
+    blocks = np.zeros(len(key) * bits_per_entry // 64 + 1, np.uint64)
+    np.bitwise_or.at(blocks, *_slots(keys[key], below + 1, len(blocks)))
+    return blocks
+
+
+def probe_levels(keys: np.ndarray, blocks: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Probe level after level until one is missing. The result is never too low, and rarely too high.
+
+    ``blocks`` may hold many filters end to end; ``starts`` and ``sizes`` tell where that of each key lies.
+    """
+    found, climbing = np.zeros(len(keys), np.uint8), np.arange(len(keys))
+    for level in range(1, 65):
+        block, bits = _slots(keys[climbing], level, sizes[climbing].view(np.uint64))
+        climbing = climbing[blocks[starts[climbing] + block] & bits == bits]
+        if not len(climbing):
+            break
+        found[climbing] = level
+    return found

@@ -42,15 +42,14 @@ def packed_like(values: np.ndarray, column: pa.ChunkedArray, dtype: type) -> pa.
     return packed(values, offsets_of(pc.binary_length(column).to_numpy() // np.dtype(dtype).itemsize))
 
 
-def shard_ranges(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shards that sorted hashes fall into, and the offsets of their ranges."""
-    shard = ((hashes >> 32) * shards >> 32).astype(np.int32)
-    offsets = run_offsets(shard)
-    return shard[offsets[:-1]], offsets
+def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Which of so many equal, consecutive ranges each hash falls into."""
+    return ((hashes >> 32) * shards >> 32).astype(np.int32)
 
 
 def by_shard(hashes: np.ndarray, shards: int, chunk: int = 0, **values: np.ndarray) -> pa.Table:
     """Rows of ``chunk``, ``shard`` and the packed values that belong to the shard's part of the sorted hashes."""
-    shard, offsets = shard_ranges(hashes, shards)
+    offsets = run_offsets(shard_of(hashes, shards))
+    shard = shard_of(hashes[offsets[:-1]], shards)
     columns = {name: packed(array, offsets) for name, array in values.items()}
     return pa.table({"chunk": np.full(len(shard), chunk, np.int32), "shard": shard, **columns})

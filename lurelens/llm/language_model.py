@@ -10,8 +10,9 @@ context of a first word. A null text is empty, and has just that mark.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +22,15 @@ from pyspark.sql import functions as F
 from lurelens.limits import Limit
 from lurelens.llm.arrays import chain, enumerate_lists, run_offsets
 from lurelens.llm.batches import per_text, piece_bounds, records
-from lurelens.llm.bloom import LogFrequencyFilter, count_at
-from lurelens.llm.exchange import CHUNK_BYTES, by_shard, chunk_count, packed_like, shard_ranges, unpacked
+from lurelens.llm.bloom import count_at, filter_blocks, probe_levels
+from lurelens.llm.exchange import CHUNK_BYTES, by_shard, chunk_count, packed_like, shard_of, unpacked
 from lurelens.llm.words import Words
 from lurelens.sources.scratch import materialize, materialize_measured
 
 # Bytes of a model that may be broadcast; every Python worker holds a copy.
 BROADCAST_MODEL_BYTES = Limit("spark.lurelens.broadcastModelBytes", 192 << 20)
 
-_SHARD_SCHEMA = "shard int, blocks binary, top_level int, words binary, counts binary, tokens bigint"
+_SHARD_SCHEMA = "shard int, blocks binary, words binary, counts binary, tokens bigint"
 _SCORES_SQL = "struct<n_tokens bigint, n_known bigint, unigram_score double, score double>"
 _END = 1
 
@@ -58,38 +59,37 @@ class _Ngrams:
         return keys[offsets[:-1]], np.diff(offsets)
 
 
-@dataclass(frozen=True)
-class _Shard:
-    """The filter of one range of keys, and the exact counts of the single tokens in that range."""
-
-    levels: LogFrequencyFilter
-    words: np.ndarray
-    counts: np.ndarray
+def _load_shards(rows: Iterable[Mapping], shards: int) -> tuple[np.ndarray, ...]:
+    """Stored shards as the arrays that ``_answer`` takes. Missing shards share a first block, which is empty."""
+    blocks, starts, sizes, vocabularies = bytearray(8), np.zeros(shards, np.int64), np.ones(shards, np.int64), []
+    for row in rows:
+        starts[row["shard"]], sizes[row["shard"]] = len(blocks) // 8, len(row["blocks"]) // 8
+        blocks += row["blocks"]
+        vocabularies.append((row["shard"], row["words"], row["counts"]))
+    # A last word above all others, with the count 0, ends every search.
+    _, words, counts = zip(*sorted(vocabularies), (shards, b"\xff" * 8, bytes(8)))
+    words, counts = np.frombuffer(b"".join(words), np.uint64), np.frombuffer(b"".join(counts), np.int64)
+    return np.frombuffer(blocks, np.uint64), starts, sizes, words, counts
 
-    @classmethod
-    def from_row(cls, row: dict) -> _Shard:
-        levels = LogFrequencyFilter(np.frombuffer(row["blocks"], np.uint64), row["top_level"])
-        return cls(levels, np.frombuffer(row["words"], np.uint64), np.frombuffer(row["counts"], np.int64))
 
-    def answer(self, keys: np.ndarray) -> np.ndarray:
-        answers = np.zeros(len(keys), _ANSWER)
-        answers["level"] = self.levels.levels(keys)
-        if len(self.words):
-            asked = np.flatnonzero(keys & 1)
-            place = np.searchsorted(self.words, keys[asked]).clip(max=len(self.words) - 1)
-            answers["count"][asked] = self.counts[place] * (self.words[place] == keys[asked])
-        return answers
+def _answer(loaded: tuple[np.ndarray, ...], keys: np.ndarray) -> np.ndarray:
+    blocks, starts, sizes, words, counts = loaded
+    answers, shard = np.zeros(len(keys), _ANSWER), shard_of(keys, len(starts))
+    answers["level"] = probe_levels(keys, blocks, starts[shard], sizes[shard])
+    asked = np.flatnonzero(keys & 1)
+    place = np.searchsorted(words, keys[asked])
+    answers["count"][asked] = counts[place] * (words[place] == keys[asked])
+    return answers
 
 
 def _build_shard(parts: pa.Table, bits_per_entry: int) -> pa.Table:
     keys, codes = np.unique(unpacked(parts["keys"], np.uint64), return_inverse=True)
     counts = np.bincount(codes, unpacked(parts["counts"], np.uint32)).astype(np.int64)
-    levels, is_word = LogFrequencyFilter.of(keys, counts, bits_per_entry), keys & 1 == 1
+    is_word = keys & 1 == 1
     return pa.table(
         {
             "shard": parts["shard"][:1],
-            "blocks": [levels.blocks.tobytes()],
-            "top_level": np.array([levels.top_level], np.int32),
+            "blocks": [filter_blocks(keys, counts, bits_per_entry).tobytes()],
             "words": [keys[is_word].tobytes()],
             "counts": [counts[is_word].tobytes()],
             "tokens": [counts[is_word].sum()],
@@ -183,19 +183,9 @@ class NgramModel:
         return (self._score_by_broadcast(docs) if fits else self._score_by_shuffle(docs)).select("doc_id", "scores.*")
 
     def _score_by_broadcast(self, docs: DataFrame) -> DataFrame:
-        shards, smoothing = self.shards, self.smoothing
-        filters = {row["shard"]: row.asDict() for row in self.table.toLocalIterator()}
-        shared = docs.sparkSession.sparkContext.broadcast(filters)
-
-        def answer(keys: np.ndarray) -> np.ndarray:
-            answers = np.zeros(len(keys), _ANSWER)
-            numbers, offsets = shard_ranges(keys, shards)
-            for number, start, end in zip(numbers.tolist(), offsets, offsets[1:]):
-                if number in shared.value:
-                    answers[start:end] = _Shard.from_row(shared.value[number]).answer(keys[start:end])
-            return answers
-
-        return docs.withColumn("scores", per_text(lambda texts: smoothing.scores(texts, answer), _SCORES_SQL))
+        shared = docs.sparkSession.sparkContext.broadcast(_load_shards(self.table.toLocalIterator(), self.shards))
+        kernel = partial(self.smoothing.scores, answer=lambda keys: _answer(shared.value, keys))
+        return docs.withColumn("scores", per_text(kernel, _SCORES_SQL))
 
     def _score_by_shuffle(self, docs: DataFrame) -> DataFrame:
         shards, smoothing = self.shards, self.smoothing
@@ -205,8 +195,8 @@ class NgramModel:
             return by_shard(keys, shards, chunk["chunk"][0].as_py(), keys=keys)
 
         def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-            keys = unpacked(requests["keys"], np.uint64)
-            found = _Shard.from_row(shard.to_pylist()[0]).answer(keys) if len(shard) else np.zeros(len(keys), _ANSWER)
+            alone = _load_shards([row | {"shard": 0} for row in shard.to_pylist()], shards=1)
+            found = _answer(alone, unpacked(requests["keys"], np.uint64))
             answers = packed_like(found, requests["keys"], np.uint64)
             return requests.select(["chunk", "shard"]).append_column("answers", answers)
 
