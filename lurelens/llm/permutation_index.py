@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lurelens.functions.vectors import uniform_draw
 from lurelens.limits import Limit
 from lurelens.llm.arrays import offsets_of
 from lurelens.llm.exchange import packed, unpacked
@@ -86,6 +87,16 @@ def _rerank(query: np.ndarray, vectors: np.ndarray, ranking: np.ndarray, k: int,
     return list(zip(distances.tolist(), rows.tolist()))
 
 
+def _draw_pivots(rows: DataFrame, count: int, seed: int) -> np.ndarray:
+    """At most ``count`` distinct random vectors of the commonest length. Only a few times as many are shuffled."""
+    widths = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width")
+    width, population = widths.first() or (0, 1)
+    fitting = rows.where(F.size("vector") == width)
+    thinned = fitting.where(uniform_draw(F.struct("vec_id", "vector"), seed) <= 2 * count / population)
+    distinct = (fitting if thinned.isEmpty() else thinned).select("vector").distinct()
+    return _matrix(distinct.orderBy(F.xxhash64("vector")).limit(count).toArrow()["vector"], width)
+
+
 def _with_permutations(rows: DataFrame, pivots: np.ndarray, length: int) -> tuple[DataFrame, int]:
     """The stored rows that are as wide as the pivots, with their ``permutation``, and how many shards they fill."""
 
@@ -119,10 +130,7 @@ class PermutationIndex:
         if not 0 < length <= pivots <= 1 << 16:
             raise ValueError("permutations need from 1 to all of at most 65,536 pivots")
         rows = _usable(vectors)
-        widths = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").take(1)
-        width = widths[0]["width"] if widths else 0
-        distinct = rows.where(F.size("vector") == width).select("vector").distinct()
-        drawn = _matrix(distinct.orderBy(F.xxhash64(F.lit(seed), "vector")).limit(pivots).toArrow()["vector"], width)
+        drawn = _draw_pivots(rows, pivots, seed)
         length = min(length, len(drawn))
         return cls(drawn, length, *_with_permutations(rows, drawn, length))
 
@@ -156,7 +164,8 @@ class PermutationIndex:
         tasks = min(2 * blocks * self.shards, 8 * int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         asked = asked.select("*", one_of(blocks).alias("block"), all_of(self.shards).alias("shard"))
         indexed = self.entries.select("*", all_of(blocks).alias("block"), one_of(self.shards).alias("shard"))
-        asked, indexed = (rows.repartition(tasks, "block", "shard").groupBy("block", "shard") for rows in (asked, indexed))
+        meeting = ["block", "shard"]
+        asked, indexed = (rows.repartition(tasks, *meeting).groupBy(*meeting) for rows in (asked, indexed))
         hits = asked.cogroup(indexed).applyInArrow(search_shard, "query_id bigint, vec_id bigint, distance double")
         best = top_rows(hits, ["query_id"], ["distance", "vec_id"], k, "rank")
         return best.select("query_id", "rank", "vec_id", "distance")
