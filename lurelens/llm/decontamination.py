@@ -4,7 +4,7 @@ A window of each item's length slides over every document word by word. Windows
 radius of an item's are candidates, and their exact weighted Jaccard similarity on word shingles decides. Shingles are
 weighted by their inverse frequency among the items, so wording that many questions share proves little.
 
-The benchmark is broadcast, in slices of bounded size if it is large, and documents are never shuffled.
+The benchmark is broadcast, in slices of bounded size if it is large, and documents are searched where they lie.
 """
 
 from __future__ import annotations
@@ -15,17 +15,18 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurelens.limits import BROADCAST_NUMBERS
 from lurelens.llm.arrays import enumerate_lists, offsets_of
 from lurelens.llm.batches import broadcast_model, lists_by_owner, per_text
-from lurelens.llm.documents import pack, unpack
+from lurelens.llm.documents import pack, text_digest, unpack
 from lurelens.llm.simhash import HammingIndex, window_fingerprints
 from lurelens.llm.words import Words
-from lurelens.operators.lookup import look_up
-from lurelens.sources.scratch import materialize, materialize_measured
+from lurelens.operators.lookup import look_up, salted_join
+from lurelens.sources.scratch import materialize, materialize_counted, materialize_measured
+from lurelens.sources.tables import empty_table
 
 _MATCHES_SQL = "array<struct<item_id bigint, similarity double, first_word bigint, end_word bigint>>"
 _MATCH = pa.struct(dict(item_id=pa.int64(), similarity=pa.float64(), first_word=pa.int64(), end_word=pa.int64()))
@@ -131,7 +132,7 @@ def _weighted_items(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
 
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
     items = items.withColumn("shingles", F.array_distinct(per_text(whole_shingles, "array<bigint>")))
-    items, count = materialize_measured(items.where("size(shingles) > 0"), F.count("*"))
+    items, count = materialize_counted(items.where("size(shingles) > 0"))
     items = items.withColumn("item", F.xxhash64("item_id", "text"))
     uses = items.select("item", F.explode("shingles").alias("shingle"))
     weight = F.log1p(count / F.count("*")) / F.log1p(F.lit(count))
@@ -140,21 +141,24 @@ def _weighted_items(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     return items.drop("shingles").join(uses.groupBy("item").agg(weights), "item")
 
 
-def _matches_in(items: DataFrame, rule: MatchRule) -> Column:
+def _contaminated_texts(docs: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame:
+    """The ``digest`` and ``matches`` of each distinct text that holds any of a slice of the items."""
     shared = broadcast_model(items.sparkSession, BenchmarkSlice(items.toArrow(), rule))
-    return per_text(lambda texts: shared.value.search(texts), _MATCHES_SQL, "document.text")
+    searched = docs.select("text", per_text(lambda texts: shared.value.search(texts), _MATCHES_SQL).alias("matches"))
+    found = materialize(searched.where("size(matches) > 0").select(text_digest(), "matches").dropDuplicates(["digest"]))
+    shared.unpersist()
+    return found
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
+    """``_contaminated_texts`` for the whole benchmark. The corpus is read once for each slice."""
     numbers = F.sum(3 * F.size("weights") + HammingIndex.entries_per_fingerprint(rule.radius))
     items, numbers = materialize_measured(_weighted_items(benchmark, rule), numbers)
-    slices = (numbers or 0) // BROADCAST_NUMBERS.of(items) + 1
-    items = items.withColumn("slice", F.pmod("item", F.lit(slices)))
-    found = pack(docs, F.array().cast(_MATCHES_SQL).alias("matches"))
-    for done, (number,) in enumerate(items.select("slice").distinct().collect()):
-        found = materialize(found) if done else found
-        found = found.withColumn("matches", F.concat("matches", _matches_in(items.where(f"slice = {number}"), rule)))
-    return found
+    items = items.withColumn("slice", F.pmod("item", F.lit((numbers or 0) // BROADCAST_NUMBERS.of(items) + 1)))
+    found = empty_table(docs.sparkSession, f"digest binary, matches {_MATCHES_SQL}")
+    for (number,) in items.select("slice").distinct().collect():
+        found = found.union(_contaminated_texts(docs, items.where(f"slice = {number}"), rule))
+    return found.groupBy("digest").agg(F.sort_array(F.flatten(F.collect_list("matches"))).alias("matches"))
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
@@ -164,9 +168,12 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, rule: MatchRule
     punctuation are ignored. Null and empty texts match nothing, nor do items with fewer words than a shingle. Repeated
     items count once, and an item without an id is reported without one.
     """
-    return _search(docs, benchmark, rule).select("document.doc_id", F.sort_array("matches").alias("matches"))
+    rows = materialize(docs.select("doc_id", text_digest()))
+    found = salted_join(rows, _search(docs, benchmark, rule), ["digest"], spread_by=["doc_id"], how="left")
+    return found.selectExpr("doc_id", "coalesce(matches, array()) AS matches")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
     """The rows, with all their columns, in which ``find_benchmark_items`` finds nothing."""
-    return unpack(_search(docs, benchmark, rule).where("size(matches) = 0"))
+    contaminated = _search(docs, benchmark, rule).select("digest")
+    return unpack(look_up(pack(docs, text_digest()), contaminated, "digest", "left_anti"))

@@ -1,4 +1,4 @@
-"""Carrying a caller's columns through an operator without their names meeting the operator's own."""
+"""Naming documents by their text, and carrying a caller's columns past an operator's own whatever their names."""
 
 from __future__ import annotations
 
@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def text_digest() -> Column:
+    """128 bits that stand for a row's text; null and empty texts have the same."""
+    return F.substring(F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)), 1, 16).alias("digest")
+
+
 def pack(docs: DataFrame, *columns: Column | str) -> DataFrame:
     """Each whole row as the struct ``document``, followed by the given columns."""
     return docs.select(F.struct("*").alias("document"), *columns)

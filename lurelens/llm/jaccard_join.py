@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurelens.limits import Limit
-from lurelens.llm.documents import pack, unpack
+from lurelens.llm.documents import pack, text_digest, unpack
 from lurelens.llm.exchange import CHUNK_BYTES, chunk_count
-from lurelens.llm.shingle_sets import LinkRule, shingle_sets, text_digest
+from lurelens.llm.shingle_sets import LinkRule, shingle_sets
 from lurelens.llm.token_groups import GROUP_SQL, TokenGroup
 from lurelens.operators.graphs import connected_components, smallest_reachable
 from lurelens.operators.lookup import look_up, salted_join

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurelens.llm.arrays import equal_entries
+from lurelens.llm.arrays import distinct_pairs, equal_entries
 from lurelens.llm.batches import lists_by_owner, per_text, records
 from lurelens.llm.words import ALPHANUMERIC, Words
 
@@ -133,7 +133,7 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: pd.Index) -> pd.Series:
         words = Words.of(texts, ALPHANUMERIC)
         codes = vocabulary.get_indexer(words.hashes)
         hits = np.flatnonzero(codes >= 0)
-        text, code = np.divmod(np.unique(words.text_of(hits) * len(vocabulary) + codes[hits]), len(vocabulary))
+        text, code = distinct_pairs(words.text_of(hits), codes[hits])
         return lists_by_owner(text, len(texts), pa.array(code))
 
     # One more code, which every document has, counts the documents.

@@ -14,11 +14,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurelens.llm.arrays import enumerate_lists, offsets_of, run_offsets
+from lurelens.llm.arrays import distinct_pairs, enumerate_lists, offsets_of
 from lurelens.llm.batches import lists_by_owner
+from lurelens.llm.documents import text_digest
 from lurelens.llm.exchange import by_shard, packed, packed_like, unpacked
 from lurelens.llm.words import Words
 
@@ -48,11 +49,6 @@ class LinkRule:
         return 100 * overlap >= self.percent * (size + other_size - overlap)
 
 
-def text_digest() -> Column:
-    """128 bits that stand for a text; null and empty texts have the same."""
-    return F.substring(F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)), 1, 16).alias("digest")
-
-
 def _unique_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.record_batch({"text": batch["text"].fill_null("").unique()})
@@ -62,9 +58,7 @@ def _incidence(chunk: pa.Table, rule: LinkRule) -> tuple[np.ndarray, np.ndarray,
     """A chunk's sorted distinct shingles, and the distinct pairs of a text and the index of a shingle."""
     text, shingles = Words.of(chunk["text"]).shingles(rule.shingle_words)
     tokens, codes = np.unique(shingles, return_inverse=True)
-    pairs = np.sort(text << 32 | codes)
-    pairs = pairs[run_offsets(pairs)[:-1]]
-    return tokens, pairs >> 32, pairs & _LOW_HALF
+    return tokens, *distinct_pairs(text, codes)
 
 
 def _frequency_classes(requests: pa.Table) -> pa.Table:
