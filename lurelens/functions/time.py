@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 LOG_TIME_FORMAT = "d/MMM/yyyy:HH:mm:ss Z"
 DAY_SECONDS = 86_400
 
-# The time parser alone would also take longer days and signed years.
-_LOG_TIME_SHAPE = "^[0-9]{1,2}/[A-Za-z]{3}/[0-9]{4}:"
-
 # Epoch seconds of the years 1 to 9999; the time parser also takes year 0.
 _CALENDAR = (-62_135_596_800, 253_402_300_799)
 
 
 def parse_log_time(text: Column) -> Column:
     """Read a time such as ``05/Feb/2026:10:04:59 +0100``; null if it is malformed or does not exist."""
-    return F.try_to_timestamp(F.when(text.rlike(_LOG_TIME_SHAPE), text), F.lit(LOG_TIME_FORMAT))
+    # The parser alone would also take longer days and years.
+    day_end = F.instr(text, "/")
+    in_shape = (day_end <= len("05/")) & (F.instr(text, ":") - day_end == len("Feb/2026:"))
+    return F.when(in_shape, F.try_to_timestamp(text, F.lit(LOG_TIME_FORMAT)))
 
 
 def is_calendar_time(ts: Column | str) -> Column:

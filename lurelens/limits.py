@@ -38,6 +38,9 @@ TASK_ROWS = Limit("spark.lurelens.taskRows", 1_000_000)
 # Stored bytes per task of costly work, such as comparing vectors.
 TASK_BYTES = Limit("spark.lurelens.taskBytes", 16 << 20)
 
+# Stored bytes below which starting a stage costs more than sharing the work saves.
+TINY_BYTES = Limit("spark.lurelens.tinyBytes", 64 << 10)
+
 # Narrow rows that may be broadcast for a join.
 BROADCAST_ROWS = Limit("spark.lurelens.broadcastRows", 500_000)
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 
 from lurelens.operators.features import SCORING_FEATURES, FeatureSpace, OnMissing
 from lurelens.operators.profiles import cluster_path_hits, top_paths
+from lurelens.operators.relational import unshuffled_if_tiny
 from lurelens.operators.scoring import ExemplarIndex, SavedIndex
 from lurelens.operators.windows import SCORING_WINDOWS, WINDOW_KEY, join_windows
 from lurelens.session import concurrently
@@ -62,7 +63,7 @@ class TrafficModel:
         def new_vectors() -> DataFrame:
             seen = self.exemplars if during is None else self.exemplars.where(during)
             unseen = join_windows(slices, seen.select(*WINDOW_KEY), "left_anti")
-            return materialize(self.space.transform(unseen, on_missing))
+            return unshuffled_if_tiny(materialize(self.space.transform(unseen, on_missing)))
 
         index, vectors = concurrently(slices.sparkSession, [lambda: self.index, new_vectors])
         return index.nearest(vectors)

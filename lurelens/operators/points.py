@@ -9,8 +9,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurelens.operators.ordering import in_bands
 from lurelens.operators.windows import WINDOW_ORDER
+from lurelens.sources.scratch import materialize_counted
 
 
 @dataclass(frozen=True)
@@ -37,4 +37,6 @@ def distinct_points(
     earliest = F.min(F.struct(*WINDOW_ORDER, *carry, "vector")).alias("earliest")
     collapsed = vectors.groupBy("fingerprint", *apart).agg(F.count("*").alias("copies"), earliest)
     collapsed = collapsed.select("fingerprint", *apart, "copies", "earliest.*")
-    return Points(in_bands(collapsed, WINDOW_ORDER).selectExpr("ordinal AS id", *collapsed.columns), width)
+    numbered = collapsed.orderBy(*WINDOW_ORDER).selectExpr("monotonically_increasing_id() AS id", "*")
+    rows, count = materialize_counted(numbered)
+    return Points(rows, width, count)

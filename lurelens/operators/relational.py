@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lurelens.limits import BROADCAST_ROWS, LIST_REQUESTS, TASK_BYTES
+from lurelens.limits import BROADCAST_ROWS, LIST_REQUESTS, TASK_BYTES, TINY_BYTES
 from lurelens.operators.lookup import salted_join
 from lurelens.sources.scratch import materialize_counted
 
@@ -78,6 +78,11 @@ def _stored_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < _UNKNOWN_BYTES)
 
 
+def unshuffled_if_tiny(stored: DataFrame) -> DataFrame:
+    """Read a stored table of a few kilobytes as one partition, which Spark groups and sorts without further stages."""
+    return stored.coalesce(1) if _stored_bytes(stored) < TINY_BYTES.of(stored) else stored
+
+
 def across_cores(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Shuffle before costly work, which adaptive execution would merge into too few tasks.
 

@@ -19,7 +19,7 @@ from lurelens.functions.time import floor_time
 from lurelens.limits import LIST_REQUESTS
 from lurelens.operators.lookup import look_up
 from lurelens.operators.ordering import UNSLICED, split_heavy_groups
-from lurelens.operators.relational import broadcast_if_small
+from lurelens.operators.relational import broadcast_if_small, unshuffled_if_tiny
 from lurelens.operators.requests import with_sequence
 from lurelens.sources.scratch import materialize, materialize_counted, passing_table
 
@@ -166,7 +166,7 @@ def window_slices(requests: DataFrame, kind: WindowKind = SCORING_WINDOWS, parse
     """
     requests = kind.requests_in_windows(requests)
     with nullcontext(requests) if parsed else passing_table(requests) as stored:
-        return _slices_of(stored, kind)
+        return _slices_of(unshuffled_if_tiny(stored), kind)
 
 
 def _slices_of(requests: DataFrame, kind: WindowKind) -> DataFrame:
@@ -176,7 +176,7 @@ def _slices_of(requests: DataFrame, kind: WindowKind) -> DataFrame:
 
     def stored(windows: DataFrame, *extra: str) -> DataFrame:
         lists = [f"ordered.{LISTS[name]} AS {name}" for name in kind.lists]
-        return materialize(windows.selectExpr("*", *extra, *lists).drop("ordered"))
+        return unshuffled_if_tiny(materialize(windows.selectExpr("*", *extra, *lists).drop("ordered")))
 
     # The two kinds are stored apart under constant marks, so that a filter on ``sliced`` prunes whole plans.
     whole = ordinary.groupBy(*WINDOW_KEY).agg(*kind.counters("bigint(size(collect_set({})))"), ordered)

@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Batch jobs need throughput rather than short pauses, and they generate many classes.
+_THROUGHPUT_JVM = "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:+UseTransparentHugePages"
+
 # These settings only affect speed and memory; results are the same in any session and any session time zone.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,9 +24,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",  # Lets all sessions and stream batches share compiled code.
     "spark.sql.parquet.columnarReaderBatchSize": "256",  # One row can list thousands of requests.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.driver.defaultJavaOptions": _THROUGHPUT_JVM,
+    "spark.executor.defaultJavaOptions": _THROUGHPUT_JVM,
 }
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lurelens.functions.text import drop_invalid_utf8
 from lurelens.operators.lookup import look_up
+from lurelens.operators.relational import unshuffled_if_tiny
 from lurelens.sources.scratch import materialize
 from lurelens.sources.tables import Paths, as_list, is_parquet, read_for_parsing
 
@@ -24,7 +25,7 @@ def number_in_file_order(rows: DataFrame, name: str, first_id: int = 0) -> DataF
     The files are scanned once and stored, because another scan may split them elsewhere. Only the row counts of
     the splits are put in order.
     """
-    rows = materialize(rows.withColumn("scan_no", F.monotonically_increasing_id()))
+    rows = unshuffled_if_tiny(materialize(rows.withColumn("scan_no", F.monotonically_increasing_id())))
     split = ["log_name", "split_start"]
     sizes = rows.groupBy(*split).agg(F.count("*").alias("size"), F.min("scan_no").alias("first_scan_no"))
     before = F.sum("size").over(Window.orderBy(*split)) - F.col("size")

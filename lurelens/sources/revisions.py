@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lurelens.operators.lookup import look_up
+from lurelens.operators.relational import unshuffled_if_tiny
 from lurelens.sources import filesystem
 from lurelens.sources.tables import empty_table
 
@@ -159,7 +160,7 @@ class RevisionTable:
         if not commits:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.format(self.format).option("basePath", f"{self.root}/data")
-        rows = reader.schema(self.schema).load([self.folder(commit) for commit in commits])
+        rows = unshuffled_if_tiny(reader.schema(self.schema).load([self.folder(commit) for commit in commits]))
         if period is not None:
             rows = rows.where(period.holds(self.time))
         if self.key and len(commits) > 1:

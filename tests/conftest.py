@@ -52,6 +52,7 @@ def tight(spark) -> SparkSession:
         limits.SLICE_ROWS: 20,
         limits.SALT_ROWS: 20,
         limits.TASK_ROWS: 150,
+        limits.TINY_BYTES: 0,
         limits.BROADCAST_ROWS: 1,
         limits.BROADCAST_NUMBERS: 1,
         limits.BLOCK_VECTORS: 40,

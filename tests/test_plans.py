@@ -10,6 +10,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from lurelens.limits import TINY_BYTES
 from lurelens.operators.features import SCORING_FEATURES, FeatureSpace
 from lurelens.operators.neighbours import best_hits
 from lurelens.operators.profiles import cluster_path_hits, top_paths
@@ -32,7 +33,10 @@ def plan_of(capsys):
 
 @pytest.fixture(scope="module")
 def slices(spark) -> DataFrame:
-    return window_slices(parsed(spark, scenario.TRAINING_LINES))
+    """A few windows that are planned as if they were many."""
+    session = spark.newSession()
+    session.conf.set(TINY_BYTES.setting, 0)
+    return window_slices(parsed(session, scenario.TRAINING_LINES))
 
 
 def test_parsing_matches_each_line_once_and_skips_what_is_not_needed(spark, plan_of):
