@@ -8,6 +8,7 @@ an ambiguous word counts only if it recurs. Labels are per document, and trainin
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from lurelens.llm.adam import Adam, Parameters
 from lurelens.llm.arrays import enumerate_lists, run_offsets
 from lurelens.llm.batches import per_text, piece_bounds
 from lurelens.llm.recurrent import Pass, initial_parameters, sigmoid
-from lurelens.llm.word_inputs import Spelled, evidence
+from lurelens.llm.word_inputs import Spelled, add_counts, evidence
 from lurelens.sources.scratch import materialize
 
 _WINDOW_WORDS = 32
@@ -88,9 +89,8 @@ class ToxicityModel:
             return cls([pd.Index([], np.uint64)] * 2, [first_axis[:0]] * 2, parameters)
 
         pieces = list(piece_bounds(texts))
-        counts = zip(*(Spelled.of(texts[piece]).label_counts(labels[piece]) for piece in pieces))
-        telling = [evidence(pd.concat(parts).groupby(level=0).sum(), labels.mean()) for parts in counts]
-        telling = [values.nlargest(training.features) for values in telling]
+        counts = reduce(add_counts, (Spelled.of(texts[piece]).label_counts(labels[piece]) for piece in pieces))
+        telling = [evidence(channel, labels.mean()).nlargest(training.features) for channel in counts]
         strongest = max(values.to_numpy().max(initial=1e-9) for values in telling)
         trust = [values.to_numpy(np.float32)[:, None] / np.float32(strongest) for values in telling]
         embeddings = [scale * own * first_axis for scale, own in zip(_STARTING_SCALES, trust)]

@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from lurelens.llm.arrays import enumerate_lists, hash_spans, offsets_of, run_offsets
+from lurelens.llm.arrays import distinct_pairs, enumerate_lists, hash_spans, offsets_of
 from lurelens.llm.words import Words
 
 # Runs of these many bytes are taken anywhere in a word, and runs of any length up to the last at its beginning.
@@ -80,21 +80,20 @@ class Spelled:
 
     def label_counts(self, labels: np.ndarray) -> list[pd.DataFrame]:
         """Per channel, in how many ``texts`` and in how many ``toxic`` ones each feature occurs."""
-        text, word = _distinct_pairs(np.repeat(np.arange(len(labels)), np.diff(self.offsets)), self.codes)
+        text, word = distinct_pairs(np.repeat(np.arange(len(labels)), np.diff(self.offsets)), self.codes)
         tables = []
         for channel in self.channels:
             codes, features = pd.factorize(channel.values)
             owner, code = FeatureLists(channel.offsets, codes).of(word)
-            holder, code = _distinct_pairs(text[owner], code)
+            holder, code = distinct_pairs(text[owner], code)
             counts = {"texts": np.bincount(code), "toxic": np.bincount(code, labels[holder])}
-            tables.append(pd.DataFrame(counts, features))
+            tables.append(pd.DataFrame(counts, features, dtype=np.float32).sort_index())
         return tables
 
 
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(left << 32 | right)
-    pairs = pairs[run_offsets(pairs)[:-1]]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+def add_counts(first: Sequence[pd.DataFrame], second: Sequence[pd.DataFrame]) -> list[pd.DataFrame]:
+    """The sum of two results of ``label_counts``."""
+    return [left.add(right, fill_value=0) for left, right in zip(first, second)]
 
 
 def evidence(counts: pd.DataFrame, toxic_share: float) -> pd.Series:
