@@ -30,7 +30,10 @@ from lurelens.sources.tables import empty_table
 
 _MATCHES_SQL = "array<struct<item_id bigint, similarity double, first_word bigint, end_word bigint>>"
 _MATCH = pa.struct(dict(item_id=pa.int64(), similarity=pa.float64(), first_word=pa.int64(), end_word=pa.int64()))
-_WINDOWS_AT_ONCE = 1 << 14
+
+# A text may consist of nothing but items, so its windows are listed, and then looked up, this many at a time.
+_WINDOWS_LISTED = 1 << 21
+_WINDOWS_AT_ONCE = 1 << 11
 
 
 @dataclass(frozen=True)
@@ -49,7 +52,7 @@ class BenchmarkSlice:
         words = Words.folded(items["text"].combine_chunks())
         self.rule = rule
         self.item_ids = items["item_id"].to_pylist()
-        self.sizes = words.counts
+        self.sizes, self.distinct_sizes = words.counts, sorted(set(words.counts.tolist()))
         weights = items["weights"].combine_chunks()
         known, first = np.unique(weights.keys.to_numpy().view(np.uint64), return_index=True)
         self.known, self.weights = pd.Index(known), weights.items.to_numpy()[first]
@@ -61,34 +64,40 @@ class BenchmarkSlice:
         fingerprints = window_fingerprints(words.hashes, words.offsets[:-1], words.offsets[1:])
         self.index = HammingIndex.of(fingerprints, rule.radius)
 
-    def _windows(self, words: Words, codes: np.ndarray) -> np.ndarray:
-        """Rows of start, end and item size, by start. A text that is shorter than an item is one window.
+    def _windows(self, words: Words, known: np.ndarray, first: int, last: int) -> np.ndarray:
+        """Rows of start, end and item size, by start from ``first`` up to ``last``. A short text is one window.
 
         A window's similarity to any item is at most the share of its shingles that occur in the benchmark at all,
-        so windows in which that share is too small need no fingerprint.
+        which ``known`` counts cumulatively, so windows in which that share is too small need no fingerprint.
         """
-        known = offsets_of(codes >= 0).astype(np.int32)
-        overlap, counts, windows = self.rule.shingle_words - 1, words.counts, []
-        for size in np.unique(self.sizes).tolist():
+        overlap, windows = self.rule.shingle_words - 1, []
+        texts = np.arange(*np.searchsorted(words.offsets[:-1], [first, last]))
+        counts = words.offsets[texts + 1] - words.offsets[texts]
+        for size in self.distinct_sizes:
             span = size - overlap
-            starts = np.flatnonzero(known[span:] - known[:-span] >= max(1, int(self.rule.min_similarity * span)))
+            stretch = known[first : last + span]
+            starts = first + np.flatnonzero(stretch[span:] - stretch[:-span] >= int(self.rule.min_similarity * span))
             starts = starts[starts + size <= words.offsets[words.text_of(starts) + 1]]
-            short = np.flatnonzero((counts < size) & (counts > overlap))
+            short = texts[(counts < size) & (counts > overlap)]
             ends = np.concatenate([starts + size, words.offsets[short + 1]])
             starts = np.concatenate([starts, words.offsets[short]])
             windows.append(np.column_stack([starts, ends, np.full(len(starts), size)]))
-        windows = np.concatenate(windows)
+        starts, ends, _ = (windows := np.concatenate(windows)).T
+        windows = windows[known[ends - overlap] > known[starts]]
         return windows[np.argsort(windows[:, 0])]
 
     def _candidates(self, words: Words, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Batches of starts, ends and items: every window within the radius of an item of its size."""
-        windows = self._windows(words, codes)
-        for first in range(0, len(windows), _WINDOWS_AT_ONCE):
-            starts, ends, sizes = windows[first : first + _WINDOWS_AT_ONCE].T
-            stretch = words.hashes[starts[0] : ends.max()]
-            window, item = self.index.within_radius(window_fingerprints(stretch, starts - starts[0], ends - starts[0]))
-            fits = sizes[window] == self.sizes[item]
-            yield starts[window[fits]], ends[window[fits]], item[fits]
+        known, step = offsets_of(codes >= 0).astype(np.int32), _WINDOWS_LISTED // len(self.distinct_sizes) + 1
+        for first in range(0, len(codes), step):
+            windows = self._windows(words, known, first, first + step)
+            for done in range(0, len(windows), _WINDOWS_AT_ONCE):
+                starts, ends, sizes = windows[done : done + _WINDOWS_AT_ONCE].T
+                stretch = words.hashes[starts[0] : ends.max()]
+                fingerprints = window_fingerprints(stretch, starts - starts[0], ends - starts[0])
+                window, item = self.index.within_radius(fingerprints)
+                fits = sizes[window] == self.sizes[item]
+                yield starts[window[fits]], ends[window[fits]], item[fits]
 
     def _similarities(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, items: np.ndarray) -> np.ndarray:
         """The weighted Jaccard similarity of each window's and its item's bags of shingles.

@@ -65,6 +65,13 @@ def test_planted_items_are_found_and_shared_wording_is_not_enough(any_session):
     assert in_any_order(drop_contaminated(docs, benchmark).collect()) == in_any_order(clean)
 
 
+def test_a_long_copy_of_the_whole_benchmark_holds_every_item(spark):
+    items = [prose(Random(size), size) for size in range(5, 200)]
+    docs, benchmark = documents(spark, [(1, " ".join(items))]), literal_table(spark, enumerate(items), ITEM_SCHEMA)
+    (found,) = find_benchmark_items(docs, benchmark).collect()
+    assert [match[:2] for match in found.matches] == [(number, 1.0) for number in range(len(items))]
+
+
 def test_empty_tables(spark):
     benchmark = literal_table(spark, [(1, "one two three four")], ITEM_SCHEMA)
     assert find_benchmark_items(documents(spark, []), benchmark).collect() == []
