@@ -34,8 +34,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.default.parallelism": "3",
             SALT_SETTING: "lurelens",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs do not repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
