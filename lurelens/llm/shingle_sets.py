@@ -8,6 +8,7 @@ Kaushik, "A primitive operator for similarity joins in data cleaning", 2006).
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurelens.llm.arrays import distinct_pairs, enumerate_lists, offsets_of
-from lurelens.llm.batches import lists_by_owner
+from lurelens.llm.batches import lists_by_owner, piece_bounds
 from lurelens.llm.documents import text_digest
 from lurelens.llm.exchange import by_shard, packed, packed_like, unpacked
 from lurelens.llm.words import Words
@@ -28,6 +29,7 @@ _SETS_SCHEMA = (
     "typicality double"
 )
 _LOW_HALF = 0xFFFFFFFF
+_TEXTS_REMEMBERED = 100_000
 
 
 @dataclass(frozen=True)
@@ -50,8 +52,17 @@ class LinkRule:
 
 
 def _unique_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out the texts that this task has seen lately."""
+    seen: set[bytes] = set()
     for batch in batches:
-        yield pa.record_batch({"text": batch["text"].fill_null("").unique()})
+        for piece in piece_bounds(batch["text"]):
+            texts = batch["text"][piece].fill_null("")
+            rows = {hashlib.sha256(text.as_buffer()).digest(): row for row, text in enumerate(texts)}
+            fresh = np.array([row for digest, row in rows.items() if digest not in seen], np.int64)
+            yield pa.record_batch({"text": texts.take(fresh)})
+            if len(seen) > _TEXTS_REMEMBERED:
+                seen.clear()
+            seen.update(rows)
 
 
 def _incidence(chunk: pa.Table, rule: LinkRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
