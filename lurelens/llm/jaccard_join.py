@@ -10,8 +10,10 @@ Shingles are compared by their 64-bit hashes. Nothing else is approximate, and n
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,14 +45,27 @@ def _deal(members: DataFrame) -> DataFrame:
     )
 
 
-def _groups(dealt: DataFrame) -> DataFrame:
+def _groups(dealt: DataFrame, *listed: str) -> DataFrame:
+    """The ``group`` of each part of a family, which also holds the ``listed`` columns in the order of its members."""
+
     @F.arrow_udf(GROUP_SQL)
     def with_union(groups: pa.Array) -> pa.Array:
         return pa.array([TokenGroup.of(members.as_py()).as_row() for members in groups])
 
-    members = F.collect_list(F.struct("vertex", "n_shingles", "tokens")).alias("members")
+    members = F.collect_list(F.struct("vertex", "n_shingles", "tokens", *listed)).alias("members")
     gathered = dealt.repartition("family", "part").groupBy("family", "part").agg(members)
-    return gathered.select("family", "part", with_union("members").alias("group"))
+    group = with_union("members")
+    for name in listed:
+        group = group.withField(name, F.col("members")[name])
+    return gathered.select("family", "part", group.alias("group"))
+
+
+def _meetings(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``queries`` and the ``group`` of each pair, and of every group with itself."""
+    asking = groups.selectExpr("family AS query_family", "part AS query_part", "group AS queries")
+    met = salted_join(pairs, asking, ["query_family", "query_part"], spread_by=["family", "part"])
+    met = salted_join(met, groups, ["family", "part"], spread_by=["query_family", "query_part"])
+    return met.select("queries", "group").union(groups.selectExpr("group AS queries", "group"))
 
 
 def _spanning(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,12 +89,8 @@ def _search(groups: DataFrame, pairs: DataFrame, rule: LinkRule, every_link: boo
             if found:
                 yield pa.record_batch([np.concatenate(ends) for ends in zip(*found)], ["src", "dst"])
 
-    asking = groups.selectExpr("family AS query_family", "part AS query_part", "group AS queries")
-    met = salted_join(pairs, asking, ["query_family", "query_part"], spread_by=["family", "part"])
-    met = salted_join(met, groups, ["family", "part"], spread_by=["query_family", "query_part"])
-    meetings = met.select("queries", "group").union(groups.selectExpr("group AS queries", "group"))
     schema = "src bigint, dst bigint" + (", similarity double" if every_link else "")
-    return meetings.mapInArrow(search, schema).where("src != dst")
+    return _meetings(groups, pairs).mapInArrow(search, schema).where("src != dst")
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -123,6 +134,59 @@ def _links(members: DataFrame, rule: LinkRule, every_link: bool) -> DataFrame:
     return _search(materialize(_groups(dealt)), _candidate_pairs(dealt), rule, every_link)
 
 
+def _apart_from(members: DataFrame, cores: DataFrame) -> DataFrame:
+    """Add each member's ``core``, if it has one, and make the members of a core families of their own."""
+    return look_up(members, cores, "vertex", "left").withColumn("family", F.xxhash64("family", "core"))
+
+
+def _cliques(members: DataFrame, rule: LinkRule) -> DataFrame:
+    """Members of large families that all link with each other, as the ``core`` of each ``vertex``.
+
+    Jaccard distance is a metric, so that is true of all that lie within half the linking distance of one member.
+    """
+    dealt = materialize(_deal(members).where("parts > 1"))
+    hubs = materialize(dealt.where("part = 0").groupBy("family").agg(F.max_by("vertex", "typicality").alias("core")))
+    groups = materialize(_groups(dealt))
+    pairs = groups.where("part > 0").selectExpr("family AS query_family", "part AS query_part", "family", "0L AS part")
+    close = _search(groups, pairs, replace(rule, percent=(101 + rule.percent) // 2), every_link=True)
+    spokes = look_up(close.selectExpr("src AS vertex", "dst AS core"), hubs, "core").select("vertex", "core")
+    return spokes.union(hubs.selectExpr("core AS vertex", "core"))
+
+
+def _link_counts(members: DataFrame, rule: LinkRule) -> DataFrame:
+    """The ``partners`` of each ``vertex``: all ``copies`` of the other members it links with. No pair becomes a row."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for meeting in zip(batch["queries"], batch["group"]):
+                sides = [side.as_py() for side in meeting]
+                queries, group = map(TokenGroup.from_row, sides)
+                src, dst, _ = group.search(queries, rule)
+                once = (src < dst) | (queries.vertices[0] != group.vertices[0])
+                src_copies = pd.Series(sides[0]["copies"], queries.vertices).loc[src[once]]
+                dst_copies = pd.Series(sides[1]["copies"], group.vertices).loc[dst[once]]
+                vertices, end = np.unique(np.concatenate([src[once], dst[once]]), return_inverse=True)
+                partners = np.bincount(end, np.concatenate([dst_copies, src_copies])).astype(np.int64)
+                yield pa.record_batch({"vertex": vertices, "partners": partners})
+
+    cliques = materialize_result(members.sparkSession, lambda: _cliques(members, rule))
+    dealt = _deal(_apart_from(members, cliques))
+    meetings = _meetings(materialize(_groups(dealt, "copies", "core")), _candidate_pairs(dealt))
+    undecided = meetings.where("coalesce(queries.core[0] != group.core[0], true)")
+    inside = dealt.where("core IS NOT NULL").select("vertex", "core", "copies")
+    inside = look_up(inside, inside.groupBy("core").agg(F.sum("copies").alias("size")), "core")
+    counted = undecided.mapInArrow(count, "vertex bigint, partners bigint")
+    counted = counted.union(inside.selectExpr("vertex", "size - copies"))
+    return counted.groupBy("vertex").agg(F.sum("partners").alias("partners"))
+
+
+def _with_link_counts(texts: DataFrame, rows: DataFrame, members: DataFrame, rule: LinkRule) -> DataFrame:
+    texts = materialize(texts.join(rows.groupBy("digest").agg(F.count("*").alias("copies")), "digest"))
+    partners = _link_counts(look_up(members, texts.select("vertex", "copies"), "vertex"), rule)
+    n_links = F.expr("if(n_shingles > 0, copies - 1 + coalesce(partners, 0), 0)")
+    return texts.join(partners, "vertex", "left").withColumn("n_links", n_links).drop("copies", "partners")
+
+
 def _prepare(docs: DataFrame, rule: LinkRule) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The ``digest`` of every row, the distinct texts with their smallest ``doc_id``, and the sets that may link."""
     rows = docs.select("doc_id", text_digest(), F.octet_length("text").alias("bytes"))
@@ -133,29 +197,32 @@ def _prepare(docs: DataFrame, rule: LinkRule) -> tuple[DataFrame, DataFrame, Dat
     return rows.drop("bytes"), texts, sets.where("family IS NOT NULL").drop("digest")
 
 
-def _classes(docs: DataFrame, rule: LinkRule) -> DataFrame:
+def _classes(docs: DataFrame, rule: LinkRule, count_links: bool = False) -> DataFrame:
     rows, texts, members = _prepare(docs, rule)
+    if count_links:
+        texts = _with_link_counts(texts, rows, members, rule)
     cores = materialize_result(docs.sparkSession, lambda: _cores(members, rule))
-    members = look_up(members, cores, "vertex", "left").withColumn("family", F.xxhash64("family", "core"))
-    components = _components(_links(members, rule, every_link=False).union(cores))
+    components = _components(_links(_apart_from(members, cores), rule, every_link=False).union(cores))
     texts = texts.join(components, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
     texts = materialize(texts)
     names = texts.groupBy("component").agg(F.min("doc_id").alias("first_id"))
     texts = salted_join(texts.drop("doc_id"), names, ["component"], spread_by=["vertex"])
-    return salted_join(rows, texts, ["digest"], spread_by=["doc_id"]).selectExpr(
-        "doc_id", "digest", "n_shingles", "component", "if(n_shingles > 0, first_id, doc_id) AS component_id"
-    )
+    named = salted_join(rows, texts, ["digest"], spread_by=["doc_id"])
+    return named.selectExpr("*", "if(n_shingles > 0, first_id, doc_id) AS component_id").drop("vertex", "first_id")
 
 
-def similarity_classes(docs: DataFrame, rule: LinkRule = LinkRule()) -> DataFrame:
+def similarity_classes(docs: DataFrame, rule: LinkRule = LinkRule(), count_links: bool = False) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
     Words end at ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle is one shingle. A null,
     empty or blank text has none and is its own component. Rows are linked by their texts alone, so rows that share an
     id may lie in different components. Null ids name no component, which stays null if it has no other id.
+
+    ``count_links`` adds ``n_links``, the exact number of other rows that a row links with, its copies included. That
+    takes a second search, in which a mass of near copies is compared group by group unless they are very close.
     """
-    classes = materialize_result(docs.sparkSession, lambda: _classes(docs, rule))
-    return classes.select("doc_id", "n_shingles", "component_id")
+    classes = materialize_result(docs.sparkSession, lambda: _classes(docs, rule, count_links))
+    return classes.select("doc_id", "n_shingles", "component_id", *(["n_links"] if count_links else []))
 
 
 def similar_pairs(docs: DataFrame, rule: LinkRule = LinkRule()) -> DataFrame:

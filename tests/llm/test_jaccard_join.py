@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -51,6 +52,31 @@ def test_classes_equal_those_of_all_pairs(any_session):
     assert in_any_order(similarity_classes(documents(any_session, rows), RULE).collect()) == in_any_order(expected)
 
 
+def test_link_counts_equal_those_of_all_pairs(any_session):
+    random = Random(4)
+    original = prose(random, 80)
+    mass = [f"{original} {prose(random, random.randint(1, 14))}" for _ in range(60)]
+    rows = corpus() + odd_rows() + list(enumerate(mass + mass[:20], 1000))
+    counts = Counter(end for link in links(rows) for end in link[:2])
+    counted = similarity_classes(documents(any_session, rows), RULE, count_links=True).select("doc_id", "n_links")
+    assert in_any_order(counted.collect()) == in_any_order((row[0], counts[number]) for number, row in enumerate(rows))
+
+
+def test_links_inside_a_mass_of_very_near_copies_are_counted_without_meeting(spark, monkeypatch):
+    session, random, met, meetings = spark.newSession(), Random(3), [], jaccard_join._meetings
+    session.conf.set(jaccard_join.GROUP_MEMBERS.setting, 8)
+
+    def counted(groups, pairs):
+        met.append(pairs.count())
+        return meetings(groups, pairs)
+
+    monkeypatch.setattr(jaccard_join, "_meetings", counted)
+    original = prose(random, 80)
+    docs = documents(session, [(number, f"{original} {prose(random, 2)}") for number in range(800)])
+    assert {row.n_links for row in similarity_classes(docs, RULE, count_links=True).collect()} == {799}
+    assert sum(met) <= 3 * 800 / 8
+
+
 def test_every_link_between_different_texts_is_listed(tight):
     rows = corpus()
     distinct = sorted((doc_id, text) for text, doc_id in {text: doc_id for doc_id, text in reversed(rows)}.items())
@@ -96,3 +122,4 @@ def test_one_row_of_each_class_stays(spark):
 
 def test_an_empty_table_has_no_classes(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
+    assert similarity_classes(documents(spark, []), count_links=True).collect() == []
