@@ -86,12 +86,6 @@ def true_columns(mask: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.nonzero(mask)[1].astype(np.int32))
 
 
-def cosine_distance(similarity: np.ndarray) -> np.ndarray:
-    """Rounded to 9 places, so that equal vectors tie exactly. It is 1 against an all-zero vector."""
-    distance = 1 - similarity
-    return np.clip(distance, 0, 2, out=distance).round(9, out=distance)
-
-
 def in_chunks(blocks: Iterable[pa.Table | pa.Array], partners: int) -> Iterator[pa.Table | pa.Array]:
     """Cut blocks so that a product with ``partners`` vectors stays small."""
     step = max(16, _PRODUCT_ENTRIES // max(partners, 1))

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from lurelens.limits import BLOCK_VECTORS, MAX_CELLS
 from lurelens.operators import blocks
-from lurelens.operators.cells import CELLS_PER_BLOCK, CellGeometry, CellIndex, pivot_similarity
+from lurelens.operators.cells import CELLS_PER_BLOCK, CellGeometry, CellIndex
 from lurelens.operators.lookup import look_up
+from lurelens.operators.metrics import Metric
 from lurelens.operators.relational import top_rows
 from lurelens.sources.scratch import materialize, materialize_counted
 
-# Marks the cells to visit, given their geometry, the queries' unit vectors and one more value per query.
+# Marks the cells to visit, given their geometry, the queries' placed vectors and one more value per query.
 Chooser = Callable[[CellGeometry, np.ndarray, np.ndarray], np.ndarray]
 
 # A cell is crowded from this many blocks on.
@@ -32,33 +33,37 @@ _CROWDED_BLOCKS = 2
 # Children of one cell; Spark cuts a ranking before its shuffle only up to this length.
 _MOST_CHILDREN = 1000
 
-# A child that keeps more of its parent's points than this holds vectors of one direction, which nothing can split.
+# A child that keeps more of its parent's points than this holds vectors at distance 0, which nothing can split.
 _UNSPLIT_SHARE = 0.99
 
 
-def _nearest_child(width: int, children: pa.Table, members: Iterable[pa.Table]) -> Iterator[blocks.Columns]:
+def _nearest_child(
+    width: int, metric: Metric, children: pa.Table, members: Iterable[pa.Table]
+) -> Iterator[blocks.Columns]:
     children = children.sort_by("child")
-    pivots = blocks.directions(children["vector"], width)
+    pivots = metric.place(children["vector"], width)
     for chunk in blocks.in_chunks(members, len(pivots)):
-        similarity = pivot_similarity(blocks.directions(chunk["vector"], width), pivots)
+        similarity = metric.pivot_similarity(metric.place(chunk["vector"], width), pivots)
         child = children["child"].take(similarity.argmax(axis=1))
-        yield {"id": chunk["id"], "child": child, "angle": np.arccos(similarity.max(axis=1))}
+        yield {"id": chunk["id"], "child": child, "extent": metric.extent(similarity.max(axis=1))}
 
 
 def _chosen_children(
-    width: int, choose: Chooser, children: pa.Table, visitors: Iterable[pa.Table]
+    width: int, metric: Metric, choose: Chooser, children: pa.Table, visitors: Iterable[pa.Table]
 ) -> Iterator[blocks.Columns]:
     children = children.sort_by("child")
     radii, sizes = children["radius"].to_numpy(), children["size"].to_numpy()
-    geometry = CellGeometry(blocks.directions(children["vector"], width), radii, sizes)
+    geometry = CellGeometry(metric.place(children["vector"], width), radii, sizes, metric)
     for chunk in blocks.in_chunks(visitors, len(children)):
-        marked = choose(geometry, blocks.directions(chunk["vector"], width), chunk["argument"].to_numpy())
+        marked = choose(geometry, metric.place(chunk["vector"], width), chunk["argument"].to_numpy())
         chosen = blocks.true_columns(marked)
         cells = pa.ListArray.from_arrays(chosen.offsets, children["child"].take(chosen.values).combine_chunks())
         yield {"visitor": chunk["visitor"], "cell": chunk["cell"], "cells": cells}
 
 
-def _split(members: DataFrame, crowded: DataFrame, count: int, width: int) -> tuple[DataFrame, DataFrame]:
+def _split(
+    members: DataFrame, crowded: DataFrame, count: int, width: int, metric: Metric
+) -> tuple[DataFrame, DataFrame]:
     """Move the members of ``count`` crowded cells into children around random members; returns both tables."""
     block = BLOCK_VECTORS.of(members)
     movers = look_up(members.select("id", "vector", "fingerprint", "cell"), crowded, "cell")
@@ -66,10 +71,10 @@ def _split(members: DataFrame, crowded: DataFrame, count: int, width: int) -> tu
     pivots = top_rows(movers, ["cell"], ["child"], min(_MOST_CHILDREN, block, MAX_CELLS.of(members)), "place")
     pivots = materialize(pivots.where(f"place <= size * {CELLS_PER_BLOCK} / {block}").select("child", "vector", "cell"))
     visitors = movers.selectExpr("id", "vector", "array(cell) AS cells")
-    schema = "id bigint, child bigint, angle double"
-    moves = materialize(blocks.meet_in_cells(visitors, pivots, count, partial(_nearest_child, width), schema))
-    extents = moves.groupBy("child").agg(F.max("angle").alias("radius"), F.count("*").alias("size"))
-    moved = members.join(moves.drop("angle"), "id", "left").withColumn("cell", F.coalesce("child", "cell"))
+    kernel, schema = partial(_nearest_child, width, metric), "id bigint, child bigint, extent double"
+    moves = materialize(blocks.meet_in_cells(visitors, pivots, count, kernel, schema))
+    extents = moves.groupBy("child").agg(F.max("extent").alias("radius"), F.count("*").alias("size"))
+    moved = members.join(moves.drop("extent"), "id", "left").withColumn("cell", F.coalesce("child", "cell"))
     return materialize(moved.select(*members.columns)), materialize(pivots.join(extents, "child"))
 
 
@@ -79,6 +84,7 @@ class CellTree:
 
     members: DataFrame
     width: int
+    metric: Metric
     geometry: Broadcast
     levels: list[DataFrame]
 
@@ -91,11 +97,11 @@ class CellTree:
             crowded, count = materialize_counted(sizes.where(f"size > {most}"))
             if not count:
                 break
-            members, children = _split(members, crowded, count, width)
+            members, children = _split(members, crowded, count, width, top.metric)
             levels.append(children)
             shares = children.selectExpr("*", "size / sum(size) OVER (PARTITION BY cell) AS share")
             sizes = shares.where(f"share <= {_UNSPLIT_SHARE}").selectExpr("child AS cell", "size")
-        return cls(members, width, top.geometry, levels)
+        return cls(members, width, top.metric, top.geometry, levels)
 
     def tables(self) -> dict[str, DataFrame]:
         """What ``restored`` needs."""
@@ -106,11 +112,12 @@ class CellTree:
         return {"members": self.members.select("id", "vector", "cell"), **named}
 
     @classmethod
-    def restored(cls, tables: Mapping[str, DataFrame], width: int) -> CellTree:
+    def restored(cls, tables: Mapping[str, DataFrame], width: int, metric: Metric) -> CellTree:
         top, *levels = (tables[f"level{depth}"] for depth in range(sum(name.startswith("level") for name in tables)))
         top = top.toArrow().sort_by("cell")
         geometry = (blocks.from_lists(top["pivot"]), top["radius"].to_numpy(), top["size"].to_numpy())
-        return cls(tables["members"], width, tables["members"].sparkSession.sparkContext.broadcast(geometry), levels)
+        members = tables["members"]
+        return cls(members, width, metric, members.sparkSession.sparkContext.broadcast(geometry), levels)
 
     @cached_property
     def cell_count(self) -> int:
@@ -118,14 +125,14 @@ class CellTree:
 
     def route(self, queries: DataFrame, choose: Chooser, argument: str) -> DataFrame:
         """Set each query's ``cells`` to the top cells that ``choose`` marks, given the query's ``argument``."""
-        geometry, width = self.geometry, self.width
+        geometry, width, metric = self.geometry, self.width, self.metric
 
         @F.arrow_udf("array<int>")
         def cells(pairs: pa.Array) -> pa.Array:
-            chosen, top = [], CellGeometry(*geometry.value)
+            chosen, top = [], CellGeometry(*geometry.value, metric)
             for chunk in blocks.in_chunks([pairs], len(top.sizes)):
                 vectors, values = chunk.flatten()
-                chosen.append(blocks.true_columns(choose(top, blocks.directions(vectors, width), values.to_numpy())))
+                chosen.append(blocks.true_columns(choose(top, metric.place(vectors, width), values.to_numpy())))
             return pa.concat_arrays(chosen)
 
         return queries.withColumn("cells", cells(F.struct("vector", argument)).cast("array<bigint>"))
@@ -136,7 +143,7 @@ class CellTree:
         The first column names a visitor, whose cells may come back spread over several rows.
         """
         key, kind = visitors.dtypes[0]
-        kernel = partial(_chosen_children, self.width, choose)
+        kernel = partial(_chosen_children, self.width, self.metric, choose)
         schema = f"visitor {kind}, cell bigint, cells array<bigint>"
         for children in self.levels:
             visitors = materialize(visitors)
@@ -148,6 +155,6 @@ class CellTree:
         return visitors
 
 
-def cells_within(geometry: CellGeometry, units: np.ndarray, radius: np.ndarray) -> np.ndarray:
+def cells_within(geometry: CellGeometry, placed: np.ndarray, radius: np.ndarray) -> np.ndarray:
     """The ``Chooser`` of all cells that could hold something within each query's radius."""
-    return geometry.lower_bounds(units) <= radius[:, None]
+    return geometry.lower_bounds(placed) <= radius[:, None]

@@ -1,9 +1,4 @@
-"""Partition vectors by direction, so that a search can rule out whole cells.
-
-Every point belongs to the cell of its nearest pivot. The triangle inequality on angles and the plane half
-way between two pivots both bound the distance from a query to anything in a cell (Lu, Shen, Chen and Ooi,
-"Efficient processing of k nearest neighbor joins using MapReduce", 2012).
-"""
+"""Partition vectors by their nearest pivot, so that a search can rule out whole cells."""
 
 from __future__ import annotations
 
@@ -16,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurelens.limits import BLOCK_VECTORS, MAX_CELLS
-from lurelens.operators.blocks import directions, in_chunks, unit_rows
+from lurelens.operators.blocks import in_chunks
+from lurelens.operators.metrics import COSINE, Metric
 from lurelens.operators.points import Points
 from lurelens.operators.relational import spread
 from lurelens.sources.scratch import materialize
@@ -26,76 +22,62 @@ CELLS_PER_BLOCK = 4
 _SAMPLE_PER_CELL = 8
 _REFINEMENTS = 4
 
-# Keeps the bounds on the safe side of floating-point error.
-_ANGLE_SLACK = 1e-6
-
-
-def pivot_similarity(units: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """Rounded, so that a vector's cell does not depend on the batch it arrives in."""
-    return np.clip(units @ pivots.T, -1, 1).round(12)
-
 
 class CellGeometry(NamedTuple):
-    """Per cell: its unit pivot, the widest angle from there to a member, and its number of members."""
+    """Per cell: its pivot, the widest extent from there to a member, and its number of members."""
 
     pivots: np.ndarray
     radii: np.ndarray
     sizes: np.ndarray
+    metric: Metric = COSINE
+
+    def lower_bounds(self, placed: np.ndarray) -> np.ndarray:
+        """For each vector and cell, a distance that no member of the cell undercuts."""
+        return np.where(self.sizes > 0, self.metric.lower_bounds(placed, self.pivots, self.radii), np.inf)
 
-    def lower_bounds(self, units: np.ndarray) -> np.ndarray:
-        """For each vector and cell, a cosine distance that no member of the cell undercuts."""
-        similarity = pivot_similarity(units, self.pivots)
-        homes, home_of = np.unique(similarity.argmax(axis=1), return_inverse=True)
-        apart = np.sqrt(2 - 2 * pivot_similarity(self.pivots[homes], self.pivots))[home_of]
-        lead = similarity.max(axis=1, keepdims=True) - similarity
-        to_plane = np.arcsin(np.clip((lead - 1e-9) / (apart + 1e-5), 0, 1))
-        to_rim = np.arccos(similarity) - self.radii
-        angle = np.maximum(np.maximum(to_plane, to_rim) - 4 * _ANGLE_SLACK, 0)
-        return np.where(self.sizes > 0, 1 - np.cos(angle) - 1e-9, np.inf)
-
-    def closest_first(self, units: np.ndarray) -> np.ndarray:
+    def closest_first(self, placed: np.ndarray) -> np.ndarray:
         """For each vector, the occupied cells in order of their pivots' distance."""
         occupied = np.flatnonzero(self.sizes)
-        return occupied[np.argsort(-pivot_similarity(units, self.pivots[occupied]), axis=1, kind="stable")]
+        return occupied[np.argsort(-self.metric.pivot_similarity(placed, self.pivots[occupied]), axis=1, kind="stable")]
 
 
 def _choose_pivots(points: Points, cells: int) -> np.ndarray:
-    """A few steps of spherical k-means on a sample whose size depends only on the number of cells."""
+    """A few steps of k-means on a sample whose size depends only on the number of cells."""
     sample = points.rows.orderBy("fingerprint").limit(cells * _SAMPLE_PER_CELL).select("vector").toArrow()
-    units = directions(sample["vector"], points.width)
-    pivots = units[:: max(len(units) // cells, 1)][:cells].copy()
+    placed = points.metric.place(sample["vector"], points.width)
+    pivots = placed[:: max(len(placed) // cells, 1)][:cells].copy()
     for _ in range(_REFINEMENTS):
-        sums = pivots.copy()
-        for chunk in np.array_split(units, math.ceil(len(units) / 1024)):
-            np.add.at(sums, pivot_similarity(chunk, pivots).argmax(axis=1), chunk)
-        pivots = unit_rows(sums)
+        chunks, sums = np.array_split(placed, math.ceil(len(placed) / 1024)), pivots.copy()
+        homes = np.concatenate([points.metric.pivot_similarity(chunk, pivots).argmax(axis=1) for chunk in chunks])
+        np.add.at(sums, homes, placed)
+        pivots = points.metric.centres(sums, 1 + np.bincount(homes, minlength=len(pivots)))
     return pivots
 
 
 class CellIndex:
-    """Non-empty points with their ``cell`` and ``angle`` to its pivot, and the cells' broadcast geometry."""
+    """Non-empty points with their ``cell`` and ``closeness`` to its pivot, and the cells' broadcast geometry."""
 
     def __init__(self, points: Points, cells: int | None = None, most_cells: int | None = None):
         wanted = cells or math.ceil(points.count * CELLS_PER_BLOCK / BLOCK_VECTORS.of(points.rows))
         pivots = _choose_pivots(points, min(wanted, most_cells or MAX_CELLS.of(points.rows)))
         context = points.rows.sparkSession.sparkContext
-        shared_pivots, width = context.broadcast(pivots), points.width
+        shared_pivots, width, metric = context.broadcast(pivots), points.width, points.metric
 
-        @F.arrow_udf("cell int, angle double")
+        @F.arrow_udf("cell int, closeness double")
         def locate(vectors: pa.Array) -> pa.Array:
             places = []
             for chunk in in_chunks([vectors], len(shared_pivots.value)):
-                similarity = pivot_similarity(directions(chunk, width), shared_pivots.value)
-                place = [similarity.argmax(axis=1).astype(np.int32), np.arccos(similarity.max(axis=1))]
-                places.append(pa.StructArray.from_arrays(place, ["cell", "angle"]))
+                similarity = metric.pivot_similarity(metric.place(chunk, width), shared_pivots.value)
+                place = [similarity.argmax(axis=1).astype(np.int32), similarity.max(axis=1)]
+                places.append(pa.StructArray.from_arrays(place, ["cell", "closeness"]))
             return pa.concat_arrays(places)
 
         located = spread(points.rows, "id").withColumn("place", locate("vector"))
         self.members = materialize(located.select(*points.rows.columns, "place.*"))
-        self.cell_count = len(pivots)
+        self.cell_count, self.metric = len(pivots), metric
         radii, self.sizes = np.zeros(len(pivots)), np.zeros(len(pivots), dtype=np.int64)
-        for cell, radius, size in self.members.groupBy("cell").agg(F.max("angle"), F.count("*")).collect():
-            radii[cell], self.sizes[cell] = radius, size
+        for cell, least, size in self.members.groupBy("cell").agg(F.min("closeness"), F.count("*")).collect():
+            radii[cell], self.sizes[cell] = metric.extent(least), size
         self.geometry = context.broadcast((pivots, radii, self.sizes))
 
     def in_shards(self, size: int | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact, distributed HDBSCAN under cosine distance.
+"""Exact, distributed HDBSCAN under cosine or Euclidean distance.
 
 It follows Campello, Moulavi and Sander, "Density-based clustering based on hierarchical density estimates"
 (2013). Settings that are tried together share one neighbour search, and one tree per neighbour number.
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lurelens.operators.hierarchy import choose_clusters, condense, level
 from lurelens.operators.lookup import look_up
+from lurelens.operators.metrics import COSINE, Metric
 from lurelens.operators.points import Points, distinct_points
 from lurelens.operators.reachability import DEFAULT_MIN_SAMPLES, reachability_trees, with_core_distances
 from lurelens.sources.scratch import materialize
@@ -84,7 +85,9 @@ def with_clusters(vectors: DataFrame, points: Points, assignments: DataFrame) ->
     return look_up(vectors, labels, "fingerprint").select(*vectors.columns, "cluster_id", "persistence")
 
 
-def density_clusters(vectors: DataFrame, width: int, setting: DensitySetting = DEFAULT_SETTING) -> DataFrame:
+def density_clusters(
+    vectors: DataFrame, width: int, setting: DensitySetting = DEFAULT_SETTING, metric: Metric = COSINE
+) -> DataFrame:
     """Add each window's ``cluster_id`` and its cluster's ``persistence``, which is null for noise."""
-    points = distinct_points(vectors, width)
+    points = distinct_points(vectors, width, metric=metric)
     return with_clusters(vectors, points, cluster_points(points, [setting]))

@@ -1,4 +1,4 @@
-"""Nearest-neighbour joins under cosine distance.
+"""Nearest-neighbour joins under the targets' metric.
 
 Queries have a unique ``fingerprint``, a ``vector`` and the number ``k`` of hits they want. Hits have that
 fingerprint, the target's ``id``, the ``distance`` and a ``rank`` from 1, ties going to the smaller id.
@@ -21,6 +21,7 @@ from lurelens.limits import BROADCAST_NUMBERS
 from lurelens.operators import blocks
 from lurelens.operators.cell_tree import CellTree, Chooser, cells_within
 from lurelens.operators.cells import CellGeometry, CellIndex
+from lurelens.operators.metrics import Metric, as_distance
 from lurelens.operators.points import Points
 from lurelens.operators.relational import across_cores
 from lurelens.sources.scratch import materialize
@@ -41,7 +42,7 @@ def best_hits(queries: pa.Table, target_ids: np.ndarray, similarity: np.ndarray)
     if "radius" in queries.column_names:
         cut = np.maximum(cut, 1 - queries["radius"].to_numpy())
     rows, columns = np.divmod(np.flatnonzero(similarity > cut[:, None] - 2e-9), len(target_ids))
-    distance = blocks.cosine_distance(similarity[rows, columns])
+    distance = as_distance(similarity[rows, columns])
     rank = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
     kept = rank <= wanted[rows]
     chosen, rows = np.lexsort((distance, rows))[kept], rows[kept]
@@ -60,20 +61,20 @@ def merge_hits(hits: DataFrame) -> DataFrame:
     return hits.withColumn("rank", rank).where("rank <= k")
 
 
-def _search_block(targets: pa.Table, queries: Iterable[pa.Table]) -> Iterator[blocks.Columns]:
+def _search_block(metric: Metric, targets: pa.Table, queries: Iterable[pa.Table]) -> Iterator[blocks.Columns]:
     targets = targets.sort_by("id")
     used, ids = blocks.support(targets["vector"]), targets["id"].to_numpy()
-    units = blocks.directions(targets["vector"], used)
+    placed = metric.place(targets["vector"], used)
     for chunk in blocks.in_chunks(queries, len(ids)):
-        yield best_hits(chunk, ids, blocks.directions(chunk["vector"], used) @ units.T)
+        yield best_hits(chunk, ids, metric.similarity(metric.place(chunk["vector"], used), placed))
 
 
-def _closest_cells(probes: int, geometry: CellGeometry, units: np.ndarray, k: np.ndarray) -> np.ndarray:
+def _closest_cells(probes: int, geometry: CellGeometry, placed: np.ndarray, k: np.ndarray) -> np.ndarray:
     """A mask of each query's ``probes`` closest cells, and of as many more as it needs for ``k`` targets."""
-    order = geometry.closest_first(units)
+    order = geometry.closest_first(placed)
     sizes = geometry.sizes[order]
     needed = (sizes.cumsum(axis=1) - sizes < k[:, None]) | (np.arange(order.shape[1]) < probes)
-    mask = np.zeros((len(units), len(geometry.sizes)), dtype=bool)
+    mask = np.zeros((len(placed), len(geometry.sizes)), dtype=bool)
     np.put_along_axis(mask, order, needed, axis=1)
     return mask
 
@@ -94,14 +95,15 @@ class NeighbourIndex:
         saved: Mapping[str, DataFrame] | None = None,
     ):
         self._targets = targets
+        self._kernel = partial(_search_block, targets.metric)
         self._recall = recall if approximate else None
         self._tree = None
         if approximate and targets.count:
             top = CellIndex(targets, math.isqrt(targets.count))
             members = top.members.withColumn("cell", F.col("cell").cast("bigint"))
-            self._tree = CellTree(members, targets.width, top.geometry, levels=[])
+            self._tree = CellTree(members, targets.width, targets.metric, top.geometry, levels=[])
         elif saved and "members" in saved:
-            self._tree = CellTree.restored(saved, targets.width)
+            self._tree = CellTree.restored(saved, targets.width, targets.metric)
         elif targets.count * targets.width > BROADCAST_NUMBERS.of(targets.rows):
             self._tree = CellTree.grow(CellIndex(targets), targets.width)
 
@@ -118,14 +120,14 @@ class NeighbourIndex:
         columns = ["fingerprint", "vector", "k", *(["copies"] if self._recall else [])]
         queries = across_cores(queries.select(*columns), F.xxhash64("fingerprint"))
         if self._tree is None:
-            hits = blocks.meet_broadcast(queries, self._broadcast, _search_block, HIT_SCHEMA)
+            hits = blocks.meet_broadcast(queries, self._broadcast, self._kernel, HIT_SCHEMA)
         else:
             hits = self._search_approximately(queries) if self._recall else self._search_pruned(queries)
         return hits.drop("k")
 
     def _visit(self, routed: DataFrame) -> DataFrame:
         members = self._tree.members.select("id", "vector", "cell")
-        return blocks.meet_in_cells(routed, members, self._tree.cell_count, _search_block, HIT_SCHEMA)
+        return blocks.meet_in_cells(routed, members, self._tree.cell_count, self._kernel, HIT_SCHEMA)
 
     def _search_pruned(self, queries: DataFrame) -> DataFrame:
         def reached(rows: DataFrame, choose: Chooser, argument: str) -> DataFrame:
@@ -161,8 +163,9 @@ class NeighbourIndex:
         found = placed.groupBy("fingerprint", "cell").count().collect()
         if not found:
             return 1
-        geometry, names = CellGeometry(*self._tree.geometry.value), sample["fingerprint"].to_pylist()
-        order_of = dict(zip(names, geometry.closest_first(blocks.directions(sample["vector"], self._targets.width))))
+        metric, names = self._targets.metric, sample["fingerprint"].to_pylist()
+        geometry = CellGeometry(*self._tree.geometry.value, metric)
+        order_of = dict(zip(names, geometry.closest_first(metric.place(sample["vector"], self._targets.width))))
         weight_of = dict(zip(names, np.maximum(cut - sample["copies"].to_numpy(), 0)))
         hits_by_probe = sum(hits * weight_of[query] * (order_of[query] == cell) for query, cell, hits in found).cumsum()
         return int(np.searchsorted(hits_by_probe, self._recall * hits_by_probe[-1])) + 2

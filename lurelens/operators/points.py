@@ -9,17 +9,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lurelens.operators.metrics import COSINE, Metric
 from lurelens.operators.windows import WINDOW_ORDER
 from lurelens.sources.scratch import materialize_counted
 
 
 @dataclass(frozen=True)
 class Points:
-    """A stored table of vectors, each with a unique ``id`` and a ``fingerprint``."""
+    """A stored table of vectors, each with a unique ``id`` and a ``fingerprint``, and how to compare them."""
 
     rows: DataFrame
     width: int
     known_count: int | None = None
+    metric: Metric = COSINE
 
     @cached_property
     def count(self) -> int:
@@ -27,7 +29,7 @@ class Points:
 
 
 def distinct_points(
-    vectors: DataFrame, width: int, carry: Sequence[str] = (), apart: Sequence[str] = ()
+    vectors: DataFrame, width: int, carry: Sequence[str] = (), apart: Sequence[str] = (), metric: Metric = COSINE
 ) -> Points:
     """Collapse windows with equal vectors, and equal ``apart`` columns, into points that count ``copies``.
 
@@ -39,4 +41,4 @@ def distinct_points(
     collapsed = collapsed.select("fingerprint", *apart, "copies", "earliest.*")
     numbered = collapsed.orderBy(*WINDOW_ORDER).selectExpr("monotonically_increasing_id() AS id", "*")
     rows, count = materialize_counted(numbered)
-    return Points(rows, width, count)
+    return Points(rows, width, count, metric)

@@ -9,6 +9,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 from lurelens.limits import TASK_ROWS
 from lurelens.operators.density import DensitySetting, cluster_points, density_clusters, with_clusters
 from lurelens.operators.graphs import EDGE_SCHEMA, connected_components, minimum_spanning_forest
+from lurelens.operators.metrics import EUCLIDEAN
 from lurelens.operators.points import distinct_points
 from lurelens.operators.reachability import core_distances, reachability_tree
 from lurelens.sources.scratch import materialize
@@ -40,6 +41,21 @@ def test_clusters_equal_the_textbook_result(any_session):
         assert_allclose(clustered.persistence, persistence, rtol=1e-6)
 
 
+def test_euclidean_clusters_equal_the_textbook_result(any_session):
+    matrix = awkward_points()
+    labels, persistence = brute_force.hdbscan(brute_force.euclidean_distances(matrix, matrix).round(9), 4, 3)
+    clustered = as_frame(density_clusters(vector_table(any_session, matrix), 4, DensitySetting(4, 3), EUCLIDEAN))
+    assert labels.max() > 5
+    assert_array_equal(clustered.cluster_id, labels)
+    assert_allclose(clustered.persistence, persistence, rtol=1e-6)
+
+
+def test_euclidean_core_distances_stay_exact_far_from_the_origin(tight):
+    matrix = np.random.default_rng(7).normal(scale=1e-3, size=(200, 3)) + 1e5 * np.eye(4, 3).repeat(50, axis=0)
+    cores = as_frame(core_distances(vector_table(tight, matrix), 3, metric=EUCLIDEAN)).core_distance
+    assert_allclose(cores, brute_force.core_distances(brute_force.euclidean_distances(matrix, matrix), 5), atol=1e-9)
+
+
 def test_copies_count_as_neighbours_unless_they_are_all_zero(spark):
     matrix = np.array([[1, 0]] * 6 + [[0, 1]] * 5 + [[0, 0]] * 6)
     assert list(as_frame(core_distances(vector_table(spark, matrix), 2)).core_distance) == [0] * 6 + [1] * 11

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
 from lurelens.limits import MAX_CELLS
 from lurelens.operators.cells import CellGeometry, CellIndex
+from lurelens.operators.metrics import EUCLIDEAN
 from lurelens.operators.points import distinct_points
 from lurelens.operators.scoring import ExemplarIndex, neighbour_graph
 from tests import brute_force
@@ -44,6 +46,18 @@ def test_cell_bounds_hold_and_rule_out_most_cells(spark):
     assert (bounds > np.sort(distances, axis=1)[:, [5]]).mean() > 0.75
 
 
+@pytest.mark.parametrize("scale", [1e-3, 1, 1e6])
+def test_euclidean_bounds_hold_and_rule_out_most_cells(scale):
+    matrix = scale * blobs(400, 5)
+    pivots, distances = matrix[[0, *range(0, 400, 25)]], brute_force.euclidean_distances(matrix, matrix)
+    similarity = EUCLIDEAN.pivot_similarity(matrix, pivots)
+    cells, radii = similarity.argmax(axis=1), np.zeros(len(pivots))
+    np.maximum.at(radii, cells, EUCLIDEAN.extent(similarity.max(axis=1)))
+    bounds = EUCLIDEAN.lower_bounds(matrix, pivots, radii)
+    assert (bounds[:, cells] <= distances).all()
+    assert (bounds > np.sort(distances, axis=1)[:, [5]]).mean() > 0.75
+
+
 def test_approximate_search_is_repeatable(spark):
     vectors = vector_table(spark, blobs(400, 6))
     again = neighbour_graph(vectors.repartition(5), 5, approximate=True)
