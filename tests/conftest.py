@@ -32,6 +32,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "3",
             "spark.default.parallelism": "3",
+            "spark.stage.maxConsecutiveAttempts": "20",
             SALT_SETTING: "lurelens",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
