@@ -7,6 +7,7 @@ product at once, so pairs of vectors never become rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -134,8 +135,10 @@ def meet_broadcast(visitors: DataFrame, residents: Broadcast, kernel: Kernel, sc
     target = _arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if len(residents.value):
-            for columns in kernel(residents.value, (pa.Table.from_batches([batch]) for batch in batches)):
+        arriving = (pa.Table.from_batches([batch]) for batch in batches)
+        first = next(arriving, None)
+        if first is not None and len(residents.value):
+            for columns in kernel(residents.value, chain([first], arriving)):
                 yield from _as_table(columns, target).to_batches()
 
     return visitors.mapInArrow(run, schema)

@@ -48,8 +48,8 @@ class TrafficModel:
         return ExemplarIndex(self.exemplars, self.space.width, saved=self.saved_index)
 
     def indexed(self) -> TrafficModel:
-        """Build the search index now, so that it outlives the batches of a stream."""
-        _ = self.index
+        """Build the search index now, so that no search waits for it and it outlives the batches of a stream."""
+        self.index.prepare()
         return self
 
     def match(self, slices: DataFrame, on_missing: OnMissing = "raise", during: Column | None = None) -> DataFrame:
@@ -65,5 +65,5 @@ class TrafficModel:
             unseen = join_windows(slices, seen.select(*WINDOW_KEY), "left_anti")
             return unshuffled_if_tiny(materialize(self.space.transform(unseen, on_missing)))
 
-        index, vectors = concurrently(slices.sparkSession, [lambda: self.index, new_vectors])
-        return index.nearest(vectors)
+        _, vectors = concurrently(slices.sparkSession, [self.indexed, new_vectors])
+        return self.index.nearest(vectors)

@@ -116,6 +116,11 @@ class NeighbourIndex:
         rows = self._targets.rows
         return rows.sparkSession.sparkContext.broadcast(rows.select("id", "vector").toArrow())
 
+    def prepare(self) -> None:
+        """Do now what the first search would have to wait for."""
+        if self._tree is None:
+            _ = self._broadcast
+
     def search(self, queries: DataFrame) -> DataFrame:
         columns = ["fingerprint", "vector", "k", *(["copies"] if self._recall else [])]
         queries = across_cores(queries.select(*columns), F.xxhash64("fingerprint"))

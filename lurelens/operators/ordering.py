@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurelens.limits import SLICE_ROWS, Limit
-from lurelens.operators.relational import attach, broadcast_if_small
+from lurelens.operators.relational import attach, broadcast_if_small, is_tiny
 from lurelens.sources.scratch import materialize, materialize_counted
 
 UNSLICED = ("0 AS slice", "false AS sliced")
@@ -121,3 +121,13 @@ def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, fraction:
         F.expr("min(position - floor(position)) AS part"),
     )
     return around.selectExpr(*keys, "below + (above - below) * part AS threshold")
+
+
+def with_percentile(rows: DataFrame, keys: Sequence[str], value: str, fraction: float) -> DataFrame:
+    """Add the ``exact_percentile`` of each row's group as ``threshold``. Rows with a null key are in no group."""
+    if keys and is_tiny(rows):
+        in_group = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+        threshold = F.percentile(value, fraction).over(Window.partitionBy(*keys))
+        return rows.withColumn("threshold", F.when(in_group, threshold))
+    thresholds = materialize(exact_percentile(rows, keys, value, fraction))
+    return attach(rows, thresholds, keys).select(*rows.columns, "threshold")

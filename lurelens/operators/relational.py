@@ -71,16 +71,27 @@ def spread(stored: DataFrame, key: str) -> DataFrame:
     return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores, key)
 
 
-def _stored_bytes(rows: DataFrame) -> int:
-    """The size of the tables that ``rows`` is computed from, as far as Spark knows it without running a job."""
+def _source_bytes(rows: DataFrame) -> list[int]:
+    """The sizes of the tables that ``rows`` is computed from, which Spark tells without running a job."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size()))
-    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+    return [int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size())]
+
+
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether the rows are known to be computed from no more than a few stored kilobytes."""
+    return sum(_source_bytes(rows)) < TINY_BYTES.of(rows)
 
 
 def unshuffled_if_tiny(stored: DataFrame) -> DataFrame:
-    """Read a stored table of a few kilobytes as one partition, which Spark groups and sorts without further stages."""
-    return stored.coalesce(1) if _stored_bytes(stored) < TINY_BYTES.of(stored) else stored
+    """Read a tiny table as one partition, which Spark groups and sorts without further stages."""
+    return stored.coalesce(1) if is_tiny(stored) else stored
+
+
+def join_in_place_if_tiny(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An ordinary join, except that two tiny sides meet in one task, which spares the job of a broadcast."""
+    if is_tiny(left) and is_tiny(right):
+        left, right = left.coalesce(1), right.coalesce(1).hint("shuffle_hash")
+    return left.join(right, list(keys), how)
 
 
 def across_cores(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -90,4 +101,5 @@ def across_cores(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(cores, min(configured, 3 * cores), _stored_bytes(rows) // TASK_BYTES.of(rows)), *keys)
+    known_bytes = sum(size for size in _source_bytes(rows) if size < _UNKNOWN_BYTES)
+    return rows.repartition(max(cores, min(configured, 3 * cores), known_bytes // TASK_BYTES.of(rows)), *keys)

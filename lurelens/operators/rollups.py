@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lurelens.operators.density import NOISE
 from lurelens.operators.profiles import cluster_path_hits, top_paths
-from lurelens.operators.relational import collect_in_order, computed_once
+from lurelens.operators.relational import collect_in_order, computed_once, join_in_place_if_tiny
 from lurelens.operators.windows import STATUS_COLUMNS, TRACKED_STATUSES
 
 RUN_CLUSTER = ["run_id", "cluster_id"]
@@ -69,7 +69,8 @@ def cluster_rollups(predictions: DataFrame, slices: DataFrame, cluster_map: Data
         .groupBy(*RUN_CLUSTER)
         .agg(collect_in_order("path_rank", F.struct("http_path", "hits")).alias("top_paths"))
     )
-    return describe_clusters(totals.join(paths, RUN_CLUSTER), cluster_map).select(*RUN_CLUSTER, *ROLLUP_COLUMNS)
+    rollups = join_in_place_if_tiny(totals, paths, RUN_CLUSTER)
+    return describe_clusters(rollups, cluster_map).select(*RUN_CLUSTER, *ROLLUP_COLUMNS)
 
 
 def top_paths_text(count: int = ROLLUP_PATHS) -> Column:
@@ -91,7 +92,7 @@ def nest_rollups(rollups: DataFrame, summaries: DataFrame, source: str) -> DataF
         transform(ordered, item -> struct(
             item.cluster_id AS cluster, item.cluster_label, item.severity, item.patterns, item.windows,
             item.avg_strength, map_from_entries(item.top_paths) AS top_paths, map({totals}) AS status_totals))"""
-    return summaries.join(rollups.groupBy("run_id").agg(ordered), "run_id").select(
+    return join_in_place_if_tiny(summaries, rollups.groupBy("run_id").agg(ordered), ["run_id"]).select(
         F.col("run_id").alias("generated_at"),
         F.lit(source).alias("source"),
         F.struct("total_windows", "noise_windows", "noise_rate", "avg_strength").alias("summary"),

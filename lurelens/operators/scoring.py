@@ -16,9 +16,9 @@ from lurelens.operators import blocks
 from lurelens.operators.density import NOISE
 from lurelens.operators.lookup import look_up
 from lurelens.operators.neighbours import NeighbourIndex
-from lurelens.operators.ordering import exact_percentile
+from lurelens.operators.ordering import with_percentile
 from lurelens.operators.points import Points, distinct_points
-from lurelens.operators.relational import attach, top_rows
+from lurelens.operators.relational import top_rows
 from lurelens.operators.windows import WINDOW_KEY, WINDOW_ORDER
 from lurelens.sources.scratch import materialize
 
@@ -42,6 +42,9 @@ class ExemplarIndex:
             self._points = distinct_points(exemplars, width, carry=["cluster_id"])
         self._index = NeighbourIndex(self._points, approximate, saved=saved and saved.tables)
 
+    def prepare(self) -> None:
+        self._index.prepare()
+
     def for_saving(self) -> SavedIndex:
         return SavedIndex({"points": self._points.rows, **self._index.tables()}, self._points.count)
 
@@ -64,7 +67,7 @@ def noise_gate(
     Adds the ``threshold`` that applied and whether the window was ``gated``.
     """
     if threshold is None:
-        limited = attach(assigned, materialize(exact_percentile(assigned, by, "distance", percentile)), by)
+        limited = with_percentile(assigned, by, "distance", percentile)
     else:
         limited = assigned.withColumn("threshold", F.lit(float(threshold)))
     gated = limited.withColumn("gated", F.expr("coalesce(distance > threshold, true)"))

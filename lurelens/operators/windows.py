@@ -8,6 +8,7 @@ caller asks for whole lists.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import nullcontext
 from typing import NamedTuple
@@ -19,7 +20,7 @@ from lurelens.functions.time import floor_time
 from lurelens.limits import LIST_REQUESTS
 from lurelens.operators.lookup import look_up
 from lurelens.operators.ordering import UNSLICED, split_heavy_groups
-from lurelens.operators.relational import broadcast_if_small, unshuffled_if_tiny
+from lurelens.operators.relational import broadcast_if_small, join_in_place_if_tiny, unshuffled_if_tiny
 from lurelens.operators.requests import with_sequence
 from lurelens.sources.scratch import materialize, materialize_counted, passing_table
 
@@ -165,12 +166,14 @@ def window_slices(requests: DataFrame, kind: WindowKind = SCORING_WINDOWS, parse
     ``parsed`` into a table already.
     """
     requests = kind.requests_in_windows(requests)
-    with nullcontext(requests) if parsed else passing_table(requests) as stored:
-        return _slices_of(unshuffled_if_tiny(stored), kind)
+    with nullcontext((requests, math.inf)) if parsed else passing_table(requests) as (stored, count):
+        stored = unshuffled_if_tiny(stored)
+        if count <= LIST_REQUESTS.of(stored):
+            return _slices_of(stored, None, kind)
+        return _slices_of(*split_heavy_groups(stored, WINDOW_KEY, REQUEST_ORDER, LIST_REQUESTS), kind)
 
 
-def _slices_of(requests: DataFrame, kind: WindowKind) -> DataFrame:
-    ordinary, floods = split_heavy_groups(requests, WINDOW_KEY, REQUEST_ORDER, LIST_REQUESTS)
+def _slices_of(ordinary: DataFrame, floods: DataFrame | None, kind: WindowKind) -> DataFrame:
     fields = dict.fromkeys([*REQUEST_ORDER, *[LISTS[name] for name in kind.lists]])
     ordered = F.sort_array(F.collect_list(F.struct(*fields))).alias("ordered")
 
@@ -198,7 +201,7 @@ def join_windows(slices: DataFrame, facts: DataFrame, how: str = "inner") -> Dat
     A shuffle on the window key would gather them in one task, so the few facts about floods go to them.
     """
     if not has_floods(slices):
-        return slices.join(facts, WINDOW_KEY, how)
+        return join_in_place_if_tiny(slices, facts, WINDOW_KEY, how)
     floods = slices.where("sliced")
     keys, count = materialize_counted(without_lists(floods).select(*WINDOW_KEY))
     flood_facts = materialize(facts.join(broadcast_if_small(keys, count), WINDOW_KEY, "left_semi"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lurelens.functions.text import drop_invalid_utf8
 from lurelens.operators.lookup import look_up
 from lurelens.operators.relational import unshuffled_if_tiny
-from lurelens.sources.scratch import materialize
+from lurelens.sources.scratch import materialize_measured
 from lurelens.sources.tables import Paths, as_list, is_parquet, read_for_parsing
 
 LINE_SCHEMA = "line_id bigint, log_name string, line string"
@@ -25,12 +25,17 @@ def number_in_file_order(rows: DataFrame, name: str, first_id: int = 0) -> DataF
     The files are scanned once and stored, because another scan may split them elsewhere. Only the row counts of
     the splits are put in order.
     """
-    rows = unshuffled_if_tiny(materialize(rows.withColumn("scan_no", F.monotonically_increasing_id())))
-    split = ["log_name", "split_start"]
-    sizes = rows.groupBy(*split).agg(F.count("*").alias("size"), F.min("scan_no").alias("first_scan_no"))
-    before = F.sum("size").over(Window.orderBy(*split)) - F.col("size")
-    shifts = sizes.select(*split, (before + first_id - F.col("first_scan_no")).alias("shift"))
-    numbered = look_up(rows, shifts, split)
+    split, scanned = ["log_name", "split_start"], rows.withColumn("scan_no", F.monotonically_increasing_id())
+    one_split = F.min(F.struct(*split)) == F.max(F.struct(*split))
+    rows, is_one_split, first_scan_no = materialize_measured(scanned, one_split, F.min("scan_no"))
+    rows = unshuffled_if_tiny(rows)
+    if is_one_split:
+        numbered = rows.withColumn("shift", F.lit(first_id - first_scan_no))
+    else:
+        sizes = rows.groupBy(*split).agg(F.count("*").alias("size"), F.min("scan_no").alias("first_scan_no"))
+        before = F.sum("size").over(Window.orderBy(*split)) - F.col("size")
+        shifts = sizes.select(*split, (before + first_id - F.col("first_scan_no")).alias("shift"))
+        numbered = look_up(rows, shifts, split)
     return numbered.withColumn(name, F.expr("scan_no + shift")).drop("split_start", "scan_no", "shift")
 
 

@@ -61,15 +61,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_path(rows.sparkSession))
 
 
-def materialize_measured(rows: DataFrame, *measures: Column) -> tuple:
-    """The stored table followed by the values of some aggregates, which are taken while it is written."""
+def _store_measured(rows: DataFrame, path: str, *measures: Column) -> tuple:
     observation = Observation()
     names = [f"measure_{number}" for number in range(len(measures))]
-    stored = materialize(rows.observe(observation, *(measure.alias(name) for measure, name in zip(measures, names))))
+    stored = _store(rows.observe(observation, *(measure.alias(name) for measure, name in zip(measures, names))), path)
     values = observation.get
     return stored, *(values[name] for name in names)
 
 
+def materialize_measured(rows: DataFrame, *measures: Column) -> tuple:
+    """The stored table followed by the values of some aggregates, which are taken while it is written."""
+    return _store_measured(rows, scratch_path(rows.sparkSession), *measures)
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """The stored table and its number of rows."""
     return materialize_measured(rows, F.count("*"))
@@ -97,11 +101,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def passing_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """Store ``rows`` for the length of the block only. Other tables that are made inside it stay."""
+def passing_table(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """Store and count ``rows`` for the length of the block only. Other tables that are made inside it stay."""
     path = scratch_path(rows.sparkSession)
     files, location = filesystem.resolve(rows.sparkSession, path)
     try:
-        yield _store(rows, path)
+        yield _store_measured(rows, path, F.count("*"))
     finally:
         files.delete(location, True)

@@ -53,7 +53,7 @@ def test_a_small_run_takes_few_jobs(spark, models, tmp_path):
         score_logs(spark, logs, models.root, str(tmp_path / "results"))
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    assert 0 < len(context.statusTracker().getJobIdsForGroup("small run")) <= 36
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("small run")) <= 25
 
 
 def test_floods_are_scored_and_stored_without_ever_filling_one_row(spark, tight, tmp_path):
