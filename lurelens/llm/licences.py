@@ -31,6 +31,9 @@ _ANCHORS = 3
 # How many words may be missing or added between a notice's first key phrase and any other part of it.
 _SLACK = 6
 
+# A text may consist of nothing but key phrases, so their places are verified this many at a time.
+_PLACES_AT_ONCE = 1024
+
 _SCAN_SQL = "struct<n_words bigint, matches array<struct<word bigint, notice int, label string, score double>>>"
 
 
@@ -113,8 +116,9 @@ class _NoticeIndex:
         places, notices = self._candidates(words)
         scores = np.zeros(len(places))
         for number in np.unique(notices):
-            own = notices == number
-            scores[own] = self.templates[number].verify(words, places[own], self.weights[number])
+            candidates = np.flatnonzero(notices == number)
+            for some in np.array_split(candidates, len(candidates) // _PLACES_AT_ONCE + 1):
+                scores[some] = self.templates[number].verify(words, places[some], self.weights[number])
         places, notices, scores = (values[(scores > 0) & (scores >= min_score)] for values in (places, notices, scores))
         text = words.text_of(places)
         matches = records(

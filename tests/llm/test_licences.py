@@ -52,3 +52,8 @@ def test_an_empty_table_and_a_notice_that_lacks_its_key_phrase(spark):
     assert scan_licences(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="not a phrase"):
         scan_licences(documents(spark, []), [Notice("odd", "some words", ["other words"])])
+
+
+def test_every_place_in_a_text_of_nothing_but_notices_is_found(spark):
+    scanned = scan_licences(documents(spark, [(1, "free for all " * 3000)]), [Notice("own", "free for all")])
+    assert [match.word for match in scanned.first().matches] == list(range(0, 9000, 3))
