@@ -56,21 +56,26 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.nd
 
 
 class InvertedFiles:
-    """For each pivot, the rows that have it among their nearest, and at which position."""
+    """For each pivot, the rows that have it among their nearest, and how far it stands from the end of their lists.
+
+    Numbers are as narrow as the largest footrule allows, so that NumPy ranks a shard by radix sort.
+    """
 
     def __init__(self, permutations: np.ndarray, pivots: int) -> None:
         self.size, self.length = permutations.shape
+        self.number_type = np.min_scalar_type(self.length * (self.length + 1))
         cuts = offsets_of(np.bincount(permutations.ravel(), minlength=pivots))[1:-1]
         rows, positions = np.divmod(np.argsort(permutations, axis=None, kind="stable"), self.length)
-        self.files = list(zip(np.split(rows, cuts), np.split(positions, cuts)))
+        leads = (self.length - positions).astype(self.number_type)
+        self.files = list(zip(np.split(rows, cuts), np.split(leads, cuts)))
 
     def footrule(self, permutation: np.ndarray) -> np.ndarray:
         """Each row's sum of position differences to a query. A pivot that a list lacks stands just after its end."""
-        distances = np.full(self.size, self.length * (self.length + 1))
+        agreement = np.zeros(self.size, self.number_type)
         for position, pivot in enumerate(permutation.tolist()):
-            rows, positions = self.files[pivot]
-            distances[rows] -= 2 * (self.length - np.maximum(positions, position))
-        return distances
+            rows, leads = self.files[pivot]
+            np.add.at(agreement, rows, np.minimum(leads, self.length - position))
+        return self.length * (self.length + 1) - 2 * agreement
 
 
 def _rerank(query: np.ndarray, vectors: np.ndarray, ranking: np.ndarray, k: int, depth: int) -> list[tuple[float, int]]:
