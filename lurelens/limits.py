@@ -41,8 +41,9 @@ TASK_BYTES = Limit("spark.lurelens.taskBytes", 16 << 20)
 # Stored bytes below which starting a stage costs more than sharing the work saves.
 TINY_BYTES = Limit("spark.lurelens.tinyBytes", 64 << 10)
 
-# Narrow rows that may be broadcast for a join.
+# Rows, and bytes in all of them, that may be broadcast for a join.
 BROADCAST_ROWS = Limit("spark.lurelens.broadcastRows", 500_000)
+BROADCAST_BYTES = Limit("spark.lurelens.broadcastBytes", 48 << 20)
 
 # Numbers, over all vectors, that may be broadcast for a search; more are met block by block.
 BROADCAST_NUMBERS = Limit("spark.lurelens.broadcastNumbers", 12_000_000)

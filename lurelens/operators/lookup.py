@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from lurelens.limits import BROADCAST_ROWS, SALT_ROWS, SLICE_ROWS
-from lurelens.sources.scratch import materialize, materialize_counted
+from lurelens.limits import BROADCAST_BYTES, BROADCAST_ROWS, SALT_ROWS, SLICE_ROWS
+from lurelens.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _HOT_KEYS_PER_PARTITION = 4
 
@@ -20,23 +22,54 @@ def _keyless(keys: Sequence[str]) -> str:
     return " OR ".join(f"{name} IS NULL" for name in keys)
 
 
+def _row_bytes(schema: StructType) -> Column:
+    unbounded = (StringType, BinaryType, ArrayType, MapType, StructType)
+    names = [field.name for field in schema if isinstance(field.dataType, unbounded)]
+    lengths = (f"coalesce(octet_length(string(`{name}`)), 0)" for name in names)
+    return F.expr(" + ".join([f"{8 * len(schema)}L", *lengths]))
+
+
+class SizedTable(NamedTuple):
+    """A stored table with its number of rows, their bytes, and the bytes of the widest."""
+
+    rows: DataFrame
+    length: int
+    size: int
+    widest: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> SizedTable:
+        width = _row_bytes(rows.schema)
+        stored, length, size, widest = materialize_measured(rows, F.count("*"), F.sum(width), F.max(width))
+        return cls(stored, length, size or 0, widest or 0)
+
+    @property
+    def is_small(self) -> bool:
+        return self.length <= BROADCAST_ROWS.of(self.rows) and self.size <= BROADCAST_BYTES.of(self.rows)
+
+    @property
+    def for_join(self) -> DataFrame:
+        """The rows, to be broadcast if they are small and shuffled otherwise."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner, left, semi or anti join to a narrow table with one row per key.
+    """Inner, left, semi or anti join to a table with one row per key.
 
-    A small table is broadcast. Of a large one only the entries of the most popular keys are, so that their
-    rows, and those without a key, stay where they are while all others are shuffled.
+    A table that is small in rows and bytes is broadcast. Of a large one only the entries of the most popular keys
+    are, so that their rows, and those that can have no entry, stay where they are while all others are shuffled.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    (table, entries), most = materialize_counted(table), BROADCAST_ROWS.of(rows)
-    if entries <= most:
-        return rows.join(F.broadcast(table), keys, how)
-
-    keyless = _keyless(keys)
-    uses = rows.groupBy(*keys).agg(F.count("*").alias("uses")).where(f"uses > {SLICE_ROWS.of(rows)}")
-    popular = F.broadcast(materialize(uses.where(f"NOT ({keyless})").orderBy(F.desc("uses")).limit(most)))
-    marked, stays = rows.join(popular, keys, "left"), f"uses IS NOT NULL OR {keyless}"
-    staying = marked.where(stays).join(F.broadcast(table.join(popular, keys, "left_semi")), keys, how)
-    return marked.where(f"NOT ({stays})").join(table, keys, how).union(staying).drop("uses")
+    keys, table = [key] if isinstance(key, str) else list(key), SizedTable.of(table)
+    if table.is_small:
+        return rows.join(table.for_join, keys, how)
+
+    most = min(BROADCAST_ROWS.of(rows), BROADCAST_BYTES.of(rows) // table.widest)
+    unlisted = F.expr(_keyless(keys)) | (_row_bytes(rows.select(*keys).schema) > table.widest)
+    uses = rows.groupBy(*keys).agg(F.count("*").alias("_uses")).where(f"_uses > {SLICE_ROWS.of(rows)}")
+    popular = F.broadcast(materialize(uses.where(~unlisted).orderBy(F.desc("_uses")).limit(most)))
+    marked, stays = rows.join(popular, keys, "left"), F.isnotnull("_uses") | unlisted
+    staying = marked.where(stays).join(F.broadcast(table.rows.join(popular, keys, "left_semi")), keys, how)
+    return marked.where(~stays).join(table.rows, keys, how).union(staying).drop("_uses")
 
 
 def salted_join(

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurelens.limits import SLICE_ROWS, Limit
-from lurelens.operators.relational import attach, broadcast_if_small, is_tiny
-from lurelens.sources.scratch import materialize, materialize_counted
+from lurelens.operators.lookup import SizedTable
+from lurelens.operators.relational import attach, is_tiny
+from lurelens.sources.scratch import materialize
+from lurelens.sources.tables import literal_table
 
 UNSLICED = ("0 AS slice", "false AS sliced")
 
@@ -36,12 +38,12 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     """Number all rows consecutively from 1."""
     banded = in_bands(rows, order)
     sizes = banded.groupBy("band").agg(F.count("*"), F.min("ordinal")).collect()
-    shifts, numbered = [0] * (max((band for band, _, _ in sizes), default=0) + 1), 0
+    shifts, numbered = [], 0
     for band, size, first_ordinal in sorted(sizes):
-        shifts[band] = numbered + 1 - first_ordinal
+        shifts.append((band, numbered + 1 - first_ordinal))
         numbered += size
-    shift = f"array({', '.join(f'{value}L' for value in shifts)})[band]"
-    return banded.withColumn(name, F.expr(f"ordinal + {shift}")).drop("band", "ordinal")
+    shifted = banded.join(F.broadcast(literal_table(rows.sparkSession, shifts, "band int, _shift bigint")), "band")
+    return shifted.withColumn(name, F.expr("ordinal + _shift")).drop("band", "ordinal", "_shift")
 
 
 def split_heavy_groups(
@@ -53,19 +55,19 @@ def split_heavy_groups(
     """
     size = limit.of(rows)
     heavy = rows.groupBy(*keys).agg(F.count("*").alias("group_rows")).where(f"group_rows > {size}")
-    heavy, heavy_groups = materialize_counted(heavy)
-    if not heavy_groups:
+    heavy = SizedTable.of(heavy)
+    if not heavy.length:
         return rows, None
 
-    marked = attach(rows, broadcast_if_small(heavy, heavy_groups), keys)
+    marked = attach(rows, heavy.for_join, keys)
     banded = in_bands(marked.where("group_rows IS NOT NULL").select(*rows.columns), [*keys, *order])
     earlier = Window.partitionBy(*keys).orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
-    starts, count = materialize_counted(
+    starts = SizedTable.of(
         banded.groupBy(*keys, "band")
         .agg(F.min("ordinal").alias("first_ordinal"), F.ceil(F.count("*") / size).alias("slices"))
         .withColumn("first_slice", F.coalesce(F.sum("slices").over(earlier), F.lit(0)))
     )
-    cut = banded.join(broadcast_if_small(starts, count), [*keys, "band"])
+    cut = banded.join(starts.for_join, [*keys, "band"])
     cut = cut.selectExpr(*rows.columns, f"int(first_slice + (ordinal - first_ordinal) div {size}) AS slice")
     return marked.where("group_rows IS NULL").select(*rows.columns), cut
 

@@ -21,7 +21,7 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Hint a broadcast of counted narrow rows; beyond the limit they are joined by a shuffle."""
+    """Hint a broadcast of counted rows of a few numbers each. Rows with texts need a ``SizedTable``."""
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS.of(rows) else rows
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurelens.functions.text import path_segments, words
-from lurelens.operators.relational import broadcast_if_small, computed_once
+from lurelens.operators.lookup import SizedTable
+from lurelens.operators.relational import computed_once
 from lurelens.operators.windows import WINDOW_KEY, has_floods
-from lurelens.sources.scratch import materialize
 
 
 def with_path_terms(slices: DataFrame) -> DataFrame:
@@ -25,12 +25,12 @@ def with_path_terms(slices: DataFrame) -> DataFrame:
     if not has_floods(slices):
         return termed
     previous = F.lag("closing").over(Window.partitionBy(*WINDOW_KEY).orderBy("slice"))
-    seams = materialize(
+    seams = SizedTable.of(
         segmented.where("sliced AND size(segments) > 0")
         .selectExpr(*WINDOW_KEY, "slice", "segments[0] AS opening", "element_at(segments, -1) AS closing")
         .select(*WINDOW_KEY, "slice", F.concat(previous, F.lit(" "), "opening").alias("seam"))
     )
-    floods = termed.where("sliced").join(broadcast_if_small(seams, seams.count()), [*WINDOW_KEY, "slice"], "left")
+    floods = termed.where("sliced").join(seams.for_join, [*WINDOW_KEY, "slice"], "left")
     floods = floods.selectExpr(*slices.columns, "concat(terms, array_compact(array(seam))) AS terms")
     return termed.where("NOT sliced").union(floods)
 

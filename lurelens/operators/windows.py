@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from lurelens.functions.time import floor_time
 from lurelens.limits import LIST_REQUESTS
-from lurelens.operators.lookup import look_up
+from lurelens.operators.lookup import SizedTable, look_up
 from lurelens.operators.ordering import UNSLICED, split_heavy_groups
-from lurelens.operators.relational import broadcast_if_small, join_in_place_if_tiny, unshuffled_if_tiny
+from lurelens.operators.relational import join_in_place_if_tiny, unshuffled_if_tiny
 from lurelens.operators.requests import with_sequence
-from lurelens.sources.scratch import materialize, materialize_counted, passing_table
+from lurelens.sources.scratch import materialize, passing_table
 
 WINDOW_KEY = ["client_ip", "window_start"]
 WINDOW_ORDER = ["window_start", "client_ip"]
@@ -203,10 +203,10 @@ def join_windows(slices: DataFrame, facts: DataFrame, how: str = "inner") -> Dat
     if not has_floods(slices):
         return join_in_place_if_tiny(slices, facts, WINDOW_KEY, how)
     floods = slices.where("sliced")
-    keys, count = materialize_counted(without_lists(floods).select(*WINDOW_KEY))
-    flood_facts = materialize(facts.join(broadcast_if_small(keys, count), WINDOW_KEY, "left_semi"))
+    keys = SizedTable.of(without_lists(floods).select(*WINDOW_KEY))
+    flood_facts = SizedTable.of(facts.join(keys.for_join, WINDOW_KEY, "left_semi"))
     ordinary = slices.where("NOT sliced").join(facts, WINDOW_KEY, how)
-    return ordinary.union(floods.join(broadcast_if_small(flood_facts, count), WINDOW_KEY, how))
+    return ordinary.union(floods.join(flood_facts.for_join, WINDOW_KEY, how))
 
 
 def lists_only(slices: DataFrame) -> DataFrame:

@@ -32,6 +32,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished file or folder its final name, which must be free."""
+    files, location = resolve(spark, target)
+    if files.exists(location):
+        raise FileExistsError(target)
+    if not (files.mkdirs(location.getParent()) and files.rename(resolve(spark, source)[1], location)):
+        raise OSError(f"could not publish {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     files, location = resolve(spark, path)
     stream = files.open(location)
