@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lurelens.llm.decontamination import find_benchmark_items
 from lurelens.llm.jaccard_join import similarity_classes
 from lurelens.llm.language_model import NgramModel
+from lurelens.llm.lexical_search import Bm25, rank_documents
 from lurelens.llm.licences import Notice, common_notices, scan_licences
 from lurelens.llm.line_dedup import remove_repeated_lines
 from lurelens.llm.mixing import Level, Recipe, mix_documents
@@ -176,3 +177,9 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     placed = assign_shards(records, SHARDS)
     return placed.selectExpr(*records.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by BM25, where a review for paraphrased leaks starts."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(docs, items, k=50, model=Bm25(k1_tenths=20, b_percent=50))

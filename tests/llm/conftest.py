@@ -7,6 +7,7 @@ from lurelens.limits import BROADCAST_NUMBERS
 from lurelens.llm.exchange import CHUNK_BYTES
 from lurelens.llm.jaccard_join import GROUP_MEMBERS
 from lurelens.llm.language_model import BROADCAST_MODEL_BYTES
+from lurelens.llm.lexical_search import BLOCK_TERMS
 from lurelens.llm.permutation_index import SHARD_VECTORS
 
 
@@ -18,6 +19,7 @@ def tight(tight) -> SparkSession:
         GROUP_MEMBERS: 8,
         BROADCAST_MODEL_BYTES: -1,
         SHARD_VECTORS: 400,
+        BLOCK_TERMS: 150,
         BROADCAST_NUMBERS: 20_000,
     }
     for limit, value in bounds.items():

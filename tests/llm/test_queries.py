@@ -18,7 +18,11 @@ from tests.llm.test_licences import WORD
 from tests.llm.test_personal_data import plain_spans
 from tests.support import assert_same_rows, data_dir, running
 
-STATEMENTS = {queries.near_duplicate_classes: sql.NEAR_DUPLICATE_CLASSES, queries.line_dedup: sql.LINE_DEDUP}
+STATEMENTS = {
+    queries.near_duplicate_classes: sql.NEAR_DUPLICATE_CLASSES,
+    queries.line_dedup: sql.LINE_DEDUP,
+    queries.ranked_documents: sql.RANKED_DOCUMENTS,
+}
 QUERIES = [
     *STATEMENTS,
     queries.toxicity_scores,
@@ -55,7 +59,8 @@ def fold(result: pd.DataFrame, folds: int) -> pd.Series:
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_equals_its_statement(table_of, query):
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_dir('sf0.01')}/documents.parquet").create_view("documents")
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{data_dir('sf0.01')}/{name}.parquet").create_view(name)
         assert_same_rows(table_of(query), connection.sql(STATEMENTS[query]).to_arrow_table())
 
 
