@@ -14,8 +14,7 @@ from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,6 +29,7 @@ LONGEST_LINE = 1 << 20
 _GZIP = 16 + zlib.MAX_WBITS
 _GZIP_START = re.compile(rb"\x1f\x8b\x08")
 _INFLATED_AT_ONCE = 1 << 14
+_DEFLATED_AT_ONCE = 256
 _BATCH_BYTES = 4 << 20
 
 _STATUS_LINE = re.compile(rb"HTTP/[0-9.]+ +[0-9]{3}")
@@ -127,21 +127,24 @@ def read_archives(spark: SparkSession, paths: Paths, new_reader: Callable[[], Re
     return spark.read.format("binaryFile").load(as_list(paths)).select("path", "content").mapInArrow(split, schema)
 
 
-def write_archives(rows: DataFrame, record: Column, folder: str, suffix: str, level: int = 4) -> None:
-    """Write a new folder with one file per partition, in which each binary ``record`` is a gzip member of its own.
+def write_archives(records: DataFrame, folder: str, suffix: str, level: int = 4) -> None:
+    """Write a new folder with one file per partition. A row's binary columns, end to end, make one gzip member.
 
     Spark's text source writes any bytes, but ends each row with a separator. A member ends with the highest byte of
     its size, so a zero serves as the separator; a member of 16 MB or more is followed by an empty one.
     """
 
-    def without_last_zero(data: pa.Buffer) -> bytes:
-        member = zlib.compress(data, level, _GZIP)
+    def without_last_zero(*parts: bytes) -> bytes:
+        member = zlib.compress(b"".join(parts), level, _GZIP)
         return (member + zlib.compress(b"", level, _GZIP) if member[-1] else member)[:-1]
 
-    @F.arrow_udf("binary")
-    def deflated(records: pa.Array) -> pa.Array:
-        return pa.array([without_last_zero(data.as_buffer()) for data in records], pa.binary())
+    def deflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _DEFLATED_AT_ONCE):
+                columns = batch.slice(first, _DEFLATED_AT_ONCE).to_pydict().values()
+                yield pa.record_batch({"member": list(map(without_last_zero, *columns))})
 
-    rows.select(deflated(record).cast("string")).write.text(folder, compression="none", lineSep="\0")
-    for name in filesystem.list_names(rows.sparkSession, folder):
-        filesystem.rename(rows.sparkSession, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{suffix}")
+    members = records.mapInArrow(deflate, "member binary").selectExpr("string(member)")
+    members.write.text(folder, compression="none", lineSep="\0")
+    for name in filesystem.list_names(records.sparkSession, folder):
+        filesystem.rename(records.sparkSession, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{suffix}")

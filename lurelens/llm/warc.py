@@ -90,12 +90,14 @@ def write_warc(records: DataFrame, folder: str) -> None:
     The length and the digest of each block are worked out here. A null head or payload is empty, a line break in a
     header becomes a space, and other columns are ignored.
     """
-    block = F.concat(*(F.coalesce(part, F.lit(b"")) for part in ("head", "payload")))
-    values = {name: F.translate(column, "\r\n", "  ") for column, name in HEADERS.items()}
-    values |= {"WARC-Block-Digest": sha1_label(block), "Content-Length": F.octet_length(block).cast("string")}
+    head, payload = (F.coalesce(part, F.lit(b"")) for part in ("head", "payload"))
+    values = {name: F.regexp_replace(column, "[\r\n]", " ") for column, name in HEADERS.items()}
+    values["WARC-Block-Digest"] = sha1_label(F.concat(head, payload))
+    values["Content-Length"] = F.octet_length(head) + F.octet_length(payload)
     lines = (F.concat(F.lit(f"{name}: "), value) for name, value in values.items())
-    header, end = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines).cast("binary"), F.lit(b"\r\n\r\n")
-    write_archives(records, F.concat(header, end, block, end), folder, ".warc.gz")
+    header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, F.lit("\r\n")).cast("binary")
+    parts = records.select(header, head, payload, F.lit(b"\r\n\r\n")).toDF("header", "head", "payload", "end")
+    write_archives(parts, folder, ".warc.gz")
 
 
 def with_revisits(records: DataFrame, precedence: Column | str = "date", min_bytes: int = 1) -> DataFrame:
