@@ -7,7 +7,7 @@ children lie in a table, where they meet just those queries that reach the cell.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 import numpy as np
@@ -25,7 +25,10 @@ from lurelens.operators.relational import top_rows
 from lurelens.sources.scratch import materialize, materialize_counted
 
 # Marks the cells to visit, given their geometry, the queries' placed vectors and one more value per query.
-Chooser = Callable[[CellGeometry, np.ndarray, np.ndarray], np.ndarray]
+Chooser = Callable[[CellGeometry, np.ndarray, pa.Array], np.ndarray]
+
+# The sole label of a cell whose members have several.
+_MIXED = -1
 
 # A cell is crowded from this many blocks on.
 _CROWDED_BLOCKS = 2
@@ -53,9 +56,10 @@ def _chosen_children(
 ) -> Iterator[blocks.Columns]:
     children = children.sort_by("child")
     radii, sizes = children["radius"].to_numpy(), children["size"].to_numpy()
-    geometry = CellGeometry(metric.place(children["vector"], width), radii, sizes, metric)
+    labels = blocks.from_lists(children["sole_labels"]) if "sole_labels" in children.column_names else None
+    geometry = CellGeometry(metric.place(children["vector"], width), radii, sizes, metric, labels)
     for chunk in blocks.in_chunks(visitors, len(children)):
-        marked = choose(geometry, metric.place(chunk["vector"], width), chunk["argument"].to_numpy())
+        marked = choose(geometry, metric.place(chunk["vector"], width), chunk["argument"])
         chosen = blocks.true_columns(marked)
         cells = pa.ListArray.from_arrays(chosen.offsets, children["child"].take(chosen.values).combine_chunks())
         yield {"visitor": chunk["visitor"], "cell": chunk["cell"], "cells": cells}
@@ -75,22 +79,24 @@ def _split(
     moves = materialize(blocks.meet_in_cells(visitors, pivots, count, kernel, schema))
     extents = moves.groupBy("child").agg(F.max("extent").alias("radius"), F.count("*").alias("size"))
     moved = members.join(moves.drop("extent"), "id", "left").withColumn("cell", F.coalesce("child", "cell"))
+    moved = moved.withColumn("path", F.array_compact(F.array_append("path", F.col("child"))))
     return materialize(moved.select(*members.columns)), materialize(pivots.join(extents, "child"))
 
 
 @dataclass(frozen=True)
 class CellTree:
-    """``members`` with their top cell, ``home``, and final ``cell``; the top ``geometry``; each level's children."""
+    """``members`` with their final ``cell`` and the ``path`` down to it; the top ``geometry``; each level's cells."""
 
     members: DataFrame
     width: int
     metric: Metric
     geometry: Broadcast
     levels: list[DataFrame]
+    top_labels: np.ndarray | None = None
 
     @classmethod
     def grow(cls, top: CellIndex, width: int) -> CellTree:
-        members, levels = top.members.withColumns({"home": F.col("cell"), "cell": F.expr("bigint(cell)")}), []
+        members, levels = top.members.withColumn("cell", F.expr("bigint(cell)")).withColumn("path", F.array("cell")), []
         most = _CROWDED_BLOCKS * BLOCK_VECTORS.of(members)
         sizes = members.groupBy("cell").agg(F.count("*").alias("size"))
         while top.sizes.max() > most:
@@ -123,16 +129,27 @@ class CellTree:
     def cell_count(self) -> int:
         return len(self.geometry.value[-1]) + sum(children.count() for children in self.levels)
 
+    def labelled(self, members: DataFrame, column: str, length: int) -> CellTree:
+        """The tree over the same members with an array of labels each, whose cells tell choosers their sole labels."""
+        label = f"if(min({column}[{{0}}]) = max({column}[{{0}}]), min({column}[{{0}}]), {_MIXED})"
+        sole = F.array(*(F.expr(label.format(place)) for place in range(length))).alias("sole_labels")
+        cells = members.selectExpr(column, "posexplode(path) AS (depth, child)")
+        cells = materialize(cells.groupBy("depth", "child").agg(sole))
+        top, top_labels = cells.where("depth = 0").toArrow(), np.full((len(self.geometry.value[-1]), length), _MIXED)
+        top_labels[top["child"].to_numpy()] = blocks.from_lists(top["sole_labels"])
+        levels = [materialize(children.join(cells.drop("depth"), "child")) for children in self.levels]
+        return replace(self, members=members, levels=levels, top_labels=top_labels)
+
     def route(self, queries: DataFrame, choose: Chooser, argument: str) -> DataFrame:
         """Set each query's ``cells`` to the top cells that ``choose`` marks, given the query's ``argument``."""
-        geometry, width, metric = self.geometry, self.width, self.metric
+        geometry, width, metric, labels = self.geometry, self.width, self.metric, self.top_labels
 
         @F.arrow_udf("array<int>")
         def cells(pairs: pa.Array) -> pa.Array:
-            chosen, top = [], CellGeometry(*geometry.value, metric)
+            chosen, top = [], CellGeometry(*geometry.value, metric, labels)
             for chunk in blocks.in_chunks([pairs], len(top.sizes)):
                 vectors, values = chunk.flatten()
-                chosen.append(blocks.true_columns(choose(top, metric.place(vectors, width), values.to_numpy())))
+                chosen.append(blocks.true_columns(choose(top, metric.place(vectors, width), values)))
             return pa.concat_arrays(chosen)
 
         return queries.withColumn("cells", cells(F.struct("vector", argument)).cast("array<bigint>"))
@@ -155,6 +172,6 @@ class CellTree:
         return visitors
 
 
-def cells_within(geometry: CellGeometry, placed: np.ndarray, radius: np.ndarray) -> np.ndarray:
+def cells_within(geometry: CellGeometry, placed: np.ndarray, radius: pa.Array) -> np.ndarray:
     """The ``Chooser`` of all cells that could hold something within each query's radius."""
-    return geometry.lower_bounds(placed) <= radius[:, None]
+    return geometry.lower_bounds(placed) <= radius.to_numpy()[:, None]

@@ -24,12 +24,16 @@ _REFINEMENTS = 4
 
 
 class CellGeometry(NamedTuple):
-    """Per cell: its pivot, the widest extent from there to a member, and its number of members."""
+    """Per cell: its pivot, the widest extent from there to a member, and its number of members.
+
+    Where members have labels, ``sole_labels`` tells for each cell those that all its members share.
+    """
 
     pivots: np.ndarray
     radii: np.ndarray
     sizes: np.ndarray
     metric: Metric = COSINE
+    sole_labels: np.ndarray | None = None
 
     def lower_bounds(self, placed: np.ndarray) -> np.ndarray:
         """For each vector and cell, a distance that no member of the cell undercuts."""

@@ -69,11 +69,11 @@ def _search_block(metric: Metric, targets: pa.Table, queries: Iterable[pa.Table]
         yield best_hits(chunk, ids, metric.similarity(metric.place(chunk["vector"], used), placed))
 
 
-def _closest_cells(probes: int, geometry: CellGeometry, placed: np.ndarray, k: np.ndarray) -> np.ndarray:
+def _closest_cells(probes: int, geometry: CellGeometry, placed: np.ndarray, k: pa.Array) -> np.ndarray:
     """A mask of each query's ``probes`` closest cells, and of as many more as it needs for ``k`` targets."""
     order = geometry.closest_first(placed)
     sizes = geometry.sizes[order]
-    needed = (sizes.cumsum(axis=1) - sizes < k[:, None]) | (np.arange(order.shape[1]) < probes)
+    needed = (sizes.cumsum(axis=1) - sizes < k.to_numpy()[:, None]) | (np.arange(order.shape[1]) < probes)
     mask = np.zeros((len(placed), len(geometry.sizes)), dtype=bool)
     np.put_along_axis(mask, order, needed, axis=1)
     return mask
