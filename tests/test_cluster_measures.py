@@ -2,9 +2,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
+from lurelens.operators import blocks, quality
 from lurelens.operators.kmeans import KMeans, elbow_curve, kmeans_clusters
 from lurelens.operators.points import distinct_points
 from lurelens.operators.projection import Projection
@@ -33,6 +35,28 @@ def test_silhouette(any_session):
     assert_allclose(measured.overall_silhouette, scores.mean(), atol=1e-9)
 
 
+def test_the_silhouette_works_out_each_pair_once(tight, monkeypatch):
+    def in_this_process(rows, keys, work, schema):
+        table = rows.withColumn("tile", rows.tile.cast("string")).toArrow()
+        tiles = [table.filter(table["tile"].to_numpy() == tile) for tile in set(table["tile"].to_pylist())]
+        assert max(map(len, tiles)) < 120
+        return literal_table(tight, [row.values() for row in pa.concat_tables(map(work, tiles)).to_pylist()], schema)
+
+    def counted(near, far):
+        sizes.append(len(near.matrix) * len(far.matrix))
+        return distances(near, far)
+
+    sizes, distances = [], quality._Dense.distances
+    monkeypatch.setattr(blocks, "for_each_block", in_this_process)
+    monkeypatch.setattr(quality._Dense, "distances", counted)
+    matrix, labels = np.random.default_rng(4).normal(size=(400, 3)), np.arange(400) // 3 % 100 * (np.arange(400) % 2)
+    measured = as_frame(silhouette(*as_clustering(vector_table(tight, matrix, labels), 3)))
+    expected = brute_force.silhouettes(brute_force.euclidean_distances(matrix, matrix), labels).mean()
+    assert_allclose(measured.overall_silhouette, expected, atol=1e-9)
+    # Only the pairs within one strip of 14 points are worked out from both ends.
+    assert 400 * 399 / 2 < sum(sizes) <= 400 * (400 + 14) / 2
+
+
 def test_davies_bouldin(spark):
     matrix, labels = awkward_clusters()
     measured = as_frame(davies_bouldin(*as_clustering(vector_table(spark, matrix, labels), 6)))
