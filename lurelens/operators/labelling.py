@@ -2,58 +2,39 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lurelens.functions.regex_literals import folded, literals_of
 from lurelens.functions.severity import TICKET_PRIORITIES, severity_rank
 from lurelens.operators.density import NOISE
 from lurelens.operators.lookup import look_up
 from lurelens.operators.ordering import number_rows
 from lurelens.operators.relational import collect_in_order, top_rows
+from lurelens.operators.substrings import join_contained
 
 UNMATCHED_LABEL = "Uncategorized / miscellaneous scanning"
 UNSEEN_LABEL = "Unknown / New"
 DEFAULT_SEVERITY = "LOW"
 
-# Rules are hand-kept configuration and are compiled into the query plan, this many into each of its branches.
-_RULES_PER_BRANCH = 500
-
 _IGNORE_CASE = "(?iU)"
 
 
-def _valid_patterns(rules: DataFrame) -> list[tuple[int, list[str]]]:
-    """Each rule's order and patterns, without those that are null or do not compile."""
+def match_rules(paths: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each distinct row with every rule that matches its ``http_path``: ``rule_order`` and the first ``pattern``.
+
+    A pattern is tried only on the paths that hold a text it requires, so the paths are read once however many rules
+    there are. Patterns that are null or do not compile match nothing.
+    """
+    expression = f"concat('{_IGNORE_CASE}', pattern)"
     patterns = (
-        rules.selectExpr("rule_order", "posexplode(patterns) AS (place, pattern)")
-        .where("pattern IS NOT NULL")
-        .where(f"try_reflect('java.util.regex.Pattern', 'compile', concat('{_IGNORE_CASE}', pattern)) IS NOT NULL")
+        rules.selectExpr("rule_order", "posexplode(patterns) AS (pattern_no, pattern)")
+        .where(f"pattern IS NOT NULL AND try_reflect('java.util.regex.Pattern', 'compile', {expression}) IS NOT NULL")
+        .withColumn("literals", literals_of("pattern"))
+        .selectExpr("* EXCEPT (literals)", "explode(literals) AS literal")
     )
-    by_rule = defaultdict(list)
-    for rule_order, _, pattern in sorted(patterns.collect()):
-        by_rule[rule_order].append(pattern)
-    return list(by_rule.items())
-
-
-def _first_matches(rules: list[tuple[int, list[str]]]) -> Column:
-    """An array with, for every rule, its first pattern found in ``http_path``."""
-
-    def attempt(pattern: str) -> str:
-        literal = f"string(X'{pattern.encode().hex()}')"
-        return f"if(http_path RLIKE '{_IGNORE_CASE}' || {literal}, {literal}, NULL)"
-
-    matches = (f"struct({order}L, coalesce({', '.join(map(attempt, patterns))}))" for order, patterns in rules)
-    return F.expr(f"array({', '.join(matches)})").cast("array<struct<rule_order:bigint,pattern:string>>")
-
-
-def match_rules(paths: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per ``http_path`` row and rule that matches it, with ``rule_order`` and the first ``pattern``."""
-    valid = _valid_patterns(rules)
-    branches = (valid[first : first + _RULES_PER_BRANCH] for first in range(0, len(valid) or 1, _RULES_PER_BRANCH))
-    matches = (paths.select("*", F.inline(_first_matches(branch))) for branch in branches)
-    return reduce(DataFrame.union, matches).where("pattern IS NOT NULL")
+    matches = join_contained(paths, folded("http_path"), patterns).where(f"http_path RLIKE {expression}")
+    return matches.groupBy(*paths.columns, "rule_order").agg(F.min_by("pattern", "pattern_no").alias("pattern"))
 
 
 def score_rules(top_paths: DataFrame, rules: DataFrame) -> DataFrame:

@@ -30,18 +30,19 @@ def _row_bytes(schema: StructType) -> Column:
 
 
 class SizedTable(NamedTuple):
-    """A stored table with its number of rows, their bytes, and the bytes of the widest."""
+    """A stored table with its number of rows, their bytes, the bytes of the widest, and any further ``measures``."""
 
     rows: DataFrame
     length: int
     size: int
     widest: int
+    measures: list
 
     @classmethod
-    def of(cls, rows: DataFrame) -> SizedTable:
-        width = _row_bytes(rows.schema)
-        stored, length, size, widest = materialize_measured(rows, F.count("*"), F.sum(width), F.max(width))
-        return cls(stored, length, size or 0, widest or 0)
+    def of(cls, rows: DataFrame, *measures: Column) -> SizedTable:
+        sizes = (F.count("*"), F.sum(_row_bytes(rows.schema)), F.max(_row_bytes(rows.schema)))
+        stored, length, size, widest, *measured = materialize_measured(rows, *sizes, *measures)
+        return cls(stored, length, size or 0, widest or 0, measured)
 
     @property
     def is_small(self) -> bool:
