@@ -2,21 +2,102 @@
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterator
+from typing import BinaryIO
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from lurelens.limits import TASK_BYTES
 from lurelens.operators.relational import across_cores
+from lurelens.sources.scratch import materialize
 from lurelens.sources.tables import is_parquet, read_for_parsing
 
 NODE_SCHEMA = "node_no bigint, node_json string, embedding array<float>"
 
+_NODES_PER_FILE = 2**40
+_BATCH_BYTES = 1 << 20
+
+# Everything up to and including the next bracket or comma outside a string.
+_STEP = re.compile(rb'(?:[^]["{},]++|"(?:[^"\\]++|\\.)*+")*+([][{},])', re.DOTALL)
+_GRAPH_START = re.compile(rb'\s*"@graph"\s*:\s*\[')
+
+
+def graph_items(stream: BinaryIO, step: int = _BATCH_BYTES) -> Iterator[bytes]:
+    """The text of each item in a document's ``@graph`` list. Only one item and ``step`` bytes are held at a time."""
+    held, start, position, depth, in_graph = b"", 0, 0, 0, False
+    while more := stream.read(max(step, len(held) - start)):
+        held, start, position = held[start:] + more, 0, position - start
+        while found := _STEP.match(held, position):
+            mark, position = found[1], found.end()
+            if not in_graph:
+                start, in_graph = position, depth == 1 and bool(_GRAPH_START.fullmatch(found[0]))
+            elif depth == 2 and mark in b",]":
+                if item := held[start : position - 1].strip():
+                    yield item
+                start, in_graph = position, mark == b","
+            depth += (mark in b"[{") - (mark in b"]}")
+    if depth:
+        raise ValueError("the document ends inside a list or an object")
+
+
+class _GraphReader(DataSourceReader):
+    def __init__(self, files: list[str]):
+        self._files = files
+
+    def partitions(self) -> list[InputPartition]:
+        return [InputPartition(numbered) for numbered in enumerate(sorted(self._files))]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        file_no, uri = partition.value
+        files, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+        nodes, size = [], 0
+        with files.open_input_stream(path) as stream:
+            for node_no, item in enumerate(graph_items(stream), file_no * _NODES_PER_FILE):
+                nodes.append({"node_no": node_no, "node_json": item.decode(errors="replace")})
+                if (size := size + len(item) + 64) > _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(nodes)
+                    nodes, size = [], 0
+        if nodes:
+            yield pa.RecordBatch.from_pylist(nodes)
+
+
+class GraphSource(DataSource):
+    """Streams the ``@graph`` lists of plain or compressed files of any size, one partition per file.
+
+    The option ``files`` is a JSON list of URIs, which the executors open through PyArrow.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "jsonld_graph"
+
+    def schema(self) -> str:
+        return "node_no bigint, node_json string"
+
+    def reader(self, schema) -> DataSourceReader:
+        return _GraphReader(json.loads(self.options["files"]))
+
 
 def read_knowledge_nodes(spark: SparkSession, path: str) -> DataFrame:
-    """Nodes as ``NODE_SCHEMA``, from a Parquet table or, without embeddings, from a file's ``@graph`` list.
+    """Nodes as ``NODE_SCHEMA``, from a Parquet table or, without embeddings, from the ``@graph`` lists of files.
 
-    A JSON document cannot be split, so a knowledge base too large for one task must come as a table.
+    Spark's JSON reader makes one row of a document, so it serves only a single small file. Any others are streamed,
+    and their nodes are numbered in the order of the files' names.
     """
     if is_parquet(path):
         return read_for_parsing(spark, path, NODE_SCHEMA)
-    document = spark.read.json(path, "`@graph` array<string>", multiLine=True)
-    nodes = across_cores(document.selectExpr("posexplode(`@graph`) AS (place, node_json)"), "place")
-    return nodes.selectExpr("bigint(place) AS node_no", "node_json", "CAST(NULL AS array<float>) AS embedding")
+    listed = spark.read.format("binaryFile").load(path)
+    files = listed.inputFiles()
+    if len(files) <= 1 and listed.where(f"length > {TASK_BYTES.of(listed)}").isEmpty():
+        document = spark.read.json(path, "`@graph` array<string>", multiLine=True)
+        nodes = document.selectExpr("posexplode(`@graph`) AS (node_no, node_json)")
+    else:
+        spark.dataSource.register(GraphSource)
+        nodes = materialize(spark.read.load(format=GraphSource.name(), files=json.dumps(files)))
+    columns = ("bigint(node_no) AS node_no", "node_json", "CAST(NULL AS array<float>) AS embedding")
+    return across_cores(nodes, "node_no").selectExpr(*columns)
