@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LOG_TIME_FORMAT = "d/MMM/yyyy:HH:mm:ss Z"
+HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 
 # Epoch seconds of the years 1 to 9999; the time parser also takes year 0.
@@ -35,11 +36,17 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / DAY_SECONDS).cast("int"))
 
 
+def utc_hour(ts: Column | str) -> Column:
+    """The hour that holds a time, such as ``2026-02-05T10``."""
+    hour = F.floor(F.pmod(F.unix_seconds(ts), F.lit(DAY_SECONDS)) / HOUR_SECONDS)
+    return F.concat(utc_day(ts).cast("string"), F.lit("T"), F.lpad(hour.cast("string"), 2, "0"))
+
+
 def run_stamp(ts: Column | str) -> Column:
     """A time as a run id, such as ``20260202T100500Z``."""
     second = F.pmod(F.unix_seconds(ts), F.lit(DAY_SECONDS))
     day = F.translate(utc_day(ts).cast("string"), "-", "")
-    clock = (F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)
+    clock = (F.floor(second / HOUR_SECONDS), F.floor(second / 60) % 60, second % 60)
     return F.format_string("%sT%02d%02d%02dZ", day, *clock)
 
 

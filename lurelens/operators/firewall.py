@@ -12,19 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurelens.functions.time import run_start
-from lurelens.operators.lookup import look_up, salted_join
+from lurelens.operators.lookup import look_up
 from lurelens.operators.rollups import RUN_CLUSTER
+from lurelens.operators.substrings import join_contained
 from lurelens.operators.triage import BENIGN_SEVERITY
 from lurelens.operators.windows import MODEL_WINDOWS, WINDOW_KEY, join_windows, lists_only
-from lurelens.sources.scratch import materialize, materialize_measured
+from lurelens.sources.scratch import materialize
 
 RULE_SCHEMA = "rule_id bigint, action string, paused boolean, expression string"
+TARGET = ["target_kind", "target"]
 
-_EXPRESSION = r"(?s)^(ip eq|path eq|path contains) (.+)\z"
-_TARGET = ["target_kind", "target"]
+# SQL for whether an action blocks its targets, and for the rule that names exactly one target.
+IS_BLOCK = "firewall_action IN ('block_ip', 'block_path')"
+BLOCK_EXPRESSION = "concat(target_kind, ' eq ', target) AS expression"
 
-# A text that paths must contain is looked up by this many of its first characters.
-_ANCHOR_LENGTH = 8
+_EXPRESSION = r"(?s)^(ip eq|path eq|path contains) (.+)\z"
 
 
 def _is_active() -> Column:
@@ -39,29 +41,19 @@ def _conditions(rules: DataFrame) -> DataFrame:
     return distinct.withColumns({"test": test, "value": value})
 
 
-def _containing(paths: DataFrame, conditions: DataFrame) -> DataFrame:
-    """Join each ``target`` to the values that it contains, by their beginnings, so that not all pairs are tried."""
-    anchored = conditions.withColumn("anchor", F.left("value", F.lit(_ANCHOR_LENGTH)))
-    anchored, lengths = materialize_measured(anchored, F.collect_set(F.length("anchor")))
-    stretches = F.regexp_extract_all("target", F.lit(f"(?s)(?=(.{{1,{_ANCHOR_LENGTH}}}))"), 1)
-    anchors = F.transform(stretches, lambda text: F.array(*(F.left(text, F.lit(size)) for size in lengths or [1])))
-    offered = paths.withColumn("anchor", F.explode(F.array_distinct(F.flatten(anchors))))
-    offered = materialize(look_up(offered, anchored.select("anchor").distinct(), "anchor", "left_semi"))
-    return salted_join(offered, anchored, ["anchor"], spread_by=["target"]).where("contains(target, value)")
-
-
 def matching_rules(targets: DataFrame, rules: DataFrame) -> DataFrame:
     """For stored, distinct addresses and paths, each ``expression`` that matches, with its lowest ``rule_id``."""
     conditions, columns = _conditions(rules), [*targets.columns, "expression", "rule_id"]
-    equal = targets.selectExpr("*", "concat(target_kind, ' eq ', target) AS expression").join(conditions, "expression")
-    within = _containing(targets.where("target_kind = 'path'"), conditions.where("test = 'path contains'"))
+    equal = targets.selectExpr("*", BLOCK_EXPRESSION).join(conditions, "expression")
+    contained = conditions.where("test = 'path contains'").withColumnRenamed("value", "literal")
+    within = join_contained(targets.where("target_kind = 'path'"), F.col("target"), contained)
     return equal.select(*columns).union(within.select(*columns))
 
 
 def with_first_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the ``rule_id`` of the first active rule that matches each ``target`` of its ``target_kind``."""
-    matches = matching_rules(materialize(rows.select(*_TARGET).distinct()), rules)
-    return look_up(rows, matches.groupBy(*_TARGET).agg(F.min("rule_id").alias("rule_id")), _TARGET, "left")
+    matches = matching_rules(materialize(rows.select(*TARGET).distinct()), rules)
+    return look_up(rows, matches.groupBy(*TARGET).agg(F.min("rule_id").alias("rule_id")), TARGET, "left")
 
 
 def _path_requests(slices: DataFrame, *keys: str) -> DataFrame:
@@ -111,7 +103,7 @@ def advised_blocks(targets: DataFrame, requests: DataFrame) -> DataFrame:
     ``operation`` is create if no rule matches the target, exempt if an allow rule does, and covered otherwise.
     ``targets`` must carry that rule's ``action``.
     """
-    blocks = targets.where("firewall_action IN ('block_ip', 'block_path')").groupBy(*_TARGET, "rule_id", "action")
+    blocks = targets.where(IS_BLOCK).groupBy(*TARGET, "rule_id", "action")
     blocks = blocks.agg(
         F.countDistinct("run_id").alias("runs"),
         F.min("run_id").alias("first_run"),
@@ -120,16 +112,30 @@ def advised_blocks(targets: DataFrame, requests: DataFrame) -> DataFrame:
     )
     advised_at = F.timestamp_seconds(F.unix_seconds(run_start("first_run")) + MODEL_WINDOWS.seconds)
     blocks = materialize(blocks.withColumn("advised_at", advised_at))
-    hits = look_up(_as_targets(requests), blocks.select(*_TARGET, "advised_at"), _TARGET).where("ts >= advised_at")
-    return blocks.join(hits.groupBy(*_TARGET).count(), _TARGET, "left").selectExpr(
-        *_TARGET,
-        "concat(target_kind, ' eq ', target) AS expression",
+    hits = look_up(_as_targets(requests), blocks.select(*TARGET, "advised_at"), TARGET).where("ts >= advised_at")
+    return blocks.join(hits.groupBy(*TARGET).count(), TARGET, "left").selectExpr(
+        *TARGET,
+        BLOCK_EXPRESSION,
         "CASE WHEN rule_id IS NULL THEN 'create' WHEN action = 'allow' THEN 'exempt' ELSE 'covered' END AS operation",
-        *blocks.drop(*_TARGET, "action").columns,
+        *blocks.drop(*TARGET, "action").columns,
         "coalesce(count, 0) AS later_requests",
     )
 
 
+def block_decisions(targets: DataFrame, created: DataFrame) -> DataFrame:
+    """What became of each run's targets, given the ``created_run`` of those that the defence has blocked itself.
+
+    The operators' rules come first: ``operation`` is exempt or covered as in ``advised_blocks``. Otherwise it is
+    create for the run that the block was created for, and kept for any other.
+    """
+    operation = """
+        CASE WHEN action = 'allow' THEN 'exempt' WHEN rule_id IS NOT NULL THEN 'covered'
+        WHEN run_id = created_run THEN 'create' ELSE 'kept' END AS operation"""
+    since = "if(created_run <= run_id, created_run, NULL) AS created_run"
+    decided = look_up(targets, created, TARGET, "left")
+    return decided.selectExpr("run_id", *TARGET, "requests", "rule_id", operation, since)
+
+
 def replay_rules(slices: DataFrame, clustered: DataFrame, cluster_map: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule: the requests that it ``matched`` and ``decided``, and the ``clients`` and ``benign`` ones among those.
 
@@ -138,7 +144,7 @@ def replay_rules(slices: DataFrame, clustered: DataFrame, cluster_map: DataFrame
     known_good = cluster_map.where(f"severity = '{BENIGN_SEVERITY}'").selectExpr("cluster_id", "true AS known_good")
     windows = look_up(clustered, known_good, "cluster_id").select(*WINDOW_KEY, "known_good")
     traffic = materialize(_path_requests(join_windows(lists_only(slices), windows, "left"), "client_ip", "known_good"))
-    targets = materialize(_as_targets(traffic).groupBy(*_TARGET).agg(F.sum("requests").alias("requests")))
+    targets = materialize(_as_targets(traffic).groupBy(*TARGET).agg(F.sum("requests").alias("requests")))
     matches = materialize(matching_rules(targets, rules))
     for kind, column in {"ip": "client_ip", "path": "http_path"}.items():
         own = matches.where(f"target_kind = '{kind}'").groupBy(F.col("target").alias(column))

@@ -3,8 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lurelens.operators.firewall import RULE_SCHEMA, advised_blocks, firewall_targets, replay_rules
+from lurelens.functions.periods import Period
+from lurelens.operators.effectiveness import stop_rates
+from lurelens.operators.firewall import (
+    BLOCK_EXPRESSION,
+    IS_BLOCK,
+    RULE_SCHEMA,
+    TARGET,
+    advised_blocks,
+    block_decisions,
+    firewall_targets,
+    replay_rules,
+)
 from lurelens.operators.lookup import look_up
 from lurelens.operators.model import TrafficModel
 from lurelens.operators.ordering import number_rows
@@ -17,45 +29,74 @@ from lurelens.sources.models import ModelStore
 from lurelens.sources.results import ScoringResults
 from lurelens.sources.revisions import RevisionTable
 from lurelens.sources.rules import read_cluster_map
-from lurelens.sources.scratch import materialize
+from lurelens.sources.scratch import materialize, materialize_counted
 from lurelens.sources.tables import Paths
 
 
 class RuleList:
-    """The ``given`` rules, which are never changed, and the blocks that triage has added to them."""
+    """The operators' rules as they were last ``given``, and the blocks that the defence has created.
 
-    def __init__(self, spark: SparkSession, root: str, given: DataFrame):
-        self._table = RevisionTable(spark, root, RULE_SCHEMA)
-        self.given = self._table.rows_of([self._table.write(given, token="given")])
+    The two are stored apart, so that a new list replaces the old one whole while the blocks outlast it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, given: DataFrame | None = None):
+        listed = RevisionTable(spark, f"{root}/given", RULE_SCHEMA, key=())
+        self.given = listed.read() if given is None else listed.write(given).rows()
+        self._created = RevisionTable(spark, f"{root}/created", "target_kind string, target string, created_run string")
+
+    def created(self) -> DataFrame:
+        """Each blocked target with the run for which its block was created."""
+        return self._created.read()
+
+    def block(self, advised: DataFrame) -> None:
+        """Create a block for each target that has none yet, for the earliest ``run_id`` that advises it."""
+        first = advised.groupBy(*TARGET).agg(F.min("run_id").alias("created_run"))
+        fresh, count = materialize_counted(first.join(self.created(), TARGET, "left_anti"))
+        if count:
+            self._created.write(fresh)
 
     def rules(self) -> DataFrame:
-        return self._table.read()
+        """The list for the firewall. The blocks come last in order of creation, numbered on from the given rules."""
+        blocks = number_rows(self.created(), ["created_run", *TARGET], "place")
+        blocks = attach(blocks, self.given.selectExpr("coalesce(max(rule_id), 0) AS highest"))
+        return self.given.union(blocks.selectExpr("highest + place", "'block'", "false", BLOCK_EXPRESSION))
+
 
-    def block(self, expressions: DataFrame) -> None:
-        """Add a block for each distinct ``expression`` that was not added before, under ids above all others."""
-        added = self._table.rows_of(self._table.commits()[1:])
-        fresh = number_rows(expressions.join(added, "expression", "left_anti"), ["expression"], "place")
-        if not fresh.isEmpty():
-            fresh = attach(fresh, self.rules().selectExpr("coalesce(max(rule_id), 0) AS highest"))
-            fields = ("highest + place AS rule_id", "'block' AS action", "false AS paused", "expression")
-            self._table.write(fresh.selectExpr(*fields))
+def _block_targets(results: str, desk: TriageDesk, rules: DataFrame, period: Period | None = None) -> DataFrame:
+    """The targets of the blocks that triage advises, with the id and ``action`` of the rule that matches each."""
+    spark = rules.sparkSession
+    runs, windows = stored_runs(spark, results, period=period), ScoringResults(spark, results).matches.read(period)
+    targets = firewall_targets(desk.queue(runs).where(IS_BLOCK), runs.predictions, windows, rules)
+    return look_up(targets, rules.select("rule_id", "action"), "rule_id", "left")
 
 
 def update_rules(spark: SparkSession, results: str, desk: TriageDesk, logs: Paths, rule_list: RuleList) -> DataFrame:
     """Add the blocks that triage advises for the stored runs, and return each with what it would catch in the logs."""
-    runs, windows = stored_runs(spark, results), ScoringResults(spark, results).matches.read()
-    targets = firewall_targets(desk.queue(runs), runs.predictions, windows, rule_list.given)
-    targets = look_up(targets, rule_list.given.select("rule_id", "action"), "rule_id", "left")
-    blocks = materialize(advised_blocks(targets, read_requests(spark, logs)))
-    rule_list.block(blocks.where("operation = 'create'").select("expression"))
+    blocks = materialize(advised_blocks(_block_targets(results, desk, rule_list.given), read_requests(spark, logs)))
+    rule_list.block(blocks.where("operation = 'create'").withColumnRenamed("first_run", "run_id"))
     return blocks
 
 
-def replay_on_windows(slices: DataFrame, model: TrafficModel, cluster_map: DataFrame, rules: DataFrame) -> DataFrame:
-    """Replay rules on windows whose clusters are the model's own, or else those that scoring gives them."""
+def defend_runs(results: str, desk: TriageDesk, rule_list: RuleList, period: Period | None = None) -> DataFrame:
+    """Decide the blocks of the stored runs of a period against the operators' current rules, and keep the new ones.
+
+    Call it for one period after the other, each time with the list as it is then. Repeating a call changes nothing.
+    """
+    targets = _block_targets(results, desk, rule_list.given, period).groupBy("run_id", *TARGET, "rule_id", "action")
+    targets = materialize(targets.agg(F.sum("requests").alias("requests")))
+    rule_list.block(targets.where("rule_id IS NULL"))
+    return block_decisions(targets, rule_list.created())
+
+
+def _window_clusters(slices: DataFrame, model: TrafficModel) -> DataFrame:
+    """The cluster of each window: the model's own, or else the one that scoring gives it."""
     columns = [*WINDOW_KEY, "cluster_id"]
-    clustered = model.exemplars.select(*columns).union(predict_by_run(model.match(slices)).select(*columns))
-    return replay_rules(slices, materialize(clustered), cluster_map, rules)
+    return materialize(model.exemplars.select(*columns).union(predict_by_run(model.match(slices)).select(*columns)))
+
+
+def replay_on_windows(slices: DataFrame, model: TrafficModel, cluster_map: DataFrame, rules: DataFrame) -> DataFrame:
+    """What each rule would have done to the requests of some windows."""
+    return replay_rules(slices, _window_clusters(slices, model), cluster_map, rules)
 
 
 def replay_on_logs(
@@ -64,3 +105,10 @@ def replay_on_logs(
     """What each of any list of rules would have done to access logs, judged by the newest saved model."""
     slices = window_slices(read_requests(spark, logs), MODEL_WINDOWS)
     return replay_on_windows(slices, ModelStore(spark, models).load(), read_cluster_map(spark, cluster_map), rules)
+
+
+def evaluate_defences(spark: SparkSession, logs: Paths, models: str, cluster_map: str | None = None) -> DataFrame:
+    """How much of each kind of traffic in access logs was stopped, judged by the newest saved model."""
+    requests = read_requests(spark, logs)
+    clusters = _window_clusters(window_slices(requests, MODEL_WINDOWS), ModelStore(spark, models).load())
+    return stop_rates(requests, clusters, read_cluster_map(spark, cluster_map))

@@ -6,12 +6,13 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lurelens.functions.periods import Period
 from lurelens.operators.captures import CAPTURE_SCHEMA, capture_records
 from lurelens.operators.requests import parse_csv_rows, parse_log_lines
 from lurelens.sources import filesystem
 from lurelens.sources.gateway import read_gateway_events
 from lurelens.sources.logs import read_csv_rows, read_log_lines
-from lurelens.sources.revisions import Period, RevisionTable
+from lurelens.sources.revisions import RevisionTable
 from lurelens.sources.tables import Paths, write_table
 
 
@@ -52,7 +53,7 @@ class CaptureStore:
         A repeated delivery carries the original time, so only captures of that period are searched.
         """
         records = capture_records(events, self._salt, self._keep_passwords)
-        if self.table.commits():
+        if filesystem.exists(self.table.spark, self.table.root):
             records = records.join(self.table.read(Period.of(events, "received_at")), "event_id", "left_anti")
         self.table.write(records, token)
 

@@ -82,8 +82,8 @@ def build_knowledge_index(
     """
     nodes = read_knowledge_nodes(spark, knowledge)
     table = RevisionTable(spark, f"{index}/entries", ENTRY_SCHEMA, key=())
-    signature, commits = _content_signature(nodes, dimensions, encoder and encoder.name), table.commits()
-    if commits and commits[-1].token.startswith(signature) and not rebuild:
+    signature, built = _content_signature(nodes, dimensions, encoder and encoder.name), list(table.revisions())
+    if built and built[-1].token.startswith(signature) and not rebuild:
         return table.read()
 
     entries = knowledge_entries(nodes, dimensions)
@@ -95,7 +95,7 @@ def build_knowledge_index(
             .withColumn("searchable", is_usable_embedding(F.col("embedding"), dimensions))
             .withColumn("embedding_norm", F.expr("if(searchable, coalesce(embedding_norm, 1), NULL)"))
         )
-    table.write(entries, token=f"{signature}-{len(commits)}")
+    table.write(entries, token=f"{signature}-{len(built)}")
     return table.read()
 
 

@@ -7,14 +7,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lurelens.functions.periods import Period
+from lurelens.functions.time import run_start
 from lurelens.operators.model import TrafficModel
 from lurelens.operators.rollups import cluster_rollups, nest_rollups, run_summaries
 from lurelens.operators.scoring import predict_by_run
-from lurelens.operators.windows import join_windows, lists_only, window_slices, without_lists
+from lurelens.operators.windows import join_windows, lists_only, window_slices, with_texts, without_lists
 from lurelens.plans.ingest import read_requests
+from lurelens.session import concurrently
+from lurelens.sources.archive import RunArchive
 from lurelens.sources.models import ModelStore
 from lurelens.sources.results import ScoringResults
-from lurelens.sources.revisions import Commit, Period, RevisionTable
+from lurelens.sources.revisions import Written
 from lurelens.sources.rules import read_cluster_map
 from lurelens.sources.tables import Paths, as_list
 
@@ -26,7 +30,7 @@ class ScoredRuns(NamedTuple):
     rollups: DataFrame
 
 
-def write_matches(slices: DataFrame, model: TrafficModel, results: ScoringResults, token: str = "") -> Commit | None:
+def write_matches(slices: DataFrame, model: TrafficModel, results: ScoringResults, token: str = "") -> Written | None:
     """Store the windows that the model was not fitted on, with their nearest cluster; nothing if there are none."""
     period = Period.of(slices, "window_start")
     if not period:
@@ -37,25 +41,40 @@ def write_matches(slices: DataFrame, model: TrafficModel, results: ScoringResult
 
 
 def write_runs(
-    matches: DataFrame, cluster_map: DataFrame, results: ScoringResults, source: str, token: str = ""
+    matches: DataFrame,
+    cluster_map: DataFrame,
+    results: ScoringResults,
+    source: str,
+    token: str = "",
+    archive: RunArchive | None = None,
 ) -> ScoredRuns:
-    """Gate the stored matches of whole runs, and store their predictions, rollups and documents."""
+    """Gate the stored matches of whole runs, and store their predictions, rollups, documents and CSV files."""
+    predictions = results.prediction_rows.write(predict_by_run(without_lists(matches)), token).rows()
 
-    def stored(table: RevisionTable, rows: DataFrame) -> DataFrame:
-        return table.rows_of([table.write(rows, token)])
+    def roll_up() -> DataFrame:
+        rollups = cluster_rollups(predictions, matches, cluster_map).withColumn("run_start", run_start("run_id"))
+        rollups = results.rollup_rows.write(rollups, token).rows().drop("run_start")
+        results.write_documents(nest_rollups(rollups, run_summaries(predictions), source), token)
+        return rollups
 
-    predictions = stored(results.prediction_rows, predict_by_run(without_lists(matches)))
-    rollups = stored(results.rollup_rows, cluster_rollups(predictions, matches, cluster_map))
-    results.write_documents(nest_rollups(rollups, run_summaries(predictions), source), token)
+    def write_files() -> None:
+        archive.store(with_texts(join_windows(lists_only(matches), predictions)), token)
+
+    rollups = concurrently(matches.sparkSession, [roll_up, write_files])[0] if archive else roll_up()
     return ScoredRuns(predictions, rollups)
 
 
 def score_windows(
-    slices: DataFrame, model: TrafficModel, cluster_map: DataFrame, results: ScoringResults, source: str
+    slices: DataFrame,
+    model: TrafficModel,
+    cluster_map: DataFrame,
+    results: ScoringResults,
+    source: str,
+    archive: RunArchive | None = None,
 ) -> None:
     """Score windows that make up whole runs."""
-    if commit := write_matches(slices, model, results):
-        write_runs(results.matches.rows_of([commit]), cluster_map, results, source)
+    if written := write_matches(slices, model, results):
+        write_runs(written.rows(), cluster_map, results, source, archive=archive)
 
 
 def score_logs(
@@ -65,9 +84,14 @@ def score_logs(
     results: str,
     cluster_map: str | None = None,
     version: str | None = None,
+    csv_files: bool = True,
 ) -> ScoringResults:
-    """Score access logs with a saved model, by default the newest. The logs should cover whole runs."""
+    """Score access logs with a saved model, by default the newest. The logs should cover whole runs.
+
+    Each run also gets a file in ``RunArchive.beside(results)``. A line of it lists all requests of a window, so sites
+    whose floods outgrow a single value must do without ``csv_files``.
+    """
     stored, model = ScoringResults(spark, results), ModelStore(spark, models).load(version)
-    notes = read_cluster_map(spark, cluster_map)
-    score_windows(window_slices(read_requests(spark, logs)), model, notes, stored, source=", ".join(as_list(logs)))
+    notes, archive = read_cluster_map(spark, cluster_map), RunArchive.beside(spark, results) if csv_files else None
+    score_windows(window_slices(read_requests(spark, logs)), model, notes, stored, ", ".join(as_list(logs)), archive)
     return stored

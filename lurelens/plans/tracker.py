@@ -63,7 +63,7 @@ class Tracker:
         return self.operations.read().join(triage_tickets, RUN_CLUSTER, "left_semi")
 
     def _insert_created(self) -> None:
-        for commit in self.operations.commits()[-1:]:
-            created = self.operations.rows_of([commit]).where("operation = 'create'")
+        if newest := self.operations.newest():
+            created = self.operations.rows_of(newest).where("operation = 'create'")
             times = {"created_at": run_start("run_id"), "closed_at": F.lit(None)}
-            self.tickets.write(created.withColumns(times), token=f"operations{commit.revision}")
+            self.tickets.write(created.withColumns(times), token=f"operations{max(newest).instant}")

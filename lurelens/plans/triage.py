@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lurelens.functions.periods import Period
 from lurelens.functions.time import run_start
 from lurelens.operators.briefings import BRIEFING_SCHEMA, TEMPLATE_WRITER, Writer, run_dossiers, write_briefings
 from lurelens.operators.context import cluster_history
@@ -22,7 +23,7 @@ from lurelens.plans.knowledge import build_knowledge_index
 from lurelens.plans.scoring import ScoredRuns
 from lurelens.sources.models import ModelStore
 from lurelens.sources.results import ScoringResults
-from lurelens.sources.revisions import Period, RevisionTable
+from lurelens.sources.revisions import RevisionTable
 from lurelens.sources.rules import read_cluster_map, read_rules
 from lurelens.sources.scratch import materialize, materialize_measured
 
@@ -99,16 +100,17 @@ class Outbox:
     def replace_runs(self, runs: DataFrame, tickets: DataFrame, token: str = "") -> Period:
         """Returns the runs' period. A run without tickets leaves a row without a cluster, to withdraw its old ones."""
         rows = runs.select("run_id").distinct().join(tickets, "run_id", "left")
-        commit = self._table.write(rows.withColumn("run_start", run_start("run_id")), token)
-        return self._table.period(commit) if commit else Period()
+        written = self._table.write(rows.withColumn("run_start", run_start("run_id")), token)
+        return written.period if written else Period()
 
     def tickets(self, period: Period | None = None) -> DataFrame:
         return self._table.read(period).where("cluster_id IS NOT NULL").drop("run_start")
 
 
-def stored_runs(spark: SparkSession, results: str, first_run: str = "") -> ScoredRuns:
+def stored_runs(spark: SparkSession, results: str, first_run: str = "", period: Period | None = None) -> ScoredRuns:
+    """The runs from ``first_run`` on. With a ``period``, only its runs, and no other day's files are opened."""
     stored, wanted = ScoringResults(spark, results), F.col("run_id") >= first_run
-    return ScoredRuns(stored.predictions().where(wanted), stored.rollups().where(wanted))
+    return ScoredRuns(stored.prediction_rows.read(period).where(wanted), stored.rollups(period).where(wanted))
 
 
 def triage_results(

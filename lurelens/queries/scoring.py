@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from lurelens.operators import rollups, scoring
 from lurelens.operators.context import TRIAGE_COLUMNS
 from lurelens.operators.windows import WINDOW_KEY, join_windows, lists_only, with_texts
+from lurelens.plans.scoring import score_windows
 from lurelens.queries.site import LOG_TABLE, Site
 from lurelens.sources import results
+from lurelens.sources.archive import RunArchive
 from lurelens.sources.scratch import materialize, scratch_path
 
 PREDICTION_COLUMNS = [*WINDOW_KEY, "run_id", "request_count", "ratio_4xx", "cluster_id", "cluster_strength"]
@@ -68,6 +70,14 @@ def reload_prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return reloaded.withColumn("agent_text", F.array_join("uas", "\n")).select(*TRIAGE_COLUMNS)
 
 
+def archive_scoring_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive in which scoring keeps one CSV per run: where each run lies, what it holds, and the gap before it."""
+    site, folder = Site(spark, data_dir, with_agents=True), scratch_path(spark)
+    stored, archive = results.ScoringResults(spark, folder), RunArchive.beside(spark, folder)
+    score_windows(site.slices, site.model_store.load(), site.cluster_map, stored, LOG_TABLE, archive)
+    return archive.listing()
+
+
 def reload_rollup_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rollups and run summaries after a trip through an archive of nested JSON documents."""
     site, folder = Site(spark, data_dir), scratch_path(spark)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurelens.operators import briefings, context, firewall, triage
+from lurelens.operators import briefings, context, effectiveness, firewall, triage
 from lurelens.operators.rollups import RUN_CLUSTER
 from lurelens.plans.firewall import RuleList, replay_on_windows, update_rules
 from lurelens.plans.tracker import Tracker
@@ -96,3 +96,10 @@ def replay_firewall_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each firewall rule matches and decides in all traffic, and how much of that is known-good."""
     site = Site(spark, data_dir)
     return replay_on_windows(site.slices, site.model_store.load(), site.cluster_map, site.table("firewall_rules"))
+
+
+def defence_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of attack get past the defences, and how much known-good traffic they stop, per log and overall."""
+    site = Site(spark, data_dir)
+    clusters = site.labels.union(site.predictions.select(*site.labels.columns))
+    return effectiveness.stop_rates(site.requests, clusters, site.cluster_map)

@@ -27,6 +27,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",  # Lets all sessions and stream batches share compiled code.
     "spark.sql.parquet.columnarReaderBatchSize": "256",  # One row can list thousands of requests.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",  # Not a task for every scoring run's folder.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.driver.defaultJavaOptions": _THROUGHPUT_JVM,
     "spark.executor.defaultJavaOptions": _THROUGHPUT_JVM,

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 
+def _hadoop_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")
+
+
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in Hadoop's form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop_class(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -23,13 +28,29 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def _paths_of(spark: SparkSession, statuses) -> list[str]:
+    """All paths of a listing, sorted. They are fetched from the JVM as one text."""
+    paths = _hadoop_class(spark, "fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "scala.collection.mutable.ArraySeq").make(paths).mkString("\0") if paths else ""
+    return sorted(joined.split("\0")) if joined else []
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The visible names in ``folder``, sorted; none if it does not exist."""
     files, location = resolve(spark, folder)
     if not files.exists(location):
         return []
-    names = (status.getPath().getName() for status in files.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    names = (path.rpartition("/")[2] for path in _paths_of(spark, files.listStatus(location)))
+    return [name for name in names if not name.startswith(("_", "."))]
+
+
+def list_subfolders(spark: SparkSession, root: str, folders: Sequence[str]) -> list[tuple[str, str]]:
+    """Pairs of a folder in ``root`` and a name in that folder. ``root`` itself is listed only for a wildcard."""
+    if not folders:
+        return []
+    literal_root = "".join(f"\\{letter}" if letter in "\\*?[]{}" else letter for letter in root)
+    files, pattern = resolve(spark, f"{literal_root}/{{{','.join(f'{folder}/*' for folder in folders)}}}")
+    return [tuple(path.split("/")[-2:]) for path in _paths_of(spark, files.globStatus(pattern))]
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lurelens.functions.json import string_list
+from lurelens.functions.periods import Period
 from lurelens.operators.rollups import DOCUMENT_SCHEMA, ROLLUP_SCHEMA, flatten_rollups
 from lurelens.operators.windows import (
     COUNT_COLUMNS,
@@ -21,7 +22,7 @@ from lurelens.operators.windows import (
     lists_only,
     with_texts,
 )
-from lurelens.sources.revisions import RevisionTable, table_and_revision
+from lurelens.sources.revisions import RevisionTable
 from lurelens.sources.tables import Paths, as_list, empty_table
 
 _LIST_TYPE = "array<string>"
@@ -41,7 +42,14 @@ PREDICTION_FILE_TYPES = {
 }
 TRIAGE_FILE_COLUMNS = tuple(name for name in PREDICTION_FILE_TYPES if name not in ("paths", *SIZE_COLUMNS))
 
-_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ssxxx",
+}
 
 
 class ScoringResults:
@@ -54,9 +62,10 @@ class ScoringResults:
     def __init__(self, spark: SparkSession, root: str):
         match = f"{WINDOW_SLICE_FIELDS}, cluster_id bigint, distance double, model_version string"
         prediction = f"{WINDOW_FIELDS}, run_id string, cluster_id bigint, cluster_strength double, model_version string"
+        rollup = f"{ROLLUP_SCHEMA}, run_start timestamp"
         self.matches = RevisionTable(spark, f"{root}/matches", match, tuple(WINDOW_KEY), time="window_start")
-        self.prediction_rows = RevisionTable(spark, f"{root}/predictions", prediction, ("run_id",))
-        self.rollup_rows = RevisionTable(spark, f"{root}/rollups", ROLLUP_SCHEMA, ("run_id",))
+        self.prediction_rows = RevisionTable(spark, f"{root}/predictions", prediction, ("run_id",), "window_start")
+        self.rollup_rows = RevisionTable(spark, f"{root}/rollups", rollup, ("run_id",), "run_start")
         self._documents = RevisionTable(spark, f"{root}/documents", DOCUMENT_SCHEMA, format="json")
 
     def predictions(self, with_lists: bool = False) -> DataFrame:
@@ -64,27 +73,31 @@ class ScoringResults:
         rows = self.prediction_rows.read()
         return rows.join(with_texts(lists_only(self.matches.read())), WINDOW_KEY) if with_lists else rows
 
-    def rollups(self) -> DataFrame:
+    def rollups(self, period: Period | None = None) -> DataFrame:
         """One row per run and cluster."""
-        return self.rollup_rows.read()
+        return self.rollup_rows.read(period).drop("run_start")
 
     def write_documents(self, documents: DataFrame, token: str = "") -> None:
         self._documents.write(documents, token)
 
     def document_folders(self) -> list[str]:
         """The folders of JSON documents, from which ``read_rollup_files`` takes each run's newest."""
-        return [self._documents.folder(commit) for commit in self._documents.commits()]
+        return self._documents.folders(self._documents.revisions())
 
     def documents(self) -> DataFrame:
         """The current JSON document of each run, as text in ``value``."""
         return _current_documents(self._documents.spark, self.document_folders())
 
 
-def write_prediction_files(predictions: DataFrame, path: str) -> None:
-    """Write predictions that carry whole lists to a new folder of CSV files, the lists as JSON."""
+def as_file_rows(predictions: DataFrame, *more: str) -> DataFrame:
+    """Predictions that carry whole lists in the columns of a prediction file, the lists as JSON."""
     encoded = {"cluster": F.col("cluster_id"), "paths": F.to_json("paths"), "uas": F.to_json("uas")}
-    writer = predictions.withColumns(encoded).select(*PREDICTION_FILE_TYPES).write
-    writer.options(**_CSV_OPTIONS, timeZone="UTC", timestampFormat="yyyy-MM-dd HH:mm:ssxxx").csv(path)
+    return predictions.withColumns(encoded).select(*PREDICTION_FILE_TYPES, *more)
+
+
+def write_prediction_files(predictions: DataFrame, path: str) -> None:
+    """Write predictions that carry whole lists to a new folder of CSV files, whatever runs they belong to."""
+    as_file_rows(predictions).write.options(**CSV_OPTIONS).csv(path)
 
 
 def _files_by_header(spark: SparkSession, paths: Paths) -> list[list[str]]:
@@ -95,7 +108,8 @@ def _files_by_header(spark: SparkSession, paths: Paths) -> list[list[str]]:
     return [list(map(unquote, files)) for _, files in headers.groupBy("header").agg(F.collect_list("file")).collect()]
 
 
-def _typed(name: str) -> Column:
+def from_file_column(name: str) -> Column:
+    """A prediction file's text column in its own type."""
     kind = PREDICTION_FILE_TYPES[name]
     if kind == "string":
         return F.coalesce(name, F.lit(""))
@@ -107,11 +121,11 @@ def read_prediction_files(spark: SparkSession, paths: Paths, columns: Sequence[s
 
     The files need not share a header. ``cluster`` is returned as ``cluster_id``.
     """
-    scans = [spark.read.options(**_CSV_OPTIONS).csv(files) for files in _files_by_header(spark, paths)]
+    scans = [spark.read.options(**CSV_OPTIONS).csv(files) for files in _files_by_header(spark, paths)]
     if not scans:
         scans = [empty_table(spark, ", ".join(f"{name} string" for name in columns))]
     raw = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
-    typed = raw.select(*[_typed(name).alias(name) for name in columns if name in raw.columns])
+    typed = raw.select(*[from_file_column(name).alias(name) for name in columns if name in raw.columns])
     return typed.withColumnRenamed("cluster", "cluster_id")
 
 
@@ -134,10 +148,10 @@ def _current_documents(spark: SparkSession, paths: Paths) -> DataFrame:
     texts = lines.where("startswith(value, '{')")
     if indented:
         texts = texts.union(texts_of(indented, wholetext=True))
-    table, revision = table_and_revision(F.col("file"))
-    run = F.when(revision.isNotNull(), F.regexp_extract("value", '"generated_at":"([^"]*)"', 1))
+    table, revision = (F.regexp_extract("file", "^(.*)/period=[^/]+/revision=([0-9]+)", group) for group in (1, 2))
+    run = F.when(revision != "", F.regexp_extract("value", '"generated_at":"([^"]*)"', 1))
     newest = F.max(revision).over(Window.partitionBy(table, F.coalesce(run, F.md5("value"))))
-    return texts.withColumn("current", revision.eqNullSafe(newest)).where("current").select("value")
+    return texts.withColumn("current", revision == newest).where("current").select("value")
 
 
 def read_rollup_files(spark: SparkSession, paths: Paths) -> DataFrame:

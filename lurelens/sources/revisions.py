@@ -1,108 +1,102 @@
-"""Result tables that take appends and upserts exactly once, without rewriting or deleting files.
+"""Partitioned result tables to which writes are only ever appended, so that no stored file is lost to a failure.
 
-Each write goes to a fresh folder and counts only once its marker exists, so a failed write is invisible
-and a replayed one is skipped. Readers take every key from the newest revision that holds it::
+Spark partitions each write by time and by its revision, which counts once its marker exists. A failed write is thus
+invisible and a replayed one is skipped. Only the partitions that are asked for are listed, so neither a write nor the
+read of a period costs more as the table ages::
 
-    <root>/data/revision=7/attempt=<random>/part-*
-    <root>/commits/0000000007~<token>~<first second>~<last second>~<random>      lists the spans that it touches
+    <root>/period=2026-02-05T10/revision=<time of writing>~<token>/part-*
+    <root>/_commits/<token>/<time of writing>
 
-A table has one writer at a time.
+A table has one writer at a time, whose clock must not run backwards between two writes.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Sequence
+import time
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise, starmap
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lurelens.functions.periods import Period
+from lurelens.functions.time import DAY_SECONDS, HOUR_SECONDS, utc_day, utc_hour
 from lurelens.operators.lookup import look_up
 from lurelens.operators.relational import unshuffled_if_tiny
 from lurelens.sources import filesystem
 from lurelens.sources.tables import empty_table
 
-_BUCKET_SECONDS = 300
-_MOST_SPANS = 100
 
+class Revision(NamedTuple):
+    """One write: when it began, in nanoseconds, and the token by which a replay recognises it."""
 
-class Span(NamedTuple):
-    """A closed interval of event time in epoch seconds."""
-
-    first: int = -(2**62)
-    last: int = 2**62
-
-    def overlaps(self, other: Span) -> bool:
-        return self.first <= other.last and other.first <= self.last
-
+    instant: str
+    token: str
 
-ALL_TIME = Span()
+    @classmethod
+    def new(cls, token: str = "") -> Revision:
+        return cls(str(time.time_ns()), token)
 
+    @classmethod
+    def under(cls, spark: SparkSession, root: str, token: str) -> Revision | None:
+        """The finished write with this token, if it is not empty and there is one."""
+        instants = filesystem.list_names(spark, f"{root}/_commits/{token}") if token else []
+        return cls(instants[0], token) if instants else None
 
-class Period(tuple[Span, ...]):
-    """The stretches of event time that some rows touch, so that one stray date does not claim all time between."""
+    def writer(self, rows: DataFrame, partition: str) -> DataFrameWriter:
+        """Appends the rows to the folders of their ``partition`` column."""
+        writer = rows.withColumn("revision", F.lit("~".join(self))).write.partitionBy(partition, "revision")
+        return writer.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
 
-    @staticmethod
-    def buckets(time: str) -> Column:
-        """The aggregate that ``around`` takes."""
-        return F.collect_set(F.floor(F.unix_seconds(time) / _BUCKET_SECONDS))
+    def folder(self, root: str, partition: str) -> str:
+        return f"{root}/{partition}/revision={'~'.join(self)}"
 
-    @classmethod
-    def around(cls, buckets: Sequence[int]) -> Period:
-        """Cover the buckets. If they are scattered, the shortest gaps are covered too, to keep filters small."""
-        ordered = sorted(buckets)
-        gaps = sorted(pairwise(ordered), key=lambda gap: gap[0] - gap[1])[: _MOST_SPANS - 1]
-        ends = sorted([*ordered[:1], *(end for gap in gaps if gap[1] - gap[0] > 1 for end in gap), *ordered[-1:]])
-        spans = zip(ends[::2], ends[1::2])
-        return cls(Span(first * _BUCKET_SECONDS, (last + 1) * _BUCKET_SECONDS - 1) for first, last in spans)
+    def marker(self, root: str) -> str:
+        return f"{root}/_commits/{self.token}/{self.instant}"
 
-    @classmethod
-    def of(cls, rows: DataFrame, time: str) -> Period:
-        return cls.around(rows.agg(cls.buckets(time)).first()[0])
 
-    def widened(self, before: int, after: int) -> Period:
-        return Period(Span(span.first - before, span.last + after) for span in self)
+def finished_revisions(spark: SparkSession, root: str, partitions: Sequence[str]) -> dict[Revision, list[str]]:
+    """The revisions in the named partitions, oldest first, each with those of them that it wrote to."""
+    written = defaultdict(list)
+    for partition, name in filesystem.list_subfolders(spark, root, partitions):
+        if name.startswith("revision="):
+            written[Revision(*name.removeprefix("revision=").split("~"))].append(partition)
+    return {own: written[own] for own in sorted(written) if filesystem.exists(spark, own.marker(root))}
 
-    def rounded(self, seconds: int) -> Period:
-        """The whole epoch-aligned windows of this width that the period touches."""
-        return Period(Span(first - first % seconds, last - last % seconds + seconds - 1) for first, last in self)
 
-    def overlaps(self, other: Sequence[Span]) -> bool:
-        return any(own.overlaps(span) for own in self for span in other)
+def _partitions(period: Period, by_hour: bool) -> list[str]:
+    starts = np.array(period.starts(HOUR_SECONDS if by_hour else DAY_SECONDS), "datetime64[s]")
+    return [f"period={name}" for name in np.datetime_as_string(starts, "h" if by_hour else "D")]
 
-    def holds(self, time: str) -> Column:
-        """A filter on a timestamp column that Parquet scans can apply."""
-        tests = (
-            f"{time} >= timestamp_seconds({first}) AND {time} < timestamp_seconds({last + 1})" for first, last in self
-        )
-        return F.expr(" OR ".join(tests) or "false")
 
+class Written(NamedTuple):
+    """A finished write, and the period and partitions that it touches."""
 
-def table_and_revision(file: Column) -> tuple[Column, Column]:
-    """The root of the table that a file belongs to, and the file's revision, which is null outside any table."""
-    layout = "^(.*)/data/revision=([0-9]+)/attempt=[^/]+/[^/]+$"
-    return F.regexp_extract(file, layout, 1), F.regexp_extract(file, layout, 2).try_cast("bigint")
+    table: RevisionTable
+    revision: Revision
+    period: Period
+    partitions: Sequence[str]
 
+    def rows(self) -> DataFrame:
+        return self.table.rows_of({self.revision: self.partitions})
 
-class Commit(NamedTuple):
-    revision: int
-    token: str
-    span: Span
-    attempt: str
+    def earlier(self) -> dict[Revision, list[str]]:
+        """The older revisions that may hold rows of the same period."""
+        return {other: own for other, own in self.table.revisions(self.period).items() if other < self.revision}
 
 
 @dataclass(frozen=True)
 class RevisionTable:
     """A stored table with a fixed schema.
 
-    ``key`` says what a new revision replaces: the older rows that share its keys, nothing if it is
-    ``None``, and the whole table if it is ``()``. With a ``time`` column, each commit records the period
-    that it touches, so that a reader of some period opens no revision that has nothing in it.
+    ``key`` says what a new revision replaces: the older rows that share its keys, nothing if it is ``None``, and the
+    whole table if it is ``()``. Rows are partitioned by the UTC day of their ``time``, which a key must determine, or
+    else by the day of writing. A stream that has taken in its backlog goes on by the hour.
     """
 
     spark: SparkSession
@@ -112,65 +106,60 @@ class RevisionTable:
     time: str | None = None
     format: str = "parquet"
 
-    def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        markers = (name.split("~") for name in filesystem.list_names(self.spark, f"{self.root}/commits"))
-        return [
-            Commit(int(revision), token, Span(int(first), int(last)), attempt)
-            for revision, token, first, last, attempt in markers
-        ]
-
-    def write(self, rows: DataFrame, token: str = "") -> Commit | None:
+    def write(self, rows: DataFrame, token: str = "") -> Written | None:
         """Add a revision, or return the one that was already written under the same non-empty ``token``.
 
         A table with a ``time`` column takes no empty revision and returns ``None`` instead.
         """
-        commits = self.commits()
-        for commit in commits:
-            if token and commit.token == token:
-                return commit
-        commit = Commit(commits[-1].revision + 1 if commits else 0, token, ALL_TIME, f"a{uuid.uuid4().hex}")
-        fields = StructType.fromDDL(self.schema).fields
-        typed = rows.selectExpr(*[f"CAST({field.name} AS {field.dataType.simpleString()})" for field in fields])
-        observed = Observation()
-        typed = typed.observe(observed, Period.buckets(self.time).alias("buckets")) if self.time else typed
-        typed.write.format(self.format).save(self.folder(commit))
-        period = Period.around(observed.get["buckets"]) if self.time else Period([ALL_TIME])
-        if not period:
+        if revision := Revision.under(self.spark, self.root, token):
+            slots, partitions = json.loads(filesystem.read_text(self.spark, revision.marker(self.root)))
+            return Written(self, revision, Period(slots), partitions)
+
+        revision, fields = Revision.new(token), StructType.fromDDL(self.schema).fields
+        rows = rows.selectExpr(*[f"CAST({field.name} AS {field.dataType.simpleString()})" for field in fields])
+        if self.time:
+            by_hour = bool(token) and filesystem.exists(self.spark, f"{self.root}/_commits")
+            observed, partition = Observation(), utc_hour(self.time) if by_hour else utc_day(self.time)
+            rows = rows.observe(observed, F.collect_set(Period.slot(self.time)).alias("slots"))
+            revision.writer(rows.withColumn("period", partition), "period").save(self.root, self.format)
+            slots = observed.get["slots"]
+            partitions = _partitions(Period(slots), by_hour)
+        else:
+            slots, partitions = [], [time.strftime("period=%Y-%m-%d", time.gmtime(int(revision.instant) // 10**9))]
+            rows.write.save(revision.folder(self.root, *partitions), self.format)
+        if not partitions:
             return None
-        commit = commit._replace(span=Span(period[0].first, period[-1].last))
-        filesystem.publish_text(self.spark, self._marker(commit), json.dumps(period))
-        return commit
-
-    def period(self, commit: Commit) -> Period:
-        """What a commit touches within its span."""
-        listed = filesystem.read_text(self.spark, self._marker(commit))
-        return Period(starmap(Span, json.loads(listed)) if listed else [commit.span])
-
-    def read(self, period: Period | None = None, before: Commit | None = None) -> DataFrame:
-        """The current rows, on request only within a ``period``, or as they were ``before`` a commit."""
-        commits = [commit for commit in self.commits() if before is None or commit.revision < before.revision]
-        commits = commits[-1:] if self.key == () else commits
-        if period is not None:
-            commits = [own for own in commits if period.overlaps([own.span]) and period.overlaps(self.period(own))]
-        return self.rows_of(commits, period)
-
-    def rows_of(self, commits: Sequence[Commit], period: Period | None = None) -> DataFrame:
-        """What these commits hold within ``period``, the newest winning for each key."""
-        if not commits:
+        filesystem.publish_text(self.spark, revision.marker(self.root), json.dumps([slots, partitions]))
+        return Written(self, revision, Period(slots), partitions)
+
+    def revisions(self, period: Period | None = None) -> dict[Revision, list[str]]:
+        """The finished writes to the partitions of a period, or to all."""
+        named = ["period=*"] if period is None else [*_partitions(period, False), *_partitions(period, True)]
+        return finished_revisions(self.spark, self.root, named)
+
+    def newest(self) -> dict[Revision, list[str]]:
+        """The last finished write, if any, to a table without a ``time``."""
+        for day in reversed(filesystem.list_names(self.spark, self.root)):
+            if found := finished_revisions(self.spark, self.root, [day]):
+                return dict([found.popitem()])
+        return {}
+
+    def read(self, period: Period | None = None) -> DataFrame:
+        """The current rows, on request only those within a ``period``."""
+        return self.rows_of(self.newest() if self.key == () else self.revisions(period), period)
+
+    def folders(self, revisions: Mapping[Revision, Sequence[str]]) -> list[str]:
+        return [own.folder(self.root, partition) for own, partitions in revisions.items() for partition in partitions]
+
+    def rows_of(self, revisions: Mapping[Revision, Sequence[str]], period: Period | None = None) -> DataFrame:
+        """What these revisions hold within ``period``, the newest winning for each key."""
+        if not revisions:
             return empty_table(self.spark, self.schema)
-        reader = self.spark.read.format(self.format).option("basePath", f"{self.root}/data")
-        rows = unshuffled_if_tiny(reader.schema(self.schema).load([self.folder(commit) for commit in commits]))
+        reader = self.spark.read.schema(f"{self.schema}, period string, revision string").option("basePath", self.root)
+        rows = unshuffled_if_tiny(reader.load(self.folders(revisions), self.format))
         if period is not None:
             rows = rows.where(period.holds(self.time))
-        if self.key and len(commits) > 1:
+        if self.key and len(revisions) > 1:
             newest = rows.groupBy(*self.key).agg(F.max("revision").alias("revision"))
             rows = look_up(rows, newest, [*self.key, "revision"], "left_semi").select(*rows.columns)
-        return rows.drop("revision", "attempt")
-
-    def folder(self, commit: Commit) -> str:
-        return f"{self.root}/data/revision={commit.revision}/attempt={commit.attempt}"
-
-    def _marker(self, commit: Commit) -> str:
-        name = f"{commit.revision:010d}~{commit.token}~{commit.span.first}~{commit.span.last}~{commit.attempt}"
-        return f"{self.root}/commits/{name}"
+        return rows.drop("period", "revision")

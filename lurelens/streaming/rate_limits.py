@@ -33,13 +33,13 @@ class BreachStream(LogJob):
 
     def add_requests(self, requests: DataFrame, token: str) -> None:
         """A late line can complete a streak, so the windows that follow the batch's own are judged again."""
-        commit = self._rates.write(request_rates(requests, self._limits), token)
-        if commit is None:
+        written = self._rates.write(request_rates(requests, self._limits), token)
+        if written is None:
             return
-        widest, touched = max(limit.seconds for limit in self._limits), self._rates.period(commit)
+        widest, touched = max(limit.seconds for limit in self._limits), written.period
         affected = touched.widened(widest, ESCALATION_STREAK * widest)
         around = affected.widened(ESCALATION_STREAK * widest, widest)
-        clients = self._rates.rows_of([commit]).select("client_ip").distinct()
+        clients = written.rows().select("client_ip").distinct()
         breaches = breaching_windows(self._rates.read(around).join(clients, "client_ip", "left_semi"), self._limits)
         judged, stored = with_streaks(breaches).where(affected.holds("window_start")), self._alerts.read(affected)
         self._alerts.write(judged.join(stored, stored.columns, "left_anti"), token)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurelens.functions.time import DAY_SECONDS, floor_time, run_start
-from lurelens.operators.lookup import look_up
 from lurelens.operators.model import TrafficModel
 from lurelens.operators.tickets import as_totals, build_tickets, live_tickets, merge_totals
 from lurelens.plans.scoring import ScoredRuns, write_matches, write_runs
 from lurelens.plans.triage import Outbox, TriageDesk
+from lurelens.sources.archive import RunArchive
 from lurelens.sources.results import ScoringResults
-from lurelens.sources.revisions import Commit, RevisionTable
+from lurelens.sources.revisions import RevisionTable, Written
 from lurelens.sources.scratch import materialize
 from lurelens.streaming.service import LogJob
 from lurelens.streaming.windows import RequestHistory
@@ -30,32 +30,41 @@ class ScoringStream(LogJob):
     Only the windows that a batch touches are vectorised and searched again. Their runs are then gated anew
     from the stored distances, because one late window can move a run's noise threshold. A run never mixes
     model versions: if an older one scored it, all its windows are searched again.
+
+    A batch lists and opens only the partitions of the hours that it touches, however long the job has been running.
     """
 
-    def __init__(self, spark: SparkSession, root: str, model: TrafficModel, cluster_map: DataFrame, source: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        model: TrafficModel,
+        cluster_map: DataFrame,
+        source: str,
+        csv_files: bool = True,
+    ):
         super().__init__(spark, root)
-        self.results = ScoringResults(spark, root)
+        self.results, self.archive = ScoringResults(spark, root), RunArchive.beside(spark, root) if csv_files else None
         self._model, self._cluster_map, self._source = model.indexed(), cluster_map, source
         self._history = RequestHistory(spark, root)
 
     def add_requests(self, requests: DataFrame, token: str) -> ScoredRuns | None:
         slices = self._history.add(requests, token)
-        commit = None if slices is None else write_matches(slices, self._model, self.results, token)
-        if commit is None:
+        written = None if slices is None else write_matches(slices, self._model, self.results, token)
+        if written is None:
             return None
-        runs = self._matches_of_runs(commit)
-        outdated = runs.where(~F.col("model_version").eqNullSafe(self._model.version))
-        if commit.revision and not outdated.isEmpty():
-            slices = outdated.drop("cluster_id", "distance", "model_version")
-            write_matches(slices, self._model, self.results, f"{token}-rematched")
-            runs = self._matches_of_runs(commit).where(F.col("model_version").eqNullSafe(self._model.version))
-        return write_runs(runs, self._cluster_map, self.results, self._source, token)
-
-    def _matches_of_runs(self, commit: Commit) -> DataFrame:
-        """All current matches of the runs that a commit touches."""
-        matches = self.results.matches
-        starts = matches.rows_of([commit]).select("window_start").distinct()
-        return materialize(look_up(matches.read(matches.period(commit)), starts, "window_start", "left_semi"))
+        runs = self._whole_runs(written) if written.earlier() else written.rows()
+        return write_runs(runs, self._cluster_map, self.results, self._source, token, self.archive)
+
+    def _whole_runs(self, written: Written) -> DataFrame:
+        """All matches of the runs that a batch touches, as the stream's own model version finds them."""
+        runs = materialize(self.results.matches.read(written.period))
+        is_current = F.col("model_version").eqNullSafe(self._model.version)
+        if runs.where(~is_current).isEmpty():
+            return runs
+        outdated = runs.where(~is_current).drop("cluster_id", "distance", "model_version")
+        write_matches(outdated, self._model, self.results, f"{written.revision.token}-rematched")
+        return materialize(self.results.matches.read(written.period).where(is_current))
 
 
 class TicketStream(LogJob):

@@ -2,13 +2,14 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+from lurelens.functions.periods import Period
 from lurelens.operators.firewall import RULE_SCHEMA, matching_rules
-from lurelens.plans.firewall import RuleList, replay_on_logs, update_rules
+from lurelens.plans.firewall import RuleList, defend_runs, evaluate_defences, replay_on_logs, update_rules
 from lurelens.plans.scoring import score_logs
 from lurelens.sources.tables import literal_table, write_table
 from tests import scenario
-from tests.scenario import GIT, RUN_LINES, SECRETS, visit
-from tests.support import tuples, write_lines
+from tests.scenario import GIT, RUN_IDS, RUN_LINES, SECRETS, visit
+from tests.support import at, log_line, tuples, write_lines
 
 
 def rule_table(spark, *rules: tuple):
@@ -47,3 +48,42 @@ def test_advised_blocks_are_added_once_and_override_nothing(spark, models, desk,
         blocks = tuples(update_rules(spark, results, desk, logs, rule_list), "target", "operation", "later_requests")
         assert blocks == [("a", "exempt", 0), ("b", "covered", 0), ("c", "create", 2)]
         assert tuples(rule_list.rules()) == [*tuples(given), (4, "block", False, "ip eq c")]
+
+
+def test_a_changed_list_applies_at_once_and_created_blocks_outlast_it(spark, models, desk, tmp_path):
+    lines = [line for run in (1, 2, 3) for client in "abc" for line in visit(client, run, GIT)]
+    logs, results, root = write_lines(tmp_path / "web.log", lines), str(tmp_path / "results"), str(tmp_path / "rules")
+    score_logs(spark, logs, models.root, results, csv_files=False)
+    desk = replace(desk, cluster_map=desk.cluster_map.replace("rate_limit", "block_ip"))
+    first = [("block", False, "ip eq b")]
+    second = [("block", True, "ip eq b"), ("allow", False, "ip eq c")]
+
+    def decisions(run: int, given: list[tuple]) -> list[tuple]:
+        period = Period([int(at(300 * run).timestamp()) // 300])
+        rule_list = RuleList(spark, root, rule_table(spark, *given))
+        return tuples(defend_runs(results, desk, rule_list, period), "target", "rule_id", "operation", "created_run")
+
+    one, two = RUN_IDS[1], RUN_IDS[2]
+    assert decisions(1, first) == [("a", None, "create", one), ("b", 1, "covered", None), ("c", None, "create", one)]
+    for _ in range(2):
+        assert decisions(2, second) == [("a", None, "kept", one), ("b", None, "create", two), ("c", 2, "exempt", one)]
+    created = [("block", False, f"ip eq {client}") for client in "acb"]
+    assert tuples(RuleList(spark, root).rules()) == tuples(rule_table(spark, *second, *created))
+
+    blocks = update_rules(spark, results, desk, logs, RuleList(spark, root, rule_table(spark, *second)))
+    assert tuples(blocks, "target", "operation") == [("a", "create"), ("b", "create"), ("c", "exempt")]
+    assert tuples(RuleList(spark, root, rule_table(spark)).rules()) == tuples(rule_table(spark, *created))
+
+
+def test_stop_rates_count_a_window_in_each_of_its_logs(spark, models, tmp_path):
+    notes = str(tmp_path / "notes.parquet")
+    write_table(scenario.cluster_map(spark), notes)
+    secrets = visit("a", 1, SECRETS)
+    write_lines(tmp_path / "logs/1.log", [*secrets[:3], *visit("b", 1, GIT)])
+    write_lines(tmp_path / "logs/2.log", [secrets[3], log_line("t10", 0, status=429), log_line("t11", 0)])
+    rates = evaluate_defences(spark, str(tmp_path / "logs"), models.root, notes).where("category = 'Key grab'")
+    assert [row[2:] for row in tuples(rates.drop("category", "severity"))] == [
+        (6, 4, 1, 1, 5 / 6, 3, 1),
+        (3, 3, 0, 0, 1, 1, 0),
+        (3, 1, 1, 1, 2 / 3, 3, 1),
+    ]

@@ -7,8 +7,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from lurelens.functions.periods import Period
 from lurelens.sources.models import ModelStore
-from lurelens.sources.revisions import Period, RevisionTable, Span
+from lurelens.sources.revisions import RevisionTable
 from lurelens.sources.scratch import materialize, scratch_scope
 from tests.support import at, tuples
 
@@ -39,13 +40,22 @@ def test_failed_replayed_and_empty_writes_add_nothing(spark, tmp_path):
     assert tuples(stored.read(), "note") == [("b",)]
 
 
-def test_a_span_opens_only_the_revisions_that_overlap_it(spark, tmp_path):
-    stored = table(spark, tmp_path, None)
-    stored.write(rows(spark, -9, 9, "old"))
-    stored.write(rows(spark, 1000, 1009, "new"))
-    recent = stored.read(Period([Span(1005, 1006)]))
-    assert tuples(recent, "id") == [(1005,), (1006,)]
-    assert all("revision=1" in name for name in recent.inputFiles())
+def test_a_period_opens_only_its_own_partitions(spark, tmp_path):
+    stored = table(spark, tmp_path / "with space", None)
+    stored.write(rows(spark, -9, -1, "backlog"), "backlog")
+    stored.write(rows(spark, 0, 9, "old"), "old")
+    stored.write(rows(spark, 3898, 3901, "new"), "new")
+    recent = stored.read(Period.between(3900, 3900))
+    assert tuples(recent, "id") == [(3900,), (3901,)]
+    assert all("period=1970-01-01T01" in name for name in recent.inputFiles())
+    assert stored.read(Period.between(-1, 0)).count() == 19
+
+
+def test_a_period_with_many_gaps_holds_nothing_in_between(spark):
+    period = Period(range(-500, 500, 3))
+    times = spark.range(-600, 600).selectExpr("id", "timestamp(300 * id + 7) AS ts")
+    assert tuples(times.where(period.holds("ts")), "id") == [(slot,) for slot in sorted(period)]
+    assert Period([5]).widened(1, 301) == {4, 5, 6, 7} and Period([-1]).rounded(900) == {-3, -2, -1}
 
 
 def test_intermediate_tables_live_in_the_checkpoint_folder_until_their_scope_ends(spark):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import shutil
 from pathlib import Path
 
 import pytest
@@ -17,11 +18,11 @@ from lurelens.plans.tracker import TRACKER_SCHEMA
 from lurelens.sources import filesystem
 from lurelens.sources.logs import LINE_SCHEMA
 from lurelens.sources.results import ScoringResults, read_rollup_files
-from lurelens.sources.revisions import RevisionTable
+from lurelens.sources.revisions import Revision, RevisionTable
 from lurelens.sources.tables import literal_table
 from lurelens.streaming.ingest import CaptureStream, RequestStream
 from lurelens.streaming.rate_limits import BreachStream
-from lurelens.streaming.scoring import TicketStream
+from lurelens.streaming.scoring import ScoringStream, TicketStream
 from lurelens.streaming.sources import stream_gateway_events, stream_log_lines
 from lurelens.streaming.windows import RequestHistory, WindowStream
 from tests.scenario import GIT, RUN_IDS, RUN_LINES, SECRETS, TRAINING_LINES, VISITORS, visit
@@ -40,7 +41,7 @@ def fail_before_committing(monkeypatch, table: str) -> None:
     publish = filesystem.publish_text
 
     def failing(spark, path: str, text: str) -> None:
-        if f"/{table}/commits/" in path:
+        if f"/{table}/_commits/" in path:
             raise OSError("storage is away")
         publish(spark, path, text)
 
@@ -85,16 +86,57 @@ def test_windows_stay_whole_when_their_lines_arrive_apart(spark, tmp_path):
 
 def test_an_ancient_line_reopens_only_the_batches_of_its_own_time(spark, tmp_path, monkeypatch):
     history, opened, rows_of = RequestHistory(spark, str(tmp_path)), set(), RevisionTable.rows_of
-    for hour in range(6):
+    history.add(parsed(spark, [log_line("a", -86_400 * 9)]), "batch0")
+    for hour in range(1, 6):
         history.add(parsed(spark, [log_line("a", 3600 * hour), log_line("a", -86_400 * hour)]), f"batch{hour}")
 
-    def watched(table, commits, period=None):
-        opened.update(commit.revision for commit in commits)
-        return rows_of(table, commits, period)
+    def watched(table, revisions, period=None):
+        opened.update(revision.token for revision in revisions)
+        return rows_of(table, revisions, period)
 
     monkeypatch.setattr(RevisionTable, "rows_of", watched)
     slices = history.add(parsed(spark, [log_line("a", -86_400 * 2 + 1), log_line("a", 3600 * 6)]), "batch6")
-    assert opened == {2, 6} and tuples(slices, "request_count") == [(1,), (2,)]
+    assert opened == {"batch2", "batch6"} and tuples(slices, "request_count") == [(1,), (2,)]
+
+
+def leave_files_of_batches(root: Path, batches: range) -> None:
+    """Copy what the backlog stored to where each of these batches would store its own five minutes."""
+    for first in root.glob("*/*/revision=*~backlog"):
+        table = first.parents[1]
+        for batch in batches:
+            revision, start = Revision.new(f"batch{batch}"), at(300 * batch)
+            timed = f"run_id={start:%Y%m%dT%H%M%SZ}" if table.name == "runs" else f"period={start:%Y-%m-%dT%H}"
+            shutil.copytree(first, revision.folder(table, first.parent.name if table.name == "documents" else timed))
+            write_lines(Path(revision.marker(table)), [])
+
+
+def test_the_thousandth_batch_costs_no_more_than_the_tenth_and_its_replay_nothing(spark, desk, tmp_path, monkeypatch):
+    job, touched = ScoringStream(spark, str(tmp_path), desk.model, desk.cluster_map, "web"), []
+
+    def watch(owner, name: str, paths=lambda result: result) -> None:
+        function = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *given: touched.extend(paths(result := function(*given))) or result)
+
+    def cost_of(batch: int) -> int:
+        touched.clear()
+        job.add_requests(parsed(spark, visit("a", batch, GIT)), f"batch{batch}")
+        return len(touched)
+
+    job.add_requests(parsed(spark, visit("a", -1000, GIT)), "backlog")
+    watch(filesystem, "_paths_of")
+    watch(filesystem, "resolve", lambda result: [result])
+    watch(RevisionTable, "rows_of", lambda rows: rows.inputFiles())
+    leave_files_of_batches(tmp_path, range(10))
+    tenth = cost_of(10)
+    leave_files_of_batches(tmp_path, range(11, 1000))
+    assert 0 < cost_of(1000) <= tenth
+    leave_files_of_batches(tmp_path, range(1001, 1006))
+    assert cost_of(1006) == tenth
+
+    stored = set(tmp_path.rglob("*"))
+    cost_of(1006)
+    assert set(tmp_path.rglob("*")) == stored
+    assert tuples(job.archive.fetch(f"{at(300 * 1006):%Y%m%dT%H%M%SZ}"), "client_ip", "request_count") == [("a", 2)]
 
 
 def test_tickets_of_other_days_are_kept_without_reading_them(spark, desk, tmp_path, monkeypatch):
@@ -103,7 +145,7 @@ def test_tickets_of_other_days_are_kept_without_reading_them(spark, desk, tmp_pa
     read, tickets = [], job.outbox.tickets
     monkeypatch.setattr(job.outbox, "tickets", lambda period: read.append(tickets(period)) or read[-1])
     job.add_requests(parsed(spark, visit("b", 1 + 3 * 288, GIT)), "batch1")
-    assert all("revision=1" in name for rows in read for name in rows.inputFiles())
+    assert all("~batch1/" in name for rows in read for name in rows.inputFiles())
     totals = tuples(job.tickets(), "runs", "first_run", "last_run", "request_count")
     assert totals == [(2, RUN_IDS[1], "20260208T100500Z", 4)]
 
@@ -157,5 +199,7 @@ def test_a_late_window_regates_its_run_and_withdraws_its_ticket(spark, desk, tmp
     score_windows(window_slices(parsed(spark, lines)), desk.model, desk.cluster_map, batch, "web")
     assert_same_rows(streamed.predictions(with_lists=True), batch.predictions(with_lists=True))
     assert_same_rows(with_text_lists(streamed.rollups()), with_text_lists(batch.rollups()))
+    archived = restarted().scoring.archive.fetch(*RUN_IDS.values())
+    assert tuples(archived) == tuples(batch.predictions(with_lists=True), *archived.columns)
     documents = read_rollup_files(spark, streamed.document_folders())
     assert tuples(documents, *batch.rollups().columns) == tuples(streamed.rollups())
