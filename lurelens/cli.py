@@ -5,22 +5,27 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+from lurelens.functions.periods import Period
+from lurelens.functions.time import DAY_SECONDS
 from lurelens.operators.embedding import HASHED_WORDS, WORD_DIGESTS
 from lurelens.operators.labelling import draft_cluster_map
-from lurelens.plans import ingest, monitoring, training
+from lurelens.plans import handover, ingest, monitoring, training
 from lurelens.plans.accounts import AccountStore
-from lurelens.plans.firewall import RuleList, replay_on_logs, update_rules
+from lurelens.plans.firewall import RuleList, defend_runs, evaluate_defences, replay_on_logs, update_rules
 from lurelens.plans.knowledge import search_by_text
 from lurelens.plans.scoring import score_logs
 from lurelens.plans.tracker import Tracker
 from lurelens.plans.triage import Outbox, TriageDesk, brief_results, triage_results
 from lurelens.session import build_session
+from lurelens.sources.archive import RunArchive
 from lurelens.sources.models import ModelStore
 from lurelens.sources.rules import read_cluster_map, read_rules
 from lurelens.sources.tables import is_parquet, write_table
+from lurelens.streaming.closed_windows import DEFAULT_LATENESS, ClosedWindowStream
 from lurelens.streaming.ingest import CaptureStream, RequestStream
 from lurelens.streaming.rate_limits import BreachStream
 from lurelens.streaming.scoring import ScoringStream, TicketStream
@@ -46,6 +51,9 @@ OPTION_HELP = {
     "outbox": "folder of triage tickets",
     "tracker": "table of the issue tracker's tickets",
     "firewall": "table of the firewall's rules",
+    "day": "UTC day of the runs to decide, such as 2026-02-02",
+    "deployed": "model version that the cluster map was kept for",
+    "lateness": f"seconds to wait for a window's stragglers (default: {DEFAULT_LATENESS})",
     "questions": "table of question_id, question and top_k",
     "cache": "folder in which the entries' embeddings are kept",
     "every": f"time between batches, or '{ONCE}' to stop after what is waiting (default: {SCORING_INTERVAL})",
@@ -104,10 +112,15 @@ def score(
     cluster_map: str | None = None,
     version: str | None = None,
 ) -> None:
-    """Write predictions and rollups for new access logs."""
+    """Write predictions, rollups and one CSV per run for new access logs."""
     score_logs(spark, logs, models, results, cluster_map, version)
 
 
+def list_runs(spark: SparkSession, results: str, output: str) -> None:
+    """Write a table of the archived scoring runs and the gaps between them."""
+    write_table(RunArchive.beside(spark, results).listing(), output).where("idle_slots > 0").orderBy("run_id").show()
+
+
 def drift(spark: SparkSession, logs: str, models: str, output: str, cluster_map: str | None = None) -> None:
     """Report how far new access logs have moved from the newest model."""
     check = monitoring.check_drift(spark, logs, models, cluster_map)
@@ -121,6 +134,14 @@ def retrain(spark: SparkSession, logs: str, models: str, rules: str | None = Non
     print(f"{outcome.high_drift_clusters} cluster(s) drifted far; scoring loads version {outcome.model.version}")
 
 
+def hand_over(
+    spark: SparkSession, models: str, deployed: str, cluster_map: str, output: str, version: str | None = None
+) -> None:
+    """Carry the operators' cluster map over to the cluster ids of a successor."""
+    store, notes = ModelStore(spark, models), read_cluster_map(spark, cluster_map)
+    handover.hand_over(store, deployed, version, notes, output).gaps.orderBy("gap", "cluster_id").show(truncate=False)
+
+
 def _desk(spark: SparkSession, models: str, notes: str, knowledge: str, root: str, rules: str | None) -> TriageDesk:
     encoder = None if is_parquet(knowledge) else HASHED_WORDS
     return TriageDesk.open(spark, models, notes, knowledge, f"{root}/index", rules, encoder=encoder)
@@ -135,11 +156,13 @@ def triage(
     output: str,
     rules: str | None = None,
     first_run: str = "",
+    firewall: str | None = None,
 ) -> None:
-    """Write tickets and template briefings for the stored runs."""
+    """Write tickets and template briefings for the stored runs. Briefings name the firewall's active rules."""
     desk = _desk(spark, models, cluster_map, knowledge, output, rules)
     triage_results(spark, results, desk, f"{output}/outbox", first_run=first_run)
-    brief_results(spark, results, desk, f"{output}/briefings", first_run=first_run)
+    in_force = spark.read.parquet(firewall) if firewall else None
+    brief_results(spark, results, desk, f"{output}/briefings", firewall_rules=in_force, first_run=first_run)
 
 
 def merge_tickets(spark: SparkSession, outbox: str, tracker: str, output: str) -> None:
@@ -148,6 +171,11 @@ def merge_tickets(spark: SparkSession, outbox: str, tracker: str, output: str) -
     copy.merge(Outbox(spark, outbox).tickets()).groupBy("operation").count().orderBy("operation").show()
 
 
+def _uncited_desk(spark: SparkSession, models: str, notes: str, rules: str | None) -> TriageDesk:
+    store = ModelStore(spark, models)
+    return TriageDesk(store.load(), read_rules(spark, rules), read_cluster_map(spark, notes), store)
+
+
 def defend(
     spark: SparkSession,
     results: str,
@@ -159,12 +187,33 @@ def defend(
     rules: str | None = None,
 ) -> None:
     """Add the blocks that triage advises to a stored copy of the firewall's rules."""
-    store = ModelStore(spark, models)
-    desk = TriageDesk(store.load(), read_rules(spark, rules), read_cluster_map(spark, cluster_map), store)
+    desk = _uncited_desk(spark, models, cluster_map, rules)
     blocks = update_rules(spark, results, desk, logs, RuleList(spark, output, spark.read.parquet(firewall)))
     blocks.groupBy("operation").count().orderBy("operation").show()
 
 
+def defend_day(
+    spark: SparkSession,
+    results: str,
+    models: str,
+    cluster_map: str,
+    day: str,
+    firewall: str,
+    output: str,
+    rules: str | None = None,
+) -> None:
+    """Decide one day's blocks against the firewall's current rules, keeping the blocks of earlier days."""
+    first = int(datetime.strptime(day, "%Y-%m-%d").replace(tzinfo=UTC).timestamp())
+    desk, period = _uncited_desk(spark, models, cluster_map, rules), Period.between(first, first + DAY_SECONDS - 1)
+    decided = defend_runs(results, desk, RuleList(spark, output, spark.read.parquet(firewall)), period)
+    decided.groupBy("operation").count().orderBy("operation").show()
+
+
+def evaluate(spark: SparkSession, logs: str, models: str, output: str, cluster_map: str | None = None) -> None:
+    """Write how much of each kind of traffic the defences stopped."""
+    write_table(evaluate_defences(spark, logs, models, cluster_map), output)
+
+
 def replay(
     spark: SparkSession, logs: str, models: str, firewall: str, output: str, cluster_map: str | None = None
 ) -> None:
@@ -194,6 +243,18 @@ def stream_windows(spark: SparkSession, logs: str, output: str, every: str = SCO
     _follow(WindowStream(spark, output), logs, every)
 
 
+def stream_closed(
+    spark: SparkSession, logs: str, output: str, lateness: int = DEFAULT_LATENESS, every: str = SCORING_INTERVAL
+) -> None:
+    """Append each client window once when it closes, and set later lines aside."""
+    _follow(ClosedWindowStream(spark, output, int(lateness)), logs, every)
+
+
+def repair_windows(spark: SparkSession, output: str) -> None:
+    """Correct the closed windows for which lines were set aside."""
+    ClosedWindowStream(spark, output).repair()
+
+
 def stream_alerts(spark: SparkSession, logs: str, output: str, every: str = SCORING_INTERVAL) -> None:
     """Raise rate-limit alerts from arriving log chunks."""
     _follow(BreachStream(spark, output), logs, every)
@@ -242,15 +303,21 @@ COMMANDS = (
     train_minutes,
     train_kmeans,
     score,
+    list_runs,
     drift,
     retrain,
+    hand_over,
     triage,
     merge_tickets,
     defend,
+    defend_day,
+    evaluate,
     replay,
     ask,
     stream_requests,
     stream_windows,
+    stream_closed,
+    repair_windows,
     stream_alerts,
     stream_logins,
     stream_scores,
