@@ -39,6 +39,11 @@ def run_offsets(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def sum_rows(owner: np.ndarray, rows: np.ndarray, owners: int) -> np.ndarray:
+    """For each owner, the sum of its rows of a narrow matrix."""
+    return np.column_stack([np.bincount(owner, column, owners) for column in rows.T]).astype(rows.dtype)
+
+
 def distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of two arrays of 31-bit numbers, in order."""
     pairs = np.sort(left << 32 | right)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import numpy as np
 
 from lurelens.llm.adam import Parameters
+from lurelens.llm.arrays import sum_rows
 
 _RESET, _UPDATE, _CANDIDATE = range(3)
 _ATTENTION, _VALUE = range(2)
@@ -18,22 +19,16 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.maximum(values, -60)))
 
 
-def initial_parameters(signal: np.ndarray, hidden: int, random: np.random.Generator) -> Parameters:
-    """Small random weights, except for one unit per direction that starts as a detector of ``table @ signal``.
-
-    The attention starts on these units. Without that head start, training would not know in which window to look.
-    """
+def initial_parameters(inputs: int, hidden: int, random: np.random.Generator, dtype: type = np.float32) -> Parameters:
+    """Random weights. The attention starts equal to the value, so that it first looks where a verdict would rise."""
     parameters = {
-        "input": random.normal(0, 0.1, (2, 3, len(signal), hidden)),
-        "recurrent": random.normal(0, 0.1, (2, 3, hidden, hidden)),
+        "input": random.normal(0, inputs**-0.5, (2, 3, inputs, hidden)),
+        "recurrent": random.normal(0, hidden**-0.5 / 2, (2, 3, hidden, hidden)),
         "bias": np.zeros((2, 3, 1, hidden)),
-        "readout": random.normal(0, 0.1, (2, hidden, 2)),
-        "offset": np.array([-6.0]),
+        "readout": random.normal(0, 1, (2, hidden, 1)).repeat(2, axis=2),
+        "offset": np.array([-1.0]),
     }
-    parameters["input"][:, _CANDIDATE, :, 0] = signal
-    parameters["bias"][:, _UPDATE, :, 0] = 2
-    parameters["readout"][:, 0] = 4
-    return {name: values.astype(signal.dtype) for name, values in parameters.items()}
+    return {name: values.astype(dtype) for name, values in parameters.items()}
 
 
 class Pass:
@@ -90,6 +85,4 @@ class Pass:
         at_gates = at_gates.reshape(2, 3, windows.size, -1)
         found["input"] = self.table[windows.ravel()].T @ at_gates
         found["bias"] = at_gates.sum(axis=2, keepdims=True)
-        at_table = np.zeros_like(self.table)
-        np.add.at(at_table, windows.ravel(), (at_gates @ parameters["input"].mT).sum(axis=(0, 1)))
-        return found, at_table
+        return found, sum_rows(windows.ravel(), (at_gates @ parameters["input"].mT).sum(axis=(0, 1)), len(self.table))

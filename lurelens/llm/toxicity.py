@@ -1,14 +1,16 @@
 """Toxicity scores from a small recurrent network over word and character embeddings.
 
-The network judges overlapping windows that cover the whole text. A document's logit is that of its worst window,
-raised by the share of its other windows that look toxic too. So one clear passage is enough wherever it stands, while
-an ambiguous word counts only if it recurs. Labels are per document, and training works through the same pooling.
+The network judges overlapping windows that cover the whole text. A document's logit is the mean of theirs under softmax
+attention, so one clear passage is enough wherever it stands, while no number of harmless windows adds up to a verdict.
+Labels are per document, and training works through the same pooling.
+
+Every word and character run of the training sample has an embedding, which starts at zero like that of anything unseen.
+Nothing tells the network which of them matter.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -17,21 +19,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurelens.llm.adam import Adam, Parameters
-from lurelens.llm.arrays import enumerate_lists, run_offsets
-from lurelens.llm.batches import per_text, piece_bounds
+from lurelens.llm.arrays import enumerate_lists, run_offsets, sum_rows
+from lurelens.llm.batches import per_text
 from lurelens.llm.recurrent import Pass, initial_parameters, sigmoid
-from lurelens.llm.word_inputs import Spelled, add_counts, evidence
+from lurelens.llm.word_inputs import Spelled
 from lurelens.sources.scratch import materialize
 
 _WINDOW_WORDS = 32
 _STRIDE = 24
 _WINDOWS_AT_ONCE = 1024
 
-# What a document's logit gains if all its other windows are surely toxic.
-_CORROBORATION = 30
-
-# Embeddings of words and of character runs start at these multiples of their evidence; a word has many runs.
-_STARTING_SCALES = (1.0, 0.3)
+# The embeddings' shrinkage is applied for this many steps at once.
+_SHRINKING_STEPS = 20
 
 
 @dataclass(frozen=True)
@@ -40,15 +39,14 @@ class Training:
 
     max_documents: int = 6000
     max_bytes: int = 24 << 20
-    features: int = 2000
     embedding_width: int = 4
     hidden: int = 8
     steps: int = 300
-    batch_documents: int = 32
-    batch_windows: int = 128
+    batch_documents: int = 24
     rate: float = 0.01
-    embedding_rate: float = 3.0
-    shrinkage: float = 0.001
+    embedding_rate: float = 1.0
+    shrinkage: float = 0.0005
+    word_dropout: float = 0.1
     seed: int = 0
 
 
@@ -57,22 +55,30 @@ def _windows(spelled: Spelled, texts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     starts, ends = spelled.offsets[texts], spelled.offsets[texts + 1]
     owner, index = enumerate_lists(1 - np.minimum(0, (_WINDOW_WORDS - (ends - starts)) // _STRIDE))
     positions = starts[owner] + index * _STRIDE + np.arange(_WINDOW_WORDS)[:, None]
-    return owner, np.append(spelled.codes, spelled.distinct)[np.where(positions < ends[owner], positions, -1)]
+    windows, inside = np.full(positions.shape, spelled.distinct), positions < ends[owner]
+    windows[inside] = spelled.codes[positions[inside]]
+    return owner, windows
 
 
 def _pool(logits: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The logit of each document, and its derivative by the logit of each window."""
-    worst = np.lexsort((logits, owner))[run_offsets(owner)[1:] - 1]
-    chance, weight = sigmoid(logits), _CORROBORATION / (np.bincount(owner)[owner] + 2)
-    weight[worst] = 0
-    slope = weight * chance * (1 - chance)
-    slope[worst] = 1
-    return logits[worst] + np.bincount(owner, weight * chance), slope
+    attention = np.exp(logits.astype(np.float64) - np.maximum.reduceat(logits, run_offsets(owner)[:-1])[owner])
+    attention /= np.bincount(owner, attention)[owner]
+    pooled = np.bincount(owner, attention * logits)
+    return pooled, attention * (1 + logits - pooled[owner])
+
+
+def _stretches(windows: np.ndarray) -> list[slice]:
+    return [slice(first, first + _WINDOWS_AT_ONCE) for first in range(0, windows.shape[1], _WINDOWS_AT_ONCE)]
+
+
+def _logits(network: Pass, windows: np.ndarray) -> np.ndarray:
+    return np.concatenate([network.logits(windows[:, some]) for some in _stretches(windows)])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A vocabulary and its embeddings for each channel, and the network's weights; some hundred kilobytes in all."""
+    """The network's weights, and for each channel the features whose embeddings are not zero."""
 
     vocabularies: list[pd.Index]
     embeddings: list[np.ndarray]
@@ -80,70 +86,68 @@ class ToxicityModel:
 
     @classmethod
     def train(cls, texts: pa.Array, labels: np.ndarray, training: Training = Training()) -> ToxicityModel:
-        """Train on texts that are in random order, with labels of 0 and 1."""
-        random = np.random.default_rng(training.seed)
-        first_axis = np.eye(1, training.embedding_width, dtype=np.float32)
-        parameters = initial_parameters(np.tile(first_axis[0], 2), training.hidden, random)
+        """Train on texts with labels of 0 and 1. A third of each batch is toxic."""
+        random, width = np.random.default_rng(training.seed), training.embedding_width
+        parameters = initial_parameters(2 * width, training.hidden, random)
         if len(np.unique(labels)) < 2:
             parameters["offset"] *= -1 if labels.any() else 1
-            return cls([pd.Index([], np.uint64)] * 2, [first_axis[:0]] * 2, parameters)
-
-        pieces = list(piece_bounds(texts))
-        counts = reduce(add_counts, (Spelled.of(texts[piece]).label_counts(labels[piece]) for piece in pieces))
-        telling = [evidence(channel, labels.mean()).nlargest(training.features) for channel in counts]
-        strongest = max(values.to_numpy().max(initial=1e-9) for values in telling)
-        trust = [values.to_numpy(np.float32)[:, None] / np.float32(strongest) for values in telling]
-        embeddings = [scale * own * first_axis for scale, own in zip(_STARTING_SCALES, trust)]
-        model = cls([values.index for values in telling], embeddings, parameters)
-
-        spelled = [Spelled.of(texts[piece]).known_to(model.vocabularies) for piece in pieces]
-        shares, optimiser = [(piece.stop - piece.start) / len(texts) for piece in pieces], Adam(parameters)
-        for step in range(training.steps):
-            piece, pace = random.choice(len(pieces), p=shares), 1 - step / training.steps
-            own_labels = labels[pieces[piece]]
-            batch = random.permutation(len(own_labels))[: training.batch_documents]
-            at_network, at_embeddings = model._gradients(spelled[piece], batch, own_labels[batch], training)
+            return cls([pd.Index([], np.uint64)] * 2, [np.zeros((0, width), np.float32)] * 2, parameters)
+
+        spelled, vocabularies = Spelled.with_vocabularies(texts)
+        model = cls(vocabularies, [np.zeros((len(known), width), np.float32) for known in vocabularies], parameters)
+        clean, toxic, third = np.flatnonzero(labels == 0), np.flatnonzero(labels), training.batch_documents // 3
+        optimiser, fading = Adam(parameters), 0.0
+        for steps_left in reversed(range(training.steps)):
+            pace = (steps_left + 1) / training.steps
+            batch = np.concatenate([random.choice(toxic, third), random.choice(clean, 2 * third)])
+            owner, windows = _windows(spelled, batch)
+            windows[random.random(windows.shape) < training.word_dropout] = spelled.distinct
+            at_network, at_embeddings = model._gradients(spelled, owner, windows, labels[batch])
             optimiser.step(at_network, pace * training.rate)
-            # Features with little evidence learn slowly and fade, which keeps the network from memorising texts.
-            for embedding, gradient, own in zip(embeddings, at_embeddings, trust):
-                embedding -= (pace * training.embedding_rate * own * gradient).clip(-1, 1)
-                fading = pace * training.shrinkage * (1 - own)
-                embedding -= embedding.clip(-fading, fading)
-        return model
+            # Under plain descent a rare feature moves little and fades again, so single texts are not memorised.
+            for embedding, (features, gradient) in zip(model.embeddings, at_embeddings):
+                embedding[features] -= (pace * training.embedding_rate * gradient).clip(-0.3, 0.3)
+            fading += pace * training.shrinkage
+            if steps_left % _SHRINKING_STEPS == 0:
+                for embedding in model.embeddings:
+                    embedding -= embedding.clip(-fading, fading)
+                fading = 0.0
+        return model._without_zeros()
+
+    def _without_zeros(self) -> ToxicityModel:
+        used = [embedding.any(axis=1) for embedding in self.embeddings]
+        vocabularies = [known[own] for known, own in zip(self.vocabularies, used)]
+        return ToxicityModel(vocabularies, [table[own] for table, own in zip(self.embeddings, used)], self.parameters)
 
     def _bind(self, spelled: Spelled, words: np.ndarray) -> Pass:
         """The network with a vector for each of the given words, and a last one for the blank."""
         halves = []
         for channel, embedding in zip(spelled.channels, self.embeddings):
             owner, feature = channel.of(words)
-            halves.append(np.zeros((len(words) + 1, embedding.shape[1]), np.float32))
-            np.add.at(halves[-1], owner, embedding[feature])
+            halves.append(sum_rows(owner, embedding[feature], len(words) + 1))
         return Pass(self.parameters, np.hstack(halves))
 
     def _gradients(
-        self, spelled: Spelled, texts: np.ndarray, labels: np.ndarray, training: Training
-    ) -> tuple[Parameters, list[np.ndarray]]:
-        """The gradients of the texts' mean cross-entropy, through the windows that bear on it most."""
-        owner, windows = _windows(spelled, texts)
+        self, spelled: Spelled, owner: np.ndarray, windows: np.ndarray, labels: np.ndarray
+    ) -> tuple[Parameters, list[tuple[np.ndarray, np.ndarray]]]:
+        """The gradients of some texts' mean cross-entropy: for the network, and per channel for the features used."""
         words, windows = np.unique(windows, return_inverse=True)
         words = words[words < spelled.distinct]
         network = self._bind(spelled, words)
-        logits, slope = _pool(network.logits(windows), owner)
-        error = ((sigmoid(logits) - labels)[owner] * slope / len(texts)).astype(np.float32)
-        weighty = np.argsort(-np.abs(error))[: training.batch_windows]
-        at_network, at_table = network.gradients(windows[:, weighty], error[weighty])
-        at_embeddings = [np.zeros_like(embedding) for embedding in self.embeddings]
-        for channel, gradient, at_half in zip(spelled.channels, at_embeddings, np.hsplit(at_table, 2)):
+        logits, slope = _pool(_logits(network, windows), owner)
+        error = ((sigmoid(logits) - labels)[owner] * slope / len(labels)).astype(np.float32)
+        parts, at_tables = zip(*(network.gradients(windows[:, some], error[some]) for some in _stretches(windows)))
+        at_embeddings = []
+        for channel, at_half in zip(spelled.channels, np.hsplit(sum(at_tables), 2)):
             word, feature = channel.of(words)
-            np.add.at(gradient, feature, at_half[word])
-        return at_network, at_embeddings
+            place, features = pd.factorize(feature)
+            at_embeddings.append((features, sum_rows(place, at_half[word], len(features))))
+        return {name: sum(part[name] for part in parts) for name in self.parameters}, at_embeddings
 
     def scores(self, texts: pa.Array) -> pa.Array:
         spelled = Spelled.of(texts).known_to(self.vocabularies)
         owner, windows = _windows(spelled, np.arange(len(texts)))
-        network = self._bind(spelled, np.arange(spelled.distinct))
-        stretches = np.array_split(windows, len(owner) // _WINDOWS_AT_ONCE + 1, axis=1)
-        return pa.array(sigmoid(_pool(np.concatenate([network.logits(some) for some in stretches]), owner)[0]))
+        return pa.array(sigmoid(_pool(_logits(self._bind(spelled, np.arange(spelled.distinct)), windows), owner)[0]))
 
     def score(self, text: Column | str = "text") -> Column:
         """The chance from 0 to 1 that a text is toxic. Null and empty texts score like texts of unknown words."""

@@ -1,7 +1,6 @@
 """What a word shows to the toxicity network: its own identity, and runs of its characters.
 
-Only the features that go most clearly with the toxic label in the training sample get an embedding. Character runs
-let a word that was never seen inherit from its stem or its spelling.
+Character runs let a word that was never seen inherit from its stem or its spelling.
 """
 
 from __future__ import annotations
@@ -13,16 +12,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from lurelens.llm.arrays import distinct_pairs, enumerate_lists, hash_spans, offsets_of
+from lurelens.llm.arrays import enumerate_lists, hash_spans, offsets_of
+from lurelens.llm.batches import piece_bounds
 from lurelens.llm.words import Words
 
 # Runs of these many bytes are taken anywhere in a word, and runs of any length up to the last at its beginning.
 _RUN_SIZES = (4, 6)
 _LONGEST_BEGINNING = 12
 
-# Imagined documents with the average label that are added to those of every feature.
-_PRIOR_DOCUMENTS = 20
-
 
 @dataclass(frozen=True)
 class FeatureLists:
@@ -39,7 +36,7 @@ class FeatureLists:
     def known_to(self, vocabulary: pd.Index) -> FeatureLists:
         """The lists with each hash replaced by its index in the vocabulary, and unknown ones left out."""
         codes = vocabulary.get_indexer(self.values)
-        return FeatureLists(offsets_of(codes >= 0)[self.offsets], codes[codes >= 0])
+        return FeatureLists(offsets_of(codes >= 0)[self.offsets], codes[codes >= 0].astype(np.int32))
 
 
 def _character_runs(words: Words, chosen: np.ndarray) -> FeatureLists:
@@ -70,6 +67,24 @@ class Spelled:
         whole = FeatureLists(np.arange(len(distinct) + 1), distinct)
         return cls(codes, words.offsets, [whole, _character_runs(words, example)])
 
+    @classmethod
+    def with_vocabularies(cls, texts: pa.Array) -> tuple[Spelled, list[pd.Index]]:
+        """Many texts, spelled piece by piece, and per channel the hashes that their features are numbered by."""
+        known, codes, counts, runs, run_counts = np.zeros(0, np.uint64), [], [], [], []
+        for piece in piece_bounds(texts):
+            own, before = cls.of(texts[piece]), len(known)
+            numbers, known = pd.factorize(np.concatenate([known, own.channels[0].values]))
+            fresh = np.flatnonzero(numbers[before:] >= before)
+            codes.append(numbers[before:][own.codes].astype(np.int32))
+            counts.append(np.diff(own.offsets))
+            runs.append(own.channels[1].of(fresh)[1])
+            run_counts.append(np.diff(own.channels[1].offsets)[fresh])
+        numbers, known_runs = pd.factorize(np.concatenate(runs), size_hint=len(known))
+        whole = FeatureLists(np.arange(len(known) + 1), np.arange(len(known)))
+        channels = [whole, FeatureLists(offsets_of(np.concatenate(run_counts)), numbers.astype(np.int32))]
+        spelled = cls(np.concatenate(codes), offsets_of(np.concatenate(counts)), channels)
+        return spelled, [pd.Index(known), pd.Index(known_runs)]
+
     @property
     def distinct(self) -> int:
         return len(self.channels[0].offsets) - 1
@@ -77,26 +92,3 @@ class Spelled:
     def known_to(self, vocabularies: Sequence[pd.Index]) -> Spelled:
         channels = [channel.known_to(vocabulary) for channel, vocabulary in zip(self.channels, vocabularies)]
         return Spelled(self.codes, self.offsets, channels)
-
-    def label_counts(self, labels: np.ndarray) -> list[pd.DataFrame]:
-        """Per channel, in how many ``texts`` and in how many ``toxic`` ones each feature occurs."""
-        text, word = distinct_pairs(np.repeat(np.arange(len(labels)), np.diff(self.offsets)), self.codes)
-        tables = []
-        for channel in self.channels:
-            codes, features = pd.factorize(channel.values)
-            owner, code = FeatureLists(channel.offsets, codes).of(word)
-            holder, code = distinct_pairs(text[owner], code)
-            counts = {"texts": np.bincount(code), "toxic": np.bincount(code, labels[holder])}
-            tables.append(pd.DataFrame(counts, features, dtype=np.float32).sort_index())
-        return tables
-
-
-def add_counts(first: Sequence[pd.DataFrame], second: Sequence[pd.DataFrame]) -> list[pd.DataFrame]:
-    """The sum of two results of ``label_counts``."""
-    return [left.add(right, fill_value=0) for left, right in zip(first, second)]
-
-
-def evidence(counts: pd.DataFrame, toxic_share: float) -> pd.Series:
-    """How far each feature moves the share of toxic texts from the average (0) towards all (1), judged cautiously."""
-    share = (counts["toxic"] + _PRIOR_DOCUMENTS * toxic_share) / (counts["texts"] + _PRIOR_DOCUMENTS)
-    return ((share - toxic_share) / (1 - toxic_share)).clip(lower=0)

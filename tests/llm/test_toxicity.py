@@ -5,10 +5,12 @@ from __future__ import annotations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lurelens.llm.recurrent import Pass, initial_parameters
-from lurelens.llm.toxicity import Training, _labelled_sample, drop_toxic, fit_toxicity
+from lurelens.llm.toxicity import ToxicityModel, Training, _labelled_sample, drop_toxic, fit_toxicity
+from lurelens.llm.word_inputs import Spelled
 from lurelens.sources.tables import literal_table
 from tests.llm.support import documents, in_any_order, odd_rows, prose
 
@@ -24,7 +26,7 @@ def remark(random: Random, toxic: bool) -> str:
 
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
-    parameters, table = initial_parameters(random.normal(size=3), 4, random), random.normal(size=(6, 3))
+    parameters, table = initial_parameters(3, 4, random, np.float64), random.normal(size=(6, 3))
     windows, error = random.integers(6, size=(5, 3)), random.normal(size=3)
     found, at_table = Pass(parameters, table).gradients(windows, error)
     for values, gradient in [(table, at_table), *((parameters[name], found[name]) for name in parameters)]:
@@ -35,6 +37,54 @@ def test_gradients_equal_finite_differences():
         assert (gradient * step).sum() == pytest.approx((losses[0] - losses[1]) / 2, rel=1e-5)
 
 
+def negations(count: int, seed: int) -> tuple[pa.Array, np.ndarray]:
+    """Texts with the same words, which are toxic unless the "not" stands just before the insult."""
+    random, vocabulary, texts = Random(seed), prose(Random(0), 300).split(), []
+    for number in range(count):
+        before, between, after = (" ".join(random.choices(vocabulary, k=random.randint(3, 30))) for _ in range(3))
+        texts.append(f"{before} you are {f'zorg {between} not' if number % 2 else f'not zorg {between}'} {after}")
+    return pa.array(texts), np.arange(count) % 2
+
+
+@pytest.mark.parametrize("steps, least, most", [(0, 0.4, 0.6), (300, 0.95, 1)])
+def test_the_network_learns_word_order_and_knows_nothing_untrained(steps, least, most):
+    texts, labels = negations(600, seed=1)
+    scores = ToxicityModel.train(*negations(4000, seed=2), Training(steps=steps)).scores(texts).to_numpy()
+    assert least <= (np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2 <= most
+
+
+def test_scores_equal_those_of_plain_loops_over_all_windows():
+    model = ToxicityModel.train(*negations(400, seed=3), Training(steps=40))
+    weights = model.parameters
+
+    def softmax(values: list[float]) -> np.ndarray:
+        return np.exp(values) / np.exp(values).sum()
+
+    def vector(word: str) -> np.ndarray:
+        channels = Spelled.of(pa.array([word])).known_to(model.vocabularies).channels
+        return np.concatenate([table[own.values].sum(axis=0) for own, table in zip(channels, model.embeddings)])
+
+    def states(words: list[str], direction: int) -> list[np.ndarray]:
+        passed = [np.zeros(Training.hidden)]
+        for word in words:
+            given = vector(word) @ weights["input"][direction] + weights["bias"][direction, :, 0]
+            recalled = passed[-1] @ weights["recurrent"][direction]
+            reset, update = 1 / (1 + np.exp(-given[:2] - recalled[:2]))
+            passed.append((1 - update) * passed[-1] + update * np.tanh(given[2] + reset * recalled[2]))
+        return passed[1:]
+
+    def logit(words: list[str]) -> float:
+        words += [""] * (32 - len(words))
+        both, readout = np.hstack([states(words, 0), states(words[::-1], 1)[::-1]]), np.vstack(weights["readout"])
+        return softmax(both @ readout[:, 0]) @ both @ readout[:, 1] + weights["offset"][0]
+
+    texts = ["", "zorg", " ".join(negations(3, seed=4)[0].to_pylist()), "not " * 32 + "zorg", "you " * 55 + "zorg"]
+    for text, score in zip(texts, model.scores(pa.array(texts)).to_pylist()):
+        words = text.split()
+        logits = [logit(words[start : start + 32]) for start in range(0, max(len(words) - 8, 1), 24)]
+        assert score == pytest.approx(1 / (1 + np.exp(-softmax(logits) @ logits)), rel=1e-4)
+
+
 def test_unseen_forms_are_caught_anywhere_in_a_text_and_odd_rows_stay(spark):
     random = Random(0)
     known = [(number, remark(random, number % 4 == 0)) for number in range(400)]
