@@ -4,13 +4,16 @@ A window of each item's length slides over every document word by word. Windows
 radius of an item's are candidates, and their exact weighted Jaccard similarity on word shingles decides. Shingles are
 weighted by their inverse frequency among the items, so wording that many questions share proves little.
 
-The benchmark is broadcast, in slices of bounded size if it is large, and documents are searched where they lie.
+The benchmark is broadcast, and documents are searched where they lie. A large one is broadcast in slices of bounded
+size, which see only the texts that one scan of the corpus has found to be dense in shingles of any item.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -20,8 +23,9 @@ from pyspark.sql import functions as F
 
 from lurelens.limits import BROADCAST_NUMBERS
 from lurelens.llm.arrays import enumerate_lists, offsets_of
-from lurelens.llm.batches import broadcast_model, lists_by_owner, per_text
+from lurelens.llm.batches import broadcast_model, lists_by_owner, per_text, records
 from lurelens.llm.documents import pack, text_digest, unpack
+from lurelens.llm.hash_filter import HashFilter
 from lurelens.llm.simhash import HammingIndex, window_fingerprints
 from lurelens.llm.words import Words
 from lurelens.operators.lookup import look_up, salted_join
@@ -38,11 +42,41 @@ _WINDOWS_AT_ONCE = 1 << 11
 
 @dataclass(frozen=True)
 class MatchRule:
-    """When a window counts as an item: fingerprints at most ``radius`` bits apart, and shingles similar enough."""
+    """When a window counts as an item: fingerprints at most ``radius`` bits apart, and shingles similar enough.
+
+    An item with fewer words than a shingle is one shingle, and must be there verbatim. Where a benchmark has items as
+    trivial as "yes", raise ``min_item_words`` to pass them over.
+    """
 
     shingle_words: int = 3
     min_similarity: float = 0.5
     radius: int = 15
+    min_item_words: int = 1
+
+
+def _dense_windows(words: Words, is_known: np.ndarray, sizes: Sequence[int], rule: MatchRule) -> Iterator[np.ndarray]:
+    """Batches of rows of start, end and item size, in the order of their starts. A short text is one window.
+
+    A window's similarity to any item is at most the share of its shingles that are known from the benchmark at all, so
+    windows in which that share is too small are left out.
+    """
+    overlap, known, step = rule.shingle_words - 1, offsets_of(is_known).astype(np.int32), _WINDOWS_LISTED // len(sizes)
+    for first in range(0, len(is_known), step):
+        texts, windows = np.arange(*np.searchsorted(words.offsets[:-1], [first, first + step])), []
+        counts = words.offsets[texts + 1] - words.offsets[texts]
+        for size in sizes:
+            span = size - overlap
+            stretch, least = known[first : first + step + span], max(int(rule.min_similarity * span), 1)
+            starts = first + np.flatnonzero(stretch[span:] - stretch[:-span] >= least)
+            starts = starts[starts + size <= words.offsets[words.text_of(starts) + 1]]
+            short = texts[(counts < size) & (counts > overlap)]
+            ends = np.concatenate([starts + size, words.offsets[short + 1]])
+            starts = np.concatenate([starts, words.offsets[short]])
+            windows.append(np.column_stack([starts, ends, np.full(len(starts), size)]))
+        starts, ends, _ = (windows := np.concatenate(windows)).T
+        least = np.floor(rule.min_similarity * (ends - starts - overlap)).clip(1)
+        windows = windows[known[ends - overlap] - known[starts] >= least]
+        yield windows[np.argsort(windows[:, 0])]
 
 
 class BenchmarkSlice:
@@ -64,33 +98,9 @@ class BenchmarkSlice:
         fingerprints = window_fingerprints(words.hashes, words.offsets[:-1], words.offsets[1:])
         self.index = HammingIndex.of(fingerprints, rule.radius)
 
-    def _windows(self, words: Words, known: np.ndarray, first: int, last: int) -> np.ndarray:
-        """Rows of start, end and item size, by start from ``first`` up to ``last``. A short text is one window.
-
-        A window's similarity to any item is at most the share of its shingles that occur in the benchmark at all,
-        which ``known`` counts cumulatively, so windows in which that share is too small need no fingerprint.
-        """
-        overlap, windows = self.rule.shingle_words - 1, []
-        texts = np.arange(*np.searchsorted(words.offsets[:-1], [first, last]))
-        counts = words.offsets[texts + 1] - words.offsets[texts]
-        for size in self.distinct_sizes:
-            span = size - overlap
-            stretch = known[first : last + span]
-            starts = first + np.flatnonzero(stretch[span:] - stretch[:-span] >= int(self.rule.min_similarity * span))
-            starts = starts[starts + size <= words.offsets[words.text_of(starts) + 1]]
-            short = texts[(counts < size) & (counts > overlap)]
-            ends = np.concatenate([starts + size, words.offsets[short + 1]])
-            starts = np.concatenate([starts, words.offsets[short]])
-            windows.append(np.column_stack([starts, ends, np.full(len(starts), size)]))
-        starts, ends, _ = (windows := np.concatenate(windows)).T
-        windows = windows[known[ends - overlap] > known[starts]]
-        return windows[np.argsort(windows[:, 0])]
-
     def _candidates(self, words: Words, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Batches of starts, ends and items: every window within the radius of an item of its size."""
-        known, step = offsets_of(codes >= 0).astype(np.int32), _WINDOWS_LISTED // len(self.distinct_sizes) + 1
-        for first in range(0, len(codes), step):
-            windows = self._windows(words, known, first, first + step)
+        for windows in _dense_windows(words, codes >= 0, self.distinct_sizes, self.rule):
             for done in range(0, len(windows), _WINDOWS_AT_ONCE):
                 starts, ends, sizes = windows[done : done + _WINDOWS_AT_ONCE].T
                 stretch = words.hashes[starts[0] : ends.max()]
@@ -131,17 +141,17 @@ class BenchmarkSlice:
 
 
 def _weighted_items(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    """The distinct items that are long enough, with ``weights`` between 0 and 1 for their shingles."""
+    """The distinct items that have words, with their ``size``, and ``weights`` between 0 and 1 for their shingles."""
 
-    def whole_shingles(texts: pa.Array) -> pa.Array:
+    def shingled(texts: pa.Array) -> pa.Array:
         words = Words.folded(texts)
         text, shingles = words.shingles(rule.shingle_words)
-        whole = words.counts[text] >= rule.shingle_words
-        return lists_by_owner(text[whole], len(texts), pa.array(shingles[whole].view(np.int64)))
+        return records(size=words.counts, shingles=lists_by_owner(text, len(texts), pa.array(shingles.view(np.int64))))
 
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
-    items = items.withColumn("shingles", F.array_distinct(per_text(whole_shingles, "array<bigint>")))
-    items, count = materialize_counted(items.where("size(shingles) > 0"))
+    items = items.withColumn("own", per_text(shingled, "size bigint, shingles array<bigint>"))
+    items = items.selectExpr("item_id", "text", "own.size", "array_distinct(own.shingles) AS shingles")
+    items, count = materialize_counted(items.where(f"size >= {max(rule.min_item_words, 1)}"))
     items = items.withColumn("item", F.xxhash64("item_id", "text"))
     uses = items.select("item", F.explode("shingles").alias("shingle"))
     weight = F.log1p(count / F.count("*")) / F.log1p(F.lit(count))
@@ -159,23 +169,44 @@ def _contaminated_texts(docs: DataFrame, items: DataFrame, rule: MatchRule) -> D
     return found
 
 
+def _suspect_texts(docs: DataFrame, items: DataFrame, sizes: Sequence[int], rule: MatchRule) -> DataFrame:
+    """The distinct texts that have a window dense in shingles of any items. No other text can hold an item."""
+    known = broadcast_model(docs.sparkSession, HashFilter.of(items.select(F.explode(F.map_keys("weights")))))
+    by_shingle = {length: list(own) for length, own in groupby(sorted(sizes), partial(min, rule.shingle_words))}
+
+    def is_suspect(texts: pa.Array) -> pa.Array:
+        words, suspect = Words.folded(texts), np.zeros(len(texts), bool)
+        for length, own in by_shingle.items():
+            is_known = known.value.may_hold(words.runs(length))
+            for windows in _dense_windows(words, is_known, own, replace(rule, shingle_words=length)):
+                suspect[words.text_of(windows[:, 0])] = True
+        return pa.array(suspect)
+
+    return materialize(docs.select("text").where(per_text(is_suspect, "boolean")).distinct())
+
+
 def _search(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    """``_contaminated_texts`` for the whole benchmark. The corpus is read once for each slice."""
+    """``_contaminated_texts`` for the whole benchmark, from one scan of the corpus."""
     numbers = F.sum(3 * F.size("weights") + HammingIndex.entries_per_fingerprint(rule.radius))
-    items, numbers = materialize_measured(_weighted_items(benchmark, rule), numbers)
-    items = items.withColumn("slice", F.pmod("item", F.lit((numbers or 0) // BROADCAST_NUMBERS.of(items) + 1)))
+    items, numbers, sizes = materialize_measured(_weighted_items(benchmark, rule), numbers, F.collect_set("size"))
+    number = F.pmod("item", F.lit((numbers or 0) // BROADCAST_NUMBERS.of(items) + 1))
+    items = items.withColumns({"slice": number, "shingle_words": F.least("size", F.lit(rule.shingle_words))})
+    slices = items.select("slice", "shingle_words").distinct().collect()
+    texts = _suspect_texts(docs, items, sizes, rule) if len(slices) > 1 else docs
     found = empty_table(docs.sparkSession, f"digest binary, matches {_MATCHES_SQL}")
-    for (number,) in items.select("slice").distinct().collect():
-        found = found.union(_contaminated_texts(docs, items.where(f"slice = {number}"), rule))
+    for number, length in slices:
+        own = items.where(f"slice = {number} AND shingle_words = {length}")
+        found = found.union(_contaminated_texts(texts, own, replace(rule, shingle_words=length)))
     return found.groupBy("digest").agg(F.sort_array(F.flatten(F.collect_list("matches"))).alias("matches"))
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
     """One row per input row: ``doc_id`` and ``matches``, sorted by item, from a benchmark of ``item_id`` and ``text``.
 
-    A match has ``item_id``, ``similarity``, and the window from ``first_word`` up to ``end_word``. Case and ASCII
-    punctuation are ignored. Null and empty texts match nothing, nor do items with fewer words than a shingle. Repeated
-    items count once, and an item without an id is reported without one.
+    A match has ``item_id``, ``similarity``, and the window from ``first_word`` up to ``end_word``. Case and punctuation
+    are ignored, and each character of a script without spaces is a word. Texts and items without words match nothing.
+    Repeated items count once, and an item without an id is reported without one. Other columns are ignored, an empty
+    benchmark matches nothing, and no documents give no rows.
     """
     rows = materialize(docs.select("doc_id", text_digest()))
     found = salted_join(rows, _search(docs, benchmark, rule), ["digest"], spread_by=["doc_id"], how="left")

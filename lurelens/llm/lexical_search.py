@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from lurelens.limits import Limit
 from lurelens.llm.arrays import enumerate_lists, run_offsets
 from lurelens.llm.batches import broadcast_model, lists_by_owner, per_text, records
+from lurelens.llm.hash_filter import HashFilter
 from lurelens.llm.shared_terms import SharingDag
 from lurelens.llm.words import ALPHANUMERIC, Words
 from lurelens.operators.lookup import look_up
@@ -33,9 +34,6 @@ BLOCK_TERMS = Limit("spark.lurelens.blockTerms", 200_000)
 _HITS = "item_id bigint, doc_id bigint, score bigint"
 _POSTINGS = "length bigint, terms array<bigint>, counts array<bigint>"
 
-# Size of the bit set that tells which terms any query may have. A wrong "yes" only stores a posting in vain.
-_FILTER_BITS = 1 << 24
-
 # Numbers in the accumulators of one task.
 _ACCUMULATED = 1 << 20
 
@@ -73,14 +71,14 @@ def _counted(text: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> tuple[n
     return text[order[starts]], terms[order[starts]], np.add.reduceat(counts[order], starts)
 
 
-def _postings(texts: pa.Array, wanted: np.ndarray | None = None) -> pa.Array:
-    """Each text's number of terms, and how often it holds each of those that the bit set lets pass."""
+def _postings(texts: pa.Array, wanted: HashFilter | None = None) -> pa.Array:
+    """Each text's number of terms, and how often it holds each of those that may be ``wanted``."""
     lengths, found = np.zeros(len(texts), np.int64), []
     for owner, words in Words.in_stretches(texts, ALPHANUMERIC):
         np.add.at(lengths, owner, words.counts)
         text, terms = np.repeat(owner, words.counts), words.hashes.view(np.int64)
         if wanted is not None:
-            passes = np.flatnonzero(wanted[(terms & _FILTER_BITS - 1) >> 6] >> (terms & 63) & 1)
+            passes = np.flatnonzero(wanted.may_hold(terms))
             text, terms = text[passes], terms[passes]
         found.append(_counted(text, terms, np.ones(len(terms), np.int64)))
     text, terms, counts = found[0] if len(found) == 1 else _counted(*map(np.concatenate, zip(*found)))
@@ -88,14 +86,6 @@ def _postings(texts: pa.Array, wanted: np.ndarray | None = None) -> pa.Array:
     return records(length=lengths, terms=listed(pa.array(terms)), counts=listed(pa.array(counts)))
 
 
-def _term_filter(asked: DataFrame) -> np.ndarray:
-    words = asked.groupBy(F.expr(f"shiftright(term & {_FILTER_BITS - 1}, 6) AS place"))
-    words = words.agg(F.expr("bit_or(shiftleft(1L, int(term & 63))) AS bits")).toArrow()
-    bits = np.zeros(_FILTER_BITS // 64, np.int64)
-    bits[words["place"].to_numpy()] = words["bits"].to_numpy()
-    return bits
-
-
 class _Leaders:
     """The k best documents so far for each query, and what it takes to displace the last of them."""
 
@@ -176,7 +166,7 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = 50, model: Bm25 =
     asked = items.select(F.expr("bigint(item_id) AS item_id"), per_text(_postings, _POSTINGS).alias("own"))
     asked = materialize(asked.select("item_id", F.explode("own.terms").alias("term")).distinct())
 
-    wanted = spark.sparkContext.broadcast(_term_filter(asked))
+    wanted = broadcast_model(spark, HashFilter.of(asked.select("term")))
     postings = docs.select("doc_id", per_text(lambda texts: _postings(texts, wanted.value), _POSTINGS).alias("own"))
     postings = postings.selectExpr("bigint(doc_id) AS doc_id", "own.*").where("length > 0")
     postings, documents, terms = materialize_measured(postings, F.count("*"), F.sum("length"))

@@ -26,6 +26,15 @@ SPACED = _alphabet(rb"[\x09-\x0D]")
 # Words end at every ASCII character that is neither a letter nor a digit.
 ALPHANUMERIC = _alphabet(rb"[^0-9a-z\x80-\xFF]")
 
+# Scripts that are written without spaces, and the punctuation and spaces from U+2000 on.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+_WIDE_SEPARATORS = r"[\x{2000}-\x{206F}\x{3000}-\x{3004}\x{3008}-\x{3020}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
+
+
+def _has_wide_characters(texts: pa.Array) -> bool:
+    """Whether any character may take three bytes or more."""
+    return np.frombuffer(texts.buffers()[2], np.uint8).max(initial=0) >= 0xE0
+
 
 def _locate(texts: pa.Array, alphabet: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     encoded = texts.fill_null("").cast(pa.large_binary()).to_pylist()
@@ -76,8 +85,15 @@ class Words:
 
     @classmethod
     def folded(cls, texts: pa.Array) -> Words:
-        """Words without ASCII punctuation and without case in any script, which survive a change of formatting."""
-        return cls.of(pc.replace_substring(pc.utf8_lower(texts), "ß", "ss"), ALPHANUMERIC)
+        """Words without punctuation and case, which survive a change of formatting.
+
+        In a script that is written without spaces, each character is a word.
+        """
+        texts = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
+        if _has_wide_characters(texts):
+            texts = pc.replace_substring_regex(texts, _WIDE_SEPARATORS, " ")
+            texts = pc.replace_substring_regex(texts, _UNSPACED, r" \0 ")
+        return cls.of(texts, ALPHANUMERIC)
 
     @property
     def counts(self) -> np.ndarray:

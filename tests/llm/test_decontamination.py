@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from lurelens.llm.decontamination import drop_contaminated, find_benchmark_items
+from lurelens.llm.decontamination import MatchRule, drop_contaminated, find_benchmark_items
 from lurelens.llm.simhash import HammingIndex, window_fingerprints
 from lurelens.sources.tables import literal_table
 from tests.llm.support import documents, edited, in_any_order, odd_rows, prose
@@ -55,7 +57,7 @@ def test_planted_items_are_found_and_shared_wording_is_not_enough(any_session):
         (9, " ".join(sorted(items[12].split()))): [],
     }
     docs = documents(any_session, [*planted, *odd_rows()])
-    benchmark = literal_table(any_session, [*enumerate(items), (3, items[3]), (20, None), (21, "a row")], ITEM_SCHEMA)
+    benchmark = literal_table(any_session, [*enumerate(items), (3, items[3]), (20, None), (21, "?!")], ITEM_SCHEMA)
     found = find_benchmark_items(docs, benchmark).collect()
     expected = [(row[0], planted.get(row, [])) for row in [*planted, *odd_rows()]]
     listed = [(row.doc_id, [match.item_id for match in row.matches]) for row in found]
@@ -65,6 +67,48 @@ def test_planted_items_are_found_and_shared_wording_is_not_enough(any_session):
     assert in_any_order(drop_contaminated(docs, benchmark).collect()) == in_any_order(clean)
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = ["中国的首都是哪个城市？", "ข้อใดถูกต้อง", "Riemann hypothesis", "zugzwang"]
+    texts = [
+        "问题：中国的首都，是哪个城市。答案",
+        "คำถามข้อใดถูกต้องที่สุด",
+        "On the RIEMANN-hypothesis, and “Zugzwang”",
+        "hypothesis Riemann 城市的首都",
+        "Riemann",
+    ]
+    docs, benchmark = documents(spark, enumerate(texts)), literal_table(spark, enumerate(items), ITEM_SCHEMA)
+    found = find_benchmark_items(docs, benchmark).orderBy("doc_id").select("matches.item_id").collect()
+    assert [ids for (ids,) in found] == [[0], [1], [2, 3], [], []]
+    assert drop_contaminated(docs, benchmark, MatchRule(min_item_words=3)).count() == 3
+
+
+def test_recall_against_all_windows_and_one_scan_for_many_slices(tight):
+    def shingles(words: list[str]) -> Counter:
+        return Counter(zip(words, words[1:], words[2:]))
+
+    def best_similarity(text: str, item: str) -> float:
+        words, size, wanted = text.split(), len(item.split()), shingles(item.split())
+        windows = (shingles(words[start : start + size]) for start in range(max(len(words) - size, 0) + 1))
+        return max((window & wanted).total() / (window | wanted).total() for window in windows)
+
+    random = Random(3)
+    items = [prose(random, random.randint(15, 45)) for _ in range(20)]
+    passages = [edited(random, item, edits) for item in items for edits in range(6)]
+    texts = [f"{prose(random, 9)} {passage} {prose(random, 9)}" for passage in passages]
+    expected = {(row, no): best_similarity(texts[row], items[no]) for row, no in np.ndindex(len(texts), len(items))}
+    expected = {pair: pytest.approx(similarity) for pair, similarity in expected.items() if similarity >= 0.5}
+
+    reads = tight.sparkContext.accumulator(0)
+    counted = F.arrow_udf(lambda own: reads.add(len(own)) or own, "string").asNondeterministic()
+    docs = documents(tight, enumerate(texts)).withColumn("text", counted("text"))
+    found = find_benchmark_items(docs, literal_table(tight, enumerate(items), ITEM_SCHEMA)).collect()
+    found = {(row.doc_id, match.item_id): match.similarity for row in found for match in row.matches}
+    assert all(expected[pair] == similarity for pair, similarity in found.items())
+    assert len(found) >= 0.97 * len(expected) > 60
+    # One read names the rows by their texts, and one searches.
+    assert reads.value == 2 * len(texts)
+
+
 def test_a_long_copy_of_the_whole_benchmark_holds_every_item(spark):
     items = [prose(Random(size), size) for size in range(5, 200)]
     docs, benchmark = documents(spark, [(1, " ".join(items))]), literal_table(spark, enumerate(items), ITEM_SCHEMA)
