@@ -11,6 +11,7 @@ queries visits every shard, which returns only its k best for each query.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from lurelens.llm.arrays import offsets_of
 from lurelens.llm.exchange import packed, unpacked
 from lurelens.operators.relational import top_rows
 from lurelens.sources.scratch import materialize_counted
+from lurelens.sources.tables import empty_table
 
 # Vectors in a shard of the index, and in a block of queries, on average.
 SHARD_VECTORS = Limit("spark.lurelens.shardVectors", 8192)
@@ -30,6 +32,7 @@ SHARD_VECTORS = Limit("spark.lurelens.shardVectors", 8192)
 # Candidates per wanted neighbour that are measured first.
 _FIRST_ROUND = 16
 
+_HITS_SQL = "query_id bigint, vec_id bigint, distance double"
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "distance": pa.float64()})
 
 
@@ -92,10 +95,8 @@ def _rerank(query: np.ndarray, vectors: np.ndarray, ranking: np.ndarray, k: int,
     return list(zip(distances.tolist(), rows.tolist()))
 
 
-def _draw_pivots(rows: DataFrame, count: int, seed: int) -> np.ndarray:
-    """At most ``count`` distinct random vectors of the commonest length. Only a few times as many are shuffled."""
-    widths = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width")
-    width, population = widths.first() or (0, 1)
+def _draw_pivots(rows: DataFrame, width: int, population: int, count: int, seed: int) -> np.ndarray:
+    """At most ``count`` distinct random vectors of one length. Only a few times as many are shuffled."""
     fitting = rows.where(F.size("vector") == width)
     thinned = fitting.where(uniform_draw(F.struct("vec_id", "vector"), seed) <= 2 * count / population)
     distinct = (fitting if thinned.isEmpty() else thinned).select("vector").distinct()
@@ -117,34 +118,16 @@ def _with_permutations(rows: DataFrame, pivots: np.ndarray, length: int) -> tupl
 
 
 @dataclass(frozen=True)
-class PermutationIndex:
-    """An index over rows of ``vec_id`` and ``embedding``.
-
-    Rows without an id take no part, nor do vectors that are null, zero, hold a null or non-finite number, or differ
-    from the commonest length. That holds for queries too. Every other row is indexed, repeated ones as well.
-    """
+class _Space:
+    """The index over the vectors of one length."""
 
     pivots: np.ndarray
     length: int
     entries: DataFrame
     shards: int
 
-    @classmethod
-    def build(cls, vectors: DataFrame, pivots: int = 1024, length: int = 128, seed: int = 0) -> PermutationIndex:
-        """Draw at most ``pivots`` distinct vectors at random, and store each row's ``length`` nearest of them."""
-        if not 0 < length <= pivots <= 1 << 16:
-            raise ValueError("permutations need from 1 to all of at most 65,536 pivots")
-        rows = _usable(vectors)
-        drawn = _draw_pivots(rows, pivots, seed)
-        length = min(length, len(drawn))
-        return cls(drawn, length, *_with_permutations(rows, drawn, length))
-
-    def search(self, queries: DataFrame, k: int = 10, exhaustive: bool = False) -> DataFrame:
-        """The nearest rows found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and the true ``distance``.
-
-        Ties go to the smaller id, and rows with the query's own id are left out. A repeated query is asked once, and
-        different vectors under one id share a ranking. With ``exhaustive``, all distances are measured.
-        """
+    def hits(self, queries: DataFrame, k: int, exhaustive: bool) -> DataFrame:
+        """Each shard's best rows for each query of this length."""
         (pivots, width), length = self.pivots.shape, self.length
 
         def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
@@ -165,13 +148,46 @@ class PermutationIndex:
         def all_of(count: int) -> Column:
             return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-        asked, blocks = _with_permutations(_usable(queries).distinct(), self.pivots, length)
+        asked, blocks = _with_permutations(queries, self.pivots, length)
         tasks = min(2 * blocks * self.shards, 8 * int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         asked = asked.select("*", one_of(blocks).alias("block"), all_of(self.shards).alias("shard"))
         indexed = self.entries.select("*", all_of(blocks).alias("block"), one_of(self.shards).alias("shard"))
         meeting = ["block", "shard"]
         asked, indexed = (rows.repartition(tasks, *meeting).groupBy(*meeting) for rows in (asked, indexed))
-        hits = asked.cogroup(indexed).applyInArrow(search_shard, "query_id bigint, vec_id bigint, distance double")
+        return asked.cogroup(indexed).applyInArrow(search_shard, _HITS_SQL)
+
+
+@dataclass(frozen=True)
+class PermutationIndex:
+    """An index over rows of ``vec_id`` and ``embedding``; other columns are ignored.
+
+    Rows without an id take no part, nor do vectors that are null, zero, or hold a null or non-finite number. That holds
+    for queries too. Every other row is indexed, repeated ones as well. Only vectors of equal length have a distance,
+    so each length has pivots of its own. Without vectors or without queries, a search gives no rows.
+    """
+
+    spaces: list[_Space]
+
+    @classmethod
+    def build(cls, vectors: DataFrame, pivots: int = 1024, length: int = 128, seed: int = 0) -> PermutationIndex:
+        """Draw at most ``pivots`` distinct vectors at random, and store each row's ``length`` nearest of them."""
+        if not 0 < length <= pivots <= 1 << 16:
+            raise ValueError("permutations need from 1 to all of at most 65,536 pivots")
+        rows, spaces = _usable(vectors), []
+        for width, population in rows.groupBy(F.size("vector")).count().collect():
+            drawn = _draw_pivots(rows, width, population, pivots, seed)
+            listed = min(length, len(drawn))
+            spaces.append(_Space(drawn, listed, *_with_permutations(rows, drawn, listed)))
+        return cls(spaces)
+
+    def search(self, queries: DataFrame, k: int = 10, exhaustive: bool = False) -> DataFrame:
+        """The nearest rows found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and the true ``distance``.
+
+        Ties go to the smaller id, and rows with the query's own id are left out. A repeated query is asked once, and
+        different vectors under one id share a ranking. With ``exhaustive``, all distances are measured.
+        """
+        asked, none = _usable(queries).distinct(), empty_table(queries.sparkSession, _HITS_SQL)
+        hits = reduce(DataFrame.union, (space.hits(asked, k, exhaustive) for space in self.spaces), none)
         best = top_rows(hits, ["query_id"], ["distance", "vec_id"], k, "rank")
         return best.select("query_id", "rank", "vec_id", "distance")
 

@@ -43,13 +43,19 @@ def test_recall_on_vectors_without_structure_beside_a_crowd_of_copies(any_sessio
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")], [1.0, 1.0, 1.0]]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")]]
     usable = [(1, [1.0, 1.0]), (1, [1.0, 1.0]), (3, [1.0, 2.0]), (2, [2.0, 1.0])]
     table = vectors(spark, [*usable, (None, [1.0, 1.0]), *enumerate(unusable, 10)])
     found = PermutationIndex.build(table).search(table.where("NOT vec_id <=> 3"))
     assert tuples(found) == [(1, 1, 2, 1.0), (1, 2, 3, 1.0), (2, 1, 1, 1.0), (2, 2, 1, 1.0), (2, 3, 3, 2**0.5)]
 
 
+def test_vectors_of_each_length_are_searched_among_themselves(spark):
+    rows = [(1, [1.0]), (2, [3.0]), (3, [4.0]), (4, [1.0, 1.0]), (5, [1.0, 3.0]), (6, [1.0, 1.0, 1.0])]
+    found = PermutationIndex.build(vectors(spark, rows)).search(vectors(spark, rows), k=1)
+    assert tuples(found, "query_id", "vec_id", "distance") == [(1, 2, 2), (2, 3, 1), (3, 2, 1), (4, 5, 2), (5, 4, 2)]
+
+
 def test_empty_tables(spark):
     none, some = vectors(spark, []), vectors(spark, [(1, [1.0]), (2, [2.0])])
     assert PermutationIndex.build(none).search(some).collect() == []
