@@ -57,3 +57,9 @@ def test_an_empty_table_and_a_notice_that_lacks_its_key_phrase(spark):
 def test_every_place_in_a_text_of_nothing_but_notices_is_found(spark):
     scanned = scan_licences(documents(spark, [(1, "free for all " * 3000)]), [Notice("own", "free for all")])
     assert [match.word for match in scanned.first().matches] == list(range(0, 9000, 3))
+
+
+def test_a_product_with_the_name_of_a_licence_is_no_notice(spark):
+    texts = ["We run the Apache 2.0 web server under heavy load.", "This is released under the Apache 2.0 License."]
+    found = scan_licences(documents(spark, enumerate([*texts, "Licensed under Apache-2.0"]))).orderBy("doc_id")
+    assert [{match.label for match in row.matches} for row in found.collect()] == [set(), {"apache-2"}, {"apache-2"}]
