@@ -40,7 +40,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out what exceeds its target weight, and repeat nothing. Null languages and sources are leaves too."""
+    """Thin out what exceeds its target weight, and repeat nothing.
+
+    Null languages and sources are leaves too. A leaf whose texts are all null or empty has no words to give, and goes.
+    """
     return unpack(mix_documents(docs, Recipe(source_tree(), share=MIXED_SHARE, max_epochs=1)))
 
 

@@ -10,6 +10,7 @@ import pytest
 from lurelens.llm.bloom import filter_blocks, level_of, probe_levels
 from lurelens.llm.language_model import NgramModel
 from tests.llm.support import documents, odd_rows, prose, words_of
+from tests.support import as_frame, data_dir
 
 END = " "
 
@@ -59,6 +60,14 @@ def test_scores_equal_those_from_a_dictionary_of_counts(any_session, order):
     assert [row.score for row in found] == pytest.approx([row[4] for row in expected], rel=1e-4)
 
 
+def test_the_default_filter_changes_scores_by_under_a_percent(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
+    training, held_out = docs.where("doc_id % 7 != 0"), docs.where("doc_id % 7 = 0")
+    models = NgramModel.fit(training), NgramModel.fit(training, bits_per_entry=512)
+    usual, errorless = (as_frame(model.score(held_out)).score for model in models)
+    assert 0 < (usual / errorless - 1).abs().mean() < 0.01
+
+
 def test_empty_tables(any_session):
     none, some = documents(any_session, []), documents(any_session, [(1, "two words")])
     assert [tuple(row) for row in NgramModel.fit(none).score(some).collect()] == [(1, 3, 0, 0.0, 0.0)]

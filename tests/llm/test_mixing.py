@@ -35,6 +35,32 @@ def test_shortages_go_to_the_nearest_relatives(spark, tokens, expected):
     assert named == expected | {"spam/big": 0, "bare/big": 0}
 
 
+def recursive_budgets(supply: dict[tuple, int], weights: list[dict], budget: float, depth: int = 0) -> dict:
+    """Fill the children that cannot use their share, and share the rest anew among the others."""
+    if depth == len(weights):
+        return dict.fromkeys(supply, budget)
+    pending, found = {leaf[depth]: {} for leaf in supply}, {}
+    for leaf, tokens in supply.items():
+        pending[leaf[depth]][leaf] = tokens
+    while pending:
+        name = min(pending, key=lambda name: sum(pending[name].values()) / weights[depth][name])
+        share = budget * weights[depth][name] / sum(weights[depth][other] for other in pending)
+        share = min(share, sum(pending[name].values()))
+        found, budget = found | recursive_budgets(pending.pop(name), weights, share, depth + 1), budget - share
+    return found
+
+
+@pytest.mark.parametrize("share", [0.1, 0.6])
+def test_budgets_equal_those_of_a_plain_recursion(spark, share):
+    random = Random(4)
+    weights = [{name: random.uniform(0.2, 3) for name in "abcd"} for _ in range(3)]
+    supply = {tuple(random.choices("abcd", k=3)): int(10 ** random.uniform(2, 6)) for _ in range(45)}
+    recipe = Recipe([Level(F.lit(""), own) for own in weights], int(share * sum(supply.values())))
+    budgets = leaf_budgets(literal_table(spark, supply.items(), "leaf array<string>, tokens bigint"), recipe).collect()
+    expected = recursive_budgets(supply, weights, recipe.tokens)
+    assert {tuple(row.leaf): row.budget for row in budgets} == pytest.approx(expected, abs=1)
+
+
 def test_each_leaf_takes_the_prefix_of_its_seeded_epochs(any_session):
     random = Random(1)
     leaves = [("web", "big")] * 300 + [("books", "big")] * 70 + [("books", "small")] * 5 + [("spam", "big")] * 9

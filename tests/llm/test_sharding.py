@@ -29,13 +29,29 @@ def test_a_trillion_rows_need_no_table():
     assert list(permutation.row_number_at(permutation.position_of(numbers))) == list(numbers)
 
 
+def scalar_position(number: int, size: int, seed: int = 0) -> int:
+    """Eight Feistel rounds on the halves of one Python integer, repeated until the result is in range."""
+
+    def hashed(value: int, key: int) -> int:
+        value = (value * 0x9E3779B97F4A7C15 + key) % 2**64
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value = (value ^ value >> shift) * factor % 2**64
+        return value
+
+    half = next(2**bits for bits in range(1, 33) if 4**bits >= size)
+    left, right = divmod(number, half)
+    for turn in range(1, 9):
+        left, right = right, left ^ hashed(right, hashed(turn, seed)) % half
+    return number if (number := right * half + left) < size else scalar_position(number, size, seed)
+
+
 def test_every_row_gets_its_own_slot_however_the_input_is_partitioned(any_session):
     docs = documents(any_session, [*((number, "same") for number in range(100)), *odd_rows()])
     placed = assign_shards(docs, 7).collect()
     assert in_any_order(row[:-3] for row in placed) == in_any_order(docs.collect())
     assert in_any_order(assign_shards(docs.repartition(5), 7).collect()) == in_any_order(placed)
-    positions = FeistelPermutation(len(placed)).position_of(np.array([row.row_number for row in placed]))
-    assert [row.slot * 7 + row.shard for row in placed] == list(positions)
+    positions = [scalar_position(row.row_number, len(placed)) for row in placed]
+    assert [row.slot * 7 + row.shard for row in placed] == positions
     assert sorted(positions) == list(range(len(placed)))
     assert set(Counter(row.shard for row in placed).values()) == {15, 16}
     assert max(placed, key=lambda row: row.row_number).doc_id is None
@@ -48,6 +64,14 @@ def test_shard_files_are_in_slot_order(tight, tmp_path):
     assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(25))
 
 
+@pytest.mark.parametrize("rows", [[], odd_rows()], ids=["none", "odd"])
+def test_all_rows_reach_the_shard_files(spark, tmp_path, rows):
+    placed = assign_shards(documents(spark, rows), 3)
+    write_shards(placed, f"{tmp_path}/out")
+    stored = spark.read.schema(placed.schema).parquet(f"{tmp_path}/out").select(*placed.columns)
+    assert in_any_order(stored.collect()) == in_any_order(placed.collect())
+
+
 def test_an_empty_table_gives_no_rows_and_result_names_replace_their_namesakes(spark):
     placed = assign_shards(documents(spark, [], ", shard string"), 3)
     assert placed.collect() == [] and [kind for name, kind in placed.dtypes if name == "shard"] == ["int"]
