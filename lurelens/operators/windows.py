@@ -57,13 +57,15 @@ WINDOW_SLICE_FIELDS = f"{WINDOW_FIELDS}, paths array<string>, uas array<string>,
 def _size_deviation() -> str:
     """SQL for the sample deviation of the response sizes; null for a single request.
 
-    It rests on exact sums, which no order of the requests can change, so equal windows get identical vectors. Sizes are
-    split at a billion so that these sums fit a decimal. Their total is rounded before adding only if it does not.
+    It rests on exact sums, which no order of the requests can change, so equal windows get identical vectors. Sizes and
+    their products are split at a billion so that these sums fit 64 bits. Their total is rounded before adding only if
+    it does not fit a decimal.
     """
     high, low = "nullif(response_size div 1000000000, 0)", "(response_size % 1000000000)"
 
     def scaled_covariance(left: str, right: str) -> str:
-        products = f"coalesce(sum(CAST({left} * {right} AS decimal(20))), 0)"
+        billions, rest = (f"sum({left} * {right} {operator} 1000000000)" for operator in ("div", "%"))
+        products = f"coalesce(CAST({billions} AS decimal(19)) * 1000000000 + {rest}, 0)"
         return f"(count(*) * {products} - coalesce(CAST(sum({left}) AS decimal(20)) * sum({right}), 0))"
 
     parts = {10**18: scaled_covariance(high, high), 2 * 10**9: scaled_covariance(high, low)}
