@@ -2,7 +2,7 @@
 
 An ARC record is one line of fields and as many bytes as the last field declares. Which fields there are depends on the
 version that the file's leading ``filedesc`` record names. ARC has no record ids, record types or payload digests, so
-these are synthesised, by column expressions and in a way that a repeated task or run reproduces.
+these are synthesised, in a way that a repeated task or run reproduces.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurelens.llm.archive_files import read_archives, read_block
-from lurelens.llm.warc import HEADERS, sha1_label, with_revisits, write_warc
+from lurelens.llm.archive_files import read_archives, read_block, sha1_label
+from lurelens.llm.warc import HEADERS, with_revisits, write_warc
 from lurelens.sources.tables import Paths
 
 # The header line of each version. Old crawlers left spaces in addresses and content types.
@@ -47,18 +47,18 @@ class ArcReader:
             self.version = 2 if block["payload"][:2] == b"2 " else 1
             self.version_blocks += 1
         fields = {name: text.decode("latin-1") for name, text in header.groupdict().items() if text not in (b"", b"-")}
-        place = {"version": self.version, "version_block": self.version_blocks or None}
-        return fields | block | place | {"url": quote(header["url"], safe=string.punctuation)}
+        fields.update(url=quote(header["url"], safe=string.punctuation), payload_sha1=sha1_label(block["payload"]))
+        return fields | block | {"version": self.version, "version_block": self.version_blocks or None}
 
 
-def read_arc(spark: SparkSession, paths: Paths) -> DataFrame:
+def read_arc(spark: SparkSession, paths: Paths, as_index: bool = False) -> DataFrame:
     """The records of plain or gzipped ARC files of version 1 or 2, with the fields of their header lines as text.
 
     A field that is ``-``, or that the version lacks, is null. Spaces and bytes beyond ASCII in the ``url`` are
     percent-encoded. ``version_block`` numbers, from 1 in each file, the version block that governs a record.
     """
-    fields = ", ".join(f"{name} string" for name in _HEADER_LINES[2].groupindex)
-    return read_archives(spark, paths, ArcReader, f"version int, version_block bigint, {fields}")
+    fields = ", ".join(f"{name} string" for name in (*_HEADER_LINES[2].groupindex, "payload_sha1"))
+    return read_archives(spark, paths, ArcReader, f"version int, version_block bigint, {fields}", as_index)
 
 
 def _record_id(*name: Column | str) -> Column:
@@ -93,15 +93,15 @@ def as_warc_records(arc_records: DataFrame) -> DataFrame:
         "ip_address": F.when(is_capture & (F.col("ip") != "0.0.0.0"), F.col("ip")),
         "warcinfo_id": F.when(is_capture, info_id),
         "truncated": F.when(F.col("cut"), "unspecified"),
-        "payload_digest": F.when(is_capture, sha1_label("payload")),
+        "payload_digest": F.when(is_capture, F.col("payload_sha1")),
         "content_type": F.when(is_http, "application/http; msgtype=response").otherwise(mime_type),
         "arc_date": F.when(~is_real | (digits != F.col("archive_date")), F.col("archive_date")),
         "arc_result_code": F.col("result_code"),
         "arc_checksum": F.col("checksum"),
         "arc_location": F.col("location"),
     }
-    absent = F.lit(None).cast("string")
-    return arc_records.select(*(values.get(column, absent).alias(column) for column in HEADERS), "head", "payload")
+    headers = (values.get(column, F.lit(None).cast("string")).alias(column) for column in HEADERS)
+    return arc_records.select(*headers, arc_records.colRegex("`head|payload|payload_sha256|payload_bytes`"))
 
 
 def convert_to_warc(
@@ -113,4 +113,7 @@ def convert_to_warc(
     without records give an archive without records.
     """
     records = as_warc_records(read_arc(spark, arc_paths))
-    write_warc(records if min_bytes is None else with_revisits(records, precedence, min_bytes), folder)
+    if min_bytes is not None:
+        index = as_warc_records(read_arc(spark, arc_paths, as_index=True))
+        records = with_revisits(records, precedence, min_bytes, index)
+    write_warc(records, folder)

@@ -7,6 +7,8 @@ bounded batch of inflated records. All files pass through Spark's own sources, s
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import io
 import re
 import zlib
@@ -62,6 +64,14 @@ class _Members(io.RawIOBase):
         return len(data)
 
 
+def sha1_label(*parts: bytes) -> str:
+    """A digest as archives write it: ``sha1:`` and 32 characters of base 32."""
+    digest = hashlib.sha1()
+    for part in parts:
+        digest.update(part)
+    return f"sha1:{base64.b32encode(digest.digest()).decode()}"
+
+
 def read_block(stream: BinaryIO, declared: int, is_http: bool) -> dict:
     """A block as the ``head`` of an HTTP response and the ``payload``, and whether it is ``cut`` short."""
     block = bytearray()
@@ -105,21 +115,27 @@ def records_of(stored: memoryview, read_record: RecordReader) -> Iterator[dict]:
             yield _unreadable(stored[members.intact : start])
 
 
-def read_archives(spark: SparkSession, paths: Paths, new_reader: Callable[[], RecordReader], fields: str) -> DataFrame:
+def read_archives(
+    spark: SparkSession, paths: Paths, new_reader: Callable[[], RecordReader], fields: str, as_index: bool
+) -> DataFrame:
     """One row per record: its ``file``, its ``record_no`` there from 0, the reader's ``fields``, and its block.
 
-    Bytes that belong to no record are the payload of a row that is marked ``unreadable``.
+    Bytes that belong to no record are the payload of a row that is marked ``unreadable``. Rows that are read
+    ``as_index`` have a ``payload_sha256`` instead of the ``payload``, which then never crosses into the JVM.
     """
-    schema = f"file string, record_no bigint, {fields}, head binary, payload binary, cut boolean, unreadable boolean"
+    block = f"head binary, {'payload_sha256' if as_index else 'payload'} binary, payload_bytes bigint"
+    schema = f"file string, record_no bigint, {fields}, {block}, cut boolean, unreadable boolean"
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for path, content in (file for batch in batches for file in zip(batch["path"].to_pylist(), batch["content"])):
-            for number, record in enumerate(records_of(memoryview(content.as_buffer()), new_reader())):
-                rows.append(record | {"file": path, "record_no": number})
-                size += len(record["head"]) + len(record["payload"]) + 1024
-                if size > _BATCH_BYTES:
+            for number, row in enumerate(records_of(memoryview(content.as_buffer()), new_reader())):
+                row.update(file=path, record_no=number, payload_bytes=len(row["payload"]))
+                if as_index:
+                    row["payload_sha256"] = hashlib.sha256(row.pop("payload")).digest()
+                rows.append(row)
+                if (size := size + len(row["head"]) + len(row.get("payload", b"")) + 1024) > _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, layout)
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, layout)
@@ -127,15 +143,15 @@ def read_archives(spark: SparkSession, paths: Paths, new_reader: Callable[[], Re
     return spark.read.format("binaryFile").load(as_list(paths)).select("path", "content").mapInArrow(split, schema)
 
 
-def write_archives(records: DataFrame, folder: str, suffix: str, level: int = 4) -> None:
-    """Write a new folder with one file per partition. A row's binary columns, end to end, make one gzip member.
+def write_archives(records: DataFrame, encode: Callable[..., bytes], folder: str, suffix: str, level: int = 4) -> None:
+    """Write a new folder with one file per partition. What ``encode`` makes of a row's values is one gzip member.
 
     Spark's text source writes any bytes, but ends each row with a separator. A member ends with the highest byte of
     its size, so a zero serves as the separator; a member of 16 MB or more is followed by an empty one.
     """
 
-    def without_last_zero(*parts: bytes) -> bytes:
-        member = zlib.compress(b"".join(parts), level, _GZIP)
+    def without_last_zero(*values: object) -> bytes:
+        member = zlib.compress(encode(*values), level, _GZIP)
         return (member + zlib.compress(b"", level, _GZIP) if member[-1] else member)[:-1]
 
     def deflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

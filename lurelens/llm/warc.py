@@ -7,13 +7,12 @@ response, which may be empty, and the ``payload``.
 from __future__ import annotations
 
 import re
-import string
 from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurelens.llm.archive_files import LONGEST_LINE, read_archives, read_block, write_archives
+from lurelens.llm.archive_files import LONGEST_LINE, read_archives, read_block, sha1_label, write_archives
 from lurelens.operators.lookup import look_up
 from lurelens.sources.scratch import materialize
 from lurelens.sources.tables import Paths
@@ -44,20 +43,10 @@ SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payloa
 
 _VERSION_LINE = re.compile(rb"WARC/[0-9]+\.[0-9]+\r?\n")
 _HEADER = re.compile(r"^([^\s:]+):(.*(?:\n[ \t].*)*)", re.MULTILINE)
+_SHA1_LABEL = re.compile("sha1:[A-Z2-7]{32}")
 _LENGTH = re.compile("[0-9]{1,18}")
 
 
-def sha1_label(data: Column | str) -> Column:
-    """A digest as archives write it: ``sha1:`` and 32 characters of base 32."""
-
-    def from_hex(digest: Column) -> Column:
-        parts = (F.lpad(F.conv(F.substring(digest, start, 10), 16, 32), 8, "0") for start in range(1, 40, 10))
-        return F.translate(F.concat(*parts), string.digits + string.ascii_uppercase, f"{string.ascii_uppercase}234567")
-
-    # The lambda makes sure that the data is hashed once.
-    return F.concat(F.lit("sha1:"), F.transform(F.array(F.sha1(data)), from_hex)[0])
-
-
 def _read_record(line: bytes, stream: BinaryIO) -> dict | None:
     if not _VERSION_LINE.fullmatch(line):
         return None
@@ -67,21 +56,26 @@ def _read_record(line: bytes, stream: BinaryIO) -> dict | None:
     given = {name.lower(): " ".join(value.split()) for name, value in _HEADER.findall(lines.decode(errors="replace"))}
     declared = _LENGTH.fullmatch(given.get("content-length", ""))
     block = read_block(stream, int(declared[0]) if declared else 0, "application/http" in given.get("content-type", ""))
+    digest = _SHA1_LABEL.fullmatch(given.get("warc-block-digest", ""))
+    agrees = digest is None or digest[0] == sha1_label(block["head"], block["payload"])
     fields = {column: given.get(name.lower()) for column, name in HEADERS.items()}
-    return fields | block | {"block_digest": given.get("warc-block-digest"), "cut": block["cut"] or not declared}
+    return fields | block | {"intact": declared is not None and agrees and not block["cut"]}
 
 
-def read_warc(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The records of plain or gzipped WARC files, with their ``file`` and ``record_no``.
+def read_warc(spark: SparkSession, paths: Paths, as_index: bool = False) -> DataFrame:
+    """The records of plain or gzipped WARC files, with their ``file``, ``record_no`` and ``payload_bytes``.
 
     A record is ``intact`` if its block has the declared length and, where one is given in base 32, the declared SHA-1.
-    Bytes that belong to no record are the payload of a row without any header.
+    Bytes that belong to no record are the payload of a row without any header. For ``as_index`` see ``read_archives``.
     """
-    fields = ", ".join(f"{column} string" for column in [*HEADERS, "block_digest"])
-    unchecked = ~F.coalesce(F.col("block_digest").rlike("^sha1:[A-Z2-7]{32}$"), F.lit(False))
-    agrees = unchecked | (F.col("block_digest") == sha1_label(F.concat("head", "payload")))
-    rows, intact = read_archives(spark, paths, lambda: _read_record, fields), F.expr("NOT (cut OR unreadable)") & agrees
-    return rows.select("file", "record_no", *RECORD_COLUMNS, intact.alias("intact"))
+    fields = ", ".join([*(f"{column} string" for column in HEADERS), "intact boolean"])
+    rows = read_archives(spark, paths, lambda: _read_record, fields, as_index)
+    return rows.drop("cut", "unreadable").fillna({"intact": False})
+
+
+def _encode(header: str, head: bytes, payload: bytes) -> bytes:
+    measures = f"WARC-Block-Digest: {sha1_label(head, payload)}\r\nContent-Length: {len(head) + len(payload)}"
+    return b"".join([f"{header}\r\n{measures}\r\n\r\n".encode(), head, payload, b"\r\n\r\n"])
 
 
 def write_warc(records: DataFrame, folder: str) -> None:
@@ -90,28 +84,30 @@ def write_warc(records: DataFrame, folder: str) -> None:
     The length and the digest of each block are worked out here. A null head or payload is empty, a line break in a
     header becomes a space, and other columns are ignored.
     """
-    head, payload = (F.coalesce(part, F.lit(b"")) for part in ("head", "payload"))
-    values = {name: F.regexp_replace(column, "[\r\n]", " ") for column, name in HEADERS.items()}
-    values["WARC-Block-Digest"] = sha1_label(F.concat(head, payload))
-    values["Content-Length"] = F.octet_length(head) + F.octet_length(payload)
-    lines = (F.concat(F.lit(f"{name}: "), value) for name, value in values.items())
-    header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, F.lit("\r\n")).cast("binary")
-    parts = records.select(header, head, payload, F.lit(b"\r\n\r\n")).toDF("header", "head", "payload", "end")
-    write_archives(parts, folder, ".warc.gz")
+    lines = (F.concat(F.lit(f"{name}: "), F.regexp_replace(column, "[\r\n]", " ")) for column, name in HEADERS.items())
+    block = (F.coalesce(part, F.lit(b"")).alias(part) for part in ("head", "payload"))
+    header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines).alias("header")
+    write_archives(records.select(header, *block), _encode, folder, ".warc.gz")
 
 
-def with_revisits(records: DataFrame, precedence: Column | str = "date", min_bytes: int = 1) -> DataFrame:
+def with_revisits(
+    records: DataFrame, precedence: Column | str = "date", min_bytes: int = 1, index: DataFrame | None = None
+) -> DataFrame:
     """The records, of which every response whose payload another one holds has become a revisit of that one.
 
     Of whole responses with equal payloads of at least ``min_bytes``, the one with the smallest ``precedence`` stays,
     where null comes first and ties go to the smaller ``record_id``. Payloads are compared by SHA-256, since pages that
-    collide under SHA-1 exist. A revisit keeps its HTTP head. ``records`` is read twice, and other columns are dropped.
+    collide under SHA-1 exist. A revisit keeps its HTTP head. Repeated rows fare alike, and other columns are dropped.
+
+    ``records`` is read twice, unless the same records are also given as they were read ``as_index``.
     """
-    eligible = records.where(f"warc_type = 'response' AND truncated IS NULL AND octet_length(payload) >= {min_bytes}")
+    measures = {"payload_bytes": F.octet_length("payload"), "payload_sha256": F.unhex(F.sha2("payload", 256))}
+    index = (records.withColumns(measures) if index is None else index).where("record_id IS NOT NULL")
+    eligible = index.where(f"warc_type = 'response' AND truncated IS NULL AND payload_bytes >= {min_bytes}")
     capture = F.struct(F.struct(precedence).alias("rank"), "record_id", "target_uri", "date")
-    captures = materialize(eligible.select(F.unhex(F.sha2("payload", 256)).alias("content"), capture.alias("capture")))
-    firsts = captures.groupBy("content").agg(F.min("capture").alias("original"), F.count("*").alias("copies"))
-    repeats = look_up(captures, firsts.where("copies > 1"), "content")
+    captures = materialize(eligible.select("payload_sha256", capture.alias("capture")))
+    firsts = captures.groupBy("payload_sha256").agg(F.min("capture").alias("original"), F.count("*").alias("copies"))
+    repeats = look_up(captures, firsts.where("copies > 1"), "payload_sha256")
     repeats = repeats.select("capture.record_id", "original").where("record_id != original.record_id").distinct()
 
     changes = {

@@ -163,7 +163,7 @@ def test_rows_with_nulls_repeats_and_other_columns_are_written(spark, tmp_path):
     extra = dict.fromkeys(["original", "content", "capture", "uses"], F.lit("own"))
     write_warc(with_revisits(rows.withColumns(extra)).withColumns(extra), str(tmp_path / "warc"))
     read = read_warc(spark, str(tmp_path / "warc"))
-    assert tuples(read.where("warc_type IS NOT NULL"), *RECORD_COLUMNS) == tuples(row) * 2
+    assert tuples(read.where("warc_type IS NOT NULL"), *RECORD_COLUMNS) == tuples(row, *RECORD_COLUMNS) * 2
     assert tuples(read.where("warc_type IS NULL"), "target_uri", "payload") == [("x WARC-Type: forged", b"")]
 
 
