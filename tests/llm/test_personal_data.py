@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 
 from lurelens.llm.personal_data import default_model, find_personal_data, redact_personal_data, validated_spans
 from lurelens.llm.span_crf import SpanModel, best_segmentation, expected_counts
+from lurelens.llm.span_examples import invented_examples
 from tests.llm.support import documents, in_any_order, odd_rows
 
 FRAGMENTS = [*"a@.+- ()é017", "256", "0099", "x@y.z", "1.2.3.4", "4111111111111111", "+49 30 1234567"]
@@ -95,6 +96,13 @@ def test_the_model_finds_loose_forms_and_leaves_harmless_numbers(model):
         assert [(kind, text[start:end]) for kind, start, end in spans] == re.findall(r"<(\w+) (.*?)>", expected)
 
 
+def test_recall_and_precision_on_held_out_examples(model):
+    texts, marked = zip(*invented_examples(1500, seed=1))
+    sides = marked, model.spans(texts)
+    wanted, found = ({(number, span) for number, own in enumerate(side) for span in own} for side in sides)
+    assert len(wanted & found) >= 0.9 * max(len(wanted), len(found))
+
+
 def test_spans_count_code_points_and_odd_rows_have_none(spark, model):
     hostile = [(10, "a" * 300_000 + "@"), (11, "7" * 300_000), (12, "1 " * 5_000)]
     tail = "word " * 40_000
