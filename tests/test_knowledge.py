@@ -80,7 +80,7 @@ def test_index_of_a_json_file_is_reused_until_the_file_changes(spark, tmp_path):
     def build(*titles: str, rebuild: bool = False) -> tuple[DataFrame, int]:
         (tmp_path / "kb.json").write_text(json.dumps({"@graph": [*map(node, titles), 7, {}]}, indent=2))
         index = build_knowledge_index(spark, str(tmp_path / "kb.json"), str(tmp_path / "index"), rebuild, HASHED_WORDS)
-        return index, len(list((tmp_path / "index/entries/data").iterdir()))
+        return index, len(list(tmp_path.glob("index/entries/*/revision=*")))
 
     assert [build("port scan")[1], build("port scan")[1], build("port scan", rebuild=True)[1]] == [1, 1, 2]
     index, builds = build("port scan", "password guessing")
