@@ -7,10 +7,13 @@ many shards as chunks, so neither grows with the corpus, and the commonest key h
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from lurelens.limits import Limit
@@ -19,6 +22,20 @@ from lurelens.llm.arrays import offsets_of, run_offsets
 # Bytes of text in a chunk, on average.
 CHUNK_BYTES = Limit("spark.lurelens.chunkBytes", 4 << 20)
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the disk of each query in the block as it ends, instead of at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
 
 def chunk_count(text_bytes: Column, chunk_bytes: int) -> Column:
     """The aggregate number of chunks for texts of the given sizes. Empty rows take up room too."""

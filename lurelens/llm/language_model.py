@@ -20,17 +20,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurelens.limits import Limit
-from lurelens.llm.arrays import chain, enumerate_lists, run_offsets
+from lurelens.llm.arrays import chain, enumerate_lists, offsets_of, run_offsets
 from lurelens.llm.batches import per_text, piece_bounds, records
 from lurelens.llm.bloom import count_at, filter_blocks, probe_levels
-from lurelens.llm.exchange import CHUNK_BYTES, by_shard, chunk_count, packed_like, shard_of, unpacked
+from lurelens.llm.exchange import (
+    CHUNK_BYTES,
+    by_shard,
+    chunk_count,
+    packed,
+    packed_like,
+    shard_of,
+    short_lived_shuffles,
+    unpacked,
+)
 from lurelens.llm.words import Words
-from lurelens.sources.scratch import materialize, materialize_measured
+from lurelens.sources.scratch import materialize_measured
 
 # Bytes of a model that may be broadcast; every Python worker holds a copy.
 BROADCAST_MODEL_BYTES = Limit("spark.lurelens.broadcastModelBytes", 192 << 20)
 
-_SHARD_SCHEMA = "shard int, blocks binary, words binary, counts binary, tokens bigint"
+_HALVES = "lowers binary, uppers binary"
+_SHARDS = "shard int, blocks binary, words binary, counts binary, tokens bigint"
 _SCORES_SQL = "struct<n_tokens bigint, n_known bigint, unigram_score double, score double>"
 _END = 1
 
@@ -38,10 +48,19 @@ _END = 1
 _ANSWER = np.dtype([("level", np.uint8), ("count", np.int64)])
 
 
+def _upper_half(shard: np.ndarray, shards: int) -> np.ndarray:
+    """The first upper half of a hash that falls into each shard."""
+    return ((shard.astype(np.uint64) << 32) + shards - 1) // shards
+
+
 class _Ngrams:
-    """The n-grams that end at each token of some texts. Keys of single tokens are odd, and all others even."""
+    """The n-grams that end at each token of some texts.
+
+    Keys of single tokens are odd and have 64 bits, since their counts are also kept exactly. All others are even, and
+    their upper half only names their shard; two of them collide far more rarely than the filter errs.
+    """
 
-    def __init__(self, texts: pa.Array, order: int) -> None:
+    def __init__(self, texts: pa.Array, order: int, shards: int) -> None:
         words = Words.of(texts)
         tokens = np.insert(words.hashes | 1, words.offsets[1:], _END)
         self.lengths = words.counts + 1
@@ -49,7 +68,8 @@ class _Ngrams:
         self.fits = [index >= size - 2 for size in range(1, order + 1)]
         grams = [tokens]
         while len(grams) < order:
-            grams.append(chain(np.roll(grams[-1], 1), tokens) >> 1 << 1)
+            grams.append(chain(np.roll(grams[-1], 1), tokens))
+        grams[1:] = (_upper_half(shard_of(keys, shards), shards) << 32 | keys & 0xFFFFFFFE for keys in grams[1:])
         self.keys = np.concatenate([keys[fits] for keys, fits in zip(grams, self.fits)])
 
     def counted(self) -> tuple[np.ndarray, np.ndarray]:
@@ -59,6 +79,21 @@ class _Ngrams:
         return keys[offsets[:-1]], np.diff(offsets)
 
 
+def _sent(keys: np.ndarray, shards: int, chunk: int = 0, **values: np.ndarray) -> pa.Table:
+    """Sorted keys by shard: all lower halves, and the upper halves of single tokens."""
+    is_word = keys & 1 == 1
+    uppers = packed((keys[is_word] >> 32).astype(np.uint32), offsets_of(is_word)[run_offsets(shard_of(keys, shards))])
+    return by_shard(keys, shards, chunk, **values, lowers=keys.astype(np.uint32)).append_column("uppers", uppers)
+
+
+def _received(parts: pa.Table, shards: int) -> np.ndarray:
+    """The keys that were sent to one shard."""
+    lowers = unpacked(parts["lowers"], np.uint32)
+    uppers = _upper_half(parts["shard"][:1].to_numpy(), shards).repeat(len(lowers))
+    uppers[lowers & 1 == 1] = unpacked(parts["uppers"], np.uint32)
+    return uppers << 32 | lowers
+
+
 def _load_shards(rows: Iterable[Mapping], shards: int) -> tuple[np.ndarray, ...]:
     """Stored shards as the arrays that ``_answer`` takes. Missing shards share a first block, which is empty."""
     blocks, starts, sizes, vocabularies = bytearray(8), np.zeros(shards, np.int64), np.ones(shards, np.int64), []
@@ -82,8 +117,8 @@ def _answer(loaded: tuple[np.ndarray, ...], keys: np.ndarray) -> np.ndarray:
     return answers
 
 
-def _build_shard(parts: pa.Table, bits_per_entry: int) -> pa.Table:
-    keys, codes = np.unique(unpacked(parts["keys"], np.uint64), return_inverse=True)
+def _build_shard(parts: pa.Table, shards: int, bits_per_entry: int) -> pa.Table:
+    keys, codes = np.unique(_received(parts, shards), return_inverse=True)
     counts = np.bincount(codes, unpacked(parts["counts"], np.uint32)).astype(np.int64)
     is_word = keys & 1 == 1
     return pa.table(
@@ -109,9 +144,9 @@ class Smoothing:
     tokens: int
     vocabulary: int
 
-    def scores(self, texts: pa.Array, answer: Callable[[np.ndarray], np.ndarray]) -> pa.StructArray:
+    def scores(self, texts: pa.Array, shards: int, answer: Callable[[np.ndarray], np.ndarray]) -> pa.StructArray:
         """Score texts, given a function that answers for their sorted distinct keys."""
-        grams = _Ngrams(texts, self.order)
+        grams = _Ngrams(texts, self.order, shards)
         keys, codes = np.unique(grams.keys, return_inverse=True)
         answers = answer(keys)
         codes = np.split(codes, np.cumsum([fits.sum() for fits in grams.fits]))
@@ -137,6 +172,13 @@ class Smoothing:
         )
 
 
+def _merge_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for piece in piece_bounds(batch["text"]):
+            equal = pa.table(batch[piece]).group_by(["doc_id", "text"], use_threads=False)
+            yield from equal.aggregate([([], "count_all")]).rename_columns({"count_all": "copies"}).to_batches()
+
+
 def _chunks_of(docs: DataFrame) -> int:
     return docs.agg(chunk_count(F.octet_length("text"), CHUNK_BYTES.of(docs))).first()[0]
 
@@ -160,16 +202,15 @@ class NgramModel:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for piece in piece_bounds(batch["text"], chunk_bytes):
-                    keys, counts = _Ngrams(batch["text"][piece], order).counted()
-                    yield from by_shard(keys, shards, keys=keys, counts=counts.astype(np.uint32)).to_batches()
-
-        parts = docs.select("text").mapInArrow(count, "chunk int, shard int, keys binary, counts binary")
-        table, size, tokens, word_bytes = materialize_measured(
-            parts.groupBy("shard").applyInArrow(lambda own: _build_shard(own, bits_per_entry), _SHARD_SCHEMA),
-            F.expr("sum(octet_length(blocks) + octet_length(words) + octet_length(counts))"),
-            F.sum("tokens"),
-            F.sum(F.octet_length("words")),
-        )
+                    keys, counts = _Ngrams(batch["text"][piece], order, shards).counted()
+                    yield from _sent(keys, shards, counts=counts.astype(np.uint32)).to_batches()
+
+        parts = docs.select("text").mapInArrow(count, f"chunk int, shard int, counts binary, {_HALVES}")
+        table = parts.groupBy("shard").applyInArrow(lambda own: _build_shard(own, shards, bits_per_entry), _SHARDS)
+        sizes = F.expr("sum(octet_length(blocks) + octet_length(words) + octet_length(counts))")
+        measures = (sizes, F.sum("tokens"), F.sum(F.octet_length("words")))
+        with short_lived_shuffles(docs.sparkSession):
+            table, size, tokens, word_bytes = materialize_measured(table, *measures)
         return cls(table, shards, size or 0, Smoothing(order, weight, tokens or 0, (word_bytes or 0) // 8))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -184,30 +225,32 @@ class NgramModel:
 
     def _score_by_broadcast(self, docs: DataFrame) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(_load_shards(self.table.toLocalIterator(), self.shards))
-        kernel = partial(self.smoothing.scores, answer=lambda keys: _answer(shared.value, keys))
+        kernel = partial(self.smoothing.scores, shards=self.shards, answer=lambda keys: _answer(shared.value, keys))
         return docs.withColumn("scores", per_text(kernel, _SCORES_SQL))
 
     def _score_by_shuffle(self, docs: DataFrame) -> DataFrame:
         shards, smoothing = self.shards, self.smoothing
 
         def ask(chunk: pa.Table) -> pa.Table:
-            keys, _ = _Ngrams(chunk["text"], smoothing.order).counted()
-            return by_shard(keys, shards, chunk["chunk"][0].as_py(), keys=keys)
+            keys, _ = _Ngrams(chunk["text"], smoothing.order, shards).counted()
+            return _sent(keys, shards, chunk["chunk"][0].as_py())
 
         def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
             alone = _load_shards([row | {"shard": 0} for row in shard.to_pylist()], shards=1)
-            found = _answer(alone, unpacked(requests["keys"], np.uint64))
-            answers = packed_like(found, requests["keys"], np.uint64)
+            answers = packed_like(_answer(alone, _received(requests, shards)), requests["lowers"], np.uint32)
             return requests.select(["chunk", "shard"]).append_column("answers", answers)
 
         def score(chunk: pa.Table, replies: pa.Table) -> pa.Table:
             answers = unpacked(replies.sort_by("shard")["answers"], _ANSWER)
-            return chunk.select(["doc_id"]).append_column("scores", smoothing.scores(chunk["text"], lambda _: answers))
-
-        # Chunks are numbered by row, so that repeated rows spread out, and stored, so that the numbers stay put.
-        chunk = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(_chunks_of(docs))).cast("int")
-        chunks = materialize(docs.withColumn("chunk", chunk)).groupBy("chunk")
-        requests = chunks.applyInArrow(ask, "chunk int, shard int, keys binary").groupBy("shard")
+            scores = smoothing.scores(chunk["text"], shards, lambda _: answers)
+            return chunk.select(["doc_id", "copies"]).append_column("scores", scores)
+
+        # Both passes read the one shuffle of the texts, before which repeated rows are merged in each task.
+        chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_chunks_of(docs))).cast("int")
+        merged = docs.mapInArrow(_merge_repeats, f"doc_id {docs.dtypes[0][1]}, text string, copies bigint")
+        chunks = merged.withColumn("chunk", chunk).repartition("chunk").groupBy("chunk")
+        requests = chunks.applyInArrow(ask, f"chunk int, shard int, {_HALVES}").groupBy("shard")
         replies = requests.cogroup(self.table.groupBy("shard"))
         replies = replies.applyInArrow(answer, "chunk int, shard int, answers binary").groupBy("chunk")
-        return chunks.cogroup(replies).applyInArrow(score, f"doc_id {docs.dtypes[0][1]}, scores {_SCORES_SQL}")
+        schema = f"doc_id {docs.dtypes[0][1]}, copies bigint, scores {_SCORES_SQL}"
+        return chunks.cogroup(replies).applyInArrow(score, schema).selectExpr("*", "explode(sequence(1, copies))")
