@@ -1,8 +1,9 @@
 """An exact Jaccard self-join on word shingles, by a token-group matrix.
 
 Similar texts form a family, which is dealt into groups of bounded size. Each group is stored with the union of its
-tokens. The sparse matrix from rare tokens to families tells which groups can meet at all. The members of one are then
-the queries against the other, which is opened only for those whose overlap with its union is large enough.
+tokens. The sparse matrix from rare tokens to families tells which groups can meet at all, and small outlines of their
+unions tell which of these pairs are worth moving. The members of one group are then the queries against the other,
+which is opened only for those whose overlap with its union is large enough.
 
 Shingles are compared by their 64-bit hashes. Nothing else is approximate, and nothing is capped.
 """
@@ -22,7 +23,7 @@ from lurelens.limits import Limit
 from lurelens.llm.documents import pack, text_digest, unpack
 from lurelens.llm.exchange import CHUNK_BYTES, chunk_count
 from lurelens.llm.shingle_sets import LinkRule, shingle_sets
-from lurelens.llm.token_groups import GROUP_SQL, TokenGroup
+from lurelens.llm.token_groups import GROUP_SQL, OUTLINE_SQL, Outline, TokenGroup
 from lurelens.operators.graphs import connected_components, smallest_reachable
 from lurelens.operators.lookup import look_up, salted_join
 from lurelens.sources.scratch import materialize, materialize_counted, materialize_measured, materialize_result
@@ -60,12 +61,31 @@ def _groups(dealt: DataFrame, *listed: str) -> DataFrame:
     return gathered.select("family", "part", group.alias("group"))
 
 
-def _meetings(groups: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The ``queries`` and the ``group`` of each pair, and of every group with itself."""
+def _paired(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     asking = groups.selectExpr("family AS query_family", "part AS query_part", "group AS queries")
     met = salted_join(pairs, asking, ["query_family", "query_part"], spread_by=["family", "part"])
-    met = salted_join(met, groups, ["family", "part"], spread_by=["query_family", "query_part"])
-    return met.select("queries", "group").union(groups.selectExpr("group AS queries", "group"))
+    return salted_join(met, groups, ["family", "part"], spread_by=["query_family", "query_part"])
+
+
+def _qualifying(pairs: DataFrame, groups: DataFrame, rule: LinkRule) -> DataFrame:
+    """The pairs whose outlines leave room for a link."""
+
+    @F.arrow_udf(OUTLINE_SQL)
+    def outline(rows: pa.Array) -> pa.Array:
+        return pa.array([TokenGroup.from_row(row.as_py()).outline()._asdict() for row in rows])
+
+    @F.arrow_udf("boolean")
+    def may_link(queries: pa.Array, others: pa.Array) -> pa.Array:
+        sides = zip(queries.to_pylist(), others.to_pylist())
+        return pa.array([Outline(**query).may_link(Outline(**other), rule) for query, other in sides])
+
+    outlines = materialize(groups.withColumn("group", outline("group")))
+    return materialize(_paired(pairs, outlines).where(may_link("queries", "group")).select(*pairs.columns))
+
+
+def _meetings(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``queries`` and the ``group`` of each pair, and of every group with itself."""
+    return _paired(pairs, groups).select("queries", "group").union(groups.selectExpr("group AS queries", "group"))
 
 
 def _spanning(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,7 +151,8 @@ def _candidate_pairs(dealt: DataFrame) -> DataFrame:
 
 def _links(members: DataFrame, rule: LinkRule, every_link: bool) -> DataFrame:
     dealt = _deal(members)
-    return _search(materialize(_groups(dealt)), _candidate_pairs(dealt), rule, every_link)
+    groups = materialize(_groups(dealt))
+    return _search(groups, _qualifying(_candidate_pairs(dealt), groups, rule), rule, every_link)
 
 
 def _apart_from(members: DataFrame, cores: DataFrame) -> DataFrame:
@@ -171,7 +192,8 @@ def _link_counts(members: DataFrame, rule: LinkRule) -> DataFrame:
 
     cliques = materialize_result(members.sparkSession, lambda: _cliques(members, rule))
     dealt = _deal(_apart_from(members, cliques))
-    meetings = _meetings(materialize(_groups(dealt, "copies", "core")), _candidate_pairs(dealt))
+    groups = materialize(_groups(dealt, "copies", "core"))
+    meetings = _meetings(groups, _qualifying(_candidate_pairs(dealt), groups, rule))
     undecided = meetings.where("coalesce(queries.core[0] != group.core[0], true)")
     inside = dealt.where("core IS NOT NULL").select("vertex", "core", "copies")
     inside = look_up(inside, inside.groupBy("core").agg(F.sum("copies").alias("size")), "core")

@@ -1,22 +1,43 @@
 """Groups of similar sets that are stored with the union of their tokens.
 
 A query cannot share more tokens with a member than with the union, so one comparison can rule out a whole group
-(Li, Yu and Koudas, "LES3: learning-based exact set similarity search", 2021).
+(Li, Yu and Koudas, "LES3: learning-based exact set similarity search", 2021). A bitmap of the union, at
+a fraction of its size, rules out most pairs of groups before either is moved.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from lurelens.llm.shingle_sets import LinkRule
 
 GROUP_SQL = "struct<vertices binary, sizes binary, tokens binary, holders binary>"
+OUTLINE_SQL = "struct<smallest bigint, largest bigint, tokens bigint, bitmap binary>"
 
 _TOKENS_AT_ONCE = 8192
 
 
+class Outline(NamedTuple):
+    """The range of a group's set sizes, the size of its union, and the low bits of the union's tokens as a bitmap."""
+
+    smallest: int
+    largest: int
+    tokens: int
+    bitmap: bytes
+
+    def may_link(self, other: Outline, rule: LinkRule) -> bool:
+        """False only if no two members link. A bit that only one side has stands for a token that the other lacks."""
+        length = min(len(self.bitmap), len(other.bitmap))
+        own, theirs = (np.frombuffer(side.bitmap, np.uint64).reshape(-1, length // 8) for side in (self, other))
+        own, theirs = np.bitwise_or.reduce(own), np.bitwise_or.reduce(theirs)
+        only_own, only_theirs = (int(np.bitwise_count(bits).sum()) for bits in (own & ~theirs, theirs & ~own))
+        overlap = min(self.tokens - only_own, other.tokens - only_theirs, self.largest, other.largest)
+        return rule.holds(overlap, max(self.smallest, overlap), max(other.smallest, overlap))
+
+
 @dataclass(frozen=True)
 class TokenGroup:
     """Members with their set sizes, the sorted union of their ``tokens``, and per token the bits of its ``holders``."""
@@ -43,6 +64,12 @@ class TokenGroup:
     def as_row(self) -> dict[str, bytes]:
         return {name: values.tobytes() for name, values in vars(self).items()}
 
+    def outline(self) -> Outline:
+        """The bitmap has four to eight bits per token and a power of two in all, so it folds onto any shorter one."""
+        bits = np.zeros(max(64, 4 << len(self.tokens).bit_length()), bool)
+        bits[self.tokens & len(bits) - 1] = True
+        return Outline(int(self.sizes.min()), int(self.sizes.max()), len(self.tokens), np.packbits(bits).tobytes())
+
     def _matrix(self, rows: np.ndarray) -> np.ndarray:
         return np.unpackbits(self.holders[rows], axis=1, count=len(self.vertices))
 

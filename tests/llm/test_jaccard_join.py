@@ -6,6 +6,8 @@ from random import Random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from lurelens.llm import jaccard_join
 from lurelens.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
@@ -111,6 +113,39 @@ def test_a_group_is_opened_only_for_queries_that_its_union_could_satisfy(monkeyp
     assert list(zip(*members.search(group(range(1, 11), range(8, 18)), RULE))) == [(1, 0, pytest.approx(9 / 11))]
 
 
+GROUPS = st.lists(st.sets(st.integers(-4, 20).map(lambda token: 24 * token), min_size=1), min_size=1, max_size=3)
+
+
+@settings(deadline=None, max_examples=400)
+@given(GROUPS, GROUPS)
+def test_outlines_never_rule_out_a_link(left, right):
+    def outline(sets: list[set]):
+        members = [{"vertex": 0, "n_shingles": len(own), "tokens": np.array([*own]).tobytes()} for own in sets]
+        return TokenGroup.of(members).outline()
+
+    percent = max(100 * len(one & other) // len(one | other) for one in left for other in right)
+    assert not percent or outline(left).may_link(outline(right), LinkRule(percent=percent))
+
+
+def test_templated_texts_move_only_the_groups_that_qualify(spark, monkeypatch):
+    def counted(pairs, *given):
+        sizes.extend([pairs.count(), (kept := qualifying(pairs, *given)).count()])
+        return kept
+
+    random, sizes, qualifying = Random(8), [], jaccard_join._qualifying
+    monkeypatch.setattr(jaccard_join, "_qualifying", counted)
+    paragraphs = [prose(random, 12) for _ in range(400)]
+    texts = [" ".join(random.sample(paragraphs, 8)) for _ in range(120)]
+    rows = list(enumerate([*texts, *(edited(random, text, 1) for text in texts)]))
+    found = similar_pairs(documents(spark, [*rows, *odd_rows()[:3]]), RULE).collect()
+    assert in_any_order(found) == in_any_order(links(rows))
+    assert sizes[0] > 50 and sizes[1] < sizes[0] / 5
+
+
+def test_an_empty_table_has_no_pairs(spark):
+    assert similar_pairs(documents(spark, [])).isEmpty()
+
+
 def test_one_row_of_each_class_stays(spark):
     odd = odd_rows()
     docs = documents(spark, [*odd, (5, "A row without any id at all"), (910, None)])
