@@ -73,14 +73,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that readers see either whole or not at all. An existing file is never replaced."""
-    files, location = resolve(spark, path)
-    if files.exists(location):
-        raise FileExistsError(path)
-    _, draft = resolve(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-    stream = files.create(draft, False)
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    files, location = resolve(spark, draft)
+    stream = files.create(location, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if not files.rename(draft, location):
-        raise OSError(f"could not publish {path}")
+    rename(spark, draft, path)
