@@ -1,13 +1,23 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 
 import pytest
 
 from lurelens import cli
+from lurelens.plans.firewall import RuleList
 from lurelens.plans.triage import Outbox
-from tests.scenario import BEHAVIOUR, GIT, visit
-from tests.support import tuples, write_lines
+from lurelens.sources.tables import write_table
+from lurelens.streaming.closed_windows import ClosedWindowStream
+from tests import scenario
+from tests.scenario import BEHAVIOUR, GIT, RUN_IDS, visit
+from tests.support import log_line, tuples, write_lines
+from tests.test_firewall import rule_table
+
+
+def run_in(spark, folder, command: str, *options: str, **names: str) -> None:
+    cli.main([command, *options, *(f"--{key.replace('_', '-')}={folder / name}" for key, name in names.items())], spark)
 
 
 @pytest.mark.parametrize("command", cli.COMMANDS)
@@ -17,10 +27,14 @@ def test_every_command_explains_itself(command, capsys):
     assert command.__doc__.split()[0] in capsys.readouterr().out
 
 
-def test_from_text_logs_and_a_json_knowledge_base_to_tickets(spark, tmp_path):
-    def run(command: str, **names: str) -> None:
-        cli.main([command, *[f"--{key.replace('_', '-')}={tmp_path / name}" for key, name in names.items()]], spark)
+def test_from_text_logs_and_a_json_knowledge_base_to_tickets(spark, tmp_path, monkeypatch):
+    def watched(desk, runs, firewall_rules):
+        rules_in_force.extend(tuples((found := dossiers(desk, runs, firewall_rules)), "firewall_rules"))
+        return found
 
+    run, dossiers, rules_in_force = partial(run_in, spark, tmp_path), cli.TriageDesk.dossiers, []
+    monkeypatch.setattr(cli.TriageDesk, "dossiers", watched)
+    write_table(rule_table(spark, ("block", False, "path contains .git")), str(tmp_path / "rules.parquet"))
     history = [line for run in range(70) for kind in BEHAVIOUR for line in visit(f"client{kind}", run, kind)]
     nodes = [("kb:git", "Git exposure", "Hide the source code from a scan"), ("kb:mail", "Mail filter", "Drop spam")]
     graph = [dict(zip(("@id", "rdfs:label", "d3f:definition"), node)) for node in nodes]
@@ -31,7 +45,37 @@ def test_from_text_logs_and_a_json_knowledge_base_to_tickets(spark, tmp_path):
     shared = {"models": "models", "results": "results", "cluster_map": "training/cluster_map.parquet"}
     run("train", logs="old.log", models="models", output="training")
     run("score", logs="new.log", **shared)
-    run("triage", knowledge="kb.json", output="triage", **shared)
+    run("triage", knowledge="kb.json", output="triage", firewall="rules.parquet", **shared)
+    assert rules_in_force == [([(1, "block", "path contains .git")],)]
     assert tuples(Outbox(spark, str(tmp_path / "triage/outbox")).tickets(), "summary", "kb_ids") == [
         (r"[HIGH] Cluster 2 — Git / source code exposure scan (\.git/HEAD)", "kb:git, kb:mail")
     ]
+
+
+def test_the_operators_daily_commands(spark, models, tmp_path):
+    def stored(name: str, *columns: str) -> list[tuple]:
+        return tuples(spark.read.parquet(str(tmp_path / name)), *columns)
+
+    run, shared = partial(run_in, spark, tmp_path), {"models": models.root, "cluster_map": "notes.parquet"}
+    write_table(scenario.cluster_map(spark).replace("rate_limit", "block_ip"), str(tmp_path / "notes.parquet"))
+    write_table(rule_table(spark), str(tmp_path / "rules.parquet"))
+    write_lines(tmp_path / "new.log", [*visit("today", 1, GIT), *visit("tomorrow", 289, GIT)])
+
+    run("score", logs="new.log", results="results", **shared)
+    run("list-runs", results="results", output="runs")
+    assert stored("runs", "previous_run", "idle_slots") == [(None, None), (RUN_IDS[1], 287)]
+    run("defend-day", "--day=2026-02-05", results="results", firewall="rules.parquet", output="firewall", **shared)
+    assert tuples(RuleList(spark, str(tmp_path / "firewall")).rules()) == [(1, "block", False, "ip eq today")]
+    run("evaluate", logs="new.log", output="rates", **shared)
+    assert stored("rates", "scope", "requests", "stop_rate") == [("all", 4, 0), ("log", 4, 0)]
+    run("hand-over", f"--deployed={models.load().version}", output="handover", **shared)
+    assert stored("handover/lineage.parquet", "relation") == [("kept",)] * 3
+
+
+def test_closed_windows_are_emitted_and_repaired(spark, tmp_path):
+    for name, seconds in {"1.log": (0, 360), "2.log": (1,)}.items():
+        write_lines(tmp_path / "logs" / name, [log_line("a", second) for second in seconds])
+        run_in(spark, tmp_path, "stream-closed", "--lateness=60", "--every=once", logs="logs", output="job")
+    run_in(spark, tmp_path, "repair-windows", output="job")
+    job = ClosedWindowStream(spark, str(tmp_path / "job"))
+    assert [tuples(rows, "request_count") for rows in (job.closed_windows(), job.windows())] == [[(1,)], [(2,)]]
