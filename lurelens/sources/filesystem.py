@@ -1,10 +1,13 @@
-"""Small metadata files on any file system that Spark can reach."""
+"""Small metadata files on any file system that Spark can reach, and large files that a task streams."""
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +21,17 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def resolve_in_task(uri: str) -> tuple[FileSystem, str]:
+    """The same for a Python worker, which has no JVM and so reaches storage through PyArrow."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
+def open_in_task(uri: str) -> pa.NativeFile:
+    """The stored bytes of a file, for reading at any position."""
+    files, path = resolve_in_task(uri)
+    return files.open_input_file(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     files, location = resolve(spark, path)
     return files.exists(location)

@@ -8,12 +8,12 @@ from collections.abc import Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from lurelens.limits import TASK_BYTES
 from lurelens.operators.relational import across_cores
+from lurelens.sources.filesystem import resolve_in_task
 from lurelens.sources.scratch import materialize
 from lurelens.sources.tables import is_parquet, read_for_parsing
 
@@ -54,7 +54,7 @@ class _GraphReader(DataSourceReader):
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         file_no, uri = partition.value
-        files, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+        files, path = resolve_in_task(uri)
         nodes, size = [], 0
         with files.open_input_stream(path) as stream:
             for node_no, item in enumerate(graph_items(stream), file_no * _NODES_PER_FILE):
