@@ -1,8 +1,8 @@
 """Reading and writing the files of web archives, in which each record declares the length of its block.
 
 Records cannot be found from the middle of a file, since a page may itself quote a record. A file is therefore the unit
-of work, as it is for crawlers, which close theirs at a fixed size. A task holds the stored bytes of its file and a
-bounded batch of inflated records. All files pass through Spark's own sources, so any of its file systems will do.
+of work, as it is for crawlers, which close theirs at a fixed size. Small files come whole through Spark's own source.
+Larger ones are streamed by the executors, so a task holds a bounded batch of records however large its file is.
 """
 
 from __future__ import annotations
@@ -17,19 +17,24 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lurelens.limits import Limit
 from lurelens.sources import filesystem
 from lurelens.sources.tables import Paths, as_list
 
 # Given a line and the stream behind it, the fields and ``block`` of the record that starts there, if any does.
 RecordReader = Callable[[bytes, BinaryIO], dict | None]
 
+# Stored bytes of a file that may travel as one row.
+WHOLE_FILE_BYTES = Limit("spark.lurelens.wholeFileBytes", 64 << 20)
+
 LONGEST_LINE = 1 << 20
 
 _GZIP = 16 + zlib.MAX_WBITS
-_GZIP_START = re.compile(rb"\x1f\x8b\x08")
+_GZIP_START = b"\x1f\x8b\x08"
 _INFLATED_AT_ONCE = 1 << 14
 _DEFLATED_AT_ONCE = 256
 _BATCH_BYTES = 4 << 20
@@ -41,23 +46,23 @@ _END_OF_HEAD = re.compile(rb"\n\r?\n|\Z")
 class _Members(io.RawIOBase):
     """The inflated bytes of consecutive gzip members. They end early at a damaged one, which starts at ``intact``."""
 
-    def __init__(self, stored: memoryview, start: int) -> None:
-        self._stored, self._position, self._member = stored, start, zlib.decompressobj(_GZIP)
-        self.intact = start
+    def __init__(self, stored: BinaryIO, start: int) -> None:
+        self._stored, self._unread, self._member = stored, b"", zlib.decompressobj(_GZIP)
+        self._position = self.intact = stored.seek(start)
 
     def readable(self) -> bool:
         return True
 
     def readinto(self, buffer: memoryview) -> int:
         data = b""
-        while not data and (stretch := self._stored[self._position : self._position + _INFLATED_AT_ONCE]):
+        while not data and self._member and (stretch := self._unread or self._stored.read(_INFLATED_AT_ONCE)):
             try:
                 data = self._member.decompress(stretch, len(buffer))
             except zlib.error:
-                self._position = len(self._stored)
+                self._member = None
                 break
-            unread = self._member.unused_data if self._member.eof else self._member.unconsumed_tail
-            self._position += len(stretch) - len(unread)
+            self._unread = self._member.unused_data if self._member.eof else self._member.unconsumed_tail
+            self._position += len(stretch) - len(self._unread)
             if self._member.eof:
                 self.intact, self._member = self._position, zlib.decompressobj(_GZIP)
         buffer[: len(data)] = data
@@ -100,19 +105,47 @@ def _plain_records(stream: BinaryIO, read_record: RecordReader) -> Iterator[dict
         yield _unreadable(stray)
 
 
-def records_of(stored: memoryview, read_record: RecordReader) -> Iterator[dict]:
+def _next_member(stored: BinaryIO, position: int) -> int | None:
+    """The first place from ``position`` on where a gzip member may start."""
+    stored.seek(position)
+    held = b""
+    while more := stored.read(_INFLATED_AT_ONCE):
+        held, position = held[1 - len(_GZIP_START) :] + more, position + len(more)
+        if (found := held.find(_GZIP_START)) >= 0:
+            return position - len(held) + found
+    return None
+
+
+def records_of(stored: BinaryIO, read_record: RecordReader) -> Iterator[dict]:
     """The records of a plain or gzipped file. Whatever is no record is passed on, and reading resumes behind it."""
-    if not _GZIP_START.match(stored):
-        yield from _plain_records(io.BytesIO(stored), read_record)
+    size, start = stored.seek(0, io.SEEK_END), stored.seek(0)
+    if stored.read(len(_GZIP_START)) != _GZIP_START:
+        stored.seek(0)
+        yield from _plain_records(stored, read_record)
         return
-    start = 0
-    while start < len(stored):
+    while start < size:
         members = _Members(stored, start)
         yield from _plain_records(io.BufferedReader(members, 1 << 16), read_record)
-        following = _GZIP_START.search(stored, members.intact + 1)
-        start = following.start() if following else len(stored)
-        if members.intact < start:
-            yield _unreadable(stored[members.intact : start])
+        start = _next_member(stored, min(members.intact + 1, size)) or size
+        for damaged in range(stored.seek(members.intact), start, _BATCH_BYTES):
+            yield _unreadable(stored.read(min(start - damaged, _BATCH_BYTES)))
+
+
+def _listed_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The ``path`` of each file with its ``content`` or, if that is too large, with the ``uri`` to stream it from."""
+    listed = spark.read.format("binaryFile").load(as_list(paths))
+    is_small = F.col("length") <= WHOLE_FILE_BYTES.of(listed)
+    small = listed.where(is_small).selectExpr("path", "content", "string(NULL) AS uri")
+    large = listed.where(~is_small).selectExpr("path", "binary(NULL)", "_metadata.file_path")
+    return small.union(large) if large.count() else small
+
+
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, BinaryIO]]:
+    for batch in batches:
+        for path, content, uri in zip(batch["path"].to_pylist(), batch["content"], batch["uri"].to_pylist()):
+            source = filesystem.open_in_task(uri) if uri else pa.BufferReader(content.as_buffer())
+            with io.BufferedReader(source, _BATCH_BYTES if uri else 1 << 16) as stored:
+                yield path, stored
 
 
 def read_archives(
@@ -129,8 +162,8 @@ def read_archives(
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for path, content in (file for batch in batches for file in zip(batch["path"].to_pylist(), batch["content"])):
-            for number, row in enumerate(records_of(memoryview(content.as_buffer()), new_reader())):
+        for path, stored in _opened(batches):
+            for number, row in enumerate(records_of(stored, new_reader())):
                 row.update(file=path, record_no=number, payload_bytes=len(row["payload"]))
                 if as_index:
                     row["payload_sha256"] = hashlib.sha256(row.pop("payload")).digest()
@@ -140,7 +173,7 @@ def read_archives(
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, layout)
 
-    return spark.read.format("binaryFile").load(as_list(paths)).select("path", "content").mapInArrow(split, schema)
+    return _listed_files(spark, paths).mapInArrow(split, schema)
 
 
 def write_archives(records: DataFrame, encode: Callable[..., bytes], folder: str, suffix: str, level: int = 4) -> None:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
+import tracemalloc
 import uuid
 import zlib
 from pathlib import Path
@@ -16,8 +18,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lurelens.llm.arc import UNKNOWN_DATE, ArcReader, as_warc_records, convert_to_warc, read_arc
-from lurelens.llm.archive_files import records_of
+from lurelens.llm.archive_files import WHOLE_FILE_BYTES, records_of
 from lurelens.llm.warc import RECORD_COLUMNS, SAME_PAYLOAD_PROFILE, read_warc, with_originals, with_revisits, write_warc
+from lurelens.sources.filesystem import open_in_task
 from tests.llm.support import in_any_order
 from tests.support import tuples
 
@@ -42,7 +45,7 @@ def label(data: bytes) -> str:
 
 
 def framed(stored: bytes) -> list[tuple]:
-    found = records_of(memoryview(stored), ArcReader())
+    found = records_of(io.BytesIO(stored), ArcReader())
     return [(own.get("url"), bytes(own["head"]) + bytes(own["payload"]), own["cut"]) for own in found]
 
 
@@ -178,3 +181,37 @@ def test_foreign_warc_files_are_checked(spark, tmp_path):
     read = read_warc(spark, str(tmp_path / "a.warc"))
     assert [own for _, own in tuples(read, "record_no", "intact")] == [True, False, True, False, False]
     assert tuples(read.where("record_no = 0"), "content_type", "payload") == [("text/plain; charset=x", b"abc")]
+
+
+def test_streamed_files_give_the_records_of_whole_ones(spark, tmp_path):
+    records = [record(b"http://a/%d" % number, HEAD + Random(number).randbytes(9000 * number)) for number in range(6)]
+    files = {
+        "small.arc": records[0],
+        "plain 100% #1.arc": b"".join([version_block(1), *records, b"stray\n"]),
+        "damaged.arc.gz": zipped(*records[:4])[:-6] + b"?" * 6 + zipped(*records[4:]),
+    }
+    for name, stored in files.items():
+        (tmp_path / name).write_bytes(stored)
+    streaming = spark.newSession()
+    streaming.conf.set(WHOLE_FILE_BYTES.setting, 1000)
+    streaming.conf.set("spark.sql.sources.binaryFile.maxLength", 1000)
+    whole, streamed = (tuples(read_arc(session, str(tmp_path))) for session in (spark, streaming))
+    assert streamed == whole and len({row[0] for row in whole}) == 3
+
+
+@pytest.mark.parametrize("gap", range((1 << 14) - 3, (1 << 14) + 3))
+def test_the_member_behind_damage_is_found_across_two_reads(gap):
+    first, second = record(b"ftp://a/1", b"one"), record(b"ftp://a/2", b"two")
+    expected = [*framed(first), (None, b"?" * gap, False), *framed(second)]
+    assert framed(zipped(first) + b"?" * gap + zipped(second)) == expected
+
+
+@pytest.mark.parametrize("store", [zipped, bytes])
+def test_a_large_file_is_read_in_bounded_memory(tmp_path, store):
+    (tmp_path / "large").write_bytes(store(record(b"ftp://a/", Random(0).randbytes(1 << 16))) * 800)
+    tracemalloc.start()
+    with io.BufferedReader(open_in_task((tmp_path / "large").as_uri())) as stored:
+        size = sum(len(own["payload"]) for own in records_of(stored, ArcReader()))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert size == 800 << 16 and peak < size / 20
