@@ -1,39 +1,73 @@
 """Approximate Euclidean nearest neighbours with a permutation index (Amato and Savino, 2008).
 
-A vector is represented by its nearest pivots in order, and near vectors order the pivots alike. Each shard of the
-index posts its vectors in one inverted file per pivot. A query reads the files of its own nearest pivots, ranks the
-shard by Spearman's footrule, and measures true distances from the top of that ranking down.
-
-Vectors are dealt into shards by their ids, so a crowd of equal vectors is spread over all of them. Every block of
-queries visits every shard, which returns only its k best for each query.
+A vector is represented by its nearest pivots in order, and near vectors order the pivots alike. That list, without the
+vector, is posted in the inverted files of its first few pivots, and the files are partitioned by pivot. A query travels
+only to the files of its own nearest pivots, each of which ranks its postings by Spearman's footrule. Vectors are then
+fetched for the top of that ranking, which is deepened for as long as doing so finds nearer ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lurelens.functions.vectors import uniform_draw
 from lurelens.limits import Limit
-from lurelens.llm.arrays import offsets_of
-from lurelens.llm.exchange import packed, unpacked
+from lurelens.llm.batches import records
+from lurelens.llm.exchange import packed, short_lived_shuffles, unpacked
+from lurelens.operators.lookup import look_up, salted_join
 from lurelens.operators.relational import top_rows
-from lurelens.sources.scratch import materialize_counted
+from lurelens.sources.scratch import materialize, materialize_counted, materialize_measured, materialize_result
 from lurelens.sources.tables import empty_table
 
-# Vectors in a shard of the index, and in a block of queries, on average.
+# Postings of one file, and queries that visit it, that meet in one piece of work; more are cut into several.
 SHARD_VECTORS = Limit("spark.lurelens.shardVectors", 8192)
 
-# Candidates per wanted neighbour that are measured first.
-_FIRST_ROUND = 16
+_MOST_PIVOTS = 1 << 16
+_ROWS_AT_ONCE = 256
+_ROWS_PER_TASK = 1 << 18
+_SAMPLED_NEIGHBOURS = 10
+
+# Candidates per wanted neighbour that a file offers at first. A query's shortlist is as long as this many offers.
+_FIRST_OFFER = 4
+_OFFERS_LISTED = 16
+
+_HITS = "query_id bigint, vec_id bigint, distance double"
+_HIT_LAYOUT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "distance": pa.float64()})
+_OFFERS = ("query_id", "vec_id", "footrule", "place")
+_DISTANCE = "sqrt(aggregate(zip_with(query, vector, (x, y) -> (x - y) * (x - y)), 0D, (total, own) -> total + own))"
+
+
+@dataclass(frozen=True)
+class IndexShape:
+    """A row lists its ``length`` nearest ``pivots``, and is posted in the files of the first ``postings`` of them.
+
+    Without a number, there are eight times as many pivots as the square root of the rows, and at least 1,024. A query
+    visits as many files as it takes to reach a share ``coverage`` of the true neighbours of ``sample`` random vectors.
+    """
+
+    pivots: int | None = None
+    length: int = 256
+    postings: int = 4
+    sample: int = 256
+    coverage: float = 0.99
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        if not 0 < self.postings <= self.length <= (self.pivots or _MOST_PIVOTS) <= _MOST_PIVOTS:
+            raise ValueError("postings, length and pivots must ascend from 1 to at most 65,536")
+        if self.sample < 1 or not 0 < self.coverage <= 1:
+            raise ValueError("the sample must be positive, and the coverage above 0 and at most 1")
 
-_HITS_SQL = "query_id bigint, vec_id bigint, distance double"
-_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "distance": pa.float64()})
+    def pivots_for(self, population: int) -> int:
+        return self.pivots or min(max(8 * isqrt(population), 1024), _MOST_PIVOTS)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -51,70 +85,149 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
     """The numbers of each vector's ``count`` nearest pivots, nearest first."""
     centre = pivots.mean(axis=0)
-    vectors, pivots = vectors - centre, pivots - centre
-    farness = (pivots**2).sum(axis=1) - 2 * vectors @ pivots.T
-    nearest = np.argpartition(farness, count - 1, axis=1)[:, :count]
-    order = np.argsort(np.take_along_axis(farness, nearest, axis=1), axis=1)
-    return np.take_along_axis(nearest, order, axis=1).astype(np.uint16)
+    pivots, lists = pivots - centre, []
+    norms = (pivots**2).sum(axis=1)
+    for some in np.array_split(vectors - centre, len(vectors) * len(pivots) // (1 << 20) + 1):
+        farness = norms - 2 * some @ pivots.T
+        nearest = np.argpartition(farness, count - 1, axis=1)[:, :count]
+        order = np.argsort(np.take_along_axis(farness, nearest, axis=1), axis=1)
+        lists.append(np.take_along_axis(nearest, order, axis=1).astype(np.uint16))
+    return np.concatenate(lists)
+
+
+def footrules(rows: np.ndarray, queries: np.ndarray, pivots: int) -> np.ndarray:
+    """Each row's sum of position differences to each query. A pivot that a list lacks stands just after its end."""
+    length = rows.shape[1]
+    leads = np.zeros((pivots, len(queries)), np.min_scalar_type(length))
+    leads[queries, np.arange(len(queries))[:, None]] = np.arange(length, 0, -1)
+    agreement = np.zeros((len(rows), len(queries)), np.min_scalar_type(length * (length + 1) + 1))
+    for position, listed in enumerate(rows.T):
+        agreement += np.minimum(leads.take(listed, axis=0), length - position)
+    return length * (length + 1) - 2 * agreement
+
+
+def _draw(rows: DataFrame, width: int, population: int, count: int, seed: int) -> np.ndarray:
+    """At most ``count`` distinct random vectors. Only a few times as many are shuffled."""
+    thinned = rows.where(uniform_draw(F.struct("vec_id", "vector"), seed) <= 2 * count / population)
+    distinct = (rows if thinned.isEmpty() else thinned).select("vector").distinct()
+    return _matrix(distinct.orderBy(F.xxhash64("vector")).limit(count).toArrow()["vector"], width)
 
 
-class InvertedFiles:
-    """For each pivot, the rows that have it among their nearest, and how far it stands from the end of their lists.
+def _with_permutations(rows: DataFrame, pivots: np.ndarray, length: int, files: int) -> DataFrame:
+    """Add each vector's ``length`` nearest pivots as a packed ``permutation``, and the first of them as ``files``."""
+    shared = rows.sparkSession.sparkContext.broadcast(pivots)
 
-    Numbers are as narrow as the largest footrule allows, so that NumPy ranks a shard by radix sort.
+    @F.arrow_udf("permutation binary, files array<int>")
+    def listed(vectors: pa.Array) -> pa.Array:
+        nearest = nearest_pivots(_matrix(vectors, shared.value.shape[1]), shared.value, length)
+        steps = np.arange(len(vectors) + 1, dtype=np.int32)
+        first = pa.ListArray.from_arrays(steps * files, nearest[:, :files].ravel().astype(np.int32))
+        return records(permutation=packed(nearest, steps * length), files=first)
+
+    return rows.withColumn("listed", listed("vector")).select(*rows.columns, "listed.*")
+
+
+def _files_to_visit(entries: DataFrame, pivots: np.ndarray, sample: np.ndarray, coverage: float) -> int:
+    """How many of their nearest files hold that share of the sample's true neighbours, by one scan of all rows."""
+    shared = entries.sparkSession.sparkContext.broadcast(
+        np.argsort(nearest_pivots(sample, pivots, len(pivots)), axis=1).astype(np.uint16)
+    )
+    centre = sample.mean(axis=0)
+    probes = sample - centre
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            vectors = _matrix(batch["vector"], len(centre)) - centre
+            norms = (probes**2).sum(axis=1)[:, None] + (vectors**2).sum(axis=1)
+            squares = norms - 2 * probes @ vectors.T
+            squares[squares <= 1e-12 * norms] = np.inf  # A vector always finds its own copies.
+            nearest = np.argpartition(squares, min(_SAMPLED_NEIGHBOURS, len(batch)) - 1)[:, :_SAMPLED_NEIGHBOURS]
+            probe, row = np.arange(len(probes)).repeat(nearest.shape[1]), nearest.ravel()
+            turn = shared.value[probe[:, None], _matrix(batch["files"], -1)[row]].min(axis=1).astype(np.int64)
+            yield pa.record_batch({"probe": probe, "square": squares[probe, row], "turn": turn})
+
+    found = entries.select("vector", "files").mapInArrow(neighbours, "probe bigint, square double, turn bigint")
+    found = top_rows(found.where("square < double('infinity')"), ["probe"], ["square"], _SAMPLED_NEIGHBOURS, "rank")
+    last = found.agg(F.ceil(F.percentile("turn", coverage))).first()[0]
+    shared.unpersist()
+    return len(pivots) if last is None else last + 1
+
+
+def _returnable(entries: DataFrame, k: int) -> DataFrame:
+    """Of equal vectors only the k + 1 smallest ids can be among anyone's k nearest, so a crowd costs no more."""
+    smallest = top_rows(entries.select("digest", "vec_id").distinct(), ["digest"], ["vec_id"], k + 1, "place")
+    crowds = smallest.where(f"place = {k + 1}").selectExpr("digest", "vec_id AS last_id")
+    return look_up(entries, crowds, "digest", "left").where("last_id IS NULL OR vec_id <= last_id")
+
+
+def _by_file(visits: DataFrame, postings: DataFrame, kernel: Callable[..., pa.Table], schema: str) -> DataFrame:
+    """Apply ``kernel`` to the visitors and the postings of each ``file``, in pieces of bounded size on both sides.
+
+    Postings that nobody visits are not moved. The table of cuts that is broadcast has at most one row per pivot.
     """
 
-    def __init__(self, permutations: np.ndarray, pivots: int) -> None:
-        self.size, self.length = permutations.shape
-        self.number_type = np.min_scalar_type(self.length * (self.length + 1))
-        cuts = offsets_of(np.bincount(permutations.ravel(), minlength=pivots))[1:-1]
-        rows, positions = np.divmod(np.argsort(permutations, axis=None, kind="stable"), self.length)
-        leads = (self.length - positions).astype(self.number_type)
-        self.files = list(zip(np.split(rows, cuts), np.split(leads, cuts)))
-
-    def footrule(self, permutation: np.ndarray) -> np.ndarray:
-        """Each row's sum of position differences to a query. A pivot that a list lacks stands just after its end."""
-        agreement = np.zeros(self.size, self.number_type)
-        for position, pivot in enumerate(permutation.tolist()):
-            rows, leads = self.files[pivot]
-            np.add.at(agreement, rows, np.minimum(leads, self.length - position))
-        return self.length * (self.length + 1) - 2 * agreement
-
-
-def _rerank(query: np.ndarray, vectors: np.ndarray, ranking: np.ndarray, k: int, depth: int) -> list[tuple[float, int]]:
-    """The k best distances and rows. The depth is doubled until doing so improves nothing, so it has no cap."""
-    rows, distances, done = ranking[:0], np.zeros(0), 0
-    while done < len(ranking):
-        fresh, held = ranking[done:depth], len(rows)
-        rows = np.concatenate([rows, fresh])
-        distances = np.concatenate([distances, np.sqrt(((vectors[fresh] - query) ** 2).sum(axis=1))])
-        best = np.lexsort((rows, distances))[:k]
-        rows, distances, done, depth = rows[best], distances[best], depth, 2 * depth
-        if best.max() < held:
-            break
-    return list(zip(distances.tolist(), rows.tolist()))
-
-
-def _draw_pivots(rows: DataFrame, width: int, population: int, count: int, seed: int) -> np.ndarray:
-    """At most ``count`` distinct random vectors of one length. Only a few times as many are shuffled."""
-    fitting = rows.where(F.size("vector") == width)
-    thinned = fitting.where(uniform_draw(F.struct("vec_id", "vector"), seed) <= 2 * count / population)
-    distinct = (fitting if thinned.isEmpty() else thinned).select("vector").distinct()
-    return _matrix(distinct.orderBy(F.xxhash64("vector")).limit(count).toArrow()["vector"], width)
+    def sizes(rows: DataFrame, count: str, pieces: str) -> DataFrame:
+        counted = rows.groupBy("file").agg(F.count("*").alias(count))
+        return counted.withColumn(pieces, F.ceil(F.col(count) / SHARD_VECTORS.of(rows)))
+
+    cuts = sizes(visits, "visitors", "blocks").join(sizes(postings, "posted", "parts"), "file")
+    cuts, moved = materialize_measured(cuts, F.expr("sum(visitors * parts + posted * blocks)"))
+    tasks = max(visits.sparkSession.sparkContext.defaultParallelism, (moved or 0) // _ROWS_PER_TASK)
 
+    def dealt(rows: DataFrame, one_of: str, all_of: str) -> GroupedData:
+        own, others = F.pmod(F.xxhash64(*rows.columns), F.col(one_of)), F.expr(f"explode(sequence(0L, {all_of} - 1))")
+        placed = rows.join(F.broadcast(cuts), "file").select(*rows.columns, own.alias(one_of), others.alias(all_of))
+        return placed.repartition(tasks, "file", "blocks", "parts").groupBy("file", "blocks", "parts")
 
-def _with_permutations(rows: DataFrame, pivots: np.ndarray, length: int) -> tuple[DataFrame, int]:
-    """The stored rows that are as wide as the pivots, with their ``permutation``, and how many shards they fill."""
+    pieces = dealt(visits, "blocks", "parts").cogroup(dealt(postings, "parts", "blocks"))
+    return pieces.applyInArrow(lambda visitors, posted: kernel(visitors, posted.sort_by("vec_id")), schema)
 
-    @F.arrow_udf("binary")
-    def permutation(vectors: pa.Array) -> pa.Array:
-        stretches = np.array_split(_matrix(vectors, pivots.shape[1]), len(vectors) // 1024 + 1)
-        nearest = np.concatenate([nearest_pivots(stretch, pivots, length) for stretch in stretches])
-        return packed(nearest, np.arange(len(vectors) + 1) * length)
 
-    fitting = rows.where(F.size("vector") == pivots.shape[1])
-    stored, count = materialize_counted(fitting.withColumn("permutation", permutation("vector")))
-    return stored, count // SHARD_VECTORS.of(rows) + 1
+def _measure_all(queries: pa.Table, rows: pa.Table, width: int, k: int) -> pa.Table:
+    ids, vectors, hits = rows["vec_id"].to_numpy(), _matrix(rows["vector"], width), []
+    for query_id, query in zip(queries["query_id"].to_pylist(), _matrix(queries["query"], width)):
+        distances = np.sqrt(((vectors - query) ** 2).sum(axis=1))
+        ranking = np.argsort(distances, kind="stable")
+        for row in ranking[ids[ranking] != query_id][:k]:
+            hits.append({"query_id": query_id, "vec_id": ids[row], "distance": distances[row]})
+    return pa.Table.from_pylist(hits, _HIT_LAYOUT)
+
+
+@dataclass(frozen=True)
+class InvertedFiles:
+    """One file for each of the ``pivots``. A row is in ``postings`` of them, and a query reads ``visits``."""
+
+    pivots: int
+    length: int
+    postings: int
+    visits: int
+
+    @property
+    def query_length(self) -> int:
+        return max(self.length, self.visits)
+
+    def offers(self, visitors: pa.Table, posted: pa.Table, depth: int) -> pa.Table:
+        """One file's ``depth`` best rows by footrule for each visitor.
+
+        A query may meet a row in several files, and is offered it only by the one whose pivot is nearest to the row.
+        """
+        ids, query_ids = posted["vec_id"].to_numpy(), visitors["query_id"].to_numpy()
+        rows = unpacked(posted["permutation"], np.uint16).reshape(-1, self.length)
+        queries = unpacked(visitors["permutation"], np.uint16).reshape(-1, self.query_length)
+        files, found = rows[:, : self.postings], [np.zeros((len(_OFFERS), 0), np.int64)]
+        is_nearer = np.cumsum(files == posted["file"].to_numpy()[:, None], axis=1) == 0
+        for first in range(0, len(queries), _ROWS_AT_ONCE):
+            some, own_ids = queries[first : first + _ROWS_AT_ONCE], query_ids[first : first + _ROWS_AT_ONCE]
+            visited = np.zeros((self.pivots, len(some)), bool)
+            visited[some[:, : self.visits], np.arange(len(some))[:, None]] = True
+            passed_over = (visited[files] & is_nearer[:, :, None]).any(axis=1) | (ids[:, None] == own_ids)
+            apart = footrules(rows, some[:, : self.length], self.pivots)
+            apart[passed_over] = np.iinfo(apart.dtype).max
+            ranking = np.argsort(apart, axis=0, kind="stable")[:depth]
+            place, query = np.nonzero(~np.take_along_axis(passed_over, ranking, axis=0))
+            row = ranking[place, query]
+            found.append(np.stack([own_ids[query], ids[row], apart[row, query], place + 1]))
+        return pa.table(dict(zip(_OFFERS, np.hstack(found))))
 
 
 @dataclass(frozen=True)
@@ -122,39 +235,65 @@ class _Space:
     """The index over the vectors of one length."""
 
     pivots: np.ndarray
-    length: int
+    files: InvertedFiles
     entries: DataFrame
-    shards: int
+
+    @classmethod
+    def build(cls, rows: DataFrame, width: int, population: int, shape: IndexShape) -> _Space:
+        rows, count = rows.where(F.size("vector") == width), shape.pivots_for(population)
+        drawn = _draw(rows, width, population, count + shape.sample, shape.seed)
+        # Pivots have files of their own, and so would make too easy a sample.
+        sampled = min(shape.sample, (len(drawn) + 1) // 2)
+        pivots = drawn[: max(len(drawn) - sampled, 1)][:count]
+        length, postings = min(shape.length, len(pivots)), min(shape.postings, len(pivots))
+        digest = F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.lit(1), "vector").alias("low"))
+        entries = materialize(_with_permutations(rows, pivots, length, postings).withColumn("digest", digest))
+        visits = _files_to_visit(entries, pivots, drawn[-sampled:], shape.coverage)
+        return cls(pivots, InvertedFiles(len(pivots), length, postings, max(visits, postings)), entries)
 
     def hits(self, queries: DataFrame, k: int, exhaustive: bool) -> DataFrame:
-        """Each shard's best rows for each query of this length."""
-        (pivots, width), length = self.pivots.shape, self.length
-
-        def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-            shard, hits = shard.sort_by("vec_id"), []
-            ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["vector"], width)
-            files = InvertedFiles(unpacked(shard["permutation"], np.uint16).reshape(-1, length), pivots)
-            orders = unpacked(block["permutation"], np.uint16).reshape(-1, length)
-            for query_id, query, order in zip(block["vec_id"].to_pylist(), _matrix(block["vector"], width), orders):
-                ranking = np.argsort(files.footrule(order), kind="stable")
-                ranking = ranking[ids[ranking] != query_id]
-                for distance, row in _rerank(query, vectors, ranking, k, len(ids) if exhaustive else _FIRST_ROUND * k):
-                    hits.append({"query_id": query_id, "vec_id": ids[row], "distance": distance})
-            return pa.Table.from_pylist(hits, _HITS)
-
-        def one_of(count: int) -> Column:
-            return F.pmod(F.hash("vec_id", "vector"), F.lit(count))
-
-        def all_of(count: int) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-        asked, blocks = _with_permutations(queries, self.pivots, length)
-        tasks = min(2 * blocks * self.shards, 8 * int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        asked = asked.select("*", one_of(blocks).alias("block"), all_of(self.shards).alias("shard"))
-        indexed = self.entries.select("*", all_of(blocks).alias("block"), one_of(self.shards).alias("shard"))
-        meeting = ["block", "shard"]
-        asked, indexed = (rows.repartition(tasks, *meeting).groupBy(*meeting) for rows in (asked, indexed))
-        return asked.cogroup(indexed).applyInArrow(search_shard, _HITS_SQL)
+        """At least the k best rows found for each query of this length. One whose files hold fewer meets all rows."""
+        queries, entries = queries.where(F.size("vector") == self.pivots.shape[1]), _returnable(self.entries, k)
+        asked = _with_permutations(queries, self.pivots, self.files.query_length, self.files.visits)
+        asked = asked.withColumnsRenamed({"vec_id": "query_id", "vector": "query"})
+        if exhaustive:
+            return self._exact_hits(materialize(asked.select("query_id", "query")), entries, k)
+        asked = materialize(asked)
+        found = reduce(DataFrame.union, self._settled_hits(asked, entries, k))
+        served = found.where(f"rank = {k}").select("query_id")
+        short, count = materialize_counted(asked.join(served, "query_id", "left_anti"))
+        found = found.select("query_id", "vec_id", "distance")
+        return found.join(served, "query_id").union(self._exact_hits(short, entries, k)) if count else found
+
+    def _exact_hits(self, asked: DataFrame, entries: DataFrame, k: int) -> DataFrame:
+        one_file, kernel = F.lit(0).alias("file"), partial(_measure_all, width=self.pivots.shape[1], k=k)
+        visits, postings = asked.select(one_file, "query_id", "query"), entries.select(one_file, "vec_id", "vector")
+        return _by_file(visits, postings, kernel, _HITS)
+
+    def _settled_hits(self, asked: DataFrame, entries: DataFrame, k: int) -> Iterator[DataFrame]:
+        """The shortlist has no cap: it grows until its second half adds no more than a tenth of the k best."""
+        depth, waiting = _FIRST_OFFER * k, True
+        while waiting:
+            best = materialize_result(asked.sparkSession, partial(self._reranked, asked, entries, k, depth))
+            improving = best.where("is_deep").groupBy("query_id").count().where(f"count > {k // 10}")
+            yield best.join(improving, "query_id", "left_anti")
+            asked, waiting = materialize_counted(asked.join(improving, "query_id", "left_semi"))
+            depth *= 8
+
+    def _reranked(self, asked: DataFrame, entries: DataFrame, k: int, depth: int) -> DataFrame:
+        """Each query's k nearest among the best offers of its files, and whether each ``is_deep`` in a ranking."""
+        file = F.explode("files").alias("file")
+        visits, postings = asked.select(file, "query_id", "permutation"), entries.select(file, "vec_id", "permutation")
+        schema, listed = ", ".join(f"{name} bigint" for name in _OFFERS), _OFFERS_LISTED * depth
+        offers = _by_file(visits, postings, partial(self.files.offers, depth=depth), schema)
+        shortlist = top_rows(offers, ["query_id"], ["footrule", "vec_id"], listed, "overall")
+        is_deep = F.expr(f"min(2 * place > {depth} OR 2 * overall > {listed}) AS is_deep")
+        with short_lived_shuffles(asked.sparkSession):
+            shortlist = materialize(shortlist.groupBy("query_id", "vec_id").agg(is_deep))
+        fetched = salted_join(shortlist, entries.select("vec_id", "vector"), ["vec_id"], spread_by=["query_id"])
+        pairs = fetched.join(asked.select("query_id", "query"), "query_id")
+        measured = pairs.selectExpr("query_id", "vec_id", f"{_DISTANCE} AS distance", "is_deep")
+        return top_rows(measured, ["query_id"], ["distance", "vec_id"], k, "rank")
 
 
 @dataclass(frozen=True)
@@ -169,16 +308,11 @@ class PermutationIndex:
     spaces: list[_Space]
 
     @classmethod
-    def build(cls, vectors: DataFrame, pivots: int = 1024, length: int = 128, seed: int = 0) -> PermutationIndex:
-        """Draw at most ``pivots`` distinct vectors at random, and store each row's ``length`` nearest of them."""
-        if not 0 < length <= pivots <= 1 << 16:
-            raise ValueError("permutations need from 1 to all of at most 65,536 pivots")
-        rows, spaces = _usable(vectors), []
-        for width, population in rows.groupBy(F.size("vector")).count().collect():
-            drawn = _draw_pivots(rows, width, population, pivots, seed)
-            listed = min(length, len(drawn))
-            spaces.append(_Space(drawn, listed, *_with_permutations(rows, drawn, listed)))
-        return cls(spaces)
+    def build(cls, vectors: DataFrame, shape: IndexShape = IndexShape()) -> PermutationIndex:
+        """Draw distinct vectors at random as the pivots, and store each row's nearest of them."""
+        rows = _usable(vectors)
+        populations = rows.groupBy(F.size("vector")).count().collect()
+        return cls([_Space.build(rows, width, population, shape) for width, population in populations])
 
     def search(self, queries: DataFrame, k: int = 10, exhaustive: bool = False) -> DataFrame:
         """The nearest rows found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and the true ``distance``.
@@ -186,7 +320,9 @@ class PermutationIndex:
         Ties go to the smaller id, and rows with the query's own id are left out. A repeated query is asked once, and
         different vectors under one id share a ranking. With ``exhaustive``, all distances are measured.
         """
-        asked, none = _usable(queries).distinct(), empty_table(queries.sparkSession, _HITS_SQL)
+        if k < 1:
+            raise ValueError("at least one neighbour must be wanted")
+        asked, none = _usable(queries).distinct(), empty_table(queries.sparkSession, _HITS)
         hits = reduce(DataFrame.union, (space.hits(asked, k, exhaustive) for space in self.spaces), none)
         best = top_rows(hits, ["query_id"], ["distance", "vec_id"], k, "rank")
         return best.select("query_id", "rank", "vec_id", "distance")

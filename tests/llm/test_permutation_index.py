@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lurelens.llm.permutation_index import InvertedFiles, PermutationIndex
+from lurelens.llm import permutation_index
+from lurelens.llm.permutation_index import IndexShape, InvertedFiles, PermutationIndex, footrules
 from lurelens.sources.tables import literal_table
 from tests.support import tuples
 
@@ -23,7 +25,7 @@ def test_inverted_files_give_the_footrule_of_truncated_lists():
         return np.array([[*order, pivot].index(pivot) for pivot in range(20)])
 
     expected = [abs(positions(query) - positions(other)).sum() for other in others]
-    assert list(InvertedFiles(np.array(others), 20).footrule(query)) == expected
+    assert list(footrules(np.array(others), query[None], 20).ravel()) == expected
 
 
 def test_recall_on_vectors_without_structure_beside_a_crowd_of_copies(any_session):
@@ -60,3 +62,49 @@ def test_empty_tables(spark):
     none, some = vectors(spark, []), vectors(spark, [(1, [1.0]), (2, [2.0])])
     assert PermutationIndex.build(none).search(some).collect() == []
     assert PermutationIndex.build(some).search(none).collect() == []
+
+
+def test_a_row_is_offered_once_to_each_query_that_visits_any_of_its_files():
+    random, files = np.random.default_rng(2), InvertedFiles(pivots=30, length=8, postings=3, visits=10)
+    rows, queries = ([random.permutation(30)[:length].astype(np.uint16) for _ in range(300)] for length in (8, 10))
+
+    def filed(lists: list[np.ndarray], first: int, file: int, name: str) -> pa.Table:
+        ids = [number for number, own in enumerate(lists) if file in own[:first]]
+        return pa.table({"file": [file] * len(ids), name: ids, "permutation": [lists[own].tobytes() for own in ids]})
+
+    offers = pa.concat_tables(
+        files.offers(filed(queries, 10, file, "query_id"), filed(rows, 3, file, "vec_id"), 300) for file in range(30)
+    )
+    expected = [
+        (query, row)
+        for query, visited in enumerate(map(set, queries))
+        for row, listed in enumerate(rows)
+        if query != row and not visited.isdisjoint(listed[:3])
+    ]
+    assert sorted(zip(offers["query_id"].to_pylist(), offers["vec_id"].to_pylist())) == expected
+
+
+def test_postings_travel_without_vectors_and_once_however_many_queries_there_are(spark, monkeypatch):
+    random, moved, by_file = np.random.default_rng(3), [], permutation_index._by_file
+    matrix = random.normal(size=(40, 16)).repeat(50, axis=0) + 0.1 * random.normal(size=(2000, 16))
+    session = spark.newSession()
+    session.conf.set(permutation_index.SHARD_VECTORS.setting, 400)
+
+    def counted(visits, postings, kernel, schema):
+        sizes = by_file(visits, postings, lambda *sides: pa.table({"n": [sum(map(len, sides))]}), "n bigint")
+        moved.append((postings.columns, sizes.groupBy().sum().first()[0]))
+        return by_file(visits, postings, kernel, schema)
+
+    monkeypatch.setattr(permutation_index, "_by_file", counted)
+    table = vectors(session, enumerate(matrix.tolist()))
+    index = PermutationIndex.build(table, IndexShape(pivots=256, length=32, postings=3))
+    assert index.recall(table, k=3) >= 0.95
+    (columns, by_pivot), visits = moved[1], index.spaces[0].files.visits
+    assert "vector" not in columns and visits <= 8 and by_pivot == len(matrix) * (3 + visits)
+
+
+def test_a_query_whose_files_hold_too_few_rows_meets_all(spark):
+    table = vectors(spark, [(number, [1.0 + number]) for number in range(60)])
+    index = PermutationIndex.build(table, IndexShape(length=4, postings=1, coverage=0.01))
+    found = index.search(table.where("vec_id = 0"), k=40)
+    assert tuples(found, "rank", "vec_id") == [(number, number) for number in range(1, 41)]
