@@ -4,6 +4,6 @@ Documents are rows with an integer ``doc_id`` and a ``text``. Unless an operator
 as empty, ids may be null or repeated, other columns are ignored whatever their names, and a table without rows
 gives a result without rows. Nothing else in the library depends on this package.
 
-Texts are worked on about a megabyte at a time. Only the ranked search cuts a longer text into stretches; the other
-operators take it whole, and need up to about 35 times its size in a Python worker.
+Texts are worked on about a megabyte at a time. A longer one is read in overlapping parts, with the results of the
+whole, so a Python worker holds little more than a few copies of it. The Jaccard join also holds its set of shingles.
 """

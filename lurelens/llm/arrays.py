@@ -44,10 +44,17 @@ def sum_rows(owner: np.ndarray, rows: np.ndarray, owners: int) -> np.ndarray:
     return np.column_stack([np.bincount(owner, column, owners) for column in rows.T]).astype(rows.dtype)
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. To save memory, the given array is sorted in place."""
+    values.sort()
+    is_first = np.ones(len(values), bool)
+    is_first[1:] = values[1:] != values[:-1]
+    return values[is_first]
+
+
 def distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of two arrays of 31-bit numbers, in order."""
-    pairs = np.sort(left << 32 | right)
-    pairs = pairs[run_offsets(pairs)[:-1]]
+    pairs = sorted_distinct(left << 32 | right)
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 

@@ -27,7 +27,8 @@ from lurelens.llm.batches import broadcast_model, lists_by_owner, per_text, reco
 from lurelens.llm.documents import pack, text_digest, unpack
 from lurelens.llm.hash_filter import HashFilter
 from lurelens.llm.simhash import HammingIndex, window_fingerprints
-from lurelens.llm.words import Words
+from lurelens.llm.stretches import Reading, Stretch
+from lurelens.llm.words import ALPHANUMERIC, Words, fold
 from lurelens.operators.lookup import look_up, salted_join
 from lurelens.sources.scratch import materialize, materialize_counted, materialize_measured
 from lurelens.sources.tables import empty_table
@@ -54,6 +55,11 @@ class MatchRule:
     min_item_words: int = 1
 
 
+def _reading(sizes: Sequence[int]) -> Reading:
+    """Every window of any of these sizes lies whole in some part of a long text."""
+    return Reading(ALPHANUMERIC, overlap=max(sizes), prepare=fold)
+
+
 def _dense_windows(words: Words, is_known: np.ndarray, sizes: Sequence[int], rule: MatchRule) -> Iterator[np.ndarray]:
     """Batches of rows of start, end and item size, in the order of their starts. A short text is one window.
 
@@ -125,16 +131,21 @@ class BenchmarkSlice:
         weight = np.bincount(window, shared * self.weights[code], len(starts))
         return np.round(weight / (self.item_weights[items] + beyond), 12)
 
-    def search(self, texts: pa.Array) -> pa.Array:
-        """For each text, the most similar window of every item that it holds; the first such window if they tie."""
-        words = Words.folded(texts)
+    def _verified(self, stretch: Stretch) -> Iterator[tuple]:
+        """The text, item, similarity, first word and end word of every window that is similar enough, in order."""
+        words = stretch.words
         codes = self.known.get_indexer(words.runs(self.rule.shingle_words))
-        best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
         for starts, ends, items in self._candidates(words, codes):
             similarities, text = self._similarities(codes, starts, ends, items), words.text_of(starts)
-            columns = (text, items, similarities, starts - words.offsets[text], ends - words.offsets[text])
-            verified = similarities >= self.rule.min_similarity
-            for number, item, similarity, *window in zip(*(column[verified].tolist() for column in columns)):
+            shift, verified = stretch.first_word - words.offsets[text], similarities >= self.rule.min_similarity
+            columns = (stretch.first_text + text, items, similarities, starts + shift, ends + shift)
+            yield from zip(*(column[verified].tolist() for column in columns))
+
+    def search(self, texts: pa.Array) -> pa.Array:
+        """For each text, the most similar window of every item that it holds; the first such window if they tie."""
+        best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
+        for stretch in _reading(self.distinct_sizes).stretches(texts):
+            for number, item, similarity, *window in self._verified(stretch):
                 if item not in best[number] or similarity > best[number][item][1]:
                     best[number][item] = (self.item_ids[item], similarity, *window)
         return pa.array([list(found.values()) for found in best], pa.list_(_MATCH))
@@ -175,11 +186,12 @@ def _suspect_texts(docs: DataFrame, items: DataFrame, sizes: Sequence[int], rule
     by_shingle = {length: list(own) for length, own in groupby(sorted(sizes), partial(min, rule.shingle_words))}
 
     def is_suspect(texts: pa.Array) -> pa.Array:
-        words, suspect = Words.folded(texts), np.zeros(len(texts), bool)
-        for length, own in by_shingle.items():
-            is_known = known.value.may_hold(words.runs(length))
-            for windows in _dense_windows(words, is_known, own, replace(rule, shingle_words=length)):
-                suspect[words.text_of(windows[:, 0])] = True
+        suspect = np.zeros(len(texts), bool)
+        for stretch in _reading(sizes).stretches(texts):
+            for length, own in by_shingle.items():
+                is_known = known.value.may_hold(stretch.words.runs(length))
+                for windows in _dense_windows(stretch.words, is_known, own, replace(rule, shingle_words=length)):
+                    suspect[stretch.first_text + stretch.words.text_of(windows[:, 0])] = True
         return pa.array(suspect)
 
     return materialize(docs.select("text").where(per_text(is_suspect, "boolean")).distinct())

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurelens.limits import Limit
-from lurelens.llm.arrays import chain, enumerate_lists, offsets_of, run_offsets
+from lurelens.llm.arrays import chain, enumerate_lists, offsets_of, run_offsets, sorted_distinct
 from lurelens.llm.batches import per_text, piece_bounds, records
 from lurelens.llm.bloom import count_at, filter_blocks, probe_levels
 from lurelens.llm.exchange import (
@@ -33,7 +34,7 @@ from lurelens.llm.exchange import (
     short_lived_shuffles,
     unpacked,
 )
-from lurelens.llm.words import Words
+from lurelens.llm.stretches import Reading, Stretch
 from lurelens.sources.scratch import materialize_measured
 
 # Bytes of a model that may be broadcast; every Python worker holds a copy.
@@ -54,17 +55,18 @@ def _upper_half(shard: np.ndarray, shards: int) -> np.ndarray:
 
 
 class _Ngrams:
-    """The n-grams that end at each token of some texts.
+    """The n-grams that end at each token of a stretch, and whether the token ``is_own`` or only context there.
 
     Keys of single tokens are odd and have 64 bits, since their counts are also kept exactly. All others are even, and
     their upper half only names their shard; two of them collide far more rarely than the filter errs.
     """
 
-    def __init__(self, texts: pa.Array, order: int, shards: int) -> None:
-        words = Words.of(texts)
+    def __init__(self, stretch: Stretch, order: int, shards: int) -> None:
+        words = stretch.words
         tokens = np.insert(words.hashes | 1, words.offsets[1:], _END)
-        self.lengths = words.counts + 1
-        self.text, index = enumerate_lists(self.lengths)
+        text, index = enumerate_lists(words.counts + 1)
+        self.text, self.is_own = stretch.first_text + text, np.zeros(len(tokens), bool)
+        self.is_own[stretch.own(order - 1)] = True
         self.fits = [index >= size - 2 for size in range(1, order + 1)]
         grams = [tokens]
         while len(grams) < order:
@@ -72,9 +74,14 @@ class _Ngrams:
         grams[1:] = (_upper_half(shard_of(keys, shards), shards) << 32 | keys & 0xFFFFFFFE for keys in grams[1:])
         self.keys = np.concatenate([keys[fits] for keys, fits in zip(grams, self.fits)])
 
+    @classmethod
+    def of(cls, texts: pa.Array, order: int, shards: int) -> Iterator[_Ngrams]:
+        return map(partial(cls, order=order, shards=shards), Reading(overlap=order - 1).stretches(texts))
+
     def counted(self) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted distinct keys, and how often each occurs."""
-        keys = np.sort(self.keys)
+        """The sorted distinct keys that end at own tokens, and how often each does."""
+        keys = self.keys[np.concatenate([self.is_own[fits] for fits in self.fits])]
+        keys.sort()
         offsets = run_offsets(keys)
         return keys[offsets[:-1]], np.diff(offsets)
 
@@ -145,8 +152,16 @@ class Smoothing:
     vocabulary: int
 
     def scores(self, texts: pa.Array, shards: int, answer: Callable[[np.ndarray], np.ndarray]) -> pa.StructArray:
-        """Score texts, given a function that answers for their sorted distinct keys."""
-        grams = _Ngrams(texts, self.order, shards)
+        """Score texts, given a function that answers for the sorted distinct keys of each stretch in turn."""
+        totals = np.zeros((4, len(texts)))
+        for grams in _Ngrams.of(texts, self.order, shards):
+            terms = (1, *self._token_scores(grams, answer))
+            totals += [np.bincount(grams.text, grams.is_own * term, len(texts)) for term in terms]
+        n_tokens, n_known = totals[:2].astype(np.int64)
+        return records(n_tokens=n_tokens, n_known=n_known, unigram_score=totals[2], score=totals[3])
+
+    def _token_scores(self, grams: _Ngrams, answer: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, ...]:
+        """Whether each token is known, and its log10 probability by exact unigrams and by the model."""
         keys, codes = np.unique(grams.keys, return_inverse=True)
         answers = answer(keys)
         codes = np.split(codes, np.cumsum([fits.sum() for fits in grams.fits]))
@@ -164,12 +179,7 @@ class Smoothing:
             probability = np.where(context > 0, blended, probability)
 
         exact = answers["count"][codes[0]]
-        return records(
-            n_tokens=grams.lengths,
-            n_known=np.bincount(grams.text, exact > 0).astype(np.int64),
-            unigram_score=np.bincount(grams.text, np.log10((exact + 1) / slots)),
-            score=np.bincount(grams.text, np.log10(probability)),
-        )
+        return exact > 0, np.log10((exact + 1) / slots), np.log10(probability)
 
 
 def _merge_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,8 +212,8 @@ class NgramModel:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for piece in piece_bounds(batch["text"], chunk_bytes):
-                    keys, counts = _Ngrams(batch["text"][piece], order, shards).counted()
-                    yield from _sent(keys, shards, counts=counts.astype(np.uint32)).to_batches()
+                    for keys, counts in map(_Ngrams.counted, _Ngrams.of(batch["text"][piece], order, shards)):
+                        yield from _sent(keys, shards, counts=counts.astype(np.uint32)).to_batches()
 
         parts = docs.select("text").mapInArrow(count, f"chunk int, shard int, counts binary, {_HALVES}")
         table = parts.groupBy("shard").applyInArrow(lambda own: _build_shard(own, shards, bits_per_entry), _SHARDS)
@@ -232,25 +242,30 @@ class NgramModel:
         shards, smoothing = self.shards, self.smoothing
 
         def ask(chunk: pa.Table) -> pa.Table:
-            keys, _ = _Ngrams(chunk["text"], smoothing.order, shards).counted()
-            return _sent(keys, shards, chunk["chunk"][0].as_py())
+            requests = []
+            for stretch, grams in enumerate(_Ngrams.of(chunk["text"], smoothing.order, shards)):
+                sent = _sent(sorted_distinct(grams.keys), shards, chunk["chunk"][0].as_py())
+                requests.append(sent.append_column("stretch", [np.full(len(sent), stretch, np.int32)]))
+            return pa.concat_tables(requests)
 
         def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
             alone = _load_shards([row | {"shard": 0} for row in shard.to_pylist()], shards=1)
             answers = packed_like(_answer(alone, _received(requests, shards)), requests["lowers"], np.uint32)
-            return requests.select(["chunk", "shard"]).append_column("answers", answers)
+            return requests.select(["chunk", "stretch", "shard"]).append_column("answers", answers)
 
         def score(chunk: pa.Table, replies: pa.Table) -> pa.Table:
-            answers = unpacked(replies.sort_by("shard")["answers"], _ANSWER)
-            scores = smoothing.scores(chunk["text"], shards, lambda _: answers)
+            replies = replies.sort_by([("stretch", "ascending"), ("shard", "ascending")])
+            bounds = pairwise(run_offsets(replies["stretch"].to_numpy()).tolist())
+            turns = (replies["answers"][start:end] for start, end in bounds)
+            scores = smoothing.scores(chunk["text"], shards, lambda _: unpacked(next(turns), _ANSWER))
             return chunk.select(["doc_id", "copies"]).append_column("scores", scores)
 
         # Both passes read the one shuffle of the texts, before which repeated rows are merged in each task.
         chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_chunks_of(docs))).cast("int")
         merged = docs.mapInArrow(_merge_repeats, f"doc_id {docs.dtypes[0][1]}, text string, copies bigint")
         chunks = merged.withColumn("chunk", chunk).repartition("chunk").groupBy("chunk")
-        requests = chunks.applyInArrow(ask, f"chunk int, shard int, {_HALVES}").groupBy("shard")
+        requests = chunks.applyInArrow(ask, f"chunk int, shard int, {_HALVES}, stretch int").groupBy("shard")
         replies = requests.cogroup(self.table.groupBy("shard"))
-        replies = replies.applyInArrow(answer, "chunk int, shard int, answers binary").groupBy("chunk")
+        replies = replies.applyInArrow(answer, "chunk int, stretch int, shard int, answers binary").groupBy("chunk")
         schema = f"doc_id {docs.dtypes[0][1]}, copies bigint, scores {_SCORES_SQL}"
         return chunks.cogroup(replies).applyInArrow(score, schema).selectExpr("*", "explode(sequence(1, copies))")

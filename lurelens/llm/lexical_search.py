@@ -22,7 +22,8 @@ from lurelens.llm.arrays import enumerate_lists, run_offsets
 from lurelens.llm.batches import broadcast_model, lists_by_owner, per_text, records
 from lurelens.llm.hash_filter import HashFilter
 from lurelens.llm.shared_terms import SharingDag
-from lurelens.llm.words import ALPHANUMERIC, Words
+from lurelens.llm.stretches import Reading
+from lurelens.llm.words import ALPHANUMERIC
 from lurelens.operators.lookup import look_up
 from lurelens.operators.relational import top_rows
 from lurelens.sources.scratch import materialize, materialize_counted, materialize_measured
@@ -74,9 +75,9 @@ def _counted(text: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> tuple[n
 def _postings(texts: pa.Array, wanted: HashFilter | None = None) -> pa.Array:
     """Each text's number of terms, and how often it holds each of those that may be ``wanted``."""
     lengths, found = np.zeros(len(texts), np.int64), []
-    for owner, words in Words.in_stretches(texts, ALPHANUMERIC):
-        np.add.at(lengths, owner, words.counts)
-        text, terms = np.repeat(owner, words.counts), words.hashes.view(np.int64)
+    for stretch in Reading(ALPHANUMERIC).stretches(texts):
+        lengths[stretch.texts] += stretch.own_counts
+        text, terms = np.repeat(stretch.texts, stretch.own_counts), stretch.words.hashes.view(np.int64)
         if wanted is not None:
             passes = np.flatnonzero(wanted.may_hold(terms))
             text, terms = text[passes], terms[passes]

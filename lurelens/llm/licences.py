@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lurelens.llm.arrays import distinct_pairs, equal_entries
 from lurelens.llm.batches import lists_by_owner, per_text, records
+from lurelens.llm.stretches import Reading, Stretch
 from lurelens.llm.words import ALPHANUMERIC, Words
 
 # How many of a notice's words are indexed.
@@ -92,6 +93,7 @@ class _NoticeIndex:
     def __init__(self, notices: Sequence[Notice], templates: Sequence[_Template], idf: pd.Series) -> None:
         self.labels = pa.array([notice.label for notice in notices])
         self.templates = templates
+        self.reach = max(len(template.words) for template in templates) + _SLACK
         self.weights = [idf.loc[template.words].to_numpy() for template in templates]
         postings = []
         for number, (template, weights) in enumerate(zip(templates, self.weights)):
@@ -111,33 +113,40 @@ class _NoticeIndex:
         agreed = votes == np.bincount(self.posted_notice)[notices]
         return places[agreed], notices[agreed]
 
-    def scan(self, texts: pa.Array, min_score: float) -> pa.Array:
-        words = Words.of(texts, ALPHANUMERIC)
+    def _matches(self, stretch: Stretch, min_score: float) -> tuple[np.ndarray, ...]:
+        """The text, word, notice and score of each match that a stretch answers for."""
+        words, own = stretch.words, range(len(stretch.words.hashes))[stretch.own(self.reach)]
         places, notices = self._candidates(words)
         scores = np.zeros(len(places))
         for number in np.unique(notices):
             candidates = np.flatnonzero(notices == number)
             for some in np.array_split(candidates, len(candidates) // _PLACES_AT_ONCE + 1):
                 scores[some] = self.templates[number].verify(words, places[some], self.weights[number])
-        places, notices, scores = (values[(scores > 0) & (scores >= min_score)] for values in (places, notices, scores))
-        text = words.text_of(places)
-        matches = records(
-            word=places - words.offsets[text],
-            notice=notices.astype(np.int32),
-            label=self.labels.take(notices),
-            score=scores,
-        )
-        return records(n_words=words.counts, matches=lists_by_owner(text, len(texts), matches))
+        kept = (scores > 0) & (scores >= min_score) & (places >= own.start) & (places < own.stop)
+        text = words.text_of(places[kept])
+        word = stretch.first_word + places[kept] - words.offsets[text]
+        return stretch.first_text + text, word, notices[kept], scores[kept]
+
+    def scan(self, texts: pa.Array, min_score: float) -> pa.Array:
+        counts, found = np.zeros(len(texts), np.int64), []
+        for stretch in Reading(ALPHANUMERIC, overlap=2 * self.reach).stretches(texts):
+            counts[stretch.texts] += stretch.own_counts
+            found.append(self._matches(stretch, min_score))
+        text, word, notices, scores = map(np.concatenate, zip(*found))
+        matches = records(word=word, notice=notices.astype(np.int32), label=self.labels.take(notices), score=scores)
+        return records(n_words=counts, matches=lists_by_owner(text, len(texts), matches))
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: pd.Index) -> pd.Series:
     """The smoothed inverse document frequency of each word of the vocabulary, over all documents."""
 
     def known_words(texts: pa.Array) -> pa.Array:
-        words = Words.of(texts, ALPHANUMERIC)
-        codes = vocabulary.get_indexer(words.hashes)
-        hits = np.flatnonzero(codes >= 0)
-        text, code = distinct_pairs(words.text_of(hits), codes[hits])
+        found = []
+        for stretch in Reading(ALPHANUMERIC).stretches(texts):
+            codes = vocabulary.get_indexer(stretch.words.hashes)
+            hits = np.flatnonzero(codes >= 0)
+            found.append(distinct_pairs(stretch.first_text + stretch.words.text_of(hits), codes[hits]))
+        text, code = distinct_pairs(*map(np.concatenate, zip(*found)))
         return lists_by_owner(text, len(texts), pa.array(code))
 
     # One more code, which every document has, counts the documents.
@@ -153,7 +162,8 @@ def scan_licences(docs: DataFrame, notices: Sequence[Notice] | None = None, min_
 
     A match has the ``word``, from 0, at which the first key phrase starts, the ``notice``'s index in the list, its
     ``label`` and a ``score`` up to 1. Matches are ordered by word, then by notice. Words are runs of letters, digits
-    and non-ASCII characters, with A-Z lower-cased. Null and empty texts have no words and no matches.
+    and non-ASCII characters, with A-Z lower-cased. Null and empty texts have no words and no matches. Other columns
+    are ignored whatever their names, and no documents give no rows.
     """
     notices = notices or common_notices()
     templates = [_Template.of(notice) for notice in notices]

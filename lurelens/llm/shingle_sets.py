@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurelens.llm.arrays import distinct_pairs, enumerate_lists, offsets_of
+from lurelens.llm.arrays import distinct_pairs, enumerate_lists, offsets_of, sorted_distinct
 from lurelens.llm.batches import lists_by_owner, piece_bounds
 from lurelens.llm.documents import text_digest
 from lurelens.llm.exchange import by_shard, packed, packed_like, unpacked
-from lurelens.llm.words import Words
+from lurelens.llm.stretches import Reading
 
 _SETS_SCHEMA = (
     "digest binary, vertex bigint, n_shingles bigint, tokens binary, probes array<bigint>, family bigint, "
@@ -67,9 +67,18 @@ def _unique_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _incidence(chunk: pa.Table, rule: LinkRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A chunk's sorted distinct shingles, and the distinct pairs of a text and the index of a shingle."""
-    text, shingles = Words.of(chunk["text"]).shingles(rule.shingle_words)
-    tokens, codes = np.unique(shingles, return_inverse=True)
-    return tokens, *distinct_pairs(text, codes)
+    parts = []
+    for stretch in Reading(overlap=rule.shingle_words).stretches(chunk["text"]):
+        text, shingles = stretch.words.shingles(rule.shingle_words)
+        tokens, codes = np.unique(shingles, return_inverse=True)
+        parts.append((tokens, *distinct_pairs(stretch.first_text + text, codes)))
+    if len(parts) == 1:
+        return parts[0]
+    tokens = sorted_distinct(np.concatenate([own for own, _, _ in parts]))
+    for number, (own, text, codes) in enumerate(parts):
+        parts[number] = text << 32 | np.searchsorted(tokens, own)[codes]
+    pairs = sorted_distinct(np.concatenate(parts))
+    return tokens, pairs >> 32, pairs & _LOW_HALF
 
 
 def _frequency_classes(requests: pa.Table) -> pa.Table:

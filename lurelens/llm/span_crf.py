@@ -9,7 +9,7 @@ chosen together.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 
 from lurelens.llm.adam import Adam, Parameters
-from lurelens.llm.span_features import MAX_TOKENS, Tokens
+from lurelens.llm.span_features import MAX_TOKENS, Tokens, token_stretches
 
 # Row and column of the transitions that stand for a token outside any entity; kind k has number k + 1 there.
 _OUTSIDE = 0
@@ -153,20 +153,29 @@ class SpanModel:
     def _codes(self, features: np.ndarray) -> np.ndarray:
         return self.features.get_indexer(features.ravel()).reshape(features.shape) % (len(self.features) + 1)
 
-    def spans(self, texts: Sequence[str]) -> list[list[Span]]:
-        """The entities of each text's best segmentation, from left to right."""
-        tokens, entities, transitions = Tokens(texts), [], self.parameters["transitions"]
+    def _entities(self, texts: Sequence[str]) -> Iterator[tuple]:
+        """The segments worth a try: start, end, label and score, and then their text and code points in it."""
+        done, transitions = 0, self.parameters["transitions"]
         # Below this score an entity loses to leaving its tokens outside, whatever its neighbours are.
         entering, leaving = transitions - transitions[:, [_OUTSIDE]], transitions - transitions[_OUTSIDE]
         hopeless = -entering.max(axis=0) - leaving.max(axis=1)
-        for some in tokens.candidates():
-            scores = self.parameters["weights"][self._codes(some.features)].sum(axis=1)
-            row, kind = np.nonzero(scores > hopeless[1:])
-            columns = (some.starts[row], some.ends[row], kind + 1, scores[row, kind])
-            entities += zip(*(column.tolist() for column in columns))
+        for stretch in token_stretches(texts):
+            shift = done - stretch.own.start
+            for some in stretch.tokens.candidates():
+                scores = self.parameters["weights"][self._codes(some.features)].sum(axis=1)
+                is_own = (some.starts >= stretch.own.start) & (some.starts < stretch.own.stop)
+                row, kind = np.nonzero((scores > hopeless[1:]) & is_own[:, None])
+                starts, ends = some.starts[row], some.ends[row]
+                columns = (starts + shift, ends + shift, kind + 1, scores[row, kind], *stretch.places(starts, ends))
+                yield from zip(*(column.tolist() for column in columns))
+            done += len(stretch.own)
+
+    def spans(self, texts: Sequence[str]) -> list[list[Span]]:
+        """The entities of each text's best segmentation, from left to right."""
+        entities = list(self._entities(texts))
+        places = {entity[:2]: entity[4:] for entity in entities}
         found: list[list[Span]] = [[] for _ in texts]
-        for first, after, label in best_segmentation(entities, transitions):
-            text = np.searchsorted(tokens.text_starts, tokens.starts[first], "right") - 1
-            start, end = np.array([tokens.starts[first], tokens.ends[after - 1]]) - tokens.text_starts[text]
-            found[text].append(Span(self.kinds[label - 1], int(start), int(end)))
+        for first, after, label in best_segmentation([own[:4] for own in entities], self.parameters["transitions"]):
+            text, start, end = places[first, after]
+            found[text].append(Span(self.kinds[label - 1], start, end))
         return found

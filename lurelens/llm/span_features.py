@@ -13,7 +13,9 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 
+from lurelens.llm import batches
 from lurelens.llm.arrays import chain, hash_spans, offsets_of
+from lurelens.llm.stretches import long_texts_apart
 from lurelens.llm.words import Words
 
 MAX_TOKENS = 18
@@ -29,6 +31,10 @@ _STARTS_AT_ONCE = 4096
 # Stands around every text, so that no feature sees a neighbouring one.
 _MARGIN = "\n" * 8
 
+# How many tokens before a segment's first, and from that one on, suffice for all its features.
+_SEEN_BEFORE = 4
+_SEEN_ONWARD = MAX_TOKENS + 3
+
 
 def _class_of(character: str) -> int:
     if character.isspace():
@@ -162,3 +168,47 @@ class Tokens:
         ]
         templates = (np.full(len(first), number + 1) for number in range(len(conjunctions)))
         return np.column_stack([reduce(chain, parts, template) for parts, template in zip(conjunctions, templates)])
+
+
+@dataclass(frozen=True)
+class TokenStretch:
+    """The tokens of whole texts from the number ``first_text`` on, or of a part of that text from its ``first_point``.
+
+    It answers for the segments that start at its ``own`` tokens, which follow those of the stretch before it.
+    """
+
+    tokens: Tokens
+    own: range
+    first_text: int
+    first_point: int = 0
+
+    def places(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text of each segment, and the code points at which it starts and ends there."""
+        text = np.searchsorted(self.tokens.text_starts, self.tokens.starts[starts], "right") - 1
+        shift = self.first_point - self.tokens.text_starts[text]
+        return self.first_text + text, self.tokens.starts[starts] + shift, self.tokens.ends[ends - 1] + shift
+
+
+def _parts(text: str, number: int) -> Iterator[TokenStretch]:
+    start, size, first = 0, batches.PIECE_BYTES, len(_MARGIN)
+    while start + size < len(text):
+        tokens = Tokens([text[start : start + size]])
+        stop = len(tokens.starts) - len(_MARGIN) - _SEEN_ONWARD
+        if stop - _SEEN_BEFORE <= len(_MARGIN):
+            size *= 2
+            continue
+        yield TokenStretch(tokens, range(first, stop), number, start)
+        start += int(tokens.starts[stop - _SEEN_BEFORE]) - len(_MARGIN)
+        size, first = batches.PIECE_BYTES, len(_MARGIN) + _SEEN_BEFORE
+    tokens = Tokens([text[start:]])
+    yield TokenStretch(tokens, range(first, len(tokens.starts)), number, start)
+
+
+def token_stretches(texts: Sequence[str]) -> Iterator[TokenStretch]:
+    """Short texts together, and a long one in overlapping parts in which every segment has its usual features."""
+    for some, is_long in long_texts_apart(np.array([len(text) for text in texts])):
+        if is_long:
+            yield from _parts(texts[some.start], some.start)
+        else:
+            tokens = Tokens(texts[some])
+            yield TokenStretch(tokens, range(len(tokens.starts)), some.start)

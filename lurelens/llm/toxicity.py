@@ -22,13 +22,18 @@ from lurelens.llm.adam import Adam, Parameters
 from lurelens.llm.arrays import enumerate_lists, run_offsets, sum_rows
 from lurelens.llm.batches import per_text
 from lurelens.llm.recurrent import Pass, initial_parameters, sigmoid
+from lurelens.llm.stretches import Reading
 from lurelens.llm.word_inputs import Spelled
+from lurelens.llm.words import ALPHANUMERIC, fold
 from lurelens.sources.scratch import materialize
 
 _WINDOW_WORDS = 32
 _STRIDE = 24
 _WINDOWS_AT_ONCE = 1024
 
+# Each part of a long text begins with a window, and has a word that no window of the part before it holds.
+_READING = Reading(ALPHANUMERIC, overlap=_WINDOW_WORDS - _STRIDE + 1, stride=_STRIDE, prepare=fold)
+
 # The embeddings' shrinkage is applied for this many steps at once.
 _SHRINKING_STEPS = 20
 
@@ -145,9 +150,14 @@ class ToxicityModel:
         return {name: sum(part[name] for part in parts) for name in self.parameters}, at_embeddings
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        spelled = Spelled.of(texts).known_to(self.vocabularies)
-        owner, windows = _windows(spelled, np.arange(len(texts)))
-        return pa.array(sigmoid(_pool(_logits(self._bind(spelled, np.arange(spelled.distinct)), windows), owner)[0]))
+        logits, owners = [], []
+        for stretch in _READING.stretches(texts):
+            spelled = Spelled.of_words(stretch.words).known_to(self.vocabularies)
+            owner, windows = _windows(spelled, np.arange(len(stretch.texts)))
+            own = slice(stretch.passed and stretch.passed // _STRIDE)
+            logits.append(_logits(self._bind(spelled, np.arange(spelled.distinct)), windows[:, own]))
+            owners.append(stretch.first_text + owner[own])
+        return pa.array(sigmoid(_pool(np.concatenate(logits), np.concatenate(owners))[0]))
 
     def score(self, text: Column | str = "text") -> Column:
         """The chance from 0 to 1 that a text is toxic. Null and empty texts score like texts of unknown words."""

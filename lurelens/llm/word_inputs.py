@@ -60,7 +60,10 @@ class Spelled:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Spelled:
-        words = Words.folded(texts)
+        return cls.of_words(Words.folded(texts))
+
+    @classmethod
+    def of_words(cls, words: Words) -> Spelled:
         codes, distinct = pd.factorize(words.hashes)
         example = np.zeros(len(distinct), np.int64)
         example[codes] = np.arange(len(codes))

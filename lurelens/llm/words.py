@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from lurelens.llm.arrays import chain, enumerate_lists, hash_spans, offsets_of
-from lurelens.llm.batches import PIECE_BYTES, per_text, piece_bounds
+from lurelens.llm.batches import per_text
 
 
 def _alphabet(separators: bytes) -> bytes:
@@ -46,12 +45,13 @@ def _locate(texts: pa.Array, alphabet: bytes) -> tuple[np.ndarray, np.ndarray, n
     return data, starts, edges[1::2] - starts, np.searchsorted(starts, text_starts)
 
 
-def _cut_between_words(text: bytes, alphabet: bytes) -> Iterator[bytes]:
-    spaced, start = text.translate(alphabet), 0
-    while (end := spaced.find(b" ", start + PIECE_BYTES)) >= 0:
-        yield text[start:end]
-        start = end
-    yield text[start:]
+def fold(texts: pa.Array) -> pa.Array:
+    """Lower-case texts, blank out wide punctuation, and space the characters of scripts that are written unspaced."""
+    texts = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
+    if _has_wide_characters(texts):
+        texts = pc.replace_substring_regex(texts, _WIDE_SEPARATORS, " ")
+        texts = pc.replace_substring_regex(texts, _UNSPACED, r" \0 ")
+    return texts
 
 
 @dataclass(frozen=True)
@@ -72,28 +72,13 @@ class Words:
         data, starts, lengths, offsets = _locate(texts, alphabet)
         return cls(data, starts, lengths, offsets, hash_spans(data, starts, lengths))
 
-    @classmethod
-    def in_stretches(cls, texts: pa.Array, alphabet: bytes = SPACED) -> Iterator[tuple[np.ndarray, Words]]:
-        """The words of about a megabyte at a time, with the number of the text that each of their parts is from."""
-        owner = np.arange(len(texts))
-        if texts.nbytes > 2 * PIECE_BYTES:
-            encoded = texts.fill_null("").cast(pa.large_binary()).to_pylist()
-            parts = [list(_cut_between_words(text, alphabet)) for text in encoded]
-            owner = np.repeat(owner, list(map(len, parts)))
-            texts = pa.array([part for own in parts for part in own], pa.large_binary())
-        return ((owner[piece], cls.of(texts[piece], alphabet)) for piece in piece_bounds(texts, 2 * PIECE_BYTES))
-
     @classmethod
     def folded(cls, texts: pa.Array) -> Words:
         """Words without punctuation and case, which survive a change of formatting.
 
         In a script that is written without spaces, each character is a word.
         """
-        texts = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
-        if _has_wide_characters(texts):
-            texts = pc.replace_substring_regex(texts, _WIDE_SEPARATORS, " ")
-            texts = pc.replace_substring_regex(texts, _UNSPACED, r" \0 ")
-        return cls.of(texts, ALPHANUMERIC)
+        return cls.of(fold(texts), ALPHANUMERIC)
 
     @property
     def counts(self) -> np.ndarray:
