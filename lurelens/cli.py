@@ -25,7 +25,7 @@ from lurelens.sources.archive import RunArchive
 from lurelens.sources.models import ModelStore
 from lurelens.sources.rules import read_cluster_map, read_rules
 from lurelens.sources.tables import is_parquet, write_table
-from lurelens.streaming.closed_windows import DEFAULT_LATENESS, ClosedWindowStream
+from lurelens.streaming.closed_windows import DEFAULT_HORIZON, DEFAULT_LATENESS, ClosedWindowStream
 from lurelens.streaming.ingest import CaptureStream, RequestStream
 from lurelens.streaming.rate_limits import BreachStream
 from lurelens.streaming.scoring import ScoringStream, TicketStream
@@ -54,6 +54,7 @@ OPTION_HELP = {
     "day": "UTC day of the runs to decide, such as 2026-02-02",
     "deployed": "model version that the cluster map was kept for",
     "lateness": f"seconds to wait for a window's stragglers (default: {DEFAULT_LATENESS})",
+    "horizon": f"seconds into the future beyond which a line is set aside (default: {DEFAULT_HORIZON})",
     "questions": "table of question_id, question and top_k",
     "cache": "folder in which the entries' embeddings are kept",
     "every": f"time between batches, or '{ONCE}' to stop after what is waiting (default: {SCORING_INTERVAL})",
@@ -244,10 +245,15 @@ def stream_windows(spark: SparkSession, logs: str, output: str, every: str = SCO
 
 
 def stream_closed(
-    spark: SparkSession, logs: str, output: str, lateness: int = DEFAULT_LATENESS, every: str = SCORING_INTERVAL
+    spark: SparkSession,
+    logs: str,
+    output: str,
+    lateness: int = DEFAULT_LATENESS,
+    horizon: int = DEFAULT_HORIZON,
+    every: str = SCORING_INTERVAL,
 ) -> None:
-    """Append each client window once when it closes, and set later lines aside."""
-    _follow(ClosedWindowStream(spark, output, int(lateness)), logs, every)
+    """Append each client window once when it closes, and set lines aside that come later or from the future."""
+    _follow(ClosedWindowStream(spark, output, int(lateness), int(horizon)), logs, every)
 
 
 def repair_windows(spark: SparkSession, output: str) -> None:
