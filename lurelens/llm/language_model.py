@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lurelens.limits import Limit
 from lurelens.llm.arrays import chain, enumerate_lists, offsets_of, run_offsets, sorted_distinct
-from lurelens.llm.batches import per_text, piece_bounds, records
+from lurelens.llm.batches import PIECE_BYTES, per_text, piece_bounds, records
 from lurelens.llm.bloom import count_at, filter_blocks, probe_levels
 from lurelens.llm.exchange import (
     CHUNK_BYTES,
@@ -44,6 +44,7 @@ _HALVES = "lowers binary, uppers binary"
 _SHARDS = "shard int, blocks binary, words binary, counts binary, tokens bigint"
 _SCORES_SQL = "struct<n_tokens bigint, n_known bigint, unigram_score double, score double>"
 _END = 1
+_TEXT_BYTES_PER_KEY = 4
 
 # What a shard knows of a key: its level in the filter, and its exact count if it is a single token.
 _ANSWER = np.dtype([("level", np.uint8), ("count", np.int64)])
@@ -78,12 +79,20 @@ class _Ngrams:
     def of(cls, texts: pa.Array, order: int, shards: int) -> Iterator[_Ngrams]:
         return map(partial(cls, order=order, shards=shards), Reading(overlap=order - 1).stretches(texts))
 
-    def counted(self) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted distinct keys that end at own tokens, and how often each does."""
-        keys = self.keys[np.concatenate([self.is_own[fits] for fits in self.fits])]
-        keys.sort()
-        offsets = run_offsets(keys)
-        return keys[offsets[:-1]], np.diff(offsets)
+    def own_keys(self) -> np.ndarray:
+        return self.keys[np.concatenate([self.is_own[fits] for fits in self.fits])]
+
+
+def _counted(stretches: Iterator[np.ndarray], at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted distinct keys and their counts, for about so many keys at a time. Of a stretch only the keys are held."""
+    held = []
+    for keys in stretches:
+        held.append(keys)
+        if sum(map(len, held)) >= at_once:
+            yield np.unique(np.concatenate(held), return_counts=True)
+            held = []
+    if held:
+        yield np.unique(np.concatenate(held), return_counts=True)
 
 
 def _sent(keys: np.ndarray, shards: int, chunk: int = 0, **values: np.ndarray) -> pa.Table:
@@ -210,10 +219,11 @@ class NgramModel:
         shards, chunk_bytes = _chunks_of(docs), CHUNK_BYTES.of(docs)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for piece in piece_bounds(batch["text"], chunk_bytes):
-                    for keys, counts in map(_Ngrams.counted, _Ngrams.of(batch["text"][piece], order, shards)):
-                        yield from _sent(keys, shards, counts=counts.astype(np.uint32)).to_batches()
+            size = min(chunk_bytes, PIECE_BYTES)
+            pieces = (batch["text"][piece] for batch in batches for piece in piece_bounds(batch["text"], size))
+            stretches = (grams.own_keys() for texts in pieces for grams in _Ngrams.of(texts, order, shards))
+            for keys, counts in _counted(stretches, chunk_bytes // _TEXT_BYTES_PER_KEY):
+                yield from _sent(keys, shards, counts=counts.astype(np.uint32)).to_batches()
 
         parts = docs.select("text").mapInArrow(count, f"chunk int, shard int, counts binary, {_HALVES}")
         table = parts.groupBy("shard").applyInArrow(lambda own: _build_shard(own, shards, bits_per_entry), _SHARDS)

@@ -120,7 +120,7 @@ def test_every_ngram_is_counted_once_and_no_shingle_is_lost(order, monkeypatch):
     def counts_and_sets() -> tuple:
         counts = Counter()
         for grams in _Ngrams.of(mixed_texts(), order, shards=3):
-            counts.update(dict(zip(*grams.counted())))
+            counts.update(grams.own_keys().tolist())
         return counts, [own.tolist() for own in _incidence(pa.table({"text": mixed_texts()}), LinkRule(order))]
 
     whole = counts_and_sets()
