@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,11 @@ def text_digest() -> Column:
     return F.substring(F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)), 1, 16).alias("digest")
 
 
+def digest_of(encoded: bytes) -> bytes:
+    """The ``text_digest`` of a text in UTF-8."""
+    return hashlib.sha256(encoded).digest()[:16]
+
+
 def pack(docs: DataFrame, *columns: Column | str) -> DataFrame:
     """Each whole row as the struct ``document``, followed by the given columns."""
     return docs.select(F.struct("*").alias("document"), *columns)

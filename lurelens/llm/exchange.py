@@ -3,17 +3,22 @@
 A corpus has far too many shingles or n-grams for each to be a row. Texts are dealt into chunks of bounded size, a
 chunk sorts and counts its distinct hashes, and what falls into the range of one shard travels as one row. There are as
 many shards as chunks, so neither grows with the corpus, and the commonest key has only one entry per chunk.
+
+The more shards there are, the less such a row holds: at a few terabytes, a single key. A large exchange therefore
+takes two hops, as in a two-dimensional all-to-all, and its rows shrink only with the square root of the corpus.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from lurelens.limits import Limit
@@ -22,6 +27,9 @@ from lurelens.llm.arrays import offsets_of, run_offsets
 # Bytes of text in a chunk, on average.
 CHUNK_BYTES = Limit("spark.lurelens.chunkBytes", 4 << 20)
 
+# Shards that every chunk may address directly. At the default, a row still holds about twenty keys.
+DIRECT_SHARDS = Limit("spark.lurelens.directShards", 32_768)
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -70,3 +78,78 @@ def by_shard(hashes: np.ndarray, shards: int, chunk: int = 0, **values: np.ndarr
     shard = shard_of(hashes[offsets[:-1]], shards)
     columns = {name: packed(array, offsets) for name, array in values.items()}
     return pa.table({"chunk": np.full(len(shard), chunk, np.int32), "shard": shard, **columns})
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way of rows with packed ``values`` from the task numbered by their ``sender`` to that of their ``receiver``.
+
+    With a ``team`` of one they travel as they are. Otherwise so many consecutive numbers form a team, and each pair of
+    teams has a relay. A sender bundles what it has for a whole team into one row, and the relay bundles what a whole
+    team has for one receiver. A relay holds about as much as one sender sends.
+    """
+
+    sender: str
+    receiver: str
+    values: tuple[str, ...]
+    team: int = 1
+
+    @classmethod
+    def to_shards(cls, docs: DataFrame, shards: int, *values: str) -> Route:
+        """From the chunks of ``docs`` to so many shards, through relays if there are too many to address directly."""
+        return cls("chunk", "shard", values, math.isqrt(shards) if shards > DIRECT_SHARDS.of(docs) else 1)
+
+    def back(self, *values: str) -> Route:
+        """The way of the answers."""
+        return Route(self.receiver, self.sender, values, self.team)
+
+    @property
+    def schema(self) -> str:
+        """The columns that ``sent`` returns."""
+        layout = [*(f"{name}_lengths" for name in self.values), "places"] if self.team > 1 else []
+        return f"{self.sender} int, {self.receiver} int, " + ", ".join(f"{n} binary" for n in (*self.values, *layout))
+
+    def sent(self, rows: pa.Table) -> pa.Table:
+        """What a sender hands to Spark. Rows for the same team should be next to each other."""
+        return self._bundled(rows, self.receiver)
+
+    def delivered(self, sent: DataFrame) -> GroupedData:
+        """One group for each receiver, from which ``received`` gets its rows."""
+
+        def relay(bundles: pa.Table) -> pa.Table:
+            return self._bundled(self._opened(bundles, self.receiver).sort_by(self.receiver), self.sender)
+
+        if self.team > 1:
+            relays = sent.selectExpr("*", f"{self.sender} div {self.team} AS team").groupBy("team", self.receiver)
+            sent = relays.applyInArrow(relay, self.schema)
+        return sent.groupBy(self.receiver)
+
+    def received(self, group: pa.Table) -> pa.Table:
+        """The rows that were sent to one receiver, in any order."""
+        return self._opened(group, self.sender)
+
+    def _bundled(self, rows: pa.Table, shared: str) -> pa.Table:
+        """One row per run in which the ``shared`` end stays in one team, whose number it then holds."""
+        if self.team == 1:
+            return rows.select([self.sender, self.receiver, *self.values])
+        ends = {name: rows[name].to_numpy() for name in (self.sender, self.receiver)}
+        ends[shared], places = np.divmod(ends[shared], self.team)
+        runs = run_offsets(ends[self.sender].astype(np.int64) << 32 | ends[self.receiver])
+        lengths = {name: pc.binary_length(rows[name]).to_numpy().astype(np.int32) for name in self.values}
+        return pa.table(
+            {name: numbers[runs[:-1]] for name, numbers in ends.items()}
+            | {name: packed(unpacked(rows[name], np.uint8), offsets_of(own)[runs]) for name, own in lengths.items()}
+            | {f"{name}_lengths": packed(own, runs) for name, own in lengths.items()}
+            | {"places": packed(places.astype(np.uint16), runs)}
+        )
+
+    def _opened(self, bundles: pa.Table, shared: str) -> pa.Table:
+        if self.team == 1:
+            return bundles
+        sizes = pc.binary_length(bundles["places"]).to_numpy() // np.dtype(np.uint16).itemsize
+        rows = {name: bundles[name].to_numpy().repeat(sizes) for name in (self.sender, self.receiver)}
+        rows[shared] = rows[shared] * self.team + unpacked(bundles["places"], np.uint16)
+        for name in self.values:
+            offsets = offsets_of(unpacked(bundles[f"{name}_lengths"], np.int32))
+            rows[name] = packed(unpacked(bundles[name], np.uint8), offsets)
+        return pa.table(rows)

@@ -17,6 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from lurelens.llm.batches import PIECE_BYTES, per_text, piece_bounds, records
 from lurelens.llm.bloom import count_at, filter_blocks, probe_levels
 from lurelens.llm.exchange import (
     CHUNK_BYTES,
+    Route,
     by_shard,
     chunk_count,
     packed,
@@ -40,7 +42,7 @@ from lurelens.sources.scratch import materialize_measured
 # Bytes of a model that may be broadcast; every Python worker holds a copy.
 BROADCAST_MODEL_BYTES = Limit("spark.lurelens.broadcastModelBytes", 192 << 20)
 
-_HALVES = "lowers binary, uppers binary"
+_HALVES = ("lowers", "uppers")
 _SHARDS = "shard int, blocks binary, words binary, counts binary, tokens bigint"
 _SCORES_SQL = "struct<n_tokens bigint, n_known bigint, unigram_score double, score double>"
 _END = 1
@@ -217,16 +219,21 @@ class NgramModel:
         if order < 1 or not 0 <= weight < 1:
             raise ValueError("the order must be positive, and the weight at least 0 and below 1")
         shards, chunk_bytes = _chunks_of(docs), CHUNK_BYTES.of(docs)
+        route = Route.to_shards(docs, shards, "counts", *_HALVES)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size = min(chunk_bytes, PIECE_BYTES)
             pieces = (batch["text"][piece] for batch in batches for piece in piece_bounds(batch["text"], size))
             stretches = (grams.own_keys() for texts in pieces for grams in _Ngrams.of(texts, order, shards))
-            for keys, counts in _counted(stretches, chunk_bytes // _TEXT_BYTES_PER_KEY):
-                yield from _sent(keys, shards, counts=counts.astype(np.uint32)).to_batches()
+            for turn, (keys, counts) in enumerate(_counted(stretches, chunk_bytes // _TEXT_BYTES_PER_KEY)):
+                # Nothing is answered, so a chunk's number only has to spread the load over the relays.
+                chunk = hash((TaskContext.get().partitionId(), turn)) % shards
+                yield from route.sent(_sent(keys, shards, chunk, counts=counts.astype(np.uint32))).to_batches()
 
-        parts = docs.select("text").mapInArrow(count, f"chunk int, shard int, counts binary, {_HALVES}")
-        table = parts.groupBy("shard").applyInArrow(lambda own: _build_shard(own, shards, bits_per_entry), _SHARDS)
+        def build(parts: pa.Table) -> pa.Table:
+            return _build_shard(route.received(parts), shards, bits_per_entry)
+
+        table = route.delivered(docs.select("text").mapInArrow(count, route.schema)).applyInArrow(build, _SHARDS)
         sizes = F.expr("sum(octet_length(blocks) + octet_length(words) + octet_length(counts))")
         measures = (sizes, F.sum("tokens"), F.sum(F.octet_length("words")))
         with short_lived_shuffles(docs.sparkSession):
@@ -250,22 +257,28 @@ class NgramModel:
 
     def _score_by_shuffle(self, docs: DataFrame) -> DataFrame:
         shards, smoothing = self.shards, self.smoothing
+        asking = Route.to_shards(docs, shards, "stretch", *_HALVES)
+        answering = asking.back("stretch", "answers")
 
         def ask(chunk: pa.Table) -> pa.Table:
             requests = []
             for stretch, grams in enumerate(_Ngrams.of(chunk["text"], smoothing.order, shards)):
                 sent = _sent(sorted_distinct(grams.keys), shards, chunk["chunk"][0].as_py())
-                requests.append(sent.append_column("stretch", [np.full(len(sent), stretch, np.int32)]))
-            return pa.concat_tables(requests)
+                stretches = packed(np.full(len(sent), stretch, np.int32), np.arange(len(sent) + 1))
+                requests.append(sent.append_column("stretch", stretches))
+            return asking.sent(pa.concat_tables(requests).sort_by("shard"))
 
-        def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
+        def answer(group: pa.Table, shard: pa.Table) -> pa.Table:
+            requests = asking.received(group)
             alone = _load_shards([row | {"shard": 0} for row in shard.to_pylist()], shards=1)
             answers = packed_like(_answer(alone, _received(requests, shards)), requests["lowers"], np.uint32)
-            return requests.select(["chunk", "stretch", "shard"]).append_column("answers", answers)
+            return answering.sent(requests.append_column("answers", answers))
 
-        def score(chunk: pa.Table, replies: pa.Table) -> pa.Table:
-            replies = replies.sort_by([("stretch", "ascending"), ("shard", "ascending")])
-            bounds = pairwise(run_offsets(replies["stretch"].to_numpy()).tolist())
+        def score(chunk: pa.Table, group: pa.Table) -> pa.Table:
+            replies = answering.received(group)
+            stretch = unpacked(replies["stretch"], np.int32)
+            replies = replies.take(np.lexsort([replies["shard"].to_numpy(), stretch]))
+            bounds = pairwise(run_offsets(np.sort(stretch)).tolist())
             turns = (replies["answers"][start:end] for start, end in bounds)
             scores = smoothing.scores(chunk["text"], shards, lambda _: unpacked(next(turns), _ANSWER))
             return chunk.select(["doc_id", "copies"]).append_column("scores", scores)
@@ -274,8 +287,7 @@ class NgramModel:
         chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_chunks_of(docs))).cast("int")
         merged = docs.mapInArrow(_merge_repeats, f"doc_id {docs.dtypes[0][1]}, text string, copies bigint")
         chunks = merged.withColumn("chunk", chunk).repartition("chunk").groupBy("chunk")
-        requests = chunks.applyInArrow(ask, f"chunk int, shard int, {_HALVES}, stretch int").groupBy("shard")
-        replies = requests.cogroup(self.table.groupBy("shard"))
-        replies = replies.applyInArrow(answer, "chunk int, stretch int, shard int, answers binary").groupBy("chunk")
+        requests = asking.delivered(chunks.applyInArrow(ask, asking.schema)).cogroup(self.table.groupBy("shard"))
+        replies = answering.delivered(requests.applyInArrow(answer, answering.schema))
         schema = f"doc_id {docs.dtypes[0][1]}, copies bigint, scores {_SCORES_SQL}"
         return chunks.cogroup(replies).applyInArrow(score, schema).selectExpr("*", "explode(sequence(1, copies))")

@@ -8,26 +8,27 @@ Kaushik, "A primitive operator for similarity joins in data cleaning", 2006).
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lurelens.llm.arrays import distinct_pairs, enumerate_lists, offsets_of, sorted_distinct
-from lurelens.llm.batches import lists_by_owner, piece_bounds
-from lurelens.llm.documents import text_digest
-from lurelens.llm.exchange import by_shard, packed, packed_like, unpacked
+from lurelens.llm.batches import PIECE_BYTES, lists_by_owner, piece_bounds
+from lurelens.llm.documents import digest_of
+from lurelens.llm.exchange import Route, by_shard, packed, packed_like, unpacked
 from lurelens.llm.stretches import Reading
 
 _SETS_SCHEMA = (
     "digest binary, vertex bigint, n_shingles bigint, tokens binary, probes array<bigint>, family bigint, "
     "typicality double"
 )
+_PIECE = pa.struct({"digest": pa.binary(), "start": pa.int32(), "piece": pa.binary()})
 _LOW_HALF = 0xFFFFFFFF
 _TEXTS_REMEMBERED = 100_000
 
@@ -51,18 +52,33 @@ class LinkRule:
         return 100 * overlap >= self.percent * (size + other_size - overlap)
 
 
-def _unique_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Leave out the texts that this task has seen lately."""
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut texts into rows of bounded size, and leave out those that this task has seen lately."""
     seen: set[bytes] = set()
     for batch in batches:
-        for piece in piece_bounds(batch["text"]):
-            texts = batch["text"][piece].fill_null("")
-            rows = {hashlib.sha256(text.as_buffer()).digest(): row for row, text in enumerate(texts)}
-            fresh = np.array([row for digest, row in rows.items() if digest not in seen], np.int64)
-            yield pa.record_batch({"text": texts.take(fresh)})
+        for some in piece_bounds(batch["text"]):
+            encoded = batch["text"][some].fill_null("").cast(pa.large_binary()).to_pylist()
+            texts = dict(zip(map(digest_of, encoded), encoded))
+            pieces = [
+                (digest, start, memoryview(text)[start : start + PIECE_BYTES])
+                for digest, text in texts.items()
+                if digest not in seen
+                for start in range(0, len(text) or 1, PIECE_BYTES)
+            ]
+            rows = pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECE))
+            yield from (rows[bounds] for bounds in piece_bounds(rows["piece"]))
             if len(seen) > _TEXTS_REMEMBERED:
                 seen.clear()
-            seen.update(rows)
+            seen.update(texts)
+
+
+def _whole_texts(pieces: pa.Table) -> pa.Table:
+    """The texts of a chunk, put together again and in the order of their digests."""
+    pieces = pieces.sort_by([("digest", "ascending"), ("start", "ascending")])
+    firsts = np.flatnonzero(pieces["start"].to_numpy() == 0)
+    offsets = np.append(firsts, len(pieces)).astype(np.int32)
+    texts = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces["piece"].combine_chunks()), b"")
+    return pieces.select(["chunk", "digest"]).take(firsts).append_column("text", texts.view(pa.string()))
 
 
 def _incidence(chunk: pa.Table, rule: LinkRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -128,19 +144,24 @@ def shingle_sets(docs: DataFrame, chunks: int, rule: LinkRule) -> DataFrame:
     A text that may link also has its shared shingles as packed ``tokens``, the rarest of them as ``probes``, a
     ``family`` that its near copies tend to have too, and a ``typicality`` that is high if few of its shingles are rare.
     """
+    asking = Route.to_shards(docs, chunks, "keys", "counts")
+    answering = asking.back("classes")
+
+    def ask(pieces: pa.Table) -> pa.Table:
+        tokens, _, code = _incidence(_whole_texts(pieces), rule)
+        keys, counts = tokens.astype(np.uint32), np.bincount(code).clip(max=255).astype(np.uint8)
+        return asking.sent(by_shard(tokens, chunks, pieces["chunk"][0].as_py(), keys=keys, counts=counts))
 
-    def requests(chunk: pa.Table) -> pa.Table:
-        tokens, _, code = _incidence(chunk, rule)
-        counts = np.bincount(code).clip(max=255).astype(np.uint8)
-        return by_shard(tokens, chunks, chunk["chunk"][0].as_py(), keys=tokens.astype(np.uint32), counts=counts)
+    def answer(requests: pa.Table) -> pa.Table:
+        return answering.sent(_frequency_classes(asking.received(requests)))
 
-    def reduced(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        return _reduced_sets(chunk, answers, rule)
+    def reduced(pieces: pa.Table, answers: pa.Table) -> pa.Table:
+        return _reduced_sets(_whole_texts(pieces), answering.received(answers), rule)
 
     # Copies are merged before and after the one shuffle of the texts, which both passes read.
-    texts = docs.select("text").mapInArrow(_unique_texts, "text string")
-    texts = texts.withColumn("chunk", F.pmod(F.hash("text"), F.lit(chunks))).repartition("chunk").distinct()
-    asked = texts.groupBy("chunk").applyInArrow(requests, "chunk int, shard int, keys binary, counts binary")
-    answered = asked.groupBy("shard").applyInArrow(_frequency_classes, "chunk int, shard int, classes binary")
-    digested = texts.select("*", text_digest()).groupBy("chunk")
-    return digested.cogroup(answered.groupBy("chunk")).applyInArrow(reduced, _SETS_SCHEMA)
+    pieces = docs.select("text").mapInArrow(_pieces, "digest binary, start int, piece binary")
+    pieces = pieces.withColumn("chunk", F.pmod(F.hash("digest"), F.lit(chunks))).repartition("chunk").distinct()
+    by_chunk = pieces.groupBy("chunk")
+    requests = asking.delivered(by_chunk.applyInArrow(ask, asking.schema))
+    answers = answering.delivered(requests.applyInArrow(answer, answering.schema))
+    return by_chunk.cogroup(answers).applyInArrow(reduced, _SETS_SCHEMA)

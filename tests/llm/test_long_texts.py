@@ -19,9 +19,10 @@ from hypothesis import strategies as st
 
 from lurelens.llm import batches
 from lurelens.llm.decontamination import BenchmarkSlice, MatchRule
+from lurelens.llm.jaccard_join import similarity_classes
 from lurelens.llm.language_model import _ANSWER, BROADCAST_MODEL_BYTES, NgramModel, Smoothing, _Ngrams
 from lurelens.llm.licences import _NoticeIndex, _Template, common_notices
-from lurelens.llm.shingle_sets import LinkRule, _incidence
+from lurelens.llm.shingle_sets import LinkRule, _incidence, _pieces, _whole_texts
 from lurelens.llm.span_crf import SpanModel
 from lurelens.llm.span_examples import invented_examples
 from lurelens.llm.stretches import Reading
@@ -141,6 +142,21 @@ def test_the_own_words_of_all_parts_are_those_of_the_whole(texts, overlap, strid
         assert own.tolist() == Words.folded(texts).hashes.tolist()
 
 
+def test_the_join_shuffles_bounded_pieces_that_make_up_each_text_once():
+    texts = ["東京" * 500_000, None, "short", "", "x" * batches.PIECE_BYTES, "東京" * 500_000]
+    pieces = pa.Table.from_batches(_pieces(iter([pa.record_batch({"text": texts})])))
+    assert max(map(len, pieces["piece"].to_pylist())) == batches.PIECE_BYTES
+    arrived = pieces.append_column("chunk", [[0] * len(pieces)])[::-1]
+    assert sorted(_whole_texts(arrived)["text"].to_pylist()) == sorted({text or "" for text in texts})
+
+
+def test_texts_of_megabytes_link_with_their_copies_and_near_copies(spark):
+    words = [f"wörd{number}" for number in range(200_000)]
+    texts = [" ".join(own) for own in (words, words[:100_000], words, words[1_000:])]
+    classes = similarity_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    assert sorted(map(tuple, classes.collect())) == [(0, 199_996, 0), (1, 99_996, 1), (2, 199_996, 0), (3, 198_996, 0)]
+
+
 def test_a_text_of_megabytes_is_scored_alike_by_broadcast_and_by_shuffle(spark):
     def scores(session):
         docs = literal_table(session, [(1, "of a river"), (2, prose(500_000, 0)), (3, None)], "doc_id int, text string")
