@@ -1,8 +1,9 @@
 """Finding and redacting personal data.
 
 The span model reads layout and context, so it also finds what has no strict form: national phone numbers, mistyped
-card numbers, IPv6 addresses, keys, passwords, and names after a title. What does have a strict form and passes its
-check is always reported, whatever the model thinks of it. Documents are never shuffled.
+card numbers, IPv6 addresses, keys, passwords, and names that begin with a frequent given name or follow a title, a
+greeting or a byline. What does have a strict form and passes its check is always reported, whatever the model thinks
+of it. Documents are never shuffled, and a table without rows gives none.
 """
 
 from __future__ import annotations

@@ -11,6 +11,7 @@ import string
 from random import Random
 
 from lurelens.llm.span_crf import Example, Span
+from lurelens.llm.span_features import GIVEN_NAMES
 
 # Layouts of entities: <...> is the marked part, # a digit, ?(a|b) either a or b, and {name} a random field.
 _ENTITIES = {
@@ -48,10 +49,17 @@ _ENTITIES = {
         "?(Mr|Mrs|Ms|Dr|Prof)?(.|) <{name}>",
         "?(Herr|Frau|Madame|Monsieur) <{name}>",
         "?(name is|Name:) <{name}>",
+        "<{given} {titled}>",
+        "<{given} ?({initial}. |{given} |{titled}-|van |von |de |de la |van der ){titled}>",
+        "?(Signed|signed|Written|written|Posted|posted|Reviewed|reviewed) by <?({given}|{titled}) {titled}>",
+        "?(Dear|Regards,|regards,|Sincerely,|Author:|Attn:) <?({given}|{titled}) {titled}>",
     ),
 }
 
-# Things with digits or cue words that are nobody's personal data.
+# Names have the most layouts and the least form, so they are drawn three times as often as each other kind.
+_DRAWN_KINDS = (*_ENTITIES, "name", "name")
+
+# Things with digits, capitals or cue words that are nobody's personal data.
 _HARMLESS = (
     "#",
     "?(##|###|#####|######|########)",
@@ -76,6 +84,9 @@ _HARMLESS = (
     "@{word}",
     "https://{word}.{word}/####/{word}",
     "?(name|token|secret|password|ms|dr) {word} {word}",
+    "?(the |in |by |of |){titled} {titled}?(|| {titled})",
+    "{stutter}",
+    "?(Saint|San|Lake|Mount|Hurricane) {given}",
 )
 
 _AFTER = ("",) * 14 + (",", ",", ".", ".", ";", "?", "!", "!!", " |", " -", "***", "###", "%%%", "&&&", "$$$", ")")
@@ -95,8 +106,16 @@ class _Inventor:
                 return self._of(string.ascii_lowercase, *range(1, 12))
             case "local":
                 return self.fill("{word}?(|.##|##|.{word}|_{word}|+{word})")
+            case "titled":
+                return self._of(string.ascii_lowercase, *range(2, 12)).title()
+            case "stutter":
+                return " ".join([self._field("titled")] * self.random.randint(2, 5))
+            case "initial":
+                return self._of(string.ascii_uppercase, 1)
+            case "given":
+                return self.random.choice(GIVEN_NAMES.split()).title()
             case "name":
-                return self.fill("{word}?(| {word})").title()
+                return self.fill("?(||{titled} |{titled} |{given} ){titled}")
             case "byte":
                 return str(self.random.randrange(256))
             case "hex4":
@@ -119,7 +138,7 @@ class _Inventor:
         for _ in range(self.random.randint(1, 7)):
             turn = self.random.random()
             if turn < 0.27:
-                kind = self.random.choice(list(_ENTITIES))
+                kind = self.random.choice(_DRAWN_KINDS)
                 before, value, after = re.split("[<>]", self.fill(self.random.choice(_ENTITIES[kind])))
                 spans.append(Span(kind, len(text + before), len(text + before + value)))
                 text += before + value + after
@@ -131,7 +150,7 @@ class _Inventor:
         return text, spans
 
 
-def invented_examples(count: int = 4000, seed: int = 0) -> list[Example]:
+def invented_examples(count: int = 5000, seed: int = 0) -> list[Example]:
     """The same examples for the same arguments."""
     inventor = _Inventor(seed)
     return [inventor.example() for _ in range(count)]

@@ -1,7 +1,8 @@
 """Candidate segments of texts, and features that describe each of them as a whole.
 
 A token is a run of letters and digits, or any other single character but a space. An entity has at most ``MAX_TOKENS``
-tokens on one line, and holds a digit or an at sign or follows a cue word. Plain prose thus has no candidates.
+tokens on one line. It holds a digit, an at sign, a given name or two capitalised words in a row, or follows a cue word,
+and at most three of its further words are neither capitalised nor have a digit. Lower-case prose has no candidates.
 """
 
 from __future__ import annotations
@@ -23,7 +24,20 @@ MAX_TOKENS = 18
 # Words after which a name or a password can follow that has no digit.
 CUE_WORDS = "mr mrs ms dr prof herr frau madame monsieur name password passwd pwd secret token"
 
+# Frequent given names of several languages, without those that are also everyday words.
+GIVEN_NAMES = """
+adam ahmed aisha alejandro alexander ali alice amanda ana andrea andreas andrew anna anne anthony antoine antonio barbara
+benjamin brian camille carlos carmen catherine charles charlotte christine christopher claire claudia daniel david diego
+dmitri edward elena elizabeth emily emma eric fatima francesco francisco george giovanni giulia hannah hans hassan helen
+henry hiroshi ibrahim isabel isabelle ivan jacques james jane javier jean jennifer jessica john jorge jose joseph joshua
+juan julia julie karen katharina kevin klaus laura linda lisa louis lucia luis lukas manuel marco margaret maria marie
+martin mary matthew michael michel michelle miguel mohammed monika nancy natalia nathalie nicolas olga oliver olivia
+omar pablo patricia paul pedro peter philippe pierre priya rachel rahul rebecca richard robert sabine samuel sandra
+sarah sergei sofia sophie stefan stephanie steven susan thomas ursula wei william wolfgang yuki
+"""
+
 _CUES = Words.of(pa.array([CUE_WORDS])).hashes
+_GIVEN_NAMES = Words.of(pa.array([GIVEN_NAMES])).hashes
 _DIGIT, _UPPER, _LOWER, _SYMBOL, _BREAK = 1, 2, 4, 8, 16
 _MOST_PLAIN_WORDS = 3
 _STARTS_AT_ONCE = 4096
@@ -73,6 +87,9 @@ class Tokens:
         self.spaced = np.append(True, self.starts[1:] != self.ends[:-1])
         self.lowered = self.points.astype(np.uint8) | 32
         self.words = hash_spans(self.lowered, np.minimum(self.starts, len(classes) - 8), self.ends - self.starts)
+        self.titled = self.capital & (self.classes == _UPPER | _LOWER)
+        self.given_name = self.titled.copy()
+        self.given_name[self.titled] = np.isin(self.words[self.titled], _GIVEN_NAMES)
 
         self.digit_places = np.flatnonzero(classes == _DIGIT)
         digits = self.points[self.digit_places].astype(np.int64) - ord("0")
@@ -100,8 +117,9 @@ class Tokens:
 
     def _anchors(self) -> np.ndarray:
         after_cue = (np.flatnonzero(np.isin(self.words, _CUES))[:, None] + np.arange(1, 4)).ravel()
-        marked = np.flatnonzero((self.classes & _DIGIT > 0) | (self.points[self.starts] == ord("@")))
-        return np.union1d(marked, after_cue)
+        marked = (self.classes & _DIGIT > 0) | (self.points[self.starts] == ord("@"))
+        like_name = self.given_name | self.titled & np.roll(self.titled, 1)
+        return np.union1d(np.flatnonzero(marked | like_name), after_cue)
 
     def candidates(self) -> Iterator[Candidates]:
         """Every segment that could be an entity, in batches of bounded size."""
@@ -128,7 +146,7 @@ class Tokens:
             symbols |= (self.classes[last] == _SYMBOL).astype(np.uint64) << self.points[self.starts[last]] % 61
             mixture |= self.classes[last]
             spaces += spaced
-            plain_words += spaced & (self.classes[last] & (_DIGIT | _SYMBOL) == 0)
+            plain_words += spaced & (self.classes[last] & (_DIGIT | _SYMBOL) == 0) & ~self.titled[last]
             above_byte |= self._above_byte(last)
 
             alive = (self.classes[last] != _BREAK) & (plain_words <= _MOST_PLAIN_WORDS)
@@ -165,6 +183,10 @@ class Tokens:
             [words[first - 1]],
             [words[first - 2]],
             [words[first - 3]],
+            [shapes, self.given_name[first]],
+            [words[first] == words[first - 1], words[first] == words[first + 1], self.titled[first]],
+            [self.given_name[first - 1], self.given_name[first], last > first],
+            [words[first - 2], words[first - 1], self.titled[first]],
         ]
         templates = (np.full(len(first), number + 1) for number in range(len(conjunctions)))
         return np.column_stack([reduce(chain, parts, template) for parts, template in zip(conjunctions, templates)])

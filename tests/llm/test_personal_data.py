@@ -96,6 +96,25 @@ def test_the_model_finds_loose_forms_and_leaves_harmless_numbers(model):
         assert [(kind, text[start:end]) for kind, start, end in spans] == re.findall(r"<(\w+) (.*?)>", expected)
 
 
+@pytest.mark.parametrize(
+    "marked",
+    [
+        "Signed by <Alice Johnson> and <Robert Miller>.",
+        "Yesterday <Maria de la Fuente> met <John Q. Sample> in New York.",
+        "Das Paket ging an <Klaus Muster-Beispiel>, nicht an die Deutsche Post.",
+        "Dear <Xiadani Okwuosa>, your parcel has left.",
+        "This guide was written by <Tavita Leaupepe> last spring.",
+        "The United Nations and the World Health Organization met in San Francisco.",
+        "Home | About Us | Privacy Policy | Terms Of Service",
+        "Licensed under the Apache License, as published by the Free Software Foundation.",
+    ],
+)
+def test_names_need_no_title_and_other_capitalised_words_stay(model, marked):
+    text = re.sub("[<>]", "", marked)
+    found = [(kind, text[start:end]) for kind, start, end in model.spans([text])[0]]
+    assert found == [("name", name) for name in re.findall("<(.*?)>", marked)]
+
+
 def test_recall_and_precision_on_held_out_examples(model):
     texts, marked = zip(*invented_examples(1500, seed=1))
     sides = marked, model.spans(texts)
