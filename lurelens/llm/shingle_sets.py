@@ -8,7 +8,7 @@ Kaushik, "A primitive operator for similarity joins in data cleaning", 2006).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +28,6 @@ _SETS_SCHEMA = (
     "digest binary, vertex bigint, n_shingles bigint, tokens binary, probes array<bigint>, family bigint, "
     "typicality double"
 )
-_PIECE = pa.struct({"digest": pa.binary(), "start": pa.int32(), "piece": pa.binary()})
 _LOW_HALF = 0xFFFFFFFF
 _TEXTS_REMEMBERED = 100_000
 
@@ -52,6 +51,11 @@ class LinkRule:
         return 100 * overlap >= self.percent * (size + other_size - overlap)
 
 
+def _recut(parts: Iterable[bytes], offsets: np.ndarray) -> pa.Array:
+    """The same bytes divided at other places, outside Arrow's pool, which is slow to give memory back."""
+    return packed(np.frombuffer(b"".join(parts), np.uint8), offsets)
+
+
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut texts into rows of bounded size, and leave out those that this task has seen lately."""
     seen: set[bytes] = set()
@@ -59,13 +63,13 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in piece_bounds(batch["text"]):
             encoded = batch["text"][some].fill_null("").cast(pa.large_binary()).to_pylist()
             texts = dict(zip(map(digest_of, encoded), encoded))
-            pieces = [
-                (digest, start, memoryview(text)[start : start + PIECE_BYTES])
-                for digest, text in texts.items()
-                if digest not in seen
-                for start in range(0, len(text) or 1, PIECE_BYTES)
-            ]
-            rows = pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECE))
+            fresh = {digest: text for digest, text in texts.items() if digest not in seen}
+            sizes = np.fromiter(map(len, fresh.values()), np.int64)
+            owner, index = enumerate_lists(-(-sizes.clip(1) // PIECE_BYTES))
+            starts = (index * PIECE_BYTES).astype(np.int32)
+            pieces = _recut(fresh.values(), offsets_of(np.minimum(sizes[owner] - starts, PIECE_BYTES)))
+            digests = pa.array(list(fresh), pa.binary()).take(owner)
+            rows = pa.record_batch({"digest": digests, "start": starts, "piece": pieces})
             yield from (rows[bounds] for bounds in piece_bounds(rows["piece"]))
             if len(seen) > _TEXTS_REMEMBERED:
                 seen.clear()
@@ -74,11 +78,11 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _whole_texts(pieces: pa.Table) -> pa.Table:
     """The texts of a chunk, put together again and in the order of their digests."""
-    pieces = pieces.sort_by([("digest", "ascending"), ("start", "ascending")])
-    firsts = np.flatnonzero(pieces["start"].to_numpy() == 0)
-    offsets = np.append(firsts, len(pieces)).astype(np.int32)
-    texts = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces["piece"].combine_chunks()), b"")
-    return pieces.select(["chunk", "digest"]).take(firsts).append_column("text", texts.view(pa.string()))
+    order = pc.sort_indices(pieces, [("digest", "ascending"), ("start", "ascending")]).to_numpy()
+    is_first = pieces["start"].to_numpy()[order] == 0
+    offsets = offsets_of(pc.binary_length(pieces["piece"]).to_numpy()[order])[np.append(is_first, True)]
+    texts = _recut(pieces["piece"].to_numpy()[order], offsets).view(pa.string())
+    return pieces.select(["chunk", "digest"]).take(order[is_first]).append_column("text", texts)
 
 
 def _incidence(chunk: pa.Table, rule: LinkRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
