@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -57,6 +59,13 @@ def test_the_silhouette_works_out_each_pair_once(tight, monkeypatch):
     assert 400 * 399 / 2 < sum(sizes) <= 400 * (400 + 14) / 2
 
 
+def test_mean_distances_are_never_broadcast(spark, capsys):
+    matrix, labels = awkward_clusters()
+    silhouette(*as_clustering(vector_table(spark, matrix, labels), 6)).explain()
+    joins = re.findall(r"(\w+Join) \[setting_no#\d+, id#\d+L\]|(\w+Join) \[id#\d+L\]", capsys.readouterr().out)
+    assert "".join(joins[0]) == "SortMergeJoin"
+
+
 def test_davies_bouldin(spark):
     matrix, labels = awkward_clusters()
     measured = as_frame(davies_bouldin(*as_clustering(vector_table(spark, matrix, labels), 6)))
