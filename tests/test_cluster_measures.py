@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
+from lurelens.limits import BLOCK_VECTORS
 from lurelens.operators import blocks, quality
 from lurelens.operators.kmeans import KMeans, elbow_curve, kmeans_clusters
 from lurelens.operators.points import distinct_points
@@ -66,6 +67,28 @@ def test_mean_distances_are_never_broadcast(spark, capsys):
     assert "".join(joins[0]) == "SortMergeJoin"
 
 
+def test_several_settings_shuffle_mean_distances_to_near_clusters_only(spark, monkeypatch):
+    def counting(rows, keys, work, schema):
+        shares = for_each_block(rows, keys, work, schema)
+        counts.append(shares.count())
+        return shares
+
+    session, counts, for_each_block = spark.newSession(), [], blocks.for_each_block
+    session.conf.set(BLOCK_VECTORS.setting, 40)
+    monkeypatch.setattr(blocks, "for_each_block", counting)
+    place = np.arange(300)
+    matrix = np.column_stack([place, np.random.default_rng(5).normal(size=300)]) * (place > 0)[:, None]
+    settings = [place % 2, (place + 4) // 5, np.where(place % 7, place // 12, -1)]
+    points = distinct_points(vector_table(session, matrix), 2)
+    ids = [own for _, own in tuples(points.rows, "client_ip", "id")]
+    rows = [(no, *pair) for no, labels in enumerate(settings, 1) for pair in zip(ids, labels.tolist())]
+    measured = silhouette(points, literal_table(session, rows, "setting_no int, id bigint, cluster_id bigint"))
+    distances = brute_force.euclidean_distances(matrix, matrix)
+    expected = [brute_force.silhouettes(distances, labels).mean() for labels in settings]
+    assert_allclose(as_frame(measured).groupby("setting_no").overall_silhouette.first(), expected, atol=1e-9)
+    assert sum(counts) < 6 * len(rows)
+
+
 def test_davies_bouldin(spark):
     matrix, labels = awkward_clusters()
     measured = as_frame(davies_bouldin(*as_clustering(vector_table(spark, matrix, labels), 6)))
