@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from lurelens.limits import BLOCK_VECTORS
+from lurelens.operators import blocks
 from lurelens.operators.embedding import HASHED_WORDS, Encoder, embed_texts
 from lurelens.operators.knowledge import knowledge_entries, search_knowledge
 from lurelens.plans.knowledge import build_knowledge_index, refresh_embedding_cache
@@ -55,6 +56,17 @@ def test_search_stays_exact_beyond_the_broadcast_limit(tight, query, name):
     assert_same_rows(query(tight, data_dir("sf0.01")), run_sql(data_dir("sf0.01"), name))
 
 
+def assert_exact_without_broadcast(spark, monkeypatch, query, name: str) -> None:
+    session = spark.newSession()
+    session.conf.set("spark.lurelens.taskNumbers", 2000)
+    monkeypatch.delattr(blocks, "meet_broadcast")
+    assert_same_rows(query(session, data_dir("sf0.01")), run_sql(data_dir("sf0.01"), name))
+
+
+def test_no_task_holds_all_words_of_a_large_knowledge_base(spark, monkeypatch):
+    assert_exact_without_broadcast(spark, monkeypatch, knowledge.search_knowledge_by_words, "knowledge_hits_by_words")
+
+
 def test_only_uncached_texts_reach_the_encoder(spark, tmp_path):
     calls = tmp_path / "calls"
 
