@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurelens.functions.vectors import uniform_draw
-from lurelens.limits import BROADCAST_NUMBERS
+from lurelens.limits import BROADCAST_NUMBERS, TASK_NUMBERS
 from lurelens.operators import blocks
 from lurelens.operators.cell_tree import CellTree, Chooser, cells_within
 from lurelens.operators.cells import CellGeometry, CellIndex
@@ -131,6 +131,14 @@ def _closest_cells(probes: int, geometry: CellGeometry, placed: np.ndarray, k: p
     return mask
 
 
+def _fit_every_task(targets: Points) -> bool:
+    """Whether the targets may be broadcast, after which each Python worker holds them all, and as a matrix too."""
+    written_out, room = targets.count * targets.width, TASK_NUMBERS.of(targets.rows)
+    if written_out > BROADCAST_NUMBERS.of(targets.rows):
+        return False
+    return written_out <= room or targets.rows.agg(F.sum(blocks.held_numbers(targets.rows))).first()[0] <= room
+
+
 class NeighbourIndex:
     """Targets prepared for any number of searches, or restored from the ``saved`` tables of an exact index.
 
@@ -156,7 +164,7 @@ class NeighbourIndex:
             self._tree = CellTree(members, targets.width, targets.metric, top.geometry, levels=[])
         elif saved and "members" in saved:
             self._tree = CellTree.restored(saved, targets.width, targets.metric)
-        elif targets.count * targets.width > BROADCAST_NUMBERS.of(targets.rows):
+        elif not _fit_every_task(targets):
             self._tree = CellTree.grow(CellIndex(targets), targets.width)
 
     def tables(self) -> dict[str, DataFrame]:

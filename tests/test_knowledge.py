@@ -67,6 +67,10 @@ def test_no_task_holds_all_words_of_a_large_knowledge_base(spark, monkeypatch):
     assert_exact_without_broadcast(spark, monkeypatch, knowledge.search_knowledge_by_words, "knowledge_hits_by_words")
 
 
+def test_no_task_holds_all_embeddings_of_a_large_knowledge_base(spark, monkeypatch):
+    assert_exact_without_broadcast(spark, monkeypatch, knowledge.search_knowledge, "knowledge_hits")
+
+
 def test_only_uncached_texts_reach_the_encoder(spark, tmp_path):
     calls = tmp_path / "calls"
 
