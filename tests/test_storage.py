@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lurelens.functions.periods import Period
 from lurelens.sources.models import ModelStore
 from lurelens.sources.revisions import RevisionTable
-from lurelens.sources.scratch import materialize, scratch_scope
+from lurelens.sources.scratch import materialize, materialize_measured, scratch_scope
 from tests.support import at, tuples
 
 
@@ -81,3 +81,8 @@ def test_model_versions(spark, models, tmp_path):
     assert store.versions() == [first.version, second.version]
     assert (store.load().exemplars.count(), store.load().parameters) == (2, {"note": "smaller"})
     assert (store.load(first.version).exemplars.count(), store.load(first.version).space) == (9, model.space)
+
+
+def test_rows_can_be_measured_without_being_stored(spark):
+    stored, count, last = materialize_measured(spark.range(10), F.count("*"), F.max("id"), keep=F.col("id") < 2)
+    assert (tuples(stored), count, last) == ([(0,), (1,)], 10, 9)
