@@ -9,6 +9,10 @@ from lurelens.limits import BLOCK_VECTORS, BROADCAST_NUMBERS
 from lurelens.operators.points import Points, distinct_points
 from lurelens.operators.reachability import reachability_trees, with_core_distances
 from lurelens.operators.regions import Regions
+from lurelens.operators.scoring import ExemplarIndex
+from lurelens.sources import filesystem
+from lurelens.sources.models import ModelStore
+from lurelens.sources.scratch import scratch_path, scratch_scope
 from tests import brute_force
 from tests.support import as_frame, vector_table
 
@@ -45,3 +49,18 @@ def test_near_neighbours_spare_a_spanning_tree_many_visits(session, stops):
     reachability_trees(Points(points.rows.select("id", "fingerprint", "vector", "cores"), 4))
     bridged, plain = map(sum, stops[-2:])
     assert bridged < 0.7 * plain
+
+
+def tables_left_by(spark, job) -> int:
+    with scratch_scope(spark):
+        job()
+        return len(filesystem.list_names(spark, scratch_path(spark).rpartition("/")[0]))
+
+
+def test_a_saved_index_holds_its_vectors_once(session):
+    saved = ExemplarIndex(vector_table(session, np.eye(4), range(4)), 4).for_saving()
+    assert [name for name, table in saved.tables.items() if "vector" in table.columns] == ["members"]
+
+
+def test_publishing_leaves_no_intermediate_table(spark, models, tmp_path):
+    assert tables_left_by(spark, lambda: ModelStore(spark, str(tmp_path)).publish(models.load())) == 0
