@@ -10,11 +10,13 @@ from lurelens.operators.points import Points, distinct_points
 from lurelens.operators.reachability import reachability_trees, with_core_distances
 from lurelens.operators.regions import Regions
 from lurelens.operators.scoring import ExemplarIndex
+from lurelens.operators.windows import window_slices
+from lurelens.plans.monitoring import check_windows
 from lurelens.sources import filesystem
 from lurelens.sources.models import ModelStore
 from lurelens.sources.scratch import scratch_path, scratch_scope
-from tests import brute_force
-from tests.support import as_frame, vector_table
+from tests import brute_force, scenario
+from tests.support import as_frame, log_line, parsed, vector_table
 
 
 @pytest.fixture
@@ -64,3 +66,8 @@ def test_a_saved_index_holds_its_vectors_once(session):
 
 def test_publishing_leaves_no_intermediate_table(spark, models, tmp_path):
     assert tables_left_by(spark, lambda: ModelStore(spark, str(tmp_path)).publish(models.load())) == 0
+
+
+def test_a_drift_check_leaves_only_its_result(spark, models):
+    slices, notes = window_slices(parsed(spark, [log_line("new", 90_000)])), scenario.cluster_map(spark)
+    assert tables_left_by(spark, lambda: check_windows(slices, models.load(), notes).report.count()) == 1
