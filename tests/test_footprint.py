@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from lurelens.limits import BLOCK_VECTORS, BROADCAST_NUMBERS
+from lurelens.operators.density import DensitySetting, density_clusters
 from lurelens.operators.points import Points, distinct_points
 from lurelens.operators.reachability import reachability_trees, with_core_distances
 from lurelens.operators.regions import Regions
@@ -71,3 +72,8 @@ def test_publishing_leaves_no_intermediate_table(spark, models, tmp_path):
 def test_a_drift_check_leaves_only_its_result(spark, models):
     slices, notes = window_slices(parsed(spark, [log_line("new", 90_000)])), scenario.cluster_map(spark)
     assert tables_left_by(spark, lambda: check_windows(slices, models.load(), notes).report.count()) == 1
+
+
+def test_clustering_leaves_only_its_labels(spark):
+    vectors = vector_table(spark, np.random.default_rng(2).normal(size=(40, 3)))
+    assert tables_left_by(spark, lambda: density_clusters(vectors, 3, DensitySetting(5, 2)).count()) == 2
