@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from lurelens.limits import BLOCK_VECTORS, BROADCAST_NUMBERS
+from lurelens.operators import blocks
 from lurelens.operators.density import DensitySetting, density_clusters
+from lurelens.operators.layout import NeighbourhoodLayout
 from lurelens.operators.points import Points, distinct_points
 from lurelens.operators.reachability import reachability_trees, with_core_distances
 from lurelens.operators.regions import Regions
@@ -77,3 +79,18 @@ def test_a_drift_check_leaves_only_its_result(spark, models):
 def test_clustering_leaves_only_its_labels(spark):
     vectors = vector_table(spark, np.random.default_rng(2).normal(size=(40, 3)))
     assert tables_left_by(spark, lambda: density_clusters(vectors, 3, DensitySetting(5, 2)).count()) == 2
+
+
+def test_a_layout_sends_a_position_once_to_a_block_and_searches_only_for_new_vectors(session, stops, monkeypatch):
+    sent, for_each_block = [], blocks.for_each_block
+
+    def recording(rows, *others):
+        sent.extend(len(value) for row in rows.collect() for value in row if isinstance(value, list))
+        return for_each_block(rows, *others)
+
+    monkeypatch.setattr(blocks, "for_each_block", recording)
+    matrix = np.random.default_rng(3).normal(size=(110, 4))
+    layout, searches = NeighbourhoodLayout(vector_table(session, matrix[:100]), 4, passes=1), len(stops)
+    assert layout.transform(vector_table(session, matrix)).dropna().count() == 110
+    assert len(stops[searches]) == 10
+    assert sum(sent) == 100 * (2 * 15 + 2 * 3)
