@@ -7,6 +7,7 @@ import pytest
 
 from lurelens.limits import BLOCK_VECTORS, BROADCAST_NUMBERS
 from lurelens.operators import blocks
+from lurelens.operators.cells import CellIndex
 from lurelens.operators.density import DensitySetting, density_clusters
 from lurelens.operators.layout import NeighbourhoodLayout
 from lurelens.operators.points import Points, distinct_points
@@ -94,3 +95,11 @@ def test_a_layout_sends_a_position_once_to_a_block_and_searches_only_for_new_vec
     assert layout.transform(vector_table(session, matrix)).dropna().count() == 110
     assert len(stops[searches]) == 10
     assert sum(sent) == 100 * (2 * 15 + 2 * 3)
+
+
+def test_core_distances_and_the_spanning_tree_share_their_cells(session, monkeypatch):
+    built, build = [], CellIndex.__init__
+    monkeypatch.setattr(CellIndex, "__init__", lambda *given, **options: built.append(build(*given, **options)))
+    points = distinct_points(vector_table(session, np.random.default_rng(4).normal(size=(200, 4))), 4)
+    assert reachability_trees(with_core_distances(points, [5])).count() == 199
+    assert len(built) == 1
