@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lurelens.functions.json import linked_data_node, node_literal, node_string
 from lurelens.functions.vectors import dense_vector, euclidean_length, fingerprint, is_usable_embedding, unit_length
 from lurelens.operators.lookup import look_up, salted_join
-from lurelens.operators.neighbours import NeighbourIndex
+from lurelens.operators.neighbours import NeighbourIndex, search_once
 from lurelens.operators.points import Points
 from lurelens.operators.relational import collect_in_order, computed_once, top_rows
 from lurelens.sources.scratch import materialize, materialize_measured
@@ -75,7 +75,8 @@ def search_knowledge(
     vector = dense_vector(F.col("embedding").cast("array<double>"))
 
     def search(queries: DataFrame, targets: DataFrame) -> DataFrame:
-        return NeighbourIndex(Points(targets, dimensions), approximate).search(queries)
+        points = Points(targets, dimensions)
+        return NeighbourIndex(points, approximate).search(queries) if approximate else search_once(points, queries)
 
     usable = questions.where(is_usable_embedding(F.col("embedding"), dimensions))
     searchable = entries.where("searchable")

@@ -18,15 +18,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lurelens.functions.vectors import uniform_draw
-from lurelens.limits import BROADCAST_NUMBERS, TASK_NUMBERS
+from lurelens.limits import BLOCK_VECTORS, BROADCAST_NUMBERS, TASK_NUMBERS
 from lurelens.operators import blocks
 from lurelens.operators.cell_tree import CellTree, Chooser, cells_within
 from lurelens.operators.cells import CellGeometry, CellIndex
 from lurelens.operators.metrics import Metric, as_distance
 from lurelens.operators.points import Points
 from lurelens.operators.regions import Meeting, Regions
-from lurelens.operators.relational import across_cores
-from lurelens.sources.scratch import materialize
+from lurelens.operators.relational import across_cores, spread
+from lurelens.sources.scratch import materialize, materialize_counted
 
 HIT_SCHEMA = "fingerprint string, k int, id bigint, distance double, rank int"
 
@@ -94,6 +94,11 @@ def _search_block(metric: Metric, targets: pa.Table, queries: Iterable[pa.Table]
         yield best_hits(chunk, ids, metric.similarity(metric.place(chunk["vector"], used), placed))
 
 
+def _scan_targets(metric: Metric, queries: pa.Table, targets: Iterable[pa.Table]) -> Iterator[blocks.Columns]:
+    for block in targets:
+        yield from _search_block(metric, block, [queries])
+
+
 def _search_region(metric: Metric, queries: pa.Table, meetings: Iterable[Meeting]) -> Iterator[blocks.Columns]:
     """Each query's ``k`` best targets over all its stops. The hits so far narrow its radius on the way."""
     wanted, radius = queries["k"].to_numpy(), _radii(queries)
@@ -252,3 +257,14 @@ class NeighbourIndex:
         weight_of = dict(zip(names, np.maximum(cut - sample["copies"].to_numpy(), 0)))
         hits_by_probe = sum(hits * weight_of[query] * (order_of[query] == cell) for query, cell, hits in found).cumsum()
         return int(np.searchsorted(hits_by_probe, self._recall * hits_by_probe[-1])) + 2
+
+
+def search_once(targets: Points, queries: DataFrame) -> DataFrame:
+    """A single exact search. An index would cost more than a few queries do, so these go to the targets instead."""
+    if not _fit_every_task(targets):
+        queries, count = materialize_counted(queries.select("fingerprint", "vector", "k"))
+        if count <= BLOCK_VECTORS.of(queries):
+            shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
+            scanned, kernel = spread(targets.rows.select("id", "vector"), "id"), partial(_scan_targets, targets.metric)
+            return merge_hits(blocks.meet_broadcast(scanned, shared, kernel, HIT_SCHEMA)).drop("k")
+    return NeighbourIndex(targets).search(queries)
