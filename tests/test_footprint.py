@@ -12,7 +12,7 @@ from lurelens.operators.density import DensitySetting, density_clusters
 from lurelens.operators.knowledge import search_knowledge
 from lurelens.operators.layout import NeighbourhoodLayout
 from lurelens.operators.points import Points, distinct_points
-from lurelens.operators.reachability import reachability_trees, with_core_distances
+from lurelens.operators.reachability import core_distances, reachability_trees, with_core_distances
 from lurelens.operators.regions import Regions
 from lurelens.operators.scoring import ExemplarIndex
 from lurelens.operators.windows import window_slices
@@ -117,3 +117,11 @@ def test_a_few_questions_need_no_index_of_a_large_knowledge_base(session, monkey
     hits = tuples(search_knowledge(questions, entries, 4), "question_id", "hit_rank", "node_no")
     nearest = brute_force.cosine_distances(asked, known).argsort(axis=1)[:, :3]
     assert [node for _, _, node in hits] == nearest.ravel().tolist()
+
+
+def test_a_vector_whose_neighbours_are_all_at_home_is_not_stored_again(session, stops):
+    matrix = np.random.default_rng(5).normal(size=(400, 2))
+    cores = as_frame(core_distances(vector_table(session, matrix), 2)).core_distance
+    expected = brute_force.core_distances(brute_force.cosine_distances(matrix, matrix), 5)
+    assert list(cores) == pytest.approx(expected, abs=2e-9)
+    assert len(stops[0]) == 400 and len(stops[1]) < 200
