@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from lurelens.limits import BLOCK_VECTORS, BROADCAST_NUMBERS
-from lurelens.operators import blocks
+from lurelens.operators import blocks, windows
 from lurelens.operators.cells import CellIndex
 from lurelens.operators.density import DensitySetting, density_clusters
 from lurelens.operators.knowledge import search_knowledge
@@ -125,3 +125,12 @@ def test_a_vector_whose_neighbours_are_all_at_home_is_not_stored_again(session,
     expected = brute_force.core_distances(brute_force.cosine_distances(matrix, matrix), 5)
     assert list(cores) == pytest.approx(expected, abs=2e-9)
     assert len(stops[0]) == 400 and len(stops[1]) < 200
+
+
+def test_the_paths_of_a_window_are_collected_once(spark, monkeypatch, capsys):
+    store = windows.materialize
+    monkeypatch.setattr(windows, "materialize", lambda rows: rows.explain("formatted") or store(rows))
+    slices = window_slices(parsed(spark, [log_line("a", 0, path) for path in ("/x", "/y", "/x")]))
+    assert tuples(slices, "unique_paths", "unique_methods") == [(2, 1)]
+    plan = capsys.readouterr().out
+    assert plan.count("partial_collect_list") == 1 and "collect_set(http_path" not in plan
