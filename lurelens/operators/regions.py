@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurelens.limits import TASK_NUMBERS
@@ -40,6 +40,10 @@ def _halves(cells: np.ndarray, pivots: np.ndarray, loads: np.ndarray, parts: int
     return _halves(cells[:cut], pivots, loads, first) + _halves(cells[cut:], pivots, loads, parts - first)
 
 
+def _entry(numbers: np.ndarray, place: str) -> Column:
+    return F.get(F.split(F.lit(" ".join(map(str, numbers))), " ").cast("array<int>"), F.col(place).cast("int"))
+
+
 def _stop_bytes(stops: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(stops.to_pylist()), np.uint8).reshape(len(stops), -1)
 
@@ -88,12 +92,17 @@ class Regions(NamedTuple):
 
     def meet(self, visitors: DataFrame, residents: DataFrame, kernel: RegionKernel, schema: str) -> DataFrame:
         """Let stored visitors with itineraries meet the residents of each ``cell`` that they stop at."""
-        bits = np.argsort(self.cells)
-        region_of = " ".join(map(str, np.searchsorted(self.starts, bits, side="right") - 1))
-        region = F.get(F.split(F.lit(region_of), " ").cast("array<int>"), F.col("own_cell").cast("int"))
+        places = np.argsort(self.cells)
+        region_of = np.searchsorted(self.starts, places, side="right") - 1
+
+        # A visitor takes along only the region's own bytes of its stops, so its row does not grow with the index.
+        skipped, ends = self.starts // 8, (np.append(self.starts[1:], len(places)) + 7) // 8
+        bits = places - 8 * skipped[region_of]
+        stops = F.substring("stops", _entry(skipped + 1, "region"), _entry(ends - skipped, "region"))
+        visits = visitors.withColumn("region", F.explode("regions"))
         return blocks.meet_in_cells(
-            visitors.withColumnRenamed("regions", "cells"),
-            residents.withColumnRenamed("cell", "own_cell").withColumn("cell", region),
+            visits.withColumns({"stops": stops, "cells": F.array("region")}).drop("region", "regions"),
+            residents.withColumnRenamed("cell", "own_cell").withColumn("cell", _entry(region_of, "own_cell")),
             len(self.starts),
             partial(_tour, kernel, bits),
             schema,

@@ -134,3 +134,19 @@ def test_the_paths_of_a_window_are_collected_once(spark, monkeypatch, capsys):
     assert tuples(slices, "unique_paths", "unique_methods") == [(2, 1)]
     plan = capsys.readouterr().out
     assert plan.count("partial_collect_list") == 1 and "collect_set(http_path" not in plan
+
+
+def test_a_worker_gets_only_the_stops_of_its_own_region(session, monkeypatch):
+    sent, meet = [], blocks.meet_in_cells
+
+    def recording(visitors, *others, **options):
+        sent.extend(len(row.stops) for row in visitors.select("stops").collect())
+        return meet(visitors, *others, **options)
+
+    monkeypatch.setattr(blocks, "meet_in_cells", recording)
+    session.conf.set(BLOCK_VECTORS.setting, 20)
+    train, new = (np.random.default_rng(count).normal(size=(count, 8)) for count in (800, 50))
+    index = ExemplarIndex(vector_table(session, train, range(800)), 8)
+    matches = as_frame(index.nearest(vector_table(session, new)).drop("fingerprint"))
+    assert list(matches.cluster_id) == list(brute_force.cosine_distances(new, train).argmin(axis=1))
+    assert 8 * max(sent) <= index.for_saving().tables["level0"].count() / 2
