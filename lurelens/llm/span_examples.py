@@ -85,6 +85,7 @@ _HARMLESS = (
     "https://{word}.{word}/####/{word}",
     "?(name|token|secret|password|ms|dr) {word} {word}",
     "?(the |in |by |of |){titled} {titled}?(|| {titled})",
+    "{word}?(.|!) {titled} {titled}",
     "{stutter}",
     "?(Saint|San|Lake|Mount|Hurricane) {given}",
 )
