@@ -7,7 +7,7 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.sql import functions as F
 
-from lurelens.limits import BLOCK_VECTORS, BROADCAST_NUMBERS
+from lurelens.limits import BLOCK_VECTORS, BROADCAST_NUMBERS, TASK_NUMBERS
 from lurelens.operators import blocks
 from lurelens.operators.metrics import COSINE
 from lurelens.operators.reachability import core_distances, reachability_trees
@@ -67,3 +67,17 @@ def test_regions_and_their_visitors_may_outgrow_a_task(session):
     matrix = np.vstack([scattered(150, 4).round(), np.zeros((3, WIDTH)), np.ones((8, WIDTH))])
     cores = as_frame(core_distances(vector_table(session, matrix), WIDTH)).core_distance
     assert_allclose(cores, brute_force.core_distances(brute_force.cosine_distances(matrix, matrix), 5), atol=2e-9)
+
+
+def test_copies_of_a_vector_do_not_multiply_with_the_regions(session, shuffled):
+    session.conf.set(TASK_NUMBERS.setting, 1500)
+    train, new = scattered(500, 5), scattered(200, 6)
+    distances = brute_force.cosine_distances(train, train)
+    assert_minimal(reachability_trees(with_true_cores(session, train, distances, [1, 7], COSINE)), distances, [1, 7])
+    assert sum(copies for copies, _ in shuffled) <= 500
+
+    shuffled.clear()
+    index = ExemplarIndex(vector_table(session, train, range(500)), WIDTH)
+    matches = as_frame(index.nearest(vector_table(session, new)).drop("fingerprint"))
+    assert_array_equal(matches.cluster_id, brute_force.cosine_distances(new, train).argmin(axis=1))
+    assert sum(copies for copies, _ in shuffled) <= 200
