@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
-from lurelens.limits import BLOCK_VECTORS, BROADCAST_NUMBERS
+from lurelens.limits import BLOCK_VECTORS, BROADCAST_NUMBERS, LIST_REQUESTS, TASK_BYTES, TINY_BYTES
 from lurelens.operators import blocks, windows
 from lurelens.operators.cells import CellIndex
 from lurelens.operators.density import DensitySetting, density_clusters
@@ -14,11 +16,11 @@ from lurelens.operators.points import Points, distinct_points
 from lurelens.operators.reachability import core_distances, reachability_trees, with_core_distances
 from lurelens.operators.regions import Regions
 from lurelens.operators.scoring import ExemplarIndex
-from lurelens.operators.windows import window_slices
+from lurelens.operators.windows import WINDOW_KEY, join_windows, window_slices
 from lurelens.plans.monitoring import check_windows
 from lurelens.sources import filesystem
 from lurelens.sources.models import ModelStore
-from lurelens.sources.scratch import scratch_path, scratch_scope
+from lurelens.sources.scratch import materialize, scratch_path, scratch_scope
 from tests import brute_force, scenario
 from tests.support import as_frame, log_line, parsed, tuples, vector_table
 
@@ -136,3 +138,19 @@ def test_a_worker_gets_only_the_stops_of_its_own_region(session, monkeypatch):
     matches = as_frame(index.nearest(vector_table(session, new)).drop("fingerprint"))
     assert list(matches.cluster_id) == list(brute_force.cosine_distances(new, train).argmin(axis=1))
     assert 8 * max(sent) <= index.for_saving().tables["level0"].count() / 2
+
+
+@pytest.mark.parametrize("how, clients", [("inner", "ac"), ("left", "abc"), ("left_anti", "b")])
+def test_the_lists_of_many_windows_stay_in_place_when_facts_are_joined(session, capsys, how, clients):
+    for limit, value in {TASK_BYTES: 500, TINY_BYTES: 0, LIST_REQUESTS: 2}.items():
+        session.conf.set(limit.setting, value)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    lines = [log_line(client, second, f"/{client}") for second, client in enumerate("aabccc")]
+    slices = window_slices(parsed(session, lines))
+    joined = join_windows(slices, materialize(slices.where("client_ip != 'b'").select(*WINDOW_KEY).distinct()), how)
+    requested = tuples(joined.selectExpr("explode(paths)"))
+    assert requested == [(f"/{client}",) for client in "aabccc" if client in clients]
+    joined.explain("formatted")
+    exchanged = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert exchanged and not any("paths" in columns for columns in exchanged)
+    assert not session.catalog.listTables(pattern="lurelens_*")
