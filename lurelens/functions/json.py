@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lurelens.functions.json_scanner import object_fields
+from lurelens.functions.json_scanner import Fields, node_fields, object_fields
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
 # Spark reads a string and the JSON text of any other value alike, so strings are marked beforehand.
 _STRING_MARK = "s"
+_VALUE_KEY = f"{_STRING_MARK}@value"
+
+# In front of a scanned node's key, this names the ``@value`` of the object that stands first under that key.
+_LITERAL_MARK = "@"
 
 # Spark's parser refuses numbers, nesting and keys from about this length on. Whoever writes a body can pad it so.
 _PARSER_LIMIT = 1000
@@ -23,12 +28,12 @@ _PARSER_LIMIT = 1000
 _REWRITTEN_NUMBER = rf'(?s)^(?:[^"0-9-]++|"{_STRING_BODY}"|-(?!0)|[0-9]++(?![.eE]))*+[0-9-]'
 
 
-def _scanned_object(text: Column, whole: bool) -> Column:
-    """``object_fields`` as a map. Only the texts that are not null leave the JVM."""
+def _scanned_object(text: Column, fields_of: Callable[[str], Fields | None]) -> Column:
+    """The scanned fields as a map. Only the texts that are not null leave the JVM."""
 
     @F.arrow_udf("map<string,string>")
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([own and object_fields(own, whole) for own in texts.to_pylist()], pa.map_(pa.utf8(), pa.utf8()))
+        return pa.array([own and fields_of(own) for own in texts.to_pylist()], pa.map_(pa.utf8(), pa.utf8()))
 
     return scan(text)
 
@@ -47,7 +52,7 @@ def _whole_value(text: Column, value_type: str, seal_layout: str, unseal: Callab
     return F.get(F.flatten(intact), 0)
 
 
-def json_object(text: Column) -> Column:
+def json_object(text: Column, scan: Callable[[str], Fields | None] = object_fields) -> Column:
     """The top-level fields of a strictly valid JSON object, repeated keys included; otherwise null.
 
     Strings are given as their text and other values as JSON without spacing, with numbers as they were written.
@@ -55,7 +60,7 @@ def json_object(text: Column) -> Column:
     delicate = text.rlike(r"^[ \t\r\n]*\{") & ((F.octet_length(text) > _PARSER_LIMIT) | text.rlike(_REWRITTEN_NUMBER))
     parsed = _whole_value(text, "map<string,string>", '{"seal":"%s"}', lambda item: item["seal"])
     needs_scan = delicate & (parsed.isNull() | text.rlike(_REWRITTEN_NUMBER))
-    return F.coalesce(_scanned_object(F.when(needs_scan, text), whole=True), parsed)
+    return F.coalesce(_scanned_object(F.when(needs_scan, text), scan), parsed)
 
 
 def json_string(text: Column) -> Column:
@@ -64,12 +69,16 @@ def json_string(text: Column) -> Column:
 
 
 def linked_data_node(text: Column) -> Column:
-    """Parse a JSON-LD node for ``node_string`` and ``node_literal``; null unless it is a valid object."""
-    return json_object(F.regexp_replace(text, f'(?s)"({_STRING_BODY})"', f'"{_STRING_MARK}$1"'))
+    """Parse a JSON-LD node for ``node_string`` and ``node_literal``; null unless it is a valid object.
+
+    A node that needs a scan has its literals read in the same step, since each Python step of a task takes a worker.
+    """
+    marked = F.regexp_replace(text, f'(?s)"({_STRING_BODY})"', f'"{_STRING_MARK}$1"')
+    return json_object(marked, partial(node_fields, value_key=_VALUE_KEY, mark=_LITERAL_MARK))
 
 
-def _node_value(node: Column, key: str) -> Column:
-    matching = F.map_filter(node, lambda name, _: name == _STRING_MARK + key)
+def _node_value(node: Column, key: str, mark: str = "") -> Column:
+    matching = F.map_filter(node, lambda name, _: name == mark + _STRING_MARK + key)
     return F.try_element_at(F.map_values(matching), F.lit(-1))
 
 
@@ -87,10 +96,8 @@ def node_literal(node: Column, key: str) -> Column:
     value = _node_value(node, key)
     first_item = F.regexp_replace(value, r"^\[+", "")
     quoted = F.concat(F.lit("["), F.regexp_extract(first_item, f'^"{_STRING_BODY}"', 0), F.lit("]"))
-    value_key = f"{_STRING_MARK}@value"
-    parsed = F.from_json(first_item, f"`{value_key}` string")[value_key]
-    delicate = (F.octet_length(value) > _PARSER_LIMIT) & first_item.startswith("{")
-    scanned = _node_value(_scanned_object(F.when(delicate, first_item), whole=False), "@value")
+    parsed = F.from_json(first_item, f"`{_VALUE_KEY}` string")[_VALUE_KEY]
+    scanned = _node_value(node, key, _LITERAL_MARK)
     return _unmarked(
         F.when(first_item.startswith("{"), F.coalesce(scanned, parsed))
         .when(first_item.startswith('"'), F.get(F.from_json(quoted, "array<string>"), 0))
