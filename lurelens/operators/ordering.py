@@ -131,5 +131,5 @@ def with_percentile(rows: DataFrame, keys: Sequence[str], value: str, fraction:
         in_group = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
         threshold = F.percentile(value, fraction).over(Window.partitionBy(*keys))
         return rows.withColumn("threshold", F.when(in_group, threshold))
-    thresholds = materialize(exact_percentile(rows, keys, value, fraction))
-    return attach(rows, thresholds, keys).select(*rows.columns, "threshold")
+    thresholds = SizedTable.of(exact_percentile(rows, keys, value, fraction))
+    return attach(rows, thresholds.for_join, keys).select(*rows.columns, "threshold")

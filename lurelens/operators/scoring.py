@@ -67,10 +67,12 @@ def noise_gate(
 ) -> DataFrame:
     """Move windows to noise whose ``distance`` is above their group's percentile, or a fixed ``threshold``.
 
-    Adds the ``threshold`` that applied and whether the window was ``gated``.
+    Adds the ``threshold`` that applied and whether the window was ``gated``. Window slices are gated where they lie,
+    with their lists, and a flood counts once.
     """
     if threshold is None:
-        limited = with_percentile(assigned, by, "distance", percentile)
+        once = F.when(F.col("slice") == 0, F.col("distance")) if "slice" in assigned.columns else F.col("distance")
+        limited = with_percentile(assigned.withColumn("_once", once), by, "_once", percentile).drop("_once")
     else:
         limited = assigned.withColumn("threshold", F.lit(float(threshold)))
     gated = limited.withColumn("gated", F.expr("coalesce(distance > threshold, true)"))

@@ -48,8 +48,12 @@ def write_runs(
     token: str = "",
     archive: RunArchive | None = None,
 ) -> ScoredRuns:
-    """Gate the stored matches of whole runs, and store their predictions, rollups, documents and CSV files."""
-    predictions = results.prediction_rows.write(predict_by_run(without_lists(matches)), token).rows()
+    """Gate the stored matches of whole runs, and store their predictions, rollups, documents and CSV files.
+
+    Each run's threshold goes to its slices, so that their lists need no shuffle to meet the predictions.
+    """
+    predicted = predict_by_run(matches)
+    predictions = results.prediction_rows.write(without_lists(predicted), token).rows()
 
     def roll_up() -> DataFrame:
         rollups = cluster_rollups(predictions, matches, cluster_map).withColumn("run_start", run_start("run_id"))
@@ -58,7 +62,7 @@ def write_runs(
         return rollups
 
     def write_files() -> None:
-        archive.store(with_texts(join_windows(lists_only(matches), predictions)), token)
+        archive.store(with_texts(predicted), token)
 
     rollups = concurrently(matches.sparkSession, [roll_up, write_files])[0] if archive else roll_up()
     return ScoredRuns(predictions, rollups)

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 
-from lurelens.limits import TINY_BYTES
+from lurelens.limits import LIST_REQUESTS, TINY_BYTES
 from lurelens.operators.knowledge import knowledge_entries
+from lurelens.operators.scoring import predict_by_run
+from lurelens.operators.windows import window_slices
+from lurelens.plans.scoring import write_runs
+from lurelens.sources.archive import RunArchive
+from lurelens.sources.results import ScoringResults
 from lurelens.sources.scratch import materialize
 from lurelens.sources.tables import literal_table
-from tests.support import tuples
+from tests import scenario
+from tests.support import log_line, parsed, tuples
 
 
 @pytest.fixture
@@ -37,3 +45,28 @@ def test_parsing_knowledge_nodes_takes_one_python_worker_per_task(session, capsy
     expected = [("plain plain", "plain"), ("long long", ""), ("listed listed", ""), ("short short", "")]
     assert [row[1:] for row in tuples(entries, "node_no", "entry_text", "kb_id")] == expected
     assert plan_of(knowledge_entries(nodes), capsys).count(") ArrowEvalPython") == 1
+
+
+def shuffles_paths(rows: DataFrame, capsys) -> bool:
+    return bool(re.search(r"\) Exchange\nInput .*\bpaths#", plan_of(rows, capsys)))
+
+
+def matched_slices(session, clients: str) -> DataFrame:
+    """A request per letter, all in cluster 0, at a distance that rises with the letter."""
+    slices = window_slices(parsed(session, [log_line(own, second, f"/{own}") for second, own in enumerate(clients)]))
+    return slices.selectExpr("*", "0L AS cluster_id", "ascii(client_ip) / 200 AS distance", "'v' AS model_version")
+
+
+def test_lists_reach_the_archive_without_a_shuffle(session, tmp_path, monkeypatch, capsys):
+    stored = []
+    monkeypatch.setattr(RunArchive, "store", lambda _, rows, token: stored.append(rows))
+    results, archive = ScoringResults(session, str(tmp_path)), RunArchive.beside(session, str(tmp_path))
+    write_runs(matched_slices(session, "aabc"), scenario.cluster_map(session), results, "log", archive=archive)
+    assert tuples(stored[0], "path_text", "cluster_id") == [("/a /a", 0), ("/b", 0), ("/c", -1)]
+    assert not shuffles_paths(stored[0], capsys)
+
+
+def test_a_flood_counts_once_in_the_threshold_of_its_run(session):
+    session.conf.set(LIST_REQUESTS.setting, 2)
+    predicted = predict_by_run(matched_slices(session, "ab" + "c" * 12))
+    assert tuples(predicted.select("client_ip", "cluster_id").distinct()) == [("a", 0), ("b", 0), ("c", -1)]
