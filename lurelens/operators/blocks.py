@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 from typing import TypeVar
 
 import numpy as np
@@ -171,8 +171,14 @@ def _unpacked(block: pa.BinaryScalar) -> pa.Table:
     return pa.ipc.open_stream(block.as_buffer()).read_all()
 
 
-def _pack_visitors(room: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Consecutive rows in blocks of about ``room`` bytes, each with all the ``cells`` that its rows name."""
+def _held_bytes(rows: pa.RecordBatch, most_hits: int) -> np.ndarray:
+    """What each row takes in a task: its share of the batch and, if it is a query, the ``k`` hits that it asks for."""
+    hits = np.minimum(rows["k"].to_numpy(), most_hits) if "k" in rows.column_names else np.zeros(len(rows))
+    return rows.nbytes / max(len(rows), 1) + 8.0 * _HIT_NUMBERS * hits
+
+
+def _pack_visitors(room: int, most_hits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows in blocks that take about ``room`` bytes, each with all the ``cells`` that its rows name."""
 
     def block(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.Table.from_batches(parts)
@@ -181,13 +187,15 @@ def _pack_visitors(room: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
     parts, held = [], 0
     for batch in batches:
-        step = max(1, len(batch) * room // max(batch.nbytes, 1))
-        for part in (batch[start : start + step] for start in range(0, len(batch), step)):
-            if parts and held + part.nbytes > room:
+        sizes = _held_bytes(batch, most_hits)
+        starts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // room, prepend=-1))
+        for start, end in pairwise([*starts, len(batch)]):
+            size = sizes[start:end].sum()
+            if parts and held + size > room:
                 yield block(parts)
                 parts, held = [], 0
-            parts.append(part)
-            held += part.nbytes
+            parts.append(batch.slice(start, end - start))
+            held += size
     if parts:
         yield block(parts)
 
@@ -220,7 +228,8 @@ def meet_in_blocks(visitors: DataFrame, residents: DataFrame, kernel: Kernel, sc
 
     sharded = residents.join(F.broadcast(shards), "cell").select(*residents.columns, shard)
     homes = materialize_blocks(for_each_block(sharded, ["cell", "shard"], pack, "cell int, residents binary"))
-    parties = visitors.mapInArrow(partial(_pack_visitors, 8 * room), "cells array<int>, visitors binary")
+    packing = partial(_pack_visitors, 8 * room, residents.count() if "k" in visitors.columns else 0)
+    parties = visitors.mapInArrow(packing, "cells array<int>, visitors binary")
     pairs = materialize_blocks(parties).join(homes.hint("shuffle_replicate_nl"), F.expr("array_contains(cells, cell)"))
     return pairs.select("cell", "visitors", "residents").mapInArrow(run, schema)
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
-from lurelens.limits import LIST_REQUESTS, TINY_BYTES
+from lurelens.limits import LIST_REQUESTS, TASK_NUMBERS, TINY_BYTES
+from lurelens.operators import blocks
 from lurelens.operators.knowledge import knowledge_entries
 from lurelens.operators.scoring import predict_by_run
 from lurelens.operators.windows import window_slices
@@ -17,7 +19,7 @@ from lurelens.sources.results import ScoringResults
 from lurelens.sources.scratch import materialize
 from lurelens.sources.tables import literal_table
 from tests import scenario
-from tests.support import log_line, parsed, tuples
+from tests.support import log_line, parsed, tuples, vector_table
 
 
 @pytest.fixture
@@ -70,3 +72,16 @@ def test_a_flood_counts_once_in_the_threshold_of_its_run(session):
     session.conf.set(LIST_REQUESTS.setting, 2)
     predicted = predict_by_run(matched_slices(session, "ab" + "c" * 12))
     assert tuples(predicted.select("client_ip", "cluster_id").distinct()) == [("a", 0), ("b", 0), ("c", -1)]
+
+
+def test_a_block_of_queries_leaves_room_for_their_hits(session):
+    session.conf.set(TASK_NUMBERS.setting, 3000)
+    vectors = vector_table(session, np.random.default_rng(1).normal(size=(100, 2))).coalesce(1)
+    queries = vectors.selectExpr("fingerprint", "vector", "if(client_ip < '00050', 1, 100) AS k", "array(0) AS cells")
+
+    def count_hits(_, arrivals):
+        return ({"hits": [sum(block["k"].to_pylist())]} for block in arrivals)
+
+    targets = vectors.selectExpr("fingerprint", "vector", "0 AS cell")
+    asked = [hits for (hits,) in blocks.meet_in_blocks(queries, targets, count_hits, "hits bigint").collect()]
+    assert sum(asked) == 50 * 101 and max(asked) <= 1100
