@@ -39,9 +39,11 @@ def cluster_sizes(clustered: DataFrame) -> DataFrame:
     return cluster_profiles(clustered, columns=())
 
 
-def cluster_path_hits(slices: DataFrame, clustered: DataFrame, keys: Sequence[str] = ("cluster_id",)) -> DataFrame:
-    """Requests per cluster and path, from the path lists of window slices."""
-    owned = join_windows(lists_only(slices), clustered.select(*WINDOW_KEY, *keys))
+def cluster_path_hits(
+    slices: DataFrame, clustered: DataFrame | None, keys: Sequence[str] = ("cluster_id",)
+) -> DataFrame:
+    """Requests per cluster and path, from the lists of window slices. Without ``clustered``, these carry the keys."""
+    owned = slices if clustered is None else join_windows(lists_only(slices), clustered.select(*WINDOW_KEY, *keys))
     requested = owned.select(*keys, F.explode("paths").alias("http_path"))
     return requested.groupBy(*keys, "http_path").agg(F.count("*").alias("hits"))
 

@@ -58,14 +58,18 @@ def run_summaries(predictions: DataFrame) -> DataFrame:
 
 
 def cluster_rollups(predictions: DataFrame, slices: DataFrame, cluster_map: DataFrame) -> DataFrame:
-    """One row per run and cluster; ``top_paths`` is an ordered array of ``(http_path, hits)``."""
+    """One row per run and cluster; ``top_paths`` is an ordered array of ``(http_path, hits)``.
+
+    Slices that carry their own ``run_id`` and predicted ``cluster_id`` are counted without a join.
+    """
+    hits = cluster_path_hits(slices, None if "run_id" in slices.columns else predictions, RUN_CLUSTER)
     totals = predictions.groupBy(*RUN_CLUSTER).agg(
         F.count("*").alias("windows"),
         F.avg("cluster_strength").alias("avg_strength"),
         *[F.expr(f"sum({name}) AS {name}") for name in STATUS_COLUMNS],
     )
     paths = (
-        top_paths(cluster_path_hits(slices, predictions, RUN_CLUSTER), ROLLUP_PATHS, RUN_CLUSTER)
+        top_paths(hits, ROLLUP_PATHS, RUN_CLUSTER)
         .groupBy(*RUN_CLUSTER)
         .agg(collect_in_order("path_rank", F.struct("http_path", "hits")).alias("top_paths"))
     )

@@ -56,7 +56,7 @@ def write_runs(
     predictions = results.prediction_rows.write(without_lists(predicted), token).rows()
 
     def roll_up() -> DataFrame:
-        rollups = cluster_rollups(predictions, matches, cluster_map).withColumn("run_start", run_start("run_id"))
+        rollups = cluster_rollups(predictions, predicted, cluster_map).withColumn("run_start", run_start("run_id"))
         rollups = results.rollup_rows.write(rollups, token).rows().drop("run_start")
         results.write_documents(nest_rollups(rollups, run_summaries(predictions), source), token)
         return rollups

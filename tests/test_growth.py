@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from lurelens.limits import LIST_REQUESTS, TASK_NUMBERS, TINY_BYTES
-from lurelens.operators import blocks
+from lurelens.operators import blocks, windows
 from lurelens.operators.knowledge import knowledge_entries
+from lurelens.operators.rollups import cluster_rollups
 from lurelens.operators.scoring import predict_by_run
-from lurelens.operators.windows import window_slices
+from lurelens.operators.windows import window_slices, without_lists
 from lurelens.plans.scoring import write_runs
 from lurelens.sources.archive import RunArchive
 from lurelens.sources.results import ScoringResults
@@ -85,3 +86,10 @@ def test_a_block_of_queries_leaves_room_for_their_hits(session):
     targets = vectors.selectExpr("fingerprint", "vector", "0 AS cell")
     asked = [hits for (hits,) in blocks.meet_in_blocks(queries, targets, count_hits, "hits bigint").collect()]
     assert sum(asked) == 50 * 101 and max(asked) <= 1100
+
+
+def test_predicted_slices_are_rolled_up_without_a_shuffle_of_their_lists(session, capsys):
+    slices = matched_slices(session, "aab").selectExpr("*", "'run' AS run_id", "1D AS cluster_strength")
+    rollups = cluster_rollups(without_lists(slices), slices, scenario.cluster_map(session))
+    assert not shuffles_paths(rollups, capsys)
+    assert tuples(rollups, "windows", "top_paths") == [(2, [("/a", 2), ("/b", 1)])]
