@@ -35,6 +35,9 @@ SALT_ROWS = Limit("spark.lurelens.saltRows", 500)
 # Narrow rows, such as graph edges, that one Python task may hold at once.
 TASK_ROWS = Limit("spark.lurelens.taskRows", 1_000_000)
 
+# Requests that one task sorts into their windows. Each takes about 300 bytes, and what does not fit is spilled.
+SORT_ROWS = Limit("spark.lurelens.sortRows", 500_000)
+
 # Stored bytes per task of costly work, such as comparing vectors.
 TASK_BYTES = Limit("spark.lurelens.taskBytes", 16 << 20)
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurelens.functions.time import floor_time
-from lurelens.limits import LIST_REQUESTS
+from lurelens.limits import LIST_REQUESTS, SORT_ROWS
 from lurelens.operators.lookup import SizedTable, look_up
 from lurelens.operators.ordering import UNSLICED, split_heavy_groups
 from lurelens.operators.relational import buckets_for, join_in_place_if_tiny, unshuffled_if_tiny
@@ -169,7 +169,8 @@ def window_slices(requests: DataFrame, kind: WindowKind = SCORING_WINDOWS, parse
     ``parsed`` into a table already.
     """
     requests = kind.requests_in_windows(requests)
-    with nullcontext((requests, math.inf)) if parsed else passing_table(requests) as (stored, count):
+    table = nullcontext((requests, math.inf)) if parsed else passing_table(requests, SORT_ROWS.of(requests))
+    with table as (stored, count):
         stored = unshuffled_if_tiny(stored)
         if count <= LIST_REQUESTS.of(stored):
             return _slices_of(stored, None, kind)

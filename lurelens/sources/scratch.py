@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -83,11 +84,11 @@ def materialize_in_buckets(rows: DataFrame, keys: Sequence[str], buckets: int) -
         spark.sql(f"DROP TABLE {name}")
 
 
-def _store_measured(rows: DataFrame, path: str, *measures: Column, keep: Column | None = None) -> tuple:
+def _store_measured(rows: DataFrame, path: str, *measures: Column, keep: Column | None = None, **options: int) -> tuple:
     observation = Observation()
     names = [f"measure_{number}" for number in range(len(measures))]
     observed = rows.observe(observation, *(measure.alias(name) for measure, name in zip(measures, names)))
-    stored = _store(observed if keep is None else observed.where(keep), path)
+    stored = _store(observed if keep is None else observed.where(keep), path, **options)
     values = observation.get
     return stored, *(values[name] for name in names)
 
@@ -126,12 +127,29 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         files.delete(location, True)
 
 
+def _union(tables: Sequence[DataFrame]) -> DataFrame:
+    """By halves, so that Spark does not analyse the first table again for every other."""
+    half = len(tables) // 2
+    return _union(tables[:half]).union(_union(tables[half:])) if half else tables[0]
+
+
+def _file_by_file(stored: DataFrame) -> DataFrame:
+    """Spark gives each core an equal share of a scan, so a scan of one file per core is read a file to a task."""
+    spark, files = stored.sparkSession, sorted(map(unquote, stored.inputFiles()))
+    cores, reader = spark.sparkContext.defaultParallelism, spark.read.schema(stored.schema)
+    return _union([reader.parquet(*files[start : start + cores]) for start in range(0, len(files), cores)])
+
+
 @contextmanager
-def passing_table(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
-    """Store and count ``rows`` for the length of the block only. Other tables that are made inside it stay."""
+def passing_table(rows: DataFrame, task_rows: int) -> Iterator[tuple[DataFrame, int]]:
+    """Store and count ``rows`` for the length of the block only. Other tables that are made inside it stay.
+
+    A task reads about ``task_rows`` at most. Spark would cut the table by stored bytes, which unpack to far more.
+    """
     path = scratch_path(rows.sparkSession)
     files, location = filesystem.resolve(rows.sparkSession, path)
     try:
-        yield _store_measured(rows, path, F.count("*"))
+        stored, count = _store_measured(rows, path, F.count("*"), maxRecordsPerFile=task_rows)
+        yield _file_by_file(stored) if count > task_rows else stored, count
     finally:
         files.delete(location, True)

@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lurelens.limits import LIST_REQUESTS, TASK_NUMBERS, TINY_BYTES
 from lurelens.operators import blocks, windows
@@ -93,3 +94,18 @@ def test_predicted_slices_are_rolled_up_without_a_shuffle_of_their_lists(session
     rollups = cluster_rollups(without_lists(slices), slices, scenario.cluster_map(session))
     assert not shuffles_paths(rollups, capsys)
     assert tuples(rollups, "windows", "top_paths") == [(2, [("/a", 2), ("/b", 1)])]
+
+
+def test_no_task_sorts_more_requests_as_the_log_grows(session, monkeypatch):
+    session.conf.set("spark.lurelens.sortRows", 20)
+    largest, group = [], windows._slices_of
+
+    def recording(requests, *others):
+        largest.append(max(size for _, size in requests.groupBy(F.spark_partition_id()).count().collect()))
+        return group(requests, *others)
+
+    monkeypatch.setattr(windows, "_slices_of", recording)
+    for count in (100, 400):
+        slices = window_slices(parsed(session, [log_line(f"c{no % 4}", no // 4) for no in range(count)]))
+        assert tuples(slices, "request_count") == [(count // 4,)] * 4
+    assert max(largest) <= 2 * 20
