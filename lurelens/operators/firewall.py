@@ -11,8 +11,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lurelens.functions.time import run_start
-from lurelens.operators.lookup import look_up
+from lurelens.functions.time import floor_time, run_start
+from lurelens.operators.lookup import look_up, possible_matches
 from lurelens.operators.rollups import RUN_CLUSTER
 from lurelens.operators.substrings import join_contained
 from lurelens.operators.triage import BENIGN_SEVERITY
@@ -101,7 +101,8 @@ def advised_blocks(targets: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per address or path that any run would block, with the requests that came after the first advice.
 
     ``operation`` is create if no rule matches the target, exempt if an allow rule does, and covered otherwise.
-    ``targets`` must carry that rule's ``action``.
+    ``targets`` must carry that rule's ``action``. Advice comes at the end of a window, so requests are counted by
+    target and window before they meet the blocks, which may be too many to broadcast.
     """
     blocks = targets.where(IS_BLOCK).groupBy(*TARGET, "rule_id", "action")
     blocks = blocks.agg(
@@ -112,8 +113,10 @@ def advised_blocks(targets: DataFrame, requests: DataFrame) -> DataFrame:
     )
     advised_at = F.timestamp_seconds(F.unix_seconds(run_start("first_run")) + MODEL_WINDOWS.seconds)
     blocks = materialize(blocks.withColumn("advised_at", advised_at))
-    hits = look_up(_as_targets(requests), blocks.select(*TARGET, "advised_at"), TARGET).where("ts >= advised_at")
-    return blocks.join(hits.groupBy(*TARGET).count(), TARGET, "left").selectExpr(
+    aimed = possible_matches(_as_targets(requests), blocks, TARGET)
+    counted = materialize(aimed.groupBy(*TARGET, floor_time("ts", MODEL_WINDOWS.seconds).alias("since")).count())
+    hits = look_up(counted, blocks.select(*TARGET, "advised_at"), TARGET).where("since >= advised_at")
+    return blocks.join(hits.groupBy(*TARGET).agg(F.sum("count").alias("count")), TARGET, "left").selectExpr(
         *TARGET,
         BLOCK_EXPRESSION,
         "CASE WHEN rule_id IS NULL THEN 'create' WHEN action = 'allow' THEN 'exempt' ELSE 'covered' END AS operation",

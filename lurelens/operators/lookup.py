@@ -73,6 +73,18 @@ def look_up(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: st
     return marked.where(~stays).join(table.rows, keys, how).union(staying).drop("_uses")
 
 
+def possible_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys are in the table, and a few others, without a shuffle of the rows.
+
+    Only a bit for each key's hash is broadcast, in a bounded number of words, so an exact join has to follow.
+    """
+    last_word = (1 << max(BROADCAST_ROWS.of(rows).bit_length() - 1, 0)) - 1
+    hashed = f"xxhash64({', '.join(keys)})"
+    word, bit = F.expr(f"shiftright({hashed}, 6) & {last_word}"), F.expr(f"shiftleft(1L, int({hashed} & 63))")
+    words = F.broadcast(table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    return rows.join(words, (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)).drop("_word", "_bits")
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], how: str = "inner"
 ) -> DataFrame:

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lurelens.limits import LIST_REQUESTS, TASK_NUMBERS, TINY_BYTES
-from lurelens.operators import blocks, windows
+from lurelens.functions.time import run_stamp
+from lurelens.limits import BROADCAST_ROWS, LIST_REQUESTS, TASK_NUMBERS, TINY_BYTES
+from lurelens.operators import blocks, firewall, windows
 from lurelens.operators.knowledge import knowledge_entries
 from lurelens.operators.rollups import cluster_rollups
 from lurelens.operators.scoring import predict_by_run
@@ -109,3 +110,23 @@ def test_no_task_sorts_more_requests_as_the_log_grows(session, monkeypatch):
         slices = window_slices(parsed(session, [log_line(f"c{no % 4}", no // 4) for no in range(count)]))
         assert tuples(slices, "request_count") == [(count // 4,)] * 4
     assert max(largest) <= 2 * 20
+
+
+def rows_looked_up(monkeypatch, module) -> list[int]:
+    """The number of rows that go into each of the module's look-ups."""
+    counts, look_up = [], module.look_up
+    monkeypatch.setattr(module, "look_up", lambda rows, *others: counts.append(rows.count()) or look_up(rows, *others))
+    return counts
+
+
+def test_requests_are_counted_before_they_meet_many_blocks(session, monkeypatch):
+    session.conf.set(BROADCAST_ROWS.setting, 1)
+    counts = rows_looked_up(monkeypatch, firewall)
+    lines = [log_line(client, second, "/x") for client in "ab" for second in (0, 299, 300, 301, 599, 600)]
+    requests = materialize(parsed(session, lines))
+    advice = requests.where("line_id = 0").select(run_stamp("ts").alias("run_id"))
+    targets = advice.selectExpr(
+        "*", "stack(2, 'ip', 'a', 'path', '/x') AS (target_kind, target)", "'block_ip' AS firewall_action"
+    ).selectExpr("*", "1L AS requests", "bigint(NULL) AS rule_id", "string(NULL) AS action")
+    assert tuples(firewall.advised_blocks(targets, requests), "target", "later_requests") == [("/x", 8), ("a", 4)]
+    assert max(counts) <= 3 * 3
