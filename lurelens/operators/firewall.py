@@ -77,8 +77,10 @@ def firewall_targets(queue: DataFrame, predictions: DataFrame, slices: DataFrame
         return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
     actions = [*RUN_CLUSTER, "severity", "firewall_action"]
-    plans = queue.select(*actions, "patterns", F.expr("get(top_paths, 0).http_path AS top_path"))
-    scored = join_windows(lists_only(slices), predictions.select(*WINDOW_KEY, *RUN_CLUSTER))
+    plans = materialize(queue.select(*actions, "patterns", F.expr("get(top_paths, 0).http_path AS top_path")))
+    windows = predictions.select(*WINDOW_KEY, *RUN_CLUSTER)
+    queued = materialize(look_up(windows, plans.select(*RUN_CLUSTER), RUN_CLUSTER, "left_semi"))
+    scored = join_windows(possible_matches(lists_only(slices), queued, WINDOW_KEY), queued)
     traffic = look_up(_path_requests(scored, *RUN_CLUSTER, "client_ip"), plans, RUN_CLUSTER)
     hinted = F.exists("patterns", lambda hint: (hint != "") & folded("http_path").contains(folded(hint)))
     aimed = F.expr("firewall_action = 'rate_limit' AND http_path = top_path")

@@ -15,12 +15,12 @@ from lurelens.operators import blocks, firewall, windows
 from lurelens.operators.knowledge import knowledge_entries
 from lurelens.operators.rollups import cluster_rollups
 from lurelens.operators.scoring import predict_by_run
-from lurelens.operators.windows import window_slices, without_lists
+from lurelens.operators.windows import WINDOW_KEY, window_slices, without_lists
 from lurelens.plans.scoring import write_runs
 from lurelens.sources.archive import RunArchive
 from lurelens.sources.results import ScoringResults
 from lurelens.sources.scratch import materialize
-from lurelens.sources.tables import literal_table
+from lurelens.sources.tables import empty_table, literal_table
 from tests import scenario
 from tests.support import log_line, parsed, tuples, vector_table
 
@@ -130,3 +130,17 @@ def test_requests_are_counted_before_they_meet_many_blocks(session, monkeypatch)
     ).selectExpr("*", "1L AS requests", "bigint(NULL) AS rule_id", "string(NULL) AS action")
     assert tuples(firewall.advised_blocks(targets, requests), "target", "later_requests") == [("/x", 8), ("a", 4)]
     assert max(counts) <= 3 * 3
+
+
+def test_only_the_lists_of_queued_clusters_are_joined(session, monkeypatch):
+    joined, join = [], firewall.join_windows
+    monkeypatch.setattr(firewall, "join_windows", lambda rows, facts: joined.append(rows.count()) or join(rows, facts))
+    slices = matched_slices(session, "aabcdef")
+    predictions = slices.selectExpr(*WINDOW_KEY, "'run' AS run_id", "if(client_ip = 'a', 1L, 0L) AS cluster_id")
+    queue = session.sql(
+        """SELECT 'run' AS run_id, 1L AS cluster_id, 'HIGH' AS severity, 'block_ip' AS firewall_action,
+        array('') AS patterns, array(struct('/a' AS http_path)) AS top_paths"""
+    )
+    targets = firewall.firewall_targets(queue, predictions, slices, empty_table(session, firewall.RULE_SCHEMA))
+    assert tuples(targets, "target", "requests") == [("a", 2)]
+    assert joined == [1]
