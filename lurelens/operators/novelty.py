@@ -7,27 +7,35 @@ from pyspark.sql import functions as F
 
 from lurelens.operators.density import NOISE
 from lurelens.operators.labelling import match_rules
-from lurelens.operators.lookup import look_up
-from lurelens.operators.windows import MODEL_WINDOWS, WINDOW_KEY
+from lurelens.operators.lookup import look_up, possible_matches
+from lurelens.operators.windows import MODEL_WINDOWS, WINDOW_KEY, join_windows, lists_only
 from lurelens.sources.scratch import materialize
 
 
-def novel_paths(requests: DataFrame, trained: DataFrame, predictions: DataFrame, rules: DataFrame) -> DataFrame:
+def _requested_paths(slices: DataFrame, windows: DataFrame) -> DataFrame:
+    chosen = join_windows(lists_only(slices), windows.select(*WINDOW_KEY), "left_semi")
+    return chosen.select(F.explode(F.array_distinct("paths")).alias("http_path")).distinct()
+
+
+def novel_paths(
+    requests: DataFrame, slices: DataFrame, trained: DataFrame, predictions: DataFrame, rules: DataFrame
+) -> DataFrame:
     """Each path that a predicted window requested but no ``trained`` one did: who asked, when, and with what result.
 
-    ``rule_label`` names the first labelling rule that knows the path, and is null if none does.
+    ``rule_label`` names the first labelling rule that knows the path, and is null if none does. The window ``slices``
+    of the requests show which paths are new, so that the requests for known ones are not shuffled.
     """
-    visits = MODEL_WINDOWS.requests_in_windows(requests).groupBy(*WINDOW_KEY, "http_path")
+    unseen = materialize(_requested_paths(slices, predictions).subtract(_requested_paths(slices, trained)))
+    visits = possible_matches(MODEL_WINDOWS.requests_in_windows(requests), unseen, ["http_path"])
     visits = materialize(
-        visits.agg(
+        visits.groupBy(*WINDOW_KEY, "http_path").agg(
             F.count("*").alias("hits"),
             F.expr("count_if(status = 200) AS served"),
             F.min("ts").alias("first_seen"),
             F.max("ts").alias("last_seen"),
         )
     )
-    known = look_up(visits, trained.select(*WINDOW_KEY), WINDOW_KEY, "left_semi").select("http_path").distinct()
-    unknown = look_up(visits, known, "http_path", "left_anti")
+    unknown = look_up(visits, unseen, "http_path", "left_semi")
     novel = look_up(unknown, predictions.select(*WINDOW_KEY, "run_id", "cluster_id"), WINDOW_KEY).groupBy("http_path")
     novel = materialize(
         novel.agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lurelens.functions.time import run_stamp
 from lurelens.limits import BROADCAST_ROWS, LIST_REQUESTS, TASK_NUMBERS, TINY_BYTES
-from lurelens.operators import blocks, firewall, windows
+from lurelens.operators import blocks, firewall, novelty, windows
 from lurelens.operators.knowledge import knowledge_entries
 from lurelens.operators.rollups import cluster_rollups
 from lurelens.operators.scoring import predict_by_run
@@ -19,6 +19,7 @@ from lurelens.operators.windows import WINDOW_KEY, window_slices, without_lists
 from lurelens.plans.scoring import write_runs
 from lurelens.sources.archive import RunArchive
 from lurelens.sources.results import ScoringResults
+from lurelens.sources.rules import default_rules
 from lurelens.sources.scratch import materialize
 from lurelens.sources.tables import empty_table, literal_table
 from tests import scenario
@@ -144,3 +145,16 @@ def test_only_the_lists_of_queued_clusters_are_joined(session, monkeypatch):
     targets = firewall.firewall_targets(queue, predictions, slices, empty_table(session, firewall.RULE_SCHEMA))
     assert tuples(targets, "target", "requests") == [("a", 2)]
     assert joined == [1]
+
+
+@pytest.mark.parametrize("broadcast_rows", [1, 1000])
+def test_requests_for_known_paths_are_not_joined(session, monkeypatch, broadcast_rows):
+    session.conf.set(BROADCAST_ROWS.setting, broadcast_rows)
+    counts = rows_looked_up(monkeypatch, novelty)
+    known = [log_line(client, 0, "/" + "k" * length) for client in "ab" for length in range(1, 200)]
+    requests = materialize(parsed(session, [*known, log_line("b", 1, "/new"), log_line("b", 2, "/new")]))
+    slices = window_slices(requests)
+    predictions = slices.where("client_ip = 'b'").selectExpr(*WINDOW_KEY, "'run' AS run_id", "-1L AS cluster_id")
+    novel = novelty.novel_paths(requests, slices, slices.where("client_ip = 'a'"), predictions, default_rules(session))
+    assert tuples(novel, "http_path", "requests", "noise_requests") == [("/new", 2, 2)]
+    assert max(counts) <= 40
